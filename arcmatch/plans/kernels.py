@@ -1,0 +1,127 @@
+"""Small NumPy steps that run inside tasks, on pieces whose size the calling plan has bounded."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# The functions travel with the tasks, so executors need NumPy and PyArrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[list[np.ndarray]]:
+    """Regroup a partition into chunks of about ``rows`` rows, as one array per column."""
+    pending, size = [], 0
+    for batch in batches:
+        pending.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            yield [column.to_numpy() for column in pa.Table.from_batches(pending).columns]
+            pending, size = [], 0
+    if size:
+        yield [column.to_numpy() for column in pa.Table.from_batches(pending).columns]
+
+
+def smallest_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the edges ``a[i]``-``b[i]``, and the smallest node each is connected to."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = np.split(ends, 2)
+    root = np.arange(len(nodes))
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(jumped := root[root], root):
+            root = jumped
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    return nodes, nodes[root]
+
+
+def relax_edges(
+    source: np.ndarray, target: np.ndarray, length: np.ndarray, source_cost: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes that the edges reach from sources of finite cost, and their least costs."""
+    nodes, ends = np.unique(np.concatenate([source, target]), return_inverse=True)
+    source, target = np.split(ends, 2)
+    cost = np.full(len(nodes), np.inf)
+    np.minimum.at(cost, source, source_cost)
+    improved = np.isfinite(cost)
+    while improved.any():
+        active, before = improved[source], cost.copy()
+        np.minimum.at(cost, target[active], cost[source[active]] + length[active])
+        improved = cost < before
+    reached = np.isfinite(cost)
+    return nodes[reached], cost[reached]
+
+
+def surely_kept(vectors: np.ndarray, is_complete: np.ndarray, chord: float) -> np.ndarray:
+    """Which of the points, best first, are certain to survive greedy thinning at ``chord``.
+
+    ``is_complete`` marks the points whose better neighbours are all present. Any other point that
+    is not displaced might be kept or not, and so leaves its own neighbours in doubt.
+    """
+    kept = np.zeros(len(vectors), dtype=bool)
+    in_doubt = ~is_complete
+    remaining = np.arange(len(vectors))
+    while len(remaining):
+        best, others = remaining[0], remaining[1:]
+        offsets = vectors[others] - vectors[best]
+        close = np.einsum("ij,ij->i", offsets, offsets) <= chord * chord
+        if in_doubt[best]:
+            in_doubt[others[close]] = True
+            remaining = others
+        else:
+            kept[best] = True
+            remaining = others[~close]
+    return kept
+
+
+def spherical_medians(
+    points: np.ndarray, weights: np.ndarray, sizes: np.ndarray, tolerance: float, blur: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """For consecutive groups of unit vectors, the direction with the least weighted sum of angles.
+
+    Runs Weiszfeld's iteration on all groups at once, with strides that double while they help.
+    Angles are blurred to ``hypot(angle, blur)`` so that it cannot stick on a point. Returns the
+    directions, and lower bounds on the least sums that are within ``tolerance`` of them.
+    """
+    medians, bounds = np.empty((len(sizes), 3)), np.empty(len(sizes))
+    groups, strides = np.arange(len(sizes)), np.full(len(sizes), 2.0)
+
+    def per_group(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, np.cumsum(sizes) - sizes)
+
+    def unit(vectors: np.ndarray) -> np.ndarray:
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    def assess(centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The cost at each centre, its direction of descent, and the safe step along that."""
+        centre = np.repeat(centres, sizes, axis=0)
+        chord = np.linalg.norm(points - centre, axis=1)
+        angle = 2 * np.arcsin(np.minimum(chord / 2, 1.0))
+        toward = (points - centre * (1 - chord**2 / 2)[:, None]) / np.sinc(angle / np.pi)[:, None]
+        blurred = np.hypot(angle, blur)
+        pull = weights / blurred
+        return per_group(weights * blurred), per_group(pull[:, None] * toward), 1 / per_group(pull)
+
+    centres = unit(per_group(weights[:, None] * points))
+    while len(groups):
+        cost, descent, step = assess(centres)
+        # The median is at most 2 * cost / weight away, which limits what the slope can still gain.
+        weight = per_group(weights)
+        possible_gain = 2 * np.linalg.norm(descent, axis=1) / weight
+        medians[groups], bounds[groups] = centres, cost * (1 - possible_gain) - weight * blur
+
+        safe = unit(centres + descent * step[:, None])
+        bold = unit(centres + descent * (step * strides)[:, None])
+        helps = assess(bold)[0] < assess(safe)[0]
+        centres, strides = np.where(helps[:, None], bold, safe), np.where(helps, strides * 2, 2.0)
+
+        going = possible_gain > tolerance
+        members = np.repeat(going, sizes)
+        points, weights = points[members], weights[members]
+        groups, sizes, centres, strides = (a[going] for a in (groups, sizes, centres, strides))
+    return medians, bounds

@@ -1,0 +1,32 @@
+"""Search once per position instead of once per row, and hand the answer back to the rows.
+
+A site is a position plus a small hash of the row. However many rows stand on one spot, they make
+only a bounded number of searches, and the join back to them is still spread over all tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from arcmatch.plans.balance import row_hash
+from arcmatch.plans.limits import task_count
+
+
+class Sites:
+    """The different sites of ``points``. Rows that differ in ``also`` never share a site."""
+
+    def __init__(self, points: DataFrame, also: Sequence[str] = ()):
+        tasks = task_count(points.sparkSession)
+        self.keys = ["lat", "lon", *also, "_shard"]
+        self._columns = points.columns
+        self._rows = points.withColumn("_shard", F.pmod(row_hash(points), F.lit(4 * tasks)))
+        self.distinct = self._rows.select(self.keys).repartition(tasks, *self.keys).distinct()
+
+    def attach(self, answers: DataFrame, how: str = "left") -> DataFrame:
+        """Join answers that are keyed by site to the rows."""
+        added = [name for name in answers.columns if name not in self.keys]
+        joined = self._rows.join(answers.hint("merge"), self.keys, how)
+        return joined.select(*self._columns, *added)
