@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arcmatch.functions.cleaning import clean_label, known_rating
 from arcmatch.functions.sphere import STANDARD_RADII_KM
 from arcmatch.operators.estimates import kernel_density
-from arcmatch.operators.joins import distance_join
 from arcmatch.operators.nearest import distance_to_each_kind, nearest
-from arcmatch.operators.neighborhood import count_by_radius, lacking_neighbor
-from arcmatch.operators.points import merge_positions
+from arcmatch.operators.neighborhood import (
+    aggregate_within,
+    count_by_radius,
+    lacking_neighbor,
+    weighted_total,
+)
 from arcmatch.operators.selection import greedy_cover
-from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.ordered import top_per_group
-from arcmatch.plans.sites import Sites
 from arcmatch.sources.tables import read_points
 
+_HOTEL = ["hotel_id"]
+
 
 def hotel_radius_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of restaurants around every hotel, at each standard radius."""
     hotels = read_points(spark, data_dir, "hotels", "hotel_id")
-    counts = count_by_radius(hotels, read_points(spark, data_dir, "restaurants"), STANDARD_RADII_KM)
+    restaurants = read_points(spark, data_dir, "restaurants")
+    counts = count_by_radius(hotels, restaurants, STANDARD_RADII_KM, key=_HOTEL)
     return counts.select("hotel_id", "radius_km", F.col("neighbors").alias("restaurants"))
 
 
@@ -40,7 +44,9 @@ def k_nearest_restaurants(
     """The nearest restaurants of every hotel, in order."""
     hotels = read_points(spark, data_dir, "hotels", "hotel_id")
     restaurants = read_points(spark, data_dir, "restaurants", "restaurant_id")
-    found = nearest(hotels, restaurants, "restaurant_id", k=k, max_km=radius_km, how="inner")
+    found = nearest(
+        hotels, restaurants, key=_HOTEL, target_id="restaurant_id", k=k, max_km=radius_km, how="inner"
+    )
     return found.select("hotel_id", "neighbor_rank", "restaurant_id", "distance_km")
 
 
@@ -53,15 +59,10 @@ def top_hotels_by_dining(
     radius.
     """
     hotels = read_points(spark, data_dir, "hotels", "hotel_id", "town_id")
-    sites = Sites(hotels.where(F.col("town_id").isNotNull()))
+    hotels = hotels.where(F.col("town_id").isNotNull())
     rated = read_points(spark, data_dir, "restaurants").where(known_rating().isNotNull())
-    spots = merge_positions(rated, F.sum("rating").alias("ratings"))
-    scores = (
-        distance_join(sites.distinct, spots, radius_km, prefixes=("", "spot_"))
-        .groupBy(sites.keys)
-        .agg(F.sum(F.col("ratings") * (1 - F.col("distance_km") / radius_km)).alias("dining_score"))
-    )
-    scored = sites.attach(scores).fillna({"dining_score": 0.0})
+    score = weighted_total("rating", lambda km: 1 - km / radius_km)
+    scored = aggregate_within(hotels, rated, radius_km, {"dining_score": score}, key=_HOTEL)
     best_first = [F.round("dining_score", 6).desc(), "hotel_id"]
     ranked = top_per_group(scored, ["town_id"], best_first, per_town, "hotel_rank")
     return ranked.select("town_id", "hotel_rank", "hotel_id", "dining_score")
@@ -71,17 +72,18 @@ def cuisine_cover_radius(
     spark: SparkSession, data_dir: str, choice: int = 5, radius_km: float = 5.0
 ) -> DataFrame:
     """How many cuisines are near each hotel, and how far a guest goes for a choice of five."""
-    sites = Sites(read_points(spark, data_dir, "hotels", "hotel_id"))
+    hotels = read_points(spark, data_dir, "hotels", "hotel_id")
     restaurants = read_points(spark, data_dir, "restaurants", clean_label("cuisine").alias("cuisine"))
-    reach = materialize(distance_to_each_kind(sites.distinct, restaurants, "cuisine", radius_km))
-    counts = reach.groupBy(sites.keys).agg(F.count("*").alias("cuisines"))
-    covers = (
-        top_per_group(reach, sites.keys, ["distance_km"], choice)
-        .where(F.col("rank") == choice)
-        .select(*sites.keys, F.col("distance_km").alias("cover_km"))
+    place = F.row_number().over(Window.partitionBy(_HOTEL).orderBy("distance_km"))
+    return (
+        distance_to_each_kind(hotels, restaurants, "cuisine", radius_km, key=_HOTEL)
+        .withColumn("place", place)
+        .groupBy(_HOTEL)
+        .agg(
+            F.count("cuisine").alias("cuisines"),
+            F.max(F.when(F.col("place") == choice, F.col("distance_km"))).alias("cover_km"),
+        )
     )
-    answers = sites.attach(counts.join(covers, sites.keys, "left"))
-    return answers.fillna({"cuisines": 0}).select("hotel_id", "cuisines", "cover_km")
 
 
 def approx_dining_density(
@@ -90,7 +92,7 @@ def approx_dining_density(
     """A smooth density of restaurants at every hotel, free of the jumps of a hard radius."""
     hotels = read_points(spark, data_dir, "hotels", "hotel_id")
     restaurants = read_points(spark, data_dir, "restaurants")
-    return kernel_density(hotels, restaurants, bandwidth_km).select("hotel_id", "density")
+    return kernel_density(hotels, restaurants, bandwidth_km, key=_HOTEL).drop("lat", "lon")
 
 
 def pick_coverage_sites(

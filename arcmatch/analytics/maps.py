@@ -21,11 +21,11 @@ def density_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     places = union_points(
         *(tag_source(read_points(spark, data_dir, kind).select("lat", "lon"), kind) for kind in kinds)
     )
-    resolution = F.col("cells_per_degree")
+    resolution = "cells_per_degree"
     return (
-        places.withColumn("cells_per_degree", F.explode(F.lit(list(grid.RESOLUTIONS))))
+        places.withColumn(resolution, F.explode(F.lit(list(grid.RESOLUTIONS))))
         .withColumns({"cell_y": grid.cell_y(resolution), "cell_x": grid.cell_x(resolution)})
-        .groupBy("cells_per_degree", *_CELL)
+        .groupBy(resolution, *_CELL)
         .agg(*(F.count_if(F.col("source") == kind).alias(kind) for kind in kinds))
     )
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arcmatch.functions.sphere import STANDARD_RADII_KM, haversine_km, millimetres
-from arcmatch.operators.neighborhood import RING, contributions, count, total
-from arcmatch.operators.points import merge_positions, prefix_columns
-from arcmatch.plans.balance import balanced_join, spread
+from arcmatch.operators.neighborhood import RING, aggregate_within, contributions, count, total
+from arcmatch.operators.points import prefix_columns
+from arcmatch.plans.balance import balanced_join
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.ordered import with_preceding_max
-from arcmatch.plans.sites import Sites
 from arcmatch.sources.tables import numbered_values, read_points
 
 
@@ -36,23 +35,20 @@ def hotel_skyline(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_against_neighbors(spark: SparkSession, data_dir: str, radius_km: float = 5.0) -> DataFrame:
     """Each hotel's price against the median of the others nearby that are within one star of it."""
     hotels = _priced_hotels(spark, data_dir, "stars").where(F.col("stars").isNotNull())
-    sites = Sites(hotels, ["stars", "price"])
+    offer = ["peer_stars", "peer_price"]
     peers = prefix_columns(hotels, "peer_", ["stars", "price"])
-    alike = F.abs(F.col("stars").cast("long") - F.col("peer_stars")) <= 1
-    itself = (F.col("peer_price") == F.col("price")).cast("long")
-    medians = (
-        contributions(sites.distinct, peers, radius_km, {"peers": count()}, by=["peer_stars", "peer_price"])
-        .where(alike)
-        .groupBy(*sites.keys, "peer_price")
-        .agg((F.sum("peers") - itself).alias("peers"))
-        .groupBy(sites.keys)
+    itself = F.expr("bigint(peer_stars = stars AND peer_price = price)")
+    return (
+        aggregate_within(hotels, peers, radius_km, {"peers": count()}, key=["hotel_id"], by=offer)
+        .where("abs(bigint(stars) - peer_stars) <= 1")
+        .withColumn("peers", F.col("peers") - itself)
+        .groupBy("hotel_id", "price")
         .agg(
             F.sum("peers").alias("peers"),
             F.percentile("peer_price", 0.5, F.col("peers")).alias("median_price"),
         )
+        .selectExpr("hotel_id", "peers", "median_price", "price / median_price AS price_ratio")
     )
-    ratio = F.col("price") / F.col("median_price")
-    return sites.attach(medians).select("hotel_id", "peers", "median_price", ratio.alias("price_ratio"))
 
 
 def price_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,16 +58,12 @@ def price_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*"), F.avg(F.ln("price")), F.var_pop(F.ln("price")), F.min("price") < F.max("price")
     ).first()
     hotels = hotels.withColumn("z", F.ln("price") - (mean or 0.0))
-    spots = spread(merge_positions(hotels, F.count("*").alias("own"), F.sum("z").alias("own_z")))
     *edges, radius_km = STANDARD_RADII_KM
     measures = {"others": count(), "others_z": total("z")}
     rings = (
-        contributions(spots, hotels, radius_km, measures, ring_edges_km=edges)
+        contributions(hotels, hotels, radius_km, measures, ring_edges_km=edges)
         .groupBy(RING)
-        .agg(
-            F.sum(F.col("own") * F.col("others")).alias("pairs"),
-            F.sum(F.col("own_z") * F.col("others_z")).alias("products"),
-        )
+        .agg(F.sum("others").alias("pairs"), F.expr("sum(z * others_z)").alias("products"))
     )
     # The sums, one row per radius, hold every pair in both orders and every hotel with itself.
     so_far = Window.orderBy(RING)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcmatch.functions.cleaning import clean_name
 from arcmatch.functions.sphere import haversine_km, invalid_position
-from arcmatch.operators.nearest import most_isolated, nearest
+from arcmatch.operators.extremes import most_isolated
+from arcmatch.operators.nearest import nearest
 from arcmatch.operators.points import merge_positions, prefix_columns, tag_source, union_points
 from arcmatch.operators.similarity import group_near_duplicates
 from arcmatch.plans.balance import balanced_join
@@ -64,7 +67,9 @@ def assign_towns(spark: SparkSession, data_dir: str, radius_km: float = 50.0) ->
         .when(F.col("town_id") == F.col("nearest_town_id"), "confirmed")
         .otherwise("differs")
     )
-    found = nearest(restaurants, towns, "nearest_town_id", max_km=radius_km)
+    found = nearest(
+        restaurants, towns, key=["restaurant_id"], target_id="nearest_town_id", max_km=radius_km
+    )
     return found.select("restaurant_id", "nearest_town_id", "distance_km", status.alias("status"))
 
 
@@ -73,22 +78,14 @@ def cross_match_listings(spark: SparkSession, data_dir: str, radius_km: float =
     listings = read_points(spark, data_dir, "partner_listings", "listing_id", "partner")
     position = (F.col(name).alias(f"hotel_{name}") for name in ("lat", "lon"))
     hotels = read_points(spark, data_dir, "hotels", "hotel_id", *position)
-    choices = nearest(listings, hotels, "hotel_id", max_km=radius_km).select(
-        "listing_id",
-        "partner",
-        F.struct("hotel_id", "distance_km").alias("choice"),
-        F.col("hotel_lat").alias("lat"),
-        F.col("hotel_lon").alias("lon"),
+    search = partial(nearest, key=["listing_id"], max_km=radius_km, how="inner")
+    choices = search(listings, hotels, target_id="hotel_id").selectExpr(
+        "listing_id", "partner", "hotel_id AS matched_hotel_id", "hotel_lat AS lat", "hotel_lon AS lon"
     )
     rivals = listings.withColumnRenamed("listing_id", "chosen_id")
-    answered = nearest(materialize(choices), rivals, "chosen_id", max_km=radius_km, on=["partner"])
-    match = F.when(F.col("chosen_id") == F.col("listing_id"), F.col("choice"))
-    return answered.select(
-        "listing_id",
-        "partner",
-        match["hotel_id"].alias("matched_hotel_id"),
-        match["distance_km"].alias("distance_km"),
-    )
+    replies = search(materialize(choices), rivals, target_id="chosen_id", on=["partner"])
+    mutual = replies.where("chosen_id = listing_id").select("listing_id", "matched_hotel_id", "distance_km")
+    return listings.select("listing_id", "partner").join(mutual, "listing_id", "left")
 
 
 def isolated_restaurants(spark: SparkSession, data_dir: str, k: int = 3, n: int = 100) -> DataFrame:

@@ -43,7 +43,7 @@ def routes_from_airports(spark: SparkSession, data_dir: str, range_km: float = 5
     towns = read_points(spark, data_dir, "towns", "town_id")
     airports = read_points(spark, data_dir, "airports", "airport_id")
     stops = merge_positions(towns, F.min("town_id").alias("node"))
-    stops = nearest(stops, airports, "airport_id", max_km=range_km)
+    stops = nearest(stops, airports, key=["node"], target_id="airport_id", max_km=range_km)
     stops = materialize(stops.select("node", "lat", "lon", F.col("distance_km").alias("cost")))
 
     # No detour beats the direct leg from the nearest airport, so such stops need no other way in.

@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcmatch.functions.cleaning import clean_label, clean_tags, known_rating
 from arcmatch.operators.joins import distance_join, self_join
 from arcmatch.operators.nearest import nearest
-from arcmatch.operators.neighborhood import contributions, count, having_neighbor
-from arcmatch.operators.points import merge_positions
+from arcmatch.operators.neighborhood import aggregate_within, count, having_neighbor, weighted_total
 from arcmatch.operators.similarity import similar_sets_nearby
-from arcmatch.plans.balance import spread
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.sites import Sites
 from arcmatch.sources.tables import read_points
 
+_RESTAURANT = ["restaurant_id"]
+
 
 def nearest_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's nearest hotel, however far away it is."""
     restaurants = read_points(spark, data_dir, "restaurants", "restaurant_id")
-    found = nearest(restaurants, read_points(spark, data_dir, "hotels", "hotel_id"), "hotel_id")
+    hotels = read_points(spark, data_dir, "hotels", "hotel_id")
+    found = nearest(restaurants, hotels, key=_RESTAURANT, target_id="hotel_id")
     return found.select("restaurant_id", "hotel_id", "distance_km")
 
 
@@ -44,26 +44,16 @@ def delivery_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def restaurant_guest_share(spark: SparkSession, data_dir: str, radius_km: float = 1.0) -> DataFrame:
     """Each restaurant's potential guests: hotels share out their rooms, more to nearer places."""
     restaurants = read_points(spark, data_dir, "restaurants", "restaurant_id")
-    hotels = read_points(spark, data_dir, "hotels").where(F.col("rooms") > 0)
-    houses = merge_positions(hotels, F.count("*").alias("hotels"), F.sum("rooms").alias("rooms"))
-    tables = merge_positions(restaurants, F.count("*").alias("restaurants"))
-    appeal = 1 / (F.col("distance_km") + 0.1)
-
-    offers = materialize(
-        distance_join(tables, houses, radius_km, prefixes=("table_", ""))
-        .groupBy(houses.columns)
-        .agg((F.col("rooms") / F.sum(F.col("restaurants") * appeal)).alias("rooms_per_appeal"))
-    )
-    sites = Sites(restaurants)
-    shares = (
-        distance_join(sites.distinct, offers, radius_km, prefixes=("", "house_"))
-        .groupBy(sites.keys)
-        .agg(
-            F.sum("hotels").alias("hotels"),
-            F.sum(F.col("rooms_per_appeal") * appeal).alias("rooms_share"),
-        )
-    )
-    shared = sites.attach(shares).fillna({"hotels": 0, "rooms_share": 0.0})
+    hotels = read_points(spark, data_dir, "hotels", "hotel_id", "rooms").where(F.col("rooms") > 0)
+
+    def appeal(km: Column) -> Column:
+        return 1 / (km + 0.1)
+
+    all_appeal = {"appeal": weighted_total(F.lit(1.0), appeal)}
+    hotels = aggregate_within(hotels, restaurants, radius_km, all_appeal, key=["hotel_id"])
+    sharing = materialize(hotels.where(F.col("appeal") > 0))
+    shares = {"hotels": count(), "rooms_share": weighted_total(F.expr("rooms / appeal"), appeal)}
+    shared = aggregate_within(restaurants, sharing, radius_km, shares, key=_RESTAURANT)
     return shared.select("restaurant_id", "hotels", "rooms_share")
 
 
@@ -76,7 +66,7 @@ def interpolate_ratings(
     rated = restaurants.where(known_rating().isNotNull()).withColumnRenamed("restaurant_id", "rated_id")
     weight = F.when(F.col("rating").isNotNull(), F.greatest("distance_km", F.lit(0.01)) ** -2)
     return (
-        nearest(unrated, rated, "rated_id", k=k, max_km=radius_km)
+        nearest(unrated, rated, key=_RESTAURANT, target_id="rated_id", k=k, max_km=radius_km)
         .groupBy("restaurant_id")
         .agg(
             F.count("rating").alias("neighbors"),
@@ -104,16 +94,13 @@ def similar_restaurants_nearby(
 def cuisine_colocation(spark: SparkSession, data_dir: str, radius_km: float = 0.1) -> DataFrame:
     """Which cuisines stand next to each other, and what share of each has the other next door."""
     restaurants = _with_cuisine(spark, data_dir)
-    spots = spread(merge_positions(restaurants, F.count("*").alias("own"), by=["cuisine"]))
     others = restaurants.withColumnRenamed("cuisine", "other")
     totals = restaurants.groupBy("cuisine").agg(F.count("*").alias("total"))
     directed = (
-        contributions(spots, others, radius_km, {"others": count()}, by=["other"])
+        aggregate_within(restaurants, others, radius_km, {"n": count()}, key=_RESTAURANT, by=["other"])
         .where(F.col("cuisine") != F.col("other"))
-        .groupBy(*spots.columns, "other")
-        .agg(F.sum("others").alias("others"))
         .groupBy("cuisine", "other")
-        .agg(F.sum(F.col("own") * F.col("others")).alias("pairs"), F.sum("own").alias("beside"))
+        .agg(F.sum("n").alias("pairs"), F.count("*").alias("beside"))
         .join(totals, "cuisine")
         .withColumn("share", F.col("beside") / F.col("total"))
     )

@@ -11,13 +11,15 @@ from arcmatch.functions.sphere import haversine_km, invalid_position, valid_radi
 from arcmatch.operators.estimates import approx_distinct_within
 from arcmatch.operators.joins import with_distance
 from arcmatch.operators.nearest import nearest
-from arcmatch.operators.neighborhood import Measure, aggregate_within, count, smallest
-from arcmatch.operators.points import merge_positions, prefix_columns
+from arcmatch.operators.neighborhood import aggregate_within, at_smallest, count, smallest
+from arcmatch.operators.points import prefix_columns
 from arcmatch.operators.temporal import aggregate_as_of, with_validity
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.ordered import with_previous, with_sort_key
 from arcmatch.sources.tables import read_points, read_searches, read_table
 
+_SEARCH = ["search_id"]
+
 
 def picked_hotel_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each search was from the hotel picked, and whether that was within its radius."""
@@ -36,7 +38,7 @@ def answer_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     hotels = with_sort_key(hotels, ["price", "hotel_id"], "dearness")
     measures = {
         "hotels": count(),
-        "cheapest_hotel_id": Measure(F.col("hotel_id"), lambda ids: F.min_by(ids, "dearness")),
+        "cheapest_hotel_id": at_smallest("hotel_id", "dearness"),
         "lowest_price": smallest("price"),
         "dearness": smallest(F.when(F.col("price").isNotNull(), F.col("dearness"))),
     }
@@ -45,13 +47,12 @@ def answer_searches(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(valid_radius("radius_km"), "ok")
         .otherwise("bad_radius")
     )
-    return aggregate_within(materialize(searches.distinct()), hotels, "radius_km", measures).select(
-        "search_id",
-        status.alias("status"),
-        F.when(status == "ok", F.col("hotels")).alias("hotels"),
-        "cheapest_hotel_id",
-        "lowest_price",
+    searches = materialize(searches.distinct())
+    answered = aggregate_within(searches, hotels, "radius_km", measures, key=_SEARCH).selectExpr(
+        "search_id", "'ok' AS status", "hotels", "cheapest_hotel_id", "lowest_price"
     )
+    refused = searches.select("search_id", status.alias("status")).where("status <> 'ok'")
+    return answered.unionByName(refused, allowMissingColumns=True)
 
 
 def searches_as_of(spark: SparkSession, data_dir: str, radius_km: float = 1.0) -> DataFrame:
@@ -63,13 +64,13 @@ def searches_as_of(spark: SparkSession, data_dir: str, radius_km: float = 1.0) -
     versions = changes.unionByName(originals, allowMissingColumns=True)
     versions = with_validity(versions, "hotel_id", "changed_at", "change_id")
     return aggregate_as_of(
-        read_searches(spark, data_dir, "searched_at"),
-        ["search_id"],
-        "searched_at",
+        materialize(read_searches(spark, data_dir, "searched_at")),
         versions.where(~F.col("is_deleted")),
         radius_km,
         {"hotels": count(), "lowest_price": smallest(known_price())},
-    )
+        key=_SEARCH,
+        happened_at="searched_at",
+    ).select("search_id", "hotels", "lowest_price")
 
 
 def stay_and_dine(spark: SparkSession, data_dir: str, radius_km: float = 1.0) -> DataFrame:
@@ -80,10 +81,10 @@ def stay_and_dine(spark: SparkSession, data_dir: str, radius_km: float = 1.0) ->
     restaurants = read_points(spark, data_dir, "restaurants", "restaurant_id", "rating")
     good = restaurants.where(F.col("rating").between(4.0, 5.0)).drop("rating")
     hotels = read_points(spark, data_dir, "hotels", "hotel_id")
-    stays = nearest(hotels, good, "restaurant_id", max_km=radius_km, how="inner")
+    stays = nearest(hotels, good, key=["hotel_id"], target_id="restaurant_id", max_km=radius_km, how="inner")
     stays = materialize(stays.withColumnRenamed("distance_km", "onward_km").drop("neighbor_rank"))
     searches = materialize(read_searches(spark, data_dir))
-    plans = nearest(searches, stays, "hotel_id", max_km=radius_km, penalty_km="onward_km", how="inner")
+    plans = nearest(searches, stays, key=_SEARCH, target_id="hotel_id", max_km=radius_km, penalty_km="onward_km", how="inner")
     total_km = F.col("distance_km") + F.col("onward_km")
     return plans.select("search_id", "hotel_id", "restaurant_id", total_km.alias("total_km"))
 
@@ -91,16 +92,15 @@ def stay_and_dine(spark: SparkSession, data_dir: str, radius_km: float = 1.0) ->
 def hotel_catchment(spark: SparkSession, data_dir: str, radius_km: float = 5.0) -> DataFrame:
     """The searches for which each hotel was the nearest, and how many of them it won or lost."""
     hotels = read_points(spark, data_dir, "hotels", "hotel_id")
-    searches = read_searches(spark, data_dir, "picked_hotel_id")
-    spots = materialize(merge_positions(searches, F.count("*").alias("rows"), by=["picked_hotel_id"]))
-    rows, won = F.col("rows"), F.col("picked_hotel_id") == F.col("hotel_id")
+    searches = materialize(read_searches(spark, data_dir, "picked_hotel_id"))
+    won = F.col("picked_hotel_id") == F.col("hotel_id")
     counts = (
-        nearest(spots, hotels, "hotel_id", max_km=radius_km, how="inner")
+        nearest(searches, hotels, key=_SEARCH, target_id="hotel_id", max_km=radius_km, how="inner")
         .groupBy("hotel_id")
         .agg(
-            F.sum(rows).alias("searches"),
-            F.sum(F.when(won, rows)).alias("won"),
-            F.sum(F.when(~won, rows)).alias("lost"),
+            F.count("*").alias("searches"),
+            F.count_if(won).alias("won"),
+            F.count_if(~won).alias("lost"),
         )
     )
     return hotels.select("hotel_id").join(counts, "hotel_id", "left").fillna(0)
@@ -133,7 +133,8 @@ def approx_nearest_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
     more than checking such a guess, so the suggestion is the nearest.
     """
     restaurants = read_points(spark, data_dir, "restaurants", "restaurant_id")
-    found = nearest(materialize(read_searches(spark, data_dir)), restaurants, "restaurant_id")
+    searches = materialize(read_searches(spark, data_dir))
+    found = nearest(searches, restaurants, key=_SEARCH, target_id="restaurant_id")
     return found.select("search_id", "restaurant_id", "distance_km")
 
 
@@ -143,5 +144,5 @@ def approx_devices_near_hotel(
     """About how many different devices searched within walking distance of each hotel."""
     hotels = read_points(spark, data_dir, "hotels", "hotel_id")
     searches = read_points(spark, data_dir, "searches", "device_id")
-    counted = approx_distinct_within(hotels, searches, radius_km, "device_id", "devices")
-    return counted.select("hotel_id", "devices")
+    counted = approx_distinct_within(hotels, searches, radius_km, "device_id", key=["hotel_id"])
+    return counted.withColumnRenamed("distinct", "devices")

@@ -5,37 +5,35 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from arcmatch.functions.sphere import ColumnOrName, as_column
 
-
-def clean_label(label: ColumnOrName) -> Column:
+def clean_label(label: Column | str) -> Column:
     """A cuisine or tag without padding, in lower case; null if nothing is left."""
     cleaned = F.lower(F.trim(label))
     return F.when(cleaned != "", cleaned)
 
 
-def clean_tags(tags: ColumnOrName = "tags") -> Column:
+def clean_tags(tags: str = "tags") -> Column:
     """The set of cleaned tags; empty for a null list."""
     cleaned = F.array_distinct(F.array_compact(F.transform(tags, clean_label)))
     return F.coalesce(cleaned, F.array().cast("array<string>"))
 
 
-def clean_name(name: ColumnOrName = "name") -> Column:
+def clean_name(name: str = "name") -> Column:
     """A name in lower case with only its letters and digits; accents stay."""
     return F.regexp_replace(F.lower(name), r"[^\p{L}\p{Nd}]+", "")
 
 
-def name_words(name: ColumnOrName = "name") -> Column:
+def name_words(name: str = "name") -> Column:
     """The runs of letters and digits in a lower-cased name; empty for a null name."""
-    lowered = F.lower(F.coalesce(as_column(name), F.lit("")))
+    lowered = F.lower(F.coalesce(F.col(name), F.lit("")))
     return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{Nd}]+"), 0)
 
 
-def known_price(price: ColumnOrName = "price") -> Column:
+def known_price(price: str = "price") -> Column:
     """The price, or null where a zero or negative number stands for 'unknown'."""
-    return F.when(as_column(price) > 0, as_column(price))
+    return F.when(F.col(price) > 0, F.col(price))
 
 
-def known_rating(rating: ColumnOrName = "rating") -> Column:
+def known_rating(rating: str = "rating") -> Column:
     """The rating, or null unless it lies on the scale from 1 to 5."""
-    return F.when(as_column(rating).between(1.0, 5.0), as_column(rating))
+    return F.when(F.col(rating).between(1.0, 5.0), F.col(rating))

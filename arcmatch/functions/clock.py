@@ -5,23 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from arcmatch.functions.sphere import ColumnOrName
-
 MINUTE_MICROS = 60_000_000
 HOUR_MICROS = 60 * MINUTE_MICROS
 DAY_MICROS = 24 * HOUR_MICROS
 
 
-def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
-def period_start(instant: ColumnOrName, length_micros: int) -> Column:
+def period_start(instant: Column | str, length_micros: int) -> Column:
     """The start of the period holding an instant, when periods are counted from midnight UTC."""
     micros = F.unix_micros(instant)
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(length_micros)))
 
 
-def utc_date(instant: ColumnOrName) -> Column:
+def utc_date(instant: Column | str) -> Column:
     days = F.unix_micros(period_start(instant, DAY_MICROS)) / DAY_MICROS
     return F.date_from_unix_date(days.cast("int"))

@@ -1,4 +1,7 @@
-"""The square-degree grid, and the ladders from which a safe resolution for it is picked."""
+"""The square-degree grid, and the ladders from which a safe resolution for it is picked.
+
+``cells_per_degree`` is a number, or the name of a column that holds one.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from arcmatch.functions.sphere import EARTH_RADIUS_KM, ColumnOrName, as_column
+from arcmatch.functions.sphere import double_sql, km_of_chord_sql
 
 
 class Rung(NamedTuple):
@@ -44,41 +47,37 @@ def check_grid(cells_per_degree: float, ring: int = 0) -> None:
         raise ValueError(f"the ring must be a whole number of cells, zero or more, got {ring!r}")
 
 
-def cells_around(cells_per_degree: float | Column) -> Column:
+def cells_around_sql(cells_per_degree: float | str) -> str:
     """How many cells make one turn around the globe."""
-    return F.floor(F.lit(cells_per_degree) * 360.0 + 0.5)
+    return f"floor({double_sql(cells_per_degree)} * 360 + 0.5D)"
 
 
-def cell_y(cells_per_degree: float | Column, lat: ColumnOrName = "lat") -> Column:
-    return F.floor(as_column(lat) * cells_per_degree)
+def cell_y(cells_per_degree: float | str) -> Column:
+    return F.expr(f"floor(lat * {double_sql(cells_per_degree)})")
 
 
-def cell_x(cells_per_degree: float | Column, lon: ColumnOrName = "lon") -> Column:
+def cell_x(cells_per_degree: float | str) -> Column:
     """Counts eastward from the prime meridian, so longitudes 180 and -180 share a cell."""
-    return F.pmod(F.floor(as_column(lon) * cells_per_degree), cells_around(cells_per_degree))
+    unwrapped = f"floor(lon * {double_sql(cells_per_degree)})"
+    return F.expr(f"pmod({unwrapped}, {cells_around_sql(cells_per_degree)})")
 
 
-def cell_key(y: ColumnOrName = "cell_y", x: ColumnOrName = "cell_x") -> Column:
+def cell_key() -> Column:
     """A cell's label, such as ``-1|3599``. It is for display; joins use the two integers."""
-    return F.concat(as_column(y).cast("string"), F.lit("|"), as_column(x).cast("string"))
+    return F.expr("concat(string(cell_y), '|', string(cell_x))")
 
 
-def tightest_rung(ladder: str, max_abs_lat: ColumnOrName, radius_km: float | Column) -> Column:
+def tightest_rung(ladder: str, max_abs_lat: str, radius_km: str) -> Column:
     """The shortest rung that is strictly longer than the radius, or null if there is none.
 
-    A rung is measured along the parallel at ``max_abs_lat``, where a degree of longitude is
+    A rung is measured between two points at ``max_abs_lat``, where a degree of longitude is
     shortest. The result is a struct of ``cells_per_degree``, ``ring`` and ``step_km``.
     """
     if ladder not in LADDERS:
         raise ValueError(f"unknown ladder {ladder!r}; choose from {sorted(LADDERS)}")
     ascending = sorted(LADDERS[ladder], key=lambda rung: rung.degrees)
     rungs = ", ".join(f"struct({m}D AS cells_per_degree, {k} AS ring)" for m, k in ascending)
-    shrinkage = F.cos(F.radians(max_abs_lat))
-
-    def measured(rung: Column) -> Column:
-        half_step = F.radians(rung["ring"] / rung["cells_per_degree"]) / 2
-        step_km = F.asin(shrinkage * F.sin(half_step)) * (2 * EARTH_RADIUS_KM)
-        return rung.withField("step_km", step_km)
-
-    lengths = F.transform(F.expr(f"array({rungs})"), measured)
-    return F.get(F.filter(lengths, lambda rung: rung["step_km"] > radius_km), 0)
+    chord = f"2 * cos(radians({max_abs_lat})) * sin(radians(r.ring / r.cells_per_degree) / 2)"
+    measured = f"struct(r.cells_per_degree, r.ring, {km_of_chord_sql(chord)} AS step_km)"
+    lengths = f"transform(array({rungs}), r -> {measured})"
+    return F.expr(f"get(filter({lengths}, r -> r.step_km > {radius_km}), 0)")

@@ -1,9 +1,13 @@
-"""Positions and distances on a spherical Earth. Angles are degrees, lengths are kilometres."""
+"""Positions and distances on a spherical Earth. Angles are degrees, lengths are kilometres.
+
+Arguments are column names or SQL expressions. Formulas are written as SQL, which reaches Spark in
+one call instead of one per operator; the ``_sql`` variants are for use inside larger formulas.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,27 +19,25 @@ KM_PER_DEGREE = HALF_CIRCUMFERENCE_KM / 180
 # The radii that reports and profiles use unless told otherwise.
 STANDARD_RADII_KM = (0.01, 0.1, 1.0, 5.0, 10.0, 50.0)
 
-ColumnOrName = Column | str
-
 
-def as_column(value: ColumnOrName) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def double_sql(value: float | str) -> str:
+    """A number as a DOUBLE literal, since SQL would read it as a decimal. Text is left as it is."""
+    return value if isinstance(value, str) else f"({float(value)!r}D)"
 
 
-def valid_position(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
+def valid_position(lat: str = "lat", lon: str = "lon") -> Column:
     """True for a position on the globe. Parquet scans can take this filter as it is."""
-    return as_column(lat).between(-90.0, 90.0) & as_column(lon).between(-180.0, 180.0)
+    return F.expr(f"{lat} >= -90 AND {lat} <= 90 AND {lon} >= -180 AND {lon} <= 180")
 
 
-def invalid_position(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
+def invalid_position(lat: str = "lat", lon: str = "lon") -> Column:
     """True for null, NaN, infinite and out-of-range coordinates; never null itself."""
     return ~F.coalesce(valid_position(lat, lon), F.lit(False))
 
 
-def valid_radius(radius_km: ColumnOrName) -> Column:
+def valid_radius(radius_km: str) -> Column:
     """True for a finite radius of zero or more. Spark sorts NaN above infinity, so NaN fails."""
-    radius_km = as_column(radius_km)
-    return (radius_km >= 0.0) & (radius_km < math.inf)
+    return F.expr(f"{radius_km} >= 0 AND {radius_km} < double('infinity')")
 
 
 def check_radius(radius_km: float) -> float:
@@ -45,62 +47,63 @@ def check_radius(radius_km: float) -> float:
     return float(radius_km)
 
 
-def check_radii(radii_km: Sequence[float]) -> list[float]:
+def check_radii(radii_km: Iterable[float]) -> list[float]:
     """Return the different radii in ascending order, each checked like a single one."""
-    if not radii_km:
+    radii = sorted({check_radius(radius) for radius in radii_km})
+    if not radii:
         raise ValueError("at least one radius is needed")
-    return sorted({check_radius(radius) for radius in radii_km})
+    return radii
 
 
-def haversine_km(
-    lat_a: ColumnOrName, lon_a: ColumnOrName, lat_b: ColumnOrName, lon_b: ColumnOrName
-) -> Column:
+def haversine_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     """Great-circle distance between two valid positions; null if a coordinate is null."""
-    phi_a, phi_b = F.radians(lat_a), F.radians(lat_b)
-    northward = F.sin((phi_b - phi_a) / 2) ** 2
-    eastward = F.sin((F.radians(lon_b) - F.radians(lon_a)) / 2) ** 2
-    half_chord = F.sqrt(northward + F.cos(phi_a) * F.cos(phi_b) * eastward)
-    # Rounding can lift antipodes just above 1. `least` skips nulls, so they are tested apart.
-    known = (as_column(lat_a) + as_column(lon_a) + as_column(lat_b) + as_column(lon_b)).isNotNull()
-    return F.when(known, F.asin(F.least(half_chord, F.lit(1.0))) * (2 * EARTH_RADIUS_KM))
+    northward = f"pow(sin((radians({lat_b}) - radians({lat_a})) / 2), 2)"
+    eastward = f"pow(sin((radians({lon_b}) - radians({lon_a})) / 2), 2)"
+    shrinkage = f"cos(radians({lat_a})) * cos(radians({lat_b}))"
+    km = km_of_chord_sql(f"2 * sqrt({northward} + {shrinkage} * {eastward})")
+    return F.expr(f"if({lat_a} + {lon_a} + {lat_b} + {lon_b} IS NULL, NULL, {km})")
 
 
-def millimetres(km: ColumnOrName) -> Column:
+def millimetres(km: str) -> Column:
     """A distance in whole millimetres: the precision at which two distances count as tied."""
-    return F.floor(as_column(km) * 1e6 + 0.5)
+    return F.expr(f"floor({km} * 1e6 + 0.5D)")
+
+
+def unit_vector_sql(lat: str = "lat", lon: str = "lon") -> tuple[str, str, str]:
+    phi, lam = f"radians({lat})", f"radians({lon})"
+    return f"cos({phi}) * cos({lam})", f"cos({phi}) * sin({lam})", f"sin({phi})"
 
 
-def unit_vector(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> list[Column]:
+def unit_vector(lat: str = "lat", lon: str = "lon") -> list[Column]:
     """The x, y and z of a position on the unit sphere."""
-    phi, lam = F.radians(lat), F.radians(lon)
-    return [F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)]
+    return [F.expr(axis) for axis in unit_vector_sql(lat, lon)]
 
 
-def direction(x: ColumnOrName, y: ColumnOrName, z: ColumnOrName) -> tuple[Column, Column]:
+def direction(x: Column | str, y: Column | str, z: Column | str) -> tuple[Column, Column]:
     """The latitude and longitude that a vector of any length points at."""
     return F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
 
 
-def chord_of(km: Column) -> Column:
+def chord_of(km: float) -> float:
     """The straight line through the unit sphere that spans a great-circle distance."""
-    return F.sin(F.least(km, F.lit(HALF_CIRCUMFERENCE_KM)) / (2 * EARTH_RADIUS_KM)) * 2
+    return 2 * math.sin(min(km, HALF_CIRCUMFERENCE_KM) / (2 * EARTH_RADIUS_KM))
 
 
-def fixed_chord_of(km: float) -> float:
-    """`chord_of` for a number."""
-    return math.sin(min(km, HALF_CIRCUMFERENCE_KM) / (2 * EARTH_RADIUS_KM)) * 2
+def chord_of_sql(km: str) -> str:
+    half_angle = f"least({km}, {HALF_CIRCUMFERENCE_KM}D) / {2 * EARTH_RADIUS_KM}D"
+    return f"(2 * sin({half_angle}))"
 
 
-def km_of(chord: Column) -> Column:
-    """The great-circle distance that a non-null chord of the unit sphere spans."""
-    return F.asin(F.least(chord / 2, F.lit(1.0))) * (2 * EARTH_RADIUS_KM)
+def km_of_chord_sql(chord: str) -> str:
+    """The distance that a non-null chord spans. Rounding can lift a chord just above 2."""
+    return f"(asin(least({chord} / 2, 1)) * {2 * EARTH_RADIUS_KM}D)"
 
 
-def curve_position(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
+def curve_position(lat: str = "lat", lon: str = "lon") -> Column:
     """A position's place on a Z-order curve: sorting by it keeps most neighbours together."""
 
-    def spread_bits(degrees: Column) -> Column:
+    def spread_bits(degrees: str) -> str:
         # Reading binary digits in base 4 puts a zero bit between every two of them.
-        return F.conv(F.bin(F.floor(degrees * float(1 << 21))), 4, 10).cast("long")
+        return f"bigint(conv(bin(floor(({degrees}) * {1 << 21})), 4, 10))"
 
-    return spread_bits(as_column(lon) + 180.0) * 2 + spread_bits(as_column(lat) + 90.0)
+    return F.expr(f"{spread_bits(f'{lon} + 180')} * 2 + {spread_bits(f'{lat} + 90')}")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from arcmatch.functions.clock import utc_date
 from arcmatch.functions.sphere import valid_position
 from arcmatch.operators.neighborhood import count_by_radius
-from arcmatch.operators.points import merge_positions
 from arcmatch.plans.checkpoints import fresh_folder, materialize
 from arcmatch.sources.files import read_files
 from arcmatch.sources.tables import read_table
@@ -43,17 +42,15 @@ def run_daily_matches(
     end = datetime.combine(last_arrival, time.max, UTC)
     dates = {"arrival_date": utc_date("received_at"), "search_date": utc_date("searched_at")}
     arrivals = searches.where(valid_position() & F.col("received_at").between(start, end))
-    arrivals = arrivals.dropDuplicates(["search_id"]).withColumns(dates)
-    spots = materialize(merge_positions(arrivals, F.count("*").alias("rows"), by=list(dates)))
+    arrivals = materialize(arrivals.withColumns(dates).select("search_id", "lat", "lon", *dates).distinct())
 
-    rows, neighbors = F.col("rows"), F.col("neighbors")
     entries = materialize(
-        count_by_radius(spots, hotels, radii_km)
+        count_by_radius(arrivals, hotels, radii_km, key=["search_id"])
         .groupBy(*dates, "radius_km")
         .agg(
-            F.sum(rows).alias("searches"),
-            F.sum(F.when(neighbors > 0, rows).otherwise(0)).alias("matched_searches"),
-            F.sum(rows * neighbors).alias("matches"),
+            F.count("*").alias("searches"),
+            F.count_if(F.col("neighbors") > 0).alias("matched_searches"),
+            F.sum("neighbors").alias("matches"),
         )
     )
     _replace_partitions(entries, f"{output}/ledger", "arrival_date")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from arcmatch.functions.grid import VARIANTS
 from arcmatch.functions.sphere import STANDARD_RADII_KM, check_radii
-from arcmatch.operators import nearest, points
+from arcmatch.operators import extremes, points
 from arcmatch.operators.grid import choose_grids, count_candidates, grid_distance_join
 from arcmatch.operators.neighborhood import RING, count_pairs_by_ring
 from arcmatch.plans.checkpoints import fresh_folder, materialize
@@ -139,7 +139,7 @@ def radius_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closest_pairs(spark: SparkSession, data_dir: str, radius_km: float = 50.0) -> DataFrame:
     """The 20 closest pairs of each scenario, as a preview that is the same on every run."""
-    return nearest.closest_pairs(*_read_sides(spark, data_dir), 20, radius_km, _SCENARIO)
+    return extremes.closest_pairs(*_read_sides(spark, data_dir), 20, radius_km, _SCENARIO)
 
 
 def bounding_box(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from arcmatch.functions.cleaning import clean_label, clean_tags, name_words
 from arcmatch.functions.sphere import valid_position
 from arcmatch.learning import training
-from arcmatch.operators.neighborhood import RING, contributions, count
+from arcmatch.operators.neighborhood import aggregate_within, count
 from arcmatch.plans.checkpoints import fresh_folder, materialize
-from arcmatch.plans.sites import Sites
 from arcmatch.sources.tables import read_table
 
-# How much a neighbour counts, by the radius in kilometres that it lies within.
-_NEIGHBOR_WEIGHTS = {0.25: 1.0, 1.0: 0.15, 3.0: 0.01}
+# What a neighbour counts for lying within each radius in kilometres; 1 for lying within all.
+_NEIGHBOR_WEIGHTS = {0.25: 0.875, 1.0: 0.125}
 
 # The neighbours together cast up to this many votes, however many they are.
 _VOTES = 6
@@ -42,7 +41,7 @@ def run_cuisine_model(restaurants: DataFrame, model_path: str) -> training.Learn
         F.coalesce(_marked("near:", F.col("votes")), F.array()),
     )
     described = materialize(
-        restaurants.join(_neighbor_votes(restaurants), "restaurant_id").select(
+        restaurants.join(_neighbor_votes(restaurants), "restaurant_id", "left").select(
             "restaurant_id", "held_out", "cuisine", "taught", evidence.alias("evidence")
         )
     )
@@ -77,22 +76,20 @@ def predict_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _neighbor_votes(restaurants: DataFrame) -> DataFrame:
     """Each ``restaurant_id`` with ``votes``: a short list of the taught cuisines around it."""
-    sites = Sites(restaurants.select("restaurant_id", "lat", "lon", F.coalesce("taught", F.lit("")).alias("own")), ["own"])
-    teachers = restaurants.where(F.col("taught").isNotNull())
-    *edges, radius_km = _NEIGHBOR_WEIGHTS
-    weights = F.lit(list(_NEIGHBOR_WEIGHTS.values()))
-    itself = (F.col("own") == F.col("taught")).cast("double")
-    share = F.col("support") / (F.sum("support").over(Window.partitionBy(sites.keys)) + 1)
-    votes = (
-        contributions(sites.distinct, teachers, radius_km, {"n": count()}, by=["taught"], ring_edges_km=edges)
-        .groupBy(*sites.keys, "taught")
-        .agg((F.sum(F.col("n") * weights[F.col(RING)]) - itself).alias("support"))
-        .withColumn("votes", F.array_repeat("taught", F.rint(share * _VOTES).cast("int")))
+    voters = restaurants.where(F.col("taught").isNotNull()).withColumnRenamed("taught", "vote")
+    points = restaurants.select("restaurant_id", "lat", "lon", "taught")
+    counts = {f"within_{index}": count(radius) for index, radius in enumerate(_NEIGHBOR_WEIGHTS)}
+    weighted = sum(F.col(name) * weight for name, weight in zip(counts, _NEIGHBOR_WEIGHTS.values()))
+    itself = F.col("vote").eqNullSafe(F.col("taught")).cast("double")
+    share = F.col("support") / (F.sum("support").over(Window.partitionBy("restaurant_id")) + 1)
+    return (
+        aggregate_within(points, voters, max(_NEIGHBOR_WEIGHTS), counts, key=["restaurant_id"], by=["vote"])
+        .withColumn("support", weighted - itself)
+        .withColumn("votes", F.array_repeat("vote", F.rint(share * _VOTES).cast("int")))
         .where(F.size("votes") > 0)
-        .groupBy(sites.keys)
+        .groupBy("restaurant_id")
         .agg(F.flatten(F.collect_list("votes")).alias("votes"))
     )
-    return sites.attach(votes).select("restaurant_id", "votes")
 
 
 def _marked(prefix: str, tokens: Column) -> Column:

@@ -92,14 +92,14 @@ def run_ranking_model(
     hotels = hotels.select("hotel_id", "lat", "lon", penalty.alias("penalty"))
 
     later = materialize(searches.where(~is_past).select("search_id", "lat", "lon", "picked_hotel_id"))
-    ranked = nearest(later, hotels, "hotel_id", k=shown, max_km=radius_km, penalty_km="penalty", how="inner")
+    ranked = nearest(later, hotels, key=["search_id"], target_id="hotel_id", k=shown, max_km=radius_km, penalty_km="penalty", how="inner")
     ranked = materialize(ranked.select("search_id", F.col("neighbor_rank").alias("hotel_rank"), "hotel_id"))
 
     judged = _picks_in_range(later, hotels, radius_km).select(later.columns)
     closest = hotels.select(F.col("hotel_id").alias("nearest_id"), "lat", "lon")
     pick = F.col("picked_hotel_id")
     quality = (
-        nearest(judged, closest, "nearest_id", max_km=radius_km)
+        nearest(judged, closest, key=["search_id"], target_id="nearest_id", max_km=radius_km)
         .join(ranked.where(F.col("hotel_rank") == 1), "search_id")
         .agg(
             F.count("*").alias("searches"),

@@ -72,9 +72,9 @@ def _with_features(hotels: DataFrame, restaurants: DataFrame) -> tuple[DataFrame
         measures[f"hotels_{level}"] = count(radius_km)
         measures.update({f"{trait}_{level}": total(trait, radius_km) for trait in ("label", "grade")})
     is_teacher = F.col("label").isNotNull()
-    around = aggregate_within(hotels, hotels.where(is_teacher), max(_PRICE_RADII_KM), measures)
+    around = aggregate_within(hotels, hotels.where(is_teacher), max(_PRICE_RADII_KM), measures, key=["hotel_id"])
     dining = aggregate_within(
-        hotels.select("hotel_id", "lat", "lon"), restaurants, _DINING_RADIUS_KM, {"dining": count()}
+        hotels.select("hotel_id", "lat", "lon"), restaurants, _DINING_RADIUS_KM, {"dining": count()}, key=["hotel_id"]
     )
 
     features = {"grade": F.col("grade"), "size": F.col("size"), "dining": F.log1p("dining")}

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arcmatch.functions.sphere import direction, fixed_chord_of, unit_vector, valid_position
+from arcmatch.functions.sphere import chord_of, direction, unit_vector, valid_position
 from arcmatch.plans.checkpoints import fresh_folder
 from arcmatch.sources.files import write_files
 from arcmatch.sources.tables import read_points
@@ -39,7 +39,7 @@ def run_zoning(points: DataFrame, zones: int, centres_path: str, tolerance_km: f
             farthest = outliers.orderBy(F.desc("misfit"), *_AXES).limit(zones - len(means))
             means = np.vstack([means, _as_matrix(farthest.select(*_AXES))])
         unchanged = len(totals) == len(means) == len(centres)
-        if unchanged and np.all(np.linalg.norm(means - centres, axis=1) <= fixed_chord_of(tolerance_km)):
+        if unchanged and np.all(np.linalg.norm(means - centres, axis=1) <= chord_of(tolerance_km)):
             saved = write_files(_centre_table(points.sparkSession, centres), centres_path)
             return zoned.join(F.broadcast(saved), "zone").select(*points.columns, *saved.columns)
         centres = means

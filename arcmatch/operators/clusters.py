@@ -1,7 +1,7 @@
 """Clusters of points that are chained together by closeness.
 
-Listing every link would be quadratic in a crowd. So points that are certain to be connected are
-grouped first, and only the links between groups go into the graph.
+Listing every link would be quadratic in a crowd. So targets that are certain to be connected form
+groups, and there a point links to just one member of each group that it reaches.
 """
 
 from __future__ import annotations
@@ -11,92 +11,82 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arcmatch.functions.sphere import valid_position
 from arcmatch.operators.graphs import connected_components
 from arcmatch.operators.neighborhood import aggregate_within, contributions, count, smallest
-from arcmatch.plans.balance import balanced_join, spread
+from arcmatch.plans.balance import balanced_join
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.zones import clique_cell, home_cell
+from arcmatch.plans.zones import clique_cell
 
-# Links are dealt to tasks in regions this many radii wide, so that few chains cross between tasks.
-_REGION_RADII = 500
+# Links are found in wide cells, so that most chains lie within one task.
+_CELL_RADII = 12.0
 
 
 def density_clusters(
     points: DataFrame, id_column: str, radius_km: float, min_points: int
 ) -> DataFrame:
-    """DBSCAN on the sphere. Returns each valid point's id, ``role`` and ``cluster_id``.
+    """DBSCAN on the sphere. Returns each valid point's BIGINT id, ``role`` and ``cluster_id``.
 
     A 'core' has ``min_points`` within the radius, itself included; cores within the radius of each
     other share a cluster, named by its smallest core id. A 'border' point is near a core and takes
     the smallest cluster near it. The rest is 'noise'.
     """
-    points = points.where(valid_position()).select(id_column, "lat", "lon")
-    counted = materialize(aggregate_within(points, points, radius_km, {"around": count()}))
+    points = points.select(F.col(id_column).alias("node"), "lat", "lon")
+    counted = aggregate_within(points, points, radius_km, {"around": count()}, key=["node"])
+    counted = materialize(counted)
     is_core = F.col("around") >= min_points
 
-    cores = with_clique(counted.where(is_core).drop("around"), id_column, radius_km)
-    links = links_between(cores, cores, radius_km).where(F.col("a") < F.col("b"))
-    cores = materialize(with_component(cores, links, radius_km))
+    cores = counted.where(is_core)
+    components = connected_components(spanning_links(cores, cores, radius_km))
+    cores = materialize(cores.join(components.hint("merge"), "node"))
 
-    rest = counted.where(~is_core)
-    rest = aggregate_within(rest, cores, radius_km, {"component": smallest("component")})
+    nearby = {"component": smallest("component")}
+    rest = aggregate_within(counted.where(~is_core), cores, radius_km, nearby, key=["node"])
     role = F.when(F.col("component").isNull(), "noise").otherwise("border")
     return (
-        cores.select(id_column, F.lit("core"), "component")
-        .union(rest.select(id_column, role, "component"))
+        cores.select("node", F.lit("core"), "component")
+        .union(rest.select("node", role, "component"))
         .toDF(id_column, "role", "cluster_id")
     )
 
 
 def two_sided_clusters(
-    left: DataFrame, right: DataFrame, right_id: str, radius_km: float
+    left: DataFrame, right: DataFrame, id_column: str, radius_km: float
 ) -> tuple[DataFrame, DataFrame]:
     """The connected groups of a distance join's pairs, where only different sides are linked.
 
-    Returns the linked rows of both tables with ``cluster_id``, the group's smallest ``right_id``.
+    Returns the ids of the linked rows of both tables, with ``cluster_id``: the smallest right id in
+    their group.
     """
-    # Left points that reach the same right point are connected through it.
-    anchored = aggregate_within(left, right, radius_km, {"node": smallest(right_id)})
-    left_nodes = materialize(anchored.where(F.col("node").isNotNull()))
-    anchored = aggregate_within(right, left_nodes, radius_km, {"node": smallest("node")})
-    right_nodes = materialize(anchored.where(F.col("node").isNotNull()))
-
-    links = links_between(right_nodes, left_nodes, radius_km).where(F.col("a") != F.col("b"))
-    components = materialize(_components(links, radius_km))
-
-    def labelled(nodes: DataFrame) -> DataFrame:
-        joined = balanced_join(nodes, components, ["node"], "left")
-        cluster_id = F.coalesce("component", "node")
-        return joined.withColumn("cluster_id", cluster_id).drop("node", "component")
-
-    return labelled(left_nodes), labelled(right_nodes)
-
-
-def with_clique(
-    points: DataFrame, id_column: str, radius_km: float, on: Sequence[str] = ()
+    left, right = (side.select(id_column, "lat", "lon") for side in (left, right))
+    # Left points that reach the same right point, their anchor, are connected through it.
+    anchored = aggregate_within(left, right, radius_km, {"b": smallest(id_column)}, key=[id_column])
+    anchored = materialize(anchored.where("b IS NOT NULL"))
+    probes = right.withColumnRenamed(id_column, "a")
+    links = contributions(probes, anchored, radius_km, {"n": count()}, by=["b"], cell_radii=_CELL_RADII)
+    components = materialize(connected_components(links))
+    labelled = balanced_join(anchored, components.toDF("b", "cluster_id"), ["b"])
+    return labelled.select(id_column, "cluster_id"), components.toDF(id_column, "cluster_id")
+
+
+def spanning_links(
+    points: DataFrame,
+    targets: DataFrame,
+    radius_km: float,
+    on: Sequence[str] = (),
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``node``: the smallest id in a group of points that are all within the radius."""
-    cell = clique_cell(radius_km)
-    keys, celled = [*cell, *on], points.withColumns(cell)
-    nodes = materialize(celled.groupBy(keys).agg(F.min(id_column).alias("node")))
-    return materialize(balanced_join(celled, nodes, keys).select(*points.columns, "node"))
-
+    """Enough links ``a``-``b`` between the ``node`` ids of one set to connect it like all of them.
 
-def links_between(probes: DataFrame, targets: DataFrame, radius_km: float) -> DataFrame:
-    """Links ``a``-``b``, with a position, between the nodes of points within the radius."""
-    probes = spread(probes.select("lat", "lon", F.col("node").alias("a")).distinct())
-    targets = targets.select("lat", "lon", F.col("node").alias("b"))
-    return contributions(probes, targets, radius_km, {"links": count()}, by=["b"])
-
-
-def with_component(points: DataFrame, links: DataFrame, radius_km: float) -> DataFrame:
-    """Replace each point's ``node`` by ``component``: the smallest node it is linked to in any way."""
-    components = materialize(_components(links, radius_km))
-    joined = balanced_join(points, components, ["node"], "left")
-    return joined.withColumn("component", F.coalesce("component", "node")).drop("node")
-
-
-def _components(links: DataFrame, radius_km: float) -> DataFrame:
-    edges = links.groupBy("a", "b").agg(F.min("lat").alias("lat"), F.min("lon").alias("lon"))
-    return connected_components(edges, home_cell("lat", "lon", _REGION_RADII * radius_km))
+    The set is given twice, as points and as targets. Targets that are very close and equal in ``by``
+    must be linked themselves, so that one can stand for the others.
+    """
+    cube = clique_cell(radius_km)
+    return contributions(
+        points.withColumnRenamed("node", "a"),
+        targets.withColumns(cube),
+        radius_km,
+        {"b": smallest("node")},
+        on=on,
+        by=[*by, *cube],
+        cell_radii=_CELL_RADII,
+    )

@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 
 from arcmatch.functions.sphere import check_radii, direction, unit_vector, valid_position
 from arcmatch.operators.joins import distance_join
-from arcmatch.operators.neighborhood import RING, contributions, count, count_pairs_by_ring, largest
-from arcmatch.operators.points import LEFT_SOURCE, merge_positions, stack_sides, union_points
-from arcmatch.plans.balance import balanced_join, row_hash, spread
+from arcmatch.operators.neighborhood import (
+    RING,
+    aggregate_within,
+    contributions,
+    count,
+    count_pairs_by_ring,
+    largest,
+    weighted_total,
+)
+from arcmatch.operators.points import LEFT_SOURCE, stack_sides, union_points
+from arcmatch.plans.balance import balanced_join, row_hash
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.sites import Sites
 from arcmatch.plans.zones import clique_cell
 from arcmatch.sources.tables import numbered_values
 
@@ -69,11 +76,10 @@ def distance_quantiles(
     Groups with many millions of pairs are measured on a draw, as in `estimate_pair_counts`.
     """
     points = points.where(F.col(by).isNotNull())
-    probes = spread(merge_positions(points, F.count("*").alias("rows"), by=[by]))
-    pairs = F.sum(F.col("rows") * F.col("partners"))
+    pairs = F.sum("partners")
     lots = F.pow(4.0, F.floor(F.log(4.0, F.greatest(pairs / _PAIRS_PER_QUANTILE, F.lit(1.0)))))
     sizes = materialize(
-        contributions(probes, targets, radius_km, {"partners": count()})
+        contributions(points, targets, radius_km, {"partners": count()})
         .groupBy(by)
         .agg(pairs.alias("pairs"), lots.cast("long").alias("_lots"))
     )
@@ -91,9 +97,9 @@ def distance_quantiles(
 
 
 def approx_distinct_within(
-    points: DataFrame, targets: DataFrame, radius_km: float, column: str, name: str
+    points: DataFrame, targets: DataFrame, radius_km: float, column: str, *, key: Sequence[str]
 ) -> DataFrame:
-    """Add about how many different non-null values of ``column`` the targets in range have.
+    """Each point's ``key`` with ``distinct``: about how many values of ``column`` are in range.
 
     This is HyperLogLog (Flajolet et al., 2007) with one row per register. Registers are plain
     maxima, so crowds are merged ahead of the join, and row order cannot change the result.
@@ -104,24 +110,24 @@ def approx_distinct_within(
     marks = targets.where(F.col(column).isNotNull()).select(
         "lat", "lon", F.pmod(hashed, F.lit(registers)).alias("register"), first_one.alias("level")
     )
-    marks = materialize(merge_positions(marks, F.max("level").alias("level"), by=["register"]))
 
     empty = registers - F.count("*")
     raw = 0.7213 / (1 + 1.079 / registers) * registers**2 / (F.sum(F.pow(0.5, "level")) + empty)
     is_sparse = (raw <= 2.5 * registers) & (empty > 0)
     estimate = F.when(is_sparse, registers * F.log(F.try_divide(F.lit(registers), empty))).otherwise(raw)
-    sites = Sites(points)
-    answers = (
-        contributions(sites.distinct, marks, radius_km, {"level": largest("level")}, by=["register"])
-        .groupBy(*sites.keys, "register")
-        .agg(F.max("level").alias("level"))
-        .groupBy(sites.keys)
-        .agg(F.floor(estimate + 0.5).alias(name))
+    levels = {"level": largest("level")}
+    counts = (
+        aggregate_within(points, marks, radius_km, levels, key=key, by=["register"])
+        .groupBy(*key)
+        .agg(F.floor(estimate + 0.5).alias("distinct"))
     )
-    return sites.attach(answers).fillna({name: 0})
+    everyone = points.where(valid_position()).select(*key)
+    return everyone.join(counts, list(key), "left").fillna({"distinct": 0})
 
 
-def kernel_density(points: DataFrame, targets: DataFrame, bandwidth_km: float) -> DataFrame:
+def kernel_density(
+    points: DataFrame, targets: DataFrame, bandwidth_km: float, *, key: Sequence[str]
+) -> DataFrame:
     """Add ``density``: the sum of a Gaussian kernel over all targets, to within 3% plus 0.005.
 
     Targets are merged into small cells at their centre of mass, so that the work per point is
@@ -140,14 +146,8 @@ def kernel_density(points: DataFrame, targets: DataFrame, bandwidth_km: float) -
         .agg(lat.alias("lat"), lon.alias("lon"), F.count("*").alias("mass"))
         .select("lat", "lon", "mass")
     )
-    sites = Sites(points)
-    kernel = F.exp((F.col("distance_km") / bandwidth_km) ** 2 / -2)
-    answers = (
-        distance_join(sites.distinct, masses, bandwidths * bandwidth_km, prefixes=("", "mass_"))
-        .groupBy(sites.keys)
-        .agg(F.sum(F.col("mass") * kernel).alias("density"))
-    )
-    return sites.attach(answers).fillna({"density": 0.0})
+    density = weighted_total("mass", lambda km: F.exp((km / bandwidth_km) ** 2 / -2))
+    return aggregate_within(points, masses, bandwidths * bandwidth_km, {"density": density}, key=key)
 
 
 def _certain_pairs(left: DataFrame, right: DataFrame, radius_km: float) -> int:

@@ -21,27 +21,33 @@ from arcmatch.plans.limits import TASK_ROWS, task_count
 from arcmatch.plans.ordered import SLICE, in_slices
 
 
-def connected_components(edges: DataFrame, region: Column | None = None) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the edges ``a``-``b`` with the smallest node of its ``component``.
 
-    Each task contracts the edges it holds. Nodes that several tasks saw link the results into a
-    smaller graph, which is contracted in turn. Nodes are BIGINT. ``region`` is any value that
-    nearby edges tend to share; it only speeds things up.
+    Each task contracts the edges it holds, without a shuffle. Nodes that several tasks saw link the
+    results into a smaller graph, which is dealt out anew and contracted in turn. Nodes are BIGINT.
     """
+    chunk_rows = TASK_ROWS.of(edges.sparkSession)
+    roots = Window.partitionBy("node").orderBy("root")
     levels = []
     while True:
-        seen = _contract_in_tasks(edges, _random_end(len(levels)) if region is None else region)
-        levels.append(seen.where(F.col("place") == 1).select("node", "component"))
-        links = seen.where(F.col("root") != F.col("component"))
-        edges, region = links.selectExpr("root AS a", "component AS b"), None
-        if edges.isEmpty():
+        seen = _contract_in_tasks(edges, chunk_rows)
+        seen = materialize(seen.withColumn("component", F.min("root").over(roots)).distinct())
+        levels.append(seen.where("root = component").drop("root"))
+        edges = seen.where("root <> component").selectExpr("root AS a", "component AS b")
+        remaining = edges.count()
+        if remaining < chunk_rows:
             break
-    labels = levels.pop()
+        # Grouping edges by the end with the smaller hash shortens every chain by a third or more.
+        ends = (F.xxhash64(F.lit(len(levels)), end) for end in "ab")
+        edges = edges.distinct().withColumn("end", F.least(*ends)).hint("rebalance", "end")
+        edges = edges.sortWithinPartitions("end")
+
+    labels = _contract_in_tasks(edges.coalesce(1), chunk_rows)
     for finer in reversed(levels):
-        merged = labels.toDF("component", "merged")
-        labels = finer.join(merged, "component", "left").select(
-            "node", F.coalesce("merged", "component").alias("component")
-        )
+        merged = materialize(labels.toDF("component", "merged"))
+        labels = balanced_join(finer, merged, ["component"], "left")
+        labels = labels.selectExpr("node", "coalesce(merged, component) AS component")
     return labels
 
 
@@ -80,25 +86,11 @@ def shortest_paths(edges: DataFrame, starts: DataFrame, place: Column) -> DataFr
     return costs
 
 
-def _contract_in_tasks(edges: DataFrame, region: Column) -> DataFrame:
-    """One row per node and task that saw it: its ``root`` there, and the smallest of its roots."""
-    chunk_rows = TASK_ROWS.of(edges.sparkSession)
+def _contract_in_tasks(edges: DataFrame, chunk_rows: int) -> DataFrame:
+    """One row per ``node`` and chunk of edges that has it: the smallest it reaches there, ``root``."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in in_chunks(batches, chunk_rows):
             yield pa.record_batch(list(smallest_connected(a, b)), names=["node", "root"])
 
-    # Rebalancing lets adaptive execution merge small regions and split an overfull one.
-    dealt = edges.select("a", "b", region.alias("region")).hint("rebalance", "region")
-    roots = Window.partitionBy("node").orderBy("root")
-    return materialize(
-        dealt.drop("region")
-        .mapInArrow(contract, "node BIGINT, root BIGINT")
-        .withColumns({"component": F.min("root").over(roots), "place": F.row_number().over(roots)})
-    )
-
-
-def _random_end(seed: int) -> Column:
-    """The end of an edge with the smaller hash. Grouping by it shortens every chain by a third."""
-    a, b = (F.xxhash64(F.lit(seed), end) for end in "ab")
-    return F.least(a, b)
+    return edges.selectExpr("bigint(a)", "bigint(b)").mapInArrow(contract, "node BIGINT, root BIGINT")

@@ -15,7 +15,7 @@ from arcmatch.functions import grid
 from arcmatch.functions.sphere import check_radii, haversine_km, valid_position
 from arcmatch.operators.joins import distance_join, within_radius
 from arcmatch.operators.points import prefix_shared_columns
-from arcmatch.plans.balance import balanced_join, spread
+from arcmatch.plans.balance import BalancedJoin, balanced_join
 
 
 def assign_cells(points: DataFrame, cells_per_degree: float) -> DataFrame:
@@ -55,7 +55,7 @@ def choose_grids(
     """
 
     def choice(ladder: str) -> Column:
-        rung = grid.tightest_rung(ladder, "max_abs_lat", F.col("radius_km"))
+        rung = grid.tightest_rung(ladder, "max_abs_lat", "radius_km")
         return F.struct(F.lit(ladder).alias("ladder"), rung.alias("rung"))
 
     return (
@@ -78,7 +78,7 @@ def candidate_pairs(
     grid.check_grid(cells_per_degree, ring)
     shape = {"cells_per_degree": F.lit(float(cells_per_degree)), "ring": F.lit(ring)}
     left, right = (side.where(valid_position()).withColumns(shape) for side in (left, right))
-    return _join_neighbors(_in_cells(spread(left)), _in_cells(right), on, prefixes).drop(*shape)
+    return _join_neighbors(_in_cells(left), _in_cells(right), on, prefixes).drop("_gap", *shape)
 
 
 def grid_distance_join(
@@ -95,9 +95,8 @@ def grid_distance_join(
         for side in (left, right)
     )
     has_grid = F.col("ring").isNotNull()
-    candidates = _join_neighbors(
-        _in_cells(spread(left.where(has_grid))), _in_cells(right.where(has_grid)), on
-    )
+    celled = (_in_cells(side.where(has_grid)) for side in (left, right))
+    candidates = _join_neighbors(*celled, on).drop("_gap")
     distance = haversine_km("left_lat", "left_lon", "right_lat", "right_lon")
     gridless = distance_join(
         left.where(~has_grid), right.where(~has_grid).drop(*shape), radius_km, on=on
@@ -123,18 +122,18 @@ def count_candidates(
     )
 
     def cell_counts(points: DataFrame) -> DataFrame:
-        points = spread(points.where(valid_position()).select(*on, "lat", "lon"))
+        points = points.where(valid_position()).select(*on, "lat", "lon")
         cells = _in_cells(balanced_join(points, shapes, on))
         return cells.groupBy(*resolution, "ring", "_y", "_x").agg(F.count("*").alias("points"))
 
     by_gap = (
-        _join_neighbors(cell_counts(left), cell_counts(right), resolution, keep_gap=True)
-        .groupBy(*resolution, "gap")
+        _join_neighbors(cell_counts(left), cell_counts(right), resolution)
+        .groupBy(*resolution, "_gap")
         .agg(F.sum(F.col("left_points") * F.col("right_points")).alias("pairs"))
         .groupBy(resolution)
-        .agg(F.collect_list(F.struct("gap", "pairs")).alias("by_gap"))
+        .agg(F.collect_list(F.struct("_gap", "pairs")).alias("by_gap"))
     )
-    in_ring = F.filter("by_gap", lambda entry: entry["gap"] <= F.col("ring"))
+    in_ring = F.filter("by_gap", lambda entry: entry["_gap"] <= F.col("ring"))
     counted = F.aggregate(in_ring, F.lit(0).cast("long"), lambda n, entry: n + entry["pairs"])
     candidates = F.when(F.col("ring").isNull(), F.col("left_count") * F.col("right_count"))
     return grids.join(by_gap, resolution, "left").select(
@@ -144,8 +143,8 @@ def count_candidates(
 
 def _in_cells(points: DataFrame) -> DataFrame:
     """Add the cell ``_y``, ``_x`` by each row's own ``cells_per_degree``."""
-    resolution = F.col("cells_per_degree")
-    return points.withColumns({"_y": grid.cell_y(resolution), "_x": grid.cell_x(resolution)})
+    cell = {"_y": grid.cell_y("cells_per_degree"), "_x": grid.cell_x("cells_per_degree")}
+    return points.withColumns(cell)
 
 
 def _join_neighbors(
@@ -153,38 +152,30 @@ def _join_neighbors(
     right: DataFrame,
     on: Sequence[str],
     prefixes: tuple[str, str] = ("left_", "right_"),
-    keep_gap: bool = False,
 ) -> DataFrame:
-    """Pair rows whose cells are at most their ``ring`` apart. Rows equal in ``on`` share a grid.
+    """Pair rows whose cells are a ``_gap`` of at most their ``ring`` apart.
 
-    Copying a row to each cell of its ring would make up to 361 copies. Instead the key is a tile as
-    wide as the whole ring, of which a ring touches at most four.
+    Rows that are equal in ``on`` must share a grid. Copying a row to each cell of its ring would
+    make up to 361 copies. Instead the key is a tile twice as wide as the whole ring, of which a ring
+    touches about two.
     """
-    y, x, ring = F.col("_y"), F.col("_x"), F.col("ring")
-    around = grid.cells_around(F.col("cells_per_degree"))
-    width = 2 * ring + 1
-    tiles_around = F.greatest(F.floor(around / width), F.lit(1))
-
-    def tile_y(cell: Column) -> Column:
-        return F.floor(cell / width)
-
-    def tile_x(cell: Column) -> Column:
-        return F.floor(cell * tiles_around / around)
-
-    west = tile_x(x - ring)
-    east = F.least(tile_x(x + ring), west + tiles_around - 1)
-    left = (
-        left.withColumn("_tile_y", F.explode(F.sequence(tile_y(y - ring), tile_y(y + ring))))
-        .withColumn("_tile_x", F.explode(F.sequence(west, east)))
-        .withColumn("_tile_x", F.pmod("_tile_x", tiles_around))
+    around, width = grid.cells_around_sql("cells_per_degree"), "(4 * ring + 2)"
+    tiles_around = f"greatest({around} DIV {width}, 1)"
+    tile_y = f"coalesce(floor(({{}}) / {width}), 0)".format
+    tile_x = f"coalesce(floor(({{}}) * {tiles_around} / {around}), 0)".format
+
+    left = left.selectExpr("*", f"{tile_y('_y')} * {tiles_around} + {tile_x('_x')} AS _tile")
+    east = f"least({tile_x('_x + ring')}, {tile_x('_x - ring')} + {tiles_around} - 1)"
+    right = (
+        right.selectExpr("*", f"explode(sequence({tile_y('_y - ring')}, {tile_y('_y + ring')})) AS _row")
+        .selectExpr("*", f"explode(sequence({tile_x('_x - ring')}, {east})) AS _column")
+        .selectExpr("*", f"_row * {tiles_around} + pmod(_column, {tiles_around}) AS _tile")
+        .drop("_row", "_column", *({"cells_per_degree", "ring"} - set(on)))
+        .withColumnsRenamed({"_y": "_other_y", "_x": "_other_x"})
     )
-    right = right.withColumns({"_tile_y": tile_y(y), "_tile_x": tile_x(x)})
-    right = right.drop(*({"cells_per_degree", "ring"} - set(on)))
-    right = right.withColumnsRenamed({"_y": "_other_y", "_x": "_other_x"})
-
-    keys = ["_tile_x", "_tile_y", *on]
-    sideways = F.abs(x - F.col("_other_x"))
-    gap = F.greatest(F.abs(y - F.col("_other_y")), F.least(sideways, around - sideways))
-    pairs = balanced_join(*prefix_shared_columns(left, right, prefixes, keys), keys).where(gap <= ring)
-    pairs = pairs.withColumn("gap", gap) if keep_gap else pairs
-    return pairs.drop("_tile_y", "_tile_x", "_y", "_x", "_other_y", "_other_x")
+    keys = ["_tile", *on]
+    sideways = f"least(abs(_x - _other_x), {around} - abs(_x - _other_x))"
+    gap = f"greatest(abs(_y - _other_y), {sideways})"
+    join = BalancedJoin(*prefix_shared_columns(left, right, prefixes, keys), keys)
+    pairs = join.pairs(F.expr(f"{gap} <= ring")).selectExpr("*", f"{gap} AS _gap")
+    return pairs.drop("_tile", "_y", "_x", "_other_y", "_other_x")

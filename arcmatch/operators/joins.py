@@ -7,18 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arcmatch.functions.sphere import (
-    check_radius,
-    haversine_km,
-    millimetres,
-    valid_position,
-    valid_radius,
-)
+from arcmatch.functions.sphere import check_radius, haversine_km, millimetres, valid_position
 from arcmatch.operators.points import prefix_shared_columns
 from arcmatch.plans import zones
-from arcmatch.plans.balance import spread
-from arcmatch.plans.blocks import cell_join
-from arcmatch.plans.zones import PROBE, TARGET
 
 
 def distance_join(
@@ -28,7 +19,6 @@ def distance_join(
     *,
     on: Sequence[str] = (),
     prefixes: tuple[str, str] = ("left_", "right_"),
-    cell_km: float | None = None,
 ) -> DataFrame:
     """Every pair of a left and a right point that are at most ``radius_km`` apart.
 
@@ -42,23 +32,15 @@ def distance_join(
             radius is null, negative or not finite matches nothing.
         on: Columns in which both rows must also be equal.
         prefixes: Put before the names that both sides have, such as ``lat`` and ``lon``.
-        cell_km: The width of the cells for a common radius, by default twice that radius. Wider
-            cells shuffle fewer copies, which pays when ``on`` is very selective.
 
     Returns:
         The columns of both sides, and ``distance_km``.
     """
-    probes, targets = zones.locate(left, PROBE), zones.locate(right, TARGET)
     if isinstance(radius_km, str):
-        probes = zones.with_reach(probes.where(valid_radius(radius_km)), F.col(radius_km))
-        probes, targets = zones.key_by_tier(probes, targets)
-    else:
-        radius_km = check_radius(radius_km)
-        probes, targets = zones.key_by_cell(probes, targets, radius_km, copy=TARGET, cell_km=cell_km)
-    join = cell_join(*prefix_shared_columns(probes, targets, prefixes, [zones.CELL, *on]), on)
-    if join.broadcasts:
-        join.left = spread(join.left)
-    pairs = join.rows().where(zones.in_reach())
+        left, radius_km = left.withColumn(zones.REACH_KM, F.col(radius_km)), zones.REACH_KM
+    located = zones.locate(left, zones.PROBE), zones.locate(right, zones.TARGET)
+    probes, targets = prefix_shared_columns(*located, prefixes, on)
+    pairs = zones.cell_join(probes, targets, radius_km, on).pairs(zones.in_reach())
     return pairs.withColumn("distance_km", zones.pair_km()).drop(*zones.HIDDEN_COLUMNS)
 
 

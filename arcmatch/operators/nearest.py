@@ -1,67 +1,72 @@
 """Exact nearest-neighbour joins, with or without a largest distance.
 
-Any k targets give an upper bound on the distance to the k-th nearest. Sorting points and targets
-together along a space-filling curve finds k that are nearly the best, at any density (Yao, Li and
-Kumar, "K Nearest Neighbor Queries and KNN-Joins in Large Relational Databases", 2010). One join
-with that bound as each point's own radius then finds the true neighbours.
+Sorting every candidate would dominate the cost, so a bound on the k-th distance comes first: any k
+targets give one. Within an ordinary cell it is a hash aggregate. In a crowd, or without a largest
+distance, points and targets are sorted together along a space-filling curve, where k good targets
+lie next to each point at any density (Yao, Li and Kumar, "K Nearest Neighbor Queries and KNN-Joins
+in Large Relational Databases", 2010). That bound then serves as the point's own join radius.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arcmatch.functions.sphere import (
+    EARTH_RADIUS_KM,
     HALF_CIRCUMFERENCE_KM,
     check_radius,
+    chord_of,
     curve_position,
-    km_of,
+    double_sql,
+    km_of_chord_sql,
     millimetres,
 )
-from arcmatch.operators.points import merge_positions, prefix_shared_columns
 from arcmatch.plans import zones
-from arcmatch.plans.balance import balanced_join
-from arcmatch.plans.blocks import BLOCK_ROWS, Shortcuts, cell_join, farthest_chord, meet
+from arcmatch.plans.balance import BalancedJoin, balanced_join
+from arcmatch.plans.blocks import BLOCK_ROWS, FARTHEST_CHORD, NEAREST_CHORD, Level, Visit, descend
 from arcmatch.plans.checkpoints import materialize
+from arcmatch.plans.crowds import Crowd, answer_probes, arrange_by_probe, group_by_probe
 from arcmatch.plans.limits import task_count
 from arcmatch.plans.ordered import SLICE, in_slices, top_per_group
-from arcmatch.plans.sites import Sites
-from arcmatch.plans.zones import PROBE, REACH_KM, TARGET
+from arcmatch.plans.zones import CELL, PAIR_CHORD, PROBE, REACH_CHORD, REACH_KM, TARGET
 
-_PENALTY = "_penalty_km"
+RANK = "neighbor_rank"
 
-# Bounds are widened by this much, so that everything tied after rounding stays in reach.
-_TIE_KM = 3e-6
+# No target with a greater distance plus penalty than this can be among a probe's k best.
+BOUND_KM = "_bound_km"
 
-# With so few targets in a cell, ranking them all is cheaper than finding a bound first.
-_FEW_CANDIDATES = 32
+# Bounds are widened by this much, so that everything tied after rounding stays within them.
+_TIE_KM = 3e-6
 
-# How many times the length of a ranking is measured exactly in the first attempt.
-_SHORTLIST_FACTOR = 10
+_UNBOUNDED = "double('infinity')"
 
 
 def nearest(
     points: DataFrame,
     targets: DataFrame,
-    target_id: str,
     *,
+    key: Sequence[str],
+    target_id: str,
     k: int = 1,
     max_km: float | None = None,
     on: Sequence[str] = (),
     penalty_km: str | None = None,
     how: str = "left",
 ) -> DataFrame:
-    """Join each point with its ``k`` nearest targets.
+    """Join each point that has a valid position with its ``k`` nearest targets.
 
     Distances are compared in whole millimetres, and ties go to the smaller ``target_id``.
 
     Args:
         points: A point table.
         targets: A point table whose other columns, apart from ``on``, are not in ``points``.
-        target_id: The column that identifies a target.
-        k: How many targets to find for each point.
+        key: The columns that tell the points apart.
+        target_id: The column that tells the targets apart.
+        k: How many targets to find for each point; meant for up to a few dozen.
         max_km: Targets farther away are ignored. By default there is no limit.
         on: Columns in which a point and its targets must be equal.
         penalty_km: A target column, never null or negative, that is added to the distance for
@@ -69,183 +74,186 @@ def nearest(
         how: 'left' keeps points without any target in one row of nulls; 'inner' drops them.
 
     Returns:
-        The points' columns, the targets' without their position, ``distance_km`` and
+        The points' columns, the targets' without their position, ``distance_km``, and
         ``neighbor_rank`` from 1.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k!r}")
     limit_km = HALF_CIRCUMFERENCE_KM if max_km is None else check_radius(max_km)
     payload = [name for name in targets.columns if name not in ("lat", "lon", *on)]
-    penalty = F.col(penalty_km) if penalty_km else F.lit(0.0)
-    sites = Sites(points, on)
-    probes = zones.locate(sites.distinct, PROBE)
-    targets = zones.locate(targets, TARGET).select(*TARGET, *on, *payload, penalty.alias(_PENALTY))
-
-    join = cell_join(*zones.key_by_cell(probes, targets, limit_km), on)
-    if max_km is None or join.right_size.typical_group > _FEW_CANDIDATES:
-        bounded = materialize(_with_bound(probes, targets, k, limit_km, on))
-        join = cell_join(*zones.key_by_tier(bounded, targets), on)
-
-    shortcuts = _shortcuts(k, [millimetres(_PENALTY), target_id], sites.keys)
-    candidates = meet(join, shortcuts).select(
-        *sites.keys, *payload, _PENALTY, zones.pair_km().alias("distance_km")
-    )
-    order = [millimetres("distance_km") + millimetres(_PENALTY), target_id]
-    best = top_per_group(candidates, sites.keys, order, k, "neighbor_rank")
-    return sites.attach(best.drop(_PENALTY), how)
+    search = NearestSearch(k, target_id, payload, limit_km, penalty_km)
+    probes = zones.locate(points, PROBE)
+    targets = zones.locate(targets, TARGET).drop("lat", "lon")
+    if max_km is None:
+        found = search.within_bound(search.with_bound(probes, targets, on), targets, key, on, how)
+    else:
+        join = zones.cell_join(probes, targets, max_km, on)
+        found = answer_probes(join, lambda part: search.in_cells(part, key, how), search.in_crowd, how)
+    return found.select(*points.columns, *search.answer)
 
 
 def distance_to_each_kind(
-    probes: DataFrame, targets: DataFrame, kind: str, max_km: float
+    points: DataFrame, targets: DataFrame, kind: str, max_km: float, *, key: Sequence[str]
 ) -> DataFrame:
-    """For each different probe, the distance to the nearest target of every kind within ``max_km``.
+    """One row per point and non-null ``kind`` of target in range, with its nearest ``distance_km``.
 
-    Returns the probes' columns, the non-null ``kind`` and ``distance_km``.
+    A point without any such target gets one row of nulls.
     """
-    identity = probes.columns
-    targets = _plain_targets(targets.where(F.col(kind).isNotNull()), [kind])
-    keyed = zones.key_by_cell(zones.locate(probes, PROBE), targets, check_radius(max_km))
-    return (
-        meet(cell_join(*keyed), _shortcuts(1, [kind], identity, kinds=[kind]))
-        .groupBy(*identity, kind)
-        .agg(km_of(F.min(zones.pair_chord())).alias("distance_km"))
-    )
-
-
-def most_isolated(points: DataFrame, id_column: str, k: int, n: int) -> DataFrame:
-    """The ``n`` points that are farthest from their ``k``-th nearest other point.
-
-    Returns ``isolation_rank``, the id and ``isolation_km``; ties go to the smaller id. Neighbours
-    are searched for the points with the largest bounds, and then for any others whose bound shows
-    that they could still make the list.
-    """
-    identity = [id_column, "lat", "lon"]
-    points = points.select(identity)
-    targets = _plain_targets(points)
-    # Every point is its own nearest target, hence k + 1.
-    bounded = _with_bound(zones.locate(points, PROBE), targets, k + 1, HALF_CIRCUMFERENCE_KM, ())
-    bounded = materialize(bounded)
-    most_first = [millimetres("isolation_km").desc(), F.col(id_column)]
-
-    def ranking(probes: DataFrame) -> DataFrame:
-        found = meet(
-            cell_join(*zones.key_by_tier(probes, targets)), _shortcuts(k + 1, [_PENALTY], identity)
-        ).select(id_column, zones.pair_km().alias("isolation_km"))
-        kth = top_per_group(found, [id_column], ["isolation_km"], k + 1).where(F.col("rank") > k)
-        return materialize(kth.drop("rank").orderBy(most_first).limit(n))
-
-    likely = materialize(bounded.orderBy(F.desc(REACH_KM), id_column).limit(_SHORTLIST_FACTOR * n))
-    top = ranking(likely)
-    bar_km = top.agg(F.min("isolation_km")).first()[0]
-    if bar_km is not None:
-        others = bounded.where(F.col(REACH_KM) >= bar_km)
-        others = others.join(F.broadcast(likely.select(id_column)), id_column, "left_anti")
-        if not others.isEmpty():
-            top = top.union(ranking(others)).orderBy(most_first).limit(n)
-    rank = F.row_number().over(Window.orderBy(most_first))
-    return top.select(rank.alias("isolation_rank"), id_column, "isolation_km")
-
-
-def closest_pairs(
-    left: DataFrame, right: DataFrame, n: int, max_km: float, on: Sequence[str]
-) -> DataFrame:
-    """The ``n`` closest pairs within ``max_km`` in each group of ``on``, numbered in ``pair_rank``.
+    search = NearestSearch(1, kind, limit_km=check_radius(max_km))
+
+    def ordinary(join: BalancedJoin) -> DataFrame:
+        sides = arrange_by_probe(join, key)
+        closest = F.expr(f"min({PAIR_CHORD}) AS _chord")
+        grouped = group_by_probe(sides.join("left", zones.in_reach()), sides, [*key, kind], [closest])
+        distance = F.expr(f"if(_chord IS NULL, NULL, {km_of_chord_sql('_chord')}) AS distance_km")
+        return grouped.select(*points.columns, kind, distance)
+
+    def crowded(crowd: Crowd) -> DataFrame:
+        kinds = materialize(crowd.targets.select(*crowd.keys, kind).distinct())
+        sites = balanced_join(crowd.sites, kinds, crowd.keys)
+        return search.in_crowd(crowd._replace(sites=sites, keys=[*crowd.keys, kind]), kind)
+
+    targets = zones.locate(targets.dropna(subset=[kind]), TARGET).select(*TARGET, kind)
+    join = zones.cell_join(zones.locate(points, PROBE), targets, max_km)
+    return answer_probes(join, ordinary, crowded)
+
+
+@dataclass(frozen=True)
+class NearestSearch:
+    """The steps of `nearest`, on located probes and targets."""
+
+    k: int
+    target_id: str
+    payload: Sequence[str] = ()
+    limit_km: float = HALF_CIRCUMFERENCE_KM
+    penalty_km: str | None = None
+
+    @property
+    def answer(self) -> list[str]:
+        return [*self.payload, "distance_km", RANK]
+
+    def in_cells(self, join: BalancedJoin, key: Sequence[str], how: str) -> DataFrame:
+        """Rank the targets of each probe's cell, after bounding the probes that have no bound yet.
+
+        Targets fall into ``k`` lots by hash. The best of each lot make ``k`` different targets, so
+        the worst of them is a bound, and it lets about ``k * ln(k)`` candidates through.
+        """
+        sides = arrange_by_probe(join, key)
+        sides = sides._replace(right=self._best_per_spot(sides.right.repartition(*sides.keys), sides.keys))
+        # Without a penalty the chord ranks like the distance, never exceeds it, and is cheaper.
+        cost = self._cost(PAIR_CHORD) if self.penalty_km else f"{PAIR_CHORD} * {EARTH_RADIUS_KM}D"
+        if BOUND_KM not in sides.left.columns:
+            bound = F.expr(f"{self._worst_of_lots(cost)} + {_TIE_KM} AS {BOUND_KM}")
+            bounded = group_by_probe(sides.join(how, zones.in_reach()), sides, key, [bound])
+            sides = sides._replace(left=bounded)
+        candidates = sides.join(how, zones.in_reach() & F.expr(f"{cost} <= {BOUND_KM}"))
+        return self._rank(candidates, [*sides.keys, *key]).select(*join.left.columns, *self.answer)
+
+    def in_crowd(self, crowd: Crowd, *columns: str) -> DataFrame:
+        """Search each crowded cell as a world of its own, on the finer grids that its density asks."""
+        spots = materialize(self._best_per_spot(crowd.targets, crowd.keys))
+        sites, spots = (side.withColumnRenamed(CELL, "_world") for side in (crowd.sites, spots))
+        on = ["_world" if name == CELL else name for name in crowd.keys]
+        found = self.within_bound(self.with_bound(sites, spots, on), spots, [crowd.site], on, "inner")
+        return found.select(crowd.site, *columns, *self.answer)
+
+    def with_bound(self, probes: DataFrame, targets: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """Add `BOUND_KM`, from the ``k`` targets before and after each probe on the curve.
+
+        It is infinite for a probe that finds too few in its slice of the curve.
+        """
+        fields = ", ".join([*TARGET.vector, f"{self.penalty_km or '0D'} AS penalty"])
+        targets = targets.select(
+            *on,
+            curve_position(TARGET.lat, TARGET.lon).alias("_curve"),
+            F.expr(f"struct({fields}) AS _beside"),
+        )
+        mixed = probes.withColumn("_curve", curve_position(PROBE.lat, PROBE.lon))
+        mixed = mixed.unionByName(targets, allowMissingColumns=True)
+        along_curve = Window.partitionBy(SLICE, *on).orderBy("_curve")
+        beside = {
+            f"_{shift}_{steps}": F.expr(f"{shift}(_beside, {steps}) IGNORE NULLS").over(along_curve)
+            for shift in ("lag", "lead")
+            for steps in range(1, self.k + 1)
+        }
+
+        def bound_from(target: str) -> str:
+            axes = zip(PROBE.vector, TARGET.vector, strict=True)
+            chord = zones.length_sql([f"{p} - {target}.{t}" for p, t in axes])
+            return self._bound_from(f"({chord} + {zones.CHORD_SLACK})", f"{target}.penalty")
+
+        kth = f"sort_array(array({', '.join(map(bound_from, beside))}))[{self.k - 1}]"
+        tasks = task_count(probes.sparkSession)
+        return materialize(
+            in_slices(mixed, [*on, "_curve", F.xxhash64(*probes.columns)], 4 * tasks)
+            .repartition(tasks, SLICE, *on)
+            .withColumns(beside)
+            .where("_beside IS NULL")
+            .select(*probes.columns, F.expr(f"{kth} AS {BOUND_KM}"))
+        )
 
-    Ties are ordered by both positions. Each group is joined only as far as it takes to reach ``n``
-    pairs that the curve has already turned up.
-    """
-    max_km = check_radius(max_km)
-    copies = F.least(F.count("*"), F.lit(n)).alias("copies")
-    left, right = (materialize(merge_positions(side, copies, by=on)) for side in (left, right))
-    bounded = _with_bound(zones.locate(left, PROBE), _plain_targets(right, on), 1, max_km, on)
-    nth_bound = F.when(F.count("*") == n, F.max(REACH_KM)).otherwise(max_km)
-    radii = top_per_group(bounded, on, [REACH_KM], n).groupBy(*on).agg(nth_bound.alias("_radius"))
-    radii = materialize(radii)
-
-    probes = zones.locate(balanced_join(left, radii, on), PROBE)
-    targets = zones.locate(balanced_join(right, radii, on), TARGET)
-    keyed = zones.key_by_cell(probes, targets, F.col("_radius"))
-    join = cell_join(*prefix_shared_columns(*keyed, ("left_", "right_"), [zones.CELL, *on]), on)
-    pairs = join.rows().where(zones.in_reach()).withColumn("distance_km", zones.pair_km())
-
-    positions = ["left_lat", "left_lon", "right_lat", "right_lon"]
-    order = [millimetres("distance_km"), *positions]
-    repeats = F.least(F.col("left_copies") * F.col("right_copies"), F.lit(n))
-    repeated = top_per_group(pairs, on, order, n).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), repeats))
-    )
-    ranked = top_per_group(repeated, on, ["rank", "_copy"], n, "pair_rank")
-    return ranked.select(*on, "pair_rank", *positions, "distance_km")
-
-
-def _plain_targets(points: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    return zones.locate(points, TARGET).select(*TARGET, *columns, F.lit(0.0).alias(_PENALTY))
-
-
-def _with_bound(
-    probes: DataFrame, targets: DataFrame, k: int, limit_km: float, on: Sequence[str]
-) -> DataFrame:
-    """Set each probe's reach from the ``k`` targets before it and after it on the curve.
+    def within_bound(
+        self,
+        bounded: DataFrame,
+        targets: DataFrame,
+        key: Sequence[str],
+        on: Sequence[str] = (),
+        how: str = "inner",
+    ) -> DataFrame:
+        """Rank the targets within each probe's bound."""
+        reaching = zones.with_reach(bounded, f"least({BOUND_KM}, {double_sql(self.limit_km)})")
+        join = zones.cell_join(reaching, targets, REACH_KM, on, finest_tier_km=1 / 8)
+        return answer_probes(join, lambda part: self.in_cells(part, key, how), self._by_blocks, how)
+
+    def _by_blocks(self, crowd: Crowd) -> DataFrame:
+        """For probes whose bound still takes in a crowd, as when it is the nearest thing far and wide."""
+        spots = materialize(self._best_per_spot(crowd.targets, crowd.keys))
+        penalty = self.penalty_km or "0D"
+        kth_penalty = f"least({self._worst_of_lots(penalty)}, max({penalty}))"
+        penalties = F.expr(f"min({penalty}) AS _least_penalty"), F.expr(f"{kth_penalty} AS _kth_penalty")
+        pairs = descend(
+            BalancedJoin(crowd.sites, spots, crowd.keys),
+            lambda level: self._visit(level, crowd.site),
+            penalties,
+        )
+        return self._rank(pairs, [crowd.site]).select(crowd.site, *self.answer)
 
-    A probe that finds too few in its slice of the curve keeps ``limit_km``.
-    """
-    targets = targets.select(
-        *on,
-        curve_position(TARGET.lat, TARGET.lon).alias("_curve"),
-        F.struct(*TARGET.vector, _PENALTY).alias("_target"),
-    )
-    mixed = probes.withColumn("_curve", curve_position(PROBE.lat, PROBE.lon)).unionByName(
-        targets, allowMissingColumns=True
-    )
-    tasks = task_count(probes.sparkSession)
-    along_curve = Window.partitionBy(SLICE, *on).orderBy("_curve")
-    beside = [
-        F.expr(f"{shift}(_target, {steps}) IGNORE NULLS").over(along_curve)
-        for shift in ("lag", "lead")
-        for steps in range(1, k + 1)
-    ]
-
-    def cost(target: Column) -> Column:
-        dx, dy, dz = (F.col(p) - target[t] for p, t in zip(PROBE.vector, TARGET.vector, strict=True))
-        km = km_of(F.sqrt(dx * dx + dy * dy + dz * dz) + zones.CHORD_SLACK)
-        return F.coalesce(_reach_for(km, target[_PENALTY]), F.lit(limit_km))
-
-    kth_cost = F.sort_array(F.transform("_beside", cost))[k - 1]
-    bounded = (
-        in_slices(mixed, [*on, "_curve"], 4 * tasks)
-        .repartition(tasks, SLICE, *on)
-        .withColumn("_beside", F.array(*beside))
-        .where(F.col("_target").isNull())
-        .select(*probes.columns, F.least(kth_cost, F.lit(limit_km)).alias("_bound"))
-    )
-    return zones.with_reach(bounded, F.col("_bound")).drop("_bound")
-
-
-def _reach_for(km: Column, penalty_km: Column) -> Column:
-    """How far away a target can be and still beat, or tie with, one at this distance and penalty."""
-    return km + penalty_km + _TIE_KM
-
-
-def _shortcuts(
-    k: int, preference: Sequence[Column | str], identity: Sequence[str], kinds: Sequence[str] = ()
-) -> Shortcuts:
-    """In a crowd, keep ``k`` targets per position, and look no farther than a block of ``k``."""
-
-    def condense(rows: DataFrame, keys: list[str]) -> DataFrame:
-        return top_per_group(rows, keys, preference, k, "_place").drop("_place")
-
-    def narrow(probes: DataFrame, blocks: DataFrame, keys: list[str]) -> DataFrame:
-        enough = F.col(BLOCK_ROWS) >= k
-        bound = F.when(enough, _reach_for(km_of(farthest_chord()), F.col("_block_penalty")))
-        tightest = F.min("_bound").over(Window.partitionBy(*identity, *kinds))
+    def _visit(self, level: Level, site: str) -> Visit:
+        """Open only the blocks that could beat the far corner of the best block of ``k`` targets."""
+        promise = self._bound_from(FARTHEST_CHORD, "_kth_penalty")
         bounded = (
-            balanced_join(probes, blocks, keys)
-            .groupBy(*dict.fromkeys([*probes.columns, *kinds]))
-            .agg(F.min(bound).alias("_bound"))
-            .withColumn("_bound", F.least(tightest, REACH_KM))
+            BalancedJoin(level.probes, level.blocks, level.keys)
+            .pairs(F.expr(f"{NEAREST_CHORD} <= {REACH_CHORD}"))
+            .groupBy(level.probes.columns)
+            .agg(F.expr(f"min(if({BLOCK_ROWS} >= {self.k}, {promise}, {_UNBOUNDED})) AS {BOUND_KM}"))
+            .withColumn(BOUND_KM, F.min(BOUND_KM).over(Window.partitionBy(site)))
         )
-        return materialize(zones.with_reach(bounded, F.col("_bound")).drop("_bound"))
-
-    # A block promises its lowest penalty to a search for one target, its highest to any other.
-    promised = (F.min if k == 1 else F.max)(_PENALTY).alias("_block_penalty")
-    return Shortcuts(condense, narrow=narrow, block_columns=[promised], keep_apart=kinds)
+        bounded = materialize(zones.with_reach(bounded, f"least({BOUND_KM}, {REACH_KM})"))
+        hope = self._cost(NEAREST_CHORD, "_least_penalty")
+        could_win = F.expr(f"{NEAREST_CHORD} <= {REACH_CHORD} AND {hope} <= {BOUND_KM}")
+        return Visit(BalancedJoin(bounded, level.blocks, level.keys).pairs(could_win))
+
+    def _rank(self, candidates: DataFrame, probe: Sequence[str]) -> DataFrame:
+        order = [millimetres("distance_km") + millimetres(self.penalty_km or "0D"), self.target_id]
+        measured = candidates.withColumn("distance_km", zones.pair_km())
+        ranked = top_per_group(measured, probe, order, self.k, RANK)
+        return ranked.withColumn(RANK, F.expr(f"if(distance_km IS NULL, NULL, {RANK})"))
+
+    def _best_per_spot(self, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Of the targets on one spot, only the first ``k`` can ever be chosen."""
+        order = [millimetres(self.penalty_km or "0D"), self.target_id]
+        spot = [*keys, TARGET.lat, TARGET.lon]
+        return top_per_group(targets, spot, order, self.k, "_place").drop("_place")
+
+    def _worst_of_lots(self, value: str) -> str:
+        lots = (f"if(pmod(hash({self.target_id}), {self.k}) = {n}, {value}, NULL)" for n in range(self.k))
+        bests = (f"coalesce(min({lot}), {_UNBOUNDED})" for lot in (lots if self.k > 1 else [value]))
+        return f"greatest({', '.join(bests)}, 0)"
+
+    def _cost(self, chord: str, penalty: str | None = None) -> str:
+        return f"({km_of_chord_sql(chord)} + {penalty or self.penalty_km})"
+
+    def _bound_from(self, chord: str, penalty: str) -> str:
+        """The bound that a target gives, unless it is missing or beyond the limit."""
+        bound = f"{self._cost(chord, penalty)} + {_TIE_KM}"
+        return f"if({chord} < {double_sql(chord_of(self.limit_km))}, {bound}, {_UNBOUNDED})"

@@ -1,30 +1,30 @@
-"""Exact counts, sums and extremes over everything within a radius, without listing all pairs."""
+"""Exact counts, sums and extremes over everything within a radius, without listing all pairs.
+
+In all of these, ``radius_km`` and ``on`` are as in `distance_join`, and points without a valid
+position or radius are left out. ``key`` names the columns that tell the points apart.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arcmatch.functions.sphere import (
-    ColumnOrName,
-    as_column,
-    check_radii,
-    check_radius,
-    fixed_chord_of,
-    valid_radius,
-)
-from arcmatch.operators.points import merge_positions
+from arcmatch.functions.sphere import check_radii, chord_of, double_sql, km_of_chord_sql
 from arcmatch.plans import zones
-from arcmatch.plans.balance import spread
-from arcmatch.plans.blocks import Shortcuts, cell_join, meet
-from arcmatch.plans.sites import Sites
-from arcmatch.plans.zones import PROBE, TARGET
+from arcmatch.plans.balance import BalancedJoin, balanced_join
+from arcmatch.plans.blocks import FARTHEST_CHORD, NEAREST_CHORD, Level, Visit, descend
+from arcmatch.plans.checkpoints import materialize
+from arcmatch.plans.crowds import Crowd, answer_probes, arrange_by_probe, group_by_probe
+from arcmatch.plans.zones import PAIR_CHORD, PROBE, REACH_CHORD, TARGET
 
 RING = "ring_index"
 
+# Crowds are cut into blocks anyway, so radii below this need no grid of their own.
+_FINEST_TIER_KM = 1.0
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -35,28 +35,40 @@ class Measure:
         merge: Combines contributions, and likewise the results of combining some.
         empty: The result where no target is in range.
         within_km: Only targets this close take part; by default all within the search radius.
+        weight: For sums, the factor of a contribution, given its distance in kilometres.
     """
 
-    value: Column
-    merge: Callable[[Column], Column]
+    value: Column | str
+    merge: Callable[[str], Column]
     empty: int | None = None
     within_km: float | None = None
+    weight: Callable[[Column], Column] | None = None
 
 
 def count(within_km: float | None = None) -> Measure:
-    return Measure(F.lit(1).cast("long"), F.sum, 0, within_km)
+    return Measure(F.expr("1L"), F.sum, 0, within_km)
+
+
+def total(value: Column | str, within_km: float | None = None) -> Measure:
+    return Measure(value, F.sum, 0, within_km)
+
 
+def weighted_total(value: Column | str, weight: Callable[[Column], Column]) -> Measure:
+    """A sum that depends on each distance. In a crowd it visits all pairs of different positions."""
+    return Measure(value, F.sum, 0, weight=weight)
 
-def total(value: ColumnOrName, within_km: float | None = None) -> Measure:
-    return Measure(as_column(value), F.sum, 0, within_km)
 
+def smallest(value: Column | str, within_km: float | None = None) -> Measure:
+    return Measure(value, F.min, None, within_km)
 
-def smallest(value: ColumnOrName, within_km: float | None = None) -> Measure:
-    return Measure(as_column(value), F.min, None, within_km)
 
+def largest(value: Column | str, within_km: float | None = None) -> Measure:
+    return Measure(value, F.max, None, within_km)
 
-def largest(value: ColumnOrName, within_km: float | None = None) -> Measure:
-    return Measure(as_column(value), F.max, None, within_km)
+
+def at_smallest(value: Column | str, measure: str) -> Measure:
+    """The value of the target that gives the `smallest` measure of the given name."""
+    return Measure(value, lambda name: F.min_by(name, measure))
 
 
 def aggregate_within(
@@ -65,70 +77,51 @@ def aggregate_within(
     radius_km: float | str,
     measures: Mapping[str, Measure],
     *,
+    key: Sequence[str],
     on: Sequence[str] = (),
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Add a column per measure to ``points``, aggregated over the targets within the radius.
 
-    Every row of ``points`` is kept; one without a valid position or radius has no target in range.
-    ``radius_km`` and ``on`` are as in `distance_join`.
+    With ``by``, a point instead gets a row for each value of those target columns that is in range.
     """
-    sites = Sites(points, [*on, radius_km] if isinstance(radius_km, str) else on)
     edges = sorted({m.within_km for m in measures.values() if m.within_km is not None})
-    parts = contributions(sites.distinct, targets, radius_km, measures, on=on, ring_edges_km=edges)
+    aggregation = Aggregation(measures, by, edges)
+    how = "inner" if by else "left"
 
-    def merged(name: str, measure: Measure) -> Column:
-        value = F.col(name)
-        if measure.within_km is not None:
-            value = F.when(F.col(RING) <= edges.index(measure.within_km), value)
-        return measure.merge(value).alias(name)
+    def ordinary(join: BalancedJoin) -> DataFrame:
+        sides = arrange_by_probe(join, key)
+        pairs = aggregation.evaluate(sides.join(how, zones.in_reach()))
+        grouped = group_by_probe(pairs, sides, [*key, *by], aggregation.merged())
+        return grouped.select(*points.columns, *by, *measures)
 
-    answers = parts.groupBy(sites.keys).agg(*(merged(*item) for item in measures.items()))
-    defaults = {name: F.coalesce(name, F.lit(m.empty)) for name, m in measures.items()}
-    return sites.attach(answers).withColumns(defaults)
+    join = aggregation.join(points, targets, radius_km, on)
+    return aggregation.with_defaults(answer_probes(join, ordinary, aggregation.in_crowd, how))
 
 
-def count_by_radius(points: DataFrame, targets: DataFrame, radii_km: Sequence[float]) -> DataFrame:
+def count_by_radius(
+    points: DataFrame, targets: DataFrame, radii_km: Iterable[float], *, key: Sequence[str]
+) -> DataFrame:
     """One row per point and ``radius_km``, with the number of ``neighbors``, from a single join."""
     radii = {f"_within_{index}": radius for index, radius in enumerate(check_radii(radii_km))}
     counts = {name: count(within_km=radius) for name, radius in radii.items()}
-    rows = (
-        F.struct(F.lit(radius).alias("radius_km"), F.col(name).alias("neighbors"))
-        for name, radius in radii.items()
-    )
-    counted = aggregate_within(points, targets, max(radii.values()), counts)
-    return counted.select(*points.columns, F.inline(F.array(*rows)))
+    rows = ", ".join(f"struct({double_sql(r)} AS radius_km, {n} AS neighbors)" for n, r in radii.items())
+    counted = aggregate_within(points, targets, max(radii.values()), counts, key=key)
+    return counted.select(*points.columns, F.expr(f"inline(array({rows}))"))
 
 
 def having_neighbor(points: DataFrame, targets: DataFrame, radius_km: float | str) -> DataFrame:
     """The semi join: the points with at least one target within the radius."""
-    counted = aggregate_within(points, targets, radius_km, {"_neighbors": count()})
-    return counted.where(F.col("_neighbors") > 0).drop("_neighbors")
+    return _filter_by_neighbor(points, targets, radius_km, "left_semi")
 
 
 def lacking_neighbor(points: DataFrame, targets: DataFrame, radius_km: float | str) -> DataFrame:
     """The anti join: the points with no target within the radius."""
-    counted = aggregate_within(points, targets, radius_km, {"_neighbors": count()})
-    return counted.where(F.col("_neighbors") == 0).drop("_neighbors")
-
-
-def count_pairs_by_ring(
-    left: DataFrame, right: DataFrame, radii_km: Sequence[float], *, on: Sequence[str] = ()
-) -> DataFrame:
-    """Count ``pairs`` per value of ``on`` and `RING`: the index of the first radius that holds them.
-
-    Rings without a pair are left out.
-    """
-    *edges, radius_km = check_radii(radii_km)
-    probes = spread(merge_positions(left, F.count("*").alias("_left_rows"), by=on))
-    parts = contributions(
-        probes, right, radius_km, {"_right_rows": count()}, on=on, ring_edges_km=edges
-    )
-    pairs = F.sum(F.col("_left_rows") * F.col("_right_rows"))
-    return parts.groupBy(*on, RING).agg(pairs.alias("pairs"))
+    return _filter_by_neighbor(points, targets, radius_km, "left_anti")
 
 
 def contributions(
-    probes: DataFrame,
+    points: DataFrame,
     targets: DataFrame,
     radius_km: float | str,
     measures: Mapping[str, Measure],
@@ -136,46 +129,127 @@ def contributions(
     on: Sequence[str] = (),
     by: Sequence[str] = (),
     ring_edges_km: Sequence[float] = (),
-    cell_km: float | None = None,
+    cell_radii: float = zones.CELL_RADII,
 ) -> DataFrame:
-    """Partial aggregates of the targets around each probe, for callers that group them themselves.
+    """Partial aggregates of the targets around each point, for totals over many points.
 
-    Every target within the radius of a probe is part of exactly one row. A row has the probe's
-    columns, the measures, the target columns ``by``, and `RING`: how many of the ascending
+    Every target within the radius of a point is part of exactly one row. A row has the point's
+    columns, the target columns ``by``, the measures, and `RING`: how many of the ascending
     ``ring_edges_km`` its targets lie beyond.
     """
-    values = [measure.value.alias(name) for name, measure in measures.items()]
-    targets = zones.locate(targets, TARGET).select(*TARGET, *on, *by, *values)
-    probes = zones.locate(probes, PROBE)
-    if isinstance(radius_km, str):
-        probes = zones.with_reach(probes.where(valid_radius(radius_km)), F.col(radius_km))
-        probes, targets = zones.key_by_tier(probes, targets)
-    else:
-        radius_km = check_radius(radius_km)
-        probes, targets = zones.key_by_cell(probes, targets, radius_km, cell_km=cell_km)
-    edges = [fixed_chord_of(edge) for edge in ring_edges_km]
-
-    def condense(rows: DataFrame, keys: list[str]) -> DataFrame:
-        merged = [measure.merge(F.col(name)).alias(name) for name, measure in measures.items()]
-        return rows.groupBy(*keys, *by).agg(*merged)
-
-    def settled(nearest: Column, farthest: Column) -> Column:
-        one_ring = _ring_of(nearest, edges) == _ring_of(farthest, edges)
-        return (farthest < F.col(zones.REACH_CHORD)) & one_ring
-
-    return (
-        meet(cell_join(probes, targets, on), Shortcuts(condense, settled))
-        .withColumn("_chord", zones.pair_chord())
-        .withColumn(RING, _ring_of(F.col("_chord"), edges))
-        .drop("_chord", *zones.HIDDEN_COLUMNS)
-    )
-
-
-def _ring_of(chord: Column, edges: Sequence[float], passed: int = 0) -> Column:
-    """How many of the ascending edges are below ``chord``, as a binary search."""
-    if not edges:
-        return F.lit(passed)
-    middle = len(edges) // 2
-    inner = _ring_of(chord, edges[:middle], passed)
-    outer = _ring_of(chord, edges[middle + 1 :], passed + middle + 1)
-    return F.when(chord <= edges[middle], inner).otherwise(outer)
+    aggregation = Aggregation(measures, by, ring_edges_km)
+
+    def ordinary(join: BalancedJoin) -> DataFrame:
+        pairs = aggregation.evaluate(join.pairs(zones.in_reach()))
+        return pairs.select(*points.columns, *by, *measures, RING)
+
+    join = aggregation.join(points, targets, radius_km, on, cell_radii)
+    return answer_probes(join, ordinary, lambda crowd: aggregation.in_crowd(crowd, RING), "inner")
+
+
+def count_pairs_by_ring(
+    left: DataFrame, right: DataFrame, radii_km: Iterable[float], *, on: Sequence[str] = ()
+) -> DataFrame:
+    """Count ``pairs`` per value of ``on`` and `RING`: the index of the first radius that holds them.
+
+    Rings without a pair are left out.
+    """
+    *edges, radius_km = check_radii(radii_km)
+    left = left.select(*on, "lat", "lon")
+    parts = contributions(left, right, radius_km, {"pairs": count()}, on=on, ring_edges_km=edges)
+    return parts.groupBy(*on, RING).agg(F.sum("pairs").alias("pairs"))
+
+
+def _filter_by_neighbor(
+    points: DataFrame, targets: DataFrame, radius_km: float | str, how: str
+) -> DataFrame:
+    aggregation = Aggregation({"_neighbors": count()})
+
+    def ordinary(join: BalancedJoin) -> DataFrame:
+        return join.arrange().join(how, zones.in_reach()).select(points.columns)
+
+    def crowded(crowd: Crowd) -> DataFrame:
+        reached = aggregation.in_crowd(crowd).hint("merge")
+        return crowd.sites.select(crowd.site).join(reached, crowd.site, how)
+
+    return answer_probes(aggregation.join(points, targets, radius_km), ordinary, crowded, "inner")
+
+
+@dataclass(frozen=True)
+class Aggregation:
+    """The steps of aggregating measures, per value of ``by`` and ring between ``edges_km``."""
+
+    measures: Mapping[str, Measure]
+    by: Sequence[str] = ()
+    edges_km: Sequence[float] = ()
+
+    def join(
+        self,
+        points: DataFrame,
+        targets: DataFrame,
+        radius_km: float | str,
+        on: Sequence[str] = (),
+        cell_radii: float = zones.CELL_RADII,
+    ) -> BalancedJoin:
+        values = [measure.value for measure in self.measures.values()]
+        targets = zones.locate(targets, TARGET).select(*TARGET, *on, *self.by, *values)
+        targets = targets.toDF(*TARGET, *on, *self.by, *self.measures)
+        probes = zones.locate(points, PROBE)
+        return zones.cell_join(
+            probes, targets, radius_km, on, cell_radii=cell_radii, finest_tier_km=_FINEST_TIER_KM
+        )
+
+    def merged(self) -> list[Column]:
+        return [measure.merge(name).alias(name) for name, measure in self.measures.items()]
+
+    def with_defaults(self, answers: DataFrame) -> DataFrame:
+        defaults = {name: F.coalesce(name, F.lit(m.empty)) for name, m in self.measures.items()}
+        return answers.withColumns(defaults)
+
+    def evaluate(self, pairs: DataFrame) -> DataFrame:
+        """Add `RING`, and turn each measure's column into what it contributes at that distance."""
+        changed = {}
+        for name, measure in self.measures.items():
+            if measure.within_km is not None:
+                edge = double_sql(chord_of(measure.within_km))
+                changed[name] = F.expr(f"if(_chord <= {edge}, `{name}`, NULL)")
+            elif measure.weight is not None:
+                changed[name] = F.col(name) * measure.weight(F.expr(km_of_chord_sql("_chord")))
+        measured = pairs.selectExpr("*", f"{PAIR_CHORD} AS _chord")
+        return measured.withColumns({RING: F.expr(self._ring_of("_chord")), **changed})
+
+    def in_crowd(self, crowd: Crowd, *grouping: str) -> DataFrame:
+        spots = self._condense(crowd.targets, [*crowd.keys, *TARGET])
+        join = BalancedJoin(crowd.sites, materialize(spots), crowd.keys)
+        if any(measure.weight for measure in self.measures.values()):
+            pairs = join.pairs(zones.in_reach())
+        else:
+            member = F.min(F.struct(*TARGET)).alias("_member")
+            pairs = descend(join, self._visit, [member, *([] if self.by else self.merged())])
+        return self._condense(self.evaluate(pairs), [crowd.site, *grouping])
+
+    def _visit(self, level: Level) -> Visit:
+        """A block that lies in one ring counts as a single target, at one of its members' spots."""
+        visits = BalancedJoin(level.probes, level.blocks, level.keys)
+        visits = visits.pairs(F.expr(f"{NEAREST_CHORD} <= {REACH_CHORD}"))
+        # Coming from a generator, the bounds are not copied into every comparison that uses them.
+        bounds = f"inline(array(struct({NEAREST_CHORD} AS _near, {FARTHEST_CHORD} AS _far)))"
+        visits = visits.selectExpr("*", bounds)
+        whole = f"(_far < {REACH_CHORD} AND {self._ring_of('_near')} = {self._ring_of('_far')})"
+        settled = visits.where(whole).select("*", "_member.*")
+        if self.by:
+            summaries = materialize(self._condense(level.members, level.block_keys))
+            settled = balanced_join(settled, summaries, level.block_keys)
+        return Visit(visits.where(f"NOT {whole}"), settled)
+
+    def _condense(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*keys, *self.by).agg(*self.merged())
+
+    def _ring_of(self, chord: str, first: int = 0, last: int | None = None) -> str:
+        """How many of the edges are below ``chord``, as a binary search."""
+        last = len(self.edges_km) if last is None else last
+        if first == last:
+            return str(first)
+        middle = (first + last) // 2
+        inner, outer = self._ring_of(chord, first, middle), self._ring_of(chord, middle + 1, last)
+        return f"if({chord} <= {double_sql(chord_of(self.edges_km[middle]))}, {inner}, {outer})"

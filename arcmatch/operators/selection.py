@@ -11,21 +11,26 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arcmatch.functions.sphere import ColumnOrName, check_radius, fixed_chord_of, valid_position
+from arcmatch.functions.sphere import check_radius, chord_of, valid_position
 from arcmatch.operators.grid import assign_cells
 from arcmatch.operators.joins import distance_join
-from arcmatch.operators.neighborhood import aggregate_within, count, lacking_neighbor, smallest
+from arcmatch.operators.neighborhood import (
+    aggregate_within,
+    at_smallest,
+    count,
+    lacking_neighbor,
+    smallest,
+)
 from arcmatch.operators.points import union_points
 from arcmatch.plans import zones
-from arcmatch.plans.balance import balanced_join
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.kernels import surely_kept
 from arcmatch.plans.limits import CROWDED_ROWS, task_count
 from arcmatch.plans.ordered import top_per_group, with_sort_key
-from arcmatch.plans.zones import CELL, PROBE
+from arcmatch.plans.zones import CELL, TARGET
 
 # Thinning starts with tiles this many radii wide, and shifts their borders by widening them.
 _TILE_RADII = 400.0
@@ -33,7 +38,7 @@ _TILE_GROWTH = 1.13
 
 
 def thin_out(
-    points: DataFrame, id_column: str, order: Sequence[ColumnOrName], radius_km: float
+    points: DataFrame, id_column: str, order: Sequence[Column | str], radius_km: float
 ) -> DataFrame:
     """Keep each point, best first by ``order``, unless a kept one lies within the radius.
 
@@ -49,10 +54,9 @@ def thin_out(
         undecided = materialize(lacking_neighbor(undecided, kept[-1], radius_km))
         tile_km *= _TILE_GROWTH if len(kept) % 4 else _TILE_GROWTH**-3
 
-    kept = union_points(*kept)
     points = ranked.select(id_column, "lat", "lon")
-    best_near = aggregate_within(points, kept, radius_km, {"priority": smallest("priority")})
-    named = balanced_join(best_near, kept.select("priority", "kept_id"), ["priority"])
+    best = {"priority": smallest("priority"), "kept_id": at_smallest("kept_id", "priority")}
+    named = aggregate_within(points, union_points(*kept), radius_km, best, key=[id_column])
     return named.select(id_column, "kept_id")
 
 
@@ -69,7 +73,7 @@ def greedy_cover(
     uncovered = demand.where(valid_position()).select("lat", "lon")
     chosen = None
     for _ in range(picks):
-        gains = aggregate_within(contenders, uncovered, radius_km, {"gain": count()})
+        gains = aggregate_within(contenders, uncovered, radius_km, {"gain": count()}, key=[id_column])
         gains = materialize(gains.where(F.col("gain") > 0))
         winners = materialize(_unrivalled(gains, id_column, radius_km).orderBy(best_first).limit(picks))
         chosen = winners if chosen is None else chosen.union(winners).orderBy(best_first).limit(picks)
@@ -113,16 +117,16 @@ def _keep_within_tiles(undecided: DataFrame, radius_km: float, tile_km: float) -
     A crowded tile looks at its best points only. Their fate does not depend on the others, which
     are displaced by them or come up in the next pass.
     """
-    spark, chord = undecided.sparkSession, fixed_chord_of(radius_km)
-    columns, axes = undecided.columns, PROBE.vector
+    spark, chord = undecided.sparkSession, chord_of(radius_km)
+    columns, axes = undecided.columns, TARGET.vector
 
     def decide(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("priority")
         vectors = np.column_stack([tile[axis].to_numpy() for axis in axes])
         return tile.select(columns).filter(surely_kept(vectors, tile["at_home"].to_numpy(), chord))
 
-    copies = zones.cover_cells(zones.locate(undecided, PROBE), PROBE, radius_km, tile_km)
-    at_home = F.col(CELL) == zones.home_cell("lat", "lon", tile_km)
+    copies = zones.copy_to_cells(zones.locate(undecided, TARGET), radius_km, tile_km)
+    at_home = F.col(CELL) == zones.home_cell(tile_km)
     best = top_per_group(copies, [CELL], ["priority"], min(CROWDED_ROWS.of(spark), 1000))
     best = best.select(*columns, *axes, CELL, at_home.alias("at_home"))
     return best.repartition(task_count(spark), CELL).groupBy(CELL).applyInArrow(decide, undecided.schema)

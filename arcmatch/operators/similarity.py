@@ -6,13 +6,15 @@ spot is never compared pair by pair.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcmatch.functions.sphere import valid_position
-from arcmatch.operators.clusters import with_clique, with_component
+from arcmatch.operators.clusters import spanning_links
+from arcmatch.operators.graphs import connected_components
 from arcmatch.operators.joins import self_join
-from arcmatch.operators.neighborhood import contributions, count
 from arcmatch.plans.balance import spread
 from arcmatch.plans.checkpoints import materialize
 
@@ -21,9 +23,6 @@ _RANKED_TOKENS = 256
 
 _NAME_SEGMENTS = 4
 
-# Name keys are selective, so cells can be wide and few rows are copied into a second one.
-_NAME_CELL_RADII = 16
-
 
 def similar_sets_nearby(
     points: DataFrame,
@@ -73,28 +72,18 @@ def group_near_duplicates(
 ) -> DataFrame:
     """Chain points within the radius whose texts differ by at most one edit into groups.
 
-    Returns the id and ``component``, the smallest id of its group, for every point that has a
-    valid position and a text that is not empty.
+    Returns the id and ``component``, the smallest id of its group, for every point that is in a group
+    with others. Null and empty texts link to nothing.
     """
-    named = spread(points.where(valid_position())).select(id_column, "lat", "lon", text.alias("text"))
-    nodes = with_clique(named.where(F.col("text") != ""), id_column, radius_km, on=["text"])
-
-    length = F.length("text")
-    as_either = F.concat(_edit_keys("text", length), _edit_keys("text", length + 1))
-    probes = nodes.select("lat", "lon", "text", F.col("node").alias("a")).distinct()
-    probes = spread(probes).withColumn("key", F.explode(as_either))
-    targets = nodes.withColumn("key", F.explode(_edit_keys("text", length)))
-    targets = targets.withColumnsRenamed({"node": "b", "text": "other_text"})
-    links = contributions(
-        probes,
-        targets,
-        radius_km,
-        {"links": count()},
-        on=["key"],
-        by=["b", "other_text"],
-        cell_km=_NAME_CELL_RADII * radius_km,
-    ).where((F.col("a") != F.col("b")) & (F.levenshtein("text", "other_text", 1) >= 0))
-    return with_component(nodes, links, radius_km).select(id_column, "component")
+    named = points.where(valid_position()).select(F.col(id_column).alias("node"), "lat", "lon", text.alias("text"))
+    named = materialize(named).where("text <> ''")
+    as_either = _edit_keys("length(text)") + _edit_keys("(length(text) + 1)")
+    probes = named.selectExpr("*", f"explode(array({', '.join(as_either)})) AS key")
+    targets = named.selectExpr("*", f"explode(array({', '.join(_edit_keys('length(text)'))})) AS key")
+    targets = targets.withColumnRenamed("text", "other_text")
+    links = spanning_links(probes, targets, radius_km, on=["key"], by=["other_text"])
+    links = links.where("a <> b AND levenshtein(text, other_text, 1) >= 0")
+    return connected_components(links).withColumnRenamed("node", id_column)
 
 
 def _rarest_first(sets: DataFrame) -> Column:
@@ -115,15 +104,13 @@ def _signature(tokens: str) -> Column:
     return F.aggregate(tokens, F.lit(0).cast("long"), add)
 
 
-def _edit_keys(text: str, longer_length: Column) -> Column:
-    """Hashes of the text with one segment left out, where segments divide ``longer_length``.
+def _edit_keys(longer_length: str) -> list[str]:
+    """Hashes of ``text`` with one segment left out, where segments divide ``longer_length``.
 
     A single edit touches one segment of the longer text, so both texts agree on the rest.
     """
-    edges = [F.floor(longer_length * i / _NAME_SEGMENTS).cast("int") for i in range(_NAME_SEGMENTS + 1)]
-    return F.array(
-        *(
-            F.xxhash64(longer_length, start, F.left(text, start), F.right(text, longer_length - end))
-            for start, end in zip(edges, edges[1:])
-        )
-    )
+    edges = [f"int({longer_length} * {n} DIV {_NAME_SEGMENTS})" for n in range(_NAME_SEGMENTS + 1)]
+    return [
+        f"xxhash64({longer_length}, {start}, left(text, {start}), right(text, {longer_length} - {end}))"
+        for start, end in pairwise(edges)
+    ]

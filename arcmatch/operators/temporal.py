@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arcmatch.functions.sphere import check_radius
-from arcmatch.operators.neighborhood import Measure, aggregate_within
+from arcmatch.operators.neighborhood import Aggregation, Measure
 from arcmatch.operators.points import union_points
 from arcmatch.plans import zones
-from arcmatch.plans.balance import spread
-from arcmatch.plans.blocks import cell_join, is_crowded
+from arcmatch.plans.balance import BalancedJoin
 from arcmatch.plans.checkpoints import materialize
+from arcmatch.plans.crowds import Crowd, answer_probes, arrange_by_probe, group_by_probe, is_crowded
 from arcmatch.plans.ordered import with_preceding_max
-from arcmatch.plans.zones import PROBE, TARGET
 
 # Microseconds before and after every real instant.
 _BEGINNING, _END = -(1 << 61), 1 << 61
 
-_CUTS_PER_PERIOD = 16
+_VALIDITY = ("valid_from", "valid_until")
+_VALID_THEN = "valid_from <= _moment AND _moment < valid_until"
+_CUTS_PER_PERIOD = 32
 
 
 def with_validity(versions: DataFrame, key: str, changed_at: str, change_id: str) -> DataFrame:
@@ -38,59 +39,67 @@ def with_validity(versions: DataFrame, key: str, changed_at: str, change_id: str
         *versions.columns,
         valid_from.alias("valid_from"),
         F.coalesce(-F.col("_next_age"), F.lit(_END)).alias("valid_until"),
-    ).where(F.col("valid_from") < F.col("valid_until"))
+    ).where("valid_from < valid_until")
 
 
 def aggregate_as_of(
     events: DataFrame,
-    identity: Sequence[str],
-    happened_at: str,
     versions: DataFrame,
     radius_km: float,
     measures: Mapping[str, Measure],
+    *,
+    key: Sequence[str],
+    happened_at: str,
 ) -> DataFrame:
-    """For each event, aggregate the versions within the radius that were valid when it happened.
+    """`aggregate_within` over the versions, from `with_validity`, that held when an event happened."""
+    aggregation = Aggregation(measures)
+    timed = events.withColumn("_moment", F.unix_micros(happened_at))
+
+    def ordinary(join: BalancedJoin) -> DataFrame:
+        sides = arrange_by_probe(join, key)
+        pairs = aggregation.evaluate(sides.join("left", F.expr(_VALID_THEN) & zones.in_reach()))
+        grouped = group_by_probe(pairs, sides, key, aggregation.merged())
+        return grouped.select(*events.columns, *measures)
+
+    def crowded(crowd: Crowd) -> DataFrame:
+        return _by_periods(crowd, aggregation).groupBy(crowd.site).agg(*aggregation.merged())
 
-    ``versions`` come from `with_validity`. Returns the events' ``identity`` and the measures.
+    join = replace(aggregation, by=_VALIDITY).join(timed, versions, radius_km)
+    return aggregation.with_defaults(answer_probes(join, ordinary, crowded, also=["_moment"]))
 
-    Versions that hold throughout a period are aggregated like fixed places, and only the others
-    are checked pair by pair. At first the period is all of time. While those pairs are too many,
-    as around a place that changes constantly, it is cut into shorter ones.
+
+def _by_periods(crowd: Crowd, aggregation: Aggregation) -> DataFrame:
+    """Partial aggregates for the events in a crowd of places, or around one that always changes.
+
+    Versions that hold throughout a period are aggregated like fixed places, and only the others are
+    checked pair by pair. At first the period spans all events; while those pairs are too many, it is
+    cut into shorter ones.
     """
-    radius_km = check_radius(radius_km)
-    moment, since, until = F.col("_moment"), F.col("valid_from"), F.col("valid_until")
-    events = events.select(*identity, "lat", "lon", F.unix_micros(happened_at).alias("_moment"))
-    events = materialize(events)
-    first, last = (value or 0 for value in events.agg(F.min(moment), F.max(moment)).first())
-    values = [measure.value.alias(name) for name, measure in measures.items()]
-
-    parts, width = [], 1 << (last - first).bit_length()
-    clipped = {"valid_from": F.greatest(since, F.lit(first)), "valid_until": F.least(until, F.lit(first + width))}
-    versions = materialize(versions.withColumns(clipped).where(since < until))
+    first, last = (t or 0 for t in crowd.sites.selectExpr("min(_moment)", "max(_moment)").first())
+    width = 1 << (last - first).bit_length()
+    versions = _clipped(crowd.targets, f"{first}L", f"{first + width}L")
+    parts, keys = [], [*crowd.keys, "_period"]
     while True:
-        in_period = events.withColumn("_period", F.floor((moment - first) / width))
-        versions = _cut_into_periods(versions, first, width)
-        throughout = versions.where(until - since == width)
-        parts.append(aggregate_within(in_period, throughout, radius_km, measures, on=["_period"]))
-        versions = versions.where(until - since < width)
-        targets = zones.locate(versions, TARGET).select(*TARGET, "_period", since, until, *values)
-        probes = zones.locate(spread(in_period), PROBE)
-        join = cell_join(*zones.key_by_cell(probes, targets, radius_km, copy=TARGET), ["_period"])
+        period_of = f"({{}} - {first}L) DIV {width}L".format
+        periods = f"sequence({period_of('valid_from')}, {period_of('valid_until - 1')})"
+        start = f"_period * {width}L + {first}L"
+        versions = versions.withColumn("_period", F.explode(F.expr(periods)))
+        versions = materialize(_clipped(versions, start, f"{start} + {width}L"))
+        sites = crowd.sites.withColumn("_period", F.expr(period_of("_moment")))
+
+        throughout = F.expr(f"valid_until - valid_from = {width}L")
+        parts.append(aggregation.in_crowd(Crowd(sites, versions.where(throughout), keys, crowd.site)))
+        versions = versions.where(~throughout)
+        join = BalancedJoin(sites, versions, keys)
         if not is_crowded(join):
             break
-        versions, width = materialize(versions), max(width // _CUTS_PER_PERIOD, 1)
-    parts.append(join.rows().where((since <= moment) & (moment < until) & zones.in_reach()))
+        width = max(width // _CUTS_PER_PERIOD, 1)
+    parts.append(aggregation.evaluate(join.pairs(F.expr(_VALID_THEN) & zones.in_reach())))
+    return union_points(*(part.select(crowd.site, *aggregation.measures) for part in parts))
 
-    merged = [measure.merge(F.col(name)).alias(name) for name, measure in measures.items()]
-    rows = union_points(*(part.select(*identity, *measures) for part in parts))
-    return rows.groupBy(*identity).agg(*merged)
 
-
-def _cut_into_periods(versions: DataFrame, origin: int, width: int) -> DataFrame:
-    """One row per version and ``_period`` that it overlaps, with its validity clipped to that."""
-    since, until = F.col("valid_from"), F.col("valid_until")
-    periods = F.sequence(F.floor((since - origin) / width), F.floor((until - 1 - origin) / width))
-    start = F.col("_period") * width + origin
-    return versions.withColumn("_period", F.explode(periods)).withColumns(
-        {"valid_from": F.greatest(since, start), "valid_until": F.least(until, start + width)}
-    )
+def _clipped(versions: DataFrame, start: str, end: str) -> DataFrame:
+    """The versions that overlap a span of time, with their validity cut to it."""
+    limits = f"greatest(valid_from, {start})", f"least(valid_until, {end})"
+    clipped = versions.withColumns(dict(zip(_VALIDITY, map(F.expr, limits), strict=True)))
+    return clipped.where("valid_from < valid_until")

@@ -3,8 +3,8 @@
 Adaptive execution splits a skewed partition by its input bytes. A spatial join's cost is the
 product of both sides, so a key of a few megabytes can still be billions of pairs. The joins here
 look at the data first: a right side that is measured to be small is broadcast, and otherwise
-every heavy key is cut into a grid of pieces that run as separate tasks. Looking takes one or two
-light jobs, which run when the join is built.
+every heavy key is cut into pieces that run as separate tasks. Looking takes one light job per
+side, which runs when the join is built; the left side is only looked at when it matters.
 """
 
 from __future__ import annotations
@@ -21,33 +21,47 @@ from pyspark.sql import types as T
 
 from arcmatch.plans.limits import BROADCAST_BYTES, CROWDED_ROWS, TASK_PAIRS, TASK_ROWS, task_count
 
+_PIECE = "_piece"
+
 # Keys are sized from a sample in which a barely crowded key shows about this many rows.
-_SAMPLED_ROWS_PER_CROWD = 32
+_SAMPLED_ROWS_PER_CROWD = 64
 
 # Pieces land in partitions by hash, so it takes several per partition to load them evenly.
-_PIECES_PER_TASK = 8
+_PIECES_PER_TASK = 16
 
 _FIXED_WIDTH_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
-class SideSize(NamedTuple):
-    """The exact size of a join side, and estimates of how its rows share keys."""
+class KeyProfile(NamedTuple):
+    """The exact size of a join side, and the estimated rows of its commonest keys, by key hash.
+
+    The list is a fixed multiple of the number of tasks long, so a key that misses it has only a
+    fraction of one task's share of the rows.
+    """
 
     bytes: float
-    largest_group: float
-    typical_group: float
+    commonest: dict[int, float]
+    unlisted_rows: float
 
+    def rows(self, key_hash: int) -> float:
+        return self.commonest.get(key_hash, self.unlisted_rows)
 
-class HeavyKey(NamedTuple):
-    """The hash of a join key, and its estimated rows on both sides."""
 
-    key_hash: int
-    left_rows: float
-    right_rows: float
+class Arranged(NamedTuple):
+    """Join sides that are ready for `join`. Grouping its rows within ``keys`` needs no shuffle."""
 
-    @property
-    def pairs(self) -> float:
-        return self.left_rows * self.right_rows
+    left: DataFrame
+    right: DataFrame
+    keys: list[str]
+    strategy: str
+
+    def join(self, how: str = "inner", condition: Column | None = None) -> DataFrame:
+        # Spark's size estimates ignore exploded rows, so it is never left to choose a broadcast.
+        theirs = {key: f"_right_key_{index}" for index, key in enumerate(self.keys)}
+        right = self.right.withColumnsRenamed(theirs).hint(self.strategy)
+        equal = F.expr(" AND ".join(f"`{key}` = {other}" for key, other in theirs.items()))
+        on = equal if condition is None else equal & condition
+        return self.left.join(right, on, how).drop(*theirs.values())
 
 
 class BalancedJoin:
@@ -56,108 +70,96 @@ class BalancedJoin:
     def __init__(self, left: DataFrame, right: DataFrame, keys: Sequence[str]):
         self.left, self.right, self.keys = left, right, list(keys)
         self._spark = left.sparkSession
-        self._rate = min(1.0, _SAMPLED_ROWS_PER_CROWD / CROWDED_ROWS.of(self._spark))
         self._max_pieces = _PIECES_PER_TASK * task_count(self._spark)
 
     @cached_property
-    def right_size(self) -> SideSize:
-        # Rows outside the sample form one group, so the total is exact and the shuffle tiny.
-        sampled_key = F.when(F.rand(seed=0) < self._rate, F.xxhash64(*self.keys))
-        rows = F.col("rows").cast("double")
-        total, largest, typical = (
-            self.right.select(sampled_key.alias("key"), _row_bytes(self.right).alias("bytes"))
-            .groupBy("key")
-            .agg(F.count("key").alias("rows"), F.sum("bytes").alias("bytes"))
-            .agg(F.sum("bytes"), F.max(rows), F.try_divide(F.sum(rows * (rows - 1)), F.sum(rows)))
-            .first()
-        )
-        return SideSize(total or 0, (largest or 0) / self._rate, (typical or 0) / self._rate + 1)
+    def left_profile(self) -> KeyProfile:
+        return self._profile(self.left.select(self.keys))
 
     @cached_property
-    def heavy_keys(self) -> list[HeavyKey]:
-        """The keys that are too much for one task, heaviest first.
-
-        The list is bounded by the number of tasks. A key that misses it is lighter than all that
-        are on it, hence a fraction of one task's fair share, and is joined whole.
-        """
-
-        def sample(df: DataFrame, is_left: bool) -> DataFrame:
-            picked = df.select(*self.keys).sample(self._rate, seed=0)
-            return picked.select(self._key_hash.alias("key"), F.lit(is_left).alias("is_left"))
-
-        def estimate(on_side: Column) -> Column:
-            # A side that the sample missed may still have a few rows.
-            return F.greatest(F.count_if(on_side), F.lit(1.0 - self._rate)) / self._rate
-
-        left_rows, right_rows = F.col("left_rows"), F.col("right_rows")
-        tasks = F.greatest(
-            left_rows * right_rows / TASK_PAIRS.of(self._spark),
-            (left_rows + right_rows) / TASK_ROWS.of(self._spark),
-        )
-        heaviest = (
-            sample(self.left, True)
-            .unionByName(sample(self.right, False))
-            .groupBy("key")
-            .agg(
-                estimate(F.col("is_left")).alias("left_rows"),
-                estimate(~F.col("is_left")).alias("right_rows"),
-            )
-            .where(tasks > 1)
-            .orderBy(tasks.desc())
-            .limit(self._max_pieces)
-        )
-        return [HeavyKey(*row) for row in heaviest.collect()]
+    def right_profile(self) -> KeyProfile:
+        return self._profile(self.right)
 
     @property
     def broadcasts(self) -> bool:
-        return self.right_size.bytes <= BROADCAST_BYTES.of(self._spark)
+        return self.right_profile.bytes <= BROADCAST_BYTES.of(self._spark)
+
+    def arrange(self, cut_right: bool = False) -> Arranged:
+        """Choose the strategy, and cut the heavy keys.
 
-    def rows(self, how: str = "inner") -> DataFrame:
-        """The joined rows. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'."""
+        Unless ``cut_right`` is set, each left row meets all its partners in a single task, as outer
+        joins need. Cutting both sides copies fewer rows.
+        """
         if self.broadcasts:
-            return self.left.join(F.broadcast(self.right), self.keys, how)
-        # Spark's size estimates ignore exploded rows; the hint stops an unchecked broadcast.
-        if not self.heavy_keys:
-            return self.left.join(self.right.hint("merge"), self.keys, how)
-        cuts = [self._cut(key, cut_right=how == "inner") for key in self.heavy_keys]
+            return Arranged(self.left, self.right, self.keys, "broadcast")
+        listed = self.left_profile.commonest.keys() | self.right_profile.commonest.keys()
+        cuts = [self._cut(key_hash, cut_right) for key_hash in listed]
+        cuts = [cut for cut in cuts if cut["_left_cuts"] * cut["_right_cuts"] > 1]
+        if not cuts:
+            return Arranged(self.left, self.right, self.keys, "merge")
         cuts = F.broadcast(self._spark.createDataFrame(pa.Table.from_pylist(cuts)))
-        left = self._into_pieces(self.left, cuts, own="_left_piece", other="_right_piece")
-        right = self._into_pieces(self.right, cuts, own="_right_piece", other="_left_piece")
-        pieces = ["_left_piece", "_right_piece"]
-        return left.join(right.hint("merge"), self.keys + pieces, how).drop(*pieces)
+        left = self._into_pieces(self.left, cuts, own="left", other="right")
+        right = self._into_pieces(self.right, cuts, own="right", other="left")
+        return Arranged(left, right, [*self.keys, _PIECE], "merge")
+
+    def pairs(self, condition: Column) -> DataFrame:
+        """The inner join where rows have many partners, so that even a small one needs all cores."""
+        sides = self.arrange(cut_right=True)
+        if self.broadcasts:
+            sides = sides._replace(left=spread(sides.left))
+        return sides.join("inner", condition).drop(_PIECE)
 
     @cached_property
-    def _key_hash(self) -> Column:
-        common = self.left.select(*self.keys).union(self.right.select(*self.keys)).schema
-        return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
+    def _key_hash(self) -> str:
+        common = self.left.select(self.keys).union(self.right.select(self.keys)).dtypes
+        return f"xxhash64({', '.join(f'CAST(`{name}` AS {kind})' for name, kind in common)})"
+
+    def _profile(self, side: DataFrame) -> KeyProfile:
+        rate = min(1.0, _SAMPLED_ROWS_PER_CROWD / CROWDED_ROWS.of(self._spark))
+        # All rows count under the null key, and the sampled ones under their own as well.
+        keys = f"if(rand(0) < {rate}D, array(NULL, {self._key_hash}), array(bigint(NULL)))"
+        found = (
+            side.selectExpr(f"{keys} AS keys", f"{_row_bytes(side)} AS bytes")
+            .selectExpr("explode(keys) AS key", "bytes")
+            .groupBy("key")
+            .agg(F.expr(f"count(*) / {rate}D AS rows"), F.expr("sum(bytes) AS bytes"))
+            .orderBy(F.desc("rows"), "key")
+            .take(1 + self._max_pieces)
+        )
+        commonest = {row.key: row.rows for row in found[1:]}
+        unlisted_rows = found[-1].rows if len(commonest) == self._max_pieces else 1 / rate
+        return KeyProfile(found[0].bytes if found else 0, commonest, unlisted_rows)
 
-    def _cut(self, key: HeavyKey, cut_right: bool) -> dict[str, int]:
+    def _cut(self, key_hash: int, cut_right: bool) -> dict[str, int]:
         """Pieces per side for one key, in the proportion that copies the fewest rows."""
-        tasks = max(
-            key.pairs / TASK_PAIRS.of(self._spark),
-            (key.left_rows + key.right_rows) / TASK_ROWS.of(self._spark),
-        )
+        left_rows, right_rows = self.left_profile.rows(key_hash), self.right_profile.rows(key_hash)
+        task_pairs, task_rows = self._task_size
+        tasks = max(left_rows * right_rows / task_pairs, (left_rows + right_rows) / task_rows)
         pieces = min(math.ceil(tasks), self._max_pieces)
-        even = round(math.sqrt(pieces * (key.right_rows + 1) / (key.left_rows + 1)))
+        even = round(math.sqrt(pieces * right_rows / left_rows))
         right = min(max(even, 1), pieces) if cut_right else 1
-        left = math.ceil(pieces / right)
-        return {"_key_hash": key.key_hash, "_left_piece": left, "_right_piece": right}
-
-    def _into_pieces(self, df: DataFrame, cuts: DataFrame, own: str, other: str) -> DataFrame:
-        """Send each row to one piece of its own side, and copy it to every piece of the other."""
-        own_count, other_count = (F.coalesce(name, F.lit(1)) for name in (own, other))
-        return df.join(cuts, self._key_hash == F.col("_key_hash"), "left").select(
-            *df.columns,
-            F.pmod(F.xxhash64(row_hash(df), F.spark_partition_id()), own_count).alias(own),
-            F.explode(F.sequence(F.lit(0), other_count - 1)).alias(other),
+        return {"_key_hash": key_hash, "_left_cuts": math.ceil(pieces / right), "_right_cuts": right}
+
+    @cached_property
+    def _task_size(self) -> tuple[int, int]:
+        return TASK_PAIRS.of(self._spark), TASK_ROWS.of(self._spark)
+
+    def _into_pieces(self, side: DataFrame, cuts: DataFrame, own: str, other: str) -> DataFrame:
+        """Send each row to one cut of its own side, and copy it to every cut of the other."""
+        lot = F.xxhash64(row_hash(side), F.spark_partition_id())
+        return (
+            side.join(cuts, F.expr(f"{self._key_hash} = _key_hash"), "left")
+            .withColumn(f"_{own}_cut", F.coalesce(F.pmod(lot, f"_{own}_cuts"), F.lit(0)))
+            .selectExpr("*", f"explode(sequence(0, coalesce(_{other}_cuts, 1) - 1)) AS _{other}_cut")
+            .select(*side.columns, F.expr(f"_left_cut * {self._max_pieces} + _right_cut AS {_PIECE}"))
         )
 
 
 def balanced_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """``left.join(right, keys, how)`` without hot tasks. The smaller side belongs on the right."""
-    return BalancedJoin(left, right, keys).rows(how)
+    """An inner, left, semi or anti join without hot tasks. The smaller side belongs on the right."""
+    return BalancedJoin(left, right, keys).arrange(how == "inner").join(how).drop(_PIECE)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -174,8 +176,12 @@ def row_hash(df: DataFrame) -> Column:
     return F.xxhash64(*hashable)
 
 
-def _row_bytes(df: DataFrame) -> Column:
+def is_fixed_width(field: T.StructField) -> bool:
+    return isinstance(field.dataType, _FIXED_WIDTH_TYPES)
+
+
+def _row_bytes(df: DataFrame) -> str:
     """A row's size in memory: a word per column, plus the content of variable-length ones."""
-    variable = (f.name for f in df.schema if not isinstance(f.dataType, _FIXED_WIDTH_TYPES))
-    lengths = (F.coalesce(F.octet_length(F.col(n).cast("string")), F.lit(0)) for n in variable)
-    return sum(lengths, F.lit(8.0 * (len(df.columns) + 1)))
+    variable = (field.name for field in df.schema if not is_fixed_width(field))
+    lengths = (f" + coalesce(octet_length(string(`{name}`)), 0)" for name in variable)
+    return f"{8 * (len(df.columns) + 1)}D{''.join(lengths)}"

@@ -1,129 +1,95 @@
-"""Match probes with targets without listing all pairs of a crowded cell.
+"""Match probes with the targets of a crowded cell without listing all pairs.
 
-Counts, sums and nearest neighbours do not need every pair. Where a cell holds too many targets,
-they are cut into blocks with known bounding boxes. A probe skips the blocks that cannot matter,
-takes a ready-made summary of those that it sees as a whole, and opens only the rest, which may be
-cut again. This is the tree pruning of Gray and Moore ("N-Body Problems in Statistical Learning",
-2000), with one join per level. Data without crowds takes a single join.
+Counts, sums and nearest neighbours do not need every pair. A crowd's targets are cut into blocks
+with known bounding boxes. A probe skips the blocks that cannot matter, takes a ready-made summary
+of those that it sees as a whole, and opens only the rest, which may be cut again. This is the tree
+pruning of Gray and Moore ("N-Body Problems in Statistical Learning", 2000), with joins for levels.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcmatch.plans.balance import BalancedJoin, balanced_join
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.limits import CROWDED_ROWS, TASK_PAIRS
-from arcmatch.plans.zones import CELL, CHORD_SLACK, PROBE, REACH_CHORD, TARGET, in_reach
+from arcmatch.plans.crowds import is_crowded
+from arcmatch.plans.limits import CROWDED_ROWS
+from arcmatch.plans.zones import CHORD_SLACK, PROBE, TARGET, in_reach, length_sql
 
 BLOCK_ROWS = "_block_rows"
 
 _LOW = ("_low_x", "_low_y", "_low_z")
 _HIGH = ("_high_x", "_high_y", "_high_z")
-_CUTS_PER_AXIS = 8
-_MAX_LEVELS = 10
-
-# One more level takes a dozen small jobs, which is worth about this many tasks of plain pairs.
-_TASKS_PER_LEVEL = 32
-
-
-@dataclass(frozen=True)
-class Shortcuts:
-    """What a search may do to the targets of a crowded cell.
-
-    Attributes:
-        condense: Reduces targets that are equal in the given columns, and that no probe can tell
-            apart by distance, to the rows that matter.
-        settled: Given the shortest and the longest chord from a probe to a block, tells whether
-            the probe sees all its targets alike, and can take their condensed rows.
-        narrow: Given probes, blocks and their join keys, returns the probes with a shorter reach,
-            one for each value of ``keep_apart``.
-        block_columns: Further aggregates of a block's targets, for ``narrow``.
-        keep_apart: Target columns whose values never share a block.
-    """
+_BOX = tuple(zip(PROBE.vector, _LOW, _HIGH, strict=True))
+
+# Bounds on the chord from a probe to any target of a block.
+NEAREST_CHORD = (
+    f"({length_sql([f'greatest({low} - {at}, {at} - {high}, 0)' for at, low, high in _BOX])}"
+    f" - {2 * CHORD_SLACK})"
+)
+FARTHEST_CHORD = (
+    f"({length_sql([f'greatest({high} - {at}, {at} - {low})' for at, low, high in _BOX])}"
+    f" + {2 * CHORD_SLACK})"
+)
+
+_CUTS_PER_AXIS = 16
+
+# Every level divides a box's width by `_CUTS_PER_AXIS`, so these go from the globe to micrometres.
+_MAX_LEVELS = 11
+
+
+class Level(NamedTuple):
+    """Crowds cut into blocks: probes join ``blocks`` on ``keys``, and members on ``block_keys``."""
+
+    probes: DataFrame
+    blocks: DataFrame
+    members: DataFrame
+    keys: list[str]
+    block_keys: list[str]
 
-    condense: Callable[[DataFrame, list[str]], DataFrame]
-    settled: Callable[[Column, Column], Column] | None = None
-    narrow: Callable[[DataFrame, DataFrame, list[str]], DataFrame] | None = None
-    block_columns: Sequence[Column] = ()
-    keep_apart: Sequence[str] = ()
 
+class Visit(NamedTuple):
+    """The probes with the keys of each block that they open, and their matches with summaries."""
 
-def cell_join(probes: DataFrame, targets: DataFrame, on: Sequence[str] = ()) -> BalancedJoin:
-    """The join of probes and targets that are keyed by cell, and must also agree in ``on``."""
-    return BalancedJoin(probes, targets, [CELL, *on])
+    opened: DataFrame
+    settled: DataFrame | None = None
 
 
-def meet(join: BalancedJoin, shortcuts: Shortcuts) -> DataFrame:
-    """One row per probe and target in its reach, where a target may be a condensed one."""
+def descend(
+    join: BalancedJoin,
+    visit: Callable[[Level], Visit],
+    block_columns: Sequence[Column] = (),
+) -> DataFrame:
+    """One row per probe and target in its reach, apart from those that ``visit`` deals with.
+
+    ``block_columns`` are further aggregates of a block's members for ``visit`` to judge it by.
+    """
     columns = list(dict.fromkeys(join.left.columns + join.right.columns))
     found = []
-    for level in range(_MAX_LEVELS):
+    for depth in range(_MAX_LEVELS):
         if not is_crowded(join):
             break
-        finished, join = _cut_crowded_cells(join, shortcuts, part=f"_part_{level}")
-        found += finished
-    found.append(join.rows().where(in_reach()))
-    return reduce(DataFrame.unionByName, (rows.select(*columns) for rows in found))
-
-
-def nearest_chord() -> Column:
-    """No target of a block is closer to the probe than this."""
-    axes = zip(PROBE.vector, _LOW, _HIGH, strict=True)
-    gaps = [F.greatest(F.col(lo) - F.col(p), F.col(p) - F.col(hi), F.lit(0)) for p, lo, hi in axes]
-    return _length(gaps) - 2 * CHORD_SLACK
-
-
-def farthest_chord() -> Column:
-    """No target of a block is farther from the probe than this."""
-    axes = zip(PROBE.vector, _LOW, _HIGH, strict=True)
-    spans = [F.greatest(F.col(hi) - F.col(p), F.col(p) - F.col(lo)) for p, lo, hi in axes]
-    return _length(spans) + 2 * CHORD_SLACK
-
-
-def is_crowded(join: BalancedJoin) -> bool:
-    """Whether crowded cells hold so many pairs that avoiding them is worth further jobs."""
-    spark = join.left.sparkSession
-    crowd = CROWDED_ROWS.of(spark)
-    if join.right_size.largest_group <= crowd:
-        return False
-    crowded_pairs = sum(key.pairs for key in join.heavy_keys if key.right_rows > crowd)
-    return crowded_pairs > _TASKS_PER_LEVEL * TASK_PAIRS.of(spark)
-
-
-def _cut_crowded_cells(
-    join: BalancedJoin, shortcuts: Shortcuts, part: str
-) -> tuple[list[DataFrame], BalancedJoin]:
-    """Go down one level. Returns the matches that are final, and the join that is left to do."""
-    probes, targets, keys = join.left, join.right, join.keys
-    block_keys = list(dict.fromkeys([*keys, part, *shortcuts.keep_apart]))
-
-    crowded = _boxes(targets, keys).where(F.col(BLOCK_ROWS) > CROWDED_ROWS.of(probes.sparkSession))
-    targets = balanced_join(targets, materialize(crowded), keys, "left").select(
-        *targets.columns, _part_of_box().alias(part)
-    )
-    roomy = targets.where(F.col(part).isNull()).drop(part)
-    finished = [balanced_join(probes, roomy, keys).where(in_reach())]
-
-    members = targets.where(F.col(part).isNotNull())
-    members = materialize(shortcuts.condense(members, [*block_keys, *TARGET]))
-    blocks = materialize(_boxes(members, block_keys, *shortcuts.block_columns))
-    if shortcuts.narrow:
-        probes = shortcuts.narrow(probes, blocks, keys)
-        keys = [name for name in block_keys if name != part]
-    visitors = list(dict.fromkeys(probes.columns + block_keys))
-    visits = balanced_join(probes, blocks, keys).where(nearest_chord() <= F.col(REACH_CHORD))
-    if shortcuts.settled:
-        settled = shortcuts.settled(nearest_chord(), farthest_chord())
-        summaries = materialize(_summaries(members, block_keys, shortcuts))
-        finished.append(balanced_join(visits.where(settled).select(visitors), summaries, block_keys))
-        visits = visits.where(~settled)
-    return finished, BalancedJoin(materialize(visits.select(visitors)), members, block_keys)
+        part, keys = f"_part_{depth}", join.keys
+        crowds = _boxes(join.right, keys)
+        crowds = materialize(crowds.where(F.col(BLOCK_ROWS) > CROWDED_ROWS.of(crowds.sparkSession)))
+        targets = balanced_join(join.right, crowds, keys, "left")
+        targets = materialize(targets.select(*join.right.columns, _part_of_box().alias(part)))
+        uncut = targets.where(f"{part} IS NULL").drop(part)
+        found.append(BalancedJoin(join.left, uncut, keys).pairs(in_reach()))
+
+        members = targets.where(f"{part} IS NOT NULL")
+        blocks = materialize(_boxes(members, [*keys, part], *block_columns))
+        opened, settled = visit(Level(join.left, blocks, members, keys, [*keys, part]))
+        found += [] if settled is None else [settled]
+        opened = materialize(opened.select(*join.left.columns, part))
+        join = BalancedJoin(opened, members, [*keys, part])
+    found.append(join.pairs(in_reach()))
+    return reduce(DataFrame.union, (rows.select(columns) for rows in found))
 
 
 def _boxes(targets: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
@@ -136,24 +102,12 @@ def _boxes(targets: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
 
 
 def _part_of_box() -> Column:
-    """Which cube of its cell's bounding box a target lies in; null where the cell has no box.
+    """Which cube of its crowd's bounding box a target lies in; null outside a crowd.
 
     Cutting the box instead of the cell goes straight to the scale of the crowd, however tight.
     """
-    extents = (F.col(hi) - F.col(lo) for lo, hi in zip(_LOW, _HIGH, strict=True))
-    edge = (F.greatest(*extents) + CHORD_SLACK) / _CUTS_PER_AXIS
+    extents = ", ".join(f"{high} - {low}" for low, high in zip(_LOW, _HIGH, strict=True))
+    edge = f"((greatest({extents}) + {CHORD_SLACK}) / {_CUTS_PER_AXIS})"
     axes = zip(TARGET.vector, _LOW, strict=True)
-    x, y, z = (F.floor((F.col(axis) - F.col(low)) / edge) for axis, low in axes)
-    return (x * _CUTS_PER_AXIS + y) * _CUTS_PER_AXIS + z
-
-
-def _summaries(members: DataFrame, block_keys: list[str], shortcuts: Shortcuts) -> DataFrame:
-    """Each block's condensed targets, placed at the position of one of its members."""
-    positions = members.groupBy(block_keys).agg(F.min(F.struct(*TARGET)).alias("_position"))
-    condensed = shortcuts.condense(members, block_keys)
-    return condensed.join(positions.select(*block_keys, "_position.*"), block_keys)
-
-
-def _length(sides: Sequence[Column]) -> Column:
-    x, y, z = sides
-    return F.sqrt(x * x + y * y + z * z)
+    x, y, z = (f"floor(({at} - {low}) / {edge})" for at, low in axes)
+    return F.expr(f"({x} * {_CUTS_PER_AXIS} + {y}) * {_CUTS_PER_AXIS} + {z}")

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arcmatch.functions.sphere import ColumnOrName
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.limits import task_count
 
@@ -18,7 +17,7 @@ SLICE = "_slice"
 
 
 def top_per_group(
-    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int, rank: str = "rank"
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str = "rank"
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
 
@@ -29,7 +28,7 @@ def top_per_group(
     return df.withColumn(rank, position).where(F.col(rank) <= k)
 
 
-def with_sort_key(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+def with_sort_key(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add a unique number that grows, with gaps, along ``order``.
 
     The minimum of a number is a hash aggregate, whereas that of a struct needs a sort.
@@ -37,7 +36,7 @@ def with_sort_key(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
     return materialize(df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
 
 
-def in_slices(df: DataFrame, order: Sequence[ColumnOrName], slices: int | None = None) -> DataFrame:
+def in_slices(df: DataFrame, order: Sequence[Column | str], slices: int | None = None) -> DataFrame:
     """Cut the rows into consecutive ranges of ``order`` of about equal size, numbered in `SLICE`.
 
     The cuts come from a sample, so materialize the result before using it more than once.

@@ -1,17 +1,19 @@
 """Turn "within a distance" into an equi-join key.
 
 The globe is cut into latitude bands, and each band into as many cells as keeps them roughly
-square (after Gray, Nieto-Santisteban and Szalay, "The Zones Algorithm", 2006). One side of a join
-takes the cell it lies in, the other is copied to every cell that its circle can touch. A close
-pair therefore meets in exactly one cell, also across the antimeridian or a pole.
+square (after Gray, Nieto-Santisteban and Szalay, "The Zones Algorithm", 2006). One side of a join,
+the probes, takes the cell it lies in. The other, the targets, is copied to every cell from which
+it can be reached. A probe therefore finds all its partners in one cell, each once, also across the
+antimeridian or a pole.
 
-The two sides are called probes and targets. Both carry their position in hidden columns, together
-with its unit vector, so that candidates are rejected without any trigonometry.
+Both sides carry their position in hidden columns, together with its unit vector, so that
+candidates are rejected without any trigonometry.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,12 +22,16 @@ from pyspark.sql import functions as F
 from arcmatch.functions.sphere import (
     HALF_CIRCUMFERENCE_KM,
     KM_PER_DEGREE,
+    check_radius,
     chord_of,
-    fixed_chord_of,
+    chord_of_sql,
+    double_sql,
     haversine_km,
-    unit_vector,
+    unit_vector_sql,
     valid_position,
+    valid_radius,
 )
+from arcmatch.plans.balance import BalancedJoin
 
 
 class Side(NamedTuple):
@@ -52,32 +58,24 @@ HIDDEN_COLUMNS = (*PROBE, *TARGET, CELL, REACH_KM, REACH_CHORD)
 # Far above the rounding error of a chord, and 6 micrometres on the ground.
 CHORD_SLACK = 1e-12
 
+# Cells this many radii wide make 2.25 rows of a target. A shuffled row costs as much as a hundred
+# rejected candidates, so narrower cells only pay in crowds.
+CELL_RADII = 4.0
+
 # Cells are at least a metre wide, so that a band and a column fit in 26 bits each.
 _MIN_CELL_DEGREES = 1e-5
 _INDEX_RANGE = 1 << 26
 
-# Rows with their own radius are joined in tiers, each with cells this much wider than the last.
-_TIER_RATIO = 4.0
-_FINEST_TIER_KM = 0.06
-
-
-def locate(points: DataFrame, side: Side) -> DataFrame:
-    """Keep the rows with a valid ``lat`` and ``lon``, and add the side's hidden columns."""
-    values = [F.col("lat").cast("double"), F.col("lon").cast("double"), *unit_vector()]
-    hidden = {name: _never_null(value) for name, value in zip(side, values, strict=True)}
-    return points.where(valid_position()).withColumns(hidden)
+# Rows with their own radius are joined in tiers, each for radii up to this multiple of the last.
+_TIER_RATIO = 8
 
 
-def with_reach(probes: DataFrame, reach_km: float | Column) -> DataFrame:
-    """Set how far each probe looks."""
-    reach_km = _never_null(F.lit(reach_km).cast("double"))
-    return probes.withColumns({REACH_KM: reach_km, REACH_CHORD: _never_null(chord_of(reach_km))})
+def length_sql(sides: Sequence[str]) -> str:
+    return f"sqrt({' + '.join(f'({side}) * ({side})' for side in sides)})"
 
 
-def pair_chord() -> Column:
-    """The straight line between probe and target: cheap, and ordered like their distance."""
-    dx, dy, dz = (F.col(p) - F.col(t) for p, t in zip(PROBE.vector, TARGET.vector, strict=True))
-    return F.sqrt(dx * dx + dy * dy + dz * dz)
+# The straight line between probe and target: cheap, and ordered like their distance.
+PAIR_CHORD = length_sql([f"{p} - {t}" for p, t in zip(PROBE.vector, TARGET.vector, strict=True)])
 
 
 def pair_km() -> Column:
@@ -86,110 +84,137 @@ def pair_km() -> Column:
 
 def in_reach() -> Column:
     """Exactly ``pair_km() <= reach``, with the haversine left to pairs on the very rim."""
-    beyond = pair_chord() - F.col(REACH_CHORD)
-    return (beyond <= CHORD_SLACK) & ((beyond < -CHORD_SLACK) | (pair_km() <= F.col(REACH_KM)))
+    maybe = F.expr(f"{PAIR_CHORD} <= {REACH_CHORD} + {CHORD_SLACK}")
+    surely = F.expr(f"{PAIR_CHORD} < {REACH_CHORD} - {CHORD_SLACK}")
+    return maybe & (surely | (pair_km() <= F.col(REACH_KM)))
 
 
-def home_cell(lat: str, lon: str, cell_km: float | Column) -> Column:
-    """The cell that a valid position lies in."""
-    size = _cell_degrees(cell_km)
-    band = F.floor((F.col(lat) + 90.0) / size)
-    columns = _columns_in(band, size)
-    return _cell_id(band, _column_of(F.col(lon), columns), columns)
+def locate(points: DataFrame, side: Side) -> DataFrame:
+    """Keep the rows with a valid ``lat`` and ``lon``, and add the side's hidden columns."""
+    values = ("double(lat)", "double(lon)", *unit_vector_sql())
+    hidden = (f"{_never_null(value)} AS {name}" for name, value in zip(side, values, strict=True))
+    return points.where(valid_position()).selectExpr("*", *hidden)
 
 
-def clique_cell(diameter_km: float) -> dict[str, Column]:
-    """The key of a cube so small that any two positions in it are within ``diameter_km``."""
-    edge = max(fixed_chord_of(diameter_km) / math.sqrt(3) * 0.99, 1e-18)
-    axes = zip("xyz", unit_vector(), strict=True)
-    return {f"_cube_{axis}": _never_null(F.floor(value / edge)) for axis, value in axes}
+def with_reach(probes: DataFrame, reach_km: float | str) -> DataFrame:
+    """Set how far each probe looks."""
+    km = _never_null(f"double({double_sql(reach_km)})")
+    chord = _never_null(chord_of_sql(km))
+    return probes.withColumns({REACH_KM: F.expr(km), REACH_CHORD: F.expr(chord)})
 
 
-def cover_cells(
-    points: DataFrame, side: Side, reach_km: float | Column, cell_km: float | Column
-) -> DataFrame:
-    """One copy of each row per cell that the bounding box of its circle touches."""
-    lat, lon, size = F.col(side.lat), F.col(side.lon), _cell_degrees(cell_km)
-    reach = F.least(F.lit(reach_km) / KM_PER_DEGREE * (1 + 1e-9) + 1e-9, F.lit(180.0))
-    sideways = F.asin(F.least(F.sin(F.radians(reach)) / F.cos(F.radians(lat)), F.lit(1.0)))
-    holds_pole = F.abs(lat) + reach >= 90.0
-    bands = F.sequence(
-        F.floor(F.greatest(lat + 90.0 - reach, F.lit(0.0)) / size),
-        F.floor(F.least(lat + 90.0 + reach, F.lit(180.0)) / size),
-    )
-    band, columns, half_width = F.col("_band"), F.col("_columns"), F.col("_half_width")
-    west = _column_of(lon - half_width, columns)
-    east = F.least(_column_of(lon + half_width, columns), west + columns - 1)
-    return (
-        points.withColumn("_half_width", F.when(holds_pole, 180.0).otherwise(F.degrees(sideways)))
-        .withColumn("_band", F.explode(bands))
-        .withColumn("_columns", _columns_in(band, size))
-        .withColumn("_column", F.explode(F.sequence(west, east)))
-        .select(*points.columns, _cell_id(band, F.col("_column"), columns).alias(CELL))
-    )
+def cell_join(
+    probes: DataFrame,
+    targets: DataFrame,
+    radius_km: float | str,
+    on: Sequence[str] = (),
+    *,
+    cell_radii: float = CELL_RADII,
+    finest_tier_km: float = 1 / 64,
+) -> BalancedJoin:
+    """The join on cell and ``on`` that holds all located probes and targets within the radius.
+
+    ``radius_km`` may name a probe column; probes without a valid radius in it are then left out.
+    """
+    if isinstance(radius_km, str):
+        probes = with_reach(probes.where(valid_radius(radius_km)), radius_km)
+        keyed = _key_by_tier(probes, targets, finest_tier_km, cell_radii)
+    else:
+        probes = with_reach(probes, check_radius(radius_km))
+        keyed = key_by_cell(probes, targets, radius_km, cell_radii)
+    return BalancedJoin(*keyed, [CELL, *on])
 
 
 def key_by_cell(
     probes: DataFrame,
     targets: DataFrame,
-    radius_km: float | Column,
-    *,
-    copy: Side = PROBE,
-    cell_km: float | None = None,
+    radius_km: float | str,
+    cell_radii: float = CELL_RADII,
+    grid_number: str = "0",
 ) -> tuple[DataFrame, DataFrame]:
-    """Give located probes and targets their join key for a radius that both sides agree on.
+    """Add `CELL` to located probes and targets, for a number or a column that both agree on."""
+    cell_km = f"{double_sql(radius_km)} * {double_sql(cell_radii)}"
+    home = home_cell(cell_km, PROBE.lat, PROBE.lon, grid_number)
+    return probes.withColumn(CELL, home), copy_to_cells(targets, radius_km, cell_km, grid_number)
+
+
+def home_cell(
+    cell_km: float | str, lat: str = "lat", lon: str = "lon", grid_number: str = "0"
+) -> Column:
+    """The cell of the given width that a valid position lies in."""
+    size = _cell_degrees(cell_km)
+    band = f"floor(({lat} + 90) / {size})"
+    columns = _columns_in(band, size)
+    return F.expr(_cell_id(grid_number, band, _column_of(lon, columns), columns))
 
-    By default cells are as wide as the circle, which makes about four rows of each row on the
-    side named by ``copy``. Wider cells make fewer copies and more candidates.
-    """
-    cell_km = 2 * radius_km if cell_km is None else cell_km
 
-    def keyed(points: DataFrame, side: Side) -> DataFrame:
-        if side == copy:
-            return cover_cells(points, side, radius_km, cell_km)
-        return points.withColumn(CELL, home_cell(side.lat, side.lon, cell_km))
+def copy_to_cells(
+    targets: DataFrame, radius_km: float | str, cell_km: float | str, grid_number: str = "0"
+) -> DataFrame:
+    """One copy of each target per cell that the bounding box of the circle around it touches."""
+    lat, lon, size = TARGET.lat, TARGET.lon, _cell_degrees(cell_km)
+    reach = f"least({double_sql(radius_km)} / {KM_PER_DEGREE}D * (1 + 1e-9) + 1e-9, 180)"
+    sideways = f"degrees(asin(least(sin(radians({reach})) / cos(radians({lat})), 1)))"
+    south = f"floor(greatest({lat} + 90 - {reach}, 0) / {size})"
+    north = f"floor(least({lat} + 90 + {reach}, 180) / {size})"
+    west = _column_of(f"{lon} - _half_width", "_columns")
+    east = f"least({_column_of(f'{lon} + _half_width', '_columns')}, {west} + _columns - 1)"
+    return (
+        targets.selectExpr("*", f"if(abs({lat}) + {reach} >= 90, 180, {sideways}) AS _half_width")
+        .selectExpr("*", f"explode(sequence({south}, {north})) AS _band")
+        .selectExpr("*", f"{_columns_in('_band', size)} AS _columns")
+        .selectExpr("*", f"explode(sequence({west}, {east})) AS _column")
+        .withColumn(CELL, F.expr(_cell_id(grid_number, "_band", "_column", "_columns")))
+        .drop("_half_width", "_band", "_columns", "_column")
+    )
 
-    return with_reach(keyed(probes, PROBE), radius_km), keyed(targets, TARGET)
 
+def clique_cell(diameter_km: float) -> dict[str, Column]:
+    """The key of a cube so small that any two positions in it are within ``diameter_km``."""
+    edge = double_sql(max(chord_of(diameter_km) / math.sqrt(3) * 0.99, 1e-18))
+    axes = zip("xyz", unit_vector_sql(), strict=True)
+    return {f"_cube_{axis}": F.expr(_never_null(f"floor({at} / {edge})")) for axis, at in axes}
 
-def key_by_tier(probes: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give located probes, each with its own reach, and located targets their join key.
 
-    A probe uses the grid whose cells are 1 to 4 times its reach, so a huge radius on one row costs
-    the others nothing. Targets are listed once in each grid in use; there are at most eleven.
-    """
-    reach = F.least(F.col(REACH_KM), F.lit(HALF_CIRCUMFERENCE_KM))
-    tier = F.ceil(F.log(_TIER_RATIO, F.greatest(reach / _FINEST_TIER_KM, F.lit(1.0))))
-    probes = probes.withColumn("_tier", _never_null(tier))
-    in_use = sorted(probes.agg(F.collect_set("_tier")).first()[0]) or [0]
-    targets = targets.withColumn("_tier", F.explode(F.lit(in_use).cast("array<long>")))
+def _key_by_tier(
+    probes: DataFrame, targets: DataFrame, finest_km: float, cell_radii: float
+) -> tuple[DataFrame, DataFrame]:
+    """Give each probe the grid that suits its reach, so that one huge radius costs the rest nothing.
 
-    cell_km = F.pow(_TIER_RATIO, "_tier") * _FINEST_TIER_KM
-    probes, targets = (df.withColumn("_cell_km", cell_km) for df in (probes, targets))
-    probes = cover_cells(probes, PROBE, F.col(REACH_KM), F.col("_cell_km"))
-    targets = targets.withColumn(CELL, home_cell(TARGET.lat, TARGET.lon, F.col("_cell_km")))
-    tiered = _never_null(F.col("_tier") * _INDEX_RANGE**2 + F.col(CELL))
-    probes, targets = (df.withColumn(CELL, tiered) for df in (probes, targets))
-    return probes.drop("_tier", "_cell_km"), targets.drop("_tier", "_cell_km")
+    Targets are listed in each grid that is in use, of which there can only be a handful.
+    """
+    finest_km = double_sql(finest_km)
+    reach = f"least(greatest({REACH_KM}, {finest_km}), {HALF_CIRCUMFERENCE_KM}D)"
+    tier = _never_null(f"ceil(log({_TIER_RATIO}, {reach} / {finest_km}) - 1e-12)")
+    probes = probes.selectExpr("*", f"{tier} AS _tier")
+    in_use = probes.selectExpr("coalesce(bit_or(shiftleft(1L, int(_tier))), 1)").first()[0]
+    tiers = ", ".join(f"{n}L" for n in range(in_use.bit_length()) if in_use >> n & 1)
+    targets = targets.selectExpr("*", f"explode(array({tiers})) AS _tier")
+    sides = (
+        side.selectExpr("*", f"pow({_TIER_RATIO}, _tier) * {finest_km} AS _tier_km")
+        for side in (probes, targets)
+    )
+    probes, targets = key_by_cell(*sides, "_tier_km", cell_radii, grid_number="_tier")
+    return probes.drop("_tier", "_tier_km"), targets.drop("_tier", "_tier_km")
 
 
-def _cell_degrees(cell_km: float | Column) -> Column:
-    return F.least(F.greatest(F.lit(cell_km) / KM_PER_DEGREE, F.lit(_MIN_CELL_DEGREES)), F.lit(360))
+def _cell_degrees(cell_km: float | str) -> str:
+    return f"least(greatest({double_sql(cell_km)} / {KM_PER_DEGREE}D, {_MIN_CELL_DEGREES}), 360)"
 
 
-def _columns_in(band: Column, size: Column) -> Column:
-    girth = F.sin(F.radians((band + 0.5) * size)) * 360.0
-    return F.greatest(F.floor(girth / size), F.lit(1))
+def _columns_in(band: str, size: str) -> str:
+    return f"greatest(floor(sin(radians(({band} + 0.5D) * {size})) * 360 / {size}), 1)"
 
 
-def _column_of(lon: Column, columns: Column) -> Column:
-    return F.floor((lon + 180.0) / 360.0 * columns)
+def _column_of(lon: str, columns: str) -> str:
+    return f"floor(({lon} + 180) / 360 * {columns})"
 
 
-def _cell_id(band: Column, column: Column, columns: Column) -> Column:
-    return _never_null(band * _INDEX_RANGE + F.pmod(column, columns))
+def _cell_id(grid_number: str, band: str, column: str, columns: str) -> str:
+    row = f"{grid_number} * {_INDEX_RANGE}L + {band}"
+    return _never_null(f"({row}) * {_INDEX_RANGE}L + pmod({column}, {columns})")
 
 
-def _never_null(value: Column) -> Column:
+def _never_null(value: str) -> str:
     """Mark a value as non-null. Otherwise Spark computes it twice, once for an inferred filter."""
-    return F.coalesce(value, F.lit(0))
+    return f"coalesce({value}, 0)"

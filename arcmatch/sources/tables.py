@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arcmatch.functions.sphere import ColumnOrName, valid_position
+from arcmatch.functions.sphere import valid_position
 
 _SCENARIO_POINTS = "scenario_id BIGINT, lat DOUBLE, lon DOUBLE, name STRING"
 
@@ -52,7 +52,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
-def read_points(spark: SparkSession, data_dir: str, table: str, *columns: ColumnOrName) -> DataFrame:
+def read_points(spark: SparkSession, data_dir: str, table: str, *columns: Column | str) -> DataFrame:
     """The rows of a table that have a valid position: ``columns``, if given, and the position."""
     points = read_table(spark, data_dir, table).where(valid_position())
     return points.select(*columns, "lat", "lon") if columns else points

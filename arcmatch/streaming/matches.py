@@ -83,11 +83,9 @@ class ChangeAlerts(StreamJob):
         changes = punctual(changes.where(~F.col("is_deleted")), "change_id", "changed_at")
         changes = zones.locate(changes, TARGET)
         searches, changes = zones.key_by_cell(
-            searches.select(*PROBE, "search_id", "searched_at"),
+            zones.with_reach(searches.select(*PROBE, "search_id", "searched_at"), self._radius_km),
             changes.select(*TARGET, "change_id", "changed_at", "hotel_id", "price"),
             self._radius_km,
-            copy=TARGET,
-            cell_km=self._cell_km,
         )
         # Fewer cells than tasks can hold more than one task's share of the searches.
         splits, shares = F.broadcast(self._splits.read()), F.coalesce("shares", F.lit(1))
@@ -108,12 +106,8 @@ class ChangeAlerts(StreamJob):
     def result(self) -> DataFrame:
         return read_files(self.spark, f"{self.output}/alerts", self._ALERTS)
 
-    @property
-    def _cell_km(self) -> float:
-        return 2 * self._radius_km
-
     def _busy_cells(self, history: DataFrame) -> DataFrame:
-        cell = zones.home_cell("lat", "lon", self._cell_km).alias(CELL)
+        cell = zones.home_cell(self._radius_km * zones.CELL_RADII).alias(CELL)
         counts = history.where(valid_position()).groupBy(cell).count()
         share = F.col("count") / counts.agg(F.sum("count")).scalar()
         split = counts.withColumn("shares", F.ceil(share * task_count(self.spark)))

@@ -50,7 +50,7 @@ class NeighborCounts(StreamJob):
 
     def _count(self, restaurants: DataFrame, hotels: DataFrame) -> DataFrame:
         measures = {"hotels": count(), "lowest_price": smallest(known_price())}
-        return aggregate_within(restaurants, hotels, self._radius_km, measures)
+        return aggregate_within(restaurants, hotels, self._radius_km, measures, key=["restaurant_id"])
 
 
 def stream_neighbor_counts(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
