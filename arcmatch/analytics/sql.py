@@ -6,6 +6,7 @@ from arcmatch.functions.sql import (
     SEARCHES,
     STANDARD_RADII,
     TOWNS,
+    between,
     cell,
     haversine,
     km,
@@ -16,7 +17,7 @@ from arcmatch.functions.sql import (
 )
 
 _PRICED_HOTELS = points("hotels", "price > 0")
-_RATED_RESTAURANTS = points("restaurants", "rating BETWEEN 1 AND 5")
+_RATED_RESTAURANTS = points("restaurants", between("rating", 1, 5))
 _CUISINES = f"""(
     SELECT restaurant_id, lat, lon, lower(trim(cuisine, ' ')) AS cuisine
     FROM {points("restaurants", "trim(cuisine, ' ') <> ''")}
@@ -156,7 +157,7 @@ RESTAURANT_GUEST_SHARE = f"""
     ) USING (restaurant_id) GROUP BY ALL
 """
 
-_UNRATED = points("restaurants", "NOT coalesce(rating BETWEEN 1 AND 5, false)")
+_UNRATED = points("restaurants", f"NOT {between('rating', 1, 5)}")
 
 INTERPOLATE_RATINGS = f"""
     SELECT restaurant_id, count(km) AS neighbors,
@@ -373,7 +374,7 @@ SEARCHES_AS_OF = f"""
 STAY_AND_DINE = f"""
     WITH dinners AS MATERIALIZED (
         SELECT a.hotel_id, b.restaurant_id, km
-        FROM {_pairs(HOTELS, points("restaurants", "rating BETWEEN 4 AND 5"), 1)}
+        FROM {_pairs(HOTELS, points("restaurants", between("rating", 4, 5)), 1)}
         QUALIFY rank() OVER (PARTITION BY a.hotel_id ORDER BY round(km * 1e6)) = 1
     )
     SELECT a.search_id, hotel_id, restaurant_id, stay.km + dinners.km AS total_km

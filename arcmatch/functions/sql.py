@@ -4,8 +4,13 @@ Those statements use no cells, blocks or bounds, so that they share no mistake w
 """
 
 
+def between(value: str, low: float, high: float) -> str:
+    """A range test that NaN fails even where Parquet statistics, which omit it, would pass it."""
+    return f"coalesce(isfinite({value}) AND {value} BETWEEN {low} AND {high}, false)"
+
+
 def valid(alias: str, lat: str = "lat", lon: str = "lon") -> str:
-    return f"coalesce({alias}.{lat} BETWEEN -90 AND 90 AND {alias}.{lon} BETWEEN -180 AND 180, false)"
+    return f"({between(f'{alias}.{lat}', -90, 90)} AND {between(f'{alias}.{lon}', -180, 180)})"
 
 
 def usable_radius(radius: str) -> str:

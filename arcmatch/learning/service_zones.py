@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from arcmatch.functions.sphere import chord_of, direction, unit_vector, valid_position
 from arcmatch.plans.checkpoints import fresh_folder
+from arcmatch.plans.zones import CHORD_SLACK
 from arcmatch.sources.files import write_files
 from arcmatch.sources.tables import read_points
 
@@ -35,7 +36,7 @@ def run_zoning(points: DataFrame, zones: int, centres_path: str, tolerance_km: f
         totals = _as_matrix(zoned.groupBy("zone").agg(*map(F.sum, _AXES)))
         means = _means(totals[:, 0].astype(int), totals[:, 1:], centres)
         if len(means) < zones:
-            outliers = zoned.where(F.col("misfit") > 0).select("misfit", *_AXES).distinct()
+            outliers = zoned.where(F.col("misfit") > CHORD_SLACK**2).select("misfit", *_AXES).distinct()
             farthest = outliers.orderBy(F.desc("misfit"), *_AXES).limit(zones - len(means))
             means = np.vstack([means, _as_matrix(farthest.select(*_AXES))])
         unchanged = len(totals) == len(means) == len(centres)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from arcmatch.functions.clock import HOUR_MICROS, MINUTE_MICROS, micros_between
 from arcmatch.functions.sphere import valid_position
+from arcmatch.plans.checkpoints import is_local
 from arcmatch.plans.limits import task_count
 from arcmatch.sources.batches import split_by_arrival
 from arcmatch.sources.tables import SCHEMAS, read_table
@@ -22,6 +23,25 @@ MAX_CLOCK_GAP_MICROS = HOUR_MICROS
 # One row may be that much early and the next that much late; the watermark must let both pass.
 _WATERMARK_DELAY = f"{2 * MAX_CLOCK_GAP_MICROS // MINUTE_MICROS + 1} minutes"
 
+# No job waits for the watermark to give results, so batches without data would do nothing.
+_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+# State on a cluster may outgrow the executors' heaps.
+_CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# A local disk has checksums already, and Spark's usual way to rename there starts a process a file.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class StreamJob(ABC):
     """A streaming job whose tables, state and progress all live in the folder ``output``."""
@@ -41,7 +61,9 @@ class StreamJob(ABC):
         """Start or resume the job. ``trigger`` is as for `DataStreamWriter.trigger`."""
         writer = self.writer(*feeds).option("checkpointLocation", f"{self.output}/progress")
         # A stream keeps the number of state partitions it starts with, and never merges them.
-        with _defaults(self.spark, {"spark.sql.shuffle.partitions": str(task_count(self.spark))}):
+        settings = {**_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        settings |= _LOCAL_SETTINGS if is_local(self.spark) else _CLUSTER_SETTINGS
+        with _defaults(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *feeds: DataFrame) -> None:
