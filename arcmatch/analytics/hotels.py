@@ -9,12 +9,8 @@ from arcmatch.functions.cleaning import clean_label, known_rating
 from arcmatch.functions.sphere import STANDARD_RADII_KM
 from arcmatch.operators.estimates import kernel_density
 from arcmatch.operators.nearest import distance_to_each_kind, nearest
-from arcmatch.operators.neighborhood import (
-    aggregate_within,
-    count_by_radius,
-    lacking_neighbor,
-    weighted_total,
-)
+from arcmatch.operators.measures import weighted_total
+from arcmatch.operators.neighborhood import aggregate_within, count_by_radius, lacking_neighbor
 from arcmatch.operators.selection import greedy_cover
 from arcmatch.plans.ordered import top_per_group
 from arcmatch.sources.tables import read_points

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from arcmatch.functions.sphere import STANDARD_RADII_KM
 from arcmatch.operators import estimates
-from arcmatch.operators.neighborhood import RING, count_pairs_by_ring
+from arcmatch.operators.measures import RING
+from arcmatch.operators.neighborhood import count_pairs_by_ring
 from arcmatch.sources.tables import numbered_values, read_points
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arcmatch.functions.sphere import STANDARD_RADII_KM, haversine_km, millimetres
-from arcmatch.operators.neighborhood import RING, aggregate_within, contributions, count, total
+from arcmatch.operators.measures import RING, count, total
+from arcmatch.operators.neighborhood import aggregate_within, contributions
 from arcmatch.operators.points import prefix_columns
-from arcmatch.plans.balance import balanced_join
-from arcmatch.plans.checkpoints import materialize
+from arcmatch.plans.balance import Lookup
 from arcmatch.plans.ordered import with_preceding_max
 from arcmatch.sources.tables import numbered_values, read_points
 
@@ -27,8 +27,7 @@ def hotel_skyline(spark: SparkSession, data_dir: str) -> DataFrame:
     offers = hotels.groupBy("town_id", "price").agg(F.max("nearness").alias("nearness"))
     offers = with_preceding_max(offers, ["town_id"], ["price"], F.col("nearness"), "cheaper")
     front = offers.where(F.col("cheaper").isNull() | (F.col("cheaper") < F.col("nearness")))
-    front = materialize(front.drop("cheaper"))
-    unbeaten = balanced_join(hotels, front, front.columns, "left_semi")
+    unbeaten = Lookup(front, ["town_id", "price", "nearness"]).join(hotels, "left_semi")
     return unbeaten.select("hotel_id", "town_id", "price", "centre_km")
 
 

@@ -13,7 +13,7 @@ from arcmatch.operators.extremes import most_isolated
 from arcmatch.operators.nearest import nearest
 from arcmatch.operators.points import merge_positions, prefix_columns, tag_source, union_points
 from arcmatch.operators.similarity import group_near_duplicates
-from arcmatch.plans.balance import balanced_join
+from arcmatch.plans.balance import Lookup, balanced_join
 from arcmatch.plans.checkpoints import fresh_folder, materialize
 from arcmatch.sources.files import write_files
 from arcmatch.sources.tables import read_points, read_table
@@ -36,7 +36,7 @@ def coordinate_audit(
         )
     )
     stacks = merge_positions(places, F.count("*").alias("stack"), by=["source"])
-    stacks = materialize(stacks.where(F.col("stack") >= stack_size))
+    stacks = Lookup(stacks.where(F.col("stack") >= stack_size), ["source", "lat", "lon"])
     centres = prefix_columns(read_points(spark, data_dir, "towns", "town_id"), "town_", ["lat", "lon"])
 
     def in_town(lat: str, lon: str) -> Column:
@@ -52,8 +52,7 @@ def coordinate_audit(
         .when(~in_town("lat", "lon"), "far")
         .when(F.col("stack").isNotNull(), "stacked")
     )
-    places = balanced_join(places, stacks, ["source", "lat", "lon"], "left")
-    places = balanced_join(places, centres, ["town_id"], "left")
+    places = balanced_join(stacks.join(places, "left"), centres, ["town_id"], "left")
     return places.select("source", "place_id", finding.alias("finding")).dropna(subset=["finding"])
 
 
@@ -106,7 +105,7 @@ def run_restaurant_merge(restaurants: DataFrame, output: str, radius_km: float =
     survivor = F.coalesce("component", "restaurant_id").alias("survivor_id")
     mapping = restaurants.join(merged, "restaurant_id", "left").select("restaurant_id", survivor)
     losses = merged.groupBy(F.col("component").alias("survivor_id")).count()
-    return balanced_join(mapping, losses, ["survivor_id"], "left").select(
+    return Lookup(losses, ["survivor_id"]).join(mapping, "left").select(
         "restaurant_id", "survivor_id", (F.coalesce("count", F.lit(0)) + 1).alias("group_size")
     )
 

@@ -12,7 +12,7 @@ from arcmatch.operators.graphs import shortest_paths
 from arcmatch.operators.joins import distance_join
 from arcmatch.operators.nearest import nearest
 from arcmatch.operators.points import merge_positions, prefix_columns, tag_source, union_points
-from arcmatch.plans.balance import balanced_join
+from arcmatch.plans.balance import Lookup
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.sources.tables import read_points
 
@@ -54,7 +54,7 @@ def routes_from_airports(spark: SparkSession, data_dir: str, range_km: float = 5
     starts = stops.where(F.col("cost").isNotNull())
     routes = shortest_paths(legs, starts, curve_position("left_lat", "left_lon"))
     reached = stops.drop("cost").join(routes, "node")
-    located = balanced_join(towns, reached, ["lat", "lon"], "left")
+    located = Lookup(reached, ["lat", "lon"]).join(towns, "left")
     return located.select("town_id", F.col("cost").alias("route_km"))
 
 
@@ -67,8 +67,8 @@ def proximity_clusters(spark: SparkSession, data_dir: str, radius_km: float = 1.
     )
     labelled = clusters.two_sided_clusters(*sides, "place_id", radius_km)
     places = union_points(*map(tag_source, labelled, kinds))
-    sizes = materialize(places.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")))
-    sized = balanced_join(places, sizes, ["cluster_id"])
+    sizes = places.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    sized = Lookup(sizes, ["cluster_id"]).join(places)
     return sized.select("source", "place_id", "cluster_id", "cluster_size")
 
 

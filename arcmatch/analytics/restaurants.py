@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from arcmatch.functions.cleaning import clean_label, clean_tags, known_rating
 from arcmatch.operators.joins import distance_join, self_join
 from arcmatch.operators.nearest import nearest
-from arcmatch.operators.neighborhood import aggregate_within, count, having_neighbor, weighted_total
+from arcmatch.operators.measures import count, weighted_total
+from arcmatch.operators.neighborhood import aggregate_within, having_neighbor
 from arcmatch.operators.similarity import similar_sets_nearby
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.sources.tables import read_points

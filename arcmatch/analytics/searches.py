@@ -11,7 +11,8 @@ from arcmatch.functions.sphere import haversine_km, invalid_position, valid_radi
 from arcmatch.operators.estimates import approx_distinct_within
 from arcmatch.operators.joins import with_distance
 from arcmatch.operators.nearest import nearest
-from arcmatch.operators.neighborhood import aggregate_within, at_smallest, count, smallest
+from arcmatch.operators.measures import at_smallest, count, smallest
+from arcmatch.operators.neighborhood import aggregate_within
 from arcmatch.operators.points import prefix_columns
 from arcmatch.operators.temporal import aggregate_as_of, with_validity
 from arcmatch.plans.checkpoints import materialize

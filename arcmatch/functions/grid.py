@@ -76,8 +76,8 @@ def tightest_rung(ladder: str, max_abs_lat: str, radius_km: str) -> Column:
     if ladder not in LADDERS:
         raise ValueError(f"unknown ladder {ladder!r}; choose from {sorted(LADDERS)}")
     ascending = sorted(LADDERS[ladder], key=lambda rung: rung.degrees)
-    rungs = ", ".join(f"struct({m}D AS cells_per_degree, {k} AS ring)" for m, k in ascending)
-    chord = f"2 * cos(radians({max_abs_lat})) * sin(radians(r.ring / r.cells_per_degree) / 2)"
-    measured = f"struct(r.cells_per_degree, r.ring, {km_of_chord_sql(chord)} AS step_km)"
-    lengths = f"transform(array({rungs}), r -> {measured})"
-    return F.expr(f"get(filter({lengths}, r -> r.step_km > {radius_km}), 0)")
+    rungs = ", ".join(f"struct({m}D AS m, {k} AS k)" for m, k in ascending)
+    step_km = km_of_chord_sql(f"2 * cos(radians({max_abs_lat})) * sin(radians(r.k / r.m) / 2)")
+    shortest = f"slice(filter(array({rungs}), r -> {step_km} > {radius_km}), 1, 1)"
+    described = f"struct(r.m AS cells_per_degree, r.k AS ring, {step_km} AS step_km)"
+    return F.expr(f"get(transform({shortest}, r -> {described}), 0)")

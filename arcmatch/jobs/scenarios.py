@@ -17,7 +17,8 @@ from arcmatch.functions.grid import VARIANTS
 from arcmatch.functions.sphere import STANDARD_RADII_KM, check_radii
 from arcmatch.operators import extremes, points
 from arcmatch.operators.grid import choose_grids, count_candidates, grid_distance_join
-from arcmatch.operators.neighborhood import RING, count_pairs_by_ring
+from arcmatch.operators.measures import RING
+from arcmatch.operators.neighborhood import count_pairs_by_ring
 from arcmatch.plans.checkpoints import fresh_folder, materialize
 from arcmatch.sources.files import write_files
 from arcmatch.sources.synthetic import STANDARD_BOXES, Box, uniform_points
@@ -69,7 +70,7 @@ def run_radius_sweep(
 
 def compare_ladders(left: DataFrame, right: DataFrame, radii_km: Sequence[float]) -> DataFrame:
     """The run record that each scenario, radius and ladder would get, without listing any pairs."""
-    extents = materialize(points.joint_extent(left, right, _SCENARIO))
+    extents = points.joint_extent(left, right, _SCENARIO)
     grids = materialize(choose_grids(extents, radii_km))
     return _run_records(left, right, grids, matches_by_radius(left, right, extents, radii_km))
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from arcmatch.functions.cleaning import clean_label, clean_tags, name_words
 from arcmatch.functions.sphere import valid_position
 from arcmatch.learning import training
-from arcmatch.operators.neighborhood import aggregate_within, count
+from arcmatch.operators.measures import count
+from arcmatch.operators.neighborhood import aggregate_within
 from arcmatch.plans.checkpoints import fresh_folder, materialize
 from arcmatch.sources.tables import read_table
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcmatch.functions.cleaning import known_price
@@ -20,7 +20,8 @@ from arcmatch.sources.tables import read_searches, read_table
 HELD_OUT_FROM = datetime(2025, 3, 22, tzinfo=UTC)
 
 # A hotel's traits, each with the step to which differences in it are rounded for training.
-_TRAITS = {"grade": 1.0, "dearness": 0.1}
+_TRAITS = {"grade": 1.0, "size": 0.2, "dearness": 0.25}
+_MAX_DEVIATION = 3.0
 
 
 def distance_decay(searches: DataFrame, hotels: DataFrame, radius_km: float) -> DataFrame:
@@ -33,30 +34,30 @@ def distance_decay(searches: DataFrame, hotels: DataFrame, radius_km: float) ->
     picked = searches.where(F.col("picked_hotel_id").isNotNull())
     spots = merge_positions(picked, F.count("*").alias("searches"))
     houses = merge_positions(hotels, F.count("*").alias("hotels"))
-    offered = distance_join(spots, houses, radius_km).select(
-        "distance_km", (F.col("searches") * F.col("hotels")).alias("examples"), F.lit(0).alias("positives")
-    )
+    offered = distance_join(spots, houses, radius_km)
     taken = _picks_in_range(picked, hotels.select("hotel_id", "lat", "lon"), radius_km)
+    # Every pair starts as a negative example, and each pick turns one of them into a positive.
+    examples = offered.selectExpr("distance_km", "0D AS label", "searches * hotels AS weight").union(
+        taken.selectExpr("distance_km", "stack(2, 0D, -1, 1D, 1)")
+    )
     bins = materialize(
-        offered.union(taken.select("distance_km", F.lit(0), F.lit(1)))
-        .groupBy(millimetres("distance_km"))
-        .agg(
-            F.avg("distance_km").alias("km"),
-            F.sum("examples").alias("examples"),
-            F.sum("positives").alias("positives"),
-        )
+        examples.groupBy("label", millimetres("distance_km").alias("bin"))
+        .agg(F.sum("weight").alias("weight"), F.expr("sum(weight * distance_km) AS total_km"))
+        .where("weight > 0")
     )
-    positive_km = F.when(F.col("positives") > 0, F.col("km"))
-    negative_km = F.when(F.col("positives") < F.col("examples"), F.col("km"))
-    overlap = (F.min(positive_km) < F.max(negative_km)) & (F.min(negative_km) < F.max(positive_km))
+    classes = bins.groupBy("label").agg(F.sum("weight"), F.min("bin"), F.max("bin")).collect()
+    sizes = {label: size for label, size, *_ in classes}
     intercept = slope = None
-    if bins.agg(overlap).first()[0]:
-        share = (F.col("positives") / F.col("examples")).alias("label")
-        regression = GeneralizedLinearRegression(family="binomial", weightCol="examples", tol=1e-8, maxIter=100)
-        model = regression.fit(bins.select(share, "examples", training.as_vector(["km"])))
+    if len(classes) == 2 and all(a["min(bin)"] < b["max(bin)"] for a, b in (classes, classes[::-1])):
+        regression = GeneralizedLinearRegression(
+            family="binomial", weightCol="weight", tol=1e-6, maxIter=100
+        )
+        features = training.as_vector([F.col("total_km") / F.col("weight")])
+        model = regression.fit(bins.select("label", "weight", features))
         intercept, slope = model.intercept, float(model.coefficients[0])
-    return bins.agg(
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("examples", "positives")),
+    return searches.sparkSession.range(1, numPartitions=1).select(
+        F.lit(sum(sizes.values())).cast("long").alias("examples"),
+        F.lit(sizes.get(1.0, 0)).cast("long").alias("positives"),
         F.lit(intercept).cast("double").alias("intercept"),
         F.lit(slope).cast("double").alias("slope"),
     )
@@ -80,7 +81,7 @@ def run_ranking_model(
     """
     hotels = _with_traits(hotels)
     is_past = F.col("searched_at") < F.lit(held_out_from)
-    steps = {"distance_km": radius_km / 100, **_TRAITS}
+    steps = {"distance_km": radius_km / 50, **_TRAITS}
     comparisons = _comparisons(searches.where(is_past), hotels, radius_km)
     model = training.fit_logistic(comparisons, steps, model_path, intercept=False)
 
@@ -124,14 +125,17 @@ def rank_hotels_for_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_traits(hotels: DataFrame) -> DataFrame:
-    """Hotels with their traits, which are zero where unknown and capped where implausible."""
-    hotels, log_price = hotels.where(valid_position()), F.ln(known_price())
-    relative = F.coalesce(log_price - (hotels.agg(F.avg(log_price)).first()[0] or 0.0), F.lit(0.0))
-    return hotels.select(
-        *("hotel_id", "lat", "lon"),
-        F.when(F.col("stars").between(1, 5), F.col("stars") - 3.0).otherwise(0.0).alias("grade"),
-        F.least(F.greatest(relative, F.lit(-1.5)), F.lit(1.5)).alias("dearness"),
-    )
+    """Hotels with their traits relative to the mean: zero if unknown, capped if implausible."""
+    hotels = hotels.where(valid_position())
+    raw = {"grade": F.col("stars"), "size": F.ln("rooms"), "dearness": F.ln(known_price())}
+    means = hotels.agg(*map(F.avg, raw.values())).first()
+
+    def relative(value: Column, mean: float | None) -> Column:
+        deviation = F.coalesce(value - round(mean or 0.0, 3), F.lit(0.0))
+        return F.least(F.greatest(deviation, F.lit(-_MAX_DEVIATION)), F.lit(_MAX_DEVIATION))
+
+    traits = (relative(raw[name], mean).alias(name) for name, mean in zip(raw, means, strict=True))
+    return hotels.select("hotel_id", "lat", "lon", *traits)
 
 
 def _picks_in_range(searches: DataFrame, hotels: DataFrame, radius_km: float) -> DataFrame:

@@ -77,15 +77,11 @@ def _means(zone_of: np.ndarray, vectors: np.ndarray, centres: np.ndarray) -> np.
 
 def _with_zone(located: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the index of the nearest centre as ``zone``, and the squared chord to it as ``misfit``."""
-    chords = (
-        " + ".join(f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(_AXES, centre, strict=True))
-        for centre in centres.tolist()
-    )
-    return (
-        located.withColumn("chords", F.expr(f"array({', '.join(chords)})").cast("array<double>"))
-        .withColumn("misfit", F.array_min("chords"))
-        .withColumn("zone", (F.array_position("chords", F.col("misfit")) - 1).cast("int"))
-    )
+    listed = ", ".join(f"array({x!r}D, {y!r}D, {z!r}D)" for x, y, z in centres.tolist())
+    squared = "pow(x - c[0], 2) + pow(y - c[1], 2) + pow(z - c[2], 2)"
+    chords = f"transform(CAST(array({listed}) AS ARRAY<ARRAY<DOUBLE>>), c -> {squared}) AS chords"
+    zone = "int(coalesce(array_position(chords, array_min(chords)), 1) - 1) AS zone"
+    return located.selectExpr("*", chords).selectExpr("*", zone, "array_min(chords) AS misfit")
 
 
 def _centre_table(spark: SparkSession, centres: np.ndarray) -> DataFrame:

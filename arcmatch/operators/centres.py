@@ -16,10 +16,10 @@ from arcmatch.functions.sphere import (
     unit_vector,
     valid_position,
 )
+from arcmatch.kernels.medians import spherical_medians
 from arcmatch.operators.points import union_points
-from arcmatch.plans.balance import balanced_join
+from arcmatch.plans.balance import Lookup
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.kernels import spherical_medians
 from arcmatch.plans.limits import task_count
 from arcmatch.plans.ordered import with_preceding_max
 
@@ -44,13 +44,14 @@ def footprints(points: DataFrame, key: str) -> DataFrame:
     x, y, z = (F.avg(axis) for axis in unit_vector())
     has_centre = F.sqrt(x * x + y * y + z * z) >= _SHORTEST_MEAN
     lat, lon = (F.when(has_centre, angle) for angle in direction(x, y, z))
-    centres = materialize(points.groupBy(key).agg(lat.alias("centre_lat"), lon.alias("centre_lon")))
+    centres = points.groupBy(key).agg(lat.alias("centre_lat"), lon.alias("centre_lon"))
 
     # The narrowest arc is what the widest gap between two neighbouring longitudes leaves over.
     ordered = with_preceding_max(points, [key], ["lon", "lat"], F.col("lon"), "previous_lon")
     inner_gap = F.max(F.col("lon") - F.col("previous_lon"))
     return (
-        balanced_join(ordered, centres, [key])
+        Lookup(centres, [key])
+        .join(ordered)
         .groupBy(key, "centre_lat", "centre_lon")
         .agg(
             F.count("*").alias("points"),
@@ -76,15 +77,16 @@ def geometric_medians(
     """
     points = points.where(valid_position() & F.col(key).isNotNull()).select(key, "lat", "lon")
     lat, lon = direction(*(F.sum(axis) for axis in unit_vector()))
-    guesses = materialize(points.groupBy(key).agg(lat.alias("guess_lat"), lon.alias("guess_lon")))
+    guesses = points.groupBy(key).agg(lat.alias("guess_lat"), lon.alias("guess_lon"))
     proven = F.col("total_km") <= F.col("least_km") * (1 + tolerance) + F.col("points") * slack_km
     finished = []
     for _ in range(_MAX_MEDIAN_PASSES):
-        summaries = _summarise_around_guess(balanced_join(points, guesses, [key]), key)
-        medians = materialize(_solve_medians(summaries, key, tolerance / 4, slack_km / 4))
+        summaries = _summarise_around_guess(Lookup(guesses, [key]).join(points), key)
+        medians = _solve_medians(summaries, key, tolerance / 4, slack_km / 4)
         distance = haversine_km("guess_lat", "guess_lon", "lat", "lon")
         totals = materialize(
-            balanced_join(points, medians, [key])
+            Lookup(medians, [key])
+            .join(points)
             .groupBy(medians.columns)
             .agg(F.count("*").alias("points"), F.sum(distance).alias("total_km"))
         )

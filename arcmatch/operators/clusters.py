@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcmatch.operators.graphs import connected_components
-from arcmatch.operators.neighborhood import aggregate_within, contributions, count, smallest
-from arcmatch.plans.balance import balanced_join
+from arcmatch.operators.measures import count, smallest
+from arcmatch.operators.neighborhood import aggregate_within, contributions
+from arcmatch.plans.balance import Lookup
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.zones import clique_cell
 
@@ -63,9 +64,9 @@ def two_sided_clusters(
     anchored = materialize(anchored.where("b IS NOT NULL"))
     probes = right.withColumnRenamed(id_column, "a")
     links = contributions(probes, anchored, radius_km, {"n": count()}, by=["b"], cell_radii=_CELL_RADII)
-    components = materialize(connected_components(links))
-    labelled = balanced_join(anchored, components.toDF("b", "cluster_id"), ["b"])
-    return labelled.select(id_column, "cluster_id"), components.toDF(id_column, "cluster_id")
+    clusters = Lookup(connected_components(links).toDF("b", "cluster_id"), ["b"])
+    names = id_column, "cluster_id"
+    return clusters.join(anchored).select(*names), clusters.table.toDF(*names)
 
 
 def spanning_links(

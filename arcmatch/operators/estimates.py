@@ -10,17 +10,10 @@ from pyspark.sql import functions as F
 
 from arcmatch.functions.sphere import check_radii, direction, unit_vector, valid_position
 from arcmatch.operators.joins import distance_join
-from arcmatch.operators.neighborhood import (
-    RING,
-    aggregate_within,
-    contributions,
-    count,
-    count_pairs_by_ring,
-    largest,
-    weighted_total,
-)
+from arcmatch.operators.measures import RING, count, largest, weighted_total
+from arcmatch.operators.neighborhood import aggregate_within, contributions, count_pairs_by_ring
 from arcmatch.operators.points import LEFT_SOURCE, stack_sides, union_points
-from arcmatch.plans.balance import balanced_join, row_hash
+from arcmatch.plans.balance import Lookup, row_hash
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.zones import clique_cell
 from arcmatch.sources.tables import numbered_values
@@ -78,17 +71,14 @@ def distance_quantiles(
     points = points.where(F.col(by).isNotNull())
     pairs = F.sum("partners")
     lots = F.pow(4.0, F.floor(F.log(4.0, F.greatest(pairs / _PAIRS_PER_QUANTILE, F.lit(1.0)))))
-    sizes = materialize(
-        contributions(points, targets, radius_km, {"partners": count()})
-        .groupBy(by)
-        .agg(pairs.alias("pairs"), lots.cast("long").alias("_lots"))
-    )
+    groups = contributions(points, targets, radius_km, {"partners": count()}).groupBy(by)
+    sizes = Lookup(groups.agg(pairs.alias("pairs"), lots.cast("long").alias("_lots")), [by])
     # Lot counts are powers of four, so only a handful are in use.
-    in_use = sizes.agg(F.collect_set("_lots")).first()[0] or [1]
+    in_use = sizes.table.agg(F.collect_set("_lots")).first()[0] or [1]
     targets = targets.withColumn("_lots", F.explode(F.lit(in_use).cast("array<long>")))
     drawn = distance_join(
         _in_lots(targets, F.col("_lots"), 0),
-        _in_lots(balanced_join(points, sizes, [by]), F.col("_lots"), 1),
+        _in_lots(sizes.join(points), F.col("_lots"), 1),
         radius_km,
         on=["_lots", "_lot"],
     )
@@ -146,7 +136,7 @@ def kernel_density(
         .agg(lat.alias("lat"), lon.alias("lon"), F.count("*").alias("mass"))
         .select("lat", "lon", "mass")
     )
-    density = weighted_total("mass", lambda km: F.exp((km / bandwidth_km) ** 2 / -2))
+    density = weighted_total("mass", lambda km: math.e ** ((km / bandwidth_km) ** 2 / -2))
     return aggregate_within(points, masses, bandwidths * bandwidth_km, {"density": density}, key=key)
 
 

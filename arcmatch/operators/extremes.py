@@ -11,7 +11,7 @@ from arcmatch.functions.sphere import check_radius, millimetres
 from arcmatch.operators.nearest import BOUND_KM, RANK, NearestSearch
 from arcmatch.operators.points import merge_positions, prefix_columns
 from arcmatch.plans import zones
-from arcmatch.plans.balance import BalancedJoin, balanced_join
+from arcmatch.plans.balance import BalancedJoin, Lookup
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.ordered import top_per_group
 from arcmatch.plans.zones import PROBE, TARGET
@@ -28,7 +28,7 @@ def closest_pairs(
     Ties are ordered by both positions. Each group is joined only as far as it takes to reach ``n``
     pairs that sorting along a curve has already turned up.
     """
-    search = NearestSearch(1, "right_lat", limit_km=check_radius(max_km))
+    search = NearestSearch(1, "right_lat", [], check_radius(max_km))
     copies = F.least(F.count("*"), F.lit(n)).alias("copies")
 
     def spots(points: DataFrame, side: zones.Side, prefix: str) -> DataFrame:
@@ -38,8 +38,8 @@ def closest_pairs(
     probes, targets = spots(left, PROBE, "left_"), spots(right, TARGET, "right_")
     nth_bound = F.least(F.when(F.count("*") == n, F.max(BOUND_KM)), F.lit(search.limit_km))
     closest = top_per_group(search.with_bound(probes, targets, on), on, [BOUND_KM], n)
-    radii = materialize(closest.groupBy(*on).agg(nth_bound.alias("_radius")))
-    probes, targets = (balanced_join(side, radii, on) for side in (probes, targets))
+    radii = Lookup(closest.groupBy(*on).agg(nth_bound.alias("_radius")), on)
+    probes, targets = radii.join(probes), radii.join(targets)
     keyed = zones.key_by_cell(zones.with_reach(probes, "_radius"), targets, "_radius")
     pairs = BalancedJoin(*keyed, [zones.CELL, *on]).pairs(zones.in_reach())
 
@@ -61,7 +61,8 @@ def most_isolated(points: DataFrame, id_column: str, k: int, n: int) -> DataFram
     points = points.select(id_column, "lat", "lon")
     targets = zones.locate(points, TARGET).select(*TARGET, F.col(id_column).alias("_neighbor"))
     # Every point is its own nearest target, hence k + 1.
-    search = NearestSearch(k + 1, "_neighbor")
+    search = NearestSearch(k + 1, "_neighbor", ["_neighbor"])
+    targets = materialize(search.best_per_spot(targets))
     bounded = search.with_bound(zones.locate(points, PROBE), targets)
     most_first = [millimetres("isolation_km").desc(), F.col(id_column)]
 

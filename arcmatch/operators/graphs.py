@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arcmatch.plans.balance import balanced_join
+from arcmatch.kernels.chunks import in_chunks
+from arcmatch.kernels.graphs import relax_edges, smallest_connected
+from arcmatch.plans.balance import Lookup, balanced_join
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.kernels import in_chunks, relax_edges, smallest_connected
 from arcmatch.plans.limits import TASK_ROWS, task_count
 from arcmatch.plans.ordered import SLICE, in_slices
 
@@ -45,8 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = _contract_in_tasks(edges.coalesce(1), chunk_rows)
     for finer in reversed(levels):
-        merged = materialize(labels.toDF("component", "merged"))
-        labels = balanced_join(finer, merged, ["component"], "left")
+        labels = Lookup(labels.toDF("component", "merged"), ["component"]).join(finer, "left")
         labels = labels.selectExpr("node", "coalesce(merged, component) AS component")
     return labels
 
@@ -64,7 +64,7 @@ def shortest_paths(edges: DataFrame, starts: DataFrame, place: Column) -> DataFr
     edges = materialize(in_slices(edges, [place, "target"]).select(SLICE, "source", "target", "length"))
 
     def relax(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, chunk_rows):
+        for chunk in in_chunks((batch.columns for batch in batches), chunk_rows):
             yield pa.record_batch(list(relax_edges(*chunk)), names=["node", "cost"])
 
     costs = materialize(starts.groupBy("node").agg(F.min("cost").alias("cost")))
@@ -90,7 +90,7 @@ def _contract_in_tasks(edges: DataFrame, chunk_rows: int) -> DataFrame:
     """One row per ``node`` and chunk of edges that has it: the smallest it reaches there, ``root``."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for a, b in in_chunks(batches, chunk_rows):
+        for a, b in in_chunks((batch.columns for batch in batches), chunk_rows):
             yield pa.record_batch(list(smallest_connected(a, b)), names=["node", "root"])
 
     return edges.selectExpr("bigint(a)", "bigint(b)").mapInArrow(contract, "node BIGINT, root BIGINT")

@@ -13,9 +13,18 @@ from pyspark.sql import functions as F
 
 from arcmatch.functions import grid
 from arcmatch.functions.sphere import check_radii, haversine_km, valid_position
-from arcmatch.operators.joins import distance_join, within_radius
-from arcmatch.operators.points import prefix_shared_columns
-from arcmatch.plans.balance import BalancedJoin, balanced_join
+from arcmatch.operators.joins import distance_join
+from arcmatch.operators.points import LEFT_SOURCE, prefix_shared_columns, stack_sides
+from arcmatch.plans.balance import BalancedJoin, Lookup, spread
+
+_SHAPE = ("cells_per_degree", "ring")
+_HELPERS = ("_tile", "_y", "_x", "_other_y", "_other_x")
+_AROUND = grid.cells_around_sql("cells_per_degree")
+
+# How many cells apart the two rows of a pair are, on the axis where they differ more.
+_SIDEWAYS = f"least(abs(_x - _other_x), {_AROUND} - abs(_x - _other_x))"
+_GAP = f"greatest(abs(_y - _other_y), {_SIDEWAYS})"
+_IN_RING = f"{_GAP} <= ring"
 
 
 def assign_cells(points: DataFrame, cells_per_degree: float) -> DataFrame:
@@ -59,7 +68,8 @@ def choose_grids(
         return F.struct(F.lit(ladder).alias("ladder"), rung.alias("rung"))
 
     return (
-        extents.withColumn("radius_km", F.explode(F.lit(check_radii(radii_km))))
+        spread(extents)
+        .withColumn("radius_km", F.explode(F.lit(check_radii(radii_km))))
         .select("*", F.inline(F.array(*map(choice, ladders))))
         .select(*extents.columns, "ladder", "radius_km", "rung.*")
     )
@@ -77,8 +87,8 @@ def candidate_pairs(
     """Every pair of points in neighbouring cells, once, whatever their distance."""
     grid.check_grid(cells_per_degree, ring)
     shape = {"cells_per_degree": F.lit(float(cells_per_degree)), "ring": F.lit(ring)}
-    left, right = (side.where(valid_position()).withColumns(shape) for side in (left, right))
-    return _join_neighbors(_in_cells(left), _in_cells(right), on, prefixes).drop("_gap", *shape)
+    sides = (_in_cells(side.where(valid_position()).withColumns(shape)) for side in (left, right))
+    return _tile_join(*sides, on, prefixes).pairs(F.expr(_IN_RING)).drop(*_HELPERS, *_SHAPE)
 
 
 def grid_distance_join(
@@ -89,20 +99,15 @@ def grid_distance_join(
     A group without a grid is not compared pair by pair, but joined on latitude zones. The pairs
     carry their group's ``cells_per_degree`` and ``ring``.
     """
-    shape = ["cells_per_degree", "ring"]
-    left, right = (
-        balanced_join(side.where(valid_position()), grids.select(*on, *shape), on)
-        for side in (left, right)
-    )
-    has_grid = F.col("ring").isNotNull()
-    celled = (_in_cells(side.where(has_grid)) for side in (left, right))
-    candidates = _join_neighbors(*celled, on).drop("_gap")
+    shapes = Lookup(grids.select(*on, *_SHAPE), on)
+    left, right = (shapes.join(side.where(valid_position())) for side in (left, right))
+    celled = (_in_cells(side.where("ring IS NOT NULL")) for side in (left, right))
     distance = haversine_km("left_lat", "left_lon", "right_lat", "right_lon")
+    matches = _tile_join(*celled, on).pairs(F.expr(_IN_RING) & (distance <= radius_km))
     gridless = distance_join(
-        left.where(~has_grid), right.where(~has_grid).drop(*shape), radius_km, on=on
+        left.where("ring IS NULL"), right.where("ring IS NULL").drop(*_SHAPE), radius_km, on=on
     )
-    matches = within_radius(candidates.withColumn("distance_km", distance), radius_km)
-    return matches.unionByName(gridless)
+    return matches.withColumn("distance_km", distance).drop(*_HELPERS).unionByName(gridless)
 
 
 def count_candidates(
@@ -115,30 +120,28 @@ def count_candidates(
     which ``grids`` needs the ``left_count`` and ``right_count`` of `joint_extent`.
     """
     resolution = [*on, "cells_per_degree"]
-    shapes = (
-        grids.where(F.col("ring").isNotNull())
-        .groupBy(resolution)
-        .agg(F.max("ring").alias("ring"))
+    widest = grids.where("ring IS NOT NULL").groupBy(resolution).agg(F.max("ring").alias("ring"))
+    points = stack_sides(*(side.select(*on, "lat", "lon") for side in (left, right)))
+    cells = (
+        _in_cells(Lookup(widest, on).join(points.where(valid_position())))
+        .groupBy(*resolution, "ring", "_y", "_x", "source")
+        .agg(F.count("*").alias("points"))
     )
-
-    def cell_counts(points: DataFrame) -> DataFrame:
-        points = points.where(valid_position()).select(*on, "lat", "lon")
-        cells = _in_cells(balanced_join(points, shapes, on))
-        return cells.groupBy(*resolution, "ring", "_y", "_x").agg(F.count("*").alias("points"))
-
+    is_left = F.col("source") == LEFT_SOURCE
+    # A tile has a bounded number of cells however the points crowd, so no key needs cutting.
+    tiles = _tile_join(cells.where(is_left), cells.where(~is_left), resolution)
     by_gap = (
-        _join_neighbors(cell_counts(left), cell_counts(right), resolution)
-        .groupBy(*resolution, "_gap")
-        .agg(F.sum(F.col("left_points") * F.col("right_points")).alias("pairs"))
+        tiles.left.join(tiles.right.hint("merge"), tiles.keys)
+        .where(_IN_RING)
+        .groupBy(*resolution, F.expr(f"{_GAP} AS gap"))
+        .agg(F.expr("sum(left_points * right_points) AS pairs"))
         .groupBy(resolution)
-        .agg(F.collect_list(F.struct("_gap", "pairs")).alias("by_gap"))
-    )
-    in_ring = F.filter("by_gap", lambda entry: entry["_gap"] <= F.col("ring"))
-    counted = F.aggregate(in_ring, F.lit(0).cast("long"), lambda n, entry: n + entry["pairs"])
-    candidates = F.when(F.col("ring").isNull(), F.col("left_count") * F.col("right_count"))
-    return grids.join(by_gap, resolution, "left").select(
-        *grids.columns, F.coalesce(candidates, counted, F.lit(0)).alias("candidates")
+        .agg(F.expr("collect_list(struct(gap, pairs)) AS by_gap"))
     )
+    counted = "aggregate(by_gap, 0L, (n, entry) -> n + if(entry.gap <= ring, entry.pairs, 0))"
+    candidates = f"if(ring IS NULL, left_count * right_count, coalesce({counted}, 0))"
+    joined = grids.join(by_gap, resolution, "left")
+    return joined.select(*grids.columns, F.expr(candidates).alias("candidates"))
 
 
 def _in_cells(points: DataFrame) -> DataFrame:
@@ -147,35 +150,40 @@ def _in_cells(points: DataFrame) -> DataFrame:
     return points.withColumns(cell)
 
 
-def _join_neighbors(
+def _tile_join(
     left: DataFrame,
     right: DataFrame,
     on: Sequence[str],
     prefixes: tuple[str, str] = ("left_", "right_"),
-) -> DataFrame:
-    """Pair rows whose cells are a ``_gap`` of at most their ``ring`` apart.
+) -> BalancedJoin:
+    """An equi-join that holds, once, all rows whose cells are within their ``ring`` of each other.
 
     Rows that are equal in ``on`` must share a grid. Copying a row to each cell of its ring would
-    make up to 361 copies. Instead the key is a tile twice as wide as the whole ring, of which a ring
-    touches about two.
+    make up to 361 copies. Instead the key is a tile twice as wide as the whole ring, of which a
+    ring touches about two.
     """
-    around, width = grid.cells_around_sql("cells_per_degree"), "(4 * ring + 2)"
-    tiles_around = f"greatest({around} DIV {width}, 1)"
-    tile_y = f"coalesce(floor(({{}}) / {width}), 0)".format
-    tile_x = f"coalesce(floor(({{}}) * {tiles_around} / {around}), 0)".format
+    width = "(4 * ring + 2)"
+    tiles = f"greatest({_AROUND} DIV {width}, 1)"
+
+    def row(y: str) -> str:
+        return f"floor(({y}) / {width})"
+
+    def column(x: str) -> str:
+        return f"floor(({x}) * {tiles} / {_AROUND})"
+
+    def tile(row: str, column: str) -> str:
+        return f"coalesce({row} * {tiles} + pmod({column}, {tiles}), 0) AS _tile"
 
-    left = left.selectExpr("*", f"{tile_y('_y')} * {tiles_around} + {tile_x('_x')} AS _tile")
-    east = f"least({tile_x('_x + ring')}, {tile_x('_x - ring')} + {tiles_around} - 1)"
+    west = column("_x - ring")
+    east = f"least({column('_x + ring')}, {west} + {tiles} - 1)"
+    rows = f"explode(sequence({row('_y - ring')}, {row('_y + ring')})) AS _row"
+    left = left.selectExpr("*", tile(row("_y"), column("_x")))
     right = (
-        right.selectExpr("*", f"explode(sequence({tile_y('_y - ring')}, {tile_y('_y + ring')})) AS _row")
-        .selectExpr("*", f"explode(sequence({tile_x('_x - ring')}, {east})) AS _column")
-        .selectExpr("*", f"_row * {tiles_around} + pmod(_column, {tiles_around}) AS _tile")
-        .drop("_row", "_column", *({"cells_per_degree", "ring"} - set(on)))
+        right.selectExpr("*", rows)
+        .selectExpr("*", f"explode(sequence({west}, {east})) AS _column")
+        .selectExpr("*", tile("_row", "_column"))
+        .drop("_row", "_column", *(name for name in _SHAPE if name not in on))
         .withColumnsRenamed({"_y": "_other_y", "_x": "_other_x"})
     )
     keys = ["_tile", *on]
-    sideways = f"least(abs(_x - _other_x), {around} - abs(_x - _other_x))"
-    gap = f"greatest(abs(_y - _other_y), {sideways})"
-    join = BalancedJoin(*prefix_shared_columns(left, right, prefixes, keys), keys)
-    pairs = join.pairs(F.expr(f"{gap} <= ring")).selectExpr("*", f"{gap} AS _gap")
-    return pairs.drop("_tile", "_y", "_x", "_other_y", "_other_x")
+    return BalancedJoin(*prefix_shared_columns(left, right, prefixes, keys), keys)

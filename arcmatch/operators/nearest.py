@@ -11,10 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arcmatch.functions.names import columns_of, quoted
 from arcmatch.functions.sphere import (
     EARTH_RADIUS_KM,
     HALF_CIRCUMFERENCE_KM,
@@ -25,14 +29,16 @@ from arcmatch.functions.sphere import (
     km_of_chord_sql,
     millimetres,
 )
+from arcmatch.kernels.chunks import in_chunks
+from arcmatch.kernels.tiles import cheapest_within
 from arcmatch.plans import zones
-from arcmatch.plans.balance import BalancedJoin, balanced_join
-from arcmatch.plans.blocks import BLOCK_ROWS, FARTHEST_CHORD, NEAREST_CHORD, Level, Visit, descend
+from arcmatch.plans.balance import Arranged, BalancedJoin, Lookup
+from arcmatch.plans.blocks import BLOCK_ROWS, FARTHEST_CHORD, NEAREST_CHORD, Level, descend, in_tiles
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.crowds import Crowd, answer_probes, arrange_by_probe, group_by_probe
 from arcmatch.plans.limits import task_count
 from arcmatch.plans.ordered import SLICE, in_slices, top_per_group
-from arcmatch.plans.zones import CELL, PAIR_CHORD, PROBE, REACH_CHORD, REACH_KM, TARGET
+from arcmatch.plans.zones import CHORD_SLACK, PAIR_CHORD, PROBE, REACH_CHORD, REACH_KM, TARGET
 
 RANK = "neighbor_rank"
 
@@ -42,6 +48,10 @@ BOUND_KM = "_bound_km"
 # Bounds are widened by this much, so that everything tied after rounding stays within them.
 _TIE_KM = 3e-6
 
+# Probes with a greater bound search the whole globe at once, which saves copying targets for them.
+_FAR_KM = 512
+_FINEST_TIER_KM = 1 / 8
+
 _UNBOUNDED = "double('infinity')"
 
 
@@ -85,11 +95,12 @@ def nearest(
     probes = zones.locate(points, PROBE)
     targets = zones.locate(targets, TARGET).drop("lat", "lon")
     if max_km is None:
-        found = search.within_bound(search.with_bound(probes, targets, on), targets, key, on, how)
+        spots = materialize(search.best_per_spot(targets, on))
+        found = search.within_bound(search.with_bound(probes, spots, on), spots, key, on, how)
     else:
         join = zones.cell_join(probes, targets, max_km, on)
-        found = answer_probes(join, lambda part: search.in_cells(part, key, how), search.in_crowd, how)
-    return found.select(*points.columns, *search.answer)
+        found = answer_probes(join, partial(search.in_cells, key=key, how=how), search.in_crowd, how)
+    return found.select(*columns_of(points), *search.answer)
 
 
 def distance_to_each_kind(
@@ -99,19 +110,21 @@ def distance_to_each_kind(
 
     A point without any such target gets one row of nulls.
     """
-    search = NearestSearch(1, kind, limit_km=check_radius(max_km))
+    search = NearestSearch(1, kind, [kind], check_radius(max_km))
 
     def ordinary(join: BalancedJoin) -> DataFrame:
         sides = arrange_by_probe(join, key)
         closest = F.expr(f"min({PAIR_CHORD}) AS _chord")
         grouped = group_by_probe(sides.join("left", zones.in_reach()), sides, [*key, kind], [closest])
         distance = F.expr(f"if(_chord IS NULL, NULL, {km_of_chord_sql('_chord')}) AS distance_km")
-        return grouped.select(*points.columns, kind, distance)
+        return grouped.select(*columns_of(points), kind, distance)
 
     def crowded(crowd: Crowd) -> DataFrame:
-        kinds = materialize(crowd.targets.select(*crowd.keys, kind).distinct())
-        sites = balanced_join(crowd.sites, kinds, crowd.keys)
-        return search.in_crowd(crowd._replace(sites=sites, keys=[*crowd.keys, kind]), kind)
+        kinds = crowd.targets.select(*crowd.keys, kind).distinct()
+        wishes = Lookup(kinds, crowd.keys).join(crowd.sites)
+        wishes = materialize(wishes.withColumn("_wish", F.monotonically_increasing_id()))
+        found = search.in_crowd(Crowd(wishes, crowd.targets, [*crowd.keys, kind], "_wish"))
+        return found.join(wishes.select("_wish", crowd.site).hint("merge"), "_wish")
 
     targets = zones.locate(targets.dropna(subset=[kind]), TARGET).select(*TARGET, kind)
     join = zones.cell_join(zones.locate(points, PROBE), targets, max_km)
@@ -124,38 +137,46 @@ class NearestSearch:
 
     k: int
     target_id: str
-    payload: Sequence[str] = ()
+    payload: Sequence[str]
     limit_km: float = HALF_CIRCUMFERENCE_KM
     penalty_km: str | None = None
 
     @property
     def answer(self) -> list[str]:
-        return [*self.payload, "distance_km", RANK]
+        return [*map(quoted, self.payload), "distance_km", RANK]
 
     def in_cells(self, join: BalancedJoin, key: Sequence[str], how: str) -> DataFrame:
-        """Rank the targets of each probe's cell, after bounding the probes that have no bound yet.
+        """Bound each probe by the targets of its cell, and rank those within the bound.
 
         Targets fall into ``k`` lots by hash. The best of each lot make ``k`` different targets, so
         the worst of them is a bound, and it lets about ``k * ln(k)`` candidates through.
         """
         sides = arrange_by_probe(join, key)
-        sides = sides._replace(right=self._best_per_spot(sides.right.repartition(*sides.keys), sides.keys))
-        # Without a penalty the chord ranks like the distance, never exceeds it, and is cheaper.
-        cost = self._cost(PAIR_CHORD) if self.penalty_km else f"{PAIR_CHORD} * {EARTH_RADIUS_KM}D"
-        if BOUND_KM not in sides.left.columns:
-            bound = F.expr(f"{self._worst_of_lots(cost)} + {_TIE_KM} AS {BOUND_KM}")
-            bounded = group_by_probe(sides.join(how, zones.in_reach()), sides, key, [bound])
-            sides = sides._replace(left=bounded)
-        candidates = sides.join(how, zones.in_reach() & F.expr(f"{cost} <= {BOUND_KM}"))
-        return self._rank(candidates, [*sides.keys, *key]).select(*join.left.columns, *self.answer)
-
-    def in_crowd(self, crowd: Crowd, *columns: str) -> DataFrame:
-        """Search each crowded cell as a world of its own, on the finer grids that its density asks."""
-        spots = materialize(self._best_per_spot(crowd.targets, crowd.keys))
-        sites, spots = (side.withColumnRenamed(CELL, "_world") for side in (crowd.sites, spots))
-        on = ["_world" if name == CELL else name for name in crowd.keys]
-        found = self.within_bound(self.with_bound(sites, spots, on), spots, [crowd.site], on, "inner")
-        return found.select(crowd.site, *columns, *self.answer)
+        # Both passes, and the choice per spot, work on this one shuffle of the targets.
+        sides = sides._replace(right=sides.right.repartition(*sides.keys))
+        bound = F.expr(f"{self._worst_of_lots(self._quick_cost)} + {_TIE_KM} AS {BOUND_KM}")
+        bounded = group_by_probe(sides.join(how, zones.in_reach()), sides, key, [bound])
+        spots = self.best_per_spot(sides.right, sides.keys)
+        ranked = self._rank_within_bound(sides._replace(left=bounded, right=spots), key, how)
+        return ranked.select(*columns_of(join.left), *self.answer)
+
+    def in_crowd(self, crowd: Crowd) -> DataFrame:
+        """Narrow each site's search to a few blocks, take the best of each, and rank those."""
+        penalty = self.penalty_km or "0D"
+        kth = f"least({self._worst_of_lots(penalty)}, max({penalty})) AS _kth_penalty"
+        penalties = [F.expr(f"min({penalty}) AS _least_penalty"), F.expr(kth)]
+        spots = materialize(self.best_per_spot(crowd.targets, crowd.keys))
+        join = BalancedJoin(crowd.sites, spots, crowd.keys)
+        tiles = descend(join, partial(self._open_blocks, site=crowd.site), penalties)
+        sites = crowd.sites.select(crowd.site, *PROBE, REACH_KM, REACH_CHORD).hint("merge")
+        candidates = self._in_tiles(tiles, crowd.site).join(sites, crowd.site).where(zones.in_reach())
+        return self._rank(candidates, [crowd.site]).select(crowd.site, *self.answer)
+
+    def best_per_spot(self, targets: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """Of the targets on one spot only the first ``k`` can be chosen, though all would tie."""
+        order = [millimetres(self.penalty_km or "0D"), self.target_id]
+        spot = [*on, TARGET.lat, TARGET.lon]
+        return top_per_group(targets, spot, order, self.k, "_place").drop("_place")
 
     def with_bound(self, probes: DataFrame, targets: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """Add `BOUND_KM`, from the ``k`` targets before and after each probe on the curve.
@@ -185,11 +206,11 @@ class NearestSearch:
         kth = f"sort_array(array({', '.join(map(bound_from, beside))}))[{self.k - 1}]"
         tasks = task_count(probes.sparkSession)
         return materialize(
-            in_slices(mixed, [*on, "_curve", F.xxhash64(*probes.columns)], 4 * tasks)
+            in_slices(mixed, [*on, "_curve", F.xxhash64(*columns_of(probes))], 4 * tasks)
             .repartition(tasks, SLICE, *on)
             .withColumns(beside)
             .where("_beside IS NULL")
-            .select(*probes.columns, F.expr(f"{kth} AS {BOUND_KM}"))
+            .select(*columns_of(probes), F.expr(f"{kth} AS {BOUND_KM}"))
         )
 
     def within_bound(
@@ -201,24 +222,29 @@ class NearestSearch:
         how: str = "inner",
     ) -> DataFrame:
         """Rank the targets within each probe's bound."""
-        reaching = zones.with_reach(bounded, f"least({BOUND_KM}, {double_sql(self.limit_km)})")
-        join = zones.cell_join(reaching, targets, REACH_KM, on, finest_tier_km=1 / 8)
-        return answer_probes(join, lambda part: self.in_cells(part, key, how), self._by_blocks, how)
 
-    def _by_blocks(self, crowd: Crowd) -> DataFrame:
-        """For probes whose bound still takes in a crowd, as when it is the nearest thing far and wide."""
-        spots = materialize(self._best_per_spot(crowd.targets, crowd.keys))
-        penalty = self.penalty_km or "0D"
-        kth_penalty = f"least({self._worst_of_lots(penalty)}, max({penalty}))"
-        penalties = F.expr(f"min({penalty}) AS _least_penalty"), F.expr(f"{kth_penalty} AS _kth_penalty")
-        pairs = descend(
-            BalancedJoin(crowd.sites, spots, crowd.keys),
-            lambda level: self._visit(level, crowd.site),
-            penalties,
-        )
-        return self._rank(pairs, [crowd.site]).select(crowd.site, *self.answer)
+        def ordinary(join: BalancedJoin) -> DataFrame:
+            ranked = self._rank_within_bound(arrange_by_probe(join, key), key, how)
+            return ranked.select(*columns_of(join.left), *self.answer)
+
+        reach = f"least(if({BOUND_KM} < {_FAR_KM}, {BOUND_KM}, NULL), {double_sql(self.limit_km)})"
+        probes = zones.with_reach(bounded, reach)
+        join = zones.cell_join(probes, targets, REACH_KM, on, finest_tier_km=_FINEST_TIER_KM)
+        return answer_probes(join, ordinary, self.in_crowd, how)
 
-    def _visit(self, level: Level, site: str) -> Visit:
+    def _in_tiles(self, join: BalancedJoin, site: str) -> DataFrame:
+        k, penalty_km, columns = self.k, self.penalty_km, [*TARGET, *self.payload]
+
+        def work(probes, reach, targets, table: pa.RecordBatch) -> Iterator[list]:
+            km = table[penalty_km].to_numpy() if penalty_km else np.zeros(len(table))
+            tie = _TIE_KM / EARTH_RADIUS_KM
+            found = cheapest_within(probes, reach + CHORD_SLACK, targets, km / EARTH_RADIUS_KM, k, tie)
+            for probe, target in in_chunks(found):
+                yield [probe, *table.select(columns).take(target).columns]
+
+        return in_tiles(join, site, work, join.right.select(*map(quoted, columns)).schema)
+
+    def _open_blocks(self, level: Level, site: str) -> DataFrame:
         """Open only the blocks that could beat the far corner of the best block of ``k`` targets."""
         promise = self._bound_from(FARTHEST_CHORD, "_kth_penalty")
         bounded = (
@@ -231,7 +257,7 @@ class NearestSearch:
         bounded = materialize(zones.with_reach(bounded, f"least({BOUND_KM}, {REACH_KM})"))
         hope = self._cost(NEAREST_CHORD, "_least_penalty")
         could_win = F.expr(f"{NEAREST_CHORD} <= {REACH_CHORD} AND {hope} <= {BOUND_KM}")
-        return Visit(BalancedJoin(bounded, level.blocks, level.keys).pairs(could_win))
+        return BalancedJoin(bounded, level.blocks, level.keys).pairs(could_win)
 
     def _rank(self, candidates: DataFrame, probe: Sequence[str]) -> DataFrame:
         order = [millimetres("distance_km") + millimetres(self.penalty_km or "0D"), self.target_id]
@@ -239,11 +265,14 @@ class NearestSearch:
         ranked = top_per_group(measured, probe, order, self.k, RANK)
         return ranked.withColumn(RANK, F.expr(f"if(distance_km IS NULL, NULL, {RANK})"))
 
-    def _best_per_spot(self, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Of the targets on one spot, only the first ``k`` can ever be chosen."""
-        order = [millimetres(self.penalty_km or "0D"), self.target_id]
-        spot = [*keys, TARGET.lat, TARGET.lon]
-        return top_per_group(targets, spot, order, self.k, "_place").drop("_place")
+    def _rank_within_bound(self, sides: Arranged, key: Sequence[str], how: str) -> DataFrame:
+        candidates = sides.join(how, F.expr(f"{self._quick_cost} <= {BOUND_KM}") & zones.in_reach())
+        return self._rank(candidates, [*sides.keys, *key])
+
+    @property
+    def _quick_cost(self) -> str:
+        """Without a penalty the chord ranks like the distance, never exceeds it, and is cheaper."""
+        return self._cost(PAIR_CHORD) if self.penalty_km else f"{PAIR_CHORD} * {EARTH_RADIUS_KM}D"
 
     def _worst_of_lots(self, value: str) -> str:
         lots = (f"if(pmod(hash({self.target_id}), {self.k}) = {n}, {value}, NULL)" for n in range(self.k))

@@ -6,69 +6,17 @@ position or radius are left out. ``key`` names the columns that tell the points
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arcmatch.functions.sphere import check_radii, chord_of, double_sql, km_of_chord_sql
+from arcmatch.functions.names import columns_of
+from arcmatch.functions.sphere import check_radii, double_sql
+from arcmatch.operators.measures import RING, Aggregation, Measure, count
 from arcmatch.plans import zones
-from arcmatch.plans.balance import BalancedJoin, balanced_join
-from arcmatch.plans.blocks import FARTHEST_CHORD, NEAREST_CHORD, Level, Visit, descend
-from arcmatch.plans.checkpoints import materialize
+from arcmatch.plans.balance import BalancedJoin
 from arcmatch.plans.crowds import Crowd, answer_probes, arrange_by_probe, group_by_probe
-from arcmatch.plans.zones import PAIR_CHORD, PROBE, REACH_CHORD, TARGET
-
-RING = "ring_index"
-
-# Crowds are cut into blocks anyway, so radii below this need no grid of their own.
-_FINEST_TIER_KM = 1.0
-
-
-@dataclass(frozen=True)
-class Measure:
-    """An aggregate that can be merged from parts.
-
-    Attributes:
-        value: What one target contributes.
-        merge: Combines contributions, and likewise the results of combining some.
-        empty: The result where no target is in range.
-        within_km: Only targets this close take part; by default all within the search radius.
-        weight: For sums, the factor of a contribution, given its distance in kilometres.
-    """
-
-    value: Column | str
-    merge: Callable[[str], Column]
-    empty: int | None = None
-    within_km: float | None = None
-    weight: Callable[[Column], Column] | None = None
-
-
-def count(within_km: float | None = None) -> Measure:
-    return Measure(F.expr("1L"), F.sum, 0, within_km)
-
-
-def total(value: Column | str, within_km: float | None = None) -> Measure:
-    return Measure(value, F.sum, 0, within_km)
-
-
-def weighted_total(value: Column | str, weight: Callable[[Column], Column]) -> Measure:
-    """A sum that depends on each distance. In a crowd it visits all pairs of different positions."""
-    return Measure(value, F.sum, 0, weight=weight)
-
-
-def smallest(value: Column | str, within_km: float | None = None) -> Measure:
-    return Measure(value, F.min, None, within_km)
-
-
-def largest(value: Column | str, within_km: float | None = None) -> Measure:
-    return Measure(value, F.max, None, within_km)
-
-
-def at_smallest(value: Column | str, measure: str) -> Measure:
-    """The value of the target that gives the `smallest` measure of the given name."""
-    return Measure(value, lambda name: F.min_by(name, measure))
 
 
 def aggregate_within(
@@ -93,7 +41,7 @@ def aggregate_within(
         sides = arrange_by_probe(join, key)
         pairs = aggregation.evaluate(sides.join(how, zones.in_reach()))
         grouped = group_by_probe(pairs, sides, [*key, *by], aggregation.merged())
-        return grouped.select(*points.columns, *by, *measures)
+        return grouped.select(*columns_of(points), *by, *measures)
 
     join = aggregation.join(points, targets, radius_km, on)
     return aggregation.with_defaults(answer_probes(join, ordinary, aggregation.in_crowd, how))
@@ -107,7 +55,7 @@ def count_by_radius(
     counts = {name: count(within_km=radius) for name, radius in radii.items()}
     rows = ", ".join(f"struct({double_sql(r)} AS radius_km, {n} AS neighbors)" for n, r in radii.items())
     counted = aggregate_within(points, targets, max(radii.values()), counts, key=key)
-    return counted.select(*points.columns, F.expr(f"inline(array({rows}))"))
+    return counted.select(*columns_of(points), F.expr(f"inline(array({rows}))"))
 
 
 def having_neighbor(points: DataFrame, targets: DataFrame, radius_km: float | str) -> DataFrame:
@@ -141,7 +89,7 @@ def contributions(
 
     def ordinary(join: BalancedJoin) -> DataFrame:
         pairs = aggregation.evaluate(join.pairs(zones.in_reach()))
-        return pairs.select(*points.columns, *by, *measures, RING)
+        return pairs.select(*columns_of(points), *by, *measures, RING)
 
     join = aggregation.join(points, targets, radius_km, on, cell_radii)
     return answer_probes(join, ordinary, lambda crowd: aggregation.in_crowd(crowd, RING), "inner")
@@ -166,90 +114,10 @@ def _filter_by_neighbor(
     aggregation = Aggregation({"_neighbors": count()})
 
     def ordinary(join: BalancedJoin) -> DataFrame:
-        return join.arrange().join(how, zones.in_reach()).select(points.columns)
+        return join.arrange().join(how, zones.in_reach()).select(columns_of(points))
 
     def crowded(crowd: Crowd) -> DataFrame:
         reached = aggregation.in_crowd(crowd).hint("merge")
         return crowd.sites.select(crowd.site).join(reached, crowd.site, how)
 
     return answer_probes(aggregation.join(points, targets, radius_km), ordinary, crowded, "inner")
-
-
-@dataclass(frozen=True)
-class Aggregation:
-    """The steps of aggregating measures, per value of ``by`` and ring between ``edges_km``."""
-
-    measures: Mapping[str, Measure]
-    by: Sequence[str] = ()
-    edges_km: Sequence[float] = ()
-
-    def join(
-        self,
-        points: DataFrame,
-        targets: DataFrame,
-        radius_km: float | str,
-        on: Sequence[str] = (),
-        cell_radii: float = zones.CELL_RADII,
-    ) -> BalancedJoin:
-        values = [measure.value for measure in self.measures.values()]
-        targets = zones.locate(targets, TARGET).select(*TARGET, *on, *self.by, *values)
-        targets = targets.toDF(*TARGET, *on, *self.by, *self.measures)
-        probes = zones.locate(points, PROBE)
-        return zones.cell_join(
-            probes, targets, radius_km, on, cell_radii=cell_radii, finest_tier_km=_FINEST_TIER_KM
-        )
-
-    def merged(self) -> list[Column]:
-        return [measure.merge(name).alias(name) for name, measure in self.measures.items()]
-
-    def with_defaults(self, answers: DataFrame) -> DataFrame:
-        defaults = {name: F.coalesce(name, F.lit(m.empty)) for name, m in self.measures.items()}
-        return answers.withColumns(defaults)
-
-    def evaluate(self, pairs: DataFrame) -> DataFrame:
-        """Add `RING`, and turn each measure's column into what it contributes at that distance."""
-        changed = {}
-        for name, measure in self.measures.items():
-            if measure.within_km is not None:
-                edge = double_sql(chord_of(measure.within_km))
-                changed[name] = F.expr(f"if(_chord <= {edge}, `{name}`, NULL)")
-            elif measure.weight is not None:
-                changed[name] = F.col(name) * measure.weight(F.expr(km_of_chord_sql("_chord")))
-        measured = pairs.selectExpr("*", f"{PAIR_CHORD} AS _chord")
-        return measured.withColumns({RING: F.expr(self._ring_of("_chord")), **changed})
-
-    def in_crowd(self, crowd: Crowd, *grouping: str) -> DataFrame:
-        spots = self._condense(crowd.targets, [*crowd.keys, *TARGET])
-        join = BalancedJoin(crowd.sites, materialize(spots), crowd.keys)
-        if any(measure.weight for measure in self.measures.values()):
-            pairs = join.pairs(zones.in_reach())
-        else:
-            member = F.min(F.struct(*TARGET)).alias("_member")
-            pairs = descend(join, self._visit, [member, *([] if self.by else self.merged())])
-        return self._condense(self.evaluate(pairs), [crowd.site, *grouping])
-
-    def _visit(self, level: Level) -> Visit:
-        """A block that lies in one ring counts as a single target, at one of its members' spots."""
-        visits = BalancedJoin(level.probes, level.blocks, level.keys)
-        visits = visits.pairs(F.expr(f"{NEAREST_CHORD} <= {REACH_CHORD}"))
-        # Coming from a generator, the bounds are not copied into every comparison that uses them.
-        bounds = f"inline(array(struct({NEAREST_CHORD} AS _near, {FARTHEST_CHORD} AS _far)))"
-        visits = visits.selectExpr("*", bounds)
-        whole = f"(_far < {REACH_CHORD} AND {self._ring_of('_near')} = {self._ring_of('_far')})"
-        settled = visits.where(whole).select("*", "_member.*")
-        if self.by:
-            summaries = materialize(self._condense(level.members, level.block_keys))
-            settled = balanced_join(settled, summaries, level.block_keys)
-        return Visit(visits.where(f"NOT {whole}"), settled)
-
-    def _condense(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return rows.groupBy(*keys, *self.by).agg(*self.merged())
-
-    def _ring_of(self, chord: str, first: int = 0, last: int | None = None) -> str:
-        """How many of the edges are below ``chord``, as a binary search."""
-        last = len(self.edges_km) if last is None else last
-        if first == last:
-            return str(first)
-        middle = (first + last) // 2
-        inner, outer = self._ring_of(chord, first, middle), self._ring_of(chord, middle + 1, last)
-        return f"if({chord} <= {double_sql(chord_of(self.edges_km[middle]))}, {inner}, {outer})"

@@ -39,7 +39,7 @@ def as_points(
 
 def tag_source(df: DataFrame, label: str) -> DataFrame:
     """Put a constant column ``source`` in front."""
-    return df.select(F.lit(label).alias("source"), *df.drop("source").columns)
+    return df.drop("source").select(F.lit(label).alias("source"), "*")
 
 
 def union_points(*tables: DataFrame) -> DataFrame:

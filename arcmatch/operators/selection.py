@@ -15,19 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arcmatch.functions.sphere import check_radius, chord_of, valid_position
+from arcmatch.kernels.tiles import surely_kept
 from arcmatch.operators.grid import assign_cells
 from arcmatch.operators.joins import distance_join
-from arcmatch.operators.neighborhood import (
-    aggregate_within,
-    at_smallest,
-    count,
-    lacking_neighbor,
-    smallest,
-)
+from arcmatch.operators.measures import at_smallest, count, smallest
+from arcmatch.operators.neighborhood import aggregate_within, having_neighbor, lacking_neighbor
 from arcmatch.operators.points import union_points
 from arcmatch.plans import zones
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.kernels import surely_kept
 from arcmatch.plans.limits import CROWDED_ROWS, task_count
 from arcmatch.plans.ordered import top_per_group, with_sort_key
 from arcmatch.plans.zones import CELL, TARGET
@@ -71,7 +66,7 @@ def greedy_cover(
     best_first = [F.desc("gain"), F.col(id_column)]
     contenders = sites.where(valid_position()).select(id_column, "lat", "lon")
     uncovered = demand.where(valid_position()).select("lat", "lon")
-    chosen = None
+    chosen, narrowed = None, False
     for _ in range(picks):
         gains = aggregate_within(contenders, uncovered, radius_km, {"gain": count()}, key=[id_column])
         gains = materialize(gains.where(F.col("gain") > 0))
@@ -84,7 +79,10 @@ def greedy_cover(
         contenders = gains.join(F.broadcast(winners), id_column, "left_anti").drop("gain")
         if contenders.isEmpty():
             break
-        uncovered = materialize(lacking_neighbor(uncovered, winners, radius_km))
+        uncovered = lacking_neighbor(uncovered, winners, radius_km)
+        if found == picks and not narrowed:
+            uncovered, narrowed = having_neighbor(uncovered, contenders, radius_km), True
+        uncovered = materialize(uncovered)
 
     in_turn = Window.orderBy(best_first)
     return chosen.select(
@@ -122,7 +120,7 @@ def _keep_within_tiles(undecided: DataFrame, radius_km: float, tile_km: float) -
 
     def decide(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("priority")
-        vectors = np.column_stack([tile[axis].to_numpy() for axis in axes])
+        vectors = np.array([tile[axis].to_numpy() for axis in axes])
         return tile.select(columns).filter(surely_kept(vectors, tile["at_home"].to_numpy(), chord))
 
     copies = zones.copy_to_cells(zones.locate(undecided, TARGET), radius_km, tile_km)

@@ -8,7 +8,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arcmatch.operators.neighborhood import Aggregation, Measure
+from arcmatch.functions.names import columns_of
+from arcmatch.operators.measures import Aggregation, Measure
 from arcmatch.operators.points import union_points
 from arcmatch.plans import zones
 from arcmatch.plans.balance import BalancedJoin
@@ -36,7 +37,7 @@ def with_validity(versions: DataFrame, key: str, changed_at: str, change_id: str
         versions.withColumns(newest_first), [key], list(newest_first), F.col("_age"), "_next_age"
     )
     return ended.select(
-        *versions.columns,
+        *columns_of(versions),
         valid_from.alias("valid_from"),
         F.coalesce(-F.col("_next_age"), F.lit(_END)).alias("valid_until"),
     ).where("valid_from < valid_until")
@@ -59,7 +60,7 @@ def aggregate_as_of(
         sides = arrange_by_probe(join, key)
         pairs = aggregation.evaluate(sides.join("left", F.expr(_VALID_THEN) & zones.in_reach()))
         grouped = group_by_probe(pairs, sides, key, aggregation.merged())
-        return grouped.select(*events.columns, *measures)
+        return grouped.select(*columns_of(events), *measures)
 
     def crowded(crowd: Crowd) -> DataFrame:
         return _by_periods(crowd, aggregation).groupBy(crowd.site).agg(*aggregation.merged())

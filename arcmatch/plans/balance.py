@@ -15,10 +15,12 @@ from functools import cached_property
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from arcmatch.functions.names import columns_of, quoted
+from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.limits import BROADCAST_BYTES, CROWDED_ROWS, TASK_PAIRS, TASK_ROWS, task_count
 
 _PIECE = "_piece"
@@ -59,7 +61,7 @@ class Arranged(NamedTuple):
         # Spark's size estimates ignore exploded rows, so it is never left to choose a broadcast.
         theirs = {key: f"_right_key_{index}" for index, key in enumerate(self.keys)}
         right = self.right.withColumnsRenamed(theirs).hint(self.strategy)
-        equal = F.expr(" AND ".join(f"`{key}` = {other}" for key, other in theirs.items()))
+        equal = F.expr(" AND ".join(f"{quoted(key)} = {other}" for key, other in theirs.items()))
         on = equal if condition is None else equal & condition
         return self.left.join(right, on, how).drop(*theirs.values())
 
@@ -92,8 +94,13 @@ class BalancedJoin:
         """
         if self.broadcasts:
             return Arranged(self.left, self.right, self.keys, "broadcast")
+        return self.shuffled(cut_right, TASK_PAIRS.of(self._spark))
+
+    def shuffled(self, cut_right: bool, task_pairs: int) -> Arranged:
+        """Both sides for a shuffle, with every key cut until its pieces fit a task."""
+        task_size = task_pairs, TASK_ROWS.of(self._spark)
         listed = self.left_profile.commonest.keys() | self.right_profile.commonest.keys()
-        cuts = [self._cut(key_hash, cut_right) for key_hash in listed]
+        cuts = [self._cut(key_hash, cut_right, *task_size) for key_hash in listed]
         cuts = [cut for cut in cuts if cut["_left_cuts"] * cut["_right_cuts"] > 1]
         if not cuts:
             return Arranged(self.left, self.right, self.keys, "merge")
@@ -112,7 +119,7 @@ class BalancedJoin:
     @cached_property
     def _key_hash(self) -> str:
         common = self.left.select(self.keys).union(self.right.select(self.keys)).dtypes
-        return f"xxhash64({', '.join(f'CAST(`{name}` AS {kind})' for name, kind in common)})"
+        return f"xxhash64({', '.join(f'CAST({quoted(name)} AS {kind})' for name, kind in common)})"
 
     def _profile(self, side: DataFrame) -> KeyProfile:
         rate = min(1.0, _SAMPLED_ROWS_PER_CROWD / CROWDED_ROWS.of(self._spark))
@@ -130,20 +137,15 @@ class BalancedJoin:
         unlisted_rows = found[-1].rows if len(commonest) == self._max_pieces else 1 / rate
         return KeyProfile(found[0].bytes if found else 0, commonest, unlisted_rows)
 
-    def _cut(self, key_hash: int, cut_right: bool) -> dict[str, int]:
+    def _cut(self, key_hash: int, cut_right: bool, task_pairs: int, task_rows: int) -> dict:
         """Pieces per side for one key, in the proportion that copies the fewest rows."""
         left_rows, right_rows = self.left_profile.rows(key_hash), self.right_profile.rows(key_hash)
-        task_pairs, task_rows = self._task_size
         tasks = max(left_rows * right_rows / task_pairs, (left_rows + right_rows) / task_rows)
         pieces = min(math.ceil(tasks), self._max_pieces)
         even = round(math.sqrt(pieces * right_rows / left_rows))
         right = min(max(even, 1), pieces) if cut_right else 1
         return {"_key_hash": key_hash, "_left_cuts": math.ceil(pieces / right), "_right_cuts": right}
 
-    @cached_property
-    def _task_size(self) -> tuple[int, int]:
-        return TASK_PAIRS.of(self._spark), TASK_ROWS.of(self._spark)
-
     def _into_pieces(self, side: DataFrame, cuts: DataFrame, own: str, other: str) -> DataFrame:
         """Send each row to one cut of its own side, and copy it to every cut of the other."""
         lot = F.xxhash64(row_hash(side), F.spark_partition_id())
@@ -151,7 +153,7 @@ class BalancedJoin:
             side.join(cuts, F.expr(f"{self._key_hash} = _key_hash"), "left")
             .withColumn(f"_{own}_cut", F.coalesce(F.pmod(lot, f"_{own}_cuts"), F.lit(0)))
             .selectExpr("*", f"explode(sequence(0, coalesce(_{other}_cuts, 1) - 1)) AS _{other}_cut")
-            .select(*side.columns, F.expr(f"_left_cut * {self._max_pieces} + _right_cut AS {_PIECE}"))
+            .select(*columns_of(side), F.expr(f"_left_cut * {self._max_pieces} + _right_cut AS {_PIECE}"))
         )
 
 
@@ -162,6 +164,25 @@ def balanced_join(
     return BalancedJoin(left, right, keys).arrange(how == "inner").join(how).drop(_PIECE)
 
 
+class Lookup:
+    """A derived table that is computed once and then joined to others, such as totals per group.
+
+    It is measured while it is stored, so telling whether it may be broadcast costs nothing.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        size = Observation()
+        self.table = materialize(table.observe(size, F.expr(f"sum({_row_bytes(table)}) AS bytes")))
+        self._is_small = (size.get["bytes"] or 0) <= BROADCAST_BYTES.of(table.sparkSession)
+        self._keys = list(keys)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """`balanced_join` of ``rows`` with the table."""
+        if self._is_small:
+            return Arranged(rows, self.table, self._keys, "broadcast").join(how)
+        return balanced_join(rows, self.table, self._keys, how)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal rows that come from only a few files out to all cores, ahead of costly work per row."""
     spark = df.sparkSession
@@ -173,7 +194,7 @@ def spread(df: DataFrame) -> DataFrame:
 def row_hash(df: DataFrame) -> Column:
     """A hash of a row's content. Unlike a random salt, it is the same when a task is retried."""
     hashable = (name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind)
-    return F.xxhash64(*hashable)
+    return F.xxhash64(*map(quoted, hashable))
 
 
 def is_fixed_width(field: T.StructField) -> bool:
@@ -183,5 +204,5 @@ def is_fixed_width(field: T.StructField) -> bool:
 def _row_bytes(df: DataFrame) -> str:
     """A row's size in memory: a word per column, plus the content of variable-length ones."""
     variable = (field.name for field in df.schema if not is_fixed_width(field))
-    lengths = (f" + coalesce(octet_length(string(`{name}`)), 0)" for name in variable)
+    lengths = (f" + coalesce(octet_length(string({quoted(name)})), 0)" for name in variable)
     return f"{8 * (len(df.columns) + 1)}D{''.join(lengths)}"

@@ -1,25 +1,29 @@
-"""Match probes with the targets of a crowded cell without listing all pairs.
-
-Counts, sums and nearest neighbours do not need every pair. A crowd's targets are cut into blocks
-with known bounding boxes. A probe skips the blocks that cannot matter, takes a ready-made summary
-of those that it sees as a whole, and opens only the rest, which may be cut again. This is the tree
-pruning of Gray and Moore ("N-Body Problems in Statistical Learning", 2000), with joins for levels.
+"""Divide a crowd until its parts fit a task, without bringing every probe to every part.
+
+Counts, sums and nearest neighbours do not need every pair. A crowd that is too large for one task
+is cut into blocks with known bounding boxes. A probe skips the blocks that cannot matter, takes a
+ready-made summary of those that it sees as a whole, and opens only the rest, which may be cut
+again. This is the tree pruning of Gray and Moore ("N-Body Problems in Statistical Learning", 2000),
+with joins for levels. A block that fits a task forms a tile with its visitors, and the same pruning
+goes on inside that task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from arcmatch.plans.balance import BalancedJoin, balanced_join
+from arcmatch.plans.balance import BalancedJoin, Lookup
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.crowds import is_crowded
-from arcmatch.plans.limits import CROWDED_ROWS
-from arcmatch.plans.zones import CHORD_SLACK, PROBE, TARGET, in_reach, length_sql
+from arcmatch.plans.limits import TASK_PAIRS, TASK_ROWS, task_count
+from arcmatch.plans.zones import CHORD_SLACK, PROBE, REACH_CHORD, TARGET, length_sql
 
 BLOCK_ROWS = "_block_rows"
 
@@ -42,6 +46,9 @@ _CUTS_PER_AXIS = 16
 # Every level divides a box's width by `_CUTS_PER_AXIS`, so these go from the globe to micrometres.
 _MAX_LEVELS = 11
 
+# A task handles this many times more pairs as a tile than as rows of a join.
+_TILE_SPEEDUP = 200
+
 
 class Level(NamedTuple):
     """Crowds cut into blocks: probes join ``blocks`` on ``keys``, and members on ``block_keys``."""
@@ -53,43 +60,62 @@ class Level(NamedTuple):
     block_keys: list[str]
 
 
-class Visit(NamedTuple):
-    """The probes with the keys of each block that they open, and their matches with summaries."""
-
-    opened: DataFrame
-    settled: DataFrame | None = None
-
-
 def descend(
     join: BalancedJoin,
-    visit: Callable[[Level], Visit],
+    open_blocks: Callable[[Level], DataFrame],
     block_columns: Sequence[Column] = (),
-) -> DataFrame:
-    """One row per probe and target in its reach, apart from those that ``visit`` deals with.
+) -> BalancedJoin:
+    """Cut the targets until all blocks fit a task, and return the join of probes and open blocks.
 
-    ``block_columns`` are further aggregates of a block's members for ``visit`` to judge it by.
+    ``open_blocks`` returns the probes with the keys of each block that they need to look into, which
+    it judges by the block's box and by ``block_columns``, further aggregates of its members.
     """
-    columns = list(dict.fromkeys(join.left.columns + join.right.columns))
-    found = []
+    task_rows = TASK_ROWS.of(join.left.sparkSession)
     for depth in range(_MAX_LEVELS):
-        if not is_crowded(join):
+        large = (key for key, rows in join.right_profile.commonest.items() if rows > task_rows)
+        if not any(join.left_profile.rows(key) > _CUTS_PER_AXIS for key in large):
             break
         part, keys = f"_part_{depth}", join.keys
-        crowds = _boxes(join.right, keys)
-        crowds = materialize(crowds.where(F.col(BLOCK_ROWS) > CROWDED_ROWS.of(crowds.sparkSession)))
-        targets = balanced_join(join.right, crowds, keys, "left")
-        targets = materialize(targets.select(*join.right.columns, _part_of_box().alias(part)))
-        uncut = targets.where(f"{part} IS NULL").drop(part)
-        found.append(BalancedJoin(join.left, uncut, keys).pairs(in_reach()))
-
-        members = targets.where(f"{part} IS NOT NULL")
+        boxes = _boxes(join.right, keys).where(F.col(BLOCK_ROWS) > task_rows)
+        members = Lookup(boxes, keys).join(join.right, "left")
+        members = materialize(members.select(*join.right.columns, _part_of_box().alias(part)))
         blocks = materialize(_boxes(members, [*keys, part], *block_columns))
-        opened, settled = visit(Level(join.left, blocks, members, keys, [*keys, part]))
-        found += [] if settled is None else [settled]
-        opened = materialize(opened.select(*join.left.columns, part))
-        join = BalancedJoin(opened, members, [*keys, part])
-    found.append(join.pairs(in_reach()))
-    return reduce(DataFrame.union, (rows.select(columns) for rows in found))
+        opened = open_blocks(Level(join.left, blocks, members, keys, [*keys, part]))
+        join = BalancedJoin(materialize(opened.select(*join.left.columns, part)), members, [*keys, part])
+    return join
+
+
+def in_tiles(
+    join: BalancedJoin,
+    site: str,
+    work: Callable[..., Iterator[list]],
+    result: StructType,
+) -> DataFrame:
+    """Run ``work`` on each tile: a bounded number of probes and targets with one join key.
+
+    ``work`` gets the probes' vectors, their reach, the targets' vectors and the targets' table. It
+    yields the indexes of probes followed by the columns of ``result``, and must not refer to this
+    package, apart from its kernels. The rows come back with their probe's ``site`` in front.
+    """
+    spark = join.left.sparkSession
+    sides = join.shuffled(cut_right=True, task_pairs=TASK_PAIRS.of(spark) * _TILE_SPEEDUP)
+    schema = StructType([sides.left.schema[site], *result]).toNullable()
+    arrow_schema, probe_axes, target_axes = to_arrow_schema(schema), PROBE.vector, TARGET.vector
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        probes, targets = tile.filter(tile[site].is_valid()), tile.filter(tile[site].is_null())
+        if not (len(probes) and len(targets)):
+            return
+        sites, reach = probes[site].to_numpy(), probes[REACH_CHORD].to_numpy()
+        here = np.array([probes[axis].to_numpy() for axis in probe_axes])
+        there = np.array([targets[axis].to_numpy() for axis in target_axes])
+        for indexes, *columns in work(here, reach, there, pa.concat_batches(targets.to_batches())):
+            yield pa.record_batch([sites[indexes], *columns], schema=arrow_schema)
+
+    probes = sides.left.select(*sides.keys, site, *probe_axes, REACH_CHORD)
+    both = probes.unionByName(sides.right, allowMissingColumns=True)
+    return both.repartition(4 * task_count(spark), *sides.keys).groupBy(sides.keys).applyInArrow(run, schema)
 
 
 def _boxes(targets: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
@@ -102,7 +128,7 @@ def _boxes(targets: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
 
 
 def _part_of_box() -> Column:
-    """Which cube of its crowd's bounding box a target lies in; null outside a crowd.
+    """Which cube of its crowd's bounding box a target lies in; 0 if its crowd needs no cut.
 
     Cutting the box instead of the cell goes straight to the scale of the crowd, however tight.
     """
@@ -110,4 +136,4 @@ def _part_of_box() -> Column:
     edge = f"((greatest({extents}) + {CHORD_SLACK}) / {_CUTS_PER_AXIS})"
     axes = zip(TARGET.vector, _LOW, strict=True)
     x, y, z = (f"floor(({at} - {low}) / {edge})" for at, low in axes)
-    return F.expr(f"({x} * {_CUTS_PER_AXIS} + {y}) * {_CUTS_PER_AXIS} + {z}")
+    return F.expr(f"coalesce(({x} * {_CUTS_PER_AXIS} + {y}) * {_CUTS_PER_AXIS} + {z}, 0)")

@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arcmatch.plans.balance import Arranged, BalancedJoin, balanced_join, is_fixed_width
+from arcmatch.functions.names import columns_of, quoted
+from arcmatch.plans.balance import Arranged, BalancedJoin, Lookup, is_fixed_width
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.limits import CROWDED_ROWS, TASK_PAIRS, task_count
 from arcmatch.plans.zones import PROBE, REACH_CHORD, REACH_KM
@@ -59,9 +60,8 @@ def answer_probes(
     if not is_crowded(join):
         return ordinary(join)
     keys = join.keys
-    sizes = join.right.groupBy(keys).agg(F.count("*").alias("_crowd"))
-    cells = materialize(sizes.where(F.col("_crowd") > CROWDED_ROWS.of(sizes.sparkSession)))
-    marked = [balanced_join(side, cells, keys, "left") for side in (join.left, join.right)]
+    cells = Lookup(_crowded_cells(join), keys)
+    marked = [cells.join(side, "left") for side in (join.left, join.right)]
     outside = [side.where("_crowd IS NULL").drop("_crowd") for side in marked]
     visitors, targets = (side.where("_crowd IS NOT NULL").drop("_crowd") for side in marked)
     answered = ordinary(BalancedJoin(*outside, keys))
@@ -70,8 +70,8 @@ def answer_probes(
     sites = visitors.select(*question, *PROBE.vector, REACH_CHORD).dropDuplicates(question)
     sites = materialize(sites.withColumn(site, F.monotonically_increasing_id()))
     answers = crowded(Crowd(sites, targets, keys, site))
-    answers = materialize(sites.select(site, *question).join(answers.hint("merge"), site))
-    return answered.union(balanced_join(visitors, answers, question, how).select(answered.columns))
+    answers = Lookup(sites.select(site, *question).join(answers.hint("merge"), site), question)
+    return answered.union(answers.join(visitors, how).select(columns_of(answered)))
 
 
 def arrange_by_probe(join: BalancedJoin, key: Sequence[str]) -> Arranged:
@@ -91,6 +91,19 @@ def group_by_probe(
     turn the hash aggregation into a sort, so they become part of the grouping.
     """
     others = [field for field in sides.left.schema if field.name not in (*sides.keys, *key)]
-    grouping = [*sides.keys, *key, *(field.name for field in others if not is_fixed_width(field))]
-    riders = (F.expr(f"first(`{f.name}`) AS `{f.name}`") for f in others if is_fixed_width(f))
+    grouping = [*sides.keys, *key, *(quoted(f.name) for f in others if not is_fixed_width(f))]
+    riders = (F.expr("first({0}) AS {0}".format(quoted(f.name))) for f in others if is_fixed_width(f))
     return pairs.groupBy(list(dict.fromkeys(grouping))).agg(*riders, *aggregates)
+
+
+def _crowded_cells(join: BalancedJoin) -> DataFrame:
+    """The cells with many targets, unless they have so few probes that scanning them is cheaper."""
+    limit = CROWDED_ROWS.of(join.left.sparkSession)
+    probes = join.left.selectExpr(*join.keys, "true AS is_probe")
+    return (
+        probes.union(join.right.selectExpr(*join.keys, "false"))
+        .groupBy(join.keys)
+        .agg(F.expr("count_if(is_probe) AS _probes"), F.expr("count_if(NOT is_probe) AS _crowd"))
+        .where(f"_crowd > {limit} AND _probes > sqrt({limit})")
+        .drop("_probes")
+    )

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arcmatch.functions.names import columns_of
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.limits import task_count
 
@@ -68,7 +69,7 @@ def with_preceding_max(
     return (
         sliced.withColumn(name, F.max(value).over(earlier([*keys, SLICE], order)))
         .join(F.broadcast(carried), [*keys, SLICE], "left")
-        .select(*df.columns, F.greatest(name, "_carried").alias(name))
+        .select(*columns_of(df), F.greatest(name, "_carried").alias(name))
     )
 
 

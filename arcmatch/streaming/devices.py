@@ -19,7 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from arcmatch.functions.clock import MINUTE_MICROS, micros_between, period_start
 from arcmatch.functions.sphere import check_radius, haversine_km
 from arcmatch.operators.joins import distance_join
-from arcmatch.plans.balance import balanced_join
+from arcmatch.plans.balance import Lookup
 from arcmatch.plans.checkpoints import fresh_folder, materialize
 from arcmatch.plans.ordered import top_per_group, with_previous
 from arcmatch.sources.batches import BatchTable, KeyedTable
@@ -152,7 +152,7 @@ class SearchSessions(_DeviceJob):
             .withColumn("opening", opening)
             .select("device_id", "slot", F.max("opening").over(in_time).alias("start"))
         )
-        return balanced_join(pieces, materialize(slots), ["device_id", "slot"])
+        return Lookup(slots, ["device_id", "slot"]).join(pieces)
 
 
 def stream_geofence_events(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:

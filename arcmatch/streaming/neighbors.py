@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from arcmatch.functions.cleaning import known_price
 from arcmatch.functions.sphere import check_radius, valid_position
 from arcmatch.jobs.hotel_feed import HotelStore
-from arcmatch.operators.neighborhood import aggregate_within, count, having_neighbor, smallest
+from arcmatch.operators.measures import count, smallest
+from arcmatch.operators.neighborhood import aggregate_within, having_neighbor
 from arcmatch.plans.checkpoints import fresh_folder, materialize
 from arcmatch.sources.batches import KeyedTable
 from arcmatch.sources.tables import read_table

@@ -1,64 +1,87 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from arcmatch.plans import limits
+from arcmatch.plans.limits import BROADCAST_BYTES, CROWDED_ROWS, TASK_PAIRS, TASK_ROWS
 from arcmatch.session import build_session
 from tests import world
 
 # Limits that send a few hundred rows down the paths meant for billions.
 STRATEGIES = {
     "broadcast": {},
-    "salted": {limits.BROADCAST_BYTES: 0, limits.TASK_ROWS: 100},
-    "crowded": {limits.BROADCAST_BYTES: 20_000, limits.CROWDED_ROWS: 24, limits.TASK_PAIRS: 100},
+    "salted": {BROADCAST_BYTES: 0, TASK_ROWS: 100},
+    "crowded": {BROADCAST_BYTES: 20_000, CROWDED_ROWS: 24, TASK_PAIRS: 20, TASK_ROWS: 80},
 }
 
 
+def pytest_generate_tests(metafunc):
+    if "any_strategy" in metafunc.fixturenames:
+        metafunc.parametrize("any_strategy", STRATEGIES, indirect=True)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "4g",
-        # The rows are few and the plans many, so optimising compilation would never pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.default.parallelism": "4",
+        "spark.driver.memory": "6g",
         # Results must not depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
-@pytest.fixture(params=STRATEGIES)
+@pytest.fixture
 def any_strategy(request, spark):
     """A session whose limits force each of the join strategies in turn."""
-    session = spark.newSession()
-    for limit, value in STRATEGIES[request.param].items():
-        session.conf.set(limit.key, str(value))
-    return session
+    return _session_for(spark, request.param)
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
-
+def folders(tmp_path_factory):
+    """Data folders by name: two sizes of typical tables, odd ones and empty ones."""
+    root = Path(os.environ["TEST_DATA_DIR"])
+    return {
+        "small": str(root / "sf0.001"),
+        "medium": str(root / "sf0.01"),
+        "odd": world.write(tmp_path_factory.mktemp("odd"), world.odd_world()),
+        "dense": world.write(tmp_path_factory.mktemp("dense"), world.dense_town()),
+        "empty": world.write(tmp_path_factory.mktemp("empty"), {}),
+    }
 
-@pytest.fixture(scope="session")
-def small_tables(data_root):
-    return str(data_root / "sf0.001")
 
+@pytest.fixture(scope="session", autouse=True)
+def start_concurrent_tests(request, spark, tmp_path_factory):
+    """Start the tests marked ``concurrent`` in threads; each reports its outcome in its turn.
 
-@pytest.fixture(scope="session")
-def medium_tables(data_root):
-    return str(data_root / "sf0.01")
+    On a few rows Spark spends its time planning, on one core. Such a test may take parameters,
+    session fixtures, ``any_strategy`` and ``tmp_path``.
+    """
 
+    def argument(item, name):
+        parameters = item.callspec.params if hasattr(item, "callspec") else {}
+        if name in ("spark", "any_strategy"):
+            return _session_for(spark, parameters.get(name, "broadcast"))
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        return parameters[name] if name in parameters else request.getfixturevalue(name)
 
-@pytest.fixture(scope="session")
-def odd_tables(tmp_path_factory):
-    return world.write(tmp_path_factory.mktemp("odd"), world.odd_world())
+    pool = ThreadPoolExecutor(min(os.cpu_count(), 8))
+    for item in request.session.items:
+        if item.get_closest_marker("concurrent"):
+            names = inspect.signature(item.function).parameters
+            item.runtest = pool.submit(item.function, **{n: argument(item, n) for n in names}).result
+    yield
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture(scope="session")
-def empty_tables(tmp_path_factory):
-    return world.write(tmp_path_factory.mktemp("empty"), {})
+def _session_for(spark, strategy):
+    session = spark.newSession()
+    for limit, value in STRATEGIES[strategy].items():
+        session.conf.set(limit.key, str(value))
+    return session

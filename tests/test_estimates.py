@@ -14,28 +14,7 @@ from arcmatch.sources.tables import read_points
 from tests import world
 from tests.support import Point, assert_same_rows, frame, km, near, rows_of, run_sql
 
-
-@pytest.fixture(scope="module")
-def dense_tables(tmp_path_factory):
-    """One town with so many pairs that they are drawn, and a hotel next to a third of them."""
-    rng = random.Random(3)
-
-    def places(kind, count, stacked):
-        positions = [near(rng, (5, 180), 2) for _ in range(count)] + [(5.0, 179.99)] * stacked
-        return [{f"{kind}_id": n, "lat": lat, "lon": lon, "stars": min(n, 1)} for n, (lat, lon) in enumerate(positions)]
-
-    tables = {"restaurants": places("restaurant", 2400, 1200), "hotels": places("hotel", 1300, 1)}
-    return world.write(tmp_path_factory.mktemp("dense"), tables)
-
-
-@pytest.fixture(params=["odd_tables", "dense_tables"])
-def places_dir(request):
-    return request.getfixturevalue(request.param)
-
-
-@pytest.fixture(params=["odd_tables", "small_tables"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+pytestmark = pytest.mark.concurrent
 
 
 def exact(data_dir, statement):
@@ -45,18 +24,22 @@ def exact(data_dir, statement):
 DISTANCES = f"(SELECT hotel_id, stars, {sql.km('r', 'h')} AS km FROM {sql.RESTAURANTS} r, {sql.HOTELS} h)"
 
 
-def test_pair_count_estimates(spark, places_dir):
+@pytest.mark.parametrize("folder", ["odd", "dense"])
+def test_pair_count_estimates(spark, folders, folder):
+    data_dir = folders[folder]
     counting = f"SELECT radius_km, count(*) FILTER (km <= radius_km) FROM {DISTANCES}, {sql.STANDARD_RADII}"
-    truth = dict(exact(places_dir, f"{counting} GROUP BY ALL"))
-    estimates = dict(sorted(rows_of(join_sizes.estimate_pair_counts(spark, places_dir))))
+    truth = dict(exact(data_dir, f"{counting} GROUP BY ALL"))
+    estimates = dict(sorted(rows_of(join_sizes.estimate_pair_counts(spark, data_dir))))
     assert estimates == pytest.approx(truth, rel=0.05)
     assert list(estimates.values()) == sorted(estimates.values())
 
 
-def test_distance_quantiles(spark, places_dir):
-    pairs = run_sql(places_dir, f"FROM {DISTANCES} WHERE km <= 10 AND stars IS NOT NULL ORDER BY km")
+@pytest.mark.parametrize("folder", ["odd", "dense"])
+def test_distance_quantiles(spark, folders, folder):
+    data_dir = folders[folder]
+    pairs = run_sql(data_dir, f"FROM {DISTANCES} WHERE km <= 10 AND stars IS NOT NULL ORDER BY km")
     classes, distances = pairs["stars"].to_numpy(), pairs["km"].to_numpy()
-    found = rows_of(join_sizes.approx_distance_quantiles(spark, places_dir))
+    found = rows_of(join_sizes.approx_distance_quantiles(spark, data_dir))
     assert sorted(row[0] for row in found) == list(np.unique(classes))
     for stars, count, *quantiles in found:
         ascending = distances[classes == stars]
@@ -67,13 +50,17 @@ def test_distance_quantiles(spark, places_dir):
             assert low - 1e-9 <= value <= high + 1e-9
 
 
-def test_dining_density(spark, places_dir):
-    truth = dict(exact(places_dir, f"SELECT hotel_id, sum(exp(-km * km / 50)) FROM {DISTANCES} GROUP BY ALL"))
-    found = dict(rows_of(hotels.approx_dining_density(spark, places_dir)))
+@pytest.mark.parametrize("folder", ["odd", "dense"])
+def test_dining_density(spark, folders, folder):
+    data_dir = folders[folder]
+    truth = dict(exact(data_dir, f"SELECT hotel_id, sum(exp(-km * km / 50)) FROM {DISTANCES} GROUP BY ALL"))
+    found = dict(rows_of(hotels.approx_dining_density(spark, data_dir)))
     assert found == pytest.approx(truth, rel=0.03, abs=0.005)
 
 
-def test_devices_near_hotels(spark, data_dir):
+@pytest.mark.parametrize("folder", ["odd", "small"])
+def test_devices_near_hotels(spark, folders, folder):
+    data_dir = folders[folder]
     truth = exact(
         data_dir,
         f"""SELECT hotel_id, count(DISTINCT device_id) FILTER ({sql.km("h", "s")} <= 1)
@@ -93,13 +80,17 @@ def test_distinct_counts_far_beyond_the_number_of_registers(spark):
     assert dict(rows_of(found)) == pytest.approx(sizes, rel=0.06)
 
 
-def test_suggested_restaurants_are_the_nearest(spark, data_dir):
+@pytest.mark.parametrize("folder", ["odd", "small"])
+def test_suggested_restaurants_are_the_nearest(spark, folders, folder):
+    data_dir = folders[folder]
     every_pair = f"SELECT search_id, restaurant_id, {sql.km('s', 'r')} AS km FROM {sql.SEARCHES} s, {sql.RESTAURANTS} r"
     first = "row_number() OVER (PARTITION BY search_id ORDER BY round(km, 6), restaurant_id) = 1"
     assert_same_rows(searches.approx_nearest_restaurant(spark, data_dir), exact(data_dir, f"{every_pair} QUALIFY {first}"))
 
 
-def test_busiest_cells(spark, data_dir):
+@pytest.mark.parametrize("folder", ["odd", "small"])
+def test_busiest_cells(spark, folders, folder):
+    data_dir = folders[folder]
     cells = f"SELECT {sql.cell(100)}, count(*) AS n FROM {sql.points('searches')} p GROUP BY ALL"
     truth = exact(data_dir, f"FROM ({cells}) QUALIFY n >= 0.01 * sum(n) OVER ()")
     assert truth
@@ -142,13 +133,13 @@ def test_medians_of_hard_groups(spark):
     assert_nearly_optimal(rows_of(geometric_medians(points, "id")), groups)
 
 
-def test_town_medians_leave_strays_out(spark, odd_tables):
-    restaurants = read_points(spark, odd_tables, "restaurants").collect()
+def test_town_medians_leave_strays_out(spark, folders):
+    restaurants = read_points(spark, folders["odd"], "restaurants").collect()
     groups = {
         town.town_id: [r for r in restaurants if r.town_id == town.town_id and km(r, town) <= 50]
-        for town in read_points(spark, odd_tables, "towns").collect()
+        for town in read_points(spark, folders["odd"], "towns").collect()
     }
-    medians = rows_of(regions.town_median_point(spark, odd_tables))
+    medians = rows_of(regions.town_median_point(spark, folders["odd"]))
     assert_nearly_optimal(medians, {town: group for town, group in groups.items() if group})
 
 

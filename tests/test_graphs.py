@@ -2,16 +2,19 @@ import math
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from arcmatch.kernels.graphs import smallest_connected
 from arcmatch.operators.clusters import density_clusters, two_sided_clusters
 from arcmatch.operators.graphs import connected_components, shortest_paths
 from arcmatch.operators.similarity import group_near_duplicates
-from arcmatch.plans.kernels import smallest_connected
 from tests.support import around, assert_same_rows, awkward_points, frame, is_valid
 
+pytestmark = pytest.mark.concurrent
+
 POINTS = list(filter(is_valid, awkward_points(11)))
 
 

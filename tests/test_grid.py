@@ -6,6 +6,8 @@ from arcmatch.functions.grid import LADDERS
 from arcmatch.operators import grid
 from tests.support import assert_same_rows, awkward_points, frame, is_valid
 
+pytestmark = pytest.mark.concurrent
+
 
 def test_ladders_have_their_rungs():
     assert {name: len(set(rungs)) for name, rungs in LADDERS.items()} == {"coarse": 7, "fine": 46}

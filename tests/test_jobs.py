@@ -40,10 +40,10 @@ def test_join_job_replaces_its_output_unless_the_input_is_refused(spark, tmp_pat
     assert_same_rows(spark.read.parquet(output).select("shop_id", "rival_name"), [(1, "East"), (2, "West")])
 
 
-def test_join_command(spark, tmp_path, odd_tables, caplog):
-    inputs = (table_path(odd_tables, table) for table in ("restaurants", "hotels"))
+def test_join_command(spark, tmp_path, folders, caplog):
+    inputs = (table_path(folders["odd"], table) for table in ("restaurants", "hotels"))
     arcmatch("join", *inputs, tmp_path, "--radius-km=1", "--left-id=restaurant_id", "--right-id=hotel_id")
-    expected = run_sql(odd_tables, sql.DISTANCE_JOIN)
+    expected = run_sql(folders["odd"], sql.DISTANCE_JOIN)
     assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
     assert f"{len(expected)} of" in caplog.text
 
@@ -55,14 +55,15 @@ def test_commands_refuse_a_bad_radius(radius, capsys):
     assert "must be finite and not negative" in capsys.readouterr().err
 
 
-def test_grid_join_command_records_its_runs_and_shows_pairs(spark, tmp_path, odd_tables, capsys):
-    inputs = (table_path(odd_tables, f"{side}_points") for side in ("left", "right"))
+def test_grid_join_command_records_its_runs_and_shows_pairs(spark, tmp_path, folders, capsys):
+    inputs = (table_path(folders["odd"], f"{side}_points") for side in ("left", "right"))
     arcmatch("grid-join", *inputs, tmp_path, "--radius-km=5", "--ladder=fine")
     records = f"FROM ({sql.RADIUS_SWEEP_REPORT}) WHERE radius_km = 5 AND variant = 'version2'"
-    assert_same_rows(spark.read.parquet(str(tmp_path / "runs")), run_sql(odd_tables, records))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "runs")), run_sql(folders["odd"], records))
     assert "only showing top 20 rows" in capsys.readouterr().out
 
 
+@pytest.mark.concurrent
 def test_study_command_writes_both_reports(spark, tmp_path):
     arcmatch("study", tmp_path, "--sizes", 2000, "--radii-km", 1, 50)
     lines = [line for path in tmp_path.glob("text/*.json") for line in path.read_text().splitlines()]
@@ -72,8 +73,9 @@ def test_study_command_writes_both_reports(spark, tmp_path):
     assert 5000 < coarse["matches"] == fine["matches"] < fine["candidates"] < coarse["candidates"]
 
 
-def test_load_command_sets_bad_lines_aside(spark, tmp_path, odd_tables):
-    lines = table_path(odd_tables, "point_lines")
+@pytest.mark.concurrent
+def test_load_command_sets_bad_lines_aside(spark, tmp_path, folders):
+    lines = table_path(folders["odd"], "point_lines")
     with pytest.raises(SystemExit):
         arcmatch("load", lines, tmp_path, "--strict")
     assert not os.listdir(tmp_path)
@@ -84,41 +86,44 @@ def test_load_command_sets_bad_lines_aside(spark, tmp_path, odd_tables):
         "points": f"SELECT line_id, lat, lon, name FROM {parsed} WHERE status = 'ok'",
         "quarantine": f"SELECT point_lines.*, status FROM {parsed} WHERE status NOT IN ('ok', 'header')",
     }.items():
-        assert_same_rows(spark.read.parquet(str(tmp_path / folder)), run_sql(odd_tables, statement))
+        assert_same_rows(spark.read.parquet(str(tmp_path / folder)), run_sql(folders["odd"], statement))
 
 
-def test_query_and_list_commands(spark, tmp_path, odd_tables, capsys):
-    arcmatch("query", "expand_neighbors", odd_tables, tmp_path, "--format=json", "--set", "ring=0")
-    assert spark.read.json(str(tmp_path)).count() == len(run_sql(odd_tables, sql.WITH_CELL_KEY))
+def test_query_and_list_commands(spark, tmp_path, folders, capsys):
+    arcmatch("query", "expand_neighbors", folders["odd"], tmp_path, "--format=json", "--set", "ring=0")
+    assert spark.read.json(str(tmp_path)).count() == len(run_sql(folders["odd"], sql.WITH_CELL_KEY))
     arcmatch("list")
     assert "nearest_hotel: Each restaurant's nearest hotel" in capsys.readouterr().out
 
 
-def test_backfill_corrects_only_the_days_of_late_searches(spark, tmp_path, odd_tables):
+@pytest.mark.concurrent
+def test_backfill_corrects_only_the_days_of_late_searches(spark, tmp_path, folders):
     def backfill(first, last):
-        inputs = (table_path(odd_tables, table) for table in ("searches", "hotels"))
+        inputs = (table_path(folders["odd"], table) for table in ("searches", "hotels"))
         arcmatch("backfill", *inputs, tmp_path, "--first", date(2025, 3, first), "--last", date(2025, 3, last))
         return sorted(os.listdir(tmp_path / "daily" / "search_date=2025-03-21"))
 
     backfill(20, 22)
     files = backfill(22, 24)
     assert backfill(25, 30) == files
-    assert_same_rows(read_daily_matches(spark, str(tmp_path)), run_sql(odd_tables, sql.BACKFILL_DAILY_MATCHES))
+    assert_same_rows(read_daily_matches(spark, str(tmp_path)), run_sql(folders["odd"], sql.BACKFILL_DAILY_MATCHES))
 
 
-def test_upsert_resumes_after_a_failed_batch_and_ignores_arrival_order(spark, tmp_path, odd_tables):
-    hotels, changes = (read_table(spark, odd_tables, table) for table in ("hotels", "hotel_changes"))
+@pytest.mark.concurrent
+def test_upsert_resumes_after_a_failed_batch_and_ignores_arrival_order(spark, tmp_path, folders):
+    hotels, changes = (read_table(spark, folders["odd"], table) for table in ("hotels", "hotel_changes"))
     batches = [changes.where(arrival) for arrival in reversed(split_by_arrival([changes], 3))]
     broken = changes.where(F.assert_true(F.col("change_id") < 0, "power cut").isNull())
     with pytest.raises(PySparkException, match="power cut"):
         run_hotel_upsert(hotels, [batches[0], broken], str(tmp_path))
     resumed = run_hotel_upsert(hotels, [broken, *batches[1:]], str(tmp_path))
-    assert_same_rows(resumed, run_sql(odd_tables, sql.UPSERT_HOTELS))
+    assert_same_rows(resumed, run_sql(folders["odd"], sql.UPSERT_HOTELS))
 
 
-def test_refreshed_pairs_equal_a_fresh_join_and_stay_so(spark, tmp_path, odd_tables):
+@pytest.mark.concurrent
+def test_refreshed_pairs_equal_a_fresh_join_and_stay_so(spark, tmp_path, folders):
     restaurants, hotels, changes = (
-        read_table(spark, odd_tables, table) for table in ("restaurants", "hotels", "hotel_changes")
+        read_table(spark, folders["odd"], table) for table in ("restaurants", "hotels", "hotel_changes")
     )
     store = PairStore(restaurants, 1, str(tmp_path))
     store.initialize(hotels)
@@ -127,4 +132,4 @@ def test_refreshed_pairs_equal_a_fresh_join_and_stay_so(spark, tmp_path, odd_tab
     assert not rows_of(store.refresh(changes))
     fresh = f"""SELECT restaurant_id, hotel_id, {km("r", "h")}
         FROM {RESTAURANTS} r JOIN {points(FINAL_HOTELS)} h ON {near("r", "h", 1)}"""
-    assert_same_rows(store.read(), run_sql(odd_tables, fresh))
+    assert_same_rows(store.read(), run_sql(folders["odd"], fresh))

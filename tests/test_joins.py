@@ -21,6 +21,8 @@ from tests.support import (
     physical_plan,
 )
 
+pytestmark = pytest.mark.concurrent
+
 PAIR = ["left_id", "right_id", "distance_km"]
 GIVEN_PAIRS = "left_lat DOUBLE, left_lon DOUBLE, right_lat DOUBLE, right_lon DOUBLE"
 
@@ -109,10 +111,10 @@ def test_a_bad_radius_is_refused(spark, radius_km):
         distance_join(frame(spark, []), frame(spark, []), radius_km)
 
 
-def test_large_join_is_one_native_equi_join_on_pruned_scans(spark, small_tables):
+def test_large_join_is_one_native_equi_join_on_pruned_scans(spark, folders):
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES.key, "0")
-    sides = (read_table(session, small_tables, table) for table in ("restaurants", "hotels"))
+    sides = (read_table(session, folders["small"], table) for table in ("restaurants", "hotels"))
     plan = physical_plan(distance_join(*sides, 1).select("restaurant_id", "hotel_id"))
     assert plan.count("SortMergeJoin") == 1 and plan.count("Exchange") == 2
     assert "struct<hotel_id:bigint,lat:double,lon:double>" in plan

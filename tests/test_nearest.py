@@ -7,6 +7,8 @@ from arcmatch.operators.extremes import closest_pairs, most_isolated
 from arcmatch.operators.nearest import distance_to_each_kind
 from tests.support import around, assert_same_rows, awkward_points, frame, is_valid, km
 
+pytestmark = pytest.mark.concurrent
+
 POINTS, TARGETS = awkward_points(8), awkward_points(9)
 VALID_POINTS = list(filter(is_valid, POINTS))
 TARGET_SCHEMA = "target BIGINT, lat DOUBLE, lon DOUBLE"

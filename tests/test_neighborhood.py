@@ -2,26 +2,30 @@ import random
 from collections import Counter
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from arcmatch.operators import neighborhood as hood
+from arcmatch.operators.measures import at_smallest, count, largest, smallest, total, weighted_total
 from arcmatch.operators.temporal import aggregate_as_of, with_validity
 from arcmatch.plans.limits import BROADCAST_BYTES
 from tests.support import around, assert_same_rows, awkward_points, frame, is_valid, km, physical_plan
 from tests.world import START
 
+pytestmark = pytest.mark.concurrent
+
 POINTS, TARGETS = awkward_points(5), awkward_points(6)
 VALID_POINTS = list(filter(is_valid, POINTS))
 
 
 def test_measures_equal_brute_force(any_strategy):
     measures = {
-        "all": hood.count(),
-        "close": hood.count(within_km=0.005),
-        "sum": hood.total("id"),
-        "first": hood.smallest("id"),
-        "last": hood.largest("id", within_km=0.3),
-        "first_lat": hood.at_smallest("lat", "first"),
+        "all": count(),
+        "close": count(within_km=0.005),
+        "sum": total("id"),
+        "first": smallest("id"),
+        "last": largest("id", within_km=0.3),
+        "first_lat": at_smallest("lat", "first"),
     }
     sides = frame(any_strategy, POINTS), frame(any_strategy, TARGETS)
 
@@ -37,7 +41,7 @@ def test_measures_equal_brute_force(any_strategy):
 
 
 def test_sums_weighted_by_distance(any_strategy):
-    pull = {"pull": hood.weighted_total("id", lambda distance: 1 / (distance + 1))}
+    pull = {"pull": weighted_total("id", lambda distance: 1 / (distance + 1))}
     sides = frame(any_strategy, POINTS), frame(any_strategy, TARGETS)
     expected = [
         (p.id, float(sum(t.id / (km(p, t) + 1) for t in around(p, TARGETS, 2)))) for p in VALID_POINTS
@@ -48,7 +52,7 @@ def test_sums_weighted_by_distance(any_strategy):
 def test_counts_by_kind_with_a_radius_per_point(any_strategy):
     points = frame(any_strategy, POINTS).selectExpr("*", "pow(9, pmod(id, 4) - 2) AS reach")
     targets = frame(any_strategy, TARGETS).selectExpr("*", "nullif(pmod(id, 3), 0) AS kind")
-    actual = hood.aggregate_within(points, targets, "reach", {"n": hood.count()}, key=["id"], by=["kind"])
+    actual = hood.aggregate_within(points, targets, "reach", {"n": count()}, key=["id"], by=["kind"])
     expected = Counter(
         (p.id, t.id % 3 or None) for p in VALID_POINTS for t in around(p, TARGETS, 9 ** (p.id % 4 - 2))
     )
@@ -90,7 +94,7 @@ def test_aggregates_see_the_versions_of_their_moment(any_strategy):
         frame(any_strategy, events, f"{schema}, at TIMESTAMP"),
         with_validity(changes, "place", "since", "id"),
         1,
-        {"n": hood.count()},
+        {"n": count()},
         key=["id"],
         happened_at="at",
     )
@@ -102,5 +106,5 @@ def test_aggregating_needs_no_shuffle_beyond_the_join(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES.key, "0")
     sides = frame(session, POINTS), frame(session, TARGETS)
-    plan = physical_plan(hood.aggregate_within(*sides, 1, {"n": hood.count()}, key=["id"]))
+    plan = physical_plan(hood.aggregate_within(*sides, 1, {"n": count()}, key=["id"]))
     assert plan.count("Exchange") == 2 and "SortAggregate" not in plan

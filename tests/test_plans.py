@@ -11,6 +11,8 @@ from arcmatch.plans.crowds import is_crowded
 from arcmatch.plans.ordered import in_slices, top_per_group, with_previous, with_sort_key
 from tests.support import assert_same_rows, awkward_points, frame, physical_plan
 
+pytestmark = pytest.mark.concurrent
+
 
 def skewed(spark, rows, name):
     """A third of the rows share the key 0, and a few have none."""
@@ -44,10 +46,10 @@ def test_broadcasting_depends_on_the_measured_bytes(spark):
     assert not BalancedJoin(left, bulky, ["key"]).broadcasts
 
 
-def test_only_tight_limits_make_the_test_points_a_crowd(request, any_strategy):
+def test_only_tight_limits_make_the_test_points_a_crowd(any_strategy):
     points = frame(any_strategy, awkward_points(1))
     join = zones.cell_join(zones.locate(points, zones.PROBE), zones.locate(points, zones.TARGET), 1)
-    assert is_crowded(join) == (request.node.callspec.params["any_strategy"] == "crowded")
+    assert is_crowded(join) == (limits.CROWDED_ROWS.of(any_strategy) < limits.CROWDED_ROWS.default)
 
 
 def test_previous_rows_carry_across_the_slices_of_a_hot_group(spark):

@@ -1,47 +1,27 @@
 """Every ready-made query against its DuckDB statement, on typical, odd and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from arcmatch.catalog import all_queries
 from tests.support import assert_same_rows, plain, run_sql
 
-QUERIES = all_queries()
-FOLDERS = ["small_tables", "odd_tables", "empty_tables"]
-
+pytestmark = pytest.mark.concurrent
 
-@pytest.fixture(scope="module")
-def results(request, spark):
-    """The selected cases' results. Planning dominates on small tables, so several run at once."""
-
-    def run(name, data_dir):
-        return QUERIES[name].run(spark.newSession(), data_dir).toArrow()
-
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["folder"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["folder"])
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+QUERIES = all_queries()
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("folder", ["small", "odd", "empty"])
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
-def test_query_returns_what_its_statement_does(request, results, name, folder):
-    actual = results[name, folder].result()
-    expected = run_sql(request.getfixturevalue(folder), QUERIES[name].sql)
+def test_query_returns_what_its_statement_does(spark, folders, name, folder):
+    actual = QUERIES[name].run(spark, folders[folder]).toArrow()
+    expected = run_sql(folders[folder], QUERIES[name].sql)
     assert actual.column_names == expected.column_names
     assert plain(actual).schema.types == plain(expected).schema.types
     assert_same_rows(actual, expected)
-    assert len(actual) or folder != "odd_tables", "the odd tables should exercise every query"
+    assert len(actual) or folder != "odd", "the odd tables should exercise every query"
 
 
-@pytest.mark.parametrize("folder", ["empty_tables"])
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not query.sql])
-def test_open_ended_query_accepts_empty_tables(results, name, folder):
+def test_open_ended_query_accepts_empty_tables(spark, folders, name):
     fixed_rows = {"estimate_pair_counts": 6, "fit_distance_decay": 1}
-    assert len(results[name, folder].result()) == fixed_rows.get(name, 0)
+    assert len(QUERIES[name].run(spark, folders["empty"]).collect()) == fixed_rows.get(name, 0)

@@ -8,6 +8,8 @@ from arcmatch.operators.selection import greedy_cover, sample_by_cell, thin_out
 from arcmatch.sources.tables import read_points
 from tests.support import Point, around, assert_same_rows, awkward_points, frame, is_valid, rows_of
 
+pytestmark = pytest.mark.concurrent
+
 
 def thinned(best_first, radius_km):
     kept, rows = [], []
@@ -26,9 +28,9 @@ def test_thinning_equals_the_sequential_choice(any_strategy):
     assert_same_rows(actual, thinned(filter(is_valid, points), 1))
 
 
-@pytest.mark.parametrize("folder", ["odd_tables", "small_tables"])
-def test_better_hotels_get_the_pins(request, spark, folder):
-    data_dir = request.getfixturevalue(folder)
+@pytest.mark.parametrize("folder", ["odd", "small"])
+def test_better_hotels_get_the_pins(spark, folders, folder):
+    data_dir = folders[folder]
     hotels = read_points(spark, data_dir, "hotels", "hotel_id", "stars").collect()
     hotels.sort(key=lambda hotel: (-(hotel.stars or 0), hotel.hotel_id))
     expected = [(number, number == pin, pin) for number, pin in thinned(hotels, 1)]
@@ -48,11 +50,11 @@ def test_cover_equals_the_sequential_choice(spark, radius_km, picks):
     assert_same_rows(greedy_cover(frame(spark, sites), "id", frame(spark, demand), radius_km, picks), expected)
 
 
-def test_sample_weights_restore_every_cell(spark, odd_tables):
-    points = read_points(spark, odd_tables, "restaurants").collect()
+def test_sample_weights_restore_every_cell(spark, folders):
+    points = read_points(spark, folders["odd"], "restaurants").collect()
     cell_of = {p.restaurant_id: (math.floor(p.lat * 10), math.floor(p.lon * 10) % 3600) for p in points}
     sizes = Counter(cell_of.values())
-    drawn = sample_points_by_cell(spark, odd_tables).collect()
+    drawn = sample_points_by_cell(spark, folders["odd"]).collect()
     assert len({row.restaurant_id for row in drawn}) == len(drawn)
     assert Counter(row[1:3] for row in drawn) == {cell: min(size, 10) for cell, size in sizes.items()}
     for number, *cell, weight in drawn:

@@ -15,6 +15,8 @@ from arcmatch.sources.tables import read_table
 from tests.support import assert_same_rows, frame, rows_of
 from tests.world import NAMES, START
 
+pytestmark = pytest.mark.concurrent
+
 
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_files_give_back_exactly_what_was_written(spark, tmp_path, file_format):
@@ -47,9 +49,9 @@ def test_very_long_fields_are_parsed_whole(spark):
     assert_same_rows(parsed, [("ok", name), ("out_of_range", None)])
 
 
-def test_generated_points_fill_their_box_evenly(spark, medium_tables):
-    count = read_table(spark, medium_tables, "restaurants").count()
-    points = generate_points(spark, medium_tables).collect()
+def test_generated_points_fill_their_box_evenly(spark, folders):
+    count = read_table(spark, folders["medium"], "restaurants").count()
+    points = generate_points(spark, folders["medium"]).collect()
     assert sorted(point[:2] for point in points) == [(n, f"L-{n}") for n in range(count)]
     assert all(round(value, 6) == value for point in points for value in point[2:])
     parts = Counter((point.lat // 17.5, point.lon // 35) for point in points)

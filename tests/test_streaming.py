@@ -6,7 +6,7 @@ import pytest
 
 from arcmatch.functions.sql import valid
 from arcmatch.sources.batches import split_by_arrival
-from arcmatch.sources.tables import read_table
+from arcmatch.sources.tables import SCHEMAS, read_table
 from arcmatch.streaming import sql
 from arcmatch.streaming.demand import CellCounts, HotelDemand
 from arcmatch.streaming.devices import GeofenceEvents, SearchSessions
@@ -15,6 +15,8 @@ from arcmatch.streaming.matches import ChangeAlerts, SearchMatches
 from arcmatch.streaming.neighbors import NeighborCounts
 from tests.support import assert_same_rows, run_sql
 
+pytestmark = pytest.mark.concurrent
+
 # For each job: the tables and values it is built from, its feeds, and what it must end up with.
 JOBS = {
     SearchMatches: (["hotels", 0.1], ["searches"], sql.STREAM_DISTANCE_JOIN),
@@ -27,12 +29,6 @@ JOBS = {
 }
 
 
-@pytest.fixture
-def tables(spark, odd_tables):
-    names = ("restaurants", "hotels", "searches", "hotel_changes")
-    return {name: read_table(spark, odd_tables, name) for name in names}
-
-
 def forget_last_commit(output):
     """Leave the folder as a crash would just after a batch's output was written."""
     commits = Path(output, "progress", "commits")
@@ -42,7 +38,8 @@ def forget_last_commit(output):
 
 
 @pytest.mark.parametrize("job_class", JOBS)
-def test_job_survives_a_crash_and_a_redelivery(spark, tmp_path, odd_tables, tables, job_class):
+def test_job_survives_a_crash_and_a_redelivery(spark, tmp_path, folders, job_class):
+    tables = {name: read_table(spark, folders["odd"], name) for name in SCHEMAS}
     arguments, feeds, statement = JOBS[job_class]
     arguments = [{**tables, "session": spark}.get(argument, argument) for argument in arguments]
     output = str(tmp_path / "output")
@@ -59,10 +56,11 @@ def test_job_survives_a_crash_and_a_redelivery(spark, tmp_path, odd_tables, tabl
     restart(early)
     restart(~early)
     forget_last_commit(output)
-    assert_same_rows(restart().result(), run_sql(odd_tables, statement))
+    assert_same_rows(restart().result(), run_sql(folders["odd"], statement))
 
 
-def test_matches_take_any_order_and_quarantine_each_bad_search_once(spark, tmp_path, odd_tables, tables):
+def test_matches_take_any_order_and_quarantine_each_bad_search_once(spark, tmp_path, folders):
+    tables = {name: read_table(spark, folders["odd"], name) for name in ("hotels", "searches")}
     inbox = str(tmp_path / "inbox")
     tables["searches"].where("search_id % 3 > 0").write.parquet(inbox)
     job = SearchMatches(tables["hotels"], 0.1, str(tmp_path / "output"))
@@ -73,6 +71,6 @@ def test_matches_take_any_order_and_quarantine_each_bad_search_once(spark, tmp_p
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_same_rows(job.result(), run_sql(odd_tables, sql.STREAM_DISTANCE_JOIN))
+    assert_same_rows(job.result(), run_sql(folders["odd"], sql.STREAM_DISTANCE_JOIN))
     unusable = f"SELECT DISTINCT * FROM searches s WHERE NOT {valid('s')}"
-    assert_same_rows(job.quarantined(), run_sql(odd_tables, unusable))
+    assert_same_rows(job.quarantined(), run_sql(folders["odd"], unusable))

@@ -36,6 +36,20 @@ def write(folder, tables):
     return str(folder)
 
 
+def dense_town(seed=3):
+    """One town with millions of pairs, and a hotel on the spot of a third of its restaurants."""
+    rng = random.Random(seed)
+
+    def places(kind, scattered, stacked):
+        positions = [near(rng, (5, 180), 2) for _ in range(scattered)] + [(5.0, 179.99)] * stacked
+        return [
+            {f"{kind}_id": number, "lat": lat, "lon": lon, "stars": min(number, 1)}
+            for number, (lat, lon) in enumerate(positions)
+        ]
+
+    return {"restaurants": places("restaurant", 2400, 1200), "hotels": places("hotel", 1300, 1)}
+
+
 def odd_world(seed=7):
     rng = random.Random(seed)
     pick = rng.choice
