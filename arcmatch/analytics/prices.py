@@ -9,19 +9,18 @@ from arcmatch.functions.sphere import STANDARD_RADII_KM, haversine_km, millimetr
 from arcmatch.operators.measures import RING, count, total
 from arcmatch.operators.neighborhood import aggregate_within, contributions
 from arcmatch.operators.points import prefix_columns
-from arcmatch.plans.balance import Lookup
+from arcmatch.plans.balance import Lookup, balanced_join
 from arcmatch.plans.ordered import with_preceding_max
-from arcmatch.sources.tables import numbered_values, read_points
+from arcmatch.sources.tables import numbered_values, read_points, read_town_centres
 
 
 def hotel_skyline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each town's best trade-offs: hotels that no other beats on both price and centrality."""
-    centres = prefix_columns(read_points(spark, data_dir, "towns", "town_id"), "town_", ["lat", "lon"])
+    hotels = _priced_hotels(spark, data_dir, "town_id")
     hotels = (
-        _priced_hotels(spark, data_dir, "town_id")
-        .join(centres, "town_id")
+        balanced_join(hotels, read_town_centres(spark, data_dir), ["town_id"])
         .withColumn("centre_km", haversine_km("lat", "lon", "town_lat", "town_lon"))
-        .select("hotel_id", "town_id", "price", "centre_km", (-millimetres("centre_km")).alias("nearness"))
+        .withColumn("nearness", -millimetres("centre_km"))
     )
     # Only the nearest hotels at a price can stand, and they do if every cheaper one is farther.
     offers = hotels.groupBy("town_id", "price").agg(F.max("nearness").alias("nearness"))

@@ -11,12 +11,12 @@ from arcmatch.functions.cleaning import clean_name
 from arcmatch.functions.sphere import haversine_km, invalid_position
 from arcmatch.operators.extremes import most_isolated
 from arcmatch.operators.nearest import nearest
-from arcmatch.operators.points import merge_positions, prefix_columns, tag_source, union_points
+from arcmatch.operators.points import merge_positions, tag_source, union_points
 from arcmatch.operators.similarity import group_near_duplicates
 from arcmatch.plans.balance import Lookup, balanced_join
 from arcmatch.plans.checkpoints import fresh_folder, materialize
 from arcmatch.sources.files import write_files
-from arcmatch.sources.tables import read_points, read_table
+from arcmatch.sources.tables import read_points, read_table, read_town_centres
 
 
 def coordinate_audit(
@@ -37,7 +37,7 @@ def coordinate_audit(
     )
     stacks = merge_positions(places, F.count("*").alias("stack"), by=["source"])
     stacks = Lookup(stacks.where(F.col("stack") >= stack_size), ["source", "lat", "lon"])
-    centres = prefix_columns(read_points(spark, data_dir, "towns", "town_id"), "town_", ["lat", "lon"])
+    centres = read_town_centres(spark, data_dir)
 
     def in_town(lat: str, lon: str) -> Column:
         close = haversine_km(lat, lon, "town_lat", "town_lon") <= town_radius_km

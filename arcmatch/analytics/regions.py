@@ -11,10 +11,10 @@ from arcmatch.operators.centres import footprints, geometric_medians
 from arcmatch.operators.graphs import shortest_paths
 from arcmatch.operators.joins import distance_join
 from arcmatch.operators.nearest import nearest
-from arcmatch.operators.points import merge_positions, prefix_columns, tag_source, union_points
-from arcmatch.plans.balance import Lookup
+from arcmatch.operators.points import merge_positions, tag_source, union_points
+from arcmatch.plans.balance import Lookup, balanced_join
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.sources.tables import read_points
+from arcmatch.sources.tables import read_points, read_town_centres
 
 
 def town_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +31,9 @@ def town_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def town_median_point(spark: SparkSession, data_dir: str, radius_km: float = 50.0) -> DataFrame:
     """Where a depot has the least total distance to a town's restaurants, strays left out."""
-    centres = prefix_columns(read_points(spark, data_dir, "towns", "town_id"), "town_", ["lat", "lon"])
-    restaurants = read_points(spark, data_dir, "restaurants", "town_id").join(centres, "town_id")
+    centres = read_town_centres(spark, data_dir)
+    restaurants = read_points(spark, data_dir, "restaurants", "town_id")
+    restaurants = balanced_join(restaurants, centres, ["town_id"])
     local = restaurants.where(haversine_km("lat", "lon", "town_lat", "town_lon") <= radius_km)
     medians = geometric_medians(materialize(local.drop("town_lat", "town_lon")), "town_id")
     return medians.withColumnRenamed("points", "restaurants")

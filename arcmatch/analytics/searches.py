@@ -15,6 +15,7 @@ from arcmatch.operators.measures import at_smallest, count, smallest
 from arcmatch.operators.neighborhood import aggregate_within
 from arcmatch.operators.points import prefix_columns
 from arcmatch.operators.temporal import aggregate_as_of, with_validity
+from arcmatch.plans.balance import balanced_join
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.ordered import with_previous, with_sort_key
 from arcmatch.sources.tables import read_points, read_searches, read_table
@@ -26,8 +27,10 @@ def picked_hotel_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each search was from the hotel picked, and whether that was within its radius."""
     picks = read_table(spark, data_dir, "searches").withColumnRenamed("picked_hotel_id", "hotel_id")
     picks = picks.where(F.col("hotel_id").isNotNull()).dropDuplicates(["search_id"])
-    hotels = prefix_columns(read_table(spark, data_dir, "hotels"), "right_", ["lat", "lon"])
-    measured = with_distance(picks.join(hotels, "hotel_id", "left"), lat_a="lat", lon_a="lon")
+    hotels = read_points(spark, data_dir, "hotels", "hotel_id")
+    hotels = prefix_columns(hotels, "right_", ["lat", "lon"])
+    pairs = balanced_join(picks, hotels, ["hotel_id"], "left")
+    measured = with_distance(pairs, lat_a="lat", lon_a="lon")
     within = F.when(valid_radius("radius_km"), F.col("distance_km") <= F.col("radius_km"))
     return measured.select("search_id", "hotel_id", "distance_km", within.alias("within_radius"))
 

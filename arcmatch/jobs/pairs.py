@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from arcmatch.functions.sphere import check_radius
 from arcmatch.operators import joins
 from arcmatch.operators.points import as_points, prefix_columns, union_points
+from arcmatch.plans.balance import balanced_join
 from arcmatch.plans.checkpoints import fresh_folder, materialize
 from arcmatch.sources.files import read_files, write_files
 from arcmatch.sources.tables import SCHEMAS, read_points, read_table, table_path
@@ -135,8 +136,9 @@ def preview_pairs(spark: SparkSession, data_dir: str, radius_km: float = 1.0) ->
 def with_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each hotel is from the centre of the listed town it claims; null if unknowable."""
     hotels = prefix_columns(read_table(spark, data_dir, "hotels"), "left_", ["lat", "lon"])
-    towns = prefix_columns(read_table(spark, data_dir, "towns"), "right_", ["lat", "lon"])
-    measured = joins.with_distance(hotels.join(towns, "town_id"))
+    towns = read_table(spark, data_dir, "towns").select("town_id", "lat", "lon")
+    towns = prefix_columns(towns, "right_", ["lat", "lon"])
+    measured = joins.with_distance(balanced_join(hotels, towns, ["town_id"]))
     return measured.select("hotel_id", "town_id", "distance_km")
 
 

@@ -12,21 +12,27 @@ from typing import NamedTuple
 import numpy as np
 
 # Probes and targets are compared directly once their pairs fit in a processor's cache.
-_DIRECT_PAIRS = 40_000
+_DIRECT_PAIRS = 60_000
+
+# Halving costs as much as comparing this many probes.
+_FEW_PROBES = 48
 
 
 class Reduction(NamedTuple):
-    """A value per target, how values combine, and their factor at a given chord."""
+    """A value per target, a way to combine values that 0 leaves alone, and a factor by chord."""
 
     values: np.ndarray
     combine: np.ufunc
-    neutral: int
     weight: Callable[[np.ndarray], np.ndarray] | None = None
 
-    def by_slot(self, slots: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-        results = np.full(size, self.neutral, dtype=values.dtype)
-        self.combine.at(results, slots, values)
-        return results
+    def over(
+        self, inside: np.ndarray, targets: np.ndarray, chords: np.ndarray, starts: np.ndarray
+    ) -> np.ndarray:
+        """Combine, for each probe and run of targets, the values of those that are ``inside``."""
+        values = self.values[targets] * self.weight(chords) if self.weight else self.values[targets]
+        is_finite = np.isfinite(values).all()
+        values = inside * values if is_finite else np.where(inside, values, 0)
+        return self.combine.reduceat(values, starts, axis=1)
 
 
 def reduce_within(
@@ -40,46 +46,51 @@ def reduce_within(
     """Reduce the targets in each probe's reach, by their kind and their ring between ``edges``.
 
     Yields columns: the probe's index, the kind, the ring, and one result per reduction. A probe can
-    have two rows for a kind and ring: what its whole half has in reach, and the rest.
+    have two rows for a kind and ring: what all probes near it have in reach, and the rest.
     """
     rings = len(edges) + 1
+    limits = np.concatenate([[-1], edges, [np.inf]])
     can_settle = not any(reduction.weight for reduction in reductions)
+
+    def compare(mine: np.ndarray, theirs: np.ndarray, ring: np.ndarray) -> list[np.ndarray]:
+        """Test probes directly against targets, each listed once per ring that it may lie in."""
+        order, labels, starts = _sorted_runs(kinds[theirs] * rings + ring)
+        theirs, ring = theirs[order], ring[order]
+        chords = _chords(probes.take(mine, axis=1), targets.take(theirs, axis=1))
+        inside = chords <= reach[mine, None]
+        if rings > 1:
+            inside &= (limits[ring] < chords) & (chords <= limits[ring + 1])
+        probe, label = np.nonzero(np.logical_or.reduceat(inside, starts, axis=1))
+        results = [r.over(inside, theirs, chords, starts)[probe, label] for r in reductions]
+        return [mine[probe], *np.divmod(labels[label], rings), *results]
+
     nothing = [kinds[:0], *(reduction.values[:0] for reduction in reductions)]
-    pending = [(np.arange(probes.shape[1]), np.arange(targets.shape[1]), nothing)]
+    pending = [(np.arange(probes.shape[1]), np.argsort(kinds, kind="stable"), nothing)]
     while pending:
         mine, theirs, (labels, *totals) = pending.pop()
-        near, far = _chord_bounds(probes[:, mine], targets[:, theirs])
-        ring = np.searchsorted(edges, near)
-        settled = (far < reach[mine].min()) & (ring == np.searchsorted(edges, far)) & can_settle
-        labels = np.concatenate([labels, (kinds[theirs] * rings + ring)[settled]])
-        labels, slots = np.unique(labels, return_inverse=True)
+        near, far = _chord_bounds(probes.take(mine, axis=1), targets.take(theirs, axis=1))
+        first, last = np.searchsorted(edges, near), np.searchsorted(edges, far)
+        is_settled = (far < reach[mine].min()) & (first == last) & can_settle
+        settled = theirs[is_settled]
+        labels = np.concatenate([labels, kinds[settled] * rings + first[is_settled]])
+        order, labels, starts = _sorted_runs(labels)
         totals = [
-            r.by_slot(slots, np.concatenate([total, r.values[theirs[settled]]]), len(labels))
+            r.combine.reduceat(np.concatenate([total, r.values[settled]])[order], starts)
             for r, total in zip(reductions, totals, strict=True)
         ]
-        theirs = theirs[~settled & (near <= reach[mine].max())]
-        if len(mine) > 1 and len(mine) * len(theirs) > _DIRECT_PAIRS:
-            halves = _halves(mine, np.vstack([probes[:, mine], reach[mine]]))
-            pending += [(half, theirs, [labels, *totals]) for half in halves]
+        open_ones = np.flatnonzero(~is_settled & (near <= reach[mine].max()))
+        if len(mine) > _FEW_PROBES and len(mine) * len(open_ones) > _DIRECT_PAIRS:
+            halves = _halves(mine, np.vstack([probes.take(mine, axis=1), reach[mine]]))
+            pending += [(half, theirs[open_ones], [labels, *totals]) for half in halves]
             continue
-        shared = (np.tile(column, len(mine)) for column in (*np.divmod(labels, rings), *totals))
-        yield [np.repeat(mine, len(labels)), *shared]
-
-        chords = _chords(probes[:, mine], targets[:, theirs])
-        in_reach = chords <= reach[mine, None]
-        present, kind = np.unique(kinds[theirs], return_inverse=True)
-        shape = len(mine), len(present), rings
-        chords = chords[in_reach]
-        slots = (np.arange(len(mine))[:, None] * len(present) + kind)[in_reach]
-        slots = slots * rings + np.searchsorted(edges, chords) if len(edges) else slots
-        used = np.flatnonzero(np.bincount(slots))
-        results = []
-        for r in reductions:
-            values = np.broadcast_to(r.values[theirs], in_reach.shape)[in_reach]
-            values = values * r.weight(chords) if r.weight else values
-            results.append(r.by_slot(slots, values, np.prod(shape))[used])
-        probe, kind, ring = np.unravel_index(used, shape)
-        yield [mine[probe], present[kind], ring, *results]
+        spans = (last - first + 1)[open_ones]
+        listed = np.repeat(open_ones, spans)
+        ring = last[listed] + np.arange(len(listed)) - np.repeat(np.cumsum(spans) - 1, spans)
+        step = _DIRECT_PAIRS // (len(listed) + len(labels) + 1) + _FEW_PROBES
+        for few in np.split(mine, range(step, len(mine), step)):
+            shared = (np.tile(column, len(few)) for column in (*np.divmod(labels, rings), *totals))
+            yield [np.repeat(few, len(labels)), *shared]
+            yield compare(few, theirs[listed], ring)
 
 
 def cheapest_within(
@@ -107,13 +118,13 @@ def cheapest_within(
     pending = [(np.arange(probes.shape[1]), np.arange(targets.shape[1]))]
     while pending:
         mine, theirs = pending.pop()
-        near, far = _chord_bounds(probes[:, mine], targets[:, theirs])
+        near, far = _chord_bounds(probes.take(mine, axis=1), targets.take(theirs, axis=1))
         at_best, at_worst = cost(near, theirs, reach[mine].max()), cost(far, theirs, reach[mine].min())
         theirs = theirs[contenders(at_best, at_worst)]
         if len(mine) > 1 and len(mine) * len(theirs) > _DIRECT_PAIRS // 4:
-            pending += [(half, theirs) for half in _halves(mine, probes[:, mine])]
+            pending += [(half, theirs) for half in _halves(mine, probes.take(mine, axis=1))]
         else:
-            costs = cost(_chords(probes[:, mine], targets[:, theirs]), theirs, reach[mine, None])
+            costs = cost(_chords(probes.take(mine, axis=1), targets.take(theirs, axis=1)), theirs, reach[mine, None])
             probe, target = np.nonzero(contenders(costs, costs))
             yield [mine[probe], theirs[target]]
 
@@ -129,7 +140,7 @@ def surely_kept(points: np.ndarray, is_complete: np.ndarray, chord: float) -> np
     remaining = np.arange(len(kept))
     while len(remaining):
         best, others = remaining[0], remaining[1:]
-        close = _chords(points[:, best, None], points[:, others])[0] <= chord
+        close = _chords(points[:, best, None], points.take(others, axis=1))[0] <= chord
         if in_doubt[best]:
             in_doubt[others[close]] = True
             remaining = others
@@ -140,7 +151,10 @@ def surely_kept(points: np.ndarray, is_complete: np.ndarray, chord: float) -> np
 
 
 def _chords(probes: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    return np.sqrt(sum((p[:, None] - t) ** 2 for p, t in zip(probes, targets, strict=True)))
+    total, gap = np.zeros((2, probes.shape[1], targets.shape[1]))
+    for mine, theirs in zip(probes, targets, strict=True):
+        total += np.square(np.subtract.outer(mine, theirs, out=gap), out=gap)
+    return np.sqrt(total, out=total)
 
 
 def _chord_bounds(probes: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,6 +165,13 @@ def _chord_bounds(probes: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray,
     return to_centre - radius, to_centre + radius
 
 
+def _sorted_runs(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts labels, the different ones, and where each starts in that order."""
+    order = np.argsort(labels, kind="stable")
+    starts = np.flatnonzero(np.diff(labels[order], prepend=-1))
+    return order, labels[order[starts]], starts
+
+
 def _halves(indexes: np.ndarray, coordinates: np.ndarray) -> list[np.ndarray]:
     widest = coordinates[np.ptp(coordinates, axis=1).argmax()]
     middle = len(indexes) // 2

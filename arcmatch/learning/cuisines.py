@@ -16,10 +16,10 @@ from arcmatch.operators.neighborhood import aggregate_within
 from arcmatch.plans.checkpoints import fresh_folder, materialize
 from arcmatch.sources.tables import read_table
 
-# What a neighbour counts for lying within each radius in kilometres; 1 for lying within all.
-_NEIGHBOR_WEIGHTS = {0.25: 0.875, 1.0: 0.125}
+_RESTAURANT = ["restaurant_id"]
 
-# The neighbours together cast up to this many votes, however many they are.
+# The neighbours within this radius together cast up to this many votes, however many they are.
+_VOTING_RADIUS_KM = 0.5
 _VOTES = 6
 
 _VOCABULARY_SIZE = 1 << 16
@@ -32,38 +32,32 @@ def run_cuisine_model(restaurants: DataFrame, model_path: str) -> training.Learn
     The quality is the ``accuracy`` on labelled held-out restaurants, next to the
     ``baseline_accuracy`` of always answering the commonest cuisine.
     """
-    held_out, cuisine = training.is_held_out("restaurant_id"), F.col("cuisine")
-    restaurants = restaurants.where(valid_position()).withColumn("cuisine", clean_label("cuisine"))
-    restaurants = restaurants.withColumns({"held_out": held_out, "taught": F.when(~held_out, cuisine)})
+    held_out, cuisine = training.is_held_out("restaurant_id"), clean_label("cuisine")
+    facts = {"held_out": held_out, "cuisine": cuisine, "taught": F.when(~held_out, cuisine)}
+    restaurants = restaurants.where(valid_position()).withColumns(facts)
     evidence = F.concat(
         F.array(F.lit("restaurant")),
         _marked("name:", F.array_distinct(name_words())),
         _marked("tag:", clean_tags()),
         F.coalesce(_marked("near:", F.col("votes")), F.array()),
     )
-    described = materialize(
-        restaurants.join(_neighbor_votes(restaurants), "restaurant_id", "left").select(
-            "restaurant_id", "held_out", "cuisine", "taught", evidence.alias("evidence")
-        )
-    )
-    examples = described.where(F.col("taught").isNotNull())
-    scored = described.where(F.col("taught").isNull())
-
-    labels, example_count = [], examples.count()
-    if example_count:
-        words = CountVectorizer(inputCol="evidence", outputCol="features", vocabSize=_VOCABULARY_SIZE)
-        words.setMinDF(min(_MIN_OCCURRENCES, 1 + example_count // 100))
-        stages = [StringIndexer(inputCol="taught", outputCol="label"), words, NaiveBayes()]
-        indexer, words, bayes = training.fit_and_save(Pipeline(stages=stages), examples, model_path).stages
-        labels, scored = indexer.labels, bayes.transform(words.transform(scored))
-    by_frequency = F.lit(labels).cast("array<string>")
-    choice = F.col("prediction").cast("int") if labels else F.lit(0)
-    scored = scored.withColumn("predicted_cuisine", F.get(by_frequency, choice))
-
-    quality = scored.agg(
-        F.count(cuisine).alias("restaurants"),
-        F.avg((cuisine == F.col("predicted_cuisine")).cast("int")).alias("accuracy"),
-        F.avg((cuisine == F.get(by_frequency, 0)).cast("int")).alias("baseline_accuracy"),
+    described = restaurants.join(_neighbor_votes(restaurants), _RESTAURANT, "left")
+    described = materialize(described.select(*_RESTAURANT, *facts, evidence.alias("evidence")))
+    examples, scored = described.where("taught IS NOT NULL"), described.where("taught IS NULL")
+
+    prediction = commonest = F.lit(None).cast("string")
+    if example_count := examples.count():
+        model = training.fit_and_save(_classifier(example_count), examples, model_path)
+        labels, words, bayes = model.stages
+        scored = bayes.transform(words.transform(scored))
+        prediction = F.lit(labels.labels)[F.col("prediction").cast("int")]
+        commonest = F.lit(labels.labels[0])
+
+    scored = scored.withColumns({"predicted_cuisine": prediction, "commonest": commonest})
+    quality = scored.selectExpr(
+        "count(cuisine) AS restaurants",
+        "avg(int(cuisine = predicted_cuisine)) AS accuracy",
+        "avg(int(cuisine = commonest)) AS baseline_accuracy",
     )
     predictions = scored.select("restaurant_id", "held_out", "predicted_cuisine")
     return training.report("cuisines", predictions, quality)
@@ -75,20 +69,31 @@ def predict_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_cuisine_model(restaurants, fresh_folder(spark, "cuisine-model")).predictions
 
 
+def _classifier(example_count: int) -> Pipeline:
+    """Labels in order of frequency, a vocabulary without rare words, and the model itself."""
+    words = CountVectorizer(
+        inputCol="evidence",
+        outputCol="features",
+        vocabSize=_VOCABULARY_SIZE,
+        minDF=min(_MIN_OCCURRENCES, 1 + example_count // 100),
+    )
+    labels = StringIndexer(inputCol="taught", outputCol="label")
+    return Pipeline(stages=[labels, words, NaiveBayes()])
+
+
 def _neighbor_votes(restaurants: DataFrame) -> DataFrame:
     """Each ``restaurant_id`` with ``votes``: a short list of the taught cuisines around it."""
-    voters = restaurants.where(F.col("taught").isNotNull()).withColumnRenamed("taught", "vote")
-    points = restaurants.select("restaurant_id", "lat", "lon", "taught")
-    counts = {f"within_{index}": count(radius) for index, radius in enumerate(_NEIGHBOR_WEIGHTS)}
-    weighted = sum(F.col(name) * weight for name, weight in zip(counts, _NEIGHBOR_WEIGHTS.values()))
-    itself = F.col("vote").eqNullSafe(F.col("taught")).cast("double")
-    share = F.col("support") / (F.sum("support").over(Window.partitionBy("restaurant_id")) + 1)
+    points = restaurants.select("restaurant_id", "lat", "lon", F.xxhash64("taught").alias("own"))
+    voters = restaurants.where("taught IS NOT NULL").withColumnRenamed("taught", "vote")
+    counted = aggregate_within(
+        points, voters, _VOTING_RADIUS_KM, {"voters": count()}, key=_RESTAURANT, by=["vote"]
+    )
+    others = F.expr("voters - int(xxhash64(vote) = own)")
+    share = others / (F.sum(others).over(Window.partitionBy(_RESTAURANT)) + 2)
     return (
-        aggregate_within(points, voters, max(_NEIGHBOR_WEIGHTS), counts, key=["restaurant_id"], by=["vote"])
-        .withColumn("support", weighted - itself)
-        .withColumn("votes", F.array_repeat("vote", F.rint(share * _VOTES).cast("int")))
+        counted.withColumn("votes", F.array_repeat("vote", F.rint(share * _VOTES).cast("int")))
         .where(F.size("votes") > 0)
-        .groupBy("restaurant_id")
+        .groupBy(_RESTAURANT)
         .agg(F.flatten(F.collect_list("votes")).alias("votes"))
     )
 

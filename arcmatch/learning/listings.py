@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 from arcmatch.functions.cleaning import name_words
 from arcmatch.functions.sphere import valid_position
 from arcmatch.learning import training
-from arcmatch.operators.joins import distance_join
-from arcmatch.plans.balance import spread
+from arcmatch.operators.nearest import nearest
 from arcmatch.plans.checkpoints import fresh_folder, materialize
 from arcmatch.plans.ordered import top_per_group
 from arcmatch.sources.files import write_files
 from arcmatch.sources.tables import read_table
 
+# The ways in which a listing and a hotel can agree, from their names' `core`. All agree in the last.
+_AGREEMENTS = {
+    "same_name": "nullif(core, '')",
+    "same_start": "nullif(left(core, 3), '')",
+    "same_end": "nullif(right(core, 3), '')",
+    "any_name": "''",
+}
+
 # The features of a listing and a hotel, each with the step to which it is rounded for training.
 _FEATURES = {"log_km": 0.1, "likeness": 0.02, "near_equal": 0.02, "nameless": 1.0}
 
@@ -29,56 +36,81 @@ def run_listing_model(
 ) -> training.LearningRun:
     """Learn from reviewed listings, and predict the hotel of held-out and unreviewed ones.
 
-    A logistic regression rates every hotel within the radius by distance and name. The best is the
-    prediction if it is more likely right than wrong. The quality is the ``accuracy`` on reviewed
-    held-out listings, where rightly naming no hotel counts.
+    Of all hotels within the radius, the nearest that agrees with a listing in each way is rated by
+    a logistic regression on distance and spelling. The best is the prediction if it is more likely
+    right than wrong. The quality is the ``accuracy`` on reviewed held-out listings, where rightly
+    naming no hotel counts.
     """
+    names = hotels.select("name").union(listings.select("name"))
+    core = _core_name(names, f"{model_path}/generic_words")
     listings = listings.where(valid_position()).withColumnRenamed("hotel_id", "verdict")
     listings = listings.withColumn("held_out", training.is_held_out("listing_id"))
-    is_taught = F.col("reviewed") & ~F.col("held_out")
-    core = _core_name(hotels.select("name").union(listings.select("name")), f"{model_path}/generic_words")
-    hotels = materialize(spread(hotels).select("hotel_id", "lat", "lon", core))
-
-    examples = _candidates(listings.where(is_taught).select("verdict", "lat", "lon", core), hotels, radius_km)
-    labels = {"label": F.col("hotel_id").eqNullSafe(F.col("verdict")), "weight": F.lit(1)}
-    model = training.fit_logistic(examples.withColumns(labels), _FEATURES, f"{model_path}/regression")
-
-    open_listings = listings.where(~is_taught)
-    odds = training.linear_score(model, list(map(F.col, _FEATURES))) if model else F.col("near_equal")
-    rated = _candidates(open_listings.select("listing_id", "lat", "lon", core), hotels, radius_km)
-    rated = rated.select("listing_id", F.col("hotel_id").alias("predicted_hotel_id"), odds.alias("odds"))
-    best = top_per_group(rated.where(F.col("odds") > 0), ["listing_id"], [F.desc("odds"), "predicted_hotel_id"], 1)
-    scored = materialize(open_listings.select("listing_id", "held_out", "reviewed", "verdict").join(best, "listing_id", "left"))
-
-    is_right = F.col("predicted_hotel_id").eqNullSafe(F.col("verdict"))
-    quality = scored.where("reviewed").agg(F.count("*").alias("listings"), F.avg(is_right.cast("int")).alias("accuracy"))
-    return training.report("listing matches", scored.select("listing_id", "held_out", "predicted_hotel_id"), quality)
+    facts = ["listing_id", "held_out", "reviewed", "verdict"]
+    candidates = _candidates(
+        listings.select(*facts, "lat", "lon", core),
+        hotels.select("hotel_id", "lat", "lon", core),
+        radius_km,
+    )
+    is_taught, is_right = F.expr("reviewed AND NOT held_out"), F.expr("hotel_id <=> verdict")
+    examples = candidates.where(is_taught).withColumns({"label": is_right, "weight": F.lit(1)})
+    model = training.fit_logistic(examples, _FEATURES, f"{model_path}/regression")
+
+    odds = training.linear_score(model, list(_FEATURES)) if model else F.col("near_equal")
+    likely = candidates.where(~is_taught & (odds > 0))
+    best = top_per_group(likely, ["listing_id"], [odds.desc(), "hotel_id"], 1)
+    scored = listings.where(~is_taught).select(facts)
+    scored = materialize(scored.join(best.select("listing_id", "hotel_id"), "listing_id", "left"))
+    quality = scored.where("reviewed").agg(
+        F.count("*").alias("listings"), F.avg(is_right.cast("int")).alias("accuracy")
+    )
+    predictions = scored.selectExpr("listing_id", "held_out", "hotel_id AS predicted_hotel_id")
+    return training.report("listing matches", predictions, quality)
 
 
 def learn_listing_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hotel, if any, behind each listing that is unreviewed or held out to test the model."""
-    listings, hotels = (read_table(spark, data_dir, name) for name in ("partner_listings", "hotels"))
-    return run_listing_model(listings, hotels, fresh_folder(spark, "listing-model")).predictions
+    tables = (read_table(spark, data_dir, name) for name in ("partner_listings", "hotels"))
+    return run_listing_model(*tables, fresh_folder(spark, "listing-model")).predictions
 
 
 def _core_name(names: DataFrame, path: str) -> Column:
     """Learn and save the generic words; return ``core``, a name's other words in sorted order."""
     often = F.greatest(names.agg(F.count("*")).scalar() * _GENERIC_SHARE, F.lit(_GENERIC_NAMES))
-    counts = names.select(F.explode(F.array_distinct(name_words())).alias("word")).groupBy("word").count()
-    generic = counts.where(F.col("count") >= often).orderBy(F.desc("count"), "word").limit(_MAX_GENERIC_WORDS)
+    generic = (
+        names.select(F.explode(F.array_distinct(name_words())).alias("word"))
+        .groupBy("word")
+        .count()
+        .where(F.col("count") >= often)
+        .orderBy(F.desc("count"), "word")
+        .limit(_MAX_GENERIC_WORDS)
+    )
     saved = F.lit([row.word for row in write_files(generic, path).collect()]).cast("array<string>")
     return F.array_join(F.sort_array(F.array_except(name_words(), saved)), "").alias("core")
 
 
 def _candidates(listings: DataFrame, hotels: DataFrame, radius_km: float) -> DataFrame:
-    """Every listing with every hotel in range, and their features."""
-    lengths = F.length("left_core"), F.length("right_core")
-    likeness = 1 - F.levenshtein("left_core", "right_core") / F.greatest(*lengths)
-    pairs = distance_join(listings, hotels, radius_km).withColumns(
-        {
-            "log_km": F.ln(F.col("distance_km") + 0.02),
-            "likeness": F.when(F.least(*lengths) > 0, likeness).otherwise(0.0),
-            "nameless": (F.least(*lengths) == 0).cast("double"),
-        }
+    """Each listing with its nearest hotel per way of agreeing, and their features."""
+    keys = ", ".join(f"concat('{way}:', {value})" for way, value in _AGREEMENTS.items())
+
+    def keyed(places: DataFrame) -> DataFrame:
+        listed = materialize(places).selectExpr("*", f"explode(array({keys})) AS way")
+        return listed.where("way IS NOT NULL").withColumn("way", F.xxhash64("way"))
+
+    pairs = nearest(
+        keyed(listings),
+        keyed(hotels).withColumnRenamed("core", "hotel_core"),
+        key=["listing_id", "way"],
+        target_id="hotel_id",
+        max_km=radius_km,
+        on=["way"],
+        how="inner",
+    )
+    likeness = "1 - levenshtein(core, hotel_core) / greatest(length(core), length(hotel_core))"
+    return materialize(
+        pairs.drop("way")
+        .distinct()
+        .selectExpr("*", "double(core = '' OR hotel_core = '') AS nameless")
+        .selectExpr("*", f"if(nameless = 1, 0, {likeness}) AS likeness")
+        .selectExpr("*", "greatest(likeness - 0.6D, 0) AS near_equal")
+        .selectExpr("*", "ln(distance_km + 0.02D) AS log_km")
     )
-    return pairs.withColumn("near_equal", F.greatest(F.col("likeness") - 0.6, F.lit(0.0)))

@@ -1,8 +1,12 @@
-"""What searchers' picks reveal: how fast interest falls with distance, and which hotels to show."""
+"""What searchers' picks reveal: how fast interest falls with distance, and which hotels to show.
+
+The functions here take searches without redelivered copies.
+"""
 
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +18,14 @@ from arcmatch.learning import training
 from arcmatch.operators.joins import distance_join, with_distance, within_radius
 from arcmatch.operators.nearest import nearest
 from arcmatch.operators.points import merge_positions, prefix_columns
+from arcmatch.plans.balance import balanced_join
 from arcmatch.plans.checkpoints import fresh_folder, materialize
 from arcmatch.sources.tables import read_searches, read_table
 
 HELD_OUT_FROM = datetime(2025, 3, 22, tzinfo=UTC)
 
-# A hotel's traits, each with the step to which differences in it are rounded for training.
-_TRAITS = {"grade": 1.0, "size": 0.2, "dearness": 0.25}
+# A hotel's traits, each with the step to which it is rounded, and how far from the mean they go.
+_TRAITS = {"grade": 1.0, "size": 0.1, "dearness": 0.5}
 _MAX_DEVIATION = 3.0
 
 
@@ -31,27 +36,25 @@ def distance_decay(searches: DataFrame, hotels: DataFrame, radius_km: float) ->
     ``intercept`` and ``slope`` per kilometre, which are null if the classes do not overlap.
     Examples that agree to the millimetre are merged, so the fit runs on a bounded table.
     """
-    picked = searches.where(F.col("picked_hotel_id").isNotNull())
+    picked = materialize(searches.where(F.col("picked_hotel_id").isNotNull()))
     spots = merge_positions(picked, F.count("*").alias("searches"))
     houses = merge_positions(hotels, F.count("*").alias("hotels"))
     offered = distance_join(spots, houses, radius_km)
     taken = _picks_in_range(picked, hotels.select("hotel_id", "lat", "lon"), radius_km)
     # Every pair starts as a negative example, and each pick turns one of them into a positive.
-    examples = offered.selectExpr("distance_km", "0D AS label", "searches * hotels AS weight").union(
-        taken.selectExpr("distance_km", "stack(2, 0D, -1, 1D, 1)")
-    )
     bins = materialize(
-        examples.groupBy("label", millimetres("distance_km").alias("bin"))
+        offered.selectExpr("distance_km", "0D AS label", "searches * hotels AS weight")
+        .union(taken.selectExpr("distance_km", "stack(2, 0D, -1, 1D, 1)"))
+        .groupBy("label", millimetres("distance_km").alias("bin"))
         .agg(F.sum("weight").alias("weight"), F.expr("sum(weight * distance_km) AS total_km"))
         .where("weight > 0")
     )
-    classes = bins.groupBy("label").agg(F.sum("weight"), F.min("bin"), F.max("bin")).collect()
-    sizes = {label: size for label, size, *_ in classes}
+    extent = F.min("bin").alias("nearest"), F.max("bin").alias("farthest")
+    classes = bins.groupBy("label").agg(F.sum("weight").alias("size"), *extent).collect()
+    sizes = {row.label: row.size for row in classes}
     intercept = slope = None
-    if len(classes) == 2 and all(a["min(bin)"] < b["max(bin)"] for a, b in (classes, classes[::-1])):
-        regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", tol=1e-6, maxIter=100
-        )
+    if len(classes) == 2 and all(a.nearest < b.farthest for a, b in (classes, classes[::-1])):
+        regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", maxIter=100)
         features = training.as_vector([F.col("total_km") / F.col("weight")])
         model = regression.fit(bins.select("label", "weight", features))
         intercept, slope = model.intercept, float(model.coefficients[0])
@@ -81,32 +84,28 @@ def run_ranking_model(
     """
     hotels = _with_traits(hotels)
     is_past = F.col("searched_at") < F.lit(held_out_from)
-    steps = {"distance_km": radius_km / 50, **_TRAITS}
+    steps = {"distance_km": radius_km / 25, **_TRAITS}
     comparisons = _comparisons(searches.where(is_past), hotels, radius_km)
     model = training.fit_logistic(comparisons, steps, model_path, intercept=False)
 
     penalty = F.lit(0.0)
     if model is not None and model.coefficients[0] < 0:
-        appeal = training.linear_score(model, [F.lit(0.0), *map(F.col, _TRAITS)])
+        appeal = training.linear_score(model, ["0", *_TRAITS])
         best = hotels.agg(F.max(appeal)).first()[0]
         penalty = (best - appeal) / -float(model.coefficients[0])
-    hotels = hotels.select("hotel_id", "lat", "lon", penalty.alias("penalty"))
 
+    in_range = partial(nearest, key=["search_id"], target_id="hotel_id", max_km=radius_km, how="inner")
+    houses = hotels.select("hotel_id", "lat", "lon", penalty.alias("penalty"))
     later = materialize(searches.where(~is_past).select("search_id", "lat", "lon", "picked_hotel_id"))
-    ranked = nearest(later, hotels, key=["search_id"], target_id="hotel_id", k=shown, max_km=radius_km, penalty_km="penalty", how="inner")
-    ranked = materialize(ranked.select("search_id", F.col("neighbor_rank").alias("hotel_rank"), "hotel_id"))
-
-    judged = _picks_in_range(later, hotels, radius_km).select(later.columns)
-    closest = hotels.select(F.col("hotel_id").alias("nearest_id"), "lat", "lon")
-    pick = F.col("picked_hotel_id")
-    quality = (
-        nearest(judged, closest, key=["search_id"], target_id="nearest_id", max_km=radius_km)
-        .join(ranked.where(F.col("hotel_rank") == 1), "search_id")
-        .agg(
-            F.count("*").alias("searches"),
-            F.avg((pick == F.col("hotel_id")).cast("int")).alias("top_share"),
-            F.avg((pick == F.col("nearest_id")).cast("int")).alias("nearest_share"),
-        )
+    ranked = in_range(later, houses, k=shown, penalty_km="penalty")
+    ranked = materialize(ranked.selectExpr("search_id", "neighbor_rank AS hotel_rank", "hotel_id"))
+
+    judged = materialize(_picks_in_range(later, houses, radius_km).select(later.columns))
+    tops = ranked.where("hotel_rank = 1").withColumnRenamed("hotel_id", "top_id")
+    quality = in_range(judged, houses).join(tops, "search_id").selectExpr(
+        "count(*) AS searches",
+        "avg(int(picked_hotel_id = top_id)) AS top_share",
+        "avg(int(picked_hotel_id = hotel_id)) AS nearest_share",
     )
     return training.report("hotel ranking", ranked, quality)
 
@@ -118,7 +117,7 @@ def fit_distance_decay(spark: SparkSession, data_dir: str, radius_km: float = 1.
 
 
 def rank_hotels_for_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three hotels to show for each search of the last week, learned from the weeks before."""
+    """The three hotels to show for each recent search, learned from the picks of earlier ones."""
     searches = read_searches(spark, data_dir, "searched_at", "picked_hotel_id")
     hotels = read_table(spark, data_dir, "hotels")
     return run_ranking_model(searches, hotels, fresh_folder(spark, "ranking-model")).predictions
@@ -128,29 +127,35 @@ def _with_traits(hotels: DataFrame) -> DataFrame:
     """Hotels with their traits relative to the mean: zero if unknown, capped if implausible."""
     hotels = hotels.where(valid_position())
     raw = {"grade": F.col("stars"), "size": F.ln("rooms"), "dearness": F.ln(known_price())}
-    means = hotels.agg(*map(F.avg, raw.values())).first()
+    means = hotels.agg(*(F.avg(value).alias(name) for name, value in raw.items())).first()
 
-    def relative(value: Column, mean: float | None) -> Column:
-        deviation = F.coalesce(value - round(mean or 0.0, 3), F.lit(0.0))
-        return F.least(F.greatest(deviation, F.lit(-_MAX_DEVIATION)), F.lit(_MAX_DEVIATION))
+    def trait(name: str, step: float) -> Column:
+        deviation = F.coalesce(raw[name] - round(means[name] or 0.0, 3), F.lit(0.0))
+        capped = training.clipped(deviation, -_MAX_DEVIATION, _MAX_DEVIATION)
+        return (F.rint(capped / step) * step).alias(name)
 
-    traits = (relative(raw[name], mean).alias(name) for name, mean in zip(raw, means, strict=True))
-    return hotels.select("hotel_id", "lat", "lon", *traits)
+    traits = (trait(name, step) for name, step in _TRAITS.items())
+    return materialize(hotels.select("hotel_id", "lat", "lon", *traits))
 
 
 def _picks_in_range(searches: DataFrame, hotels: DataFrame, radius_km: float) -> DataFrame:
-    """Searches whose pick is within the radius, with its ``picked_`` columns and ``distance_km``."""
-    picks = searches.join(prefix_columns(hotels, "picked_"), "picked_hotel_id")
-    measured = with_distance(picks, lat_a="lat", lon_a="lon", lat_b="picked_lat", lon_b="picked_lon")
-    return within_radius(measured, radius_km)
+    """Searches whose pick is within the radius, with its ``picked_`` columns and its distance."""
+    picks = balanced_join(searches, prefix_columns(hotels, "picked_"), ["picked_hotel_id"])
+    ends = {"lat_a": "lat", "lon_a": "lon", "lat_b": "picked_lat", "lon_b": "picked_lon"}
+    return within_radius(with_distance(picks, **ends), radius_km)
 
 
 def _comparisons(searches: DataFrame, hotels: DataFrame, radius_km: float) -> DataFrame:
-    """The differences between each pick and every other hotel in range, seen from either side."""
-    spots = merge_positions(searches, F.count("*").alias("weight"), by=["picked_hotel_id"])
-    picks = _picks_in_range(spots, hotels, radius_km).withColumnRenamed("distance_km", "picked_distance_km")
-    passed_over = distance_join(picks, hotels, radius_km).where(F.col("hotel_id") != F.col("picked_hotel_id"))
-    from_pick = F.col("picked_hotel_id") < F.col("hotel_id")
-    sign = F.when(from_pick, 1.0).otherwise(-1.0)
-    differences = (((F.col(f"picked_{name}") - F.col(name)) * sign).alias(name) for name in ("distance_km", *_TRAITS))
-    return passed_over.select(from_pick.alias("label"), "weight", *differences)
+    """The differences between each pick and the hotels in range; half are turned around."""
+    spots = merge_positions(searches, F.count("*").alias("searches"), by=["picked_hotel_id"])
+    picks = _picks_in_range(spots, hotels, radius_km)
+    picks = materialize(picks.withColumnRenamed("distance_km", "picked_distance_km"))
+    rivals = materialize(merge_positions(hotels, F.count("*").alias("hotels"), by=list(_TRAITS)))
+    differences = (
+        f"if(label, 1, -1) * (picked_{name} - {name}) AS {name}" for name in ("distance_km", *_TRAITS)
+    )
+    return (
+        distance_join(picks, rivals, radius_km)
+        .selectExpr("*", "hash(left_lat, right_lat) > 0 AS label")
+        .selectExpr("label", "searches * hotels AS weight", *differences)
+    )

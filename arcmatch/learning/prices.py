@@ -14,6 +14,8 @@ from arcmatch.operators.neighborhood import aggregate_within
 from arcmatch.plans.checkpoints import fresh_folder, materialize
 from arcmatch.sources.tables import read_table
 
+_HOTEL = ["hotel_id"]
+
 # Region, town, quarter and street, from the outside in.
 _PRICE_RADII_KM = (30.0, 8.0, 1.5, 0.4)
 _DINING_RADIUS_KM = 1.0
@@ -22,7 +24,9 @@ _DINING_RADIUS_KM = 1.0
 _PRIOR_HOTELS = 2.0
 
 
-def run_price_model(hotels: DataFrame, restaurants: DataFrame, model_path: str) -> training.LearningRun:
+def run_price_model(
+    hotels: DataFrame, restaurants: DataFrame, model_path: str
+) -> training.LearningRun:
     """Learn log prices by linear regression, and predict them for held-out and unpriced hotels.
 
     The quality is the mean absolute ``error`` in log price on priced held-out hotels, next to the
@@ -32,18 +36,19 @@ def run_price_model(hotels: DataFrame, restaurants: DataFrame, model_path: str)
     hotels = hotels.where(valid_position()).withColumn("held_out", held_out)
     taught = F.when(~held_out, log_price)
     # Rounding bounds the number of different values that the exact percentiles must hold.
-    spread = hotels.agg(F.percentile(F.rint(taught * 200) / 200, [0.005, 0.5, 0.99])).first()[0]
-    low, median, high = spread or (0.0, 0.0, 0.0)
+    usual = hotels.agg(F.percentile(F.rint(taught * 200) / 200, [0.005, 0.5, 0.99])).first()[0]
+    low, median, high = usual or (0.0, 0.0, 0.0)
 
     prediction = F.lit(None).cast("double")
-    if spread:
-        # Clipping keeps prices that are off by a factor of a hundred from dragging their neighbours.
-        label = F.when(taught.isNotNull(), F.least(F.greatest(taught, F.lit(low)), F.lit(high)) - median)
-        hotels, features = _with_features(hotels.withColumn("label", label), restaurants)
-        examples = hotels.where(F.col("label").isNotNull()).select("label", training.as_vector(features))
-        model = training.fit_and_save(LinearRegression(regParam=1e-3, solver="normal"), examples, model_path)
-        estimate = training.linear_score(model, list(map(F.col, features))) + median
-        prediction = F.round(F.exp(F.least(F.greatest(estimate, F.lit(low)), F.lit(high))), 2)
+    if usual:
+        # Clipping keeps prices that are a hundred times too high from dragging their neighbours.
+        labelled = hotels.withColumn("label", training.clipped(taught, low, high) - median)
+        hotels, features = _with_features(labelled, restaurants)
+        examples = hotels.where("label IS NOT NULL").select("label", training.as_vector(features))
+        regression = LinearRegression(regParam=1e-3, solver="normal")
+        model = training.fit_and_save(regression, examples, model_path)
+        estimate = training.clipped(training.linear_score(model, features) + median, low, high)
+        prediction = F.round(F.exp(estimate), 2)
 
     scored = hotels.where(held_out | log_price.isNull()).withColumn("predicted_price", prediction)
     quality = scored.agg(
@@ -51,7 +56,8 @@ def run_price_model(hotels: DataFrame, restaurants: DataFrame, model_path: str)
         F.avg(F.abs(F.ln("predicted_price") - log_price)).alias("error"),
         F.avg(F.abs(log_price - median)).alias("baseline_error"),
     )
-    return training.report("hotel prices", scored.select("hotel_id", "held_out", "predicted_price"), quality)
+    predictions = scored.select("hotel_id", "held_out", "predicted_price")
+    return training.report("hotel prices", predictions, quality)
 
 
 def predict_hotel_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,29 +67,30 @@ def predict_hotel_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_features(hotels: DataFrame, restaurants: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Describe each hotel, and the labelled hotels around it without itself."""
-    has_stars = F.col("stars").between(1, 5)
-    hotels = hotels.select(
-        *("hotel_id", "lat", "lon", "price", "held_out", "label"),
-        F.when(has_stars, F.col("stars") - 3.0).otherwise(0.0).alias("grade"),
-        F.when(has_stars, 0.0).otherwise(F.coalesce(F.ln(F.col("rooms") / 30), F.lit(0.0))).alias("size"),
-    )
+    """Describe each hotel, and the labelled hotels around it without itself.
+
+    A hotel's size only stands in for its stars where those are unknown.
+    """
+    facts = ["hotel_id", "price", "held_out", "label"]
+    grade = "if(stars BETWEEN 1 AND 5, stars - 3D, 0) AS grade"
+    size = "if(stars BETWEEN 1 AND 5, 0, coalesce(ln(rooms / 30), 0)) AS size"
+    hotels = hotels.selectExpr(*facts, "lat", "lon", grade, size)
+    is_teacher = F.col("label").isNotNull()
+
     measures = {}
     for level, radius_km in enumerate(_PRICE_RADII_KM):
         measures[f"hotels_{level}"] = count(radius_km)
-        measures.update({f"{trait}_{level}": total(trait, radius_km) for trait in ("label", "grade")})
-    is_teacher = F.col("label").isNotNull()
-    around = aggregate_within(hotels, hotels.where(is_teacher), max(_PRICE_RADII_KM), measures, key=["hotel_id"])
-    dining = aggregate_within(
-        hotels.select("hotel_id", "lat", "lon"), restaurants, _DINING_RADIUS_KM, {"dining": count()}, key=["hotel_id"]
-    )
+        measures |= {f"{trait}_{level}": total(trait, radius_km) for trait in ("label", "grade")}
+    dining = {"dining": count()}
+    described = materialize(aggregate_within(hotels, restaurants, _DINING_RADIUS_KM, dining, key=_HOTEL))
+    teachers = hotels.where(is_teacher)
+    described = aggregate_within(described, teachers, max(_PRICE_RADII_KM), measures, key=_HOTEL)
 
     features = {"grade": F.col("grade"), "size": F.col("size"), "dining": F.log1p("dining")}
     for trait in ("label", "grade"):
         mean, own = F.lit(0.0), F.when(is_teacher, F.col(trait)).otherwise(0.0)
         for level in range(len(_PRICE_RADII_KM)):
-            others = F.col(f"hotels_{level}") - is_teacher.cast("int")
-            mean = (F.col(f"{trait}_{level}") - own + _PRIOR_HOTELS * mean) / (others + _PRIOR_HOTELS)
+            weight = F.col(f"hotels_{level}") - is_teacher.cast("int") + _PRIOR_HOTELS
+            mean = (F.col(f"{trait}_{level}") - own + _PRIOR_HOTELS * mean) / weight
             features[f"{trait}_{level}"] = mean
-    described = around.join(dining.select("hotel_id", "dining"), "hotel_id").withColumns(features)
-    return materialize(described.select("hotel_id", "price", "held_out", "label", *features)), list(features)
+    return materialize(described.withColumns(features).select(*facts, *features)), list(features)

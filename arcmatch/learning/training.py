@@ -33,6 +33,11 @@ def as_vector(features: Sequence[Column | str]) -> Column:
     return array_to_vector(F.array(*features).cast("array<double>")).alias("features")
 
 
+def clipped(value: Column, low: float, high: float) -> Column:
+    """The value, moved into a range if it lies outside; null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def fit_and_save(estimator: Estimator, examples: DataFrame, path: str) -> Model:
     """Fit a model, replace ``path`` with it, and return the saved copy."""
     model = estimator.fit(examples)
@@ -56,14 +61,14 @@ def fit_logistic(
     )
     if merged.agg(F.min("label"), F.max("label")).first() != (0.0, 1.0):
         return None
-    regression = LogisticRegression(weightCol="weight", regParam=1e-4, fitIntercept=intercept, tol=1e-5)
-    return fit_and_save(regression, merged, path)
+    regression = LogisticRegression(weightCol="weight", regParam=1e-4, fitIntercept=intercept)
+    return fit_and_save(regression.setTol(1e-5), merged, path)
 
 
-def linear_score(model: Model, features: Sequence[Column]) -> Column:
-    """A linear model's margin as a plain expression, which runs in generated code."""
+def linear_score(model: Model, features: Sequence[str]) -> Column:
+    """A linear model's margin on the named columns, as an expression for generated code."""
     terms = zip(features, model.coefficients.toArray().tolist(), strict=True)
-    return sum((feature * weight for feature, weight in terms), F.lit(model.intercept))
+    return sum((F.expr(feature) * weight for feature, weight in terms), F.lit(model.intercept))
 
 
 def report(job: str, predictions: DataFrame, quality: DataFrame) -> LearningRun:

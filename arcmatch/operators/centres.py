@@ -17,7 +17,7 @@ from arcmatch.functions.sphere import (
     valid_position,
 )
 from arcmatch.kernels.medians import spherical_medians
-from arcmatch.operators.points import union_points
+from arcmatch.operators.points import merge_positions, union_points
 from arcmatch.plans.balance import Lookup
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.limits import task_count
@@ -47,14 +47,15 @@ def footprints(points: DataFrame, key: str) -> DataFrame:
     centres = points.groupBy(key).agg(lat.alias("centre_lat"), lon.alias("centre_lon"))
 
     # The narrowest arc is what the widest gap between two neighbouring longitudes leaves over.
-    ordered = with_preceding_max(points, [key], ["lon", "lat"], F.col("lon"), "previous_lon")
+    spots = merge_positions(points, F.count("*").alias("points"), by=[key])
+    ordered = with_preceding_max(spots, [key], ["lon", "lat"], F.col("lon"), "previous_lon")
     inner_gap = F.max(F.col("lon") - F.col("previous_lon"))
     return (
         Lookup(centres, [key])
         .join(ordered)
         .groupBy(key, "centre_lat", "centre_lon")
         .agg(
-            F.count("*").alias("points"),
+            F.sum("points").alias("points"),
             F.max(haversine_km("centre_lat", "centre_lon", "lat", "lon")).alias("reach_km"),
             F.least(F.max("lon") - F.min("lon"), 360 - inner_gap).alias("lon_span"),
         )

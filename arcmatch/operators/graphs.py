@@ -32,19 +32,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     roots = Window.partitionBy("node").orderBy("root")
     levels = []
     while True:
-        seen = _contract_in_tasks(edges, chunk_rows)
+        # A retried task may form other chunks, so the result is fixed before it is shuffled.
+        seen = materialize(_contract_in_tasks(edges, chunk_rows))
         seen = materialize(seen.withColumn("component", F.min("root").over(roots)).distinct())
         levels.append(seen.where("root = component").drop("root"))
         edges = seen.where("root <> component").selectExpr("root AS a", "component AS b")
-        remaining = edges.count()
-        if remaining < chunk_rows:
+        if edges.count() < chunk_rows:
             break
         # Grouping edges by the end with the smaller hash shortens every chain by a third or more.
         ends = (F.xxhash64(F.lit(len(levels)), end) for end in "ab")
         edges = edges.distinct().withColumn("end", F.least(*ends)).hint("rebalance", "end")
         edges = edges.sortWithinPartitions("end")
 
-    labels = _contract_in_tasks(edges.coalesce(1), chunk_rows)
+    # What is left has just been counted, and fits in one chunk.
+    labels = _contract_in_tasks(edges.repartition(1), chunk_rows)
     for finer in reversed(levels):
         labels = Lookup(labels.toDF("component", "merged"), ["component"]).join(finer, "left")
         labels = labels.selectExpr("node", "coalesce(merged, component) AS component")

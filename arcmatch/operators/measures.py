@@ -168,15 +168,14 @@ class Aggregation:
         def prepare(table: pa.RecordBatch, name: str, merge: str, leader: str, weight: Callable):
             """A measure's reduction, and how its results become values. Extremes reduce ranks."""
             if merge != "sum":
-                order = "ascending" if merge == "min" else "descending"
-                ranking = pc.array_sort_indices(table[leader], order=order)
-                ranks = Reduction(np.argsort(ranking), np.minimum, len(table))
-                return ranks, table[name].take(ranking).take
+                order = "ascending" if merge == "max" else "descending"
+                ranking = pc.array_sort_indices(table[leader], order, null_placement="at_start")
+                return Reduction(np.argsort(ranking), np.maximum), table[name].take(ranking).take
 
             def factor(chords: np.ndarray) -> np.ndarray:
                 return weight(np.arcsin(np.minimum(chords / 2, 1)) * (2 * EARTH_RADIUS_KM))
 
-            return Reduction(table[name].fill_null(0).to_numpy(), np.add, 0, weight and factor), pa.array
+            return Reduction(table[name].fill_null(0).to_numpy(), np.add, weight and factor), pa.array
 
         def work(probes, reach, targets, table: pa.RecordBatch) -> Iterator[list]:
             reductions, finishes = zip(*(prepare(table, *recipe) for recipe in recipes), strict=True)
@@ -189,7 +188,7 @@ class Aggregation:
                 yield [probe, *(table[name].take(examples[kind]) for name in by), ring, *values]
 
         typed = (f"double({quoted(n)}) AS {quoted(n)}" if weight else quoted(n) for n, *_, weight in recipes)
-        return in_tiles(join, site, work, join.right.selectExpr(*by, f"0 AS {RING}", *typed).schema)
+        return in_tiles(join, site, work, join.right.selectExpr(*by, f"0 AS {RING}", *typed).schema, speedup=30)
 
     def _condense(self, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
         return targets.groupBy(*keys, *self.by).agg(*self.merged(by_ring=False))

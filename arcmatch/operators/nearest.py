@@ -242,7 +242,7 @@ class NearestSearch:
             for probe, target in in_chunks(found):
                 yield [probe, *table.select(columns).take(target).columns]
 
-        return in_tiles(join, site, work, join.right.select(*map(quoted, columns)).schema)
+        return in_tiles(join, site, work, join.right.select(*map(quoted, columns)).schema, speedup=300)
 
     def _open_blocks(self, level: Level, site: str) -> DataFrame:
         """Open only the blocks that could beat the far corner of the best block of ``k`` targets."""

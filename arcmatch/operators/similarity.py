@@ -6,8 +6,6 @@ spot is never compared pair by pair.
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +13,18 @@ from arcmatch.functions.sphere import valid_position
 from arcmatch.operators.clusters import spanning_links
 from arcmatch.operators.graphs import connected_components
 from arcmatch.operators.joins import self_join
+from arcmatch.plans import zones
 from arcmatch.plans.balance import spread
 from arcmatch.plans.checkpoints import materialize
+from arcmatch.plans.crowds import crowded_keys
 
 # So many of the commonest tokens are ranked by frequency; all others count as equally rare.
 _RANKED_TOKENS = 256
 
-_NAME_SEGMENTS = 4
+# 64 bits, of which every token of `tokens` sets one.
+_SIGNATURE = "aggregate(tokens, 0L, (bits, token) -> bits | shiftleft(1L, hash(token)))"
+
+_TEXT_SEGMENTS = 4
 
 
 def similar_sets_nearby(
@@ -40,26 +43,23 @@ def similar_sets_nearby(
     """
     if not 0 < min_similarity <= 1:
         raise ValueError(f"min_similarity must be above 0 and at most 1, got {min_similarity!r}")
-    sets = spread(points.where(valid_position())).select(id_column, "lat", "lon", tokens.alias("set"))
-    sets = materialize(sets).where(F.size("set") >= max(min_shared, 1))
-
-    size = F.size("set")
+    points = spread(points.where(valid_position()))
+    sets = materialize(points.select(id_column, "lat", "lon", tokens.alias("tokens")))
+    size = F.size("tokens")
+    described = {"tokens": _rarest_first(sets), "size": size, "signature": F.expr(_SIGNATURE)}
+    sets = materialize(sets.where(size >= max(min_shared, 1)).withColumns(described))
     needed = F.greatest(F.ceil(size * min_similarity - 1e-9), F.lit(min_shared)).cast("int")
-    keyed = sets.withColumn("set", _rarest_first(sets)).select(
-        "*",
-        size.alias("size"),
-        _signature("set").alias("signature"),
-    ).withColumn("token", F.explode(F.slice("set", 1, size - needed + 1)))
+    keyed = sets.withColumn("token", F.explode(F.slice("tokens", 1, size - needed + 1)))
 
     # Every bit in which two signatures differ proves a token that only one of the sets has.
     sizes = F.col("first_size") + F.col("second_size")
-    differences = F.bit_count(F.col("first_signature").bitwiseXOR(F.col("second_signature")))
-    plausible = differences <= sizes * ((1 - min_similarity) / (1 + min_similarity)) + 1e-9
+    allowed = sizes * ((1 - min_similarity) / (1 + min_similarity)) + 1e-9
     shared = F.size("shared")
     return (
         self_join(keyed, id_column, radius_km, on=["token"])
-        .where(plausible)
-        .withColumn("shared", F.explode(F.array(F.array_intersect("first_set", "second_set"))))
+        .where(F.expr("bit_count(first_signature ^ second_signature)") <= allowed)
+        # Coming from a generator, the intersection is not copied into each test below.
+        .selectExpr("*", "explode(array(array_intersect(first_tokens, second_tokens))) AS shared")
         .withColumn("similarity", shared / (sizes - shared))
         .where((F.get("shared", 0) == F.col("token")) & (shared >= min_shared))
         .where(F.col("similarity") >= min_similarity)
@@ -72,45 +72,41 @@ def group_near_duplicates(
 ) -> DataFrame:
     """Chain points within the radius whose texts differ by at most one edit into groups.
 
-    Returns the id and ``component``, the smallest id of its group, for every point that is in a group
-    with others. Null and empty texts link to nothing.
+    Returns the id and ``component``, the smallest id of its group, for every point that is in a
+    group with others. Null and empty texts link to nothing.
     """
-    named = points.where(valid_position()).select(F.col(id_column).alias("node"), "lat", "lon", text.alias("text"))
+    named = points.select(F.col(id_column).alias("node"), "lat", "lon", text.alias("text"))
     named = materialize(named).where("text <> ''")
-    as_either = _edit_keys("length(text)") + _edit_keys("(length(text) + 1)")
-    probes = named.selectExpr("*", f"explode(array({', '.join(as_either)})) AS key")
-    targets = named.selectExpr("*", f"explode(array({', '.join(_edit_keys('length(text)'))})) AS key")
-    targets = targets.withColumnRenamed("text", "other_text")
-    links = spanning_links(probes, targets, radius_km, on=["key"], by=["other_text"])
-    links = links.where("a <> b AND levenshtein(text, other_text, 1) >= 0")
+    probes, targets, on = named, named, []
+    located = (zones.locate(named, side) for side in (zones.PROBE, zones.TARGET))
+    if crowded_keys(zones.cell_join(*located, radius_km)):
+        probes, targets, on = _with_edit_keys(named, [0, 1]), _with_edit_keys(named, [0]), ["key"]
+    links = spanning_links(probes, targets.withColumnRenamed("text", "other"), radius_km, on, ["other"])
+    links = links.where("a <> b AND levenshtein(text, other, 1) >= 0")
     return connected_components(links).withColumnRenamed("node", id_column)
 
 
 def _rarest_first(sets: DataFrame) -> Column:
-    """The column ``set`` in one order for all rows, with the commonest tokens last."""
-    counts = sets.select(F.explode("set").alias("token")).groupBy("token").count()
-    commonest = counts.orderBy(F.desc("count"), "token").limit(_RANKED_TOKENS)
-    ascending = F.lit([row.token for row in reversed(commonest.collect())]).cast("array<string>")
-    ranked = F.transform("set", lambda t: F.struct(F.array_position(ascending, t), t.alias("token")))
-    return F.sort_array(ranked)["token"]
-
+    """The column ``tokens`` in one order for all rows, with the commonest last."""
+    counts = sets.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    commonest = counts.orderBy(F.desc("count"), "token").take(_RANKED_TOKENS)
+    ascending = F.lit([row.token for row in reversed(commonest)]).cast("array<string>")
 
-def _signature(tokens: str) -> Column:
-    """64 bits, of which every token sets one."""
+    def ranked(token: Column) -> Column:
+        return F.struct(F.array_position(ascending, token), token.alias("token"))
 
-    def add(bits: Column, token: Column) -> Column:
-        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(token)))
+    return F.sort_array(F.transform("tokens", ranked))["token"]
 
-    return F.aggregate(tokens, F.lit(0).cast("long"), add)
 
+def _with_edit_keys(rows: DataFrame, longer_by: list[int]) -> DataFrame:
+    """Copy rows under each ``key`` that they may share with a text that is so much longer.
 
-def _edit_keys(longer_length: str) -> list[str]:
-    """Hashes of ``text`` with one segment left out, where segments divide ``longer_length``.
-
-    A single edit touches one segment of the longer text, so both texts agree on the rest.
+    A single edit touches one segment of the longer text, so both texts agree on all the rest.
     """
-    edges = [f"int({longer_length} * {n} DIV {_NAME_SEGMENTS})" for n in range(_NAME_SEGMENTS + 1)]
-    return [
-        f"xxhash64({longer_length}, {start}, left(text, {start}), right(text, {longer_length} - {end}))"
-        for start, end in pairwise(edges)
-    ]
+    start, end = (f"int(size * (segment + {step}) DIV {_TEXT_SEGMENTS})" for step in (0, 1))
+    key = f"xxhash64(size, segment, left(text, {start}), right(text, size - {end}))"
+    return (
+        rows.withColumn("size", F.explode(F.array(*(F.length("text") + n for n in longer_by))))
+        .withColumn("segment", F.explode(F.lit(list(range(_TEXT_SEGMENTS)))))
+        .select(*rows.columns, F.expr(key).alias("key"))
+    )

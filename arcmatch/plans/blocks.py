@@ -46,9 +46,6 @@ _CUTS_PER_AXIS = 16
 # Every level divides a box's width by `_CUTS_PER_AXIS`, so these go from the globe to micrometres.
 _MAX_LEVELS = 11
 
-# A task handles this many times more pairs as a tile than as rows of a join.
-_TILE_SPEEDUP = 200
-
 
 class Level(NamedTuple):
     """Crowds cut into blocks: probes join ``blocks`` on ``keys``, and members on ``block_keys``."""
@@ -90,15 +87,17 @@ def in_tiles(
     site: str,
     work: Callable[..., Iterator[list]],
     result: StructType,
+    speedup: int,
 ) -> DataFrame:
     """Run ``work`` on each tile: a bounded number of probes and targets with one join key.
 
     ``work`` gets the probes' vectors, their reach, the targets' vectors and the targets' table. It
     yields the indexes of probes followed by the columns of ``result``, and must not refer to this
     package, apart from its kernels. The rows come back with their probe's ``site`` in front.
+    ``speedup`` is how many times more pairs it gets through than a join does.
     """
     spark = join.left.sparkSession
-    sides = join.shuffled(cut_right=True, task_pairs=TASK_PAIRS.of(spark) * _TILE_SPEEDUP)
+    sides = join.shuffled(cut_right=True, task_pairs=TASK_PAIRS.of(spark) * speedup)
     schema = StructType([sides.left.schema[site], *result]).toNullable()
     arrow_schema, probe_axes, target_axes = to_arrow_schema(schema), PROBE.vector, TARGET.vector
 

@@ -32,13 +32,16 @@ class Crowd(NamedTuple):
     site: str
 
 
+def crowded_keys(join: BalancedJoin) -> dict[int, float]:
+    """The estimated numbers of targets in the most crowded cells, by the hash of their keys."""
+    limit = CROWDED_ROWS.of(join.right.sparkSession)
+    return {key: rows for key, rows in join.right_profile.commonest.items() if rows > limit}
+
+
 def is_crowded(join: BalancedJoin) -> bool:
     """Whether crowded cells hold so many pairs that avoiding them is worth further jobs."""
-    spark = join.left.sparkSession
-    limit = CROWDED_ROWS.of(spark)
-    crowds = {key: rows for key, rows in join.right_profile.commonest.items() if rows > limit}
-    pairs = sum(join.left_profile.rows(key) * rows for key, rows in crowds.items())
-    return pairs > _TASKS_PER_DETOUR * TASK_PAIRS.of(spark)
+    pairs = sum(join.left_profile.rows(key) * rows for key, rows in crowded_keys(join).items())
+    return pairs > _TASKS_PER_DETOUR * TASK_PAIRS.of(join.left.sparkSession)
 
 
 def answer_probes(

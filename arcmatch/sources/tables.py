@@ -63,6 +63,11 @@ def read_searches(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
     return read_points(spark, data_dir, "searches", "search_id", *columns).distinct()
 
 
+def read_town_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``town_id``, ``town_lat`` and ``town_lon`` of the towns whose centre is known."""
+    return read_points(spark, data_dir, "towns", "town_id").toDF("town_id", "town_lat", "town_lon")
+
+
 def numbered_values(spark: SparkSession, values: Sequence, index: str, name: str) -> DataFrame:
     """A list of parameters as a table with their positions, to give a report all its rows."""
     return spark.range(1, numPartitions=1).select(F.posexplode(F.lit(list(values))).alias(index, name))

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from arcmatch.functions.clock import HOUR_MICROS, period_start
 from arcmatch.functions.sphere import check_radius
 from arcmatch.operators.grid import assign_cells
-from arcmatch.operators.joins import distance_join
+from arcmatch.operators.measures import total, weighted_total
+from arcmatch.operators.neighborhood import aggregate_within
 from arcmatch.operators.points import merge_positions
 from arcmatch.plans.checkpoints import fresh_folder, materialize
 from arcmatch.sources.batches import BatchTable, KeyedTable
@@ -77,8 +78,10 @@ class HotelDemand(StreamJob):
         window_micros = self._PANES_PER_WINDOW * self._PANE_MICROS
         closed_until = first_arrival - MAX_CLOCK_GAP_MICROS - window_micros
 
-        pairs = distance_join(spots, self._hotels, self._radius_km)
-        added = pairs.withColumn("total_km", F.col("searches") * F.col("distance_km"))
+        sums = {"searches": total("searches"), "total_km": weighted_total("searches", lambda km: km)}
+        added = aggregate_within(
+            self._hotels, spots, self._radius_km, sums, key=["hotel_id"], by=["pane"]
+        )
         carried = self._panes.read_last(before=batch_id).where(F.col("pane") > closed_until)
         panes = self._panes.write(
             added.select(self._panes.columns)
