@@ -40,9 +40,8 @@ def k_nearest_restaurants(
     """The nearest restaurants of every hotel, in order."""
     hotels = read_points(spark, data_dir, "hotels", "hotel_id")
     restaurants = read_points(spark, data_dir, "restaurants", "restaurant_id")
-    found = nearest(
-        hotels, restaurants, key=_HOTEL, target_id="restaurant_id", k=k, max_km=radius_km, how="inner"
-    )
+    search = {"key": _HOTEL, "target_id": "restaurant_id", "k": k, "max_km": radius_km}
+    found = nearest(hotels, restaurants, **search, how="inner")
     return found.select("hotel_id", "neighbor_rank", "restaurant_id", "distance_km")
 
 
@@ -69,7 +68,8 @@ def cuisine_cover_radius(
 ) -> DataFrame:
     """How many cuisines are near each hotel, and how far a guest goes for a choice of five."""
     hotels = read_points(spark, data_dir, "hotels", "hotel_id")
-    restaurants = read_points(spark, data_dir, "restaurants", clean_label("cuisine").alias("cuisine"))
+    cuisine = clean_label("cuisine").alias("cuisine")
+    restaurants = read_points(spark, data_dir, "restaurants", cuisine)
     place = F.row_number().over(Window.partitionBy(_HOTEL).orderBy("distance_km"))
     return (
         distance_to_each_kind(hotels, restaurants, "cuisine", radius_km, key=_HOTEL)

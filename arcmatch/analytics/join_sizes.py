@@ -40,6 +40,7 @@ def approx_distance_quantiles(
     hotels = read_points(spark, data_dir, "hotels", "hotel_id", "stars")
     restaurants = read_points(spark, data_dir, "restaurants", "restaurant_id")
     quantiles = {"p50_km": 0.5, "p90_km": 0.9, "p99_km": 0.99}
-    found = estimates.distance_quantiles(hotels, restaurants, radius_km, "stars", quantiles.values())
+    shares = list(quantiles.values())
+    found = estimates.distance_quantiles(hotels, restaurants, radius_km, "stars", shares)
     columns = (F.col("quantiles_km")[index].alias(name) for index, name in enumerate(quantiles))
     return found.select("stars", "pairs", *columns)

@@ -18,9 +18,8 @@ _CELL = ["cell_y", "cell_x"]
 def density_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurants and hotels per grid cell at every resolution, for a zoomable map."""
     kinds = ("restaurants", "hotels")
-    places = union_points(
-        *(tag_source(read_points(spark, data_dir, kind).select("lat", "lon"), kind) for kind in kinds)
-    )
+    tables = (read_points(spark, data_dir, kind).select("lat", "lon") for kind in kinds)
+    places = union_points(*map(tag_source, tables, kinds))
     resolution = "cells_per_degree"
     return (
         places.withColumn(resolution, F.explode(F.lit(list(grid.RESOLUTIONS))))
@@ -36,7 +35,8 @@ def search_hot_spots(
     """The Getis-Ord Gi* score of every cell with a search: how busy it and its neighbours are."""
     searches = assign_cells(read_searches(spark, data_dir), cells_per_degree)
     cells = materialize(searches.groupBy(_CELL).agg(F.count("*").alias("searches")))
-    size, mean, deviation = cells.agg(F.count("*"), F.avg("searches"), F.stddev_pop("searches")).first()
+    overall = cells.agg(F.count("*"), F.avg("searches"), F.stddev_pop("searches"))
+    size, mean, deviation = overall.first()
 
     # Every cell hands its count to itself and to its eight neighbours.
     handed = cells.withColumn("origin", F.struct(*_CELL))

@@ -30,7 +30,9 @@ def hotel_skyline(spark: SparkSession, data_dir: str) -> DataFrame:
     return unbeaten.select("hotel_id", "town_id", "price", "centre_km")
 
 
-def price_against_neighbors(spark: SparkSession, data_dir: str, radius_km: float = 5.0) -> DataFrame:
+def price_against_neighbors(
+    spark: SparkSession, data_dir: str, radius_km: float = 5.0
+) -> DataFrame:
     """Each hotel's price against the median of the others nearby that are within one star of it."""
     hotels = _priced_hotels(spark, data_dir, "stars").where(F.col("stars").isNotNull())
     offer = ["peer_stars", "peer_price"]
@@ -52,8 +54,8 @@ def price_against_neighbors(spark: SparkSession, data_dir: str, radius_km: float
 def price_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moran's I of log prices at each standard radius: how alike the prices of neighbours are."""
     hotels = _priced_hotels(spark, data_dir)
-    size, mean, variance, varies = hotels.agg(
-        F.count("*"), F.avg(F.ln("price")), F.var_pop(F.ln("price")), F.min("price") < F.max("price")
+    size, mean, variance, varies = hotels.selectExpr(
+        "count(*)", "avg(ln(price))", "var_pop(ln(price))", "min(price) < max(price)"
     ).first()
     hotels = hotels.withColumn("z", F.ln("price") - (mean or 0.0))
     *edges, radius_km = STANDARD_RADII_KM
@@ -71,7 +73,8 @@ def price_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         numbered_values(spark, STANDARD_RADII_KM, RING, "radius_km")
         .join(rings, RING, "left")
-        .select("radius_km", F.shiftright(pairs, 1).alias("pairs"), autocorrelation.alias("autocorrelation"))
+        .select("radius_km", F.shiftright(pairs, 1), autocorrelation)
+        .toDF("radius_km", "pairs", "autocorrelation")
     )
 
 

@@ -79,11 +79,14 @@ def cross_match_listings(spark: SparkSession, data_dir: str, radius_km: float =
     hotels = read_points(spark, data_dir, "hotels", "hotel_id", *position)
     search = partial(nearest, key=["listing_id"], max_km=radius_km, how="inner")
     choices = search(listings, hotels, target_id="hotel_id").selectExpr(
-        "listing_id", "partner", "hotel_id AS matched_hotel_id", "hotel_lat AS lat", "hotel_lon AS lon"
+        "listing_id", "partner", "hotel_id", "hotel_lat AS lat", "hotel_lon AS lon"
     )
     rivals = listings.withColumnRenamed("listing_id", "chosen_id")
-    replies = search(materialize(choices), rivals, target_id="chosen_id", on=["partner"])
-    mutual = replies.where("chosen_id = listing_id").select("listing_id", "matched_hotel_id", "distance_km")
+    mutual = (
+        search(materialize(choices), rivals, target_id="chosen_id", on=["partner"])
+        .where("chosen_id = listing_id")
+        .selectExpr("listing_id", "hotel_id AS matched_hotel_id", "distance_km")
+    )
     return listings.select("listing_id", "partner").join(mutual, "listing_id", "left")
 
 

@@ -61,10 +61,11 @@ def restaurant_guest_share(spark: SparkSession, data_dir: str, radius_km: float
 def interpolate_ratings(
     spark: SparkSession, data_dir: str, k: int = 8, radius_km: float = 5.0
 ) -> DataFrame:
-    """A rating for each unrated restaurant, by inverse squared distance from its rated neighbours."""
+    """A rating for each unrated restaurant: its neighbours', by inverse squared distance."""
     restaurants = read_points(spark, data_dir, "restaurants", "restaurant_id", "rating")
     unrated = restaurants.where(known_rating().isNull()).drop("rating")
-    rated = restaurants.where(known_rating().isNotNull()).withColumnRenamed("restaurant_id", "rated_id")
+    rated = restaurants.where(known_rating().isNotNull())
+    rated = rated.withColumnRenamed("restaurant_id", "rated_id")
     weight = F.when(F.col("rating").isNotNull(), F.greatest("distance_km", F.lit(0.01)) ** -2)
     return (
         nearest(unrated, rated, key=_RESTAURANT, target_id="rated_id", k=k, max_km=radius_km)
@@ -85,7 +86,7 @@ def competitor_pairs(spark: SparkSession, data_dir: str, radius_km: float = 0.1)
 def similar_restaurants_nearby(
     spark: SparkSession, data_dir: str, radius_km: float = 1.0, min_similarity: float = 0.5
 ) -> DataFrame:
-    """Pairs of restaurants in walking distance that describe themselves with nearly the same tags."""
+    """Pairs of restaurants in walking distance that have nearly the same tags."""
     restaurants = read_points(spark, data_dir, "restaurants", "restaurant_id", "tags")
     return similar_sets_nearby(
         restaurants, "restaurant_id", clean_tags(), radius_km, min_similarity, min_shared=2
@@ -97,9 +98,11 @@ def cuisine_colocation(spark: SparkSession, data_dir: str, radius_km: float = 0.
     restaurants = _with_cuisine(spark, data_dir)
     others = restaurants.withColumnRenamed("cuisine", "other")
     totals = restaurants.groupBy("cuisine").agg(F.count("*").alias("total"))
+    next_door = aggregate_within(
+        restaurants, others, radius_km, {"n": count()}, key=_RESTAURANT, by=["other"]
+    )
     directed = (
-        aggregate_within(restaurants, others, radius_km, {"n": count()}, key=_RESTAURANT, by=["other"])
-        .where(F.col("cuisine") != F.col("other"))
+        next_door.where(F.col("cuisine") != F.col("other"))
         .groupBy("cuisine", "other")
         .agg(F.sum("n").alias("pairs"), F.count("*").alias("beside"))
         .join(totals, "cuisine")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +39,8 @@ def picked_hotel_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every search, the number of hotels within its own radius and the cheapest of them."""
-    searches = read_table(spark, data_dir, "searches").select("search_id", "lat", "lon", "radius_km")
+    searches = read_table(spark, data_dir, "searches")
+    searches = materialize(searches.select("search_id", "lat", "lon", "radius_km").distinct())
     hotels = read_points(spark, data_dir, "hotels", "hotel_id", known_price().alias("price"))
     hotels = with_sort_key(hotels, ["price", "hotel_id"], "dearness")
     measures = {
@@ -51,7 +54,6 @@ def answer_searches(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(valid_radius("radius_km"), "ok")
         .otherwise("bad_radius")
     )
-    searches = materialize(searches.distinct())
     answered = aggregate_within(searches, hotels, "radius_km", measures, key=_SEARCH).selectExpr(
         "search_id", "'ok' AS status", "hotels", "cheapest_hotel_id", "lowest_price"
     )
@@ -62,7 +64,7 @@ def answer_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 def searches_as_of(spark: SparkSession, data_dir: str, radius_km: float = 1.0) -> DataFrame:
     """Each search replayed against the hotels as they stood: how many were near, at what price."""
     values = ["hotel_id", "lat", "lon", "price"]
-    originals = read_table(spark, data_dir, "hotels").select(*values, F.lit(False).alias("is_deleted"))
+    originals = read_table(spark, data_dir, "hotels").selectExpr(*values, "false AS is_deleted")
     changes = read_table(spark, data_dir, "hotel_changes")
     changes = changes.select(*values, "is_deleted", "changed_at", "change_id").distinct()
     versions = changes.unionByName(originals, allowMissingColumns=True)
@@ -85,10 +87,11 @@ def stay_and_dine(spark: SparkSession, data_dir: str, radius_km: float = 1.0) ->
     restaurants = read_points(spark, data_dir, "restaurants", "restaurant_id", "rating")
     good = restaurants.where(F.col("rating").between(4.0, 5.0)).drop("rating")
     hotels = read_points(spark, data_dir, "hotels", "hotel_id")
-    stays = nearest(hotels, good, key=["hotel_id"], target_id="restaurant_id", max_km=radius_km, how="inner")
+    shortest_leg = partial(nearest, max_km=radius_km, how="inner")
+    stays = shortest_leg(hotels, good, key=["hotel_id"], target_id="restaurant_id")
     stays = materialize(stays.withColumnRenamed("distance_km", "onward_km").drop("neighbor_rank"))
     searches = materialize(read_searches(spark, data_dir))
-    plans = nearest(searches, stays, key=_SEARCH, target_id="hotel_id", max_km=radius_km, penalty_km="onward_km", how="inner")
+    plans = shortest_leg(searches, stays, key=_SEARCH, target_id="hotel_id", penalty_km="onward_km")
     total_km = F.col("distance_km") + F.col("onward_km")
     return plans.select("search_id", "hotel_id", "restaurant_id", total_km.alias("total_km"))
 
@@ -116,11 +119,10 @@ def device_travel(
     """How far each device moved between its searches, and how often impossibly fast."""
     searches = read_searches(spark, data_dir, "device_id", "searched_at")
     tracked = searches.where(F.col("device_id").isNotNull())
-    hops = with_previous(tracked, ["device_id"], ["searched_at", "search_id"], ["lat", "lon"]).select(
-        "device_id",
-        F.coalesce(haversine_km("previous.lat", "previous.lon", "lat", "lon"), F.lit(0.0)).alias("km"),
-        (micros_between("previous.searched_at", "searched_at") / HOUR_MICROS).alias("hours"),
-    )
+    hops = with_previous(tracked, ["device_id"], ["searched_at", "search_id"], ["lat", "lon"])
+    length = F.coalesce(haversine_km("previous.lat", "previous.lon", "lat", "lon"), F.lit(0.0))
+    duration = micros_between("previous.searched_at", "searched_at") / HOUR_MICROS
+    hops = hops.withColumns({"km": length, "hours": duration})
     km = F.col("km")
     return hops.groupBy("device_id").agg(
         F.count("*").alias("searches"),
@@ -133,8 +135,8 @@ def device_travel(
 def approx_nearest_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restaurant to suggest for every search, however remote.
 
-    A nearly nearest one would serve, but with its bound from the curve the exact search costs no
-    more than checking such a guess, so the suggestion is the nearest.
+    A nearly nearest one would serve, but proving that a guess is good enough takes the same join
+    as finding the best, so the suggestion is the nearest.
     """
     restaurants = read_points(spark, data_dir, "restaurants", "restaurant_id")
     searches = materialize(read_searches(spark, data_dir))

@@ -26,7 +26,9 @@ _CUISINES = f"""(
 
 def _pairs(left: str, right: str, radius: float | str) -> str:
     """The rows ``a`` and ``b`` of two tables that are within the radius, and their ``km``."""
-    return f"(SELECT a, b, {km('a', 'b')} AS km FROM {left} a JOIN {right} b ON {near('a', 'b', radius)})"
+    return f"""(
+        SELECT a, b, {km("a", "b")} AS km FROM {left} a JOIN {right} b ON {near("a", "b", radius)}
+    )"""
 
 
 def _nearest(left: str, left_id: str, right: str, right_id: str, radius: float, k: int = 1) -> str:
@@ -61,7 +63,8 @@ TOP_HOTELS_BY_DINING = f"""
         LEFT JOIN {_pairs(HOTELS, _RATED_RESTAURANTS, 1)} ON a.hotel_id = hotel_id GROUP BY ALL
     )
     SELECT town_id, CAST(row_number() OVER (
-            PARTITION BY town_id ORDER BY round(dining_score, 6) DESC, hotel_id) AS INT) AS hotel_rank,
+            PARTITION BY town_id ORDER BY round(dining_score, 6) DESC, hotel_id
+            ) AS INT) AS hotel_rank,
         hotel_id, dining_score
     FROM scored QUALIFY hotel_rank <= 3
 """
@@ -131,7 +134,8 @@ PRICE_AUTOCORRELATION = f"""
 NEAREST_HOTEL = f"""
     SELECT restaurant_id, best.hotel_id, best.km AS distance_km
     FROM {RESTAURANTS} LEFT JOIN (
-        SELECT restaurant_id, min({{'rounded': round(km, 6), 'hotel_id': hotel_id, 'km': km}}) AS best
+        SELECT restaurant_id,
+            min({{'rounded': round(km, 6), 'hotel_id': hotel_id, 'km': km}}) AS best
         FROM (SELECT restaurant_id, hotel_id, {km("r", "h")} AS km FROM {RESTAURANTS} r, {HOTELS} h)
         GROUP BY ALL
     ) USING (restaurant_id)
@@ -288,12 +292,15 @@ DENSITY_CLUSTERS = f"""
     WITH RECURSIVE pairs AS MATERIALIZED (
         SELECT p.a.restaurant_id AS a, p.b.restaurant_id AS b
         FROM {_pairs(RESTAURANTS, RESTAURANTS, 0.1)} p
-    ), seeds AS MATERIALIZED (SELECT a AS node, a AS label FROM pairs GROUP BY a HAVING count(*) >= 5),
+    ), seeds AS MATERIALIZED (
+        SELECT a AS node, a AS label FROM pairs GROUP BY a HAVING count(*) >= 5
+    ),
     links AS MATERIALIZED (
         SELECT * FROM pairs WHERE a IN (SELECT node FROM seeds) AND b IN (SELECT node FROM seeds)
     ), {_LABELS}
     SELECT a AS restaurant_id,
-        CASE WHEN count(*) >= 5 THEN 'core' WHEN count(label) > 0 THEN 'border' ELSE 'noise' END AS role,
+        CASE WHEN count(*) >= 5 THEN 'core' WHEN count(label) > 0 THEN 'border'
+            ELSE 'noise' END AS role,
         min(label) AS cluster_id
     FROM pairs LEFT JOIN labels ON node = b GROUP BY a
 """
@@ -415,7 +422,9 @@ DENSITY_PYRAMID = f"""
 """
 
 SEARCH_HOT_SPOTS = f"""
-    WITH cells AS MATERIALIZED (SELECT {cell(100)}, count(*) AS searches FROM {SEARCHES} p GROUP BY ALL),
+    WITH cells AS MATERIALIZED (
+        SELECT {cell(100)}, count(*) AS searches FROM {SEARCHES} p GROUP BY ALL
+    ),
     overall AS (SELECT count(*) AS n, avg(searches) AS m, stddev_pop(searches) AS s FROM cells),
     around AS (
         SELECT a.*, count(*) AS w, sum(b.searches) AS t
@@ -423,7 +432,8 @@ SEARCH_HOT_SPOTS = f"""
         WHERE abs(a.cell_x - b.cell_x) IN (0, 1, 35999) GROUP BY ALL
     )
     SELECT cell_y, cell_x, searches,
-        CASE WHEN s > 0 AND w < n THEN (t - m * w) / (s * sqrt((n * w - w * w) / (n - 1))) END AS z_score
+        CASE WHEN s > 0 AND w < n
+            THEN (t - m * w) / (s * sqrt((n * w - w * w) / (n - 1))) END AS z_score
     FROM around, overall
 """
 

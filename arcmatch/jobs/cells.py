@@ -28,7 +28,8 @@ def expand_neighbors(
 ) -> DataFrame:
     """The grid cells around each hotel, its own included."""
     cells = grid.assign_cells(read_table(spark, data_dir, "hotels"), cells_per_degree)
-    return grid.expand_neighbors(cells.select("hotel_id", "cell_y", "cell_x"), cells_per_degree, ring)
+    cells = cells.select("hotel_id", "cell_y", "cell_x")
+    return grid.expand_neighbors(cells, cells_per_degree, ring)
 
 
 def candidate_pairs(

@@ -29,7 +29,7 @@ def run_daily_matches(
     output: str,
     radii_km: Sequence[float] = RADII_KM,
 ) -> None:
-    """Count the searches that arrived on a range of UTC dates, both included, into ``output/daily``.
+    """Count the searches that arrived between two UTC dates, inclusive, into ``output/daily``.
 
     A run joins only its own arrivals. It replaces their counts in ``output/ledger``, which is
     divided by arrival date, and then adds up the ledger for just the search dates they belong to.
@@ -42,7 +42,8 @@ def run_daily_matches(
     end = datetime.combine(last_arrival, time.max, UTC)
     dates = {"arrival_date": utc_date("received_at"), "search_date": utc_date("searched_at")}
     arrivals = searches.where(valid_position() & F.col("received_at").between(start, end))
-    arrivals = materialize(arrivals.withColumns(dates).select("search_id", "lat", "lon", *dates).distinct())
+    arrivals = arrivals.withColumns(dates).select("search_id", "lat", "lon", *dates)
+    arrivals = materialize(arrivals.distinct())
 
     entries = materialize(
         count_by_radius(arrivals, hotels, radii_km, key=["search_id"])
@@ -70,7 +71,7 @@ def read_daily_matches(spark: SparkSession, output: str) -> DataFrame:
     return stored.select("search_date", "radius_km", *_COUNTS)
 
 
-def backfill_daily_matches(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+def backfill_daily_matches(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
     """Searches and their hotel matches per day and radius, filled from all arrivals in turns."""
     searches, hotels = (read_table(spark, data_dir, table) for table in ("searches", "hotels"))
     output = fresh_folder(spark, "daily-matches")

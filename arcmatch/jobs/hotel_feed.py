@@ -21,8 +21,8 @@ _PAIR = ["restaurant_id", "hotel_id"]
 class HotelStore:
     """The hotels as a stored table that takes batches of changes.
 
-    The change with the greatest ``changed_at``, then ``change_id``, decides a hotel's state. Deleted
-    hotels stay as markers, so that an older change that arrives late cannot revive them.
+    The change with the greatest ``changed_at``, then ``change_id``, decides a hotel's state.
+    Deleted hotels stay as markers, so that an older change that arrives late cannot revive them.
     """
 
     _SCHEMA = (
@@ -74,8 +74,8 @@ class PairStore:
         self._hotels.initialize(hotels)
         if self._pairs.last_batch() is None:
             pairs = self._join(hotels.select("hotel_id", "lat", "lon"))
-            added = {"change": F.lit("added"), "old_km": F.lit(None), "new_km": F.col("distance_km")}
-            self._pairs.initialize(pairs.withColumns(added))
+            added = "'added' AS change", "NULL AS old_km", "distance_km AS new_km"
+            self._pairs.initialize(pairs.selectExpr(*_PAIR, *added))
 
     def refresh(self, changes: DataFrame) -> DataFrame:
         """Apply changes, and return the pairs that were 'added', 'removed' or 'moved' by them.
@@ -84,17 +84,19 @@ class PairStore:
         """
         batch_id = self._pairs.last_batch() + 1
         named = self._hotels.merge(changes, batch_id)
-        old, new = (
-            self._hotels.read(before, named).select("hotel_id", "lat", "lon", F.lit(step).alias("step"))
-            for before, step in ((batch_id, -1), (batch_id + 1, 1))
-        )
+        old = self._hotels.read(before=batch_id, among=named).withColumn("step", F.lit(-1))
+        new = self._hotels.read(before=batch_id + 1, among=named).withColumn("step", F.lit(1))
         # A hotel that stays where it was leaves its position and arrives at it: the steps cancel.
         moves = old.union(new).groupBy("hotel_id", "lat", "lon").agg(F.sum("step").alias("step"))
-        pairs = self._join(materialize(moves.where(F.col("step") != 0)))
-        old_km, new_km = (F.max(F.when(F.col("step") == s, F.col("distance_km"))) for s in (-1, 1))
-        change = F.when(old_km.isNull(), "added").when(new_km.isNull(), "removed").otherwise("moved")
-        differences = pairs.groupBy(_PAIR).agg(
-            change.alias("change"), old_km.alias("old_km"), new_km.alias("new_km")
+        change = "if(old_km IS NULL, 'added', if(new_km IS NULL, 'removed', 'moved'))"
+        differences = (
+            self._join(materialize(moves.where("step <> 0")))
+            .groupBy(_PAIR)
+            .agg(
+                F.expr("max(distance_km) FILTER (WHERE step < 0) AS old_km"),
+                F.expr("max(distance_km) FILTER (WHERE step > 0) AS new_km"),
+            )
+            .withColumn("change", F.expr(change))
         )
         return self._pairs.upsert(differences, batch_id)
 

@@ -39,7 +39,7 @@ class PointSource:
     schema: str | None = None
 
     def read(self, spark: SparkSession, on_invalid: str = "drop") -> DataFrame:
-        """A point table of ``<label>_id``, ``<label>_name`` if there is one, ``lat`` and ``lon``."""
+        """A point table of ``<label>_id``, ``<label>_name`` if any, ``lat`` and ``lon``."""
         columns = [
             (self.id_column, "BIGINT", f"{self.label}_id"),
             (self.name_column, "STRING", f"{self.label}_name"),
@@ -105,7 +105,8 @@ def distance_join(spark: SparkSession, data_dir: str, radius_km: float = 1.0) ->
     """Every restaurant and hotel within walking distance of each other, as a saved pair table."""
     restaurants = _table_source(data_dir, "restaurants", "restaurant", "name")
     hotels = _table_source(data_dir, "hotels", "hotel", "name")
-    return run_distance_join(spark, restaurants, hotels, radius_km, fresh_folder(spark, "pairs")).pairs
+    output = fresh_folder(spark, "pairs")
+    return run_distance_join(spark, restaurants, hotels, radius_km, output).pairs
 
 
 def distance_join_all_pairs(
@@ -148,7 +149,8 @@ def within_radius(spark: SparkSession, data_dir: str, radius_km: float = 1.0) ->
 
 
 def _table_source(data_dir: str, table: str, label: str, name: str | None = None) -> PointSource:
-    return PointSource(table_path(data_dir, table), label, f"{label}_id", name, schema=SCHEMAS[table])
+    path = table_path(data_dir, table)
+    return PointSource(path, label, f"{label}_id", name, schema=SCHEMAS[table])
 
 
 def _restaurant_hotel_pairs(

@@ -78,7 +78,7 @@ def compare_ladders(left: DataFrame, right: DataFrame, radii_km: Sequence[float]
 def matches_by_radius(
     left: DataFrame, right: DataFrame, scenarios: DataFrame, radii_km: Sequence[float]
 ) -> DataFrame:
-    """The ``matches`` of each of the ``scenarios`` at every radius, from one join at the largest."""
+    """The ``matches`` of all ``scenarios`` at every radius, from one join at the largest."""
     radii = check_radii(radii_km)
     rings = scenarios.select(*_SCENARIO, F.posexplode(F.lit(radii)).alias(RING, "radius_km"))
     counts = count_pairs_by_ring(left, right, radii, on=_SCENARIO)

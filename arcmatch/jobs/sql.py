@@ -198,7 +198,8 @@ LOAD_POINTS = """
     WITH split AS (
         SELECT *, list_transform(
             regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
-            lambda f: if(regexp_full_match(f, '(?s)".*"'), replace(f[2:-2], '""', '"'), f)) AS fields
+            lambda f: if(regexp_full_match(f, '(?s)".*"'), replace(f[2:-2], '""', '"'), f)
+            ) AS fields
         FROM point_lines
     ), typed AS (
         SELECT *, list_transform(fields[1:2], lambda f: TRY_CAST(regexp_extract(

@@ -1,7 +1,7 @@
 """Proximity questions within one tile of a crowd.
 
-Positions are unit vectors in arrays of three rows, and distances are chords. Probes are halved
-until they are few, and each half keeps only the targets that are still in question for it.
+Probes are halved until they are few, and each half keeps only the targets that are still in
+question for it.
 """
 
 from __future__ import annotations
@@ -18,6 +18,35 @@ _DIRECT_PAIRS = 60_000
 _FEW_PROBES = 48
 
 
+class Tile(NamedTuple):
+    """Unit vectors of probes and targets, as arrays of three rows, and each probe's reach.
+
+    All distances are chords. The methods take the indexes of some probes and some targets.
+    """
+
+    probes: np.ndarray
+    reach: np.ndarray
+    targets: np.ndarray
+
+    def chords(self, mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        return _chords(self.probes.take(mine, axis=1), self.targets.take(theirs, axis=1))
+
+    def bounds(self, mine: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each target, the least and the greatest chord that any of the probes can have."""
+        probes = self.probes.take(mine, axis=1)
+        centre = probes.mean(axis=1, keepdims=True)
+        radius = _chords(centre, probes).max() + 1e-14
+        to_centre = _chords(centre, self.targets.take(theirs, axis=1))[0]
+        return to_centre - radius, to_centre + radius
+
+    def halves(self, mine: np.ndarray, by_reach: bool) -> list[np.ndarray]:
+        """The probes, split along the axis in which they differ most; their reach may be one."""
+        axes = np.vstack([self.probes.take(mine, axis=1), self.reach[mine] * by_reach])
+        middle = len(mine) // 2
+        order = np.argpartition(axes[np.ptp(axes, axis=1).argmax()], middle)
+        return np.split(mine[order], [middle])
+
+
 class Reduction(NamedTuple):
     """A value per target, a way to combine values that 0 leaves alone, and a factor by chord."""
 
@@ -36,19 +65,14 @@ class Reduction(NamedTuple):
 
 
 def reduce_within(
-    probes: np.ndarray,
-    reach: np.ndarray,
-    targets: np.ndarray,
-    kinds: np.ndarray,
-    edges: np.ndarray,
-    reductions: Sequence[Reduction],
+    tile: Tile, kinds: np.ndarray, edges: np.ndarray, reductions: Sequence[Reduction]
 ) -> Iterator[list[np.ndarray]]:
     """Reduce the targets in each probe's reach, by their kind and their ring between ``edges``.
 
     Yields columns: the probe's index, the kind, the ring, and one result per reduction. A probe can
     have two rows for a kind and ring: what all probes near it have in reach, and the rest.
     """
-    rings = len(edges) + 1
+    reach, rings = tile.reach, len(edges) + 1
     limits = np.concatenate([[-1], edges, [np.inf]])
     can_settle = not any(reduction.weight for reduction in reductions)
 
@@ -56,7 +80,7 @@ def reduce_within(
         """Test probes directly against targets, each listed once per ring that it may lie in."""
         order, labels, starts = _sorted_runs(kinds[theirs] * rings + ring)
         theirs, ring = theirs[order], ring[order]
-        chords = _chords(probes.take(mine, axis=1), targets.take(theirs, axis=1))
+        chords = tile.chords(mine, theirs)
         inside = chords <= reach[mine, None]
         if rings > 1:
             inside &= (limits[ring] < chords) & (chords <= limits[ring + 1])
@@ -65,10 +89,10 @@ def reduce_within(
         return [mine[probe], *np.divmod(labels[label], rings), *results]
 
     nothing = [kinds[:0], *(reduction.values[:0] for reduction in reductions)]
-    pending = [(np.arange(probes.shape[1]), np.argsort(kinds, kind="stable"), nothing)]
+    pending = [(np.arange(len(reach)), np.argsort(kinds, kind="stable"), nothing)]
     while pending:
         mine, theirs, (labels, *totals) = pending.pop()
-        near, far = _chord_bounds(probes.take(mine, axis=1), targets.take(theirs, axis=1))
+        near, far = tile.bounds(mine, theirs)
         first, last = np.searchsorted(edges, near), np.searchsorted(edges, far)
         is_settled = (far < reach[mine].min()) & (first == last) & can_settle
         settled = theirs[is_settled]
@@ -80,7 +104,7 @@ def reduce_within(
         ]
         open_ones = np.flatnonzero(~is_settled & (near <= reach[mine].max()))
         if len(mine) > _FEW_PROBES and len(mine) * len(open_ones) > _DIRECT_PAIRS:
-            halves = _halves(mine, np.vstack([probes.take(mine, axis=1), reach[mine]]))
+            halves = tile.halves(mine, by_reach=True)
             pending += [(half, theirs[open_ones], [labels, *totals]) for half in halves]
             continue
         spans = (last - first + 1)[open_ones]
@@ -94,12 +118,7 @@ def reduce_within(
 
 
 def cheapest_within(
-    probes: np.ndarray,
-    reach: np.ndarray,
-    targets: np.ndarray,
-    penalties: np.ndarray,
-    k: int,
-    tie: float,
+    tile: Tile, penalties: np.ndarray, k: int, tie: float
 ) -> Iterator[list[np.ndarray]]:
     """The indexes of each probe and its ``k`` cheapest targets in reach, with all that ``tie``.
 
@@ -107,24 +126,25 @@ def cheapest_within(
     """
 
     def cost(chords: np.ndarray, theirs: np.ndarray, limit: np.ndarray) -> np.ndarray:
-        angles = 2 * np.arcsin(np.minimum(chords / 2, 1))
-        return np.where(chords <= limit, angles + penalties[theirs], np.inf)
+        return np.where(chords <= limit, angles_of(chords) + penalties[theirs], np.inf)
 
     def contenders(costs: np.ndarray, rivals: np.ndarray) -> np.ndarray:
         enough = rivals.shape[-1] >= k
         bound = np.partition(rivals, k - 1)[..., k - 1, None] if enough else np.inf
         return np.isfinite(costs) & (costs <= bound + tie)
 
-    pending = [(np.arange(probes.shape[1]), np.arange(targets.shape[1]))]
+    reach = tile.reach
+    pending = [(np.arange(len(reach)), np.arange(len(penalties)))]
     while pending:
         mine, theirs = pending.pop()
-        near, far = _chord_bounds(probes.take(mine, axis=1), targets.take(theirs, axis=1))
-        at_best, at_worst = cost(near, theirs, reach[mine].max()), cost(far, theirs, reach[mine].min())
+        near, far = tile.bounds(mine, theirs)
+        at_best = cost(near, theirs, reach[mine].max())
+        at_worst = cost(far, theirs, reach[mine].min())
         theirs = theirs[contenders(at_best, at_worst)]
         if len(mine) > 1 and len(mine) * len(theirs) > _DIRECT_PAIRS // 4:
-            pending += [(half, theirs) for half in _halves(mine, probes.take(mine, axis=1))]
+            pending += [(half, theirs) for half in tile.halves(mine, by_reach=False)]
         else:
-            costs = cost(_chords(probes.take(mine, axis=1), targets.take(theirs, axis=1)), theirs, reach[mine, None])
+            costs = cost(tile.chords(mine, theirs), theirs, reach[mine, None])
             probe, target = np.nonzero(contenders(costs, costs))
             yield [mine[probe], theirs[target]]
 
@@ -150,19 +170,15 @@ def surely_kept(points: np.ndarray, is_complete: np.ndarray, chord: float) -> np
     return kept
 
 
+def angles_of(chords: np.ndarray) -> np.ndarray:
+    return 2 * np.arcsin(np.minimum(chords / 2, 1))
+
+
 def _chords(probes: np.ndarray, targets: np.ndarray) -> np.ndarray:
     total, gap = np.zeros((2, probes.shape[1], targets.shape[1]))
     for mine, theirs in zip(probes, targets, strict=True):
         total += np.square(np.subtract.outer(mine, theirs, out=gap), out=gap)
-    return np.sqrt(total, out=total)
-
-
-def _chord_bounds(probes: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each target, the least and the greatest chord that any of the probes can have to it."""
-    centre = probes.mean(axis=1, keepdims=True)
-    radius = _chords(centre, probes).max() + 1e-14
-    to_centre = _chords(centre, targets)[0]
-    return to_centre - radius, to_centre + radius
+    return np.sqrt(np.minimum(total, 4, out=total), out=total)
 
 
 def _sorted_runs(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -170,9 +186,3 @@ def _sorted_runs(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     order = np.argsort(labels, kind="stable")
     starts = np.flatnonzero(np.diff(labels[order], prepend=-1))
     return order, labels[order[starts]], starts
-
-
-def _halves(indexes: np.ndarray, coordinates: np.ndarray) -> list[np.ndarray]:
-    widest = coordinates[np.ptp(coordinates, axis=1).argmax()]
-    middle = len(indexes) // 2
-    return np.split(indexes[np.argpartition(widest, middle)], [middle])

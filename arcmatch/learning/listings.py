@@ -14,7 +14,7 @@ from arcmatch.plans.ordered import top_per_group
 from arcmatch.sources.files import write_files
 from arcmatch.sources.tables import read_table
 
-# The ways in which a listing and a hotel can agree, from their names' `core`. All agree in the last.
+# The ways in which a listing and a hotel can agree, by their names' `core`. All agree in the last.
 _AGREEMENTS = {
     "same_name": "nullif(core, '')",
     "same_start": "nullif(left(core, 3), '')",

@@ -94,9 +94,12 @@ def run_ranking_model(
         best = hotels.agg(F.max(appeal)).first()[0]
         penalty = (best - appeal) / -float(model.coefficients[0])
 
-    in_range = partial(nearest, key=["search_id"], target_id="hotel_id", max_km=radius_km, how="inner")
+    in_range = partial(
+        nearest, key=["search_id"], target_id="hotel_id", max_km=radius_km, how="inner"
+    )
     houses = hotels.select("hotel_id", "lat", "lon", penalty.alias("penalty"))
-    later = materialize(searches.where(~is_past).select("search_id", "lat", "lon", "picked_hotel_id"))
+    later = searches.where(~is_past).select("search_id", "lat", "lon", "picked_hotel_id")
+    later = materialize(later)
     ranked = in_range(later, houses, k=shown, penalty_km="penalty")
     ranked = materialize(ranked.selectExpr("search_id", "neighbor_rank AS hotel_rank", "hotel_id"))
 
@@ -152,7 +155,8 @@ def _comparisons(searches: DataFrame, hotels: DataFrame, radius_km: float) -> Da
     picks = materialize(picks.withColumnRenamed("distance_km", "picked_distance_km"))
     rivals = materialize(merge_positions(hotels, F.count("*").alias("hotels"), by=list(_TRAITS)))
     differences = (
-        f"if(label, 1, -1) * (picked_{name} - {name}) AS {name}" for name in ("distance_km", *_TRAITS)
+        f"if(label, 1, -1) * (picked_{name} - {name}) AS {name}"
+        for name in ("distance_km", *_TRAITS)
     )
     return (
         distance_join(picks, rivals, radius_km)

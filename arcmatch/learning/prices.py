@@ -82,7 +82,8 @@ def _with_features(hotels: DataFrame, restaurants: DataFrame) -> tuple[DataFrame
         measures[f"hotels_{level}"] = count(radius_km)
         measures |= {f"{trait}_{level}": total(trait, radius_km) for trait in ("label", "grade")}
     dining = {"dining": count()}
-    described = materialize(aggregate_within(hotels, restaurants, _DINING_RADIUS_KM, dining, key=_HOTEL))
+    described = aggregate_within(hotels, restaurants, _DINING_RADIUS_KM, dining, key=_HOTEL)
+    described = materialize(described)
     teachers = hotels.where(is_teacher)
     described = aggregate_within(described, teachers, max(_PRICE_RADII_KM), measures, key=_HOTEL)
 

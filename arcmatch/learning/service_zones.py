@@ -14,33 +14,32 @@ from arcmatch.sources.files import write_files
 from arcmatch.sources.tables import read_points
 
 _AXES = ("x", "y", "z")
-_SEED_CELL_DEGREES = 10
 _MAX_PASSES = 200
 
 
-def run_zoning(points: DataFrame, zones: int, centres_path: str, tolerance_km: float = 5.0) -> DataFrame:
+def run_zoning(
+    points: DataFrame, zones: int, centres_path: str, tolerance_km: float = 5.0
+) -> DataFrame:
     """Add ``zone``, ``centre_lat`` and ``centre_lon`` to the valid points, and save the centres.
 
     Every point belongs to its nearest centre, no zone is empty, and every centre is within the
     tolerance of the mean of its points. There are fewer zones only if there are fewer positions.
 
     Lloyd's iteration starts from the fullest 10-degree cells. Its first, long strides are taken on
-    the totals per square degree, of which the globe has 65,341, so that few passes over the points
-    remain.
+    the totals per cell of half a degree, of which the globe has 260,000, so that few passes over
+    the points remain.
     """
     points = points.where(valid_position())
     located = points.withColumns(dict(zip(_AXES, unit_vector(), strict=True)))
-    centres = _starting_centres(located, zones)
+    centres, tolerance = _starting_centres(located, zones), chord_of(tolerance_km)
     for _ in range(_MAX_PASSES):
         zoned = _with_zone(located, centres)
         totals = _as_matrix(zoned.groupBy("zone").agg(*map(F.sum, _AXES)))
         means = _means(totals[:, 0].astype(int), totals[:, 1:], centres)
         if len(means) < zones:
-            outliers = zoned.where(F.col("misfit") > CHORD_SLACK**2).select("misfit", *_AXES).distinct()
-            farthest = outliers.orderBy(F.desc("misfit"), *_AXES).limit(zones - len(means))
-            means = np.vstack([means, _as_matrix(farthest.select(*_AXES))])
-        unchanged = len(totals) == len(means) == len(centres)
-        if unchanged and np.all(np.linalg.norm(means - centres, axis=1) <= chord_of(tolerance_km)):
+            means = np.vstack([means, _worst_served(zoned, zones - len(means))])
+        same_zones = len(totals) == len(means) == len(centres)
+        if same_zones and np.all(np.linalg.norm(means - centres, axis=1) <= tolerance):
             saved = write_files(_centre_table(points.sparkSession, centres), centres_path)
             return zoned.join(F.broadcast(saved), "zone").select(*points.columns, *saved.columns)
         centres = means
@@ -54,12 +53,12 @@ def learn_service_zones(spark: SparkSession, data_dir: str, zones: int = 20) ->
 
 
 def _starting_centres(located: DataFrame, zones: int) -> np.ndarray:
-    middle = [(F.floor(F.col(name) / _SEED_CELL_DEGREES) + 0.5) * _SEED_CELL_DEGREES for name in ("lat", "lon")]
-    cells = located.groupBy(middle[0].alias("lat"), middle[1].alias("lon")).count()
-    centres = _as_matrix(cells.orderBy(F.desc("count"), "lat", "lon").limit(zones).select(unit_vector()))
+    middles = (F.expr(f"floor({name} / 10) * 10 + 5 AS {name}") for name in ("lat", "lon"))
+    fullest = located.groupBy(*middles).count().orderBy(F.desc("count"), "lat", "lon").limit(zones)
+    centres = _as_matrix(fullest.select(unit_vector()))
 
-    degrees = located.groupBy(F.floor("lat"), F.floor("lon")).agg(*map(F.sum, _AXES))
-    masses = _as_matrix(degrees)[:, 2:]
+    cells = located.groupBy(F.expr("floor(lat * 2)"), F.expr("floor(lon * 2)"))
+    masses = _as_matrix(cells.agg(*map(F.sum, _AXES)))[:, 2:]
     for _ in range(_MAX_PASSES if len(masses) else 0):
         centres, before = _means(np.argmax(masses @ centres.T, axis=1), masses, centres), centres
         if np.array_equal(centres, before):
@@ -75,19 +74,25 @@ def _means(zone_of: np.ndarray, vectors: np.ndarray, centres: np.ndarray) -> np.
     return sums / np.linalg.norm(sums, axis=1, keepdims=True)
 
 
+def _worst_served(zoned: DataFrame, count: int) -> np.ndarray:
+    """The positions farthest from their centre, to found the zones that are missing."""
+    away = zoned.where(F.col("misfit") > CHORD_SLACK**2).select("misfit", *_AXES).distinct()
+    return _as_matrix(away.orderBy(F.desc("misfit"), *_AXES).limit(count).select(*_AXES))
+
+
 def _with_zone(located: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add the index of the nearest centre as ``zone``, and the squared chord to it as ``misfit``."""
+    """Add the nearest centre's index as ``zone``, and the squared chord to it as ``misfit``."""
     listed = ", ".join(f"array({x!r}D, {y!r}D, {z!r}D)" for x, y, z in centres.tolist())
     squared = "pow(x - c[0], 2) + pow(y - c[1], 2) + pow(z - c[2], 2)"
     chords = f"transform(CAST(array({listed}) AS ARRAY<ARRAY<DOUBLE>>), c -> {squared}) AS chords"
-    zone = "int(coalesce(array_position(chords, array_min(chords)), 1) - 1) AS zone"
+    zone = "coalesce(int(array_position(chords, array_min(chords)) - 1), 0) AS zone"
     return located.selectExpr("*", chords).selectExpr("*", zone, "array_min(chords) AS misfit")
 
 
 def _centre_table(spark: SparkSession, centres: np.ndarray) -> DataFrame:
     columns = [np.arange(len(centres), dtype=np.int32), *centres.T]
     lat, lon = direction(*_AXES)
-    table = spark.createDataFrame(pa.table(columns, names=["zone", *_AXES])).coalesce(1)
+    table = spark.createDataFrame(pa.table(columns, names=["zone", *_AXES]))
     return table.select("zone", lat.alias("centre_lat"), lon.alias("centre_lon"))
 
 

@@ -94,8 +94,8 @@ def geometric_medians(
         finished.append(totals.where(proven))
         guesses = totals.where(~proven).select(key, "guess_lat", "guess_lon")
         if guesses.isEmpty():
-            result = union_points(*finished).select(key, "points", "guess_lat", "guess_lon", "total_km")
-            return result.toDF(key, "points", "lat", "lon", "total_km")
+            position = "guess_lat AS lat", "guess_lon AS lon"
+            return union_points(*finished).selectExpr(key, "points", *position, "total_km")
     raise RuntimeError(f"no median within the tolerance for {guesses.first()}")
 
 

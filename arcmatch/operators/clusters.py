@@ -63,7 +63,9 @@ def two_sided_clusters(
     anchored = aggregate_within(left, right, radius_km, {"b": smallest(id_column)}, key=[id_column])
     anchored = materialize(anchored.where("b IS NOT NULL"))
     probes = right.withColumnRenamed(id_column, "a")
-    links = contributions(probes, anchored, radius_km, {"n": count()}, by=["b"], cell_radii=_CELL_RADII)
+    links = contributions(
+        probes, anchored, radius_km, {"links": count()}, by=["b"], cell_radii=_CELL_RADII
+    )
     clusters = Lookup(connected_components(links).toDF("b", "cluster_id"), ["b"])
     names = id_column, "cluster_id"
     return clusters.join(anchored).select(*names), clusters.table.toDF(*names)
@@ -78,8 +80,8 @@ def spanning_links(
 ) -> DataFrame:
     """Enough links ``a``-``b`` between the ``node`` ids of one set to connect it like all of them.
 
-    The set is given twice, as points and as targets. Targets that are very close and equal in ``by``
-    must be linked themselves, so that one can stand for the others.
+    The set is given twice, as points and as targets. Targets that are very close and equal in
+    ``by`` must be linked themselves, so that one can stand for the others.
     """
     cube = clique_cell(radius_km)
     return contributions(

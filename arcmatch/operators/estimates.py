@@ -51,9 +51,11 @@ def estimate_pair_counts(left: DataFrame, right: DataFrame, radii_km: Sequence[f
     estimates = []
     for group in groups:
         lots = max(1, _certain_pairs(left, right, group[0]) // _PAIRS_PER_COUNT)
-        seen = count_pairs_by_ring(_in_lots(left, lots, 0), _in_lots(right, lots, 1), group, on=["_lot"])
+        sides = _in_lots(left, lots, seed=0), _in_lots(right, lots, seed=1)
+        seen = count_pairs_by_ring(*sides, group, on=["_lot"])
         seen = seen.groupBy(RING).agg(F.sum("pairs").alias("pairs"))
-        rings = numbered_values(left.sparkSession, group, RING, "radius_km").join(seen, RING, "left")
+        rings = numbered_values(left.sparkSession, group, RING, "radius_km")
+        rings = rings.join(seen, RING, "left")
         scaled = F.sum(F.coalesce("pairs", F.lit(0))).over(up_to_here) * lots
         estimates.append(rings.select("radius_km", scaled.alias("pairs")))
     never_falling = F.max("pairs").over(up_to_here)
@@ -104,7 +106,8 @@ def approx_distinct_within(
     empty = registers - F.count("*")
     raw = 0.7213 / (1 + 1.079 / registers) * registers**2 / (F.sum(F.pow(0.5, "level")) + empty)
     is_sparse = (raw <= 2.5 * registers) & (empty > 0)
-    estimate = F.when(is_sparse, registers * F.log(F.try_divide(F.lit(registers), empty))).otherwise(raw)
+    from_gaps = registers * F.log(F.try_divide(F.lit(registers), empty))
+    estimate = F.when(is_sparse, from_gaps).otherwise(raw)
     levels = {"level": largest("level")}
     counts = (
         aggregate_within(points, marks, radius_km, levels, key=key, by=["register"])
@@ -137,7 +140,8 @@ def kernel_density(
         .select("lat", "lon", "mass")
     )
     density = weighted_total("mass", lambda km: math.e ** ((km / bandwidth_km) ** 2 / -2))
-    return aggregate_within(points, masses, bandwidths * bandwidth_km, {"density": density}, key=key)
+    cut_off_km = bandwidths * bandwidth_km
+    return aggregate_within(points, masses, cut_off_km, {"density": density}, key=key)
 
 
 def _certain_pairs(left: DataFrame, right: DataFrame, radius_km: float) -> int:

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arcmatch.functions.sphere import check_radius, millimetres
-from arcmatch.operators.nearest import BOUND_KM, RANK, NearestSearch
 from arcmatch.operators.points import merge_positions, prefix_columns
 from arcmatch.plans import zones
 from arcmatch.plans.balance import BalancedJoin, Lookup
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.ordered import top_per_group
+from arcmatch.plans.ranking import BOUND_KM, RANK, NearestSearch
 from arcmatch.plans.zones import PROBE, TARGET
 
 # How many times the length of a ranking is measured exactly in the first attempt.
@@ -62,12 +62,13 @@ def most_isolated(points: DataFrame, id_column: str, k: int, n: int) -> DataFram
     targets = zones.locate(points, TARGET).select(*TARGET, F.col(id_column).alias("_neighbor"))
     # Every point is its own nearest target, hence k + 1.
     search = NearestSearch(k + 1, "_neighbor", ["_neighbor"])
-    targets = materialize(search.best_per_spot(targets))
-    bounded = search.with_bound(zones.locate(points, PROBE), targets)
+    targets = materialize(search.best_per_spot(targets, on=[]))
+    bounded = search.with_bound(zones.locate(points, PROBE), targets, on=[])
     most_first = [millimetres("isolation_km").desc(), F.col(id_column)]
 
     def ranking(probes: DataFrame) -> DataFrame:
-        kth = search.within_bound(probes, targets, [id_column]).where(F.col(RANK) > k)
+        found = search.within_bound(probes, targets, [id_column], on=[], how="inner")
+        kth = found.where(F.col(RANK) > k)
         isolation = kth.select(id_column, F.col("distance_km").alias("isolation_km"))
         return materialize(isolation.orderBy(most_first).limit(n))
 

@@ -62,7 +62,8 @@ def shortest_paths(edges: DataFrame, starts: DataFrame, place: Column) -> DataFr
     """
     spark = edges.sparkSession
     chunk_rows = TASK_ROWS.of(spark)
-    edges = materialize(in_slices(edges, [place, "target"]).select(SLICE, "source", "target", "length"))
+    edges = in_slices(edges, [place, "target"]).select(SLICE, "source", "target", "length")
+    edges = materialize(edges)
 
     def relax(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks((batch.columns for batch in batches), chunk_rows):
@@ -88,10 +89,11 @@ def shortest_paths(edges: DataFrame, starts: DataFrame, place: Column) -> DataFr
 
 
 def _contract_in_tasks(edges: DataFrame, chunk_rows: int) -> DataFrame:
-    """One row per ``node`` and chunk of edges that has it: the smallest it reaches there, ``root``."""
+    """One row per chunk of edges and ``node`` in it, with the smallest it reaches: ``root``."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in in_chunks((batch.columns for batch in batches), chunk_rows):
             yield pa.record_batch(list(smallest_connected(a, b)), names=["node", "root"])
 
-    return edges.selectExpr("bigint(a)", "bigint(b)").mapInArrow(contract, "node BIGINT, root BIGINT")
+    ends = edges.selectExpr("bigint(a)", "bigint(b)")
+    return ends.mapInArrow(contract, "node BIGINT, root BIGINT")

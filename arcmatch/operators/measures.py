@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arcmatch.functions.names import quoted
-from arcmatch.functions.sphere import EARTH_RADIUS_KM, chord_of, double_sql, km_of_chord_sql
-from arcmatch.kernels.chunks import in_chunks
-from arcmatch.kernels.tiles import Reduction, reduce_within
+from arcmatch.functions.names import columns_of, quoted
+from arcmatch.functions.sphere import chord_of, double_sql, km_of_chord_sql
+from arcmatch.kernels.tables import Recipe, aggregate_tile
 from arcmatch.operators.points import union_points
 from arcmatch.plans import zones
 from arcmatch.plans.balance import BalancedJoin, Lookup
 from arcmatch.plans.blocks import FARTHEST_CHORD, NEAREST_CHORD, Level, descend, in_tiles
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.crowds import Crowd
+from arcmatch.plans.crowds import SITE, Crowd
 from arcmatch.plans.zones import PAIR_CHORD, PROBE, REACH_CHORD, TARGET
 
 RING = "ring_index"
@@ -28,6 +25,9 @@ RING = "ring_index"
 # Crowds are cut up anyway, so radii below this need no grid of their own.
 _FINEST_TIER_KM = 1.0
 
+# A tile is aggregated about this many times faster than a join could go through its pairs.
+_TILE_SPEEDUP = 30
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -111,7 +111,7 @@ class Aggregation:
         return measured.withColumns({RING: F.expr(self._ring_of("_chord")), **weighted})
 
     def merged(self, by_ring: bool = True) -> list[Column]:
-        """The measures' aggregates. With ``by_ring``, each leaves out the rings beyond its radius."""
+        """The measures' aggregates. With ``by_ring``, each skips the rings beyond its radius."""
 
         def counted(name: str) -> str:
             within_km = self.measures[name].within_km
@@ -142,17 +142,16 @@ class Aggregation:
         spots = materialize(self._condense(crowd.targets, [*crowd.keys, *TARGET.vector]))
         summary = [] if self.by else self.merged(by_ring=False)
         tiles = descend(BalancedJoin(crowd.sites, spots, crowd.keys), open_blocks, summary)
-        parts.append(self._in_tiles(tiles, crowd.site))
-        rows = union_points(*(part.select(parts[-1].columns) for part in parts))
-        return rows.groupBy(crowd.site, *grouping, *self.by).agg(*self.merged())
+        rest = self._in_tiles(tiles)
+        rows = union_points(rest, *(part.select(columns_of(rest)) for part in parts))
+        return rows.groupBy(SITE, *grouping, *self.by).agg(*self.merged())
 
     def _visit(self, level: Level) -> tuple[DataFrame, DataFrame]:
         """The blocks that a probe must open, and the summaries of those that lie in one ring."""
-        visits = BalancedJoin(level.probes, level.blocks, level.keys)
-        visits = visits.pairs(F.expr(f"{NEAREST_CHORD} <= {REACH_CHORD}"))
         # Coming from a generator, the bounds are not copied into every comparison that uses them.
         bounds = f"inline(array(struct({NEAREST_CHORD} AS _near, {FARTHEST_CHORD} AS _far)))"
-        visits = visits.selectExpr("*", bounds).withColumn(RING, F.expr(self._ring_of("_near")))
+        visits = level.visits().selectExpr("*", bounds)
+        visits = visits.withColumn(RING, F.expr(self._ring_of("_near")))
         whole = F.expr(f"_far < {REACH_CHORD} AND {RING} = {self._ring_of('_far')}")
         whole &= not any(measure.weight for measure in self.measures.values())
         settled = visits.where(whole)
@@ -161,34 +160,13 @@ class Aggregation:
             settled = Lookup(summaries, level.block_keys).join(settled)
         return visits.where(~whole), settled
 
-    def _in_tiles(self, join: BalancedJoin, site: str) -> DataFrame:
-        by, edges = list(self.by), np.array([chord_of(edge) for edge in self.edges_km])
-        recipes = [(n, m.merge, m.follows or n, m.weight) for n, m in self.measures.items()]
-
-        def prepare(table: pa.RecordBatch, name: str, merge: str, leader: str, weight: Callable):
-            """A measure's reduction, and how its results become values. Extremes reduce ranks."""
-            if merge != "sum":
-                order = "ascending" if merge == "max" else "descending"
-                ranking = pc.array_sort_indices(table[leader], order, null_placement="at_start")
-                return Reduction(np.argsort(ranking), np.maximum), table[name].take(ranking).take
-
-            def factor(chords: np.ndarray) -> np.ndarray:
-                return weight(np.arcsin(np.minimum(chords / 2, 1)) * (2 * EARTH_RADIUS_KM))
-
-            return Reduction(table[name].fill_null(0).to_numpy(), np.add, weight and factor), pa.array
-
-        def work(probes, reach, targets, table: pa.RecordBatch) -> Iterator[list]:
-            reductions, finishes = zip(*(prepare(table, *recipe) for recipe in recipes), strict=True)
-            codes = [table[name].dictionary_encode(null_encoding="encode").indices for name in by]
-            codes = np.array([np.zeros(len(table), dtype=np.int32), *codes])
-            _, examples, kinds = np.unique(codes, axis=1, return_index=True, return_inverse=True)
-            found = reduce_within(probes, reach, targets, kinds.ravel(), edges, reductions)
-            for probe, kind, ring, *results in in_chunks(found):
-                values = (finish(result) for finish, result in zip(finishes, results, strict=True))
-                yield [probe, *(table[name].take(examples[kind]) for name in by), ring, *values]
-
-        typed = (f"double({quoted(n)}) AS {quoted(n)}" if weight else quoted(n) for n, *_, weight in recipes)
-        return in_tiles(join, site, work, join.right.selectExpr(*by, f"0 AS {RING}", *typed).schema, speedup=30)
+    def _in_tiles(self, join: BalancedJoin) -> DataFrame:
+        recipes = [Recipe(n, m.merge, m.follows or n, m.weight) for n, m in self.measures.items()]
+        edges = [chord_of(edge) for edge in self.edges_km]
+        work = partial(aggregate_tile, recipes=recipes, by=list(self.by), edges=edges)
+        types = {RING: F.lit(0), **{n: F.lit(0.0) for n, m in self.measures.items() if m.weight}}
+        result = join.right.withColumns(types).select(*self.by, RING, *map(quoted, self.measures))
+        return in_tiles(join, work, result.schema, _TILE_SPEEDUP)
 
     def _condense(self, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
         return targets.groupBy(*keys, *self.by).agg(*self.merged(by_ring=False))

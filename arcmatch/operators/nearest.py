@@ -1,58 +1,20 @@
-"""Exact nearest-neighbour joins, with or without a largest distance.
-
-Sorting every candidate would dominate the cost, so a bound on the k-th distance comes first: any k
-targets give one. Within an ordinary cell it is a hash aggregate. In a crowd, or without a largest
-distance, points and targets are sorted together along a space-filling curve, where k good targets
-lie next to each point at any density (Yao, Li and Kumar, "K Nearest Neighbor Queries and KNN-Joins
-in Large Relational Databases", 2010). That bound then serves as the point's own join radius.
-"""
+"""Exact nearest-neighbour joins, with or without a largest distance."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arcmatch.functions.names import columns_of, quoted
-from arcmatch.functions.sphere import (
-    EARTH_RADIUS_KM,
-    HALF_CIRCUMFERENCE_KM,
-    check_radius,
-    chord_of,
-    curve_position,
-    double_sql,
-    km_of_chord_sql,
-    millimetres,
-)
-from arcmatch.kernels.chunks import in_chunks
-from arcmatch.kernels.tiles import cheapest_within
+from arcmatch.functions.names import columns_of
+from arcmatch.functions.sphere import HALF_CIRCUMFERENCE_KM, check_radius, km_of_chord_sql
 from arcmatch.plans import zones
-from arcmatch.plans.balance import Arranged, BalancedJoin, Lookup
-from arcmatch.plans.blocks import BLOCK_ROWS, FARTHEST_CHORD, NEAREST_CHORD, Level, descend, in_tiles
+from arcmatch.plans.balance import BalancedJoin, Lookup
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.crowds import Crowd, answer_probes, arrange_by_probe, group_by_probe
-from arcmatch.plans.limits import task_count
-from arcmatch.plans.ordered import SLICE, in_slices, top_per_group
-from arcmatch.plans.zones import CHORD_SLACK, PAIR_CHORD, PROBE, REACH_CHORD, REACH_KM, TARGET
-
-RANK = "neighbor_rank"
-
-# No target with a greater distance plus penalty than this can be among a probe's k best.
-BOUND_KM = "_bound_km"
-
-# Bounds are widened by this much, so that everything tied after rounding stays within them.
-_TIE_KM = 3e-6
-
-# Probes with a greater bound search the whole globe at once, which saves copying targets for them.
-_FAR_KM = 512
-_FINEST_TIER_KM = 1 / 8
-
-_UNBOUNDED = "double('infinity')"
+from arcmatch.plans.crowds import SITE, Crowd, answer_probes, arrange_by_probe, group_by_probe
+from arcmatch.plans.ranking import NearestSearch
+from arcmatch.plans.zones import PAIR_CHORD, PROBE, TARGET
 
 
 def nearest(
@@ -89,6 +51,8 @@ def nearest(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k!r}")
+    if how not in ("left", "inner"):
+        raise ValueError(f"how must be 'left' or 'inner', got {how!r}")
     limit_km = HALF_CIRCUMFERENCE_KM if max_km is None else check_radius(max_km)
     payload = [name for name in targets.columns if name not in ("lat", "lon", *on)]
     search = NearestSearch(k, target_id, payload, limit_km, penalty_km)
@@ -98,8 +62,7 @@ def nearest(
         spots = materialize(search.best_per_spot(targets, on))
         found = search.within_bound(search.with_bound(probes, spots, on), spots, key, on, how)
     else:
-        join = zones.cell_join(probes, targets, max_km, on)
-        found = answer_probes(join, partial(search.in_cells, key=key, how=how), search.in_crowd, how)
+        found = search.within_limit(zones.cell_join(probes, targets, max_km, on), key, how)
     return found.select(*columns_of(points), *search.answer)
 
 
@@ -114,175 +77,21 @@ def distance_to_each_kind(
 
     def ordinary(join: BalancedJoin) -> DataFrame:
         sides = arrange_by_probe(join, key)
+        pairs = sides.join("left", zones.in_reach())
         closest = F.expr(f"min({PAIR_CHORD}) AS _chord")
-        grouped = group_by_probe(sides.join("left", zones.in_reach()), sides, [*key, kind], [closest])
+        grouped = group_by_probe(pairs, sides, [*key, kind], [closest])
         distance = F.expr(f"if(_chord IS NULL, NULL, {km_of_chord_sql('_chord')}) AS distance_km")
         return grouped.select(*columns_of(points), kind, distance)
 
     def crowded(crowd: Crowd) -> DataFrame:
-        kinds = crowd.targets.select(*crowd.keys, kind).distinct()
-        wishes = Lookup(kinds, crowd.keys).join(crowd.sites)
-        wishes = materialize(wishes.withColumn("_wish", F.monotonically_increasing_id()))
-        found = search.in_crowd(Crowd(wishes, crowd.targets, [*crowd.keys, kind], "_wish"))
-        return found.join(wishes.select("_wish", crowd.site).hint("merge"), "_wish")
+        """Every site makes one search of its own for each kind that its cell has."""
+        kinds = Lookup(crowd.targets.select(*crowd.keys, kind).distinct(), crowd.keys)
+        searches = kinds.join(crowd.sites).withColumnRenamed(SITE, "_origin")
+        searches = materialize(searches.withColumn(SITE, F.monotonically_increasing_id()))
+        found = search.in_crowd(Crowd(searches, crowd.targets, [*crowd.keys, kind]))
+        origins = searches.select(SITE, "_origin").hint("merge")
+        return found.join(origins, SITE).withColumn(SITE, F.col("_origin"))
 
     targets = zones.locate(targets.dropna(subset=[kind]), TARGET).select(*TARGET, kind)
     join = zones.cell_join(zones.locate(points, PROBE), targets, max_km)
     return answer_probes(join, ordinary, crowded)
-
-
-@dataclass(frozen=True)
-class NearestSearch:
-    """The steps of `nearest`, on located probes and targets."""
-
-    k: int
-    target_id: str
-    payload: Sequence[str]
-    limit_km: float = HALF_CIRCUMFERENCE_KM
-    penalty_km: str | None = None
-
-    @property
-    def answer(self) -> list[str]:
-        return [*map(quoted, self.payload), "distance_km", RANK]
-
-    def in_cells(self, join: BalancedJoin, key: Sequence[str], how: str) -> DataFrame:
-        """Bound each probe by the targets of its cell, and rank those within the bound.
-
-        Targets fall into ``k`` lots by hash. The best of each lot make ``k`` different targets, so
-        the worst of them is a bound, and it lets about ``k * ln(k)`` candidates through.
-        """
-        sides = arrange_by_probe(join, key)
-        # Both passes, and the choice per spot, work on this one shuffle of the targets.
-        sides = sides._replace(right=sides.right.repartition(*sides.keys))
-        bound = F.expr(f"{self._worst_of_lots(self._quick_cost)} + {_TIE_KM} AS {BOUND_KM}")
-        bounded = group_by_probe(sides.join(how, zones.in_reach()), sides, key, [bound])
-        spots = self.best_per_spot(sides.right, sides.keys)
-        ranked = self._rank_within_bound(sides._replace(left=bounded, right=spots), key, how)
-        return ranked.select(*columns_of(join.left), *self.answer)
-
-    def in_crowd(self, crowd: Crowd) -> DataFrame:
-        """Narrow each site's search to a few blocks, take the best of each, and rank those."""
-        penalty = self.penalty_km or "0D"
-        kth = f"least({self._worst_of_lots(penalty)}, max({penalty})) AS _kth_penalty"
-        penalties = [F.expr(f"min({penalty}) AS _least_penalty"), F.expr(kth)]
-        spots = materialize(self.best_per_spot(crowd.targets, crowd.keys))
-        join = BalancedJoin(crowd.sites, spots, crowd.keys)
-        tiles = descend(join, partial(self._open_blocks, site=crowd.site), penalties)
-        sites = crowd.sites.select(crowd.site, *PROBE, REACH_KM, REACH_CHORD).hint("merge")
-        candidates = self._in_tiles(tiles, crowd.site).join(sites, crowd.site).where(zones.in_reach())
-        return self._rank(candidates, [crowd.site]).select(crowd.site, *self.answer)
-
-    def best_per_spot(self, targets: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """Of the targets on one spot only the first ``k`` can be chosen, though all would tie."""
-        order = [millimetres(self.penalty_km or "0D"), self.target_id]
-        spot = [*on, TARGET.lat, TARGET.lon]
-        return top_per_group(targets, spot, order, self.k, "_place").drop("_place")
-
-    def with_bound(self, probes: DataFrame, targets: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """Add `BOUND_KM`, from the ``k`` targets before and after each probe on the curve.
-
-        It is infinite for a probe that finds too few in its slice of the curve.
-        """
-        fields = ", ".join([*TARGET.vector, f"{self.penalty_km or '0D'} AS penalty"])
-        targets = targets.select(
-            *on,
-            curve_position(TARGET.lat, TARGET.lon).alias("_curve"),
-            F.expr(f"struct({fields}) AS _beside"),
-        )
-        mixed = probes.withColumn("_curve", curve_position(PROBE.lat, PROBE.lon))
-        mixed = mixed.unionByName(targets, allowMissingColumns=True)
-        along_curve = Window.partitionBy(SLICE, *on).orderBy("_curve")
-        beside = {
-            f"_{shift}_{steps}": F.expr(f"{shift}(_beside, {steps}) IGNORE NULLS").over(along_curve)
-            for shift in ("lag", "lead")
-            for steps in range(1, self.k + 1)
-        }
-
-        def bound_from(target: str) -> str:
-            axes = zip(PROBE.vector, TARGET.vector, strict=True)
-            chord = zones.length_sql([f"{p} - {target}.{t}" for p, t in axes])
-            return self._bound_from(f"({chord} + {zones.CHORD_SLACK})", f"{target}.penalty")
-
-        kth = f"sort_array(array({', '.join(map(bound_from, beside))}))[{self.k - 1}]"
-        tasks = task_count(probes.sparkSession)
-        return materialize(
-            in_slices(mixed, [*on, "_curve", F.xxhash64(*columns_of(probes))], 4 * tasks)
-            .repartition(tasks, SLICE, *on)
-            .withColumns(beside)
-            .where("_beside IS NULL")
-            .select(*columns_of(probes), F.expr(f"{kth} AS {BOUND_KM}"))
-        )
-
-    def within_bound(
-        self,
-        bounded: DataFrame,
-        targets: DataFrame,
-        key: Sequence[str],
-        on: Sequence[str] = (),
-        how: str = "inner",
-    ) -> DataFrame:
-        """Rank the targets within each probe's bound."""
-
-        def ordinary(join: BalancedJoin) -> DataFrame:
-            ranked = self._rank_within_bound(arrange_by_probe(join, key), key, how)
-            return ranked.select(*columns_of(join.left), *self.answer)
-
-        reach = f"least(if({BOUND_KM} < {_FAR_KM}, {BOUND_KM}, NULL), {double_sql(self.limit_km)})"
-        probes = zones.with_reach(bounded, reach)
-        join = zones.cell_join(probes, targets, REACH_KM, on, finest_tier_km=_FINEST_TIER_KM)
-        return answer_probes(join, ordinary, self.in_crowd, how)
-
-    def _in_tiles(self, join: BalancedJoin, site: str) -> DataFrame:
-        k, penalty_km, columns = self.k, self.penalty_km, [*TARGET, *self.payload]
-
-        def work(probes, reach, targets, table: pa.RecordBatch) -> Iterator[list]:
-            km = table[penalty_km].to_numpy() if penalty_km else np.zeros(len(table))
-            tie = _TIE_KM / EARTH_RADIUS_KM
-            found = cheapest_within(probes, reach + CHORD_SLACK, targets, km / EARTH_RADIUS_KM, k, tie)
-            for probe, target in in_chunks(found):
-                yield [probe, *table.select(columns).take(target).columns]
-
-        return in_tiles(join, site, work, join.right.select(*map(quoted, columns)).schema, speedup=300)
-
-    def _open_blocks(self, level: Level, site: str) -> DataFrame:
-        """Open only the blocks that could beat the far corner of the best block of ``k`` targets."""
-        promise = self._bound_from(FARTHEST_CHORD, "_kth_penalty")
-        bounded = (
-            BalancedJoin(level.probes, level.blocks, level.keys)
-            .pairs(F.expr(f"{NEAREST_CHORD} <= {REACH_CHORD}"))
-            .groupBy(level.probes.columns)
-            .agg(F.expr(f"min(if({BLOCK_ROWS} >= {self.k}, {promise}, {_UNBOUNDED})) AS {BOUND_KM}"))
-            .withColumn(BOUND_KM, F.min(BOUND_KM).over(Window.partitionBy(site)))
-        )
-        bounded = materialize(zones.with_reach(bounded, f"least({BOUND_KM}, {REACH_KM})"))
-        hope = self._cost(NEAREST_CHORD, "_least_penalty")
-        could_win = F.expr(f"{NEAREST_CHORD} <= {REACH_CHORD} AND {hope} <= {BOUND_KM}")
-        return BalancedJoin(bounded, level.blocks, level.keys).pairs(could_win)
-
-    def _rank(self, candidates: DataFrame, probe: Sequence[str]) -> DataFrame:
-        order = [millimetres("distance_km") + millimetres(self.penalty_km or "0D"), self.target_id]
-        measured = candidates.withColumn("distance_km", zones.pair_km())
-        ranked = top_per_group(measured, probe, order, self.k, RANK)
-        return ranked.withColumn(RANK, F.expr(f"if(distance_km IS NULL, NULL, {RANK})"))
-
-    def _rank_within_bound(self, sides: Arranged, key: Sequence[str], how: str) -> DataFrame:
-        candidates = sides.join(how, F.expr(f"{self._quick_cost} <= {BOUND_KM}") & zones.in_reach())
-        return self._rank(candidates, [*sides.keys, *key])
-
-    @property
-    def _quick_cost(self) -> str:
-        """Without a penalty the chord ranks like the distance, never exceeds it, and is cheaper."""
-        return self._cost(PAIR_CHORD) if self.penalty_km else f"{PAIR_CHORD} * {EARTH_RADIUS_KM}D"
-
-    def _worst_of_lots(self, value: str) -> str:
-        lots = (f"if(pmod(hash({self.target_id}), {self.k}) = {n}, {value}, NULL)" for n in range(self.k))
-        bests = (f"coalesce(min({lot}), {_UNBOUNDED})" for lot in (lots if self.k > 1 else [value]))
-        return f"greatest({', '.join(bests)}, 0)"
-
-    def _cost(self, chord: str, penalty: str | None = None) -> str:
-        return f"({km_of_chord_sql(chord)} + {penalty or self.penalty_km})"
-
-    def _bound_from(self, chord: str, penalty: str) -> str:
-        """The bound that a target gives, unless it is missing or beyond the limit."""
-        bound = f"{self._cost(chord, penalty)} + {_TIE_KM}"
-        return f"if({chord} < {double_sql(chord_of(self.limit_km))}, {bound}, {_UNBOUNDED})"

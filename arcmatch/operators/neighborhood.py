@@ -16,7 +16,7 @@ from arcmatch.functions.sphere import check_radii, double_sql
 from arcmatch.operators.measures import RING, Aggregation, Measure, count
 from arcmatch.plans import zones
 from arcmatch.plans.balance import BalancedJoin
-from arcmatch.plans.crowds import Crowd, answer_probes, arrange_by_probe, group_by_probe
+from arcmatch.plans.crowds import SITE, Crowd, answer_probes, arrange_by_probe, group_by_probe
 
 
 def aggregate_within(
@@ -53,9 +53,10 @@ def count_by_radius(
     """One row per point and ``radius_km``, with the number of ``neighbors``, from a single join."""
     radii = {f"_within_{index}": radius for index, radius in enumerate(check_radii(radii_km))}
     counts = {name: count(within_km=radius) for name, radius in radii.items()}
-    rows = ", ".join(f"struct({double_sql(r)} AS radius_km, {n} AS neighbors)" for n, r in radii.items())
+    rows = ", ".join(f"{double_sql(radius)}, {name}" for name, radius in radii.items())
     counted = aggregate_within(points, targets, max(radii.values()), counts, key=key)
-    return counted.select(*columns_of(points), F.expr(f"inline(array({rows}))"))
+    stacked = f"stack({len(radii)}, {rows}) AS (radius_km, neighbors)"
+    return counted.selectExpr(*columns_of(points), stacked)
 
 
 def having_neighbor(points: DataFrame, targets: DataFrame, radius_km: float | str) -> DataFrame:
@@ -98,9 +99,9 @@ def contributions(
 def count_pairs_by_ring(
     left: DataFrame, right: DataFrame, radii_km: Iterable[float], *, on: Sequence[str] = ()
 ) -> DataFrame:
-    """Count ``pairs`` per value of ``on`` and `RING`: the index of the first radius that holds them.
+    """Count ``pairs`` per value of ``on`` and `RING`.
 
-    Rings without a pair are left out.
+    A pair's ring is the index of the first radius that holds it. Rings without pairs are left out.
     """
     *edges, radius_km = check_radii(radii_km)
     left = left.select(*on, "lat", "lon")
@@ -118,6 +119,6 @@ def _filter_by_neighbor(
 
     def crowded(crowd: Crowd) -> DataFrame:
         reached = aggregation.in_crowd(crowd).hint("merge")
-        return crowd.sites.select(crowd.site).join(reached, crowd.site, how)
+        return crowd.sites.select(SITE).join(reached, SITE, how)
 
     return answer_probes(aggregation.join(points, targets, radius_km), ordinary, crowded, "inner")

@@ -7,6 +7,7 @@ Sequential Maximal Independent Set and Matching are Parallel on Average", 2012).
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,19 +18,22 @@ from pyspark.sql import functions as F
 from arcmatch.functions.sphere import check_radius, chord_of, valid_position
 from arcmatch.kernels.tiles import surely_kept
 from arcmatch.operators.grid import assign_cells
-from arcmatch.operators.joins import distance_join
 from arcmatch.operators.measures import at_smallest, count, smallest
 from arcmatch.operators.neighborhood import aggregate_within, having_neighbor, lacking_neighbor
 from arcmatch.operators.points import union_points
 from arcmatch.plans import zones
+from arcmatch.plans.balance import Arranged
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.limits import CROWDED_ROWS, task_count
+from arcmatch.plans.limits import CROWDED_ROWS
 from arcmatch.plans.ordered import top_per_group, with_sort_key
-from arcmatch.plans.zones import CELL, TARGET
+from arcmatch.plans.zones import CELL, PROBE, TARGET
 
-# Thinning starts with tiles this many radii wide, and shifts their borders by widening them.
-_TILE_RADII = 400.0
-_TILE_GROWTH = 1.13
+# Thinning cycles through tiles this many radii wide: wide ones for sparse points and long chains,
+# narrow ones for dense areas. Their borders differ, so that no point stays stuck on one.
+_TILE_RADII = (400.0, 48.0, 55.0)
+
+# A pass judges this many of the best points at once. Spark applies limits up to it in every task.
+_LEADERS = 1000
 
 
 def thin_out(
@@ -43,11 +47,13 @@ def thin_out(
     radius_km = check_radius(radius_km)
     ranked = with_sort_key(points.where(valid_position()), [*order, id_column], "priority")
     undecided = ranked.select(F.col(id_column).alias("kept_id"), "lat", "lon", "priority")
-    kept, tile_km = [], max(_TILE_RADII * radius_km, 1.0)
-    while not (kept and undecided.isEmpty()):
+    kept = []
+    for tile_radii in itertools.cycle(_TILE_RADII):
+        tile_km = tile_radii * max(radius_km, 0.01)
         kept.append(materialize(_keep_within_tiles(undecided, radius_km, tile_km)))
         undecided = materialize(lacking_neighbor(undecided, kept[-1], radius_km))
-        tile_km *= _TILE_GROWTH if len(kept) % 4 else _TILE_GROWTH**-3
+        if undecided.isEmpty():
+            break
 
     points = ranked.select(id_column, "lat", "lon")
     best = {"priority": smallest("priority"), "kept_id": at_smallest("kept_id", "priority")}
@@ -63,23 +69,27 @@ def greedy_cover(
     Ties go to the smaller id. Returns ``pick_number``, the id, ``newly_covered`` and
     ``total_covered``.
     """
+    if picks < 1:
+        raise ValueError(f"at least one pick is needed, got {picks!r}")
     best_first = [F.desc("gain"), F.col(id_column)]
     contenders = sites.where(valid_position()).select(id_column, "lat", "lon")
     uncovered = demand.where(valid_position()).select("lat", "lon")
-    chosen, narrowed = None, False
+    winners, narrowed = [], False
     for _ in range(picks):
-        gains = aggregate_within(contenders, uncovered, radius_km, {"gain": count()}, key=[id_column])
-        gains = materialize(gains.where(F.col("gain") > 0))
-        winners = materialize(_unrivalled(gains, id_column, radius_km).orderBy(best_first).limit(picks))
-        chosen = winners if chosen is None else chosen.union(winners).orderBy(best_first).limit(picks)
+        gain = {"gain": count()}
+        gains = aggregate_within(contenders, uncovered, radius_km, gain, key=[id_column])
+        gains = materialize(gains.where("gain > 0"))
+        latest = materialize(_unrivalled(gains, id_column, radius_km))
+        winners.append(latest)
+        chosen = union_points(*winners).orderBy(best_first).limit(picks)
 
         # Gains only fall, so a site that is now behind a full list of picks is out for good.
         found, weakest = chosen.agg(F.count("*"), F.min("gain")).first()
         gains = gains.where(F.col("gain") >= weakest) if found == picks else gains
-        contenders = gains.join(F.broadcast(winners), id_column, "left_anti").drop("gain")
+        contenders = gains.join(F.broadcast(latest), id_column, "left_anti").drop("gain")
         if contenders.isEmpty():
             break
-        uncovered = lacking_neighbor(uncovered, winners, radius_km)
+        uncovered = lacking_neighbor(uncovered, latest, radius_km)
         if found == picks and not narrowed:
             uncovered, narrowed = having_neighbor(uncovered, contenders, radius_km), True
         uncovered = materialize(uncovered)
@@ -125,9 +135,12 @@ def _keep_within_tiles(undecided: DataFrame, radius_km: float, tile_km: float) -
 
     copies = zones.copy_to_cells(zones.locate(undecided, TARGET), radius_km, tile_km)
     at_home = F.col(CELL) == zones.home_cell(tile_km)
-    best = top_per_group(copies, [CELL], ["priority"], min(CROWDED_ROWS.of(spark), 1000))
-    best = best.select(*columns, *axes, CELL, at_home.alias("at_home"))
-    return best.repartition(task_count(spark), CELL).groupBy(CELL).applyInArrow(decide, undecided.schema)
+    return (
+        top_per_group(copies, [CELL], ["priority"], min(CROWDED_ROWS.of(spark), _LEADERS))
+        .select(*columns, *axes, CELL, at_home.alias("at_home"))
+        .groupBy(CELL)
+        .applyInArrow(decide, undecided.schema)
+    )
 
 
 def _unrivalled(gains: DataFrame, id_column: str, radius_km: float) -> DataFrame:
@@ -136,13 +149,11 @@ def _unrivalled(gains: DataFrame, id_column: str, radius_km: float) -> DataFrame
     A site's betters all come before it in the ranking, so the head of the ranking can be judged
     alone. The sites behind it stay in play for the next pass.
     """
-    head = CROWDED_ROWS.of(gains.sparkSession)
-    leaders = materialize(gains.orderBy(F.desc("gain"), id_column).limit(head))
-    standing = F.struct((-F.col("gain")).alias("loss"), id_column).alias("standing")
-    ranked = leaders.select("lat", "lon", standing)
-    outranked = (
-        distance_join(ranked, ranked, 2 * radius_km * (1 + 1e-9))
-        .where(F.col("right_standing") < F.col("left_standing"))
-        .select(F.col("left_standing")[id_column].alias(id_column))
-    )
-    return leaders.join(outranked.distinct(), id_column, "left_anti")
+    standing = F.struct((-F.col("gain")).alias("loss"), id_column)
+    ranking = gains.withColumn("standing", standing).orderBy("standing")
+    leaders = materialize(ranking.limit(_LEADERS))
+    betters = zones.locate(leaders, TARGET).selectExpr(*TARGET, "standing AS better")
+    rivals = zones.cell_join(zones.locate(leaders, PROBE), betters, 2 * radius_km * (1 + 1e-9))
+    outranked = F.expr("better < standing") & zones.in_reach()
+    sides = Arranged(rivals.left, rivals.right, rivals.keys, "broadcast")
+    return sides.join("left_anti", outranked).select(gains.columns)

@@ -81,7 +81,8 @@ def group_near_duplicates(
     located = (zones.locate(named, side) for side in (zones.PROBE, zones.TARGET))
     if crowded_keys(zones.cell_join(*located, radius_km)):
         probes, targets, on = _with_edit_keys(named, [0, 1]), _with_edit_keys(named, [0]), ["key"]
-    links = spanning_links(probes, targets.withColumnRenamed("text", "other"), radius_km, on, ["other"])
+    targets = targets.withColumnRenamed("text", "other")
+    links = spanning_links(probes, targets, radius_km, on, by=["other"])
     links = links.where("a <> b AND levenshtein(text, other, 1) >= 0")
     return connected_components(links).withColumnRenamed("node", id_column)
 

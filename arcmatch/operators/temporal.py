@@ -14,7 +14,14 @@ from arcmatch.operators.points import union_points
 from arcmatch.plans import zones
 from arcmatch.plans.balance import BalancedJoin
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.crowds import Crowd, answer_probes, arrange_by_probe, group_by_probe, is_crowded
+from arcmatch.plans.crowds import (
+    SITE,
+    Crowd,
+    answer_probes,
+    arrange_by_probe,
+    group_by_probe,
+    is_crowded,
+)
 from arcmatch.plans.ordered import with_preceding_max
 
 # Microseconds before and after every real instant.
@@ -52,7 +59,7 @@ def aggregate_as_of(
     key: Sequence[str],
     happened_at: str,
 ) -> DataFrame:
-    """`aggregate_within` over the versions, from `with_validity`, that held when an event happened."""
+    """`aggregate_within` over the versions from `with_validity` that held at each event's time."""
     aggregation = Aggregation(measures)
     timed = events.withColumn("_moment", F.unix_micros(happened_at))
 
@@ -63,7 +70,7 @@ def aggregate_as_of(
         return grouped.select(*columns_of(events), *measures)
 
     def crowded(crowd: Crowd) -> DataFrame:
-        return _by_periods(crowd, aggregation).groupBy(crowd.site).agg(*aggregation.merged())
+        return _by_periods(crowd, aggregation).groupBy(SITE).agg(*aggregation.merged())
 
     join = replace(aggregation, by=_VALIDITY).join(timed, versions, radius_km)
     return aggregation.with_defaults(answer_probes(join, ordinary, crowded, also=["_moment"]))
@@ -73,8 +80,8 @@ def _by_periods(crowd: Crowd, aggregation: Aggregation) -> DataFrame:
     """Partial aggregates for the events in a crowd of places, or around one that always changes.
 
     Versions that hold throughout a period are aggregated like fixed places, and only the others are
-    checked pair by pair. At first the period spans all events; while those pairs are too many, it is
-    cut into shorter ones.
+    checked pair by pair. At first the period spans all events; while those pairs are too many, it
+    is cut into shorter ones.
     """
     first, last = (t or 0 for t in crowd.sites.selectExpr("min(_moment)", "max(_moment)").first())
     width = 1 << (last - first).bit_length()
@@ -89,14 +96,14 @@ def _by_periods(crowd: Crowd, aggregation: Aggregation) -> DataFrame:
         sites = crowd.sites.withColumn("_period", F.expr(period_of("_moment")))
 
         throughout = F.expr(f"valid_until - valid_from = {width}L")
-        parts.append(aggregation.in_crowd(Crowd(sites, versions.where(throughout), keys, crowd.site)))
+        parts.append(aggregation.in_crowd(Crowd(sites, versions.where(throughout), keys)))
         versions = versions.where(~throughout)
         join = BalancedJoin(sites, versions, keys)
-        if not is_crowded(join):
+        if width == 1 or not is_crowded(join):
             break
         width = max(width // _CUTS_PER_PERIOD, 1)
     parts.append(aggregation.evaluate(join.pairs(F.expr(_VALID_THEN) & zones.in_reach())))
-    return union_points(*(part.select(crowd.site, *aggregation.measures) for part in parts))
+    return union_points(*(part.select(SITE, *aggregation.measures) for part in parts))
 
 
 def _clipped(versions: DataFrame, start: str, end: str) -> DataFrame:

@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arcmatch.functions.names import columns_of, quoted
+from arcmatch.functions.names import quoted
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.limits import BROADCAST_BYTES, CROWDED_ROWS, TASK_PAIRS, TASK_ROWS, task_count
 
-_PIECE = "_piece"
+PIECE = "_piece"
 
 # Keys are sized from a sample in which a barely crowded key shows about this many rows.
 _SAMPLED_ROWS_PER_CROWD = 64
@@ -105,16 +105,19 @@ class BalancedJoin:
         if not cuts:
             return Arranged(self.left, self.right, self.keys, "merge")
         cuts = F.broadcast(self._spark.createDataFrame(pa.Table.from_pylist(cuts)))
-        left = self._into_pieces(self.left, cuts, own="left", other="right")
-        right = self._into_pieces(self.right, cuts, own="right", other="left")
-        return Arranged(left, right, [*self.keys, _PIECE], "merge")
+        is_heavy = F.expr(f"{self._key_hash} = _key_hash")
+        left, right = (
+            into_pieces(rows.join(cuts, is_heavy, "left").drop("_key_hash"), side)
+            for rows, side in ((self.left, "left"), (self.right, "right"))
+        )
+        return Arranged(left, right, [*self.keys, PIECE], "merge")
 
     def pairs(self, condition: Column) -> DataFrame:
-        """The inner join where rows have many partners, so that even a small one needs all cores."""
+        """The inner join of rows with many partners, where even small inputs need all cores."""
         sides = self.arrange(cut_right=True)
         if self.broadcasts:
             sides = sides._replace(left=spread(sides.left))
-        return sides.join("inner", condition).drop(_PIECE)
+        return sides.join("inner", condition).drop(PIECE)
 
     @cached_property
     def _key_hash(self) -> str:
@@ -138,30 +141,41 @@ class BalancedJoin:
         return KeyProfile(found[0].bytes if found else 0, commonest, unlisted_rows)
 
     def _cut(self, key_hash: int, cut_right: bool, task_pairs: int, task_rows: int) -> dict:
-        """Pieces per side for one key, in the proportion that copies the fewest rows."""
+        """Cuts per side for one key, in the proportion that copies the fewest rows."""
         left_rows, right_rows = self.left_profile.rows(key_hash), self.right_profile.rows(key_hash)
-        tasks = max(left_rows * right_rows / task_pairs, (left_rows + right_rows) / task_rows)
+        cuttable_rows = left_rows + right_rows if cut_right else left_rows
+        tasks = max(left_rows * right_rows / task_pairs, cuttable_rows / task_rows)
         pieces = min(math.ceil(tasks), self._max_pieces)
         even = round(math.sqrt(pieces * right_rows / left_rows))
         right = min(max(even, 1), pieces) if cut_right else 1
-        return {"_key_hash": key_hash, "_left_cuts": math.ceil(pieces / right), "_right_cuts": right}
-
-    def _into_pieces(self, side: DataFrame, cuts: DataFrame, own: str, other: str) -> DataFrame:
-        """Send each row to one cut of its own side, and copy it to every cut of the other."""
-        lot = F.xxhash64(row_hash(side), F.spark_partition_id())
-        return (
-            side.join(cuts, F.expr(f"{self._key_hash} = _key_hash"), "left")
-            .withColumn(f"_{own}_cut", F.coalesce(F.pmod(lot, f"_{own}_cuts"), F.lit(0)))
-            .selectExpr("*", f"explode(sequence(0, coalesce(_{other}_cuts, 1) - 1)) AS _{other}_cut")
-            .select(*columns_of(side), F.expr(f"_left_cut * {self._max_pieces} + _right_cut AS {_PIECE}"))
-        )
+        left = math.ceil(pieces / right)
+        return {"_key_hash": key_hash, "_left_cuts": left, "_right_cuts": right}
+
+
+def into_pieces(rows: DataFrame, side: str) -> DataFrame:
+    """Send each row to one cut of its own ``side``, and copy it to every cut of the other.
+
+    Replaces ``_left_cuts`` and ``_right_cuts``, which are null for a key that is not cut, by the
+    further join key `PIECE`. Any left and right row of a key then share exactly one piece.
+    """
+    other = {"left": "right", "right": "left"}[side]
+    lot = F.xxhash64(row_hash(rows), F.spark_partition_id())
+    return (
+        rows.withColumn(f"_{side}_cut", F.coalesce(F.pmod(lot, f"_{side}_cuts"), F.lit(0)))
+        .selectExpr("*", f"explode(sequence(0, coalesce(_{other}_cuts, 1) - 1)) AS _{other}_cut")
+        .selectExpr("*", f"_left_cut * coalesce(_right_cuts, 1) + _right_cut AS {PIECE}")
+        .drop("_left_cut", "_right_cut", "_left_cuts", "_right_cuts")
+    )
 
 
 def balanced_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti join without hot tasks. The smaller side belongs on the right."""
-    return BalancedJoin(left, right, keys).arrange(how == "inner").join(how).drop(_PIECE)
+    """``left.join(right, keys, how)`` without hot tasks. The smaller side belongs on the right.
+
+    An inner join cuts heavy keys on both sides; left, semi and anti joins only on the left.
+    """
+    return BalancedJoin(left, right, keys).arrange(how == "inner").join(how).drop(PIECE)
 
 
 class Lookup:

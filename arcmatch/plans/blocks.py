@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from arcmatch.kernels.tiles import Tile
 from arcmatch.plans.balance import BalancedJoin, Lookup
 from arcmatch.plans.checkpoints import materialize
+from arcmatch.plans.crowds import SITE
 from arcmatch.plans.limits import TASK_PAIRS, TASK_ROWS, task_count
 from arcmatch.plans.zones import CHORD_SLACK, PROBE, REACH_CHORD, TARGET, length_sql
 
@@ -56,6 +58,11 @@ class Level(NamedTuple):
     keys: list[str]
     block_keys: list[str]
 
+    def visits(self) -> DataFrame:
+        """Each probe with each block whose box is in its reach."""
+        in_reach = F.expr(f"{NEAREST_CHORD} <= {REACH_CHORD}")
+        return BalancedJoin(self.probes, self.blocks, self.keys).pairs(in_reach)
+
 
 def descend(
     join: BalancedJoin,
@@ -64,13 +71,14 @@ def descend(
 ) -> BalancedJoin:
     """Cut the targets until all blocks fit a task, and return the join of probes and open blocks.
 
-    ``open_blocks`` returns the probes with the keys of each block that they need to look into, which
-    it judges by the block's box and by ``block_columns``, further aggregates of its members.
+    ``open_blocks`` returns the visits in which a probe needs to look into the block. It judges by
+    the block's box and by ``block_columns``, which are further aggregates of the block's members.
     """
     task_rows = TASK_ROWS.of(join.left.sparkSession)
     for depth in range(_MAX_LEVELS):
         large = (key for key, rows in join.right_profile.commonest.items() if rows > task_rows)
-        if not any(join.left_profile.rows(key) > _CUTS_PER_AXIS for key in large):
+        # A few probes can simply be copied to every piece of a large crowd.
+        if not any(join.left_profile.rows(key) > task_rows / 4 for key in large):
             break
         part, keys = f"_part_{depth}", join.keys
         boxes = _boxes(join.right, keys).where(F.col(BLOCK_ROWS) > task_rows)
@@ -78,43 +86,47 @@ def descend(
         members = materialize(members.select(*join.right.columns, _part_of_box().alias(part)))
         blocks = materialize(_boxes(members, [*keys, part], *block_columns))
         opened = open_blocks(Level(join.left, blocks, members, keys, [*keys, part]))
-        join = BalancedJoin(materialize(opened.select(*join.left.columns, part)), members, [*keys, part])
+        opened = materialize(opened.select(*join.left.columns, part))
+        join = BalancedJoin(opened, members, [*keys, part])
     return join
 
 
 def in_tiles(
     join: BalancedJoin,
-    site: str,
-    work: Callable[..., Iterator[list]],
+    work: Callable[[Tile, pa.RecordBatch], Iterator[list]],
     result: StructType,
     speedup: int,
 ) -> DataFrame:
-    """Run ``work`` on each tile: a bounded number of probes and targets with one join key.
+    """Run a kernel on each tile: a bounded number of probes and targets with one join key.
 
-    ``work`` gets the probes' vectors, their reach, the targets' vectors and the targets' table. It
-    yields the indexes of probes followed by the columns of ``result``, and must not refer to this
-    package, apart from its kernels. The rows come back with their probe's ``site`` in front.
-    ``speedup`` is how many times more pairs it gets through than a join does.
+    ``work`` gets the tile and its targets' columns, and is ``speedup`` times faster than joining
+    their pairs. It yields the indexes of probes followed by the columns of ``result``. The rows
+    come back with `SITE` in place of the index; a site may be part of several tiles.
     """
     spark = join.left.sparkSession
     sides = join.shuffled(cut_right=True, task_pairs=TASK_PAIRS.of(spark) * speedup)
-    schema = StructType([sides.left.schema[site], *result]).toNullable()
+    schema = StructType([sides.left.schema[SITE], *result]).toNullable()
     arrow_schema, probe_axes, target_axes = to_arrow_schema(schema), PROBE.vector, TARGET.vector
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(batches)
-        probes, targets = tile.filter(tile[site].is_valid()), tile.filter(tile[site].is_null())
-        if not (len(probes) and len(targets)):
-            return
-        sites, reach = probes[site].to_numpy(), probes[REACH_CHORD].to_numpy()
-        here = np.array([probes[axis].to_numpy() for axis in probe_axes])
-        there = np.array([targets[axis].to_numpy() for axis in target_axes])
-        for indexes, *columns in work(here, reach, there, pa.concat_batches(targets.to_batches())):
-            yield pa.record_batch([sites[indexes], *columns], schema=arrow_schema)
-
-    probes = sides.left.select(*sides.keys, site, *probe_axes, REACH_CHORD)
-    both = probes.unionByName(sides.right, allowMissingColumns=True)
-    return both.repartition(4 * task_count(spark), *sides.keys).groupBy(sides.keys).applyInArrow(run, schema)
+        rows = pa.concat_batches(list(batches))
+        probes, targets = rows.filter(rows[SITE].is_valid()), rows.filter(rows[SITE].is_null())
+        if len(probes) and len(targets):
+            tile = Tile(
+                np.array([probes[axis] for axis in probe_axes]),
+                probes[REACH_CHORD].to_numpy(),
+                np.array([targets[axis] for axis in target_axes]),
+            )
+            for indexes, *columns in work(tile, targets):
+                yield pa.record_batch([probes[SITE].take(indexes), *columns], schema=arrow_schema)
+
+    return (
+        sides.left.select(*sides.keys, SITE, *probe_axes, REACH_CHORD)
+        .unionByName(sides.right, allowMissingColumns=True)
+        .repartition(4 * task_count(spark), *sides.keys)
+        .groupBy(sides.keys)
+        .applyInArrow(run, schema)
+    )
 
 
 def _boxes(targets: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:

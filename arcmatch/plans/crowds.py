@@ -16,20 +16,21 @@ from pyspark.sql import functions as F
 from arcmatch.functions.names import columns_of, quoted
 from arcmatch.plans.balance import Arranged, BalancedJoin, Lookup, is_fixed_width
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.limits import CROWDED_ROWS, TASK_PAIRS, task_count
+from arcmatch.plans.limits import CROWDED_ROWS, TASK_PAIRS, TASK_ROWS, task_count
 from arcmatch.plans.zones import PROBE, REACH_CHORD, REACH_KM
 
+SITE = "_site"
+
 # Setting crowds apart takes a dozen small jobs, which is worth about this many tasks of pairs.
 _TASKS_PER_DETOUR = 24
 
 
 class Crowd(NamedTuple):
-    """The crowded cells of a join: its different probes, numbered in ``site``, and its targets."""
+    """The crowded cells of a join: its different probes, numbered in `SITE`, and its targets."""
 
     sites: DataFrame
     targets: DataFrame
     keys: list[str]
-    site: str
 
 
 def crowded_keys(join: BalancedJoin) -> dict[int, float]:
@@ -39,9 +40,12 @@ def crowded_keys(join: BalancedJoin) -> dict[int, float]:
 
 
 def is_crowded(join: BalancedJoin) -> bool:
-    """Whether crowded cells hold so many pairs that avoiding them is worth further jobs."""
-    pairs = sum(join.left_profile.rows(key) * rows for key, rows in crowded_keys(join).items())
-    return pairs > _TASKS_PER_DETOUR * TASK_PAIRS.of(join.left.sparkSession)
+    """Whether a cell is too large for a task, or crowds hold enough pairs to be worth avoiding."""
+    spark, crowds = join.left.sparkSession, crowded_keys(join)
+    if max(crowds.values(), default=0) > TASK_ROWS.of(spark):
+        return True
+    pairs = sum(join.left_profile.rows(key) * rows for key, rows in crowds.items())
+    return pairs > _TASKS_PER_DETOUR * TASK_PAIRS.of(spark)
 
 
 def answer_probes(
@@ -56,7 +60,7 @@ def answer_probes(
     Args:
         join: Probes and targets by cell.
         ordinary: Returns probe columns and answer columns.
-        crowded: Returns the site number and the same answer columns.
+        crowded: Returns `SITE` and the same answer columns.
         how: 'left' keeps the probes that ``crowded`` has no answer for; 'inner' drops them.
         also: Probe columns, besides position and reach, that the answer depends on.
     """
@@ -69,20 +73,19 @@ def answer_probes(
     visitors, targets = (side.where("_crowd IS NOT NULL").drop("_crowd") for side in marked)
     answered = ordinary(BalancedJoin(*outside, keys))
 
-    site, question = f"_site_{len(keys)}", [*keys, PROBE.lat, PROBE.lon, REACH_KM, *also]
+    question = [*keys, PROBE.lat, PROBE.lon, REACH_KM, *also]
     sites = visitors.select(*question, *PROBE.vector, REACH_CHORD).dropDuplicates(question)
-    sites = materialize(sites.withColumn(site, F.monotonically_increasing_id()))
-    answers = crowded(Crowd(sites, targets, keys, site))
-    answers = Lookup(sites.select(site, *question).join(answers.hint("merge"), site), question)
+    sites = materialize(sites.withColumn(SITE, F.monotonically_increasing_id()))
+    answers = crowded(Crowd(sites, targets, keys))
+    answers = Lookup(sites.select(SITE, *question).join(answers.hint("merge"), SITE), question)
     return answered.union(answers.join(visitors, how).select(columns_of(answered)))
 
 
 def arrange_by_probe(join: BalancedJoin, key: Sequence[str]) -> Arranged:
     """Arrange a join so that rows can be grouped by its keys and the probes' ``key`` in place."""
     sides = join.arrange()
-    if join.broadcasts:
-        return sides._replace(left=sides.left.repartition(task_count(sides.left.sparkSession), *key))
-    return sides
+    tasks = task_count(sides.left.sparkSession)
+    return sides._replace(left=sides.left.repartition(tasks, *key)) if join.broadcasts else sides
 
 
 def group_by_probe(
@@ -95,18 +98,19 @@ def group_by_probe(
     """
     others = [field for field in sides.left.schema if field.name not in (*sides.keys, *key)]
     grouping = [*sides.keys, *key, *(quoted(f.name) for f in others if not is_fixed_width(f))]
-    riders = (F.expr("first({0}) AS {0}".format(quoted(f.name))) for f in others if is_fixed_width(f))
+    numbers = (quoted(field.name) for field in others if is_fixed_width(field))
+    riders = (F.expr(f"first({name}) AS {name}") for name in numbers)
     return pairs.groupBy(list(dict.fromkeys(grouping))).agg(*riders, *aggregates)
 
 
 def _crowded_cells(join: BalancedJoin) -> DataFrame:
-    """The cells with many targets, unless they have so few probes that scanning them is cheaper."""
-    limit = CROWDED_ROWS.of(join.left.sparkSession)
-    probes = join.left.selectExpr(*join.keys, "true AS is_probe")
+    """The cells with many targets, unless these fit a task and have few probes to scan them."""
+    crowd, task = (limit.of(join.left.sparkSession) for limit in (CROWDED_ROWS, TASK_ROWS))
     return (
-        probes.union(join.right.selectExpr(*join.keys, "false"))
+        join.left.select(*join.keys, F.lit(True).alias("_is_probe"))
+        .union(join.right.select(*join.keys, F.lit(False)))
         .groupBy(join.keys)
-        .agg(F.expr("count_if(is_probe) AS _probes"), F.expr("count_if(NOT is_probe) AS _crowd"))
-        .where(f"_crowd > {limit} AND _probes > sqrt({limit})")
+        .agg(F.expr("count_if(_is_probe) AS _probes"), F.expr("count_if(NOT _is_probe) AS _crowd"))
+        .where(f"_crowd > {task} OR (_crowd > {crowd} AND _probes > sqrt({crowd}))")
         .drop("_probes")
     )

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from arcmatch.functions.names import columns_of
@@ -56,8 +56,9 @@ def with_preceding_max(
     """
     sliced = materialize(in_slices(df, [*keys, *order]))
 
-    def earlier(partition: Sequence[str], by: Sequence[str]):
-        return Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    def earlier(partition: Sequence[str], by: Sequence[str]) -> WindowSpec:
+        ordered = Window.partitionBy(*partition).orderBy(*by)
+        return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
     # Only a slice's first group can have begun earlier, so this has at most one row per slice.
     carried = (

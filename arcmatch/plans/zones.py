@@ -179,7 +179,7 @@ def clique_cell(diameter_km: float) -> dict[str, Column]:
 def _key_by_tier(
     probes: DataFrame, targets: DataFrame, finest_km: float, cell_radii: float
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each probe the grid that suits its reach, so that one huge radius costs the rest nothing.
+    """Give each probe the grid that suits its reach, so that a huge radius slows no other.
 
     Targets are listed in each grid that is in use, of which there can only be a handful.
     """

@@ -118,7 +118,8 @@ class KeyedTable:
     def _merged(self, snapshots: list[int], before: int | None) -> DataFrame:
         newest = max(snapshots, default=INITIAL_BATCH)
         since = [number for number in self._changes.batches(before) if number > newest]
-        return self._snapshots.read_numbered(snapshots[-1:]).union(self._changes.read_numbered(since))
+        snapshot = self._snapshots.read_numbered(snapshots[-1:])
+        return snapshot.union(self._changes.read_numbered(since))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         order = [F.desc_nulls_last(name) for name in (*self._version, "batch")]
@@ -126,7 +127,7 @@ class KeyedTable:
 
 
 def split_by_arrival(feeds: Sequence[DataFrame], batches: int) -> list[Column]:
-    """Conditions on ``received_at`` that cut logged feeds into consecutive spans of equal length."""
+    """Conditions on ``received_at`` that cut logged feeds into consecutive, equal spans."""
     if batches < 1:
         raise ValueError(f"at least one batch is needed, got {batches!r}")
     arrivals = reduce(DataFrame.union, (feed.select("received_at") for feed in feeds))

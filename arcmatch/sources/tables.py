@@ -52,14 +52,16 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
-def read_points(spark: SparkSession, data_dir: str, table: str, *columns: Column | str) -> DataFrame:
+def read_points(
+    spark: SparkSession, data_dir: str, table: str, *columns: Column | str
+) -> DataFrame:
     """The rows of a table that have a valid position: ``columns``, if given, and the position."""
     points = read_table(spark, data_dir, table).where(valid_position())
     return points.select(*columns, "lat", "lon") if columns else points
 
 
 def read_searches(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The id, ``columns`` and valid position of each search, once however often it was delivered."""
+    """The id, ``columns`` and valid position of each search, without redelivered copies."""
     return read_points(spark, data_dir, "searches", "search_id", *columns).distinct()
 
 
@@ -70,4 +72,5 @@ def read_town_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numbered_values(spark: SparkSession, values: Sequence, index: str, name: str) -> DataFrame:
     """A list of parameters as a table with their positions, to give a report all its rows."""
-    return spark.range(1, numPartitions=1).select(F.posexplode(F.lit(list(values))).alias(index, name))
+    numbered = F.posexplode(F.lit(list(values))).alias(index, name)
+    return spark.range(1, numPartitions=1).select(numbered)

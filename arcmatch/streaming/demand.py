@@ -63,7 +63,8 @@ class HotelDemand(StreamJob):
         self._windows = KeyedTable(self.spark, f"{output}/windows", self._WINDOWS, keys)
 
     def writer(self, searches: DataFrame) -> DataStreamWriter:
-        return punctual(searches, "search_id", "searched_at").writeStream.foreachBatch(self._process)
+        searches = punctual(searches, "search_id", "searched_at")
+        return searches.writeStream.foreachBatch(self._process)
 
     def result(self) -> DataFrame:
         return self._windows.read()
@@ -71,14 +72,16 @@ class HotelDemand(StreamJob):
     def _process(self, searches: DataFrame, batch_id: int) -> None:
         pane = F.unix_micros(period_start("searched_at", self._PANE_MICROS))
         aggregates = F.count("*").alias("searches"), F.min("received_at").alias("received_at")
-        spots = materialize(merge_positions(searches.withColumn("pane", pane), *aggregates, by=["pane"]))
+        searches = searches.withColumn("pane", pane)
+        spots = materialize(merge_positions(searches, *aggregates, by=["pane"]))
         first_arrival = spots.agg(F.unix_micros(F.min("received_at"))).first()[0]
         if first_arrival is None:
             return
         window_micros = self._PANES_PER_WINDOW * self._PANE_MICROS
         closed_until = first_arrival - MAX_CLOCK_GAP_MICROS - window_micros
 
-        sums = {"searches": total("searches"), "total_km": weighted_total("searches", lambda km: km)}
+        total_km = weighted_total("searches", lambda km: km)
+        sums = {"searches": total("searches"), "total_km": total_km}
         added = aggregate_within(
             self._hotels, spots, self._radius_km, sums, key=["hotel_id"], by=["pane"]
         )

@@ -27,19 +27,20 @@ from arcmatch.sources.tables import read_table
 from arcmatch.streaming.feeds import MAX_CLOCK_GAP_MICROS, StreamJob, punctual, replay
 
 _SEARCH = "device_id BIGINT, searched_at TIMESTAMP, search_id BIGINT, lat DOUBLE, lon DOUBLE"
+_DEVICE = ["device_id"]
 _IN_ORDER = ["searched_at", "search_id"]
 
 
 class _DeviceJob(StreamJob):
-    """A job on the searches of known devices that writes final and provisional rows to ``table``."""
+    """A job on the searches of known devices that writes final and provisional rows to a table."""
 
     def __init__(self, spark: SparkSession, output: str, table: str, schema: str):
         super().__init__(spark, output)
         self._rows = BatchTable(spark, f"{output}/{table}", f"{schema}, is_final BOOLEAN")
 
     def writer(self, searches: DataFrame) -> DataStreamWriter:
-        searches = searches.select("device_id", *_IN_ORDER, "lat", "lon", "received_at")
-        tracked = punctual(searches.dropna(subset=["device_id"]), "search_id", "searched_at")
+        searches = searches.select(*_DEVICE, *_IN_ORDER, "lat", "lon", "received_at")
+        tracked = punctual(searches.dropna(subset=_DEVICE), "search_id", "searched_at")
         return tracked.writeStream.foreachBatch(self._process)
 
     def result(self) -> DataFrame:
@@ -49,52 +50,58 @@ class _DeviceJob(StreamJob):
 
     @abstractmethod
     def _advance(self, searches: DataFrame, horizon: Column, batch_id: int) -> DataFrame:
-        """Store the next state and return the batch's rows. Searches before ``horizon`` are settled."""
+        """Store the next state and return the batch's rows; all before ``horizon`` is settled."""
 
     def _process(self, searches: DataFrame, batch_id: int) -> None:
         searches = materialize(searches)
         last_arrival = searches.agg(F.unix_micros(F.max("received_at"))).first()[0]
         if last_arrival is not None:
             horizon = F.timestamp_micros(F.lit(last_arrival - MAX_CLOCK_GAP_MICROS))
-            self._rows.write(self._advance(searches.drop("received_at"), horizon, batch_id), batch_id)
+            rows = self._advance(searches.drop("received_at"), horizon, batch_id)
+            self._rows.write(rows, batch_id)
 
 
 class GeofenceEvents(_DeviceJob):
-    """Writes an event to ``events`` whenever a device enters or leaves the circle around a hotel."""
+    """Writes to ``events`` whenever a device enters or leaves the circle around a hotel."""
 
-    _EVENTS = "search_id BIGINT, hotel_id BIGINT, device_id BIGINT, searched_at TIMESTAMP, event STRING"
+    _EVENTS = (
+        "search_id BIGINT, hotel_id BIGINT, device_id BIGINT, searched_at TIMESTAMP, event STRING"
+    )
 
     def __init__(self, hotels: DataFrame, radius_km: float, output: str):
         super().__init__(hotels.sparkSession, output, "events", self._EVENTS)
         self._hotels = hotels.select("hotel_id", "lat", "lon")
         self._radius_km = check_radius(radius_km)
         self._unsettled = BatchTable(self.spark, f"{output}/unsettled", _SEARCH)
-        self._last_settled = KeyedTable(self.spark, f"{output}/last_settled", _SEARCH, ["device_id"])
+        self._last_settled = KeyedTable(self.spark, f"{output}/last_settled", _SEARCH, _DEVICE)
 
     def _advance(self, searches: DataFrame, horizon: Column, batch_id: int) -> DataFrame:
         searches = searches.unionByName(self._unsettled.read_last(before=batch_id))
-        known = self._last_settled.read(batch_id, among=searches.select("device_id").distinct())
-        settled = F.col("searched_at") < horizon
-        newest = top_per_group(searches.where(settled), ["device_id"], list(map(F.desc, _IN_ORDER)), 1)
+        known = self._last_settled.read(batch_id, among=searches.select(_DEVICE).distinct())
+        settled, newest_first = F.col("searched_at") < horizon, list(map(F.desc, _IN_ORDER))
+        newest = top_per_group(searches.where(settled), _DEVICE, newest_first, 1)
         self._last_settled.upsert(newest, batch_id)
         self._unsettled.write(searches.where(~settled), batch_id)
 
-        track = searches.withColumn("is_final", settled).unionByName(known, allowMissingColumns=True)
-        moves = with_previous(track, ["device_id"], _IN_ORDER, ["lat", "lon"])
-        return self._crossings(moves.where(F.col("is_final").isNotNull()))
+        # The last known search only supplies the place that a device comes from.
+        track = searches.withColumn("is_final", settled)
+        track = track.unionByName(known, allowMissingColumns=True)
+        moves = with_previous(track, _DEVICE, _IN_ORDER, ["lat", "lon"])
+        return self._crossings(moves.where("is_final IS NOT NULL"))
 
     def _crossings(self, moves: DataFrame) -> DataFrame:
         """The hotels that are near one end of a move and not near the other."""
-        now = F.struct("lat", "lon")
-        before = F.struct(F.col("previous.lat").alias("lat"), F.col("previous.lon").alias("lon"))
-        ends = (
-            F.struct(F.lit(event).alias("event"), inside.alias("inside"), outside.alias("outside"))
-            for event, inside, outside in (("enter", now, before), ("exit", before, now))
+        now, before = "lat, lon", "previous.lat, previous.lon"
+        ends = moves.where("NOT (lat <=> previous.lat AND lon <=> previous.lon)").selectExpr(
+            *_DEVICE,
+            *_IN_ORDER,
+            "is_final",
+            f"stack(2, 'enter', {now}, {before}, 'exit', {before}, {now})"
+            " AS (event, lat, lon, other_lat, other_lon)",
         )
-        ends = moves.where(now != before).select("device_id", *_IN_ORDER, "is_final", F.inline(F.array(*ends)))
-        near = distance_join(ends.select("*", "inside.*"), self._hotels, self._radius_km)
-        away = haversine_km("outside.lat", "outside.lon", "right_lat", "right_lon") > self._radius_km
-        return near.where(F.coalesce(away, F.lit(True)))
+        from_other_end = haversine_km("other_lat", "other_lon", "right_lat", "right_lon")
+        near = distance_join(ends, self._hotels, self._radius_km)
+        return near.where(F.coalesce(from_other_end > self._radius_km, F.lit(True)))
 
 
 class SearchSessions(_DeviceJob):
@@ -103,36 +110,34 @@ class SearchSessions(_DeviceJob):
     The settled part of an open session is carried as one row, however long the session lasts.
     """
 
-    _SESSIONS = "device_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, searches BIGINT, reach_km DOUBLE"
-    _PIECES = (
-        f"{_SEARCH}, started_at TIMESTAMP, ended_at TIMESTAMP, searches BIGINT, reach_km DOUBLE,"
-        " is_final BOOLEAN"
-    )
+    _TOTALS = "started_at TIMESTAMP, ended_at TIMESTAMP, searches BIGINT, reach_km DOUBLE"
 
     def __init__(self, spark: SparkSession, gap_minutes: int, output: str):
-        super().__init__(spark, output, "sessions", self._SESSIONS)
+        super().__init__(spark, output, "sessions", f"device_id BIGINT, {self._TOTALS}")
         self._gap_micros = gap_minutes * MINUTE_MICROS
-        self._pieces = BatchTable(spark, f"{output}/pieces", self._PIECES)
+        schema = f"{_SEARCH}, {self._TOTALS}, is_final BOOLEAN"
+        self._pieces = BatchTable(spark, f"{output}/pieces", schema)
 
     def _advance(self, searches: DataFrame, horizon: Column, batch_id: int) -> DataFrame:
         # A piece is one search, or the settled start of a session under its first search.
         singles = searches.withColumns({"ended_at": F.col("searched_at"), "searches": F.lit(1)})
-        carried = self._pieces.read_last(before=batch_id).where(~F.col("is_final"))
-        pieces = self._with_session_start(singles.unionByName(carried, allowMissingColumns=True))
+        carried = self._pieces.read_last(before=batch_id).where("NOT is_final")
+        pieces = singles.unionByName(carried, allowMissingColumns=True)
+        pieces = pieces.withColumn("first", F.struct(*_IN_ORDER, "lat", "lon"))
 
         from_start = haversine_km("start.lat", "start.lon", "lat", "lon")
         reach = F.when(F.col("searches") > 1, F.col("reach_km")).otherwise(from_start)
-        own = F.struct(*_IN_ORDER, "lat", "lon")
-        piece = F.when(F.col("ended_at") < horizon, F.col("start")).otherwise(own)
+        piece = F.when(F.col("ended_at") < horizon, F.col("start")).otherwise(F.col("first"))
         totals = F.max("ended_at").alias("ended_at"), F.sum("searches").alias("searches")
         merged = (
-            pieces.groupBy("device_id", F.col("start.searched_at").alias("started_at"), piece.alias("piece"))
+            self._with_session_start(pieces)
+            .groupBy(*_DEVICE, F.col("start.searched_at").alias("started_at"), piece.alias("piece"))
             .agg(*totals, F.max(reach).alias("reach_km"))
             .withColumn("is_final", micros_between("ended_at", horizon) > self._gap_micros)
         )
         return (
             self._pieces.write(merged.select("*", "piece.*"), batch_id)
-            .groupBy("device_id", "started_at", "is_final")
+            .groupBy(*_DEVICE, "started_at", "is_final")
             .agg(*totals, F.max("reach_km").alias("reach_km"))
         )
 
@@ -143,21 +148,22 @@ class SearchSessions(_DeviceJob):
         and a device has few of those however much it searches.
         """
         pieces = pieces.withColumn("slot", period_start("ended_at", self._gap_micros))
-        in_time = Window.partitionBy("device_id").orderBy("slot")
+        in_time = Window.partitionBy(_DEVICE).orderBy("slot")
         pause = micros_between(F.lag("ended_at").over(in_time), "first.searched_at")
         opening = F.when(pause.isNull() | (pause > self._gap_micros), F.col("first"))
         slots = (
-            pieces.groupBy("device_id", "slot")
-            .agg(F.min(F.struct(*_IN_ORDER, "lat", "lon")).alias("first"), F.max("ended_at").alias("ended_at"))
+            pieces.groupBy(*_DEVICE, "slot")
+            .agg(F.min("first").alias("first"), F.max("ended_at").alias("ended_at"))
             .withColumn("opening", opening)
-            .select("device_id", "slot", F.max("opening").over(in_time).alias("start"))
+            .select(*_DEVICE, "slot", F.max("opening").over(in_time).alias("start"))
         )
-        return Lookup(slots, ["device_id", "slot"]).join(pieces)
+        return Lookup(slots, [*_DEVICE, "slot"]).join(pieces)
 
 
 def stream_geofence_events(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Every time that a device came within 100 m of a hotel, or left again."""
-    job = GeofenceEvents(read_table(spark, data_dir, "hotels"), 0.1, fresh_folder(spark, "geofence"))
+    hotels = read_table(spark, data_dir, "hotels")
+    job = GeofenceEvents(hotels, 0.1, fresh_folder(spark, "geofence"))
     return replay(job, data_dir, ["searches"], batches)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from arcmatch.functions.sphere import check_radius, invalid_position, valid_position
 from arcmatch.operators.joins import distance_join
 from arcmatch.plans import zones
+from arcmatch.plans.balance import PIECE, into_pieces
 from arcmatch.plans.checkpoints import fresh_folder
 from arcmatch.plans.limits import task_count
 from arcmatch.plans.zones import CELL, PROBE, TARGET
@@ -26,13 +27,16 @@ class SearchMatches(StreamJob):
     of ``received_at``, which Parquet statistics find without reading the rest.
     """
 
-    _PAIRS = "search_id BIGINT, hotel_id BIGINT, searched_at TIMESTAMP, distance_km DOUBLE"
+    _PAIRS = (
+        "search_id BIGINT, hotel_id BIGINT, searched_at TIMESTAMP, distance_km DOUBLE,"
+        " received_at TIMESTAMP"
+    )
 
     def __init__(self, hotels: DataFrame, radius_km: float, output: str):
         super().__init__(hotels.sparkSession, output)
         self._hotels = hotels.select("hotel_id", "lat", "lon")
         self._radius_km = check_radius(radius_km)
-        self._pairs = BatchTable(self.spark, f"{output}/pairs", f"{self._PAIRS}, received_at TIMESTAMP")
+        self._pairs = BatchTable(self.spark, f"{output}/pairs", self._PAIRS)
         self._quarantine = BatchTable(self.spark, f"{output}/quarantine", SCHEMAS["searches"])
 
     def writer(self, searches: DataFrame) -> DataStreamWriter:
@@ -64,19 +68,24 @@ class SearchMatches(StreamJob):
 class ChangeAlerts(StreamJob):
     """Appends to ``alerts`` each hotel change that follows a nearby search within a day.
 
-    Two watermarked streams are joined on their cell. The cells that are busiest in ``history``, any
-    table of typical searches, are split over several state partitions. That split is stored on
-    the first start, because state cannot move once it is written.
+    Two watermarked streams are joined on their cell. The cells that are busiest in a table of past
+    searches, or of past changes, are cut into pieces with a state of their own. The cuts are stored
+    on the first start, because state cannot move once it is written.
     """
 
     _ALERTS = "search_id BIGINT, change_id BIGINT, hotel_id BIGINT, price INT, distance_km DOUBLE"
+    _CUTS = f"{CELL} BIGINT, _left_cuts INT, _right_cuts INT"
 
-    def __init__(self, history: DataFrame, radius_km: float, output: str):
-        super().__init__(history.sparkSession, output)
+    def __init__(
+        self, past_searches: DataFrame, past_changes: DataFrame, radius_km: float, output: str
+    ):
+        super().__init__(past_searches.sparkSession, output)
         self._radius_km = check_radius(radius_km)
-        self._splits = BatchTable(self.spark, f"{output}/splits", f"{CELL} BIGINT, shares INT")
-        if not self._splits.batches():
-            self._splits.write(self._busy_cells(history), INITIAL_BATCH)
+        self._cuts = BatchTable(self.spark, f"{output}/cuts", self._CUTS)
+        if not self._cuts.batches():
+            left = self._busy_cells(past_searches, "_left_cuts")
+            right = self._busy_cells(past_changes, "_right_cuts")
+            self._cuts.write(left.join(right, CELL, "full"), INITIAL_BATCH)
 
     def writer(self, searches: DataFrame, changes: DataFrame) -> DataStreamWriter:
         searches = zones.locate(punctual(searches, "search_id", "searched_at"), PROBE)
@@ -87,31 +96,27 @@ class ChangeAlerts(StreamJob):
             changes.select(*TARGET, "change_id", "changed_at", "hotel_id", "price"),
             self._radius_km,
         )
-        # Fewer cells than tasks can hold more than one task's share of the searches.
-        splits, shares = F.broadcast(self._splits.read()), F.coalesce("shares", F.lit(1))
-        searches = searches.join(splits, CELL, "left").select(
-            *searches.columns, F.pmod(F.hash("search_id"), shares).alias("share")
-        )
-        changes = changes.join(splits, CELL, "left").select(
-            *changes.columns, F.explode(F.sequence(F.lit(0), shares - 1)).alias("share")
-        )
+        # Fewer cells than there are tasks can hold more than one task's share of a feed.
+        cuts = F.broadcast(self._cuts.read())
         within_a_day = F.expr("changed_at BETWEEN searched_at AND searched_at + INTERVAL 24 HOURS")
         alerts = (
-            searches.join(changes, [CELL, "share"])
+            into_pieces(searches.join(cuts, CELL, "left"), "left")
+            .join(into_pieces(changes.join(cuts, CELL, "left"), "right"), [CELL, PIECE])
             .where(within_a_day & zones.in_reach())
-            .select("search_id", "change_id", "hotel_id", "price", zones.pair_km().alias("distance_km"))
+            .withColumn("distance_km", zones.pair_km())
+            .select("search_id", "change_id", "hotel_id", "price", "distance_km")
         )
         return alerts.writeStream.format("parquet").option("path", f"{self.output}/alerts")
 
     def result(self) -> DataFrame:
         return read_files(self.spark, f"{self.output}/alerts", self._ALERTS)
 
-    def _busy_cells(self, history: DataFrame) -> DataFrame:
+    def _busy_cells(self, past: DataFrame, name: str) -> DataFrame:
+        """The cells with more than one task's share of the rows, and how many shares they have."""
         cell = zones.home_cell(self._radius_km * zones.CELL_RADII).alias(CELL)
-        counts = history.where(valid_position()).groupBy(cell).count()
-        share = F.col("count") / counts.agg(F.sum("count")).scalar()
-        split = counts.withColumn("shares", F.ceil(share * task_count(self.spark)))
-        return split.where(F.col("shares") > 1)
+        counts = past.where(valid_position()).groupBy(cell).count()
+        shares = F.col("count") / counts.agg(F.sum("count")).scalar() * task_count(self.spark)
+        return counts.select(CELL, F.ceil(shares).alias(name)).where(F.col(name) > 1)
 
 
 def stream_distance_join(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
@@ -122,5 +127,6 @@ def stream_distance_join(spark: SparkSession, data_dir: str, batches: int = 3) -
 
 def stream_change_alerts(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Alerts for recent searchers when a hotel within walking distance of their search changes."""
-    job = ChangeAlerts(read_table(spark, data_dir, "searches"), 1.0, fresh_folder(spark, "alerts"))
-    return replay(job, data_dir, ["searches", "hotel_changes"], batches)
+    feeds = ["searches", "hotel_changes"]
+    past = (read_table(spark, data_dir, feed) for feed in feeds)
+    return replay(ChangeAlerts(*past, 1.0, fresh_folder(spark, "alerts")), data_dir, feeds, batches)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from arcmatch.functions.cleaning import known_price
-from arcmatch.functions.sphere import check_radius, valid_position
+from arcmatch.functions.sphere import check_radius
 from arcmatch.jobs.hotel_feed import HotelStore
 from arcmatch.operators.measures import count, smallest
 from arcmatch.operators.neighborhood import aggregate_within, having_neighbor
@@ -15,6 +15,8 @@ from arcmatch.sources.batches import KeyedTable
 from arcmatch.sources.tables import read_table
 from arcmatch.streaming.feeds import StreamJob, replay
 
+_RESTAURANT = ["restaurant_id"]
+
 
 class NeighborCounts(StreamJob):
     """Keeps the number and the lowest price of the hotels near every restaurant.
@@ -27,10 +29,10 @@ class NeighborCounts(StreamJob):
 
     def __init__(self, restaurants: DataFrame, hotels: DataFrame, radius_km: float, output: str):
         super().__init__(restaurants.sparkSession, output)
-        self._restaurants = restaurants.where(valid_position()).select("restaurant_id", "lat", "lon")
+        self._restaurants = restaurants.select(*_RESTAURANT, "lat", "lon")
         self._radius_km = check_radius(radius_km)
         self._hotels = HotelStore(self.spark, f"{output}/hotels")
-        self._counts = KeyedTable(self.spark, f"{output}/counts", self._COUNTS, ["restaurant_id"])
+        self._counts = KeyedTable(self.spark, f"{output}/counts", self._COUNTS, _RESTAURANT)
         self._hotels.initialize(hotels)
         if self._counts.last_batch() is None:
             self._counts.initialize(self._count(self._restaurants, hotels))
@@ -51,7 +53,7 @@ class NeighborCounts(StreamJob):
 
     def _count(self, restaurants: DataFrame, hotels: DataFrame) -> DataFrame:
         measures = {"hotels": count(), "lowest_price": smallest(known_price())}
-        return aggregate_within(restaurants, hotels, self._radius_km, measures, key=["restaurant_id"])
+        return aggregate_within(restaurants, hotels, self._radius_km, measures, key=_RESTAURANT)
 
 
 def stream_neighbor_counts(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:

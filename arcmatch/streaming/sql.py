@@ -1,6 +1,15 @@
 """What the streaming jobs hold once their feeds have ended, as DuckDB SQL over the whole tables."""
 
-from arcmatch.functions.sql import FINAL_HOTELS, HOTELS, RESTAURANTS, SEARCHES, cell, km, near, points
+from arcmatch.functions.sql import (
+    FINAL_HOTELS,
+    HOTELS,
+    RESTAURANTS,
+    SEARCHES,
+    cell,
+    km,
+    near,
+    points,
+)
 
 
 def _punctual(table: str, event_time: str, condition: str = "true") -> str:
@@ -60,7 +69,8 @@ STREAM_GEOFENCE_EVENTS = f"""
 
 STREAM_SEARCH_SESSIONS = f"""
     WITH paused AS (
-        SELECT *, searched_at - lag(searched_at) OVER (PARTITION BY device_id ORDER BY step) AS pause
+        SELECT *,
+            searched_at - lag(searched_at) OVER (PARTITION BY device_id ORDER BY step) AS pause
         FROM {_TRACKS}
     ), numbered AS (
         SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTES)
@@ -70,7 +80,8 @@ STREAM_SEARCH_SESSIONS = f"""
     SELECT device_id, min(searched_at) AS started_at, max(searched_at) AS ended_at,
         count(*) AS searches, max({km("origin", "s")}) AS reach_km
     FROM (
-        SELECT *, first(n) OVER (PARTITION BY device_id, visit ORDER BY step) AS origin FROM numbered n
+        SELECT *, first(n) OVER (PARTITION BY device_id, visit ORDER BY step) AS origin
+        FROM numbered n
     ) s GROUP BY device_id, visit
 """
 

@@ -13,7 +13,7 @@ from tests import world
 STRATEGIES = {
     "broadcast": {},
     "salted": {BROADCAST_BYTES: 0, TASK_ROWS: 100},
-    "crowded": {BROADCAST_BYTES: 20_000, CROWDED_ROWS: 24, TASK_PAIRS: 20, TASK_ROWS: 80},
+    "crowded": {BROADCAST_BYTES: 20_000, CROWDED_ROWS: 24, TASK_PAIRS: 20, TASK_ROWS: 48},
 }
 
 
@@ -75,7 +75,8 @@ def start_concurrent_tests(request, spark, tmp_path_factory):
     for item in request.session.items:
         if item.get_closest_marker("concurrent"):
             names = inspect.signature(item.function).parameters
-            item.runtest = pool.submit(item.function, **{n: argument(item, n) for n in names}).result
+            arguments = {name: argument(item, name) for name in names}
+            item.runtest = pool.submit(item.function, **arguments).result
     yield
     pool.shutdown(cancel_futures=True)
 

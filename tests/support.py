@@ -119,11 +119,13 @@ def assert_same_rows(actual, expected):
 
     def order(row):
         exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [round(value, 7) if value == value else 1e300 for value in row if isinstance(value, float)]
+        floats = (value for value in row if isinstance(value, float))
+        return exact, [1e300 if math.isnan(value) else round(value, 7) for value in floats]
 
     def same(a, b):
         if isinstance(a, float) and isinstance(b, float):
-            return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (a != a and b != b)
+            both_nan = math.isnan(a) and math.isnan(b)
+            return both_nan or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
         return a == b
 
     actual, expected = (sorted(rows_of(side), key=order) for side in (actual, expected))

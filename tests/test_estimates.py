@@ -11,7 +11,6 @@ from arcmatch.functions import sql
 from arcmatch.operators.centres import footprints, geometric_medians
 from arcmatch.operators.estimates import approx_distinct_within
 from arcmatch.sources.tables import read_points
-from tests import world
 from tests.support import Point, assert_same_rows, frame, km, near, rows_of, run_sql
 
 pytestmark = pytest.mark.concurrent
@@ -21,14 +20,17 @@ def exact(data_dir, statement):
     return rows_of(run_sql(data_dir, statement))
 
 
-DISTANCES = f"(SELECT hotel_id, stars, {sql.km('r', 'h')} AS km FROM {sql.RESTAURANTS} r, {sql.HOTELS} h)"
+DISTANCES = f"""(
+    SELECT hotel_id, stars, {sql.km("r", "h")} AS km FROM {sql.RESTAURANTS} r, {sql.HOTELS} h
+)"""
 
 
 @pytest.mark.parametrize("folder", ["odd", "dense"])
 def test_pair_count_estimates(spark, folders, folder):
     data_dir = folders[folder]
-    counting = f"SELECT radius_km, count(*) FILTER (km <= radius_km) FROM {DISTANCES}, {sql.STANDARD_RADII}"
-    truth = dict(exact(data_dir, f"{counting} GROUP BY ALL"))
+    counting = f"""SELECT radius_km, count(*) FILTER (km <= radius_km)
+        FROM {DISTANCES}, {sql.STANDARD_RADII} GROUP BY ALL"""
+    truth = dict(exact(data_dir, counting))
     estimates = dict(sorted(rows_of(join_sizes.estimate_pair_counts(spark, data_dir))))
     assert estimates == pytest.approx(truth, rel=0.05)
     assert list(estimates.values()) == sorted(estimates.values())
@@ -53,7 +55,8 @@ def test_distance_quantiles(spark, folders, folder):
 @pytest.mark.parametrize("folder", ["odd", "dense"])
 def test_dining_density(spark, folders, folder):
     data_dir = folders[folder]
-    truth = dict(exact(data_dir, f"SELECT hotel_id, sum(exp(-km * km / 50)) FROM {DISTANCES} GROUP BY ALL"))
+    summing = f"SELECT hotel_id, sum(exp(-km * km / 50)) FROM {DISTANCES} GROUP BY ALL"
+    truth = dict(exact(data_dir, summing))
     found = dict(rows_of(hotels.approx_dining_density(spark, data_dir)))
     assert found == pytest.approx(truth, rel=0.03, abs=0.005)
 
@@ -83,9 +86,11 @@ def test_distinct_counts_far_beyond_the_number_of_registers(spark):
 @pytest.mark.parametrize("folder", ["odd", "small"])
 def test_suggested_restaurants_are_the_nearest(spark, folders, folder):
     data_dir = folders[folder]
-    every_pair = f"SELECT search_id, restaurant_id, {sql.km('s', 'r')} AS km FROM {sql.SEARCHES} s, {sql.RESTAURANTS} r"
-    first = "row_number() OVER (PARTITION BY search_id ORDER BY round(km, 6), restaurant_id) = 1"
-    assert_same_rows(searches.approx_nearest_restaurant(spark, data_dir), exact(data_dir, f"{every_pair} QUALIFY {first}"))
+    closest = f"""SELECT search_id, restaurant_id, {sql.km("s", "r")} AS km
+        FROM {sql.SEARCHES} s, {sql.RESTAURANTS} r
+        QUALIFY row_number() OVER (PARTITION BY search_id ORDER BY round(km, 6), restaurant_id) = 1
+    """
+    assert_same_rows(searches.approx_nearest_restaurant(spark, data_dir), exact(data_dir, closest))
 
 
 @pytest.mark.parametrize("folder", ["odd", "small"])
@@ -114,7 +119,8 @@ def assert_nearly_optimal(medians, groups):
     assert {row[0] for row in medians} == set(groups)
     for key, count, lat, lon, total_km in medians:
         assert count == len(groups[key])
-        assert total_km == pytest.approx(sum(km(Point(0, lat, lon), p) for p in groups[key]), abs=1e-6)
+        measured = sum(km(Point(0, lat, lon), point) for point in groups[key])
+        assert total_km == pytest.approx(measured, abs=1e-6)
         assert total_km <= least_total(groups[key]) * 1.0005 + 0.0005 * count
 
 

@@ -64,17 +64,21 @@ def test_density_clusters_equal_brute_force(any_strategy):
 
     def expected(number):
         reached = min((cluster[other] for other in near[number] if other in cores), default=None)
-        return number, "core" if number in cores else "noise" if reached is None else "border", reached
+        role = "core" if number in cores else "noise" if reached is None else "border"
+        return number, role, reached
 
-    assert_same_rows(density_clusters(frame(any_strategy, POINTS), "id", 0.4, 4), list(map(expected, near)))
+    actual = density_clusters(frame(any_strategy, POINTS), "id", 0.4, 4)
+    assert_same_rows(actual, list(map(expected, near)))
 
 
 def test_two_sided_clusters_equal_brute_force(any_strategy):
     others = awkward_points(12)
     cluster = components(((1, a.id), (0, b.id)) for a in POINTS for b in around(a, others, 0.4))
-    left, right = two_sided_clusters(frame(any_strategy, POINTS), frame(any_strategy, others), "id", 0.4)
+    sides = frame(any_strategy, POINTS), frame(any_strategy, others)
+    left, right = two_sided_clusters(*sides, "id", 0.4)
     for side, actual in enumerate([right, left]):
-        assert_same_rows(actual, [(node[1], root[1]) for node, root in cluster.items() if node[0] == side])
+        expected = [(node[1], root[1]) for node, root in cluster.items() if node[0] == side]
+        assert_same_rows(actual, expected)
 
 
 def test_near_duplicates_differ_by_one_edit_anywhere(any_strategy):
@@ -91,4 +95,5 @@ def test_near_duplicates_differ_by_one_edit_anywhere(any_strategy):
     expected = components((a, b) for a, b in links if one_edit(texts[a], texts[b]))
     rows = [(*point, texts[point.id]) for point in POINTS]
     points = frame(any_strategy, rows, "id BIGINT, lat DOUBLE, lon DOUBLE, name STRING")
-    assert_same_rows(group_near_duplicates(points, "id", F.col("name"), 0.4), list(expected.items()))
+    actual = group_near_duplicates(points, "id", F.col("name"), 0.4)
+    assert_same_rows(actual, list(expected.items()))

@@ -1,3 +1,4 @@
+import itertools
 import math
 
 import pytest
@@ -15,7 +16,8 @@ def test_ladders_have_their_rungs():
 
 def test_the_shortest_rung_longer_than_the_radius_wins(spark):
     extents = frame(spark, [(10.0,), (70.0,), (90.0,)], "max_abs_lat DOUBLE")
-    chosen = {row[:3]: row[3:5] for row in grid.choose_grids(extents, [0.01, 5, 50, 1000]).collect()}
+    grids = grid.choose_grids(extents, [0.01, 5, 50, 1000])
+    chosen = {row[:3]: row[3:5] for row in grids.collect()}
     assert chosen[10, "coarse", 0.01] == (10000, 1)
     assert chosen[10, "fine", 5] == (100, 5)
     assert chosen[10, "fine", 1000] == (0.1, 1)
@@ -25,7 +27,8 @@ def test_the_shortest_rung_longer_than_the_radius_wins(spark):
 
 
 def test_cells_round_down_and_wrap(spark):
-    points = frame(spark, [(1, -0.05, -0.05), (2, 0.0, 180.0), (3, 0.0, -180.0), (4, math.nan, 0.0)])
+    rows = [(1, -0.05, -0.05), (2, 0.0, 180.0), (3, 0.0, -180.0), (4, math.nan, 0.0)]
+    points = frame(spark, rows)
     labelled = grid.with_cell_key(grid.assign_cells(points, 10)).select("id", "cell_key")
     assert_same_rows(labelled, [(1, "-1|3599"), (2, "0|1800"), (3, "0|1800")])
 
@@ -36,20 +39,26 @@ def test_a_ring_that_meets_itself_lists_each_cell_once(spark):
     assert_same_rows(neighbors, [(y, x) for y in range(-2, 3) for x in range(3)])
 
 
-@pytest.mark.parametrize(("cells_per_degree", "ring"), [(1000, 0), (100, 3), (1, 9), (0.1, 1), (0.025, 5)])
+@pytest.mark.parametrize(
+    ("cells_per_degree", "ring"), [(1000, 0), (100, 3), (1, 9), (0.1, 1), (0.025, 5)]
+)
 def test_candidates_are_the_pairs_in_neighbouring_cells(spark, cells_per_degree, ring):
     left, right = awkward_points(1, 12), awkward_points(2, 12)
 
     def are_neighbors(a, b):
-        dy, dx = (abs(math.floor(u * cells_per_degree) - math.floor(v * cells_per_degree)) for u, v in zip(a[1:], b[1:]))
+        ya, xa, yb, xb = (math.floor(angle * cells_per_degree) for angle in (*a[1:], *b[1:]))
+        dy, dx = abs(ya - yb), abs(xa - xb)
         return max(dy, min(dx, round(360 * cells_per_degree) - dx)) <= ring
 
-    expected = [(a.id, b.id) for a in filter(is_valid, left) for b in filter(is_valid, right) if are_neighbors(a, b)]
+    every_pair = itertools.product(filter(is_valid, left), filter(is_valid, right))
+    expected = [(a.id, b.id) for a, b in every_pair if are_neighbors(a, b)]
     pairs = grid.candidate_pairs(frame(spark, left), frame(spark, right), cells_per_degree, ring)
     assert_same_rows(pairs.select("left_id", "right_id"), expected)
 
 
-@pytest.mark.parametrize(("cells_per_degree", "ring"), [(0, 1), (0.123, 1), (math.nan, 1), (1, -1), (1, 1.5)])
+@pytest.mark.parametrize(
+    ("cells_per_degree", "ring"), [(0, 1), (0.123, 1), (math.nan, 1), (1, -1), (1, 1.5)]
+)
 def test_impossible_grids_are_refused(spark, cells_per_degree, ring):
     with pytest.raises(ValueError, match="whole number"):
         grid.candidate_pairs(frame(spark, []), frame(spark, []), cells_per_degree, ring)

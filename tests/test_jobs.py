@@ -2,7 +2,7 @@
 
 import json
 import os
-from datetime import date
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -32,17 +32,19 @@ def shops(tmp_path):
 
 
 def test_join_job_replaces_its_output_unless_the_input_is_refused(spark, tmp_path, shops):
-    rivals, output = PointSource(shops.path, "rival", "code", "name", "y", "x", "csv"), str(tmp_path / "pairs")
+    rivals, output = replace(shops, label="rival"), str(tmp_path / "pairs")
     assert run_distance_join(spark, shops, rivals, 1, output)[1:] == (4, 4)
     assert run_distance_join(spark, shops, rivals, 0.1, output)[1:] == (2, 4)
     with pytest.raises(InvalidInputError, match="Lost"):
         run_distance_join(spark, shops, rivals, 1, output, on_invalid="fail")
-    assert_same_rows(spark.read.parquet(output).select("shop_id", "rival_name"), [(1, "East"), (2, "West")])
+    stored = spark.read.parquet(output).select("shop_id", "rival_name")
+    assert_same_rows(stored, [(1, "East"), (2, "West")])
 
 
 def test_join_command(spark, tmp_path, folders, caplog):
     inputs = (table_path(folders["odd"], table) for table in ("restaurants", "hotels"))
-    arcmatch("join", *inputs, tmp_path, "--radius-km=1", "--left-id=restaurant_id", "--right-id=hotel_id")
+    ids = "--left-id=restaurant_id", "--right-id=hotel_id"
+    arcmatch("join", *inputs, tmp_path, "--radius-km=1", *ids)
     expected = run_sql(folders["odd"], sql.DISTANCE_JOIN)
     assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
     assert f"{len(expected)} of" in caplog.text
@@ -66,7 +68,7 @@ def test_grid_join_command_records_its_runs_and_shows_pairs(spark, tmp_path, fol
 @pytest.mark.concurrent
 def test_study_command_writes_both_reports(spark, tmp_path):
     arcmatch("study", tmp_path, "--sizes", 2000, "--radii-km", 1, 50)
-    lines = [line for path in tmp_path.glob("text/*.json") for line in path.read_text().splitlines()]
+    lines = "".join(path.read_text() for path in tmp_path.glob("text/*.json")).splitlines()
     records = {(r["scenario_id"], r["radius_km"], r["variant"]): r for r in map(json.loads, lines)}
     assert len(records) == spark.read.csv(str(tmp_path / "csv"), header=True).count() == 12
     coarse, fine = (records[0, 50, variant] for variant in ("version1", "version2"))
@@ -84,13 +86,16 @@ def test_load_command_sets_bad_lines_aside(spark, tmp_path, folders):
     parsed = f"({sql.LOAD_POINTS}) JOIN point_lines USING (line_id)"
     for folder, statement in {
         "points": f"SELECT line_id, lat, lon, name FROM {parsed} WHERE status = 'ok'",
-        "quarantine": f"SELECT point_lines.*, status FROM {parsed} WHERE status NOT IN ('ok', 'header')",
+        "quarantine": f"""SELECT point_lines.*, status FROM {parsed}
+            WHERE status NOT IN ('ok', 'header')""",
     }.items():
-        assert_same_rows(spark.read.parquet(str(tmp_path / folder)), run_sql(folders["odd"], statement))
+        stored = spark.read.parquet(str(tmp_path / folder))
+        assert_same_rows(stored, run_sql(folders["odd"], statement))
 
 
 def test_query_and_list_commands(spark, tmp_path, folders, capsys):
-    arcmatch("query", "expand_neighbors", folders["odd"], tmp_path, "--format=json", "--set", "ring=0")
+    options = "--format=json", "--set", "ring=0"
+    arcmatch("query", "expand_neighbors", folders["odd"], tmp_path, *options)
     assert spark.read.json(str(tmp_path)).count() == len(run_sql(folders["odd"], sql.WITH_CELL_KEY))
     arcmatch("list")
     assert "nearest_hotel: Each restaurant's nearest hotel" in capsys.readouterr().out
@@ -100,18 +105,20 @@ def test_query_and_list_commands(spark, tmp_path, folders, capsys):
 def test_backfill_corrects_only_the_days_of_late_searches(spark, tmp_path, folders):
     def backfill(first, last):
         inputs = (table_path(folders["odd"], table) for table in ("searches", "hotels"))
-        arcmatch("backfill", *inputs, tmp_path, "--first", date(2025, 3, first), "--last", date(2025, 3, last))
+        dates = f"--first=2025-03-{first}", f"--last=2025-03-{last}"
+        arcmatch("backfill", *inputs, tmp_path, *dates)
         return sorted(os.listdir(tmp_path / "daily" / "search_date=2025-03-21"))
 
     backfill(20, 22)
     files = backfill(22, 24)
     assert backfill(25, 30) == files
-    assert_same_rows(read_daily_matches(spark, str(tmp_path)), run_sql(folders["odd"], sql.BACKFILL_DAILY_MATCHES))
+    expected = run_sql(folders["odd"], sql.BACKFILL_DAILY_MATCHES)
+    assert_same_rows(read_daily_matches(spark, str(tmp_path)), expected)
 
 
 @pytest.mark.concurrent
 def test_upsert_resumes_after_a_failed_batch_and_ignores_arrival_order(spark, tmp_path, folders):
-    hotels, changes = (read_table(spark, folders["odd"], table) for table in ("hotels", "hotel_changes"))
+    hotels, changes = (read_table(spark, folders["odd"], t) for t in ("hotels", "hotel_changes"))
     batches = [changes.where(arrival) for arrival in reversed(split_by_arrival([changes], 3))]
     broken = changes.where(F.assert_true(F.col("change_id") < 0, "power cut").isNull())
     with pytest.raises(PySparkException, match="power cut"):
@@ -123,7 +130,7 @@ def test_upsert_resumes_after_a_failed_batch_and_ignores_arrival_order(spark, tm
 @pytest.mark.concurrent
 def test_refreshed_pairs_equal_a_fresh_join_and_stay_so(spark, tmp_path, folders):
     restaurants, hotels, changes = (
-        read_table(spark, folders["odd"], table) for table in ("restaurants", "hotels", "hotel_changes")
+        read_table(spark, folders["odd"], t) for t in ("restaurants", "hotels", "hotel_changes")
     )
     store = PairStore(restaurants, 1, str(tmp_path))
     store.initialize(hotels)

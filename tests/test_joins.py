@@ -28,7 +28,8 @@ GIVEN_PAIRS = "left_lat DOUBLE, left_lon DOUBLE, right_lat DOUBLE, right_lon DOU
 
 
 def brute_force(left, right, radius_of):
-    return [(a.id, b.id, km(a, b)) for a in filter(is_valid, left) for b in around(a, right, radius_of(a))]
+    valid = filter(is_valid, left)
+    return [(a.id, b.id, km(a, b)) for a in valid for b in around(a, right, radius_of(a))]
 
 
 def test_distances_between_known_positions(spark):
@@ -45,7 +46,7 @@ def test_distances_between_known_positions(spark):
 
 
 def test_distance_to_an_invalid_position_is_null(spark):
-    pairs = [(*bad, 1.0, 1.0) for bad in INVALID_POSITIONS] + [(1.0, 1.0, *bad) for bad in INVALID_POSITIONS]
+    pairs = [pair for bad in INVALID_POSITIONS for pair in ((*bad, 1.0, 1.0), (1.0, 1.0, *bad))]
     measured = with_distance(frame(spark, pairs, GIVEN_PAIRS))
     assert {row.distance_km for row in measured.collect()} == {None}
     assert within_radius(measured, 30_000).isEmpty()
@@ -63,7 +64,7 @@ def test_join_with_a_radius_per_row(any_strategy):
     left, right = awkward_points(3, 16), awkward_points(4, 16)
     rows = [(*point, radii[point.id % len(radii)]) for point in left]
     own = frame(any_strategy, rows, "id BIGINT, lat DOUBLE, lon DOUBLE, reach DOUBLE")
-    usable = {row[0]: row[3] if row[3] is not None and math.isfinite(row[3]) else -1 for row in rows}
+    usable = {row[0]: row[3] if row[3] and math.isfinite(row[3]) else -1 for row in rows}
     pairs = distance_join(own, frame(any_strategy, right).withColumn("reach", F.lit(0)), "reach")
     assert_same_rows(pairs.select(PAIR), brute_force(left, right, lambda point: usable[point.id]))
 

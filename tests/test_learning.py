@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from arcmatch.functions import sql
 from arcmatch.learning.cuisines import run_cuisine_model
 from arcmatch.learning.listings import run_listing_model
-from arcmatch.learning.picks import HELD_OUT_FROM, distance_decay, fit_distance_decay, run_ranking_model
+from arcmatch.learning.picks import (
+    HELD_OUT_FROM,
+    distance_decay,
+    fit_distance_decay,
+    run_ranking_model,
+)
 from arcmatch.learning.prices import run_price_model
 from arcmatch.learning.service_zones import learn_service_zones, run_zoning
 from arcmatch.sources.tables import read_points, read_searches, read_table
@@ -24,18 +29,21 @@ def with_other_answers(table, condition, column, value):
 
 
 def test_prices_beat_the_median(spark, folders, tmp_path):
-    hotels, restaurants = (read_table(spark, folders["medium"], t) for t in ("hotels", "restaurants"))
+    data_dir = folders["medium"]
+    hotels, restaurants = (read_table(spark, data_dir, t) for t in ("hotels", "restaurants"))
     run = run_price_model(hotels, restaurants, str(tmp_path))
     judged = run.predictions.join(hotels, "hotel_id").where("held_out AND price > 0").collect()
     error = np.mean([abs(math.log(row.predicted_price / row.price)) for row in judged])
-    assert error == pytest.approx(run.quality["error"]) and error < 0.6 * run.quality["baseline_error"]
+    assert error == pytest.approx(run.quality["error"])
+    assert error < 0.6 * run.quality["baseline_error"]
     assert (tmp_path / "metadata").exists()
 
 
 def test_prices_ignore_held_out_prices_and_cover_odd_rows(spark, folders, tmp_path):
     hotels, restaurants = (read_table(spark, folders["odd"], t) for t in ("hotels", "restaurants"))
     altered = with_other_answers(hotels, F.expr("hotel_id % 5 = 0"), "price", 777)
-    first, second = (run_price_model(h, restaurants, str(tmp_path)).predictions for h in (hotels, altered))
+    runs = (run_price_model(table, restaurants, str(tmp_path)) for table in (hotels, altered))
+    first, second = (run.predictions for run in runs)
     assert_same_rows(first, second)
     wanted = f"""SELECT hotel_id, hotel_id % 5 = 0 AS held_out, true FROM {sql.HOTELS}
         WHERE held_out OR coalesce(price, 0) <= 0"""
@@ -46,7 +54,7 @@ def test_prices_ignore_held_out_prices_and_cover_odd_rows(spark, folders, tmp_pa
 def test_one_example_is_enough_to_learn_from_and_none_gives_nulls(spark, tmp_path):
     place = {"lat": 1.0, "lon": 1.0, "price": 80, "cuisine": " Soup"}
     hotels = frame(spark, [{**place, "hotel_id": number} for number in (1, 5)], "hotels")
-    restaurants = frame(spark, [{**place, "restaurant_id": number} for number in (1, 5)], "restaurants")
+    restaurants = frame(spark, [{**place, "restaurant_id": n} for n in (1, 5)], "restaurants")
     for kept, price, cuisine in [("> 0", pytest.approx(80, rel=0.01), "soup"), ("= 5", None, None)]:
         prices = run_price_model(hotels.where(f"hotel_id {kept}"), restaurants, str(tmp_path))
         assert rows_of(prices.predictions) == [(5, True, price)]
@@ -58,16 +66,21 @@ def test_cuisines_beat_the_commonest_and_ignore_held_out_cuisines(spark, folders
     restaurants = read_table(spark, folders["medium"], "restaurants")
     altered = with_other_answers(restaurants, F.expr("restaurant_id % 5 = 0"), "cuisine", "gruel")
     run = run_cuisine_model(restaurants, str(tmp_path / "first"))
-    assert_same_rows(run.predictions, run_cuisine_model(altered, str(tmp_path / "second")).predictions)
-    judged = run.predictions.join(restaurants, "restaurant_id").where("trim(cuisine) <> ''").collect()
+    other_run = run_cuisine_model(altered, str(tmp_path / "second"))
+    assert_same_rows(run.predictions, other_run.predictions)
+    labelled = restaurants.where("trim(cuisine) <> ''")
+    judged = run.predictions.join(labelled, "restaurant_id").collect()
     accuracy = np.mean([row.predicted_cuisine == row.cuisine.strip().lower() for row in judged])
-    assert all(row.held_out for row in judged) and accuracy == pytest.approx(run.quality["accuracy"])
+    assert all(row.held_out for row in judged)
+    assert accuracy == pytest.approx(run.quality["accuracy"])
     assert accuracy > run.quality["baseline_accuracy"] + 0.25
 
 
 def test_listings_are_mostly_matched_rightly_and_ignore_hidden_verdicts(spark, folders, tmp_path):
-    listings, hotels = (read_table(spark, folders["medium"], t) for t in ("partner_listings", "hotels"))
-    altered = with_other_answers(listings, F.expr("listing_id % 5 = 0 OR NOT reviewed"), "hotel_id", 1)
+    data_dir = folders["medium"]
+    listings, hotels = (read_table(spark, data_dir, t) for t in ("partner_listings", "hotels"))
+    hidden = F.expr("listing_id % 5 = 0 OR NOT reviewed")
+    altered = with_other_answers(listings, hidden, "hotel_id", 1)
     run = run_listing_model(listings, hotels, str(tmp_path))
     assert_same_rows(run.predictions, run_listing_model(altered, hotels, str(tmp_path)).predictions)
     judged = run.predictions.join(listings, "listing_id").where("reviewed").collect()
@@ -78,19 +91,23 @@ def test_listings_are_mostly_matched_rightly_and_ignore_hidden_verdicts(spark, f
 def test_ranking_beats_distance_alone(spark, folders, tmp_path):
     searches = read_searches(spark, folders["medium"], "searched_at", "picked_hotel_id")
     run = run_ranking_model(searches, read_table(spark, folders["medium"], "hotels"), str(tmp_path))
-    hits = run.predictions.join(searches, "search_id").where("hotel_rank = 1 AND hotel_id = picked_hotel_id")
+    tops = run.predictions.where("hotel_rank = 1")
+    hits = tops.join(searches, "search_id").where("hotel_id = picked_hotel_id")
     assert hits.count() / run.quality["searches"] == pytest.approx(run.quality["top_share"])
     assert run.quality["top_share"] > run.quality["nearest_share"] + 0.03
 
 
 def test_ranking_lists_hotels_in_range_and_ignores_held_out_picks(spark, folders, tmp_path):
     searches = read_searches(spark, folders["odd"], "searched_at", "picked_hotel_id")
-    altered = with_other_answers(searches, F.col("searched_at") >= HELD_OUT_FROM, "picked_hotel_id", 3)
+    held_out = F.col("searched_at") >= HELD_OUT_FROM
+    altered = with_other_answers(searches, held_out, "picked_hotel_id", 3)
     hotels = read_table(spark, folders["odd"], "hotels")
-    first, second = (run_ranking_model(s, hotels, str(tmp_path)).predictions for s in (searches, altered))
+    runs = (run_ranking_model(table, hotels, str(tmp_path)) for table in (searches, altered))
+    first, second = (run.predictions for run in runs)
     assert_same_rows(first, second)
     in_range = f"""SELECT search_id, list(hotel_id) FROM {sql.SEARCHES} s JOIN {sql.HOTELS} h
-        ON {sql.near("s", "h", 1)} WHERE epoch(searched_at) >= {HELD_OUT_FROM.timestamp()} GROUP BY ALL"""
+        ON {sql.near("s", "h", 1)}
+        WHERE epoch(searched_at) >= {HELD_OUT_FROM.timestamp()} GROUP BY ALL"""
     candidates, shown = dict(rows_of(run_sql(folders["odd"], in_range))), defaultdict(dict)
     for search, rank, hotel in rows_of(first):
         shown[search][rank] = hotel
@@ -103,7 +120,8 @@ def test_ranking_lists_hotels_in_range_and_ignores_held_out_picks(spark, folders
 @pytest.mark.parametrize("folder", ["odd", "small"])
 def test_distance_decay_is_the_maximum_likelihood_fit(spark, folders, folder):
     statement = f"""SELECT 1, {sql.km("s", "h")}, CAST(hotel_id = picked_hotel_id AS INT) AS picked
-        FROM {sql.SEARCHES} s JOIN {sql.HOTELS} h ON {sql.near("s", "h", 1)} WHERE picked IS NOT NULL"""
+        FROM {sql.SEARCHES} s JOIN {sql.HOTELS} h ON {sql.near("s", "h", 1)}
+        WHERE picked IS NOT NULL"""
     examples = np.array(rows_of(run_sql(folders[folder], statement)))
     features, picked, weights = examples[:, :2], examples[:, 2], np.zeros(2)
     for _ in range(30):
@@ -117,27 +135,33 @@ def test_distance_decay_is_the_maximum_likelihood_fit(spark, folders, folder):
 @pytest.mark.parametrize(("picked_hotel_id", "positives"), [(1, 1), (9, 0)])
 def test_distance_decay_has_no_fit_without_overlap(spark, picked_hotel_id, positives):
     hotels = frame(spark, [{"hotel_id": n, "lat": 0.0, "lon": n / 1000} for n in (1, 2)], "hotels")
-    searches = frame(spark, [{"lat": 0.0, "lon": 0.0, "picked_hotel_id": picked_hotel_id}], "searches")
+    search = {"lat": 0.0, "lon": 0.0, "picked_hotel_id": picked_hotel_id}
+    searches = frame(spark, [search], "searches")
     assert rows_of(distance_decay(searches, hotels, 1)) == [(2, positives, None, None)]
 
 
 @pytest.mark.parametrize("folder", ["odd", "small", "dense"])
 def test_service_zones_are_settled_and_compact(spark, folders, folder):
     restaurants = read_points(spark, folders[folder], "restaurants", "restaurant_id")
-    zoned = learn_service_zones(spark, folders[folder]).join(restaurants, "restaurant_id", "right").collect()
+    zones = learn_service_zones(spark, folders[folder])
+    zoned = restaurants.join(zones, "restaurant_id", "left").collect()
     centres = {Point(row.zone, row.centre_lat, row.centre_lon) for row in zoned}
     assert sorted(centre.id for centre in centres) == list(range(20))
     for centre in centres:
         members = [row for row in zoned if row.zone == centre.id]
         assert all(km(row, centre) <= km(row, other) + 1e-6 for row in members for other in centres)
         lat, lon = np.radians([(row.lat, row.lon) for row in members]).T
-        x, y, z = np.mean([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
-        assert km(centre, Point(0, *np.degrees([np.arctan2(z, np.hypot(x, y)), np.arctan2(y, x)]))) < 5.001
+        x, y, z = np.sum([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], 1)
+        mean = np.degrees([np.arctan2(z, np.hypot(x, y)), np.arctan2(y, x)])
+        assert km(centre, Point(0, *mean)) < 5.001
 
     cells = Counter((row.lat // 10 * 10 + 5, row.lon // 10 * 10 + 5) for row in zoned)
     fullest = [Point(0, *middle) for middle, _ in cells.most_common(20)]
-    misfits = [sum(min(km(row, c) for c in chosen) ** 2 for row in zoned) for chosen in (centres, fullest)]
-    assert misfits[0] <= misfits[1]
+
+    def misfit(chosen):
+        return sum(min(km(row, centre) for centre in chosen) ** 2 for row in zoned)
+
+    assert misfit(centres) <= misfit(fullest)
 
 
 def test_few_positions_get_a_zone_each(spark, tmp_path):

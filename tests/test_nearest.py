@@ -33,7 +33,8 @@ def test_nearest_targets_equal_brute_force(any_strategy, k, max_km):
 
 
 def test_a_penalty_ranks_but_does_not_count_against_the_limit(any_strategy):
-    targets = frame(any_strategy, TARGETS, TARGET_SCHEMA).selectExpr("*", "pmod(target, 7) / 4 AS toll")
+    targets = frame(any_strategy, TARGETS, TARGET_SCHEMA)
+    targets = targets.selectExpr("*", "pmod(target, 7) / 4 AS toll")
     options = {"k": 2, "max_km": 1, "penalty_km": "toll", "how": "inner"}
     found = nearest(frame(any_strategy, POINTS), targets, key=["id"], target_id="target", **options)
     expected = brute_force(2, 1, lambda target: target.id % 7 / 4)

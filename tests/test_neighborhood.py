@@ -3,13 +3,20 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from arcmatch.operators import neighborhood as hood
 from arcmatch.operators.measures import at_smallest, count, largest, smallest, total, weighted_total
 from arcmatch.operators.temporal import aggregate_as_of, with_validity
 from arcmatch.plans.limits import BROADCAST_BYTES
-from tests.support import around, assert_same_rows, awkward_points, frame, is_valid, km, physical_plan
+from tests.support import (
+    around,
+    assert_same_rows,
+    awkward_points,
+    frame,
+    is_valid,
+    km,
+    physical_plan,
+)
 from tests.world import START
 
 pytestmark = pytest.mark.concurrent
@@ -44,17 +51,22 @@ def test_sums_weighted_by_distance(any_strategy):
     pull = {"pull": weighted_total("id", lambda distance: 1 / (distance + 1))}
     sides = frame(any_strategy, POINTS), frame(any_strategy, TARGETS)
     expected = [
-        (p.id, float(sum(t.id / (km(p, t) + 1) for t in around(p, TARGETS, 2)))) for p in VALID_POINTS
+        (p.id, float(sum(t.id / (km(p, t) + 1) for t in around(p, TARGETS, 2))))
+        for p in VALID_POINTS
     ]
-    assert_same_rows(hood.aggregate_within(*sides, 2, pull, key=["id"]).select("id", "pull"), expected)
+    actual = hood.aggregate_within(*sides, 2, pull, key=["id"])
+    assert_same_rows(actual.select("id", "pull"), expected)
 
 
 def test_counts_by_kind_with_a_radius_per_point(any_strategy):
     points = frame(any_strategy, POINTS).selectExpr("*", "pow(9, pmod(id, 4) - 2) AS reach")
     targets = frame(any_strategy, TARGETS).selectExpr("*", "nullif(pmod(id, 3), 0) AS kind")
-    actual = hood.aggregate_within(points, targets, "reach", {"n": count()}, key=["id"], by=["kind"])
+    measures = {"n": count()}
+    actual = hood.aggregate_within(points, targets, "reach", measures, key=["id"], by=["kind"])
     expected = Counter(
-        (p.id, t.id % 3 or None) for p in VALID_POINTS for t in around(p, TARGETS, 9 ** (p.id % 4 - 2))
+        (p.id, t.id % 3 or None)
+        for p in VALID_POINTS
+        for t in around(p, TARGETS, 9 ** (p.id % 4 - 2))
     )
     assert_same_rows(actual.select("id", "kind", "n"), [(*key, n) for key, n in expected.items()])
 
@@ -81,11 +93,13 @@ def test_aggregates_see_the_versions_of_their_moment(any_strategy):
         return START + timedelta(hours=rng.randrange(60))
 
     events = [(*point, moment()) for point in POINTS]
-    versions = [(*t, t.id, None) if t.id < 60 else (*t, rng.choice([7, t.id % 90]), moment()) for t in TARGETS]
+    versions = [(*t, t.id, None) for t in TARGETS if t.id < 60]
+    versions += [(*t, rng.choice([7, t.id % 90]), moment()) for t in TARGETS if t.id >= 60]
     history = sorted(versions, key=lambda version: (version[4] or START - timedelta(1), version[0]))
 
     def expected(point, when):
-        current = {place: number for number, _, _, place, since in history if not since or since <= when}
+        past = (version for version in history if not version[4] or version[4] <= when)
+        current = {place: number for number, _, _, place, _ in past}
         return point.id, sum(t.id in current.values() for t in around(point, TARGETS, 1))
 
     schema = "id BIGINT, lat DOUBLE, lon DOUBLE"

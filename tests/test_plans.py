@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from arcmatch import distance_join
 from arcmatch.plans import limits, zones
 from arcmatch.plans.balance import BalancedJoin, balanced_join
+from arcmatch.plans.blocks import Level, descend
 from arcmatch.plans.checkpoints import fresh_folder, materialize, shared_folder
 from arcmatch.plans.crowds import is_crowded
 from arcmatch.plans.ordered import in_slices, top_per_group, with_previous, with_sort_key
@@ -52,12 +54,30 @@ def test_only_tight_limits_make_the_test_points_a_crowd(any_strategy):
     assert is_crowded(join) == (limits.CROWDED_ROWS.of(any_strategy) < limits.CROWDED_ROWS.default)
 
 
+def test_a_huge_right_key_is_not_copied_for_a_few_left_rows(spark):
+    spark.conf.set(limits.BROADCAST_BYTES.key, "0")
+    spark.conf.set(limits.TASK_ROWS.key, "1000")
+    join = BalancedJoin(skewed(spark, 6, "a"), skewed(spark, 60_000, "b"), ["key"])
+    assert join.arrange().right.count() == 60_000
+    assert is_crowded(join)
+
+
+def test_a_crowd_is_cut_until_its_blocks_fit_a_task(spark):
+    spark.conf.set(limits.CROWDED_ROWS.key, "10")
+    spark.conf.set(limits.TASK_ROWS.key, "20")
+    points = frame(spark, awkward_points(1)).dropDuplicates(["lat", "lon"])
+    targets = zones.locate(points, zones.TARGET).select(*zones.TARGET)
+    blocks = descend(zones.cell_join(zones.locate(points, zones.PROBE), targets, 1), Level.visits)
+    assert blocks.right.groupBy(blocks.keys).count().agg(F.max("count")).first()[0] <= 20
+    assert blocks.pairs(zones.in_reach()).count() == distance_join(points, points, 1).count()
+
+
 def test_previous_rows_carry_across_the_slices_of_a_hot_group(spark):
     rows = spark.range(3000).selectExpr("if(id % 4 > 0, 7, id % 40) AS key", "hash(id) AS at", "id")
     slices = in_slices(rows, ["key", "at"]).where("key = 7").select("_slice").distinct()
     assert slices.count() > 2
     plain = F.lag("id").over(Window.partitionBy("key").orderBy("at"))
-    actual = with_previous(rows, ["key"], ["at"], ["id"]).select("id", F.col("previous.id").alias("before"))
+    actual = with_previous(rows, ["key"], ["at"], ["id"]).selectExpr("id", "previous.id AS before")
     assert_same_rows(actual, rows.select("id", plain))
 
 
@@ -68,7 +88,8 @@ def test_top_rows_are_limited_before_the_shuffle(spark):
 
 def test_sort_key_follows_the_order(spark):
     rows = spark.range(500).selectExpr("hash(id) AS value")
-    values = [row.value for row in with_sort_key(rows, [F.desc("value")], "n").orderBy("n").collect()]
+    keyed = with_sort_key(rows, [F.desc("value")], "n")
+    values = [row.value for row in keyed.orderBy("n").collect()]
     assert values == sorted(values, reverse=True)
 
 

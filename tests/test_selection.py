@@ -47,16 +47,17 @@ def test_cover_equals_the_sequential_choice(spark, radius_km, picks):
         if gain := len(reach[best] - covered):
             covered |= reach[best]
             expected.append((number, best, gain, len(covered)))
-    assert_same_rows(greedy_cover(frame(spark, sites), "id", frame(spark, demand), radius_km, picks), expected)
+    actual = greedy_cover(frame(spark, sites), "id", frame(spark, demand), radius_km, picks)
+    assert_same_rows(actual, expected)
 
 
 def test_sample_weights_restore_every_cell(spark, folders):
     points = read_points(spark, folders["odd"], "restaurants").collect()
-    cell_of = {p.restaurant_id: (math.floor(p.lat * 10), math.floor(p.lon * 10) % 3600) for p in points}
+    cell_of = {p[0]: (math.floor(p.lat * 10), math.floor(p.lon * 10) % 3600) for p in points}
     sizes = Counter(cell_of.values())
     drawn = sample_points_by_cell(spark, folders["odd"]).collect()
     assert len({row.restaurant_id for row in drawn}) == len(drawn)
-    assert Counter(row[1:3] for row in drawn) == {cell: min(size, 10) for cell, size in sizes.items()}
+    assert Counter(row[1:3] for row in drawn) == {cell: min(n, 10) for cell, n in sizes.items()}
     for number, *cell, weight in drawn:
         assert tuple(cell) == cell_of[number] and weight == max(sizes[tuple(cell)] / 10, 1)
 

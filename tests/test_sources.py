@@ -22,16 +22,18 @@ pytestmark = pytest.mark.concurrent
 def test_files_give_back_exactly_what_was_written(spark, tmp_path, file_format):
     # Made-up names: every short mix of the characters that quoting has to get right.
     awkward = ["".join(mix) for mix in itertools.product('",\\\r\n a#', repeat=3)]
-    names = [*NAMES, *awkward, '"', '""', "\\N", "null", "﻿", "\x00"]
+    names = [*NAMES, *awkward, '"', '""', "\\N", "null", "\ufeff", "\x00"]
     instant = START.replace(microsecond=123456)
     rows = [(name, math.pi * 10.0 ** (n % 40 - 20), instant, name) for n, name in enumerate(names)]
     table = frame(spark, rows, "first STRING, number DOUBLE, at TIMESTAMP, last STRING")
     write_files(table.limit(5), str(tmp_path), file_format)
-    assert Counter(rows_of(write_files(table, str(tmp_path), file_format))) == Counter(rows_of(table))
+    stored = write_files(table, str(tmp_path), file_format)
+    assert Counter(rows_of(stored)) == Counter(rows_of(table))
 
 
 def test_any_table_becomes_points(spark):
-    table = frame(spark, [(1, "1.5", "2"), (2, "north", "2"), (3, "91", "0")], "id INT, y STRING, x STRING")
+    rows = [(1, "1.5", "2"), (2, "north", "2"), (3, "91", "0")]
+    table = frame(spark, rows, "id INT, y STRING, x STRING")
     assert_same_rows(as_points(table, lat="y", lon="x"), [(1, 1.5, 2.0)])
     with pytest.raises(InvalidInputError):
         as_points(table, lat="y", lon="x", on_invalid="fail")
@@ -44,7 +46,8 @@ def test_union_goes_by_column_name(spark):
 
 def test_very_long_fields_are_parsed_whole(spark):
     name = 'a,"' * 100_000
-    lines = frame(spark, [('1,2,"' + name.replace('"', '""') + '"',), ("1e999,0,x",)], "line STRING")
+    doubled = name.replace('"', '""')
+    lines = frame(spark, [(f'1,2,"{doubled}"',), ("1e999,0,x",)], "line STRING")
     parsed = parse_point_lines(lines).select("status", "name")
     assert_same_rows(parsed, [("ok", name), ("out_of_range", None)])
 
@@ -61,9 +64,11 @@ def test_generated_points_fill_their_box_evenly(spark, folders):
 
 def test_a_generated_point_depends_only_on_seed_and_id(spark):
     across = Box(-1, 1, 179, -179)
-    few, many, other = (set(rows_of(uniform_points(spark, n, across, seed))) for n, seed in [(9, 1), (99, 1), (9, 2)])
+    few, many = (set(rows_of(uniform_points(spark, n, across, seed=1))) for n in (9, 99))
+    other = set(rows_of(uniform_points(spark, 9, across, seed=2)))
     assert few < many and not few & other
-    assert {lon > 0 for *_, lon in many} == {True, False} and all(179 <= abs(lon) <= 180 for *_, lon in many)
+    assert {lon > 0 for *_, lon in many} == {True, False}
+    assert all(179 <= abs(lon) <= 180 for *_, lon in many)
     with pytest.raises(ValueError, match="globe"):
         uniform_points(spark, 1, Box(0, 91, 0, 1))
 

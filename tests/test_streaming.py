@@ -17,10 +17,12 @@ from tests.support import assert_same_rows, run_sql
 
 pytestmark = pytest.mark.concurrent
 
+FEEDS = ["searches", "hotel_changes"]
+
 # For each job: the tables and values it is built from, its feeds, and what it must end up with.
 JOBS = {
     SearchMatches: (["hotels", 0.1], ["searches"], sql.STREAM_DISTANCE_JOIN),
-    ChangeAlerts: (["searches", 1.0], ["searches", "hotel_changes"], sql.STREAM_CHANGE_ALERTS),
+    ChangeAlerts: ([*FEEDS, 1.0], FEEDS, sql.STREAM_CHANGE_ALERTS),
     CellCounts: (["session", 10.0], ["searches"], sql.STREAM_CELL_COUNTS),
     HotelDemand: (["hotels", 1.0, 10], ["searches"], sql.STREAM_HOTEL_DEMAND),
     GeofenceEvents: (["hotels", 0.1], ["searches"], sql.STREAM_GEOFENCE_EVENTS),

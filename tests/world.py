@@ -22,9 +22,10 @@ TAGS = [None, "", "wifi", " WiFi", "bar", "terrace", "café", "cafe", "late nigh
 
 LINES = [
     *("lat,lon,name", " lat,lon,name", None, "", "1,2", "1,2,a,b", "1;2;a", "1,5,2,5,comma"),
-    *("1,2,plain", "1,2,plain", "1,2,", '1,2,""', " -1.5 , +2 , spaced ", ".5,3.,dots", "1e-2,1E+2,e"),
-    *('"1","2","say ""hi"", twice"', '" 1 ",2,"two\nlines"', "1,2,back\\", '1,2,"back\\"', "90,-180,🍜"),
-    *(",,x", "NaN,1,x", "1,Infinity,x", "1f,2,x", "0x1,2,x", "١,2,x", "\t1,2,x", "1°N,2,x", ".,1,x"),
+    *("1,2,plain", "1,2,plain", "1,2,", '1,2,""', " -1.5 , +2 , spaced ", ".5,3.,dots"),
+    *('"1","2","say ""hi"", twice"', '" 1 ",2,"two\nlines"', "1,2,back\\", '1,2,"back\\"'),
+    *("1e-2,1E+2,e", "90,-180,🍜", ",,x", "NaN,1,x", "1,Infinity,x", "1f,2,x", "0x1,2,x"),
+    *("١,2,x", "\t1,2,x", "1°N,2,x", ".,1,x"),
     *("90.000001,0,x", "0,-181,x", "1e300,0,x"),
 ]
 
@@ -60,6 +61,9 @@ def odd_world(seed=7):
     def price():
         return pick([None, 0, -1, 50, 50, 80, 120, 9000])
 
+    def changed_hotel():
+        return pick([3, rng.randrange(150)])
+
     def tags():
         return pick([None, rng.choices(TAGS, k=rng.randrange(7))])
 
@@ -77,6 +81,7 @@ def odd_world(seed=7):
             rows += [(10 + number, *near(rng, place, pick([0.05, 3, 40])), "a") for _ in range(12)]
         return with_copies(rows)
 
+    stars, devices = [None, 1, 2, 3, 5], [None, 1, 1, 1, 2, 3]
     ratings = [None, math.nan, 0.0, 1.0, 3.3, 4.0, 4.6, 5.0, 5.5]
     radii = [None, math.nan, math.inf, -1.0, 0.0, 0.01, 0.1, 1.0, 1.0, 2.5, 50.0, 500.0, 30000.0]
     restaurants = [
@@ -84,15 +89,15 @@ def odd_world(seed=7):
         for number, at in enumerate(awkward_positions(rng, 20) + [(16.4, 48.2)] * 6)
     ]
     hotels = [
-        (number, pick(NAMES), *at, town(), pick([None, 1, 2, 3, 5]), pick([None, 0, 9, 80]), price())
+        (number, pick(NAMES), *at, town(), pick(stars), pick([None, 0, 9, 80]), price())
         for number, at in enumerate(awkward_positions(rng, 12))
     ]
     searches = [
-        (number, pick([None, 1, 1, 1, 2, 3]), *times(), *at, pick(radii), town(), pick([None, number]))
+        (number, pick(devices), *times(), *at, pick(radii), town(), pick([None, number]))
         for number, at in enumerate(awkward_positions(rng, 40))
     ]
     changes = [
-        (number, pick([3, rng.randrange(150)]), *times(), rng.random() < 0.2, pick(NAMES), *at, price())
+        (number, changed_hotel(), *times(), rng.random() < 0.2, pick(NAMES), *at, price())
         for number, at in enumerate(awkward_positions(rng, 10))
     ]
     listings = [
