@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from arcmatch.functions.sphere import STANDARD_RADII_KM, haversine_km, millimetres
 from arcmatch.operators.measures import RING, count, total
-from arcmatch.operators.neighborhood import aggregate_within, contributions
+from arcmatch.operators.neighborhood import contributions, summarise_kinds_within
 from arcmatch.operators.points import prefix_columns
 from arcmatch.plans.balance import Lookup, balanced_join
 from arcmatch.plans.ordered import with_preceding_max
@@ -35,20 +35,20 @@ def price_against_neighbors(
 ) -> DataFrame:
     """Each hotel's price against the median of the others nearby that are within one star of it."""
     hotels = _priced_hotels(spark, data_dir, "stars").where(F.col("stars").isNotNull())
-    offer = ["peer_stars", "peer_price"]
-    peers = prefix_columns(hotels, "peer_", ["stars", "price"])
-    itself = F.expr("bigint(peer_stars = stars AND peer_price = price)")
-    return (
-        aggregate_within(hotels, peers, radius_km, {"peers": count()}, key=["hotel_id"], by=offer)
-        .where("abs(bigint(stars) - peer_stars) <= 1")
-        .withColumn("peers", F.col("peers") - itself)
-        .groupBy("hotel_id", "price")
-        .agg(
-            F.sum("peers").alias("peers"),
-            F.percentile("peer_price", 0.5, F.col("peers")).alias("median_price"),
-        )
-        .selectExpr("hotel_id", "peers", "median_price", "price / median_price AS price_ratio")
+    itself = "int(peer_stars = stars AND peer_price = price)"
+    peers = F.expr(f"if(abs(bigint(stars) - peer_stars) <= 1, offers - {itself}, 0)")
+    compared = summarise_kinds_within(
+        hotels,
+        prefix_columns(hotels, "peer_", ["stars", "price"]),
+        radius_km,
+        {"offers": count()},
+        {"peers": F.sum(peers), "median_price": F.percentile("peer_price", 0.5, peers)},
+        key=["hotel_id"],
+        by=["peer_stars", "peer_price"],
+        using=["stars", "price"],
     )
+    ratio = F.col("price") / F.col("median_price")
+    return compared.select("hotel_id", "peers", "median_price", ratio.alias("price_ratio"))
 
 
 def price_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:

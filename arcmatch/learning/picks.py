@@ -5,15 +5,16 @@ The functions here take searches without redelivered copies.
 
 from __future__ import annotations
 
+import math
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcmatch.functions.cleaning import known_price
-from arcmatch.functions.sphere import millimetres, valid_position
+from arcmatch.functions.sphere import double_sql, millimetres, valid_position
 from arcmatch.learning import training
 from arcmatch.operators.joins import distance_join, with_distance, within_radius
 from arcmatch.operators.nearest import nearest
@@ -28,6 +29,8 @@ HELD_OUT_FROM = datetime(2025, 3, 22, tzinfo=UTC)
 _TRAITS = {"grade": 1.0, "size": 0.1, "dearness": 0.5}
 _MAX_DEVIATION = 3.0
 
+_MAX_NEWTON_STEPS = 200
+
 
 def distance_decay(searches: DataFrame, hotels: DataFrame, radius_km: float) -> DataFrame:
     """The logistic curve of the chance that a hotel within the radius is the one picked.
@@ -54,10 +57,8 @@ def distance_decay(searches: DataFrame, hotels: DataFrame, radius_km: float) ->
     sizes = {row.label: row.size for row in classes}
     intercept = slope = None
     if len(classes) == 2 and all(a.nearest < b.farthest for a, b in (classes, classes[::-1])):
-        regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", maxIter=100)
-        features = training.as_vector([F.col("total_km") / F.col("weight")])
-        model = regression.fit(bins.select("label", "weight", features))
-        intercept, slope = model.intercept, float(model.coefficients[0])
+        examples = bins.withColumn("km", F.col("total_km") / F.col("weight"))
+        intercept, slope = _logistic_curve(examples, math.log(sizes[1.0] / sizes[0.0]))
     return searches.sparkSession.range(1, numPartitions=1).select(
         F.lit(sum(sizes.values())).cast("long").alias("examples"),
         F.lit(sizes.get(1.0, 0)).cast("long").alias("positives"),
@@ -126,6 +127,35 @@ def rank_hotels_for_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_ranking_model(searches, hotels, fresh_folder(spark, "ranking-model")).predictions
 
 
+def _logistic_curve(examples: DataFrame, base_log_odds: float) -> list[float]:
+    """The maximum-likelihood intercept and slope of ``label`` over ``km``, by Newton's method.
+
+    A step that lowers the likelihood is halved. MLlib's solver for such models has no such guard,
+    and diverges when one example weighs millions, as a popular spot does.
+    """
+    curve, step, best = np.array([base_log_odds, 0.0]), np.zeros(2), -math.inf
+    for _ in range(_MAX_NEWTON_STEPS):
+        intercept, slope = map(double_sql, curve + step)
+        likelihood, *sums = (
+            examples.selectExpr("*", f"{intercept} + {slope} * km AS odds")
+            .selectExpr("*", "1 / (1 + exp(-odds)) AS chance")
+            .selectExpr(
+                "sum(weight * (label * odds - greatest(odds, 0) - log1p(exp(-abs(odds)))))",
+                *(f"sum(weight * (label - chance) * pow(km, {n}))" for n in range(2)),
+                *(f"sum(weight * chance * (1 - chance) * pow(km, {n}))" for n in range(3)),
+            )
+            .first()
+        )
+        if likelihood < best * (1 + 1e-9):
+            step /= 2
+            continue
+        curve, best = curve + step, likelihood
+        step = np.linalg.solve([sums[2:4], sums[3:5]], sums[:2])
+        if np.allclose(curve + step, curve, rtol=1e-6, atol=1e-6):
+            return (curve + step).tolist()
+    raise RuntimeError(f"the curve did not settle in {_MAX_NEWTON_STEPS} steps")
+
+
 def _with_traits(hotels: DataFrame) -> DataFrame:
     """Hotels with their traits relative to the mean: zero if unknown, capped if implausible."""
     hotels = hotels.where(valid_position())

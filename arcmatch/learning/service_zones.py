@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arcmatch.functions.sphere import chord_of, direction, unit_vector, valid_position
+from arcmatch.functions.sphere import chord_of, direction, double_sql, unit_vector, valid_position
 from arcmatch.plans.checkpoints import fresh_folder
 from arcmatch.plans.zones import CHORD_SLACK
 from arcmatch.sources.files import write_files
@@ -60,7 +60,8 @@ def _starting_centres(located: DataFrame, zones: int) -> np.ndarray:
     cells = located.groupBy(F.expr("floor(lat * 2)"), F.expr("floor(lon * 2)"))
     masses = _as_matrix(cells.agg(*map(F.sum, _AXES)))[:, 2:]
     for _ in range(_MAX_PASSES if len(masses) else 0):
-        centres, before = _means(np.argmax(masses @ centres.T, axis=1), masses, centres), centres
+        closest = np.einsum("ij,kj->ik", masses, centres).argmax(axis=1)
+        centres, before = _means(closest, masses, centres), centres
         if np.array_equal(centres, before):
             break
     return centres
@@ -68,9 +69,8 @@ def _starting_centres(located: DataFrame, zones: int) -> np.ndarray:
 
 def _means(zone_of: np.ndarray, vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The mean direction in each zone that has vectors. Where they cancel, its centre stays."""
-    sums = centres * 1e-13
-    np.add.at(sums, zone_of, vectors)
-    sums = sums[np.unique(zone_of)]
+    sums = np.column_stack([np.bincount(zone_of, axis, len(centres)) for axis in vectors.T])
+    sums = (sums + centres * 1e-13)[np.unique(zone_of)]
     return sums / np.linalg.norm(sums, axis=1, keepdims=True)
 
 
@@ -82,9 +82,9 @@ def _worst_served(zoned: DataFrame, count: int) -> np.ndarray:
 
 def _with_zone(located: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the nearest centre's index as ``zone``, and the squared chord to it as ``misfit``."""
-    listed = ", ".join(f"array({x!r}D, {y!r}D, {z!r}D)" for x, y, z in centres.tolist())
-    squared = "pow(x - c[0], 2) + pow(y - c[1], 2) + pow(z - c[2], 2)"
-    chords = f"transform(CAST(array({listed}) AS ARRAY<ARRAY<DOUBLE>>), c -> {squared}) AS chords"
+    squared = "pow(x - {}, 2) + pow(y - {}, 2) + pow(z - {}, 2)"
+    listed = ", ".join(squared.format(*map(double_sql, centre)) for centre in centres)
+    chords = f"CAST(array({listed}) AS ARRAY<DOUBLE>) AS chords"
     zone = "coalesce(int(array_position(chords, array_min(chords)) - 1), 0) AS zone"
     return located.selectExpr("*", chords).selectExpr("*", zone, "array_min(chords) AS misfit")
 
@@ -97,4 +97,4 @@ def _centre_table(spark: SparkSession, centres: np.ndarray) -> DataFrame:
 
 
 def _as_matrix(bounded: DataFrame) -> np.ndarray:
-    return np.array(bounded.collect(), dtype=float).reshape(-1, len(bounded.columns))
+    return np.column_stack(bounded.toArrow().columns).astype(float)

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from arcmatch.functions.sphere import check_radii, direction, unit_vector, valid_position
 from arcmatch.operators.joins import distance_join
 from arcmatch.operators.measures import RING, count, largest, weighted_total
-from arcmatch.operators.neighborhood import aggregate_within, contributions, count_pairs_by_ring
+from arcmatch.operators.neighborhood import (
+    aggregate_within,
+    contributions,
+    count_pairs_by_ring,
+    summarise_kinds_within,
+)
 from arcmatch.operators.points import LEFT_SOURCE, stack_sides, union_points
 from arcmatch.plans.balance import Lookup, row_hash
 from arcmatch.plans.checkpoints import materialize
@@ -108,14 +113,11 @@ def approx_distinct_within(
     is_sparse = (raw <= 2.5 * registers) & (empty > 0)
     from_gaps = registers * F.log(F.try_divide(F.lit(registers), empty))
     estimate = F.when(is_sparse, from_gaps).otherwise(raw)
-    levels = {"level": largest("level")}
-    counts = (
-        aggregate_within(points, marks, radius_km, levels, key=key, by=["register"])
-        .groupBy(*key)
-        .agg(F.floor(estimate + 0.5).alias("distinct"))
+    levels, summary = {"level": largest("level")}, {"distinct": F.floor(estimate + 0.5)}
+    counted = summarise_kinds_within(
+        points, marks, radius_km, levels, summary, key=key, by=["register"]
     )
-    everyone = points.where(valid_position()).select(*key)
-    return everyone.join(counts, list(key), "left").fillna({"distinct": 0})
+    return counted.select(*key, "distinct").fillna({"distinct": 0})
 
 
 def kernel_density(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arcmatch.functions.sphere import check_radius, millimetres
+from arcmatch.functions.sphere import check_radius, millimetres, valid_position
 from arcmatch.operators.points import merge_positions, prefix_columns
 from arcmatch.plans import zones
 from arcmatch.plans.balance import BalancedJoin, Lookup
@@ -58,11 +58,13 @@ def most_isolated(points: DataFrame, id_column: str, k: int, n: int) -> DataFram
     are searched for the points with the largest bounds, and then for any others whose bound shows
     that they could still make the list.
     """
-    points = points.select(id_column, "lat", "lon")
-    targets = zones.locate(points, TARGET).select(*TARGET, F.col(id_column).alias("_neighbor"))
+    points = points.where(valid_position()).select(id_column, "lat", "lon")
+    # Points on one spot are equally isolated, so only the first few of them can matter.
+    points = materialize(top_per_group(points, ["lat", "lon"], [id_column], max(n, k + 1)))
+    targets = zones.locate(points.where(F.col("rank") <= k + 1), TARGET)
+    targets = targets.select(*TARGET, F.col(id_column).alias("_neighbor"))
     # Every point is its own nearest target, hence k + 1.
     search = NearestSearch(k + 1, "_neighbor", ["_neighbor"])
-    targets = materialize(search.best_per_spot(targets, on=[]))
     bounded = search.with_bound(zones.locate(points, PROBE), targets, on=[])
     most_first = [millimetres("isolation_km").desc(), F.col(id_column)]
 

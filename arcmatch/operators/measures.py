@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,11 +80,17 @@ def at_smallest(value: Column | str, measure: str) -> Measure:
 
 @dataclass(frozen=True)
 class Aggregation:
-    """The steps of aggregating measures, per value of ``by`` and ring between ``edges_km``."""
+    """The steps of aggregating measures per value of ``by``."""
 
     measures: Mapping[str, Measure]
     by: Sequence[str] = ()
-    edges_km: Sequence[float] = ()
+    ring_edges_km: Sequence[float] = ()
+
+    @cached_property
+    def edges_km(self) -> list[float]:
+        """The distances that divide rings: the given ones, and the radii of measures."""
+        radii = (measure.within_km for measure in self.measures.values())
+        return sorted({*self.ring_edges_km, *radii} - {None})
 
     def join(
         self,

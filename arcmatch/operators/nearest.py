@@ -62,7 +62,7 @@ def nearest(
         spots = materialize(search.best_per_spot(targets, on))
         found = search.within_bound(search.with_bound(probes, spots, on), spots, key, on, how)
     else:
-        found = search.within_limit(zones.cell_join(probes, targets, max_km, on), key, how)
+        found = search.within_reach(zones.cell_join(probes, targets, max_km, on), key, how)
     return found.select(*columns_of(points), *search.answer)
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcmatch.functions.names import columns_of
@@ -33,8 +33,7 @@ def aggregate_within(
 
     With ``by``, a point instead gets a row for each value of those target columns that is in range.
     """
-    edges = sorted({m.within_km for m in measures.values() if m.within_km is not None})
-    aggregation = Aggregation(measures, by, edges)
+    aggregation = Aggregation(measures, by)
     how = "inner" if by else "left"
 
     def ordinary(join: BalancedJoin) -> DataFrame:
@@ -47,6 +46,40 @@ def aggregate_within(
     return aggregation.with_defaults(answer_probes(join, ordinary, aggregation.in_crowd, how))
 
 
+def summarise_kinds_within(
+    points: DataFrame,
+    targets: DataFrame,
+    radius_km: float | str,
+    measures: Mapping[str, Measure],
+    summary: Mapping[str, Column],
+    *,
+    key: Sequence[str],
+    by: Sequence[str],
+    using: Sequence[str] = (),
+) -> DataFrame:
+    """Aggregate the rows that `aggregate_within` gives a point for ``by`` into one, by ``summary``.
+
+    The summary may read ``by``, the measures and the point's columns ``using``. A point without
+    targets shows it one row of nulls. Points that stand on one spot in a crowd share the work.
+    """
+    aggregation = Aggregation(measures, by)
+    aggregates = [column.alias(name) for name, column in summary.items()]
+
+    def ordinary(join: BalancedJoin) -> DataFrame:
+        sides = arrange_by_probe(join, key)
+        pairs = aggregation.evaluate(sides.join("left", zones.in_reach()))
+        kinds = group_by_probe(pairs, sides, [*key, *by], aggregation.merged())
+        return group_by_probe(kinds, sides, key, aggregates).select(*columns_of(points), *summary)
+
+    def crowded(crowd: Crowd) -> DataFrame:
+        kinds = aggregation.in_crowd(crowd).hint("merge")
+        sites = crowd.sites.select(SITE, *using)
+        return sites.join(kinds, SITE, "left").groupBy(SITE).agg(*aggregates)
+
+    join = aggregation.join(points, targets, radius_km)
+    return answer_probes(join, ordinary, crowded, also=using)
+
+
 def count_by_radius(
     points: DataFrame, targets: DataFrame, radii_km: Iterable[float], *, key: Sequence[str]
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from arcmatch.operators.joins import self_join
 from arcmatch.plans import zones
 from arcmatch.plans.balance import spread
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.crowds import crowded_keys
+from arcmatch.plans.crowds import is_crowded
 
 # So many of the commonest tokens are ranked by frequency; all others count as equally rare.
 _RANKED_TOKENS = 256
@@ -79,7 +79,7 @@ def group_near_duplicates(
     named = materialize(named).where("text <> ''")
     probes, targets, on = named, named, []
     located = (zones.locate(named, side) for side in (zones.PROBE, zones.TARGET))
-    if crowded_keys(zones.cell_join(*located, radius_km)):
+    if is_crowded(zones.cell_join(*located, radius_km)):
         probes, targets, on = _with_edit_keys(named, [0, 1]), _with_edit_keys(named, [0]), ["key"]
     targets = targets.withColumnRenamed("text", "other")
     links = spanning_links(probes, targets, radius_km, on, by=["other"])

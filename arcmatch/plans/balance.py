@@ -26,7 +26,7 @@ from arcmatch.plans.limits import BROADCAST_BYTES, CROWDED_ROWS, TASK_PAIRS, TAS
 PIECE = "_piece"
 
 # Keys are sized from a sample in which a barely crowded key shows about this many rows.
-_SAMPLED_ROWS_PER_CROWD = 64
+_SAMPLED_ROWS_PER_CROWD = 12
 
 # Pieces land in partitions by hash, so it takes several per partition to load them evenly.
 _PIECES_PER_TASK = 16

@@ -22,7 +22,7 @@ from arcmatch.plans.zones import PROBE, REACH_CHORD, REACH_KM
 SITE = "_site"
 
 # Setting crowds apart takes a dozen small jobs, which is worth about this many tasks of pairs.
-_TASKS_PER_DETOUR = 24
+_TASKS_PER_DETOUR = 20
 
 
 class Crowd(NamedTuple):
@@ -33,19 +33,14 @@ class Crowd(NamedTuple):
     keys: list[str]
 
 
-def crowded_keys(join: BalancedJoin) -> dict[int, float]:
-    """The estimated numbers of targets in the most crowded cells, by the hash of their keys."""
-    limit = CROWDED_ROWS.of(join.right.sparkSession)
-    return {key: rows for key, rows in join.right_profile.commonest.items() if rows > limit}
-
-
 def is_crowded(join: BalancedJoin) -> bool:
     """Whether a cell is too large for a task, or crowds hold enough pairs to be worth avoiding."""
-    spark, crowds = join.left.sparkSession, crowded_keys(join)
-    if max(crowds.values(), default=0) > TASK_ROWS.of(spark):
+    crowd, task_rows, task_pairs = _limits(join)
+    crowds = {key: rows for key, rows in join.right_profile.commonest.items() if rows > crowd}
+    if max(crowds.values(), default=0) > task_rows:
         return True
-    pairs = sum(join.left_profile.rows(key) * rows for key, rows in crowds.items())
-    return pairs > _TASKS_PER_DETOUR * TASK_PAIRS.of(spark)
+    pairs = (join.left_profile.rows(key) * rows for key, rows in crowds.items())
+    return sum(count for count in pairs if count > task_pairs) > _TASKS_PER_DETOUR * task_pairs
 
 
 def answer_probes(
@@ -104,13 +99,18 @@ def group_by_probe(
 
 
 def _crowded_cells(join: BalancedJoin) -> DataFrame:
-    """The cells with many targets, unless these fit a task and have few probes to scan them."""
-    crowd, task = (limit.of(join.left.sparkSession) for limit in (CROWDED_ROWS, TASK_ROWS))
+    """The cells that are crowded, by exact counts."""
+    crowd, task_rows, task_pairs = _limits(join)
+    many_pairs = f"double(_probes) * _crowd > {task_pairs}"
     return (
         join.left.select(*join.keys, F.lit(True).alias("_is_probe"))
         .union(join.right.select(*join.keys, F.lit(False)))
         .groupBy(join.keys)
         .agg(F.expr("count_if(_is_probe) AS _probes"), F.expr("count_if(NOT _is_probe) AS _crowd"))
-        .where(f"_crowd > {task} OR (_crowd > {crowd} AND _probes > sqrt({crowd}))")
+        .where(f"_crowd > {task_rows} OR (_crowd > {crowd} AND {many_pairs})")
         .drop("_probes")
     )
+
+
+def _limits(join: BalancedJoin) -> list[int]:
+    return [limit.of(join.left.sparkSession) for limit in (CROWDED_ROWS, TASK_ROWS, TASK_PAIRS)]

@@ -20,8 +20,8 @@ class Limit(NamedTuple):
 # The largest measured size at which a join side is broadcast.
 BROADCAST_BYTES = Limit("spark.arcmatch.broadcastBytes", 16 * 1024 * 1024)
 
-# A cell with more rows than this is crowded, and may be cut into smaller blocks.
-CROWDED_ROWS = Limit("spark.arcmatch.crowdedRows", 4096)
+# A cell with more targets than this, and more pairs than suit a task, is crowded.
+CROWDED_ROWS = Limit("spark.arcmatch.crowdedRows", 512)
 
 # A join key is spread over several tasks beyond this many rows or this many pairs.
 TASK_ROWS = Limit("spark.arcmatch.taskRows", 500_000)

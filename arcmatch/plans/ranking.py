@@ -29,7 +29,7 @@ from arcmatch.functions.sphere import (
 )
 from arcmatch.kernels.tables import nearest_in_tile
 from arcmatch.plans import blocks, zones
-from arcmatch.plans.balance import Arranged, BalancedJoin, row_hash
+from arcmatch.plans.balance import BalancedJoin, row_hash
 from arcmatch.plans.blocks import BLOCK_ROWS, FARTHEST_CHORD, NEAREST_CHORD
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.crowds import SITE, Crowd, answer_probes, arrange_by_probe, group_by_probe
@@ -72,11 +72,14 @@ class NearestSearch:
     def answer(self) -> list[str]:
         return [*map(quoted, self.payload), "distance_km", RANK]
 
-    def within_limit(self, join: BalancedJoin, key: Sequence[str], how: str) -> DataFrame:
-        """Bound each probe by the targets of its cell, and rank those within the bound.
+    def within_reach(
+        self, join: BalancedJoin, key: Sequence[str], how: str, has_spots: bool = False
+    ) -> DataFrame:
+        """Bound each probe by the targets in its reach, and rank those within the bound.
 
         Targets fall into ``k`` lots by hash. The best of each lot make ``k`` different targets, so
         the worst of them is a bound, and it lets about ``k * ln(k)`` candidates through.
+        ``has_spots`` says that the targets already come from `best_per_spot`.
         """
 
         def ordinary(cells: BalancedJoin) -> DataFrame:
@@ -85,8 +88,10 @@ class NearestSearch:
             sides = sides._replace(right=sides.right.repartition(*sides.keys))
             bound = F.expr(f"{self._worst_of_lots(self._quick_cost)} + {_TIE_KM} AS {BOUND_KM}")
             bounded = group_by_probe(sides.join(how, zones.in_reach()), sides, key, [bound])
-            spots = self.best_per_spot(sides.right, sides.keys)
-            ranked = self._rank_within_bound(sides._replace(left=bounded, right=spots), key, how)
+            spots = sides.right if has_spots else self.best_per_spot(sides.right, sides.keys)
+            within_bound = F.expr(f"{self._quick_cost} <= {BOUND_KM}") & zones.in_reach()
+            candidates = sides._replace(left=bounded, right=spots).join(how, within_bound)
+            ranked = self._rank(candidates, [*sides.keys, *key])
             return ranked.select(*columns_of(cells.left), *self.answer)
 
         return answer_probes(join, ordinary, self.in_crowd, how)
@@ -129,15 +134,12 @@ class NearestSearch:
         self, bounded: DataFrame, spots: DataFrame, key: Sequence[str], on: Sequence[str], how: str
     ) -> DataFrame:
         """Rank the targets from `best_per_spot` that are within each probe's bound."""
-
-        def ordinary(cells: BalancedJoin) -> DataFrame:
-            ranked = self._rank_within_bound(arrange_by_probe(cells, key), key, how)
-            return ranked.select(*columns_of(cells.left), *self.answer)
-
-        reach = f"least(if({BOUND_KM} < {_FAR_KM}, {BOUND_KM}, NULL), {double_sql(self.limit_km)})"
-        probes = zones.with_reach(bounded, reach)
-        join = zones.cell_join(probes, spots, REACH_KM, on, finest_tier_km=_NEAR_KM)
-        return answer_probes(join, ordinary, self.in_crowd, how)
+        limit_km = double_sql(self.limit_km)
+        grid_km = f"least(if({BOUND_KM} < {_FAR_KM}, {BOUND_KM}, NULL), {limit_km})"
+        cells = zones.cell_join(bounded, spots, grid_km, on, finest_tier_km=_NEAR_KM)
+        probes = zones.with_reach(cells.left, f"least({BOUND_KM}, {limit_km})").drop(BOUND_KM)
+        join = BalancedJoin(probes, cells.right, cells.keys)
+        return self.within_reach(join, key, how, has_spots=True)
 
     def in_crowd(self, crowd: Crowd) -> DataFrame:
         """Narrow each site's search to a few blocks, take the best of each, and rank those."""
@@ -174,10 +176,6 @@ class NearestSearch:
         hope = self._cost(NEAREST_CHORD, "_least_penalty")
         return level._replace(probes=bounded).visits().where(f"{hope} <= {BOUND_KM}")
 
-    def _rank_within_bound(self, sides: Arranged, key: Sequence[str], how: str) -> DataFrame:
-        candidates = sides.join(how, F.expr(f"{self._quick_cost} <= {BOUND_KM}") & zones.in_reach())
-        return self._rank(candidates, [*sides.keys, *key])
-
     def _rank(self, candidates: DataFrame, probe: Sequence[str]) -> DataFrame:
         order = [millimetres("distance_km") + millimetres(self._penalty), self.target_id]
         measured = candidates.withColumn("distance_km", zones.pair_km())

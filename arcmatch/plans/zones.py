@@ -32,6 +32,7 @@ from arcmatch.functions.sphere import (
     valid_radius,
 )
 from arcmatch.plans.balance import BalancedJoin
+from arcmatch.plans.limits import BROADCAST_BYTES
 
 
 class Side(NamedTuple):
@@ -69,6 +70,9 @@ _INDEX_RANGE = 1 << 26
 # Rows with their own radius are joined in tiers, each for radii up to this multiple of the last.
 _TIER_RATIO = 8
 
+# Far more than a cell takes in a broadcast list, so that only short lists are made.
+_BYTES_PER_LISTED_CELL = 1024
+
 
 def length_sql(sides: Sequence[str]) -> str:
     return f"sqrt({' + '.join(f'({side}) * ({side})' for side in sides)})"
@@ -114,7 +118,7 @@ def cell_join(
 ) -> BalancedJoin:
     """The join on cell and ``on`` that holds all located probes and targets within the radius.
 
-    ``radius_km`` may name a probe column; probes without a valid radius in it are then left out.
+    ``radius_km`` may be SQL over the probes; those without a valid radius are then left out.
     """
     if isinstance(radius_km, str):
         probes = with_reach(probes.where(valid_radius(radius_km)), radius_km)
@@ -181,13 +185,15 @@ def _key_by_tier(
 ) -> tuple[DataFrame, DataFrame]:
     """Give each probe the grid that suits its reach, so that a huge radius slows no other.
 
-    Targets are listed in each grid that is in use, of which there can only be a handful.
+    Targets are listed in each grid that is in use, of which there can only be a handful. If the
+    probes are few, copies for cells without one are dropped before the shuffle.
     """
     finest_km = double_sql(finest_km)
     reach = f"least(greatest({REACH_KM}, {finest_km}), {HALF_CIRCUMFERENCE_KM}D)"
     tier = _never_null(f"ceil(log({_TIER_RATIO}, {reach} / {finest_km}) - 1e-12)")
     probes = probes.selectExpr("*", f"{tier} AS _tier")
-    in_use = probes.selectExpr("coalesce(bit_or(shiftleft(1L, int(_tier))), 1)").first()[0]
+    tier_bits = "coalesce(bit_or(shiftleft(1L, int(_tier))), 1)"
+    in_use, probe_count = probes.selectExpr(tier_bits, "count(*)").first()
     tiers = ", ".join(f"{n}L" for n in range(in_use.bit_length()) if in_use >> n & 1)
     targets = targets.selectExpr("*", f"explode(array({tiers})) AS _tier")
     sides = (
@@ -195,6 +201,8 @@ def _key_by_tier(
         for side in (probes, targets)
     )
     probes, targets = key_by_cell(*sides, "_tier_km", cell_radii, grid_number="_tier")
+    if probe_count * _BYTES_PER_LISTED_CELL <= BROADCAST_BYTES.of(probes.sparkSession):
+        targets = targets.join(F.broadcast(probes.select(CELL)), CELL, "left_semi")
     return probes.drop("_tier", "_tier_km"), targets.drop("_tier", "_tier_km")
 
 

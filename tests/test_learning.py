@@ -132,6 +132,17 @@ def test_distance_decay_is_the_maximum_likelihood_fit(spark, folders, folder):
     assert fit == pytest.approx((len(picked), picked.sum(), *weights), rel=1e-8)
 
 
+def test_distance_decay_with_a_billion_examples_on_two_spots(spark):
+    spot = "0D AS lat", "if(id < 10, 0D, 0.004D) AS lon"
+    hotels = spark.range(20_000).selectExpr("id AS hotel_id", *spot)
+    picks = "if(id % 4 = 0, 10L, 0L) AS picked_hotel_id"
+    searches = spark.range(50_000).selectExpr(picks, "0D AS lat", "0D AS lon")
+    here, there = (math.log(share / (n - share)) for share, n in [(0.75, 10), (0.25, 19_990)])
+    slope = (there - here) / km(Point(0, 0, 0), Point(0, 0, 0.004))
+    (fit,) = rows_of(distance_decay(searches, hotels, 1))
+    assert fit == pytest.approx((10**9, 50_000, here, slope), rel=1e-8)
+
+
 @pytest.mark.parametrize(("picked_hotel_id", "positives"), [(1, 1), (9, 0)])
 def test_distance_decay_has_no_fit_without_overlap(spark, picked_hotel_id, positives):
     hotels = frame(spark, [{"hotel_id": n, "lat": 0.0, "lon": n / 1000} for n in (1, 2)], "hotels")
