@@ -54,11 +54,10 @@ class PointSource:
 
 
 class JoinRun(NamedTuple):
-    """A finished join: the stored pairs, their number, and the number there could have been."""
+    """A finished join: the stored pairs and their number."""
 
     pairs: DataFrame
     matches: int
-    possible_pairs: int
 
 
 def run_distance_join(
@@ -82,11 +81,8 @@ def run_distance_join(
     sides = left.read(spark, on_invalid), right.read(spark, on_invalid)
     pairs = joins.distance_join(*sides, radius_km, prefixes=(f"{left.label}_", f"{right.label}_"))
     stored = write_files(pairs, output, file_format)
-
-    counts = (df.agg(F.count("*")).scalar() for df in (*sides, stored))
-    left_rows, right_rows, matches = spark.range(1, numPartitions=1).select(*counts).first()
-    run = JoinRun(stored, matches, left_rows * right_rows)
-    log.info("%d of %d possible pairs are within %g km", matches, run.possible_pairs, radius_km)
+    run = JoinRun(stored, stored.count())
+    log.info("%d pairs are within %g km", run.matches, radius_km)
     return run
 
 
@@ -116,6 +112,8 @@ def distance_join_all_pairs(
     hotels = _table_source(data_dir, "hotels", "hotel")
     airports = _table_source(data_dir, "airports", "airport")
     run = run_distance_join(spark, hotels, airports, radius_km, fresh_folder(spark, "pairs"))
+    possible = hotels.read(spark).count() * airports.read(spark).count()
+    log.info("%d of %d possible pairs match", run.matches, possible)
     return run.pairs.select("hotel_id", "airport_id", "distance_km")
 
 

@@ -47,12 +47,10 @@ def run_grid_join(
     Replaces ``output/pairs`` and ``output/runs``. A run record tells which grid a scenario got, how
     many candidates that grid pairs up, and how many of them matched.
     """
-    extents = points.joint_extent(left, right, _SCENARIO)
-    grids = materialize(choose_grids(extents, [radius_km], [ladder]))
-    pairs = grid_distance_join(left, right, grids, radius_km, _SCENARIO).select(*_PAIR_COLUMNS)
-    pairs = write_files(pairs, f"{output}/pairs")
+    join = grid_distance_join(left, right, radius_km, ladder, _SCENARIO)
+    pairs = write_files(join.pairs.select(*_PAIR_COLUMNS), f"{output}/pairs")
     matches = pairs.groupBy(_SCENARIO).agg(F.count("*").alias("matches"))
-    records = write_files(_run_records(left, right, grids, matches), f"{output}/runs")
+    records = write_files(_run_records(join.grids, matches), f"{output}/runs")
     if show:
         pairs.show(show)
     return GridRun(pairs, records)
@@ -72,7 +70,8 @@ def compare_ladders(left: DataFrame, right: DataFrame, radii_km: Sequence[float]
     """The run record that each scenario, radius and ladder would get, without listing any pairs."""
     extents = points.joint_extent(left, right, _SCENARIO)
     grids = materialize(choose_grids(extents, radii_km))
-    return _run_records(left, right, grids, matches_by_radius(left, right, extents, radii_km))
+    grids = count_candidates(left, right, grids, _SCENARIO)
+    return _run_records(grids, matches_by_radius(left, right, extents, radii_km))
 
 
 def matches_by_radius(
@@ -159,18 +158,12 @@ def _read_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return read_points(spark, data_dir, "left_points"), read_points(spark, data_dir, "right_points")
 
 
-def _run_records(
-    left: DataFrame, right: DataFrame, grids: DataFrame, matches: DataFrame
-) -> DataFrame:
+def _run_records(grids: DataFrame, matches: DataFrame) -> DataFrame:
     variant = F.create_map(*map(F.lit, itertools.chain(*VARIANTS.items())))[F.col("ladder")]
-    return (
-        count_candidates(left, right, grids, _SCENARIO)
-        .join(matches, matches.drop("matches").columns, "left")
-        .select(
-            *_SCENARIO,
-            "radius_km",
-            variant.alias("variant"),
-            *("left_count", "right_count", "cells_per_degree", "ring", "candidates"),
-            F.coalesce("matches", F.lit(0)).alias("matches"),
-        )
+    return grids.join(matches, matches.drop("matches").columns, "left").select(
+        *_SCENARIO,
+        "radius_km",
+        variant.alias("variant"),
+        *("left_count", "right_count", "cells_per_degree", "ring", "candidates"),
+        F.coalesce("matches", F.lit(0)).alias("matches"),
     )

@@ -7,14 +7,16 @@ both axes are candidates. Longitude wraps around the globe; latitude does not.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcmatch.functions import grid
-from arcmatch.functions.sphere import check_radii, haversine_km, valid_position
-from arcmatch.operators.joins import distance_join
-from arcmatch.operators.points import LEFT_SOURCE, prefix_shared_columns, stack_sides
+from arcmatch.functions.names import columns_of
+from arcmatch.functions.sphere import check_radii, valid_position
+from arcmatch.operators.joins import distance_join, with_distance, within_radius
+from arcmatch.operators.points import LEFT_SOURCE, joint_extent, prefix_shared_columns, stack_sides
 from arcmatch.plans.balance import BalancedJoin, Lookup, spread
 
 _SHAPE = ("cells_per_degree", "ring")
@@ -27,6 +29,13 @@ _GAP = f"greatest(abs(_y - _other_y), {_SIDEWAYS})"
 _IN_RING = f"{_GAP} <= ring"
 
 
+class GridJoin(NamedTuple):
+    """Pairs with their ``cells_per_degree`` and ``ring``, and the grids with ``candidates``."""
+
+    pairs: DataFrame
+    grids: DataFrame
+
+
 def assign_cells(points: DataFrame, cells_per_degree: float) -> DataFrame:
     """Add ``cell_y`` and ``cell_x`` to the points that have a valid position."""
     grid.check_grid(cells_per_degree)
@@ -92,22 +101,25 @@ def candidate_pairs(
 
 
 def grid_distance_join(
-    left: DataFrame, right: DataFrame, grids: DataFrame, radius_km: float, on: Sequence[str]
-) -> DataFrame:
-    """`distance_join` within each group of ``on``, using the group's grid from `choose_grids`.
+    left: DataFrame, right: DataFrame, radius_km: float, ladder: str, on: Sequence[str]
+) -> GridJoin:
+    """`distance_join` within each group of ``on``, using the group's tightest grid of a ladder.
 
-    A group without a grid is not compared pair by pair, but joined on latitude zones. The pairs
-    carry their group's ``cells_per_degree`` and ``ring``.
+    A group that no grid fits is not compared pair by pair, but joined on latitude zones.
     """
-    shapes = Lookup(grids.select(*on, *_SHAPE), on)
-    left, right = (shapes.join(side.where(valid_position())) for side in (left, right))
+    grids = Lookup(choose_grids(joint_extent(left, right, on), [radius_km], [ladder]), on)
+    left, right = (
+        grids.join(side.where(valid_position())).select(*columns_of(side), *_SHAPE)
+        for side in (left, right)
+    )
     celled = (_in_cells(side.where("ring IS NOT NULL")) for side in (left, right))
-    distance = haversine_km("left_lat", "left_lon", "right_lat", "right_lon")
-    matches = _tile_join(*celled, on).pairs(F.expr(_IN_RING) & (distance <= radius_km))
+    candidates = _tile_join(*celled, on).pairs(F.expr(_IN_RING)).drop(*_HELPERS)
     gridless = distance_join(
         left.where("ring IS NULL"), right.where("ring IS NULL").drop(*_SHAPE), radius_km, on=on
     )
-    return matches.withColumn("distance_km", distance).drop(*_HELPERS).unionByName(gridless)
+    pairs = within_radius(with_distance(candidates), radius_km).unionByName(gridless)
+    counted = grids.table.join(candidates.groupBy(*on).count(), list(on), "left")
+    return GridJoin(pairs, counted.select(*grids.table.columns, _candidates("count")))
 
 
 def count_candidates(
@@ -116,8 +128,8 @@ def count_candidates(
     """Add ``candidates`` to ``grids``: how many pairs of its group each grid would have to test.
 
     No pair of points is listed. Cells are counted first and joined once per resolution, and all
-    rings of that resolution are read off the result. Without a grid every pair is a candidate, for
-    which ``grids`` needs the ``left_count`` and ``right_count`` of `joint_extent`.
+    rings of that resolution are read off the result. ``grids`` come from `choose_grids` on the
+    tables' `joint_extent`.
     """
     resolution = [*on, "cells_per_degree"]
     widest = grids.where("ring IS NOT NULL").groupBy(resolution).agg(F.max("ring").alias("ring"))
@@ -139,9 +151,13 @@ def count_candidates(
         .agg(F.expr("collect_list(struct(gap, pairs)) AS by_gap"))
     )
     counted = "aggregate(by_gap, 0L, (n, entry) -> n + if(entry.gap <= ring, entry.pairs, 0))"
-    candidates = f"if(ring IS NULL, left_count * right_count, coalesce({counted}, 0))"
-    joined = grids.join(by_gap, resolution, "left")
-    return joined.select(*grids.columns, F.expr(candidates).alias("candidates"))
+    return grids.join(by_gap, resolution, "left").select(*grids.columns, _candidates(counted))
+
+
+def _candidates(counted: str) -> Column:
+    """What a grid's candidates were counted to be. Without a grid, every pair is a candidate."""
+    total = F.expr(f"if(ring IS NULL, left_count * right_count, coalesce({counted}, 0))")
+    return total.alias("candidates")
 
 
 def _in_cells(points: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from arcmatch.functions.sphere import HALF_CIRCUMFERENCE_KM, check_radius, km_of
 from arcmatch.plans import zones
 from arcmatch.plans.balance import BalancedJoin, Lookup
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.crowds import SITE, Crowd, answer_probes, arrange_by_probe, group_by_probe
+from arcmatch.plans.crowds import SITE, Crowd, answer_probes, group_by_probe
 from arcmatch.plans.ranking import NearestSearch
 from arcmatch.plans.zones import PAIR_CHORD, PROBE, TARGET
 
@@ -76,7 +76,7 @@ def distance_to_each_kind(
     search = NearestSearch(1, kind, [kind], check_radius(max_km))
 
     def ordinary(join: BalancedJoin) -> DataFrame:
-        sides = arrange_by_probe(join, key)
+        sides = join.arrange_for_many(left_key=key)
         pairs = sides.join("left", zones.in_reach())
         closest = F.expr(f"min({PAIR_CHORD}) AS _chord")
         grouped = group_by_probe(pairs, sides, [*key, kind], [closest])

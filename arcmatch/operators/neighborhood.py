@@ -16,7 +16,7 @@ from arcmatch.functions.sphere import check_radii, double_sql
 from arcmatch.operators.measures import RING, Aggregation, Measure, count
 from arcmatch.plans import zones
 from arcmatch.plans.balance import BalancedJoin
-from arcmatch.plans.crowds import SITE, Crowd, answer_probes, arrange_by_probe, group_by_probe
+from arcmatch.plans.crowds import SITE, Crowd, answer_probes, group_by_probe
 
 
 def aggregate_within(
@@ -37,7 +37,7 @@ def aggregate_within(
     how = "inner" if by else "left"
 
     def ordinary(join: BalancedJoin) -> DataFrame:
-        sides = arrange_by_probe(join, key)
+        sides = join.arrange_for_many(left_key=key)
         pairs = aggregation.evaluate(sides.join(how, zones.in_reach()))
         grouped = group_by_probe(pairs, sides, [*key, *by], aggregation.merged())
         return grouped.select(*columns_of(points), *by, *measures)
@@ -66,7 +66,7 @@ def summarise_kinds_within(
     aggregates = [column.alias(name) for name, column in summary.items()]
 
     def ordinary(join: BalancedJoin) -> DataFrame:
-        sides = arrange_by_probe(join, key)
+        sides = join.arrange_for_many(left_key=key)
         pairs = aggregation.evaluate(sides.join("left", zones.in_reach()))
         kinds = group_by_probe(pairs, sides, [*key, *by], aggregation.merged())
         return group_by_probe(kinds, sides, key, aggregates).select(*columns_of(points), *summary)

@@ -14,14 +14,7 @@ from arcmatch.operators.points import union_points
 from arcmatch.plans import zones
 from arcmatch.plans.balance import BalancedJoin
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.crowds import (
-    SITE,
-    Crowd,
-    answer_probes,
-    arrange_by_probe,
-    group_by_probe,
-    is_crowded,
-)
+from arcmatch.plans.crowds import SITE, Crowd, answer_probes, group_by_probe, is_crowded
 from arcmatch.plans.ordered import with_preceding_max
 
 # Microseconds before and after every real instant.
@@ -64,7 +57,7 @@ def aggregate_as_of(
     timed = events.withColumn("_moment", F.unix_micros(happened_at))
 
     def ordinary(join: BalancedJoin) -> DataFrame:
-        sides = arrange_by_probe(join, key)
+        sides = join.arrange_for_many(left_key=key)
         pairs = aggregation.evaluate(sides.join("left", F.expr(_VALID_THEN) & zones.in_reach()))
         grouped = group_by_probe(pairs, sides, key, aggregation.merged())
         return grouped.select(*columns_of(events), *measures)

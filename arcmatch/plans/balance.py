@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from arcmatch.functions.names import quoted
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.limits import BROADCAST_BYTES, CROWDED_ROWS, TASK_PAIRS, TASK_ROWS, task_count
+from arcmatch.plans.limits import CROWDED_ROWS, TASK_PAIRS, TASK_ROWS, broadcast_bytes, task_count
 
 PIECE = "_piece"
 
@@ -42,6 +42,7 @@ class KeyProfile(NamedTuple):
     """
 
     bytes: float
+    total_rows: float
     commonest: dict[int, float]
     unlisted_rows: float
 
@@ -84,7 +85,7 @@ class BalancedJoin:
 
     @property
     def broadcasts(self) -> bool:
-        return self.right_profile.bytes <= BROADCAST_BYTES.of(self._spark)
+        return self.right_profile.bytes <= broadcast_bytes(self._spark)
 
     def arrange(self, cut_right: bool = False) -> Arranged:
         """Choose the strategy, and cut the heavy keys.
@@ -112,12 +113,23 @@ class BalancedJoin:
         )
         return Arranged(left, right, [*self.keys, PIECE], "merge")
 
-    def pairs(self, condition: Column) -> DataFrame:
-        """The inner join of rows with many partners, where even small inputs need all cores."""
-        sides = self.arrange(cut_right=True)
+    def arrange_for_many(self, cut_right: bool = False, left_key: Sequence[str] = ()) -> Arranged:
+        """`arrange` for rows with many partners, whose bytes would get them too few tasks.
+
+        The joined rows can be grouped by the join keys and ``left_key`` without a shuffle.
+        """
+        sides, tasks = self.arrange(cut_right), task_count(self._spark)
         if self.broadcasts:
-            sides = sides._replace(left=spread(sides.left))
-        return sides.join("inner", condition).drop(PIECE)
+            left = sides.left.repartition(tasks, *left_key) if left_key else spread(sides.left)
+            return sides._replace(left=left)
+        rows = self.left_profile.total_rows + self.right_profile.total_rows
+        tasks *= 1 + int(rows / (tasks * TASK_ROWS.of(self._spark)))
+        left, right = (side.repartition(tasks, *sides.keys) for side in (sides.left, sides.right))
+        return sides._replace(left=left, right=right)
+
+    def pairs(self, condition: Column) -> DataFrame:
+        """The inner join of rows with many partners."""
+        return self.arrange_for_many(cut_right=True).join("inner", condition).drop(PIECE)
 
     @cached_property
     def _key_hash(self) -> str:
@@ -138,7 +150,8 @@ class BalancedJoin:
         )
         commonest = {row.key: row.rows for row in found[1:]}
         unlisted_rows = found[-1].rows if len(commonest) == self._max_pieces else 1 / rate
-        return KeyProfile(found[0].bytes if found else 0, commonest, unlisted_rows)
+        size = (found[0].bytes, found[0].rows * rate) if found else (0, 0)
+        return KeyProfile(*size, commonest, unlisted_rows)
 
     def _cut(self, key_hash: int, cut_right: bool, task_pairs: int, task_rows: int) -> dict:
         """Cuts per side for one key, in the proportion that copies the fewest rows."""
@@ -159,7 +172,9 @@ def into_pieces(rows: DataFrame, side: str) -> DataFrame:
     further join key `PIECE`. Any left and right row of a key then share exactly one piece.
     """
     other = {"left": "right", "right": "left"}[side]
-    lot = F.xxhash64(row_hash(rows), F.spark_partition_id())
+    # Texts and arrays stay out of the hash, so that scans can still skip the unused ones.
+    numbers = (quoted(field.name) for field in rows.schema if is_fixed_width(field))
+    lot = F.xxhash64(*numbers, F.spark_partition_id())
     return (
         rows.withColumn(f"_{side}_cut", F.coalesce(F.pmod(lot, f"_{side}_cuts"), F.lit(0)))
         .selectExpr("*", f"explode(sequence(0, coalesce(_{other}_cuts, 1) - 1)) AS _{other}_cut")
@@ -187,7 +202,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         size = Observation()
         self.table = materialize(table.observe(size, F.expr(f"sum({_row_bytes(table)}) AS bytes")))
-        self._is_small = (size.get["bytes"] or 0) <= BROADCAST_BYTES.of(table.sparkSession)
+        self._is_small = (size.get["bytes"] or 0) <= broadcast_bytes(table.sparkSession)
         self._keys = list(keys)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:

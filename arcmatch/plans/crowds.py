@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from arcmatch.functions.names import columns_of, quoted
 from arcmatch.plans.balance import Arranged, BalancedJoin, Lookup, is_fixed_width
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.limits import CROWDED_ROWS, TASK_PAIRS, TASK_ROWS, task_count
+from arcmatch.plans.limits import CROWDED_ROWS, TASK_PAIRS, TASK_ROWS
 from arcmatch.plans.zones import PROBE, REACH_CHORD, REACH_KM
 
 SITE = "_site"
@@ -76,13 +76,6 @@ def answer_probes(
     return answered.union(answers.join(visitors, how).select(columns_of(answered)))
 
 
-def arrange_by_probe(join: BalancedJoin, key: Sequence[str]) -> Arranged:
-    """Arrange a join so that rows can be grouped by its keys and the probes' ``key`` in place."""
-    sides = join.arrange()
-    tasks = task_count(sides.left.sparkSession)
-    return sides._replace(left=sides.left.repartition(tasks, *key)) if join.broadcasts else sides
-
-
 def group_by_probe(
     pairs: DataFrame, sides: Arranged, key: Sequence[str], aggregates: Sequence[Column]
 ) -> DataFrame:

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_PARTITION_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
+
 
 class Limit(NamedTuple):
     """A session setting with a default."""
@@ -17,9 +23,6 @@ class Limit(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The largest measured size at which a join side is broadcast.
-BROADCAST_BYTES = Limit("spark.arcmatch.broadcastBytes", 16 * 1024 * 1024)
-
 # A cell with more targets than this, and more pairs than suit a task, is crowded.
 CROWDED_ROWS = Limit("spark.arcmatch.crowdedRows", 512)
 
@@ -28,10 +31,17 @@ TASK_ROWS = Limit("spark.arcmatch.taskRows", 500_000)
 TASK_PAIRS = Limit("spark.arcmatch.taskPairs", 10_000_000)
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """Spark's own limit for broadcasts, which is applied here to measured sizes, not estimates."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many partitions to ask for where adaptive execution must not merge them.
 
-    That is the session's shuffle partition count if it was set, and one per core otherwise.
+    That is the session's number of shuffle partitions if it was set, and at least one per core.
     """
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(int(configured or 0), spark.sparkContext.defaultParallelism)
+    configured = (int(spark.conf.get(key, None) or 0) for key in _PARTITION_SETTINGS)
+    return max(*configured, spark.sparkContext.defaultParallelism)

@@ -32,7 +32,7 @@ from arcmatch.plans import blocks, zones
 from arcmatch.plans.balance import BalancedJoin, row_hash
 from arcmatch.plans.blocks import BLOCK_ROWS, FARTHEST_CHORD, NEAREST_CHORD
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.crowds import SITE, Crowd, answer_probes, arrange_by_probe, group_by_probe
+from arcmatch.plans.crowds import SITE, Crowd, answer_probes, group_by_probe
 from arcmatch.plans.limits import task_count
 from arcmatch.plans.ordered import SLICE, in_slices, top_per_group
 from arcmatch.plans.zones import CHORD_SLACK, PAIR_CHORD, PROBE, REACH_KM, TARGET
@@ -83,9 +83,7 @@ class NearestSearch:
         """
 
         def ordinary(cells: BalancedJoin) -> DataFrame:
-            sides = arrange_by_probe(cells, key)
-            # Both passes, and the choice per spot, work on this one shuffle of the targets.
-            sides = sides._replace(right=sides.right.repartition(*sides.keys))
+            sides = cells.arrange_for_many(left_key=key)
             bound = F.expr(f"{self._worst_of_lots(self._quick_cost)} + {_TIE_KM} AS {BOUND_KM}")
             bounded = group_by_probe(sides.join(how, zones.in_reach()), sides, key, [bound])
             spots = sides.right if has_spots else self.best_per_spot(sides.right, sides.keys)

@@ -32,7 +32,7 @@ from arcmatch.functions.sphere import (
     valid_radius,
 )
 from arcmatch.plans.balance import BalancedJoin
-from arcmatch.plans.limits import BROADCAST_BYTES
+from arcmatch.plans.limits import broadcast_bytes
 
 
 class Side(NamedTuple):
@@ -201,7 +201,7 @@ def _key_by_tier(
         for side in (probes, targets)
     )
     probes, targets = key_by_cell(*sides, "_tier_km", cell_radii, grid_number="_tier")
-    if probe_count * _BYTES_PER_LISTED_CELL <= BROADCAST_BYTES.of(probes.sparkSession):
+    if probe_count * _BYTES_PER_LISTED_CELL <= broadcast_bytes(probes.sparkSession):
         targets = targets.join(F.broadcast(probes.select(CELL)), CELL, "left_semi")
     return probes.drop("_tier", "_tier_km"), targets.drop("_tier", "_tier_km")
 

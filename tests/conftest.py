@@ -5,15 +5,21 @@ from pathlib import Path
 
 import pytest
 
-from arcmatch.plans.limits import BROADCAST_BYTES, CROWDED_ROWS, TASK_PAIRS, TASK_ROWS
+from arcmatch.plans.limits import CROWDED_ROWS, TASK_PAIRS, TASK_ROWS
 from arcmatch.session import build_session
 from tests import world
+from tests.support import BROADCAST_LIMIT
 
 # Limits that send a few hundred rows down the paths meant for billions.
 STRATEGIES = {
     "broadcast": {},
-    "salted": {BROADCAST_BYTES: 0, TASK_ROWS: 100},
-    "crowded": {BROADCAST_BYTES: 20_000, CROWDED_ROWS: 24, TASK_PAIRS: 20, TASK_ROWS: 48},
+    "salted": {BROADCAST_LIMIT: -1, TASK_ROWS.key: 100},
+    "crowded": {
+        BROADCAST_LIMIT: "20kB",
+        CROWDED_ROWS.key: 24,
+        TASK_PAIRS.key: 20,
+        TASK_ROWS.key: 48,
+    },
 }
 
 
@@ -83,6 +89,6 @@ def start_concurrent_tests(request, spark, tmp_path_factory):
 
 def _session_for(spark, strategy):
     session = spark.newSession()
-    for limit, value in STRATEGIES[strategy].items():
-        session.conf.set(limit.key, str(value))
+    for key, value in STRATEGIES[strategy].items():
+        session.conf.set(key, str(value))
     return session

@@ -11,6 +11,8 @@ from arcmatch.sources.tables import SCHEMAS, table_path
 
 Point = namedtuple("Point", "id lat lon")
 
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
 INVALID_POSITIONS = [
     (None, None),
     (None, 1.0),

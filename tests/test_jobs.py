@@ -14,7 +14,7 @@ from arcmatch.functions.sql import FINAL_HOTELS, RESTAURANTS, km, near, points
 from arcmatch.jobs import sql
 from arcmatch.jobs.daily_matches import read_daily_matches
 from arcmatch.jobs.hotel_feed import PairStore, run_hotel_upsert
-from arcmatch.jobs.pairs import PointSource, run_distance_join
+from arcmatch.jobs.pairs import PointSource, distance_join_all_pairs, run_distance_join
 from arcmatch.sources.batches import split_by_arrival
 from arcmatch.sources.tables import read_table, table_path
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -33,8 +33,8 @@ def shops(tmp_path):
 
 def test_join_job_replaces_its_output_unless_the_input_is_refused(spark, tmp_path, shops):
     rivals, output = replace(shops, label="rival"), str(tmp_path / "pairs")
-    assert run_distance_join(spark, shops, rivals, 1, output)[1:] == (4, 4)
-    assert run_distance_join(spark, shops, rivals, 0.1, output)[1:] == (2, 4)
+    assert run_distance_join(spark, shops, rivals, 1, output).matches == 4
+    assert run_distance_join(spark, shops, rivals, 0.1, output).matches == 2
     with pytest.raises(InvalidInputError, match="Lost"):
         run_distance_join(spark, shops, rivals, 1, output, on_invalid="fail")
     stored = spark.read.parquet(output).select("shop_id", "rival_name")
@@ -47,7 +47,13 @@ def test_join_command(spark, tmp_path, folders, caplog):
     arcmatch("join", *inputs, tmp_path, "--radius-km=1", *ids)
     expected = run_sql(folders["odd"], sql.DISTANCE_JOIN)
     assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
-    assert f"{len(expected)} of" in caplog.text
+    assert f"{len(expected)} pairs" in caplog.text
+
+
+def test_half_the_circumference_matches_every_possible_pair(spark, folders, caplog):
+    caplog.set_level("INFO", "arcmatch")
+    matches = distance_join_all_pairs(spark, folders["odd"], radius_km=20_016).count()
+    assert f"{matches} of {matches} possible pairs" in caplog.text
 
 
 @pytest.mark.parametrize("radius", ["-1", "nan", "inf"])

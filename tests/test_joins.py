@@ -7,9 +7,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from arcmatch import distance_join, self_join, with_distance, within_radius
-from arcmatch.plans.limits import BROADCAST_BYTES
 from arcmatch.sources.tables import read_table
 from tests.support import (
+    BROADCAST_LIMIT,
     INVALID_POSITIONS,
     Point,
     around,
@@ -113,9 +113,8 @@ def test_a_bad_radius_is_refused(spark, radius_km):
 
 
 def test_large_join_is_one_native_equi_join_on_pruned_scans(spark, folders):
-    session = spark.newSession()
-    session.conf.set(BROADCAST_BYTES.key, "0")
-    sides = (read_table(session, folders["small"], table) for table in ("restaurants", "hotels"))
+    spark.conf.set(BROADCAST_LIMIT, "-1")
+    sides = (read_table(spark, folders["small"], table) for table in ("restaurants", "hotels"))
     plan = physical_plan(distance_join(*sides, 1).select("restaurant_id", "hotel_id"))
     assert plan.count("SortMergeJoin") == 1 and plan.count("Exchange") == 2
     assert "struct<hotel_id:bigint,lat:double,lon:double>" in plan

@@ -5,7 +5,16 @@ import pytest
 from arcmatch import nearest
 from arcmatch.operators.extremes import closest_pairs, most_isolated
 from arcmatch.operators.nearest import distance_to_each_kind
-from tests.support import around, assert_same_rows, awkward_points, frame, is_valid, km
+from tests.support import (
+    BROADCAST_LIMIT,
+    around,
+    assert_same_rows,
+    awkward_points,
+    frame,
+    is_valid,
+    km,
+    physical_plan,
+)
 
 pytestmark = pytest.mark.concurrent
 
@@ -47,6 +56,13 @@ def test_fewer_targets_than_asked_for_even_at_the_antipode(spark):
     assert_same_rows(found.select(ANSWER), [(1, 1, 2, math.pi * 6371)])
 
 
+def test_candidates_are_ranked_without_being_shuffled(spark):
+    spark.conf.set(BROADCAST_LIMIT, "-1")
+    sides = frame(spark, POINTS), frame(spark, TARGETS, TARGET_SCHEMA)
+    plan = physical_plan(nearest(*sides, key=["id"], target_id="target", k=3, max_km=1))
+    assert "SortMergeJoin" in plan and "ENSURE_REQUIREMENTS" not in plan
+
+
 def test_distance_to_each_kind(any_strategy):
     targets = frame(any_strategy, TARGETS).selectExpr("*", "nullif(pmod(id, 4), 0) AS kind")
     found = distance_to_each_kind(frame(any_strategy, POINTS), targets, "kind", 1, key=["id"])

@@ -7,8 +7,8 @@ import pytest
 from arcmatch.operators import neighborhood as hood
 from arcmatch.operators.measures import at_smallest, count, largest, smallest, total, weighted_total
 from arcmatch.operators.temporal import aggregate_as_of, with_validity
-from arcmatch.plans.limits import BROADCAST_BYTES
 from tests.support import (
+    BROADCAST_LIMIT,
     around,
     assert_same_rows,
     awkward_points,
@@ -117,8 +117,7 @@ def test_aggregates_see_the_versions_of_their_moment(any_strategy):
 
 
 def test_aggregating_needs_no_shuffle_beyond_the_join(spark):
-    session = spark.newSession()
-    session.conf.set(BROADCAST_BYTES.key, "0")
-    sides = frame(session, POINTS), frame(session, TARGETS)
+    spark.conf.set(BROADCAST_LIMIT, "-1")
+    sides = frame(spark, POINTS), frame(spark, TARGETS)
     plan = physical_plan(hood.aggregate_within(*sides, 1, {"n": count()}, key=["id"]))
     assert plan.count("Exchange") == 2 and "SortAggregate" not in plan

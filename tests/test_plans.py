@@ -11,7 +11,7 @@ from arcmatch.plans.blocks import Level, descend
 from arcmatch.plans.checkpoints import fresh_folder, materialize, shared_folder
 from arcmatch.plans.crowds import is_crowded
 from arcmatch.plans.ordered import in_slices, top_per_group, with_previous, with_sort_key
-from tests.support import assert_same_rows, awkward_points, frame, physical_plan
+from tests.support import BROADCAST_LIMIT, assert_same_rows, awkward_points, frame, physical_plan
 
 pytestmark = pytest.mark.concurrent
 
@@ -31,11 +31,10 @@ def test_balanced_join_equals_the_plain_join(any_strategy, how):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_hot_key_is_shared_among_tasks(spark, how):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set(limits.BROADCAST_BYTES.key, "0")
-    session.conf.set(limits.TASK_PAIRS.key, "10000")
-    pairs = balanced_join(skewed(session, 6000, "a"), skewed(session, 3000, "b"), ["key"], how)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set(BROADCAST_LIMIT, "-1")
+    spark.conf.set(limits.TASK_PAIRS.key, "10000")
+    pairs = balanced_join(skewed(spark, 6000, "a"), skewed(spark, 3000, "b"), ["key"], how)
     loads = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) > 2_000_000 and max(loads) < 0.45 * sum(loads)
 
@@ -55,7 +54,7 @@ def test_only_tight_limits_make_the_test_points_a_crowd(any_strategy):
 
 
 def test_a_huge_right_key_is_not_copied_for_a_few_left_rows(spark):
-    spark.conf.set(limits.BROADCAST_BYTES.key, "0")
+    spark.conf.set(BROADCAST_LIMIT, "-1")
     spark.conf.set(limits.TASK_ROWS.key, "1000")
     join = BalancedJoin(skewed(spark, 6, "a"), skewed(spark, 60_000, "b"), ["key"])
     assert join.arrange().right.count() == 60_000
