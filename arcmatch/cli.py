@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import json
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -90,8 +91,7 @@ def _query(args: argparse.Namespace) -> None:
 
 def _list(args: argparse.Namespace) -> None:
     """List the ready-made queries."""
-    for name, query in sorted(all_queries().items()):
-        print(f"{name}: {query.summary}")
+    sys.stdout.write("".join(f"{name}: {q.summary}\n" for name, q in sorted(all_queries().items())))
 
 
 def _read_scenarios(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:

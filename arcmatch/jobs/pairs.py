@@ -9,9 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arcmatch.functions.names import quoted
 from arcmatch.functions.sphere import check_radius
 from arcmatch.operators import joins
-from arcmatch.operators.points import as_points, prefix_columns, union_points
+from arcmatch.operators.points import InvalidInputError, as_points, prefix_columns, union_points
 from arcmatch.plans.balance import balanced_join
 from arcmatch.plans.checkpoints import fresh_folder, materialize
 from arcmatch.sources.files import read_files, write_files
@@ -46,10 +47,15 @@ class PointSource:
             (self.lat_column, "DOUBLE", "lat"),
             (self.lon_column, "DOUBLE", "lon"),
         ]
-        columns = [(f"`{name}`", kind, alias) for name, kind, alias in columns if name]
-        schema = self.schema or ", ".join(f"{name} {kind}" for name, kind, _ in columns)
+        columns = [column for column in columns if column[0]]
+        if self.file_format == "parquet":
+            # A declared column that the files lack would silently read as nulls.
+            stored = {name.lower() for name in spark.read.parquet(self.path).columns}
+            if missing := [name for name, *_ in columns if name.lower() not in stored]:
+                raise InvalidInputError(f"{self.path} has no column {', '.join(missing)}")
+        schema = self.schema or ", ".join(f"{quoted(name)} {kind}" for name, kind, _ in columns)
         rows = read_files(spark, self.path, schema, self.file_format)
-        renamed = rows.select(*(F.col(name).alias(alias) for name, _, alias in columns))
+        renamed = rows.select(*(F.col(quoted(name)).alias(alias) for name, _, alias in columns))
         return as_points(renamed, on_invalid=on_invalid)
 
 

@@ -25,15 +25,15 @@ from arcmatch.plans.ordered import SLICE, in_slices
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the edges ``a``-``b`` with the smallest node of its ``component``.
 
-    Each task contracts the edges it holds, without a shuffle. Nodes that several tasks saw link the
-    results into a smaller graph, which is dealt out anew and contracted in turn. Nodes are BIGINT.
+    Each task collapses the edges it holds, without a shuffle. Nodes that several tasks saw link the
+    results into a smaller graph, which is dealt out anew and collapsed in turn. Nodes are BIGINT.
     """
     chunk_rows = TASK_ROWS.of(edges.sparkSession)
     roots = Window.partitionBy("node").orderBy("root")
     levels = []
     while True:
         # A retried task may form other chunks, so the result is fixed before it is shuffled.
-        seen = materialize(_contract_in_tasks(edges, chunk_rows))
+        seen = materialize(_collapse_in_tasks(edges, chunk_rows))
         seen = materialize(seen.withColumn("component", F.min("root").over(roots)).distinct())
         levels.append(seen.where("root = component").drop("root"))
         edges = seen.where("root <> component").selectExpr("root AS a", "component AS b")
@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = edges.sortWithinPartitions("end")
 
     # What is left has just been counted, and fits in one chunk.
-    labels = _contract_in_tasks(edges.repartition(1), chunk_rows)
+    labels = _collapse_in_tasks(edges.repartition(1), chunk_rows)
     for finer in reversed(levels):
         labels = Lookup(labels.toDF("component", "merged"), ["component"]).join(finer, "left")
         labels = labels.selectExpr("node", "coalesce(merged, component) AS component")
@@ -88,12 +88,12 @@ def shortest_paths(edges: DataFrame, starts: DataFrame, place: Column) -> DataFr
     return costs
 
 
-def _contract_in_tasks(edges: DataFrame, chunk_rows: int) -> DataFrame:
+def _collapse_in_tasks(edges: DataFrame, chunk_rows: int) -> DataFrame:
     """One row per chunk of edges and ``node`` in it, with the smallest it reaches: ``root``."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in in_chunks((batch.columns for batch in batches), chunk_rows):
             yield pa.record_batch(list(smallest_connected(a, b)), names=["node", "root"])
 
     ends = edges.selectExpr("bigint(a)", "bigint(b)")
-    return ends.mapInArrow(contract, "node BIGINT, root BIGINT")
+    return ends.mapInArrow(collapse, "node BIGINT, root BIGINT")

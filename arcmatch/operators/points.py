@@ -16,7 +16,7 @@ RIGHT_SOURCE = "SecondOne"
 
 
 class InvalidInputError(ValueError):
-    """The input has a row that the caller asked not to tolerate."""
+    """The input lacks a column, or has a row that the caller asked not to tolerate."""
 
 
 def as_points(

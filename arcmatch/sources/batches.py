@@ -6,6 +6,7 @@ stopped halfway writes the same number again, so nothing is lost or doubled.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
@@ -30,10 +31,13 @@ class BatchTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        pattern = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch=*/_SUCCESS")
-        file_system = pattern.getFileSystem(self._spark._jsc.hadoopConfiguration())
-        markers = file_system.globStatus(pattern) or []
-        numbers = (int(m.getPath().getParent().getName().removeprefix("batch=")) for m in markers)
+        jvm = self._spark._jvm
+        hadoop = jvm.org.apache.hadoop.fs
+        pattern = hadoop.Path(f"{self.path}/batch=*/_SUCCESS")
+        markers = pattern.getFileSystem(self._spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        # One string crosses over from the JVM, however many batches there are.
+        listing = jvm.java.util.Arrays.toString(hadoop.FileUtil.stat2Paths(markers))
+        numbers = map(int, re.findall(r"/batch=(-?\d+)/_SUCCESS", listing))
         return sorted(number for number in numbers if before is None or number < before)
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:

@@ -30,7 +30,7 @@ def components(edges):
 
 @settings(database=None)
 @given(st.lists(st.tuples(st.integers(-20, 20), st.integers(-20, 20)), min_size=1))
-def test_contraction_in_one_task(edges):
+def test_components_within_one_task(edges):
     nodes, roots = smallest_connected(*np.array(edges).T)
     assert dict(zip(nodes, roots)) == components(edges)
 

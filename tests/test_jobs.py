@@ -50,6 +50,13 @@ def test_join_command(spark, tmp_path, folders, caplog):
     assert f"{len(expected)} pairs" in caplog.text
 
 
+def test_join_command_refuses_a_misspelled_column(spark, tmp_path, folders, capsys):
+    hotels = table_path(folders["odd"], "hotels")
+    with pytest.raises(SystemExit):
+        arcmatch("join", hotels, hotels, tmp_path, "--radius-km=1", "--left-id=hotel")
+    assert "has no column hotel" in capsys.readouterr().err and not os.listdir(tmp_path)
+
+
 def test_half_the_circumference_matches_every_possible_pair(spark, folders, caplog):
     caplog.set_level("INFO", "arcmatch")
     matches = distance_join_all_pairs(spark, folders["odd"], radius_km=20_016).count()
