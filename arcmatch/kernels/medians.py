@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
+# Far more than is needed. The bounds hold after any step, so stopping early only loosens them.
+_MAX_STEPS = 10_000
+
 
 def spherical_medians(
     points: np.ndarray, weights: np.ndarray, sizes: np.ndarray, tolerance: float, blur: float
@@ -34,7 +37,7 @@ def spherical_medians(
         return per_group(weights * blurred), per_group(pull[:, None] * toward), 1 / per_group(pull)
 
     centres = unit(per_group(weights[:, None] * points))
-    while len(groups):
+    for _ in range(_MAX_STEPS):
         cost, descent, step = assess(centres)
         # The median is at most 2 * cost / weight away, which limits what the slope can still gain.
         weight = per_group(weights)
@@ -50,4 +53,6 @@ def spherical_medians(
         members = np.repeat(going, sizes)
         points, weights = points[members], weights[members]
         groups, sizes, centres, strides = (a[going] for a in (groups, sizes, centres, strides))
+        if not len(groups):
+            break
     return medians, bounds

@@ -82,7 +82,7 @@ def geometric_medians(
     proven = F.col("total_km") <= F.col("least_km") * (1 + tolerance) + F.col("points") * slack_km
     finished = []
     for _ in range(_MAX_MEDIAN_PASSES):
-        summaries = _summarise_around_guess(Lookup(guesses, [key]).join(points), key)
+        summaries = _summarise_around_guess(Lookup(guesses, [key]).join(points), key, slack_km / 4)
         medians = _solve_medians(summaries, key, tolerance / 4, slack_km / 4)
         distance = haversine_km("guess_lat", "guess_lon", "lat", "lon")
         totals = materialize(
@@ -99,12 +99,13 @@ def geometric_medians(
     raise RuntimeError(f"no median within the tolerance for {guesses.first()}")
 
 
-def _summarise_around_guess(points: DataFrame, key: str) -> DataFrame:
+def _summarise_around_guess(points: DataFrame, key: str, finest_km: float) -> DataFrame:
     """One row per group with ``bins``: the summed unit vectors and the number of points in each.
 
-    There are at most 17 grid widths of 50,000 bins, however many points a group has.
+    Each doubling of the distance from the guess adds at most 70,000 bins, whatever their points.
     """
-    km = F.greatest(haversine_km("guess_lat", "guess_lon", "lat", "lon"), F.lit(0.125))
+    km = haversine_km("guess_lat", "guess_lon", "lat", "lon")
+    km = F.greatest(km, F.lit(finest_km / _SUMMARY_GRAIN))
     width = F.pow(2.0, F.floor(F.log2(km))) * (_SUMMARY_GRAIN / EARTH_RADIUS_KM)
     located = points.withColumns({"width": width, **dict(zip(_AXES, unit_vector(), strict=True))})
     return (

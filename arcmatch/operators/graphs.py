@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from arcmatch.kernels.chunks import in_chunks
 from arcmatch.kernels.graphs import relax_edges, smallest_connected
-from arcmatch.plans.balance import Lookup, balanced_join
+from arcmatch.plans.balance import Lookup
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.limits import TASK_ROWS, task_count
+from arcmatch.plans.limits import TASK_ROWS
 from arcmatch.plans.ordered import SLICE, in_slices
 
+_MIN_SLICES = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the edges ``a``-``b`` with the smallest node of its ``component``.
@@ -60,10 +62,11 @@ def shortest_paths(edges: DataFrame, starts: DataFrame, place: Column) -> DataFr
         starts: Rows of ``node`` and the ``cost`` of starting there.
         place: An ordering of the edges that keeps nearby ones together.
     """
-    spark = edges.sparkSession
-    chunk_rows = TASK_ROWS.of(spark)
-    edges = in_slices(edges, [place, "target"]).select(SLICE, "source", "target", "length")
-    edges = materialize(edges)
+    chunk_rows = TASK_ROWS.of(edges.sparkSession)
+    edges = materialize(edges.select("source", "target", "length", place.alias("place")))
+    # Every border between slices can cost a pass, so there are no more than the size asks for.
+    slices = max(_MIN_SLICES, math.ceil(edges.count() / chunk_rows))
+    edges = materialize(in_slices(edges, ["place", "target"], slices).drop("place"))
 
     def relax(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks((batch.columns for batch in batches), chunk_rows):
@@ -71,10 +74,15 @@ def shortest_paths(edges: DataFrame, starts: DataFrame, place: Column) -> DataFr
 
     costs = materialize(starts.groupBy("node").agg(F.min("cost").alias("cost")))
     improved = costs
-    while not improved.isEmpty():
+    while True:
+        news = Lookup(improved.toDF("source", "cost"), ["source"])
+        affected = news.join(edges, "left_semi").agg(F.collect_set(SLICE)).first()[0]
+        if not affected:
+            return costs
         offers = (
-            balanced_join(edges, improved.toDF("source", "cost"), ["source"], "left")
-            .repartition(task_count(spark), SLICE)
+            news.join(edges.where(F.col(SLICE).isin(affected)), "left")
+            .repartition(2 * len(affected), SLICE)
+            .sortWithinPartitions(SLICE)
             .select("source", "target", "length", F.coalesce("cost", F.lit(math.inf)).alias("cost"))
             .mapInArrow(relax, "node BIGINT, cost DOUBLE")
         )
@@ -85,7 +93,6 @@ def shortest_paths(edges: DataFrame, starts: DataFrame, place: Column) -> DataFr
         )
         costs = merged.drop("before")
         improved = merged.where(~F.col("cost").eqNullSafe(F.col("before"))).drop("before")
-    return costs
 
 
 def _collapse_in_tasks(edges: DataFrame, chunk_rows: int) -> DataFrame:

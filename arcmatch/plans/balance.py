@@ -15,7 +15,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -194,16 +194,12 @@ def balanced_join(
 
 
 class Lookup:
-    """A derived table that is computed once and then joined to others, such as totals per group.
-
-    It is measured while it is stored, so telling whether it may be broadcast costs nothing.
-    """
+    """A derived table that is computed once and then joined to others, such as totals per group."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        size = Observation()
-        self.table = materialize(table.observe(size, F.expr(f"sum({_row_bytes(table)}) AS bytes")))
-        self._is_small = (size.get["bytes"] or 0) <= broadcast_bytes(table.sparkSession)
-        self._keys = list(keys)
+        self.table, self._keys = materialize(table), list(keys)
+        size = self.table.selectExpr(f"coalesce(sum({_row_bytes(table)}), 0)").first()[0]
+        self._is_small = size <= broadcast_bytes(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`balanced_join` of ``rows`` with the table."""

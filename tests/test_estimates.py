@@ -128,6 +128,7 @@ def test_medians_of_hard_groups(spark):
     rng = random.Random(4)
     shapes = [
         [(10.0, 10.0)],
+        *([(20.0 + n, 10.0), (20.000011 + n, 10.0)] for n in range(12)),
         [(0.0, 179.9), (0.0, -179.9)],
         [(0.0, 0.0)] * 101 + [(0.0, 0.4)] * 100,
         [(0.0, step / 50) for step in range(7)],
