@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 
@@ -12,3 +14,10 @@ def quoted(name: str) -> str:
 def columns_of(df: DataFrame) -> list[str]:
     """All column names, quoted so that a dot is not read as a field of a struct."""
     return [quoted(name) for name in df.columns]
+
+
+def check_names_are_free(df: DataFrame, added: Iterable[str]) -> None:
+    """Raise ``ValueError`` if adding the named columns would give ``df`` two of one name."""
+    taken = {name.lower() for name in df.columns}
+    if clashes := [name for name in added if name.lower() in taken]:
+        raise ValueError(f"the points already have the columns {clashes}; rename or drop them")

@@ -9,7 +9,7 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arcmatch.functions.names import columns_of, quoted
+from arcmatch.functions.names import check_names_are_free, columns_of, quoted
 from arcmatch.functions.sphere import chord_of, double_sql, km_of_chord_sql
 from arcmatch.kernels.tables import Recipe, aggregate_tile
 from arcmatch.operators.points import union_points
@@ -101,6 +101,7 @@ class Aggregation:
         cell_radii: float = zones.CELL_RADII,
     ) -> BalancedJoin:
         """The cell join of the points with targets that hold a column per measure."""
+        check_names_are_free(points, [*self.by, *self.measures])
         values = [measure.value for measure in self.measures.values()]
         targets = zones.locate(targets, TARGET).select(*TARGET, *on, *self.by, *values)
         targets = targets.toDF(*TARGET, *on, *self.by, *self.measures)

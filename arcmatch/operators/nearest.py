@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arcmatch.functions.names import columns_of
+from arcmatch.functions.names import check_names_are_free, columns_of
 from arcmatch.functions.sphere import HALF_CIRCUMFERENCE_KM, check_radius, km_of_chord_sql
 from arcmatch.plans import zones
 from arcmatch.plans.balance import BalancedJoin, Lookup
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.crowds import SITE, Crowd, answer_probes, group_by_probe
-from arcmatch.plans.ranking import NearestSearch
+from arcmatch.plans.ranking import RANK, NearestSearch
 from arcmatch.plans.zones import PAIR_CHORD, PROBE, TARGET
 
 
@@ -55,6 +55,7 @@ def nearest(
         raise ValueError(f"how must be 'left' or 'inner', got {how!r}")
     limit_km = HALF_CIRCUMFERENCE_KM if max_km is None else check_radius(max_km)
     payload = [name for name in targets.columns if name not in ("lat", "lon", *on)]
+    check_names_are_free(points, [*payload, "distance_km", RANK])
     search = NearestSearch(k, target_id, payload, limit_km, penalty_km)
     probes = zones.locate(points, PROBE)
     targets = zones.locate(targets, TARGET).drop("lat", "lon")

@@ -17,6 +17,8 @@ from arcmatch.operators.measures import RING, Aggregation, Measure, count
 from arcmatch.plans import zones
 from arcmatch.plans.balance import BalancedJoin
 from arcmatch.plans.crowds import SITE, Crowd, answer_probes, group_by_probe
+from arcmatch.plans.ranking import NearestSearch
+from arcmatch.plans.zones import PROBE, TARGET
 
 
 def aggregate_within(
@@ -145,13 +147,14 @@ def count_pairs_by_ring(
 def _filter_by_neighbor(
     points: DataFrame, targets: DataFrame, radius_km: float | str, how: str
 ) -> DataFrame:
-    aggregation = Aggregation({"_neighbors": count()})
-
     def ordinary(join: BalancedJoin) -> DataFrame:
         return join.arrange().join(how, zones.in_reach()).select(columns_of(points))
 
     def crowded(crowd: Crowd) -> DataFrame:
-        reached = aggregation.in_crowd(crowd).hint("merge")
+        """Finding the nearest target of a crowd is much quicker than counting all in reach."""
+        reached = NearestSearch(1, TARGET.lat, []).in_crowd(crowd).hint("merge")
         return crowd.sites.select(SITE).join(reached, SITE, how)
 
-    return answer_probes(aggregation.join(points, targets, radius_km), ordinary, crowded, "inner")
+    targets = zones.locate(targets, TARGET).select(*TARGET)
+    join = zones.cell_join(zones.locate(points, PROBE), targets, radius_km)
+    return answer_probes(join, ordinary, crowded, "inner")

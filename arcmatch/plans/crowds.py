@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcmatch.functions.names import columns_of, quoted
-from arcmatch.plans.balance import Arranged, BalancedJoin, Lookup, is_fixed_width
+from arcmatch.plans.balance import Arranged, BalancedJoin, Lookup, is_fixed_width, spread
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.limits import CROWDED_ROWS, TASK_PAIRS, TASK_ROWS
 from arcmatch.plans.zones import PROBE, REACH_CHORD, REACH_KM
@@ -73,7 +73,7 @@ def answer_probes(
     sites = materialize(sites.withColumn(SITE, F.monotonically_increasing_id()))
     answers = crowded(Crowd(sites, targets, keys))
     answers = Lookup(sites.select(SITE, *question).join(answers.hint("merge"), SITE), question)
-    return answered.union(answers.join(visitors, how).select(columns_of(answered)))
+    return answered.union(answers.join(spread(visitors), how).select(columns_of(answered)))
 
 
 def group_by_probe(

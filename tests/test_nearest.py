@@ -56,6 +56,11 @@ def test_fewer_targets_than_asked_for_even_at_the_antipode(spark):
     assert_same_rows(found.select(ANSWER), [(1, 1, 2, math.pi * 6371)])
 
 
+def test_a_column_on_both_sides_is_refused(spark):
+    with pytest.raises(ValueError, match="already have the columns"):
+        nearest(frame(spark, POINTS), frame(spark, TARGETS), key=["id"], target_id="id")
+
+
 def test_candidates_are_ranked_without_being_shuffled(spark):
     spark.conf.set(BROADCAST_LIMIT, "-1")
     sides = frame(spark, POINTS), frame(spark, TARGETS, TARGET_SCHEMA)
