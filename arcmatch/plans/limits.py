@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import re
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PARTITION_SETTINGS = (
     "spark.sql.shuffle.partitions",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
 )
 
+# The size that Spark reports for a source without statistics.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 class Limit(NamedTuple):
     """A session setting with a default."""
@@ -33,15 +37,48 @@ TASK_PAIRS = Limit("spark.arcmatch.taskPairs", 10_000_000)
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """Spark's own limit for broadcasts, which is applied here to measured sizes, not estimates."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return _bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many partitions to ask for where adaptive execution must not merge them.
+    """The fewest partitions to ask for where adaptive execution must not merge them.
 
     That is the session's number of shuffle partitions if it was set, and at least one per core.
+    `tasks_for` and `tasks_for_rows` raise it to suit the data.
     """
     configured = (int(spark.conf.get(key, None) or 0) for key in _PARTITION_SETTINGS)
     return max(*configured, spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(*frames: DataFrame) -> int:
+    """Partitions for a shuffle of ``frames``: no fewer than their sources are read in."""
+    return max(task_count(frames[0].sparkSession), *map(source_splits, frames))
+
+
+def tasks_for_rows(spark: SparkSession, rows: float) -> int:
+    """Partitions for a known number of rows, in whole waves of `task_count`."""
+    wave = task_count(spark)
+    return wave * max(1, math.ceil(rows / (wave * TASK_ROWS.of(spark))))
+
+
+def source_splits(df: DataFrame) -> int:
+    """About how many partitions the largest source of ``df`` is read in. This runs no job."""
+    split_bytes = _bytes_setting(df.sparkSession, "spark.sql.files.maxPartitionBytes")
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+
+    def splits(source) -> int:
+        kind = source.nodeName()
+        if kind == "LogicalRDD":
+            return source.rdd().getNumPartitions()
+        if kind == "Range" and source.numSlices().isDefined():
+            return source.numSlices().get()
+        size = int(source.computeStats().sizeInBytes())
+        return math.ceil(size / split_bytes) if size < _UNKNOWN_BYTES else 1
+
+    return max(splits(sources.apply(index)) for index in range(sources.size()))
+
+
+def _bytes_setting(spark: SparkSession, key: str) -> int:
+    setting = spark.conf.get(key).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

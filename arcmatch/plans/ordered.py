@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from arcmatch.functions.names import columns_of
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.limits import task_count
+from arcmatch.plans.limits import tasks_for
 
 SLICE = "_slice"
 
@@ -42,10 +42,37 @@ def in_slices(df: DataFrame, order: Sequence[Column | str], slices: int | None =
 
     The cuts come from a sample, so materialize the result before using it more than once.
     """
-    slices = slices or task_count(df.sparkSession)
+    slices = slices or tasks_for(df)
     return df.repartitionByRange(slices, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def with_preceding_sum(
+    df: DataFrame, order: Sequence[Column | str], value: Column, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` over all earlier rows of the table; 0 for the first.
+
+    ``df`` is read twice, once to sample the slices. Only one total per slice meets in one task.
+    """
+    slices = tasks_for(df)
+    sliced = materialize(in_slices(df, order, slices))
+
+    def before(summand: Column, ordered: WindowSpec) -> Column:
+        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(summand).over(earlier), F.lit(0))
+
+    carried = (
+        sliced.groupBy(SLICE)
+        .agg(F.sum(value).alias("_carried"))
+        .withColumn("_carried", before(F.col("_carried"), Window.orderBy(SLICE)))
+    )
+    return (
+        sliced.repartitionById(slices, SLICE)
+        .withColumn(name, before(value, Window.partitionBy(SLICE).orderBy(*order)))
+        .join(F.broadcast(carried), SLICE)
+        .select(*columns_of(df), (F.col(name) + F.col("_carried")).alias(name))
+    )
+
+
 def with_preceding_max(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
