@@ -20,7 +20,7 @@ from arcmatch.kernels.medians import spherical_medians
 from arcmatch.operators.points import merge_positions, union_points
 from arcmatch.plans.balance import Lookup
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.limits import task_count
+from arcmatch.plans.limits import tasks_for
 from arcmatch.plans.ordered import with_preceding_max
 
 _AXES = ("x", "y", "z")
@@ -111,7 +111,7 @@ def _summarise_around_guess(points: DataFrame, key: str, finest_km: float) -> Da
     return (
         located.groupBy(key, "width", *(F.floor(F.col(axis) / F.col("width")) for axis in _AXES))
         .agg(F.array(*map(F.sum, _AXES), F.count("*").cast("double")).alias("bin"))
-        .repartition(task_count(points.sparkSession), key)
+        .repartition(tasks_for(points), key)
         .groupBy(key)
         .agg(F.flatten(F.sort_array(F.collect_list("bin"))).alias("bins"))
     )

@@ -9,7 +9,6 @@ side, which runs when the join is built; the left side is only looked at when it
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import cached_property
 from typing import NamedTuple
@@ -21,15 +20,26 @@ from pyspark.sql import types as T
 
 from arcmatch.functions.names import quoted
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.limits import CROWDED_ROWS, TASK_PAIRS, TASK_ROWS, broadcast_bytes, task_count
+from arcmatch.plans.limits import (
+    CROWDED_ROWS,
+    TASK_PAIRS,
+    TASK_ROWS,
+    broadcast_bytes,
+    source_splits,
+    task_count,
+    tasks_for,
+    tasks_for_rows,
+)
 
 PIECE = "_piece"
 
 # Keys are sized from a sample in which a barely crowded key shows about this many rows.
 _SAMPLED_ROWS_PER_CROWD = 12
 
-# Pieces land in partitions by hash, so it takes several per partition to load them evenly.
-_PIECES_PER_TASK = 16
+# A profile lists this many keys. If more are heavy, they are kept as a table instead.
+_LISTED_KEYS = 64
+
+_BYTES_PER_CUT = 32
 
 _FIXED_WIDTH_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -37,8 +47,7 @@ _FIXED_WIDTH_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType,
 class KeyProfile(NamedTuple):
     """The exact size of a join side, and the estimated rows of its commonest keys, by key hash.
 
-    The list is a fixed multiple of the number of tasks long, so a key that misses it has only a
-    fraction of one task's share of the rows.
+    No key that misses the list has more than ``unlisted_rows``.
     """
 
     bytes: float
@@ -73,7 +82,7 @@ class BalancedJoin:
     def __init__(self, left: DataFrame, right: DataFrame, keys: Sequence[str]):
         self.left, self.right, self.keys = left, right, list(keys)
         self._spark = left.sparkSession
-        self._max_pieces = _PIECES_PER_TASK * task_count(self._spark)
+        self._rate = min(1.0, _SAMPLED_ROWS_PER_CROWD / CROWDED_ROWS.of(self._spark))
 
     @cached_property
     def left_profile(self) -> KeyProfile:
@@ -83,6 +92,10 @@ class BalancedJoin:
     def right_profile(self) -> KeyProfile:
         return self._profile(self.right)
 
+    @property
+    def total_rows(self) -> float:
+        return self.left_profile.total_rows + self.right_profile.total_rows
+
     @property
     def broadcasts(self) -> bool:
         return self.right_profile.bytes <= broadcast_bytes(self._spark)
@@ -99,13 +112,9 @@ class BalancedJoin:
 
     def shuffled(self, cut_right: bool, task_pairs: int) -> Arranged:
         """Both sides for a shuffle, with every key cut until its pieces fit a task."""
-        task_size = task_pairs, TASK_ROWS.of(self._spark)
-        listed = self.left_profile.commonest.keys() | self.right_profile.commonest.keys()
-        cuts = [self._cut(key_hash, cut_right, *task_size) for key_hash in listed]
-        cuts = [cut for cut in cuts if cut["_left_cuts"] * cut["_right_cuts"] > 1]
-        if not cuts:
+        cuts = self._cuts(cut_right, task_pairs)
+        if cuts is None:
             return Arranged(self.left, self.right, self.keys, "merge")
-        cuts = F.broadcast(self._spark.createDataFrame(pa.Table.from_pylist(cuts)))
         is_heavy = F.expr(f"{self._key_hash} = _key_hash")
         left, right = (
             into_pieces(rows.join(cuts, is_heavy, "left").drop("_key_hash"), side)
@@ -118,12 +127,12 @@ class BalancedJoin:
 
         The joined rows can be grouped by the join keys and ``left_key`` without a shuffle.
         """
-        sides, tasks = self.arrange(cut_right), task_count(self._spark)
+        sides = self.arrange(cut_right)
+        if self.broadcasts and left_key:
+            return sides._replace(left=sides.left.repartition(tasks_for(sides.left), *left_key))
         if self.broadcasts:
-            left = sides.left.repartition(tasks, *left_key) if left_key else spread(sides.left)
-            return sides._replace(left=left)
-        rows = self.left_profile.total_rows + self.right_profile.total_rows
-        tasks *= 1 + int(rows / (tasks * TASK_ROWS.of(self._spark)))
+            return sides._replace(left=spread(sides.left))
+        tasks = tasks_for_rows(self._spark, self.total_rows)
         left, right = (side.repartition(tasks, *sides.keys) for side in (sides.left, sides.right))
         return sides._replace(left=left, right=right)
 
@@ -137,32 +146,63 @@ class BalancedJoin:
         return f"xxhash64({', '.join(f'CAST({quoted(name)} AS {kind})' for name, kind in common)})"
 
     def _profile(self, side: DataFrame) -> KeyProfile:
-        rate = min(1.0, _SAMPLED_ROWS_PER_CROWD / CROWDED_ROWS.of(self._spark))
         # All rows count under the null key, and the sampled ones under their own as well.
-        keys = f"if(rand(0) < {rate}D, array(NULL, {self._key_hash}), array(bigint(NULL)))"
+        keys = f"if(rand(0) < {self._rate}D, array(NULL, {self._key_hash}), array(bigint(NULL)))"
         found = (
             side.selectExpr(f"{keys} AS keys", f"{_row_bytes(side)} AS bytes")
             .selectExpr("explode(keys) AS key", "bytes")
             .groupBy("key")
-            .agg(F.expr(f"count(*) / {rate}D AS rows"), F.expr("sum(bytes) AS bytes"))
+            .agg(F.expr(f"count(*) / {self._rate}D AS rows"), F.expr("sum(bytes) AS bytes"))
             .orderBy(F.desc("rows"), "key")
-            .take(1 + self._max_pieces)
+            .take(1 + _LISTED_KEYS)
         )
         commonest = {row.key: row.rows for row in found[1:]}
-        unlisted_rows = found[-1].rows if len(commonest) == self._max_pieces else 1 / rate
-        size = (found[0].bytes, found[0].rows * rate) if found else (0, 0)
+        unlisted_rows = found[-1].rows if len(commonest) == _LISTED_KEYS else 1 / self._rate
+        size = (found[0].bytes, found[0].rows * self._rate) if found else (0, 0)
         return KeyProfile(*size, commonest, unlisted_rows)
 
-    def _cut(self, key_hash: int, cut_right: bool, task_pairs: int, task_rows: int) -> dict:
-        """Cuts per side for one key, in the proportion that copies the fewest rows."""
-        left_rows, right_rows = self.left_profile.rows(key_hash), self.right_profile.rows(key_hash)
-        cuttable_rows = left_rows + right_rows if cut_right else left_rows
-        tasks = max(left_rows * right_rows / task_pairs, cuttable_rows / task_rows)
-        pieces = min(math.ceil(tasks), self._max_pieces)
-        even = round(math.sqrt(pieces * right_rows / left_rows))
-        right = min(max(even, 1), pieces) if cut_right else 1
-        left = math.ceil(pieces / right)
-        return {"_key_hash": key_hash, "_left_cuts": left, "_right_cuts": right}
+    def _cuts(self, cut_right: bool, task_pairs: int) -> DataFrame | None:
+        """The cuts per side of every heavy key, in the proportion that copies the fewest rows."""
+        task_rows, left, right = TASK_ROWS.of(self._spark), F.col("left"), F.col("right")
+
+        def is_heavy(left_rows, right_rows):
+            is_long = (left_rows > task_rows) | (right_rows > task_rows) & cut_right
+            return is_long | (left_rows * right_rows > task_pairs)
+
+        pieces = F.ceil(left * right / task_pairs)
+        even = F.least(F.round(F.sqrt(pieces * right / left)).cast("long"), pieces)
+        right_cuts = F.greatest(even, F.ceil(right / task_rows)) if cut_right else F.lit(1)
+        left_cuts = F.ceil(F.greatest(pieces / right_cuts, left / task_rows))
+        columns = "_key_hash", left_cuts.alias("_left_cuts"), right_cuts.alias("_right_cuts")
+
+        mine, theirs = self.left_profile, self.right_profile
+        if is_heavy(mine.unlisted_rows, theirs.unlisted_rows):
+            cuts = materialize(self._key_sizes().where(is_heavy(left, right)).select(*columns))
+            is_small = cuts.count() * _BYTES_PER_CUT <= broadcast_bytes(self._spark)
+            return cuts.hint("broadcast" if is_small else "merge")
+        listed = [
+            {"_key_hash": key, "left": mine.rows(key), "right": theirs.rows(key)}
+            for key in mine.commonest.keys() | theirs.commonest.keys()
+            if is_heavy(mine.rows(key), theirs.rows(key))
+        ]
+        if not listed:
+            return None
+        sizes = self._spark.createDataFrame(pa.Table.from_pylist(listed))
+        return F.broadcast(sizes.select(*columns))
+
+    def _key_sizes(self) -> DataFrame:
+        """The estimated ``left`` and ``right`` rows of every key in the profiles' samples."""
+        left, right = (
+            side.select(self.keys)
+            .where(f"rand(0) < {self._rate}D")
+            .selectExpr(f"{self._key_hash} AS _key_hash", f"'{name}' AS side")
+            for name, side in (("left", self.left), ("right", self.right))
+        )
+        rows = (
+            F.expr(f"greatest(count_if(side = '{name}'), 1) / {self._rate}D").alias(name)
+            for name in ("left", "right")
+        )
+        return left.union(right).groupBy("_key_hash").agg(*rows)
 
 
 def into_pieces(rows: DataFrame, side: str) -> DataFrame:
@@ -209,11 +249,14 @@ class Lookup:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal rows that come from only a few files out to all cores, ahead of costly work per row."""
-    spark = df.sparkSession
-    if len(df.inputFiles()) >= spark.sparkContext.defaultParallelism:
+    """Deal rows that come in only a few partitions out to all cores, ahead of costly work per row.
+
+    Rows that are in enough partitions already stay where they are.
+    """
+    tasks = task_count(df.sparkSession)
+    if len(df.inputFiles()) >= tasks or source_splits(df, row_bytes=None) >= tasks:
         return df
-    return df.repartition(task_count(spark))
+    return df.repartition(tasks_for(df))
 
 
 def row_hash(df: DataFrame) -> Column:

@@ -8,11 +8,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arcmatch.plans.checkpoints import is_local
+
 _PARTITION_SETTINGS = (
     "spark.sql.shuffle.partitions",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
 )
 
+# About what a point with an id takes in a Parquet file.
+_POINT_BYTES = 32
+
 # The size that Spark reports for a source without statistics.
 _UNKNOWN_BYTES = 2**63 - 1
 
@@ -43,16 +48,18 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def task_count(spark: SparkSession) -> int:
     """The fewest partitions to ask for where adaptive execution must not merge them.
 
-    That is the session's number of shuffle partitions if it was set, and at least one per core.
+    That is the session's number of shuffle partitions, and at least one per core. Only a local
+    session, whose cores cannot grow, goes below Spark's default if that number is unset.
     `tasks_for` and `tasks_for_rows` raise it to suit the data.
     """
-    configured = (int(spark.conf.get(key, None) or 0) for key in _PARTITION_SETTINGS)
-    return max(*configured, spark.sparkContext.defaultParallelism)
+    configured = [int(spark.conf.get(key, None) or 0) for key in _PARTITION_SETTINGS]
+    default = 0 if is_local(spark) else int(spark.conf.get(_PARTITION_SETTINGS[0]))
+    return max(*configured, default, spark.sparkContext.defaultParallelism)
 
 
-def tasks_for(*frames: DataFrame) -> int:
-    """Partitions for a shuffle of ``frames``: no fewer than their sources are read in."""
-    return max(task_count(frames[0].sparkSession), *map(source_splits, frames))
+def tasks_for(df: DataFrame, row_bytes: int = _POINT_BYTES) -> int:
+    """Partitions for a shuffle of rows that have not been counted; see `source_splits`."""
+    return max(task_count(df.sparkSession), source_splits(df, row_bytes))
 
 
 def tasks_for_rows(spark: SparkSession, rows: float) -> int:
@@ -61,21 +68,36 @@ def tasks_for_rows(spark: SparkSession, rows: float) -> int:
     return wave * max(1, math.ceil(rows / (wave * TASK_ROWS.of(spark))))
 
 
-def source_splits(df: DataFrame) -> int:
-    """About how many partitions the largest source of ``df`` is read in. This runs no job."""
-    split_bytes = _bytes_setting(df.sparkSession, "spark.sql.files.maxPartitionBytes")
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+def source_splits(df: DataFrame, row_bytes: int | None = _POINT_BYTES) -> int:
+    """How many partitions suit ``df``, judged by its sources and without running a job.
 
-    def splits(source) -> int:
-        kind = source.nodeName()
+    That is as many as it is read in or was last dealt to, or more if they would each hold over
+    `TASK_ROWS` rows of ``row_bytes`` stored bytes. With None, rows are not considered.
+    """
+    split_bytes = _bytes_setting(df.sparkSession, "spark.sql.files.maxPartitionBytes")
+    task_rows = TASK_ROWS.of(df.sparkSession)
+
+    def of_source(source) -> int:
+        statistics = source.computeStats()
+        size, counted = int(statistics.sizeInBytes()), statistics.rowCount()
+        if size >= _UNKNOWN_BYTES:
+            return 1
+        rows = row_bytes and (int(counted.get()) if counted.isDefined() else size / row_bytes)
+        return math.ceil(max(1, size / split_bytes, (rows or 0) / task_rows))
+
+    def of_plan(plan) -> int:
+        kind, children = plan.nodeName(), plan.children()
         if kind == "LogicalRDD":
-            return source.rdd().getNumPartitions()
-        if kind == "Range" and source.numSlices().isDefined():
-            return source.numSlices().get()
-        size = int(source.computeStats().sizeInBytes())
-        return math.ceil(size / split_bytes) if size < _UNKNOWN_BYTES else 1
-
-    return max(splits(sources.apply(index)) for index in range(sources.size()))
+            return max(1, plan.rdd().getNumPartitions())
+        below = [of_plan(children.apply(index)) for index in range(children.size())]
+        below = below or [of_source(plan)]
+        if kind in ("Repartition", "RepartitionByExpression"):
+            below.append(plan.numPartitions())
+        elif kind == "Range" and plan.numSlices().isDefined():
+            below.append(plan.numSlices().get())
+        return sum(below) if kind == "Union" else max(below)
+
+    return of_plan(df._jdf.queryExecution().analyzed())
 
 
 def _bytes_setting(spark: SparkSession, key: str) -> int:

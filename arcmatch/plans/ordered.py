@@ -47,13 +47,17 @@ def in_slices(df: DataFrame, order: Sequence[Column | str], slices: int | None =
 
 
 def with_preceding_sum(
-    df: DataFrame, order: Sequence[Column | str], value: Column, name: str
+    df: DataFrame,
+    order: Sequence[Column | str],
+    value: Column,
+    name: str,
+    slices: int | None = None,
 ) -> DataFrame:
     """Add the sum of ``value`` over all earlier rows of the table; 0 for the first.
 
     ``df`` is read twice, once to sample the slices. Only one total per slice meets in one task.
     """
-    slices = tasks_for(df)
+    slices = slices or tasks_for(df)
     sliced = materialize(in_slices(df, order, slices))
 
     def before(summand: Column, ordered: WindowSpec) -> Column:

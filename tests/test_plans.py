@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 
 from arcmatch import distance_join
 from arcmatch.plans import limits, zones
-from arcmatch.plans.balance import BalancedJoin, balanced_join
+from arcmatch.plans.balance import BalancedJoin, balanced_join, spread
 from arcmatch.plans.blocks import Level, descend
 from arcmatch.plans.checkpoints import fresh_folder, materialize, shared_folder
 from arcmatch.plans.crowds import is_crowded
-from arcmatch.plans.ordered import in_slices, top_per_group, with_previous, with_sort_key
+from arcmatch.plans.ordered import (
+    in_slices,
+    top_per_group,
+    with_preceding_sum,
+    with_previous,
+    with_sort_key,
+)
 from tests.support import BROADCAST_LIMIT, assert_same_rows, awkward_points, frame, physical_plan
 
 pytestmark = pytest.mark.concurrent
@@ -39,6 +45,39 @@ def test_a_hot_key_is_shared_among_tasks(spark, how):
     assert sum(loads) > 2_000_000 and max(loads) < 0.45 * sum(loads)
 
 
+@pytest.mark.parametrize(("keys", "cut_right"), [(100, False), (1, False), (1, True)])
+def test_every_hot_key_ends_in_pieces_that_fit_a_task(spark, keys, cut_right):
+    spark.conf.set(BROADCAST_LIMIT, "-1")
+    spark.conf.set(limits.TASK_ROWS.key, "1000")
+    left = spark.range(1_000_000 if keys > 1 else 300_000).selectExpr(f"id % {keys} AS key", "id")
+    right = spark.range(3000 if cut_right else keys).selectExpr(f"id % {keys} AS key", "id AS b")
+    sides = BalancedJoin(left, right, ["key"]).arrange(cut_right)
+    for side in (sides.left, sides.right):
+        assert side.groupBy(sides.keys).count().agg(F.max("count")).first()[0] < 1500
+    assert cut_right or sides.join().count() == left.count()
+
+
+def test_spreading_never_lowers_the_number_of_partitions(spark):
+    many = spark.range(6400, numPartitions=64)
+    for rows in (many, materialize(many), spark.range(9).repartition(64)):
+        assert spread(rows).rdd.getNumPartitions() == 64
+    assert spread(spark.range(9, numPartitions=1)).rdd.getNumPartitions() == 4
+
+
+@pytest.mark.parametrize("left_key", [[], ["a"]])
+def test_a_broadcast_join_gets_more_tasks_for_more_rows(spark, left_key):
+    spark.conf.set(limits.TASK_ROWS.key, "1000")
+    for rows, tasks in ((100, 4), (20_000, 20)):
+        left = spark.range(rows, numPartitions=1).selectExpr("id AS key", "id AS a")
+        join = BalancedJoin(left, skewed(spark, 9, "b"), ["key"])
+        assert join.arrange_for_many(left_key=left_key).left.rdd.getNumPartitions() == tasks
+
+
+def test_running_totals_carry_across_slices(spark):
+    summed = with_preceding_sum(spark.range(1000), [F.desc("id")], F.col("id"), "before")
+    assert_same_rows(summed, [(n, sum(range(n + 1, 1000))) for n in range(1000)])
+
+
 def test_broadcasting_depends_on_the_measured_bytes(spark):
     left = skewed(spark, 10, "a")
     few_rows = skewed(spark, 20, "b")
