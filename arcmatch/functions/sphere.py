@@ -16,6 +16,9 @@ EARTH_RADIUS_KM = 6371.0
 HALF_CIRCUMFERENCE_KM = math.pi * EARTH_RADIUS_KM
 KM_PER_DEGREE = HALF_CIRCUMFERENCE_KM / 180
 
+# Far above the rounding error of a chord, and 6 micrometres on the ground.
+CHORD_SLACK = 1e-12
+
 # The radii that reports and profiles use unless told otherwise.
 STANDARD_RADII_KM = (0.01, 0.1, 1.0, 5.0, 10.0, 50.0)
 

@@ -11,7 +11,14 @@ import pyarrow.compute as pc
 
 from arcmatch.functions.sphere import EARTH_RADIUS_KM
 from arcmatch.kernels.chunks import in_chunks
-from arcmatch.kernels.tiles import Reduction, Tile, angles_of, cheapest_within, reduce_within
+from arcmatch.kernels.tiles import (
+    NO_TARGET,
+    Reduction,
+    Tile,
+    angles_of,
+    cheapest_within,
+    reduce_within,
+)
 
 
 class Recipe(NamedTuple):
@@ -24,17 +31,26 @@ class Recipe(NamedTuple):
 
 
 def aggregate_tile(
-    tile: Tile, table: pa.RecordBatch, recipes: Sequence[Recipe], by: list[str], edges: list[float]
+    tile: Tile,
+    table: pa.RecordBatch,
+    recipes: Sequence[Recipe],
+    position: list[str],
+    by: list[str],
+    edges: list[float],
 ) -> Iterator[list]:
-    """Columns of the probe's index, ``by``, the ring, and each recipe's result."""
+    """Columns of the probe's index, ``position``, ``by``, the ring, and each recipe's result.
+
+    The position is null, except for a single target on a rim, whose ring is still in question.
+    """
     reductions, readers = zip(*(_reduction(table, recipe) for recipe in recipes), strict=True)
     codes = [table[name].dictionary_encode(null_encoding="encode").indices for name in by]
     codes = np.array([np.zeros(len(table), dtype=np.int32), *codes])
     _, examples, kinds = np.unique(codes, axis=1, return_index=True, return_inverse=True)
     found = reduce_within(tile, kinds.ravel(), np.array(edges), reductions)
-    for probe, kind, ring, *results in in_chunks(found):
+    for probe, target, kind, ring, *results in in_chunks(found):
+        on_rim = table.select(position).take(pa.array(target, mask=target == NO_TARGET)).columns
         values = (read(result) for read, result in zip(readers, results, strict=True))
-        yield [probe, *(table[name].take(examples[kind]) for name in by), ring, *values]
+        yield [probe, *on_rim, *(table[name].take(examples[kind]) for name in by), ring, *values]
 
 
 def nearest_in_tile(

@@ -1,7 +1,8 @@
 """Proximity questions within one tile of a crowd.
 
 Probes are halved until they are few, and each half keeps only the targets that are still in
-question for it.
+question for it. A pair whose chord is too close to a radius to tell its side is never decided here:
+it is handed back, so that Spark applies the same haversine as everywhere else.
 """
 
 from __future__ import annotations
@@ -11,6 +12,11 @@ from typing import NamedTuple
 
 import numpy as np
 
+from arcmatch.functions.sphere import CHORD_SLACK
+
+# In place of a target's index, in a row that stands for targets that are certainly in its ring.
+NO_TARGET = -1
+
 # Probes and targets are compared directly once their pairs fit in a processor's cache.
 _DIRECT_PAIRS = 60_000
 
@@ -35,7 +41,7 @@ class Tile(NamedTuple):
         """For each target, the least and the greatest chord that any of the probes can have."""
         probes = self.probes.take(mine, axis=1)
         centre = probes.mean(axis=1, keepdims=True)
-        radius = _chords(centre, probes).max() + 1e-14
+        radius = _chords(centre, probes).max() + 2 * CHORD_SLACK
         to_centre = _chords(centre, self.targets.take(theirs, axis=1))[0]
         return to_centre - radius, to_centre + radius
 
@@ -54,11 +60,14 @@ class Reduction(NamedTuple):
     combine: np.ufunc
     weight: Callable[[np.ndarray], np.ndarray] | None = None
 
+    def of(self, targets: np.ndarray, chords: np.ndarray) -> np.ndarray:
+        return self.values[targets] * self.weight(chords) if self.weight else self.values[targets]
+
     def over(
         self, inside: np.ndarray, targets: np.ndarray, chords: np.ndarray, starts: np.ndarray
     ) -> np.ndarray:
         """Combine, for each probe and run of targets, the values of those that are ``inside``."""
-        values = self.values[targets] * self.weight(chords) if self.weight else self.values[targets]
+        values = self.of(targets, chords)
         is_finite = np.isfinite(values).all()
         values = inside * values if is_finite else np.where(inside, values, 0)
         return self.combine.reduceat(values, starts, axis=1)
@@ -69,24 +78,33 @@ def reduce_within(
 ) -> Iterator[list[np.ndarray]]:
     """Reduce the targets in each probe's reach, by their kind and their ring between ``edges``.
 
-    Yields columns: the probe's index, the kind, the ring, and one result per reduction. A probe can
-    have two rows for a kind and ring: what all probes near it have in reach, and the rest.
+    Yields columns: the probe's index, `NO_TARGET`, the kind, the ring, and one result per
+    reduction. A probe can have two rows for a kind and ring: what all probes near it have in reach,
+    and the rest. A target on a rim is left out of those, and gets a row with its own index.
     """
     reach, rings = tile.reach, len(edges) + 1
     limits = np.concatenate([[-1], edges, [np.inf]])
     can_settle = not any(reduction.weight for reduction in reductions)
 
-    def compare(mine: np.ndarray, theirs: np.ndarray, ring: np.ndarray) -> list[np.ndarray]:
+    def compare(mine: np.ndarray, theirs: np.ndarray, ring: np.ndarray) -> Iterator[list]:
         """Test probes directly against targets, each listed once per ring that it may lie in."""
         order, labels, starts = _sorted_runs(kinds[theirs] * rings + ring)
         theirs, ring = theirs[order], ring[order]
         chords = tile.chords(mine, theirs)
-        inside = chords <= reach[mine, None]
+        maybe = chords <= reach[mine, None] + CHORD_SLACK
+        inside = chords < reach[mine, None] - CHORD_SLACK
         if rings > 1:
-            inside &= (limits[ring] < chords) & (chords <= limits[ring + 1])
+            inner, outer = limits[ring], limits[ring + 1]
+            maybe &= (inner < chords) & (chords <= outer)
+            inside &= (inner + CHORD_SLACK < chords) & (chords < outer - CHORD_SLACK)
         probe, label = np.nonzero(np.logical_or.reduceat(inside, starts, axis=1))
         results = [r.over(inside, theirs, chords, starts)[probe, label] for r in reductions]
-        return [mine[probe], *np.divmod(labels[label], rings), *results]
+        merged = np.full(len(probe), NO_TARGET)
+        yield [mine[probe], merged, *np.divmod(labels[label], rings), *results]
+        if (on_rim := maybe != inside).any():
+            probe, listed = np.nonzero(on_rim)
+            values = (r.of(theirs[listed], chords[on_rim]) for r in reductions)
+            yield [mine[probe], theirs[listed], kinds[theirs[listed]], ring[listed], *values]
 
     nothing = [kinds[:0], *(reduction.values[:0] for reduction in reductions)]
     pending = [(np.arange(len(reach)), np.argsort(kinds, kind="stable"), nothing)]
@@ -113,8 +131,8 @@ def reduce_within(
         step = _DIRECT_PAIRS // (len(listed) + len(labels) + 1) + _FEW_PROBES
         for few in np.split(mine, range(step, len(mine), step)):
             shared = (np.tile(column, len(few)) for column in (*np.divmod(labels, rings), *totals))
-            yield [np.repeat(few, len(labels)), *shared]
-            yield compare(few, theirs[listed], ring)
+            yield [np.repeat(few, len(labels)), np.full(len(few) * len(labels), NO_TARGET), *shared]
+            yield from compare(few, theirs[listed], ring)
 
 
 def cheapest_within(
@@ -122,7 +140,8 @@ def cheapest_within(
 ) -> Iterator[list[np.ndarray]]:
     """The indexes of each probe and its ``k`` cheapest targets in reach, with all that ``tie``.
 
-    A target's cost is its angle from the probe plus its penalty, in radians.
+    A target's cost is its angle from the probe plus its penalty, in radians. A target on the rim of
+    the reach may be listed, but never displaces another.
     """
 
     def cost(chords: np.ndarray, theirs: np.ndarray, limit: np.ndarray) -> np.ndarray:
@@ -144,8 +163,10 @@ def cheapest_within(
         if len(mine) > 1 and len(mine) * len(theirs) > _DIRECT_PAIRS // 4:
             pending += [(half, theirs) for half in tile.halves(mine, by_reach=False)]
         else:
-            costs = cost(tile.chords(mine, theirs), theirs, reach[mine, None])
-            probe, target = np.nonzero(contenders(costs, costs))
+            chords = tile.chords(mine, theirs)
+            costs = cost(chords, theirs, reach[mine, None] + CHORD_SLACK)
+            certain = np.where(chords < reach[mine, None] - CHORD_SLACK, costs, np.inf)
+            probe, target = np.nonzero(contenders(costs, certain))
             yield [mine[probe], theirs[target]]
 
 
@@ -153,20 +174,18 @@ def surely_kept(points: np.ndarray, is_complete: np.ndarray, chord: float) -> np
     """Which of the points, best first, are certain to survive greedy thinning at ``chord``.
 
     ``is_complete`` marks the points whose better neighbours are all present. Any other point that
-    is not displaced might be kept or not, and so leaves its own neighbours in doubt.
+    is not displaced might be kept or not, and so leaves its own neighbours in doubt. So does a
+    point on the rim of a kept one's circle.
     """
     kept = np.zeros_like(is_complete)
     in_doubt = ~is_complete
     remaining = np.arange(len(kept))
     while len(remaining):
         best, others = remaining[0], remaining[1:]
-        close = _chords(points[:, best, None], points.take(others, axis=1))[0] <= chord
-        if in_doubt[best]:
-            in_doubt[others[close]] = True
-            remaining = others
-        else:
-            kept[best] = True
-            remaining = others[~close]
+        chords = _chords(points[:, best, None], points.take(others, axis=1))[0]
+        in_doubt[others[chords <= chord + CHORD_SLACK]] = True
+        kept[best] = not in_doubt[best]
+        remaining = others[chords >= chord - CHORD_SLACK] if kept[best] else others
     return kept
 
 

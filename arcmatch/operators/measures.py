@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcmatch.functions.names import check_names_are_free, columns_of, quoted
-from arcmatch.functions.sphere import chord_of, double_sql, km_of_chord_sql
+from arcmatch.functions.sphere import CHORD_SLACK, chord_of, double_sql, km_of_chord_sql
 from arcmatch.kernels.tables import Recipe, aggregate_tile
 from arcmatch.operators.points import union_points
 from arcmatch.plans import zones
@@ -18,7 +18,7 @@ from arcmatch.plans.balance import BalancedJoin, Lookup
 from arcmatch.plans.blocks import FARTHEST_CHORD, NEAREST_CHORD, Level, descend, in_tiles
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.crowds import SITE, Crowd
-from arcmatch.plans.zones import PAIR_CHORD, PROBE, REACH_CHORD, TARGET
+from arcmatch.plans.zones import PAIR_CHORD, PROBE, REACH_CHORD, REACH_KM, TARGET
 
 RING = "ring_index"
 
@@ -115,7 +115,8 @@ class Aggregation:
         km = F.expr(km_of_chord_sql("_chord"))
         weighted = {n: F.col(n) * m.weight(km) for n, m in self.measures.items() if m.weight}
         measured = pairs.selectExpr("*", f"{PAIR_CHORD} AS _chord")
-        return measured.withColumns({RING: F.expr(self._ring_of("_chord")), **weighted})
+        ring = F.coalesce(F.expr(self._ring_of("_chord")), self._exact_ring())
+        return measured.withColumns({RING: ring, **weighted})
 
     def merged(self, by_ring: bool = True) -> list[Column]:
         """The measures' aggregates. With ``by_ring``, each skips the rings beyond its radius."""
@@ -146,7 +147,7 @@ class Aggregation:
             parts.append(settled)
             return opened
 
-        spots = materialize(self._condense(crowd.targets, [*crowd.keys, *TARGET.vector]))
+        spots = materialize(self._condense(crowd.targets, [*crowd.keys, *TARGET]))
         summary = [] if self.by else self.merged(by_ring=False)
         tiles = descend(BalancedJoin(crowd.sites, spots, crowd.keys), open_blocks, summary)
         rest = self._in_tiles(tiles)
@@ -159,7 +160,7 @@ class Aggregation:
         bounds = f"inline(array(struct({NEAREST_CHORD} AS _near, {FARTHEST_CHORD} AS _far)))"
         visits = level.visits().selectExpr("*", bounds)
         visits = visits.withColumn(RING, F.expr(self._ring_of("_near")))
-        whole = F.expr(f"_far < {REACH_CHORD} AND {RING} = {self._ring_of('_far')}")
+        whole = F.expr(f"_far < {REACH_CHORD} AND ({RING} = {self._ring_of('_far')}) IS TRUE")
         whole &= not any(measure.weight for measure in self.measures.values())
         settled = visits.where(whole)
         if self.by:
@@ -170,19 +171,35 @@ class Aggregation:
     def _in_tiles(self, join: BalancedJoin) -> DataFrame:
         recipes = [Recipe(n, m.merge, m.follows or n, m.weight) for n, m in self.measures.items()]
         edges = [chord_of(edge) for edge in self.edges_km]
-        work = partial(aggregate_tile, recipes=recipes, by=list(self.by), edges=edges)
+        position, by = [TARGET.lat, TARGET.lon], list(self.by)
+        work = partial(aggregate_tile, recipes=recipes, position=position, by=by, edges=edges)
         types = {RING: F.lit(0), **{n: F.lit(0.0) for n, m in self.measures.items() if m.weight}}
-        result = join.right.withColumns(types).select(*self.by, RING, *map(quoted, self.measures))
-        return in_tiles(join, work, result.schema, _TILE_SPEEDUP)
+        columns = [*position, *by, RING, *map(quoted, self.measures)]
+        result = join.right.withColumns(types).select(columns)
+        is_certain = F.col(TARGET.lat).isNull()
+        return (
+            in_tiles(join, work, result.schema, _TILE_SPEEDUP)
+            .where(is_certain | (zones.pair_km() <= F.col(REACH_KM)))
+            .withColumn(RING, F.when(is_certain, F.col(RING)).otherwise(self._exact_ring()))
+            .select(SITE, *columns[len(position) :])
+        )
 
     def _condense(self, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
         return targets.groupBy(*keys, *self.by).agg(*self.merged(by_ring=False))
 
     def _ring_of(self, chord: str, first: int = 0, last: int | None = None) -> str:
-        """How many of the edges are below ``chord``, as a binary search."""
+        """How many of the edges are below ``chord``, as a binary search; null if it is on one."""
         last = len(self.edges_km) if last is None else last
         if first == last:
             return str(first)
         middle = (first + last) // 2
         inner, outer = self._ring_of(chord, first, middle), self._ring_of(chord, middle + 1, last)
-        return f"if({chord} <= {double_sql(chord_of(self.edges_km[middle]))}, {inner}, {outer})"
+        edge = chord_of(self.edges_km[middle])
+        below, above = double_sql(edge - CHORD_SLACK), double_sql(edge + CHORD_SLACK)
+        return f"if({chord} < {below}, {inner}, if({chord} > {above}, {outer}, NULL))"
+
+    def _exact_ring(self) -> Column:
+        """How many of the edges are below a pair's haversine distance."""
+        edges = F.expr(f"array({', '.join(map(double_sql, self.edges_km))})").cast("array<double>")
+        with_pair = F.sort_array(F.concat(edges, F.array(zones.pair_km())))
+        return (F.array_position(with_pair, zones.pair_km()) - 1).cast("int")

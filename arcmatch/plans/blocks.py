@@ -10,6 +10,7 @@ goes on inside that task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -20,12 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from arcmatch.functions.sphere import CHORD_SLACK
 from arcmatch.kernels.tiles import Tile
 from arcmatch.plans.balance import BalancedJoin, Lookup
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.crowds import SITE
-from arcmatch.plans.limits import TASK_PAIRS, TASK_ROWS, task_count
-from arcmatch.plans.zones import CHORD_SLACK, PROBE, REACH_CHORD, TARGET, length_sql
+from arcmatch.plans.limits import TASK_PAIRS, TASK_ROWS, tasks_for_rows
+from arcmatch.plans.zones import PROBE, REACH_CHORD, REACH_KM, TARGET, length_sql
 
 BLOCK_ROWS = "_block_rows"
 
@@ -43,10 +45,8 @@ FARTHEST_CHORD = (
     f" + {2 * CHORD_SLACK})"
 )
 
-_CUTS_PER_AXIS = 16
-
-# Every level divides a box's width by `_CUTS_PER_AXIS`, so these go from the globe to micrometres.
-_MAX_LEVELS = 11
+# Halving a box's width this often goes from the globe to micrometres.
+_MAX_HALVINGS = 44
 
 
 class Level(NamedTuple):
@@ -68,14 +68,17 @@ def descend(
     join: BalancedJoin,
     open_blocks: Callable[[Level], DataFrame],
     block_columns: Sequence[Column] = (),
+    block_rows: int | None = None,
+    cuts_per_axis: int = 16,
 ) -> BalancedJoin:
     """Cut the targets until all blocks fit a task, and return the join of probes and open blocks.
 
     ``open_blocks`` returns the visits in which a probe needs to look into the block. It judges by
     the block's box and by ``block_columns``, which are further aggregates of the block's members.
+    ``block_rows`` asks for blocks that are smaller than a task.
     """
-    task_rows = TASK_ROWS.of(join.left.sparkSession)
-    for depth in range(_MAX_LEVELS):
+    task_rows = block_rows or TASK_ROWS.of(join.left.sparkSession)
+    for depth in range(math.ceil(_MAX_HALVINGS / math.log2(cuts_per_axis))):
         large = (key for key, rows in join.right_profile.commonest.items() if rows > task_rows)
         # A few probes can simply be copied to every piece of a large crowd.
         if not any(join.left_profile.rows(key) > task_rows / 4 for key in large):
@@ -83,7 +86,8 @@ def descend(
         part, keys = f"_part_{depth}", join.keys
         boxes = _boxes(join.right, keys).where(F.col(BLOCK_ROWS) > task_rows)
         members = Lookup(boxes, keys).join(join.right, "left")
-        members = materialize(members.select(*join.right.columns, _part_of_box().alias(part)))
+        cube = _part_of_box(cuts_per_axis).alias(part)
+        members = materialize(members.select(*join.right.columns, cube))
         blocks = materialize(_boxes(members, [*keys, part], *block_columns))
         opened = open_blocks(Level(join.left, blocks, members, keys, [*keys, part]))
         opened = materialize(opened.select(*join.left.columns, part))
@@ -101,11 +105,13 @@ def in_tiles(
 
     ``work`` gets the tile and its targets' columns, and is ``speedup`` times faster than joining
     their pairs. It yields the indexes of probes followed by the columns of ``result``. The rows
-    come back with `SITE` in place of the index; a site may be part of several tiles.
+    come back with the probe's `SITE`, position and reach in place of the index; a site may be part
+    of several tiles.
     """
     spark = join.left.sparkSession
     sides = join.shuffled(cut_right=True, task_pairs=TASK_PAIRS.of(spark) * speedup)
-    schema = StructType([sides.left.schema[SITE], *result]).toNullable()
+    asked = [SITE, PROBE.lat, PROBE.lon, REACH_KM]
+    schema = StructType([*sides.left.select(asked).schema, *result]).toNullable()
     arrow_schema, probe_axes, target_axes = to_arrow_schema(schema), PROBE.vector, TARGET.vector
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,12 +124,13 @@ def in_tiles(
                 np.array([targets[axis] for axis in target_axes]),
             )
             for indexes, *columns in work(tile, targets):
-                yield pa.record_batch([probes[SITE].take(indexes), *columns], schema=arrow_schema)
+                sites = probes.select(asked).take(indexes).columns
+                yield pa.record_batch([*sites, *columns], schema=arrow_schema)
 
     return (
-        sides.left.select(*sides.keys, SITE, *probe_axes, REACH_CHORD)
+        sides.left.select(*sides.keys, *asked, *probe_axes, REACH_CHORD)
         .unionByName(sides.right, allowMissingColumns=True)
-        .repartition(4 * task_count(spark), *sides.keys)
+        .repartition(4 * tasks_for_rows(spark, join.total_rows), *sides.keys)
         .groupBy(sides.keys)
         .applyInArrow(run, schema)
     )
@@ -138,13 +145,13 @@ def _boxes(targets: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     )
 
 
-def _part_of_box() -> Column:
+def _part_of_box(cuts_per_axis: int) -> Column:
     """Which cube of its crowd's bounding box a target lies in; 0 if its crowd needs no cut.
 
     Cutting the box instead of the cell goes straight to the scale of the crowd, however tight.
     """
     extents = ", ".join(f"{high} - {low}" for low, high in zip(_LOW, _HIGH, strict=True))
-    edge = f"((greatest({extents}) + {CHORD_SLACK}) / {_CUTS_PER_AXIS})"
+    edge = f"((greatest({extents}) + {CHORD_SLACK}) / {cuts_per_axis})"
     axes = zip(TARGET.vector, _LOW, strict=True)
     x, y, z = (f"floor(({at} - {low}) / {edge})" for at, low in axes)
-    return F.expr(f"coalesce(({x} * {_CUTS_PER_AXIS} + {y}) * {_CUTS_PER_AXIS} + {z}, 0)")
+    return F.expr(f"coalesce(({x} * {cuts_per_axis} + {y}) * {cuts_per_axis} + {z}, 0)")

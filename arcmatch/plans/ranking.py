@@ -1,8 +1,8 @@
 """The steps of a nearest-neighbour search.
 
 Sorting every candidate would dominate the cost, so a bound on the k-th distance comes first: any k
-targets give one. With a largest distance, it is a hash aggregate over the probe's cell. Without
-one, probes and targets are sorted together along a space-filling curve, where k good targets lie
+targets give one. With few targets in reach, it is a hash aggregate over the probe's cell.
+Otherwise, probes and targets are sorted together along a space-filling curve: k good targets lie
 next to each probe at any density (Yao, Li and Kumar, "K Nearest Neighbor Queries and KNN-Joins in
 Large Relational Databases", 2010), and that bound becomes the probe's own join radius. Crowded
 cells are searched by blocks either way.
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from arcmatch.functions.names import columns_of, quoted
 from arcmatch.functions.sphere import (
+    CHORD_SLACK,
     EARTH_RADIUS_KM,
     HALF_CIRCUMFERENCE_KM,
     chord_of,
@@ -33,9 +34,9 @@ from arcmatch.plans.balance import BalancedJoin, row_hash
 from arcmatch.plans.blocks import BLOCK_ROWS, FARTHEST_CHORD, NEAREST_CHORD
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.crowds import SITE, Crowd, answer_probes, group_by_probe
-from arcmatch.plans.limits import task_count
+from arcmatch.plans.limits import tasks_for
 from arcmatch.plans.ordered import SLICE, in_slices, top_per_group
-from arcmatch.plans.zones import CHORD_SLACK, PAIR_CHORD, PROBE, REACH_KM, TARGET
+from arcmatch.plans.zones import PAIR_CHORD, PROBE, REACH_KM, TARGET
 
 RANK = "neighbor_rank"
 
@@ -119,7 +120,7 @@ class NearestSearch:
             return self._bound_from(f"({chord} + {CHORD_SLACK})", f"{target}.penalty")
 
         kth = f"sort_array(array({', '.join(map(bound_from, beside))}))[{self.k - 1}]"
-        tasks = task_count(probes.sparkSession)
+        tasks = tasks_for(mixed)
         return materialize(
             in_slices(mixed, [*on, "_curve", row_hash(probes)], 4 * tasks)
             .repartition(tasks, SLICE, *on)
@@ -150,9 +151,9 @@ class NearestSearch:
         found = spots.select(*TARGET, *map(quoted, self.payload)).schema
         options = {"columns": found.names, "k": self.k, "penalty": self.penalty_km}
         work = partial(nearest_in_tile, **options, tie_km=_TIE_KM)
-        sites = crowd.sites.select(SITE, *PROBE).hint("merge")
-        candidates = blocks.in_tiles(join, work, found, _TILE_SPEEDUP).join(sites, SITE)
-        return self._rank(candidates, [SITE]).select(SITE, *self.answer)
+        candidates = blocks.in_tiles(join, work, found, _TILE_SPEEDUP)
+        in_reach = candidates.where(zones.pair_km() <= F.col(REACH_KM))
+        return self._rank(in_reach, [SITE]).select(SITE, *self.answer)
 
     def best_per_spot(self, targets: DataFrame, on: Sequence[str]) -> DataFrame:
         """Of the targets on one spot only the first ``k`` can be chosen, though all would tie."""

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcmatch.functions.sphere import (
+    CHORD_SLACK,
     HALF_CIRCUMFERENCE_KM,
     KM_PER_DEGREE,
     check_radius,
@@ -56,9 +57,6 @@ REACH_KM = "_reach_km"
 REACH_CHORD = "_reach_chord"
 HIDDEN_COLUMNS = (*PROBE, *TARGET, CELL, REACH_KM, REACH_CHORD)
 
-# Far above the rounding error of a chord, and 6 micrometres on the ground.
-CHORD_SLACK = 1e-12
-
 # Cells this many radii wide make 2.25 rows of a target. A shuffled row costs as much as a hundred
 # rejected candidates, so narrower cells only pay in crowds.
 CELL_RADII = 4.0
@@ -118,9 +116,12 @@ def cell_join(
 ) -> BalancedJoin:
     """The join on cell and ``on`` that holds all located probes and targets within the radius.
 
-    ``radius_km`` may be SQL over the probes; those without a valid radius are then left out.
+    ``radius_km`` may be SQL over the probes; those without a valid radius are then left out. It
+    may also be one of the columns ``on``, which must then be valid.
     """
-    if isinstance(radius_km, str):
+    if radius_km in on:
+        keyed = key_by_cell(with_reach(probes, radius_km), targets, radius_km, cell_radii)
+    elif isinstance(radius_km, str):
         probes = with_reach(probes.where(valid_radius(radius_km)), radius_km)
         keyed = _key_by_tier(probes, targets, finest_tier_km, cell_radii)
     else:
