@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arcmatch.functions.sphere import check_radius, millimetres, valid_position
+from arcmatch.operators.joins import distance_join, preview_pairs
 from arcmatch.operators.points import merge_positions, prefix_columns
 from arcmatch.plans import zones
 from arcmatch.plans.balance import BalancedJoin, Lookup
@@ -51,6 +52,26 @@ def closest_pairs(
     return ranked.select(*on, "pair_rank", *positions, "distance_km")
 
 
+def closest_id_pairs(
+    left: DataFrame, right: DataFrame, left_id: str, right_id: str, n: int, max_km: float
+) -> DataFrame:
+    """Both ids and ``distance_km`` of the ``n`` closest pairs within ``max_km``, ties by the ids.
+
+    As in `closest_pairs`, the tables are joined only as far as it takes to reach ``n`` pairs.
+    """
+    search = NearestSearch(1, right_id, [], check_radius(max_km))
+
+    def contenders(points: DataFrame, id_column: str) -> DataFrame:
+        valid = points.where(valid_position()).select(id_column, "lat", "lon")
+        return materialize(top_per_group(valid, ["lat", "lon"], [id_column], n).drop("rank"))
+
+    left, right = contenders(left, left_id), contenders(right, right_id)
+    bounded = search.with_bound(zones.locate(left, PROBE), zones.locate(right, TARGET), on=[])
+    bounds = [row[0] for row in bounded.select(BOUND_KM).orderBy(BOUND_KM).take(n)]
+    pairs = distance_join(left, right, min([*bounds[n - 1 :], search.limit_km]))
+    return preview_pairs(pairs.select(left_id, right_id, "distance_km"), [left_id, right_id], n)
+
+
 def most_isolated(points: DataFrame, id_column: str, k: int, n: int) -> DataFrame:
     """The ``n`` points that are farthest from their ``k``-th nearest other point.
 

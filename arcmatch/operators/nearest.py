@@ -16,6 +16,9 @@ from arcmatch.plans.crowds import SITE, Crowd, answer_probes, group_by_probe
 from arcmatch.plans.ranking import RANK, NearestSearch
 from arcmatch.plans.zones import PAIR_CHORD, PROBE, TARGET
 
+# Going through a cell beats sorting along the curve for up to this many targets per result.
+_SCANNED_PER_RESULT = 16
+
 
 def nearest(
     points: DataFrame,
@@ -59,7 +62,7 @@ def nearest(
     search = NearestSearch(k, target_id, payload, limit_km, penalty_km)
     probes = zones.locate(points, PROBE)
     targets = zones.locate(targets, TARGET).drop("lat", "lon")
-    if max_km is None:
+    if max_km is None or _targets_per_cell(targets, max_km, on) > _SCANNED_PER_RESULT * (k + 2):
         spots = materialize(search.best_per_spot(targets, on))
         found = search.within_bound(search.with_bound(probes, spots, on), spots, key, on, how)
     else:
@@ -96,3 +99,10 @@ def distance_to_each_kind(
     targets = zones.locate(targets.dropna(subset=[kind]), TARGET).select(*TARGET, kind)
     join = zones.cell_join(zones.locate(points, PROBE), targets, max_km)
     return answer_probes(join, ordinary, crowded)
+
+
+def _targets_per_cell(targets: DataFrame, radius_km: float, on: Sequence[str]) -> float:
+    """How many located targets the cell of an average one holds, in a join at the radius."""
+    cell = zones.home_cell(radius_km * zones.CELL_RADII, TARGET.lat, TARGET.lon)
+    sizes = targets.groupBy(*on, cell).count()
+    return sizes.selectExpr("coalesce(sum(double(count) * count) / sum(count), 0)").first()[0]
