@@ -5,23 +5,26 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arcmatch.functions.sphere import check_radii, direction, unit_vector, valid_position
-from arcmatch.operators.joins import distance_join
-from arcmatch.operators.measures import RING, count, largest, weighted_total
-from arcmatch.operators.neighborhood import (
-    aggregate_within,
-    contributions,
-    count_pairs_by_ring,
-    summarise_kinds_within,
+from arcmatch.functions.sphere import (
+    check_radii,
+    direction,
+    double_sql,
+    unit_vector,
+    valid_position,
 )
-from arcmatch.operators.points import LEFT_SOURCE, stack_sides, union_points
+from arcmatch.operators.joins import distance_join
+from arcmatch.operators.measures import RING, count, weighted_total
+from arcmatch.operators.neighborhood import aggregate_within, contributions
+from arcmatch.operators.points import LEFT_SOURCE, merge_positions, stack_sides, union_points
+from arcmatch.plans import zones
 from arcmatch.plans.balance import Lookup, row_hash
+from arcmatch.plans.blocks import FARTHEST_CHORD, Level, descend
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.zones import clique_cell
-from arcmatch.sources.tables import numbered_values
+from arcmatch.plans.limits import CROWDED_ROWS
+from arcmatch.plans.zones import PROBE, REACH_CHORD, TARGET, clique_cell
 
 # A count from this many drawn pairs has a standard error of 1%.
 _PAIRS_PER_COUNT = 10_000
@@ -35,13 +38,17 @@ _RADII_PER_DRAW = 100
 # 4096 HyperLogLog registers give a standard error of 1.6%.
 _REGISTER_BITS = 12
 
+# Merging a block's sketch costs far more than testing a spot, so a level makes few blocks.
+_CUTS_PER_AXIS = 8
+
 
 def estimate_pair_counts(left: DataFrame, right: DataFrame, radii_km: Sequence[float]) -> DataFrame:
     """``estimated_pairs`` of the distance join at each ``radius_km``, within a few percent.
 
     Rows are hashed into lots and joined within their lot only, so one pair in as many as there are
     lots is seen. Unlike sampling rows, this is just as accurate when a few rows have most of the
-    partners. Rows must differ, for instance by an id. Small joins are counted exactly.
+    partners. Rows must differ, for instance by an id. Small joins are counted exactly. One pass
+    chooses the lots for all radii, and one join counts them all.
     """
     radii = check_radii(radii_km)
     groups: list[list[float]] = []
@@ -51,20 +58,29 @@ def estimate_pair_counts(left: DataFrame, right: DataFrame, radii_km: Sequence[f
         else:
             groups.append([radius])
 
-    # The windows below run over one row per radius.
-    up_to_here = Window.orderBy("radius_km")
-    estimates = []
-    for group in groups:
-        lots = max(1, _certain_pairs(left, right, group[0]) // _PAIRS_PER_COUNT)
-        sides = _in_lots(left, lots, seed=0), _in_lots(right, lots, seed=1)
-        seen = count_pairs_by_ring(*sides, group, on=["_lot"])
-        seen = seen.groupBy(RING).agg(F.sum("pairs").alias("pairs"))
-        rings = numbered_values(left.sparkSession, group, RING, "radius_km")
-        rings = rings.join(seen, RING, "left")
-        scaled = F.sum(F.coalesce("pairs", F.lit(0))).over(up_to_here) * lots
-        estimates.append(rings.select("radius_km", scaled.alias("pairs")))
-    never_falling = F.max("pairs").over(up_to_here)
-    return union_points(*estimates).select("radius_km", never_falling.alias("estimated_pairs"))
+    certain = _certain_pairs(left, right, [group[0] for group in groups])
+    lots = [max(1, pairs // _PAIRS_PER_COUNT) for pairs in certain]
+    draws = [(double_sql(group[-1]), number) for group, number in zip(groups, lots, strict=True)]
+    listed = ", ".join(f"struct({km} AS _draw_km, {number}L AS _lots)" for km, number in draws)
+    sides = (
+        _in_lots(side.selectExpr("*", f"inline(array({listed}))"), F.col("_lots"), seed)
+        for seed, side in enumerate((left, right))
+    )
+    seen = contributions(
+        *sides, "_draw_km", {"pairs": count()}, on=["_draw_km", "_lot"], ring_edges_km=radii[:-1]
+    )
+    draw_of = [double_sql(group[-1]) for group in groups for _ in group]
+    scaled = [
+        f"sum(if(_draw_km = {km} AND {RING} <= {ring}, pairs * _lots, 0))"
+        for ring, km in enumerate(draw_of)
+    ]
+    # Taking the largest so far keeps estimates from different draws in order.
+    rows = ", ".join(
+        f"{double_sql(radius)}, coalesce(array_max(slice(scaled, 1, {ring + 1})), 0)"
+        for ring, radius in enumerate(radii)
+    )
+    totals = seen.selectExpr(f"array({', '.join(scaled)}) AS scaled")
+    return totals.selectExpr(f"stack({len(radii)}, {rows}) AS (radius_km, estimated_pairs)")
 
 
 def distance_quantiles(
@@ -98,26 +114,31 @@ def approx_distinct_within(
 ) -> DataFrame:
     """Each point's ``key`` with ``distinct``: about how many values of ``column`` are in range.
 
-    This is HyperLogLog (Flajolet et al., 2007) with one row per register. Registers are plain
-    maxima, so crowds are merged ahead of the join, and row order cannot change the result.
+    Each spot gets a HyperLogLog sketch of its values, and so does each block of a crowd. A point
+    merges the sketches of the blocks that it has wholly in range and of the spots in the others.
+    The count is 0 only without any value in range, and row order cannot change it.
     """
-    registers, rest_bits = 1 << _REGISTER_BITS, 64 - _REGISTER_BITS
-    hashed = F.xxhash64(column)
-    first_one = rest_bits + 1 - F.length(F.bin(F.shiftrightunsigned(hashed, _REGISTER_BITS)))
-    marks = targets.where(F.col(column).isNotNull()).select(
-        "lat", "lon", F.pmod(hashed, F.lit(registers)).alias("register"), first_one.alias("level")
-    )
-
-    empty = registers - F.count("*")
-    raw = 0.7213 / (1 + 1.079 / registers) * registers**2 / (F.sum(F.pow(0.5, "level")) + empty)
-    is_sparse = (raw <= 2.5 * registers) & (empty > 0)
-    from_gaps = registers * F.log(F.try_divide(F.lit(registers), empty))
-    estimate = F.when(is_sparse, from_gaps).otherwise(raw)
-    levels, summary = {"level": largest("level")}, {"distinct": F.floor(estimate + 0.5)}
-    counted = summarise_kinds_within(
-        points, marks, radius_km, levels, summary, key=key, by=["register"]
-    )
-    return counted.select(*key, "distinct").fillna({"distinct": 0})
+    merged = F.hll_union_agg("_sketch").alias("_sketch")
+    sketch = F.hll_sketch_agg(F.xxhash64(column), _REGISTER_BITS).alias("_sketch")
+    spots = materialize(merge_positions(targets.where(F.col(column).isNotNull()), sketch))
+    points = points.where(valid_position()).select(*key, "lat", "lon")
+    sites = zones.locate(materialize(points.select("lat", "lon").distinct()), PROBE)
+    parts = []
+
+    def open_blocks(level: Level) -> DataFrame:
+        visits, is_whole = level.visits(), F.expr(f"{FARTHEST_CHORD} < {REACH_CHORD}")
+        parts.append(visits.where(is_whole))
+        return visits.where(~is_whole)
+
+    join = zones.cell_join(sites, zones.locate(spots, TARGET).drop("lat", "lon"), radius_km)
+    block_rows = CROWDED_ROWS.of(points.sparkSession)
+    rest = descend(join, open_blocks, [merged], block_rows, _CUTS_PER_AXIS).pairs(zones.in_reach())
+    in_range = union_points(*(part.select("lat", "lon", "_sketch") for part in (*parts, rest)))
+    # Merged with itself, a sketch forgets the running estimate that depends on the order of rows.
+    estimate = F.hll_sketch_estimate(F.hll_union("_sketch", "_sketch")).alias("distinct")
+    counted = in_range.groupBy("lat", "lon").agg(merged).select("lat", "lon", estimate)
+    answered = Lookup(counted, ["lat", "lon"]).join(points, "left")
+    return answered.select(*key, "distinct").fillna({"distinct": 0})
 
 
 def kernel_density(
@@ -146,16 +167,21 @@ def kernel_density(
     return aggregate_within(points, masses, cut_off_km, {"density": density}, key=key)
 
 
-def _certain_pairs(left: DataFrame, right: DataFrame, radius_km: float) -> int:
-    """A lower bound on the size of a distance join: the pairs that share a small cell."""
+def _certain_pairs(left: DataFrame, right: DataFrame, radii_km: Sequence[float]) -> list[int]:
+    """For each radius, a lower bound on the size of the join: the pairs that share a small cell."""
     is_left = F.col("source") == LEFT_SOURCE
-    points = stack_sides(left.select("lat", "lon"), right.select("lat", "lon"))
-    per_cell = (
-        points.where(valid_position())
-        .groupBy(*clique_cell(radius_km).values())
+    cells = F.array(*(F.xxhash64(*clique_cell(radius).values()) for radius in radii_km))
+    totals = (
+        stack_sides(left.select("lat", "lon"), right.select("lat", "lon"))
+        .where(valid_position())
+        .select("source", F.posexplode(cells).alias("radius", "cell"))
+        .groupBy("radius", "cell")
         .agg((F.count_if(is_left).cast("double") * F.count_if(~is_left)).alias("pairs"))
+        .groupBy("radius")
+        .sum("pairs")
     )
-    return int(per_cell.agg(F.sum("pairs")).first()[0] or 0)
+    found = dict(totals.collect())
+    return [int(found.get(index, 0)) for index in range(len(radii_km))]
 
 
 def _in_lots(points: DataFrame, lots: int | Column, seed: int) -> DataFrame:

@@ -10,8 +10,9 @@ from arcmatch.analytics import hotels, join_sizes, maps, regions, searches
 from arcmatch.functions import sql
 from arcmatch.operators.centres import footprints, geometric_medians
 from arcmatch.operators.estimates import approx_distinct_within
+from arcmatch.plans.limits import CROWDED_ROWS
 from arcmatch.sources.tables import read_points
-from tests.support import Point, assert_same_rows, frame, km, near, rows_of, run_sql
+from tests.support import Point, around, assert_same_rows, frame, km, near, rows_of, run_sql
 
 pytestmark = pytest.mark.concurrent
 
@@ -83,6 +84,22 @@ def test_distinct_counts_far_beyond_the_number_of_registers(spark):
     assert dict(rows_of(found)) == pytest.approx(sizes, rel=0.06)
 
 
+def test_distinct_counts_in_a_crowd_do_not_depend_on_blocks_or_row_order(spark):
+    rng = random.Random(1)
+    targets = [Point(number % 2500, *near(rng, (5, 180), 0.7)) for number in range(4000)]
+    points = [Point(number, *near(rng, (5, 180), 1.5)) for number in range(150)]
+
+    def estimates(rows):
+        sides = frame(spark, points), frame(spark, rows)
+        return dict(rows_of(approx_distinct_within(*sides, 1, "id", key=["id"])))
+
+    found = estimates(targets)
+    truth = {point.id: len({t.id for t in around(point, targets, 1)}) for point in points}
+    assert found == pytest.approx(truth, rel=0.06) and 0 in truth.values()
+    spark.conf.set(CROWDED_ROWS.key, "40")
+    assert estimates(targets[::-1] * 2) == found
+
+
 @pytest.mark.parametrize("folder", ["odd", "small"])
 def test_suggested_restaurants_are_the_nearest(spark, folders, folder):
     data_dir = folders[folder]
