@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +24,9 @@ _RESTAURANT = ["restaurant_id"]
 _VOTING_RADIUS_KM = 0.5
 _VOTES = 6
 
-_VOCABULARY_SIZE = 1 << 16
-_MIN_OCCURRENCES = 20
+# Every token counts, in one of this many hash buckets. The smoothing keeps rare ones from deciding.
+_BUCKETS = 1 << 14
+_SMOOTHING = 3.0
 
 
 def run_cuisine_model(restaurants: DataFrame, model_path: str) -> training.LearningRun:
@@ -46,8 +49,10 @@ def run_cuisine_model(restaurants: DataFrame, model_path: str) -> training.Learn
     examples, scored = described.where("taught IS NOT NULL"), described.where("taught IS NULL")
 
     prediction = commonest = F.lit(None).cast("string")
-    if example_count := examples.count():
-        model = training.fit_and_save(_classifier(example_count), examples, model_path)
+    if sizes := dict(examples.groupBy("taught").count().collect()):
+        size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("taught")]
+        weighted = examples.withColumn("weight", sum(sizes.values()) / len(sizes) / size)
+        model = training.fit_and_save(_classifier(sizes.values()), weighted, model_path)
         labels, words, bayes = model.stages
         scored = bayes.transform(words.transform(scored))
         prediction = F.lit(labels.labels)[F.col("prediction").cast("int")]
@@ -63,22 +68,24 @@ def run_cuisine_model(restaurants: DataFrame, model_path: str) -> training.Learn
     return training.report("cuisines", predictions, quality)
 
 
-def predict_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_cuisine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A predicted cuisine for every restaurant that lacks one or is held out to test the model."""
     restaurants = read_table(spark, data_dir, "restaurants")
-    return run_cuisine_model(restaurants, fresh_folder(spark, "cuisine-model")).predictions
+    output = output or fresh_folder(spark, "cuisine-model")
+    return run_cuisine_model(restaurants, output).predictions
 
 
-def _classifier(example_count: int) -> Pipeline:
-    """Labels in order of frequency, a vocabulary without rare words, and the model itself."""
-    words = CountVectorizer(
-        inputCol="evidence",
-        outputCol="features",
-        vocabSize=_VOCABULARY_SIZE,
-        minDF=min(_MIN_OCCURRENCES, 1 + example_count // 100),
-    )
+def _classifier(class_sizes: Iterable[int]) -> Pipeline:
+    """Labels in order of frequency, hashed tokens, and the model itself.
+
+    Smoothing over many buckets would drown a small cuisine, so all are weighted to one size. The
+    thresholds bring their true frequencies back into the decision.
+    """
     labels = StringIndexer(inputCol="taught", outputCol="label")
-    return Pipeline(stages=[labels, words, NaiveBayes()])
+    words = HashingTF(inputCol="evidence", outputCol="features", numFeatures=_BUCKETS)
+    thresholds = sorted(1 / size for size in class_sizes)
+    bayes = NaiveBayes(smoothing=_SMOOTHING, weightCol="weight", thresholds=thresholds)
+    return Pipeline(stages=[labels, words, bayes])
 
 
 def _neighbor_votes(restaurants: DataFrame) -> DataFrame:

@@ -8,27 +8,24 @@ from pyspark.sql import functions as F
 from arcmatch.functions.cleaning import name_words
 from arcmatch.functions.sphere import valid_position
 from arcmatch.learning import training
-from arcmatch.operators.nearest import nearest
+from arcmatch.operators.joins import distance_join
+from arcmatch.operators.points import merge_positions
+from arcmatch.plans.balance import Lookup
 from arcmatch.plans.checkpoints import fresh_folder, materialize
 from arcmatch.plans.ordered import top_per_group
 from arcmatch.sources.files import write_files
 from arcmatch.sources.tables import read_table
 
-# The ways in which a listing and a hotel can agree, by their names' `core`. All agree in the last.
-_AGREEMENTS = {
-    "same_name": "nullif(core, '')",
-    "same_start": "nullif(left(core, 3), '')",
-    "same_end": "nullif(right(core, 3), '')",
-    "any_name": "''",
-}
-
 # The features of a listing and a hotel, each with the step to which it is rounded for training.
 _FEATURES = {"log_km": 0.1, "likeness": 0.02, "near_equal": 0.02, "nameless": 1.0}
 
 # Words in this share of all names, and this many at least, say nothing about which hotel is meant.
+# The share bounds their number, at 250 for each word of an average name.
 _GENERIC_SHARE = 0.004
 _GENERIC_NAMES = 10
-_MAX_GENERIC_WORDS = 1000
+
+# All that the model sees of a listing or a hotel.
+_APPEARANCE = ["lat", "lon", "core"]
 
 
 def run_listing_model(
@@ -36,30 +33,33 @@ def run_listing_model(
 ) -> training.LearningRun:
     """Learn from reviewed listings, and predict the hotel of held-out and unreviewed ones.
 
-    Of all hotels within the radius, the nearest that agrees with a listing in each way is rated by
-    a logistic regression on distance and spelling. The best is the prediction if it is more likely
-    right than wrong. The quality is the ``accuracy`` on reviewed held-out listings, where rightly
-    naming no hotel counts.
+    Every hotel within the radius is rated by a logistic regression on distance and spelling. Rows
+    with one position and name are rated once, and of such hotels the smallest id stands for all.
+    The best is the prediction if it is more likely right than wrong. The quality is the
+    ``accuracy`` on reviewed held-out listings, where rightly naming no hotel counts.
     """
     names = hotels.select("name").union(listings.select("name"))
     core = _core_name(names, f"{model_path}/generic_words")
     listings = listings.where(valid_position()).withColumnRenamed("hotel_id", "verdict")
     listings = listings.withColumn("held_out", training.is_held_out("listing_id"))
     facts = ["listing_id", "held_out", "reviewed", "verdict"]
-    candidates = _candidates(
-        listings.select(*facts, "lat", "lon", core),
-        hotels.select("hotel_id", "lat", "lon", core),
-        radius_km,
-    )
+    listings = materialize(listings.select(*facts, "lat", "lon", core))
+    hotels = hotels.select("hotel_id", "lat", "lon", core.alias("hotel_core"))
+    first_id = F.min("hotel_id").alias("hotel_id")
+    houses = materialize(merge_positions(hotels, first_id, by=["hotel_core"]))
+
     is_taught, is_right = F.expr("reviewed AND NOT held_out"), F.expr("hotel_id <=> verdict")
-    examples = candidates.where(is_taught).withColumns({"label": is_right, "weight": F.lit(1)})
+    weight = F.count("*").alias("weight")
+    taught = merge_positions(listings.where(is_taught), weight, by=["core", "verdict"])
+    examples = _candidates(taught, houses, radius_km).withColumn("label", is_right)
     model = training.fit_logistic(examples, _FEATURES, f"{model_path}/regression")
 
     odds = training.linear_score(model, list(_FEATURES)) if model else F.col("near_equal")
-    likely = candidates.where(~is_taught & (odds > 0))
-    best = top_per_group(likely, ["listing_id"], [odds.desc(), "hotel_id"], 1)
-    scored = listings.where(~is_taught).select(facts)
-    scored = materialize(scored.join(best.select("listing_id", "hotel_id"), "listing_id", "left"))
+    scored = listings.where(~is_taught)
+    candidates = _candidates(scored.select(_APPEARANCE).distinct(), houses, radius_km)
+    best = top_per_group(candidates, _APPEARANCE, [odds.desc(), "hotel_id"], 1)
+    matches = Lookup(best.where(odds > 0).select(*_APPEARANCE, "hotel_id"), _APPEARANCE)
+    scored = materialize(matches.join(scored, "left"))
     quality = scored.where("reviewed").agg(
         F.count("*").alias("listings"), F.avg(is_right.cast("int")).alias("accuracy")
     )
@@ -67,10 +67,12 @@ def run_listing_model(
     return training.report("listing matches", predictions, quality)
 
 
-def learn_listing_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_listing_matches(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The hotel, if any, behind each listing that is unreviewed or held out to test the model."""
     tables = (read_table(spark, data_dir, name) for name in ("partner_listings", "hotels"))
-    return run_listing_model(*tables, fresh_folder(spark, "listing-model")).predictions
+    return run_listing_model(*tables, output or fresh_folder(spark, "listing-model")).predictions
 
 
 def _core_name(names: DataFrame, path: str) -> Column:
@@ -81,34 +83,16 @@ def _core_name(names: DataFrame, path: str) -> Column:
         .groupBy("word")
         .count()
         .where(F.col("count") >= often)
-        .orderBy(F.desc("count"), "word")
-        .limit(_MAX_GENERIC_WORDS)
     )
     saved = F.lit([row.word for row in write_files(generic, path).collect()]).cast("array<string>")
     return F.array_join(F.sort_array(F.array_except(name_words(), saved)), "").alias("core")
 
 
 def _candidates(listings: DataFrame, hotels: DataFrame, radius_km: float) -> DataFrame:
-    """Each listing with its nearest hotel per way of agreeing, and their features."""
-    keys = ", ".join(f"concat('{way}:', {value})" for way, value in _AGREEMENTS.items())
-
-    def keyed(places: DataFrame) -> DataFrame:
-        listed = materialize(places).selectExpr("*", f"explode(array({keys})) AS way")
-        return listed.where("way IS NOT NULL").withColumn("way", F.xxhash64("way"))
-
-    pairs = nearest(
-        keyed(listings),
-        keyed(hotels).withColumnRenamed("core", "hotel_core"),
-        key=["listing_id", "way"],
-        target_id="hotel_id",
-        max_km=radius_km,
-        on=["way"],
-        how="inner",
-    )
+    """Each listing with every hotel within the radius, and the features of the two."""
     likeness = "1 - levenshtein(core, hotel_core) / greatest(length(core), length(hotel_core))"
-    return materialize(
-        pairs.drop("way")
-        .distinct()
+    return (
+        distance_join(listings, hotels, radius_km, prefixes=("", "hotel_"))
         .selectExpr("*", "double(core = '' OR hotel_core = '') AS nameless")
         .selectExpr("*", f"if(nameless = 1, 0, {likeness}) AS likeness")
         .selectExpr("*", "greatest(likeness - 0.6D, 0) AS near_equal")

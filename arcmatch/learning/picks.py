@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arcmatch.functions.cleaning import known_price
@@ -44,19 +44,24 @@ def distance_decay(searches: DataFrame, hotels: DataFrame, radius_km: float) ->
     houses = merge_positions(hotels, F.count("*").alias("hotels"))
     offered = distance_join(spots, houses, radius_km)
     taken = _picks_in_range(picked, hotels.select("hotel_id", "lat", "lon"), radius_km)
+    taken = materialize(taken.select("distance_km"))
+    # Bins also end at the nearest and the farthest pick, so that no overlap is rounded away.
+    ends = taken.agg(F.min("distance_km"), F.max("distance_km")).first()
+    to_first, to_last = (F.signum(F.col("distance_km") - F.lit(end)) for end in ends)
     # Every pair starts as a negative example, and each pick turns one of them into a positive.
     bins = materialize(
         offered.selectExpr("distance_km", "0D AS label", "searches * hotels AS weight")
         .union(taken.selectExpr("distance_km", "stack(2, 0D, -1, 1D, 1)"))
-        .groupBy("label", millimetres("distance_km").alias("bin"))
+        .withColumns({"bin": millimetres("distance_km"), "to_first": to_first, "to_last": to_last})
+        .groupBy("label", "bin", "to_first", "to_last")
         .agg(F.sum("weight").alias("weight"), F.expr("sum(weight * distance_km) AS total_km"))
         .where("weight > 0")
     )
-    extent = F.min("bin").alias("nearest"), F.max("bin").alias("farthest")
-    classes = bins.groupBy("label").agg(F.sum("weight").alias("size"), *extent).collect()
+    overlaps = F.expr("label = 0 AND max(to_first) > 0 AND min(to_last) < 0 AS overlapping")
+    classes = bins.groupBy("label").agg(F.sum("weight").alias("size"), overlaps).collect()
     sizes = {row.label: row.size for row in classes}
     intercept = slope = None
-    if len(classes) == 2 and all(a.nearest < b.farthest for a, b in (classes, classes[::-1])):
+    if any(row.overlapping for row in classes):
         examples = bins.withColumn("km", F.col("total_km") / F.col("weight"))
         intercept, slope = _logistic_curve(examples, math.log(sizes[1.0] / sizes[0.0]))
     return searches.sparkSession.range(1, numPartitions=1).select(
@@ -75,18 +80,20 @@ def run_ranking_model(
     held_out_from: datetime = HELD_OUT_FROM,
     radius_km: float = 1.0,
     shown: int = 3,
+    rivals: int = 12,
 ) -> training.LearningRun:
     """Learn from earlier picks, and rank the hotels within the radius of each later search.
 
-    A logistic regression compares every pick with each hotel that was passed over for it. Its
-    weights say how many kilometres a hotel's traits are worth, which turns ranking into a nearest
-    neighbour search with a penalty. The quality is the ``top_share`` of held-out picks in range
-    that rank first, next to the ``nearest_share`` that were simply the nearest hotel.
+    A logistic regression learns the choice among a search's ``rivals`` nearest hotels, from the
+    searches that picked one of those. That bounds the examples per search, however dense the town.
+    Its weights say how many kilometres a hotel's traits are worth, which turns ranking all hotels
+    in range into a nearest neighbour search with a penalty. The quality is the ``top_share`` of
+    held-out picks in range that rank first, next to the ``nearest_share`` that were the nearest.
     """
     hotels = _with_traits(hotels)
     is_past = F.col("searched_at") < F.lit(held_out_from)
     steps = {"distance_km": radius_km / 25, **_TRAITS}
-    comparisons = _comparisons(searches.where(is_past), hotels, radius_km)
+    comparisons = _comparisons(searches.where(is_past), hotels, radius_km, rivals)
     model = training.fit_logistic(comparisons, steps, model_path, intercept=False)
 
     penalty = F.lit(0.0)
@@ -120,11 +127,14 @@ def fit_distance_decay(spark: SparkSession, data_dir: str, radius_km: float = 1.
     return distance_decay(searches, read_table(spark, data_dir, "hotels"), radius_km)
 
 
-def rank_hotels_for_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_hotels_for_search(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The three hotels to show for each recent search, learned from the picks of earlier ones."""
     searches = read_searches(spark, data_dir, "searched_at", "picked_hotel_id")
     hotels = read_table(spark, data_dir, "hotels")
-    return run_ranking_model(searches, hotels, fresh_folder(spark, "ranking-model")).predictions
+    output = output or fresh_folder(spark, "ranking-model")
+    return run_ranking_model(searches, hotels, output).predictions
 
 
 def _logistic_curve(examples: DataFrame, base_log_odds: float) -> list[float]:
@@ -178,18 +188,23 @@ def _picks_in_range(searches: DataFrame, hotels: DataFrame, radius_km: float) ->
     return within_radius(with_distance(picks, **ends), radius_km)
 
 
-def _comparisons(searches: DataFrame, hotels: DataFrame, radius_km: float) -> DataFrame:
-    """The differences between each pick and the hotels in range; half are turned around."""
-    spots = merge_positions(searches, F.count("*").alias("searches"), by=["picked_hotel_id"])
+def _comparisons(
+    searches: DataFrame, hotels: DataFrame, radius_km: float, rivals: int
+) -> DataFrame:
+    """The differences between each pick and the hotels it was among; half are turned around."""
+    choice = ["picked_hotel_id", "lat", "lon"]
+    spots = merge_positions(searches, F.count("*").alias("searches"), by=choice[:1])
     picks = _picks_in_range(spots, hotels, radius_km)
     picks = materialize(picks.withColumnRenamed("distance_km", "picked_distance_km"))
-    rivals = materialize(merge_positions(hotels, F.count("*").alias("hotels"), by=list(_TRAITS)))
     differences = (
         f"if(label, 1, -1) * (picked_{name} - {name}) AS {name}"
         for name in ("distance_km", *_TRAITS)
     )
+    is_pick = F.col("hotel_id") == F.col("picked_hotel_id")
     return (
-        distance_join(picks, rivals, radius_km)
-        .selectExpr("*", "hash(left_lat, right_lat) > 0 AS label")
-        .selectExpr("label", "searches * hotels AS weight", *differences)
+        nearest(picks, hotels, key=choice, target_id="hotel_id", k=rivals, max_km=radius_km)
+        .withColumn("among", F.bool_or(is_pick).over(Window.partitionBy(choice)))
+        .where(F.col("among") & ~is_pick)
+        .selectExpr("*", "hash(lat, hotel_id) > 0 AS label")
+        .selectExpr("label", "searches AS weight", *differences)
     )

@@ -60,10 +60,11 @@ def run_price_model(
     return training.report("hotel prices", predictions, quality)
 
 
-def predict_hotel_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_hotel_price(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A predicted price for every hotel that lacks one or is held out to test the model."""
     hotels, restaurants = (read_table(spark, data_dir, name) for name in ("hotels", "restaurants"))
-    return run_price_model(hotels, restaurants, fresh_folder(spark, "price-model")).predictions
+    output = output or fresh_folder(spark, "price-model")
+    return run_price_model(hotels, restaurants, output).predictions
 
 
 def _with_features(hotels: DataFrame, restaurants: DataFrame) -> tuple[DataFrame, list[str]]:

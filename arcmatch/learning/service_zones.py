@@ -46,10 +46,13 @@ def run_zoning(
     raise RuntimeError(f"the zones did not settle in {_MAX_PASSES} passes")
 
 
-def learn_service_zones(spark: SparkSession, data_dir: str, zones: int = 20) -> DataFrame:
+def learn_service_zones(
+    spark: SparkSession, data_dir: str, zones: int = 20, output: str | None = None
+) -> DataFrame:
     """All restaurants divided into compact service zones."""
     restaurants = read_points(spark, data_dir, "restaurants", "restaurant_id")
-    return run_zoning(restaurants, zones, fresh_folder(spark, "zone-centres")).drop("lat", "lon")
+    output = output or fresh_folder(spark, "zone-centres")
+    return run_zoning(restaurants, zones, output).drop("lat", "lon")
 
 
 def _starting_centres(located: DataFrame, zones: int) -> np.ndarray:

@@ -88,6 +88,18 @@ def test_listings_are_mostly_matched_rightly_and_ignore_hidden_verdicts(spark, f
     assert accuracy == pytest.approx(run.quality["accuracy"]) and accuracy > 0.88
 
 
+def test_a_respelled_hotel_is_found_behind_nearer_lookalikes(spark, folders, tmp_path):
+    data_dir = folders["medium"]
+    listings, hotels = (read_table(spark, data_dir, t) for t in ("partner_listings", "hotels"))
+    # Made-up names that all begin and end alike.
+    names = ["Marqqqqqqqqqqqqina", "Marzzzzzzzzzzzzina", "Marbellavistoriolina"]
+    houses = [(-n, name, -70 + n / 10_000, 3.0) for n, name in enumerate(names, 1)]
+    listing = (-5, "a", "Marbelavistoriolina", -70.0, 3.0, False)
+    listings = listings.union(frame(spark, [listing], "partner_listings"))
+    run = run_listing_model(listings, hotels.union(frame(spark, houses, "hotels")), str(tmp_path))
+    assert run.predictions.where("listing_id = -5").first().predicted_hotel_id == -3
+
+
 def test_ranking_beats_distance_alone(spark, folders, tmp_path):
     searches = read_searches(spark, folders["medium"], "searched_at", "picked_hotel_id")
     run = run_ranking_model(searches, read_table(spark, folders["medium"], "hotels"), str(tmp_path))
@@ -151,6 +163,13 @@ def test_distance_decay_has_no_fit_without_overlap(spark, picked_hotel_id, posit
     assert rows_of(distance_decay(searches, hotels, 1)) == [(2, positives, None, None)]
 
 
+def test_distance_decay_sees_an_overlap_of_less_than_a_millimetre(spark):
+    eastward = [0.001, 0.001 + 1e-9, 0.002]
+    hotels = frame(spark, [(n, "", 0.0, lon) for n, lon in enumerate(eastward)], "hotels")
+    searches = frame(spark, [{"lat": 0.0, "lon": 0.0, "picked_hotel_id": 1}], "searches")
+    assert distance_decay(searches, hotels, 1).first().slope < 0
+
+
 @pytest.mark.parametrize("folder", ["odd", "small", "dense"])
 def test_service_zones_are_settled_and_compact(spark, folders, folder):
     restaurants = read_points(spark, folders[folder], "restaurants", "restaurant_id")
