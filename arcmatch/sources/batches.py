@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from arcmatch.plans.ordered import top_per_group
+from arcmatch.sources.files import conform, matching_paths
+from arcmatch.sources.parts import PartedTable
 
 # The batch that holds a table's starting rows; streams number theirs from 0.
 INITIAL_BATCH = -1
 
+# This many batches are looked for by name, before all folders are listed.
+_RECENT_BATCHES = 32
+
 
 class BatchTable:
     """An append-only table."""
@@ -28,18 +33,24 @@ class BatchTable:
         self._schema = StructType.fromDDL(schema)
         self.columns = self._schema.names
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        pattern = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch=*/_SUCCESS")
-        file_system = pattern.getFileSystem(self._spark._jsc.hadoopConfiguration())
-        markers = file_system.globStatus(pattern) or []
-        numbers = (int(m.getPath().getParent().getName().removeprefix("batch=")) for m in markers)
-        return sorted(number for number in numbers if before is None or number < before)
+    def batches(self, before: int | None = None, since: int = INITIAL_BATCH) -> list[int]:
+        """The numbers of the complete batches, ascending. A short range lists no other folder."""
+        if before is not None and before <= since:
+            return []
+        is_short = before is not None and before - since <= _RECENT_BATCHES
+        names = f"{{{','.join(map(str, range(since, before)))}}}" if is_short else "*"
+        markers = matching_paths(self._spark, f"{self.path}/batch={names}/_SUCCESS")
+        numbers = (int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
+        return sorted(n for n in numbers if n >= since and (before is None or n < before))
+
+    def last(self, before: int | None = None) -> list[int]:
+        """The number of the newest complete batch, in a list that is empty if there is none."""
+        recent = [] if before is None else self.batches(before, before - _RECENT_BATCHES)
+        return (recent or self.batches(before))[-1:]
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch, replacing an earlier attempt at it, and return the stored rows."""
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        typed.write.mode("overwrite").parquet(self._folder(batch_id))
+        conform(rows, self._schema).write.mode("overwrite").parquet(self.folder(batch_id))
         return self.read([batch_id])
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
@@ -48,7 +59,7 @@ class BatchTable:
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The rows of the newest batch, for state that every batch replaces."""
-        return self.read(self.batches(before)[-1:])
+        return self.read(self.last(before))
 
     def read_numbered(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with their number in ``batch``."""
@@ -56,17 +67,18 @@ class BatchTable:
         reader = self._spark.read.schema(schema)
         if batch_ids:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batch_ids))
+        return reader.parquet(*map(self.folder, batch_ids))
 
-    def _folder(self, batch_id: int) -> str:
+    def folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"
 
 
 class KeyedTable:
     """A table with one current row per key, where a batch writes only the rows that it changes.
 
-    Reading merges the changes into the last snapshot. Every ``compact_every`` batches the result
-    becomes the next snapshot, after which older folders are no longer read.
+    Reading merges the changes into the last snapshot. After ``compact_every`` batches the result
+    becomes the next snapshot, and older folders are no longer read. Snapshots are divided by the
+    first key, so that looking up a few keys reads a few parts.
 
     Args:
         keys: The columns that identify a row.
@@ -82,48 +94,51 @@ class KeyedTable:
         version: Sequence[str] = (),
         compact_every: int = 16,
     ):
+        self._spark, self._schema = spark, schema
         self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
         self._changes = BatchTable(spark, f"{path}/changes", schema)
         self._keys, self._version, self._compact_every = keys, version, compact_every
 
     def last_batch(self) -> int | None:
         """The number of the newest complete batch; None if nothing is stored."""
-        return max(self._snapshots.batches() + self._changes.batches(), default=None)
+        return max(self._snapshots.last() + self._changes.last(), default=None)
 
-    def initialize(self, rows: DataFrame) -> DataFrame:
+    def initialize(self, rows: DataFrame) -> None:
         """Store the starting rows, which have one row per key."""
-        return self._snapshots.write(rows, INITIAL_BATCH)
+        self._snapshot(INITIAL_BATCH).write(rows)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch of new and changed rows, and return them as stored."""
         stored = self._changes.write(rows, batch_id)
-        if (batch_id + 1) % self._compact_every == 0:
-            merged = self._merged(self._snapshots.batches(before=batch_id), before=batch_id + 1)
-            self._snapshots.write(self._newest(merged), batch_id)
+        earlier = self._snapshots.last(before=batch_id)
+        if batch_id - max(earlier, default=INITIAL_BATCH) >= self._compact_every:
+            self._snapshot(batch_id).write(self._merged(earlier, before=batch_id + 1))
         return stored
 
-    def read(self, before: int | None = None, among: DataFrame | Column | None = None) -> DataFrame:
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch.
 
-        ``among`` restricts the keys, by a table of them or by a condition on them, so that only
-        their rows are shuffled.
+        ``among`` is a table of values of the first key; only their rows are read and shuffled.
         """
-        rows = self._merged(self._snapshots.batches(before), before)
-        if isinstance(among, DataFrame):
-            rows = rows.join(among, among.columns, "left_semi")
-        elif among is not None:
-            rows = rows.where(among)
-        return self._newest(rows) if self._changes.batches(before) else rows.drop("batch")
-
-    def _merged(self, snapshots: list[int], before: int | None) -> DataFrame:
-        newest = max(snapshots, default=INITIAL_BATCH)
-        since = [number for number in self._changes.batches(before) if number > newest]
-        snapshot = self._snapshots.read_numbered(snapshots[-1:])
-        return snapshot.union(self._changes.read_numbered(since))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        order = [F.desc_nulls_last(name) for name in (*self._version, "batch")]
-        return top_per_group(rows, self._keys, order, 1, "_age").select(self._changes.columns)
+        return self._merged(self._snapshots.last(before), before, among)
+
+    def _snapshot(self, batch_id: int) -> PartedTable:
+        folder = self._snapshots.folder(batch_id)
+        return PartedTable(self._spark, folder, self._schema, self._keys[0])
+
+    def _merged(
+        self, snapshot: list[int], before: int | None, among: DataFrame | None = None
+    ) -> DataFrame:
+        later = self._changes.batches(before, since=max(snapshot, default=INITIAL_BATCH) + 1)
+        rows = self._changes.read_numbered(later)
+        for number in snapshot:
+            rows = rows.union(self._snapshot(number).parts_with(among).select("*", F.lit(number)))
+        if among is not None:
+            rows = rows.join(among, self._keys[0], "left_semi")
+        if later:
+            order = [F.desc_nulls_last(name) for name in (*self._version, "batch")]
+            rows = top_per_group(rows, self._keys, order, 1, "_age")
+        return rows.select(self._changes.columns)
 
 
 def split_by_arrival(feeds: Sequence[DataFrame], batches: int) -> list[Column]:

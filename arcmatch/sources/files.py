@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 FORMATS = ("parquet", "csv", "json")
@@ -47,6 +48,18 @@ def read_files(
     return reader.load(path, file_format)
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of a schema, in its order and with its types."""
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob, on any store that Spark can read."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
+
+
 def _check_format(file_format: str) -> None:
     if file_format not in FORMATS:
         raise ValueError(f"unknown format {file_format!r}; choose from {FORMATS}")

@@ -14,6 +14,7 @@ from arcmatch.operators.neighborhood import aggregate_within
 from arcmatch.operators.points import merge_positions
 from arcmatch.plans.checkpoints import fresh_folder, materialize
 from arcmatch.sources.batches import BatchTable, KeyedTable
+from arcmatch.sources.parts import FixedPlaces
 from arcmatch.sources.tables import read_table
 from arcmatch.streaming.feeds import MAX_CLOCK_GAP_MICROS, StreamJob, punctual, replay
 
@@ -56,8 +57,9 @@ class HotelDemand(StreamJob):
 
     def __init__(self, hotels: DataFrame, radius_km: float, min_searches: int, output: str):
         super().__init__(hotels.sparkSession, output)
-        self._hotels = hotels.select("hotel_id", "lat", "lon")
         self._radius_km, self._min_searches = check_radius(radius_km), min_searches
+        hotels = hotels.select("hotel_id", "lat", "lon")
+        self._hotels = FixedPlaces(hotels, self._radius_km, f"{output}/hotels")
         self._panes = BatchTable(self.spark, f"{output}/panes", self._PANES)
         keys = ["hotel_id", "window_start"]
         self._windows = KeyedTable(self.spark, f"{output}/windows", self._WINDOWS, keys)
@@ -82,8 +84,9 @@ class HotelDemand(StreamJob):
 
         total_km = weighted_total("searches", lambda km: km)
         sums = {"searches": total("searches"), "total_km": total_km}
+        hotels = self._hotels.around(spots)
         added = aggregate_within(
-            self._hotels, spots, self._radius_km, sums, key=["hotel_id"], by=["pane"]
+            hotels, spots, self._radius_km, sums, key=["hotel_id"], by=["pane"]
         )
         carried = self._panes.read_last(before=batch_id).where(F.col("pane") > closed_until)
         panes = self._panes.write(
@@ -105,13 +108,18 @@ class HotelDemand(StreamJob):
         self._windows.upsert(windows, batch_id)
 
 
-def stream_cell_counts(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_cell_counts(
+    spark: SparkSession, data_dir: str, batches: int = 3, output: str | None = None
+) -> DataFrame:
     """Hourly searches and picks per cell of a tenth of a degree, for a live demand map."""
-    job = CellCounts(spark, 10.0, fresh_folder(spark, "cell-counts"))
+    job = CellCounts(spark, 10.0, output or fresh_folder(spark, "cell-counts"))
     return replay(job, data_dir, ["searches"], batches)
 
 
-def stream_hotel_demand(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_hotel_demand(
+    spark: SparkSession, data_dir: str, batches: int = 3, output: str | None = None
+) -> DataFrame:
     """The one-day windows with ten or more searches within walking distance of a hotel."""
-    job = HotelDemand(read_table(spark, data_dir, "hotels"), 1.0, 10, fresh_folder(spark, "demand"))
+    output = output or fresh_folder(spark, "demand")
+    job = HotelDemand(read_table(spark, data_dir, "hotels"), 1.0, 10, output)
     return replay(job, data_dir, ["searches"], batches)

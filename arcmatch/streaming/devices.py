@@ -23,6 +23,7 @@ from arcmatch.plans.balance import Lookup
 from arcmatch.plans.checkpoints import fresh_folder, materialize
 from arcmatch.plans.ordered import top_per_group, with_previous
 from arcmatch.sources.batches import BatchTable, KeyedTable
+from arcmatch.sources.parts import FixedPlaces
 from arcmatch.sources.tables import read_table
 from arcmatch.streaming.feeds import MAX_CLOCK_GAP_MICROS, StreamJob, punctual, replay
 
@@ -70,8 +71,8 @@ class GeofenceEvents(_DeviceJob):
 
     def __init__(self, hotels: DataFrame, radius_km: float, output: str):
         super().__init__(hotels.sparkSession, output, "events", self._EVENTS)
-        self._hotels = hotels.select("hotel_id", "lat", "lon")
-        self._radius_km = check_radius(radius_km)
+        self._radius_km, hotels = check_radius(radius_km), hotels.select("hotel_id", "lat", "lon")
+        self._hotels = FixedPlaces(hotels, self._radius_km, f"{output}/hotels")
         self._unsettled = BatchTable(self.spark, f"{output}/unsettled", _SEARCH)
         self._last_settled = KeyedTable(self.spark, f"{output}/last_settled", _SEARCH, _DEVICE)
 
@@ -87,7 +88,7 @@ class GeofenceEvents(_DeviceJob):
         track = searches.withColumn("is_final", settled)
         track = track.unionByName(known, allowMissingColumns=True)
         moves = with_previous(track, _DEVICE, _IN_ORDER, ["lat", "lon"])
-        return self._crossings(moves.where("is_final IS NOT NULL"))
+        return self._crossings(materialize(moves.where("is_final IS NOT NULL")))
 
     def _crossings(self, moves: DataFrame) -> DataFrame:
         """The hotels that are near one end of a move and not near the other."""
@@ -100,7 +101,7 @@ class GeofenceEvents(_DeviceJob):
             " AS (event, lat, lon, other_lat, other_lon)",
         )
         from_other_end = haversine_km("other_lat", "other_lon", "right_lat", "right_lon")
-        near = distance_join(ends, self._hotels, self._radius_km)
+        near = distance_join(ends, materialize(self._hotels.around(ends)), self._radius_km)
         return near.where(F.coalesce(from_other_end > self._radius_km, F.lit(True)))
 
 
@@ -160,14 +161,18 @@ class SearchSessions(_DeviceJob):
         return Lookup(slots, [*_DEVICE, "slot"]).join(pieces)
 
 
-def stream_geofence_events(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_geofence_events(
+    spark: SparkSession, data_dir: str, batches: int = 3, output: str | None = None
+) -> DataFrame:
     """Every time that a device came within 100 m of a hotel, or left again."""
     hotels = read_table(spark, data_dir, "hotels")
-    job = GeofenceEvents(hotels, 0.1, fresh_folder(spark, "geofence"))
+    job = GeofenceEvents(hotels, 0.1, output or fresh_folder(spark, "geofence"))
     return replay(job, data_dir, ["searches"], batches)
 
 
-def stream_search_sessions(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_search_sessions(
+    spark: SparkSession, data_dir: str, batches: int = 3, output: str | None = None
+) -> DataFrame:
     """Each device's searches cut at pauses of over half an hour, with how far it roamed in each."""
-    job = SearchSessions(spark, 30, fresh_folder(spark, "sessions"))
+    job = SearchSessions(spark, 30, output or fresh_folder(spark, "sessions"))
     return replay(job, data_dir, ["searches"], batches)

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from arcmatch.functions.sphere import check_radius, invalid_position, valid_position
+from arcmatch.functions.clock import MINUTE_MICROS, period_start
+from arcmatch.functions.sphere import check_radius, invalid_position
 from arcmatch.operators.joins import distance_join
 from arcmatch.plans import zones
-from arcmatch.plans.balance import PIECE, into_pieces
-from arcmatch.plans.checkpoints import fresh_folder
-from arcmatch.plans.limits import task_count
+from arcmatch.plans.balance import PIECE
+from arcmatch.plans.checkpoints import fresh_folder, materialize
 from arcmatch.plans.zones import CELL, PROBE, TARGET
-from arcmatch.sources.batches import INITIAL_BATCH, BatchTable
+from arcmatch.sources.batches import INITIAL_BATCH, BatchTable, KeyedTable
 from arcmatch.sources.files import read_files
+from arcmatch.sources.parts import FixedPlaces
 from arcmatch.sources.tables import SCHEMAS, read_table
 from arcmatch.streaming.feeds import StreamJob, punctual, replay
 
@@ -23,19 +24,22 @@ class SearchMatches(StreamJob):
     """Appends each search's close hotels to ``pairs``, and unusable searches to ``quarantine``.
 
     Searches may come in any order and be redelivered at any time. Remembering all ids would make
-    the state grow for ever, so a batch is instead checked against the stored rows of its own span
-    of ``received_at``, which Parquet statistics find without reading the rest.
+    the state grow for ever. Instead, ``arrivals`` records which batches stored rows of each minute
+    of ``received_at``, and a batch is checked against only those that share a minute with it.
     """
 
     _PAIRS = (
         "search_id BIGINT, hotel_id BIGINT, searched_at TIMESTAMP, distance_km DOUBLE,"
         " received_at TIMESTAMP"
     )
+    _ARRIVALS = "minute TIMESTAMP, stored_by BIGINT"
 
     def __init__(self, hotels: DataFrame, radius_km: float, output: str):
         super().__init__(hotels.sparkSession, output)
-        self._hotels = hotels.select("hotel_id", "lat", "lon")
-        self._radius_km = check_radius(radius_km)
+        self._radius_km, hotels = check_radius(radius_km), hotels.select("hotel_id", "lat", "lon")
+        self._hotels = FixedPlaces(hotels, self._radius_km, f"{output}/hotels")
+        keys = ["minute", "stored_by"]
+        self._arrivals = KeyedTable(self.spark, f"{output}/arrivals", self._ARRIVALS, keys)
         self._pairs = BatchTable(self.spark, f"{output}/pairs", self._PAIRS)
         self._quarantine = BatchTable(self.spark, f"{output}/quarantine", SCHEMAS["searches"])
 
@@ -50,42 +54,42 @@ class SearchMatches(StreamJob):
         return self._quarantine.read()
 
     def _process(self, searches: DataFrame, batch_id: int) -> None:
-        received = F.unix_micros("received_at")
-        span = searches.agg(F.min(received), F.max(received)).first()
-        same_span = F.col("received_at").between(*(F.timestamp_micros(F.lit(t or 0)) for t in span))
+        minute = period_start("received_at", MINUTE_MICROS).alias("minute")
+        arrivals = self._arrivals.read(batch_id, among=searches.select(minute).distinct())
+        earlier = arrivals.agg(F.collect_set("stored_by")).first()[0]
 
         def unseen(rows: DataFrame, table: BatchTable) -> DataFrame:
-            stored = table.read(table.batches(before=batch_id)).where(same_span)
-            return rows.distinct().join(stored, "search_id", "left_anti")
+            return rows.distinct().join(table.read(earlier), "search_id", "left_anti")
 
         unusable = unseen(searches.where(invalid_position()), self._quarantine)
-        self._quarantine.write(unusable, batch_id)
+        unusable = self._quarantine.write(unusable, batch_id)
         usable = searches.select("search_id", "searched_at", "received_at", "lat", "lon")
-        pairs = distance_join(unseen(usable, self._pairs), self._hotels, self._radius_km)
-        self._pairs.write(pairs, batch_id)
+        hotels = materialize(self._hotels.around(usable))
+        pairs = distance_join(unseen(usable, self._pairs), hotels, self._radius_km)
+        stored = self._pairs.write(pairs, batch_id).select(minute).union(unusable.select(minute))
+        self._arrivals.upsert(stored.distinct().withColumn("stored_by", F.lit(batch_id)), batch_id)
 
 
 class ChangeAlerts(StreamJob):
     """Appends to ``alerts`` each hotel change that follows a nearby search within a day.
 
-    Two watermarked streams are joined on their cell. The cells that are busiest in a table of past
-    searches, or of past changes, are cut into pieces with a state of their own. The cuts are stored
-    on the first start, because state cannot move once it is written.
+    Two watermarked streams are joined on their cell. Any cell may turn busy, so the searches of
+    every cell are dealt by their id to ``pieces`` pieces with a state of their own, and the far
+    fewer changes are copied to each. State cannot move once it is written, so a job keeps the
+    number of pieces that it was first started with.
     """
 
     _ALERTS = "search_id BIGINT, change_id BIGINT, hotel_id BIGINT, price INT, distance_km DOUBLE"
-    _CUTS = f"{CELL} BIGINT, _left_cuts INT, _right_cuts INT"
 
-    def __init__(
-        self, past_searches: DataFrame, past_changes: DataFrame, radius_km: float, output: str
-    ):
-        super().__init__(past_searches.sparkSession, output)
+    def __init__(self, spark: SparkSession, radius_km: float, output: str, pieces: int = 16):
+        super().__init__(spark, output)
+        if pieces < 1:
+            raise ValueError(f"at least one piece is needed, got {pieces!r}")
         self._radius_km = check_radius(radius_km)
-        self._cuts = BatchTable(self.spark, f"{output}/cuts", self._CUTS)
-        if not self._cuts.batches():
-            left = self._busy_cells(past_searches, "_left_cuts")
-            right = self._busy_cells(past_changes, "_right_cuts")
-            self._cuts.write(left.join(right, CELL, "full"), INITIAL_BATCH)
+        layout = BatchTable(spark, f"{output}/layout", "pieces INT")
+        if not layout.batches():
+            layout.write(spark.range(1).select(F.lit(pieces).alias("pieces")), INITIAL_BATCH)
+        self._pieces = layout.read().first().pieces
 
     def writer(self, searches: DataFrame, changes: DataFrame) -> DataStreamWriter:
         searches = zones.locate(punctual(searches, "search_id", "searched_at"), PROBE)
@@ -96,12 +100,11 @@ class ChangeAlerts(StreamJob):
             changes.select(*TARGET, "change_id", "changed_at", "hotel_id", "price"),
             self._radius_km,
         )
-        # Fewer cells than there are tasks can hold more than one task's share of a feed.
-        cuts = F.broadcast(self._cuts.read())
+        searches = searches.withColumn(PIECE, F.pmod(F.hash("search_id"), F.lit(self._pieces)))
+        changes = changes.withColumn(PIECE, F.expr(f"explode(sequence(0, {self._pieces - 1}))"))
         within_a_day = F.expr("changed_at BETWEEN searched_at AND searched_at + INTERVAL 24 HOURS")
         alerts = (
-            into_pieces(searches.join(cuts, CELL, "left"), "left")
-            .join(into_pieces(changes.join(cuts, CELL, "left"), "right"), [CELL, PIECE])
+            searches.join(changes, [CELL, PIECE])
             .where(within_a_day & zones.in_reach())
             .withColumn("distance_km", zones.pair_km())
             .select("search_id", "change_id", "hotel_id", "price", "distance_km")
@@ -111,22 +114,19 @@ class ChangeAlerts(StreamJob):
     def result(self) -> DataFrame:
         return read_files(self.spark, f"{self.output}/alerts", self._ALERTS)
 
-    def _busy_cells(self, past: DataFrame, name: str) -> DataFrame:
-        """The cells with more than one task's share of the rows, and how many shares they have."""
-        cell = zones.home_cell(self._radius_km * zones.CELL_RADII).alias(CELL)
-        counts = past.where(valid_position()).groupBy(cell).count()
-        shares = F.col("count") / counts.agg(F.sum("count")).scalar() * task_count(self.spark)
-        return counts.select(CELL, F.ceil(shares).alias(name)).where(F.col(name) > 1)
-
 
-def stream_distance_join(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_distance_join(
+    spark: SparkSession, data_dir: str, batches: int = 3, output: str | None = None
+) -> DataFrame:
     """Arriving searches matched with the hotels right next to them, each pair exactly once."""
-    job = SearchMatches(read_table(spark, data_dir, "hotels"), 0.1, fresh_folder(spark, "matches"))
+    hotels = read_table(spark, data_dir, "hotels")
+    job = SearchMatches(hotels, 0.1, output or fresh_folder(spark, "matches"))
     return replay(job, data_dir, ["searches"], batches)
 
 
-def stream_change_alerts(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_change_alerts(
+    spark: SparkSession, data_dir: str, batches: int = 3, output: str | None = None
+) -> DataFrame:
     """Alerts for recent searchers when a hotel within walking distance of their search changes."""
-    feeds = ["searches", "hotel_changes"]
-    past = (read_table(spark, data_dir, feed) for feed in feeds)
-    return replay(ChangeAlerts(*past, 1.0, fresh_folder(spark, "alerts")), data_dir, feeds, batches)
+    job = ChangeAlerts(spark, 1.0, output or fresh_folder(spark, "alerts"))
+    return replay(job, data_dir, ["searches", "hotel_changes"], batches)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from arcmatch.functions.cleaning import known_price
@@ -11,31 +12,39 @@ from arcmatch.jobs.hotel_feed import HotelStore
 from arcmatch.operators.measures import count, smallest
 from arcmatch.operators.neighborhood import aggregate_within, having_neighbor
 from arcmatch.plans.checkpoints import fresh_folder, materialize
+from arcmatch.plans.ordered import top_per_group
 from arcmatch.sources.batches import KeyedTable
+from arcmatch.sources.parts import AREA, FixedPlaces, areas_around, with_area
 from arcmatch.sources.tables import read_table
 from arcmatch.streaming.feeds import StreamJob, replay
 
 _RESTAURANT = ["restaurant_id"]
+_SITE = [AREA, "hotel_id"]
 
 
 class NeighborCounts(StreamJob):
     """Keeps the number and the lowest price of the hotels near every restaurant.
 
     A minimum cannot be undone by subtraction, so a batch recounts the restaurants near the old or
-    new position of a changed hotel, and writes only those. Changes may arrive in any order.
+    new position of a changed hotel, and writes only those. Changes may arrive in any order. Hotels
+    are kept both by id and by area, so that a batch reads only what is near its changes.
     """
 
     _COUNTS = "restaurant_id BIGINT, hotels BIGINT, lowest_price INT"
+    _SITES = f"{AREA} BIGINT, hotel_id BIGINT, lat DOUBLE, lon DOUBLE, price INT, is_here BOOLEAN"
 
     def __init__(self, restaurants: DataFrame, hotels: DataFrame, radius_km: float, output: str):
         super().__init__(restaurants.sparkSession, output)
-        self._restaurants = restaurants.select(*_RESTAURANT, "lat", "lon")
+        restaurants = restaurants.select(*_RESTAURANT, "lat", "lon")
         self._radius_km = check_radius(radius_km)
+        self._restaurants = FixedPlaces(restaurants, self._radius_km, f"{output}/restaurants")
         self._hotels = HotelStore(self.spark, f"{output}/hotels")
+        self._sites = KeyedTable(self.spark, f"{output}/sites", self._SITES, _SITE)
         self._counts = KeyedTable(self.spark, f"{output}/counts", self._COUNTS, _RESTAURANT)
         self._hotels.initialize(hotels)
         if self._counts.last_batch() is None:
-            self._counts.initialize(self._count(self._restaurants, hotels))
+            self._sites.initialize(self._filed(hotels, is_here=True))
+            self._counts.initialize(self._count(restaurants, hotels))
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
         return changes.writeStream.foreachBatch(self._process)
@@ -46,18 +55,27 @@ class NeighborCounts(StreamJob):
     def _process(self, changes: DataFrame, batch_id: int) -> None:
         named = self._hotels.merge(changes, batch_id)
         old, new = (self._hotels.read(before, named) for before in (batch_id, batch_id + 1))
-        disturbed = materialize(old.union(new).select("lat", "lon"))
-        affected = materialize(having_neighbor(self._restaurants, disturbed, self._radius_km))
-        hotels = materialize(self._hotels.read(before=batch_id + 1).select("lat", "lon", "price"))
-        self._counts.upsert(self._count(affected, hotels), batch_id)
+        sites = self._filed(old, is_here=False).union(self._filed(new, is_here=True))
+        disturbed = materialize(sites)
+        self._sites.upsert(top_per_group(disturbed, _SITE, [F.desc("is_here")], 1), batch_id)
+        nearby = self._restaurants.around(disturbed)
+        affected = materialize(having_neighbor(nearby, disturbed, self._radius_km))
+        sites = self._sites.read(batch_id + 1, among=areas_around(affected, self._radius_km))
+        self._counts.upsert(self._count(affected, materialize(sites.where("is_here"))), batch_id)
+
+    def _filed(self, hotels: DataFrame, is_here: bool) -> DataFrame:
+        """Entries that say for each hotel's area that it stands there, or no longer does."""
+        return with_area(hotels, self._radius_km).withColumn("is_here", F.lit(is_here))
 
     def _count(self, restaurants: DataFrame, hotels: DataFrame) -> DataFrame:
         measures = {"hotels": count(), "lowest_price": smallest(known_price())}
         return aggregate_within(restaurants, hotels, self._radius_km, measures, key=_RESTAURANT)
 
 
-def stream_neighbor_counts(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_neighbor_counts(
+    spark: SparkSession, data_dir: str, batches: int = 3, output: str | None = None
+) -> DataFrame:
     """The hotels within walking distance of each restaurant, once the change feed has run."""
     restaurants, hotels = (read_table(spark, data_dir, name) for name in ("restaurants", "hotels"))
-    job = NeighborCounts(restaurants, hotels, 1.0, fresh_folder(spark, "neighbor-counts"))
+    job = NeighborCounts(restaurants, hotels, 1.0, output or fresh_folder(spark, "neighbor-counts"))
     return replay(job, data_dir, ["hotel_changes"], batches)

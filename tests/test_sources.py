@@ -7,9 +7,11 @@ import pytest
 from arcmatch import InvalidInputError, as_points
 from arcmatch.jobs.ingest import generate_points
 from arcmatch.operators.points import union_points
+from arcmatch.plans.limits import TASK_ROWS
 from arcmatch.sources.batches import BatchTable, KeyedTable
 from arcmatch.sources.csv_lines import parse_point_lines
 from arcmatch.sources.files import FORMATS, write_files
+from arcmatch.sources.parts import FixedPlaces
 from arcmatch.sources.synthetic import Box, uniform_points
 from arcmatch.sources.tables import read_table
 from tests.support import assert_same_rows, frame, rows_of
@@ -93,3 +95,21 @@ def test_keyed_table_keeps_the_newest_version_through_compaction(spark, tmp_path
     assert_same_rows(table.read(), [(1, 5, "new"), (2, None, "start"), (3, 1, "added")])
     assert_same_rows(table.read(before=1, among=spark.range(2, 4)), [(2, None, "start")])
     assert not any("batch=0" in path for path in table.read().inputFiles())
+
+
+def test_one_point_reads_only_the_parts_and_places_around_it(spark, tmp_path):
+    spark.conf.set(TASK_ROWS.key, "100")
+    places = spark.range(1800).selectExpr("id", "0.1D AS lat", "id / 5 - 180 AS lon")
+    stored = FixedPlaces(places, 1.0, str(tmp_path))
+    nearby = stored.around(frame(spark, [(0, 0.1, 179.999)]))
+    assert len(list(tmp_path.glob("parts=18/part=*"))) == 18 and len(nearby.inputFiles()) <= 2
+    assert {0} <= {row.id for row in nearby.collect()} <= {0, 1, 1799}
+    assert stored.around(frame(spark, [])).collect() == []
+
+
+def test_one_key_reads_one_part_of_a_keyed_table(spark, tmp_path):
+    spark.conf.set(TASK_ROWS.key, "100")
+    table = KeyedTable(spark, str(tmp_path), "id BIGINT", ["id"])
+    table.initialize(spark.range(1000))
+    found = table.read(among=frame(spark, [(7,)], "id INT"))
+    assert rows_of(found) == [(7,)] and len(found.inputFiles()) == 1

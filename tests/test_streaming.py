@@ -1,10 +1,12 @@
 """Streaming jobs must give the same result however their feeds are cut, repeated or interrupted."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from arcmatch.functions.sql import valid
+from arcmatch.plans.limits import TASK_ROWS
 from arcmatch.sources.batches import split_by_arrival
 from arcmatch.sources.tables import SCHEMAS, read_table
 from arcmatch.streaming import sql
@@ -13,7 +15,8 @@ from arcmatch.streaming.devices import GeofenceEvents, SearchSessions
 from arcmatch.streaming.feeds import read_feed
 from arcmatch.streaming.matches import ChangeAlerts, SearchMatches
 from arcmatch.streaming.neighbors import NeighborCounts
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, frame, run_sql
+from tests.world import START
 
 pytestmark = pytest.mark.concurrent
 
@@ -22,7 +25,7 @@ FEEDS = ["searches", "hotel_changes"]
 # For each job: the tables and values it is built from, its feeds, and what it must end up with.
 JOBS = {
     SearchMatches: (["hotels", 0.1], ["searches"], sql.STREAM_DISTANCE_JOIN),
-    ChangeAlerts: ([*FEEDS, 1.0], FEEDS, sql.STREAM_CHANGE_ALERTS),
+    ChangeAlerts: (["session", 1.0], FEEDS, sql.STREAM_CHANGE_ALERTS),
     CellCounts: (["session", 10.0], ["searches"], sql.STREAM_CELL_COUNTS),
     HotelDemand: (["hotels", 1.0, 10], ["searches"], sql.STREAM_HOTEL_DEMAND),
     GeofenceEvents: (["hotels", 0.1], ["searches"], sql.STREAM_GEOFENCE_EVENTS),
@@ -53,6 +56,10 @@ def test_job_survives_a_crash_and_a_redelivery(spark, tmp_path, folders, job_cla
         job.catch_up(*(read_feed(spark, str(tmp_path / feed), feed) for feed in feeds))
         return job
 
+    # Started under a tight limit, a job stores its fixed tables in several parts.
+    spark.conf.set(TASK_ROWS.key, "50")
+    job_class(*arguments, output)
+    spark.conf.unset(TASK_ROWS.key)
     early, *_ = split_by_arrival([tables[feed] for feed in feeds], 4)
     restart(early)
     restart(early)
@@ -76,3 +83,38 @@ def test_matches_take_any_order_and_quarantine_each_bad_search_once(spark, tmp_p
     assert_same_rows(job.result(), run_sql(folders["odd"], sql.STREAM_DISTANCE_JOIN))
     unusable = f"SELECT DISTINCT * FROM searches s WHERE NOT {valid('s')}"
     assert_same_rows(job.quarantined(), run_sql(folders["odd"], unusable))
+
+
+def searches_at(spark, ids, when):
+    row = {"searched_at": when, "received_at": when, "lat": 1.0, "lon": 1.0}
+    return frame(spark, [{"search_id": number, **row} for number in ids], "searches")
+
+
+def test_a_batch_of_matches_opens_no_history_from_other_minutes(spark, tmp_path):
+    hotels = frame(spark, [{"hotel_id": 7, "lat": 1.0, "lon": 1.0}], "hotels")
+    job, inbox = SearchMatches(hotels, 0.1, str(tmp_path)), str(tmp_path / "inbox")
+
+    def deliver(number):
+        when = START + timedelta(minutes=number)
+        searches_at(spark, [number], when).write.mode("append").parquet(inbox)
+        job.catch_up(read_feed(spark, inbox, "searches"))
+
+    deliver(0)
+    # The first batch is deliberately corrupted while the second runs, which must not notice.
+    files = {path: path.read_bytes() for path in tmp_path.glob("pairs/batch=0/*.parquet")}
+    for path, content in files.items():
+        path.write_bytes(bytes(len(content)))
+    deliver(1)
+    for path, content in files.items():
+        path.write_bytes(content)
+    assert_same_rows(job.result().select("search_id", "hotel_id"), [(0, 7), (1, 7)])
+
+
+def test_alerts_split_a_cell_that_turns_busy_after_the_start(spark, tmp_path):
+    job = ChangeAlerts(spark, 1.0, str(tmp_path / "output"))
+    searches_at(spark, range(2000), START).write.parquet(str(tmp_path / "searches"))
+    frame(spark, [], "hotel_changes").write.parquet(str(tmp_path / "hotel_changes"))
+    job.catch_up(*(read_feed(spark, str(tmp_path / feed), feed) for feed in FEEDS))
+    state = spark.read.format("statestore").option("joinSide", "left")
+    loads = state.load(f"{job.output}/progress").groupBy("partition_id").count().collect()
+    assert sum(row[1] for row in loads) == 2000 and max(row[1] for row in loads) < 1200
