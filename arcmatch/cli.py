@@ -54,12 +54,12 @@ def _join(args: argparse.Namespace) -> None:
 
 
 def _grid_join(args: argparse.Namespace) -> None:
-    """Join each scenario on a grid from a ladder, and record the runs."""
+    """Join two point tables, or each scenario in them, on a grid from a ladder."""
     run_grid_join(*_read_scenarios(build_session(), args), args.radius_km, args.ladder, args.output)
 
 
 def _sweep(args: argparse.Namespace) -> None:
-    """Report grids, candidates and matches for every scenario, radius and ladder."""
+    """Report grids, candidates and matches of two point tables for every radius and ladder."""
     run_radius_sweep(*_read_scenarios(build_session(), args), args.radii_km, args.output)
 
 
@@ -85,7 +85,8 @@ def _backfill(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder and save its result."""
-    result = all_queries()[args.name].run(build_session(), args.data_dir, **dict(args.set))
+    options = dict(args.set) | ({"output": args.keep_in} if args.keep_in else {})
+    result = all_queries()[args.name].run(build_session(), args.data_dir, **options)
     write_files(result, args.output, args.format)
 
 
@@ -95,7 +96,7 @@ def _list(args: argparse.Namespace) -> None:
 
 
 def _read_scenarios(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
-    return [read_files(spark, path, SCHEMAS["left_points"]) for path in (args.left, args.right)]
+    return [spark.read.parquet(path) for path in (args.left, args.right)]
 
 
 def _radius(text: str) -> float:
@@ -156,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("output")
     query.add_argument("--format", choices=FORMATS, default="parquet")
     query.add_argument("--set", type=_parameter, nargs="+", default=[], metavar="NAME=NUMBER")
+    query.add_argument("--keep-in", metavar="FOLDER", help="for the tables or models it stores")
 
     command("list", _list)
     return parser

@@ -1,7 +1,8 @@
 """The grid study: many independent pairs of point sets, joined and compared in one job.
 
-A scenario is one pair of sets. Both inputs have ``scenario_id``, ``lat``, ``lon`` and ``name``, and
-points of different scenarios never meet.
+A scenario is one pair of sets. Both inputs have ``lat`` and ``lon``, and may have ``name``. With a
+``scenario_id`` in both, points of different scenarios never meet. Without it the two tables are one
+scenario, and the results lack that column too.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arcmatch.functions.grid import VARIANTS
-from arcmatch.functions.sphere import STANDARD_RADII_KM, check_radii
+from arcmatch.functions.sphere import STANDARD_RADII_KM, check_radii, double_sql
 from arcmatch.operators import extremes, points
 from arcmatch.operators.grid import choose_grids, count_candidates, grid_distance_join
 from arcmatch.operators.measures import RING
@@ -22,12 +23,16 @@ from arcmatch.operators.neighborhood import count_pairs_by_ring
 from arcmatch.plans.checkpoints import fresh_folder, materialize
 from arcmatch.sources.files import write_files
 from arcmatch.sources.synthetic import STANDARD_BOXES, Box, uniform_points
-from arcmatch.sources.tables import read_points
+from arcmatch.sources.tables import read_points, read_table
 
 _SCENARIO = ["scenario_id"]
+_EXTENT = ["lat_limit", "lon_limit"]
+
+# The map extents of the study, as the largest absolute latitude and longitude in each.
+STANDARD_EXTENTS = ((10, 10), (35, 70), (70, 140), (90, 180))
 
 _PAIR_COLUMNS = (
-    *("scenario_id", "cells_per_degree", "ring"),
+    *("cells_per_degree", "ring"),
     *("left_name", "left_lat", "left_lon", "right_name", "right_lat", "right_lon", "distance_km"),
 )
 
@@ -47,10 +52,14 @@ def run_grid_join(
     Replaces ``output/pairs`` and ``output/runs``. A run record tells which grid a scenario got, how
     many candidates that grid pairs up, and how many of them matched.
     """
-    join = grid_distance_join(left, right, radius_km, ladder, _SCENARIO)
-    pairs = write_files(join.pairs.select(*_PAIR_COLUMNS), f"{output}/pairs")
-    matches = pairs.groupBy(_SCENARIO).agg(F.count("*").alias("matches"))
-    records = write_files(_run_records(join.grids, matches), f"{output}/runs")
+    left, right, on = _as_scenarios(left, right)
+    join = grid_distance_join(left, right, radius_km, ladder, on)
+    pairs = write_files(join.pairs.select(*on, *_PAIR_COLUMNS), f"{output}/pairs")
+    if on:
+        counted = join.grids.join(pairs.groupBy(on).agg(F.count("*").alias("matches")), on, "left")
+    else:
+        counted = join.grids.withColumn("matches", F.lit(pairs.count()).cast("long"))
+    records = write_files(_run_records(counted, on), f"{output}/runs")
     if show:
         pairs.show(show)
     return GridRun(pairs, records)
@@ -60,30 +69,52 @@ def run_radius_sweep(
     left: DataFrame, right: DataFrame, radii_km: Sequence[float], output: str
 ) -> DataFrame:
     """Save `compare_ladders` as ``output/csv`` and, one JSON record a line, as ``output/text``."""
-    report = materialize(compare_ladders(left, right, radii_km))
-    write_files(report, f"{output}/csv", "csv")
-    write_files(report, f"{output}/text", "json")
-    return report
+    return _save_report(compare_ladders(left, right, radii_km), output)
+
+
+def run_extent_study(
+    left: DataFrame,
+    right: DataFrame,
+    radii_km: Sequence[float],
+    extents: Sequence[tuple[float, float]],
+    output: str,
+) -> DataFrame:
+    """`run_radius_sweep` on two plain tables, with a scenario for each extent of the map.
+
+    An extent keeps the points up to its ``lat_limit`` and ``lon_limit`` from the origin, and is
+    reported even if it keeps none.
+    """
+    radii, (*sides, _) = check_radii(radii_km), _as_scenarios(left, right)
+    structs = (F.struct(*map(F.lit, extent)) for extent in dict.fromkeys(map(tuple, extents)))
+    limits = F.inline(F.array(*structs)).alias(*_EXTENT)
+    is_kept = "abs(lat) <= lat_limit AND abs(lon) <= lon_limit"
+    left, right = (side.select(limits, "lat", "lon").where(is_kept) for side in sides)
+    listed = left.sparkSession.range(1, numPartitions=1).select(limits)
+    measured = listed.join(points.joint_extent(left, right, _EXTENT), _EXTENT, "left")
+    measured = measured.fillna(0, ["left_count", "right_count"])
+    return _save_report(_compare(left, right, measured, radii, _EXTENT), output)
 
 
 def compare_ladders(left: DataFrame, right: DataFrame, radii_km: Sequence[float]) -> DataFrame:
     """The run record that each scenario, radius and ladder would get, without listing any pairs."""
-    extents = points.joint_extent(left, right, _SCENARIO)
-    grids = materialize(choose_grids(extents, radii_km))
-    grids = count_candidates(left, right, grids, _SCENARIO)
-    return _run_records(grids, matches_by_radius(left, right, extents, radii_km))
+    left, right, on = _as_scenarios(left, right)
+    return _compare(left, right, points.joint_extent(left, right, on), radii_km, on)
 
 
 def matches_by_radius(
-    left: DataFrame, right: DataFrame, scenarios: DataFrame, radii_km: Sequence[float]
+    left: DataFrame, right: DataFrame, radii_km: Sequence[float], on: Sequence[str] = ()
 ) -> DataFrame:
-    """The ``matches`` of all ``scenarios`` at every radius, from one join at the largest."""
+    """The ``matches`` at every ``radius_km``, from one join at the largest.
+
+    A group of ``on`` that has no match at any radius is left out.
+    """
     radii = check_radii(radii_km)
-    rings = scenarios.select(*_SCENARIO, F.posexplode(F.lit(radii)).alias(RING, "radius_km"))
-    counts = count_pairs_by_ring(left, right, radii, on=_SCENARIO)
-    so_far = F.sum(F.coalesce("pairs", F.lit(0))).over(Window.partitionBy(_SCENARIO).orderBy(RING))
-    joined = rings.join(counts, [*_SCENARIO, RING], "left")
-    return joined.select(*_SCENARIO, "radius_km", so_far.alias("matches"))
+    counts = count_pairs_by_ring(left, right, radii, on=on)
+    rings = range(len(radii))
+    totals = (F.expr(f"coalesce(sum(if({RING} <= {n}, pairs, 0)), 0) AS _{n}") for n in rings)
+    rows = ", ".join(f"{double_sql(radius)}, _{n}" for n, radius in enumerate(radii))
+    stacked = f"stack({len(radii)}, {rows}) AS (radius_km, matches)"
+    return counts.groupBy(*on).agg(*totals).selectExpr(*on, stacked)
 
 
 def random_scenarios(
@@ -106,24 +137,35 @@ def random_scenarios(
     return side(0, "L"), side(1, "R")
 
 
-def distance_join_coarse(spark: SparkSession, data_dir: str, radius_km: float = 50.0) -> DataFrame:
+def distance_join_coarse(
+    spark: SparkSession, data_dir: str, radius_km: float = 50.0, output: str | None = None
+) -> DataFrame:
     """Each scenario's close pairs, found on a grid from the coarse ladder."""
-    output = fresh_folder(spark, "coarse-join")
+    output = output or fresh_folder(spark, "coarse-join")
     return run_grid_join(*_read_sides(spark, data_dir), radius_km, "coarse", output).pairs
 
 
-def distance_join_fine(spark: SparkSession, data_dir: str, radius_km: float = 5.0) -> DataFrame:
+def distance_join_fine(
+    spark: SparkSession, data_dir: str, radius_km: float = 5.0, output: str | None = None
+) -> DataFrame:
     """Each scenario's close pairs, found on a grid from the fine ladder."""
-    output = fresh_folder(spark, "fine-join")
+    output = output or fresh_folder(spark, "fine-join")
     return run_grid_join(*_read_sides(spark, data_dir), radius_km, "fine", output).pairs
 
 
-def radius_sweep_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def radius_sweep_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Grid, candidates and matches for every scenario, standard radius and ladder, as a report."""
-    output = fresh_folder(spark, "sweep")
+    output = output or fresh_folder(spark, "sweep")
     return run_radius_sweep(*_read_sides(spark, data_dir), STANDARD_RADII_KM, output)
 
 
+def plain_tables_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Both ladders compared on restaurants and hotels, at every standard radius and map extent."""
+    tables = (read_table(spark, data_dir, name) for name in ("restaurants", "hotels"))
+    output = output or fresh_folder(spark, "extent-study")
+    return run_extent_study(*tables, STANDARD_RADII_KM, STANDARD_EXTENTS, output)
+
+
 def pair_counts(spark: SparkSession, data_dir: str, radius_km: float = 50.0) -> DataFrame:
     """How many candidates each ladder's grid tests for a scenario's matches, at one radius."""
     records = compare_ladders(*_read_sides(spark, data_dir), [radius_km])
@@ -134,7 +176,9 @@ def radius_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of matches of every scenario at each standard radius, zeros included."""
     left, right = _read_sides(spark, data_dir)
     scenarios = points.union_points(left, right).select(_SCENARIO).distinct()
-    return matches_by_radius(left, right, scenarios, STANDARD_RADII_KM)
+    rows = scenarios.withColumn("radius_km", F.explode(F.lit(list(STANDARD_RADII_KM))))
+    matches = matches_by_radius(left, right, STANDARD_RADII_KM, _SCENARIO)
+    return rows.join(matches, rows.columns, "left").fillna(0, "matches")
 
 
 def closest_pairs(spark: SparkSession, data_dir: str, radius_km: float = 50.0) -> DataFrame:
@@ -158,12 +202,41 @@ def _read_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return read_points(spark, data_dir, "left_points"), read_points(spark, data_dir, "right_points")
 
 
-def _run_records(grids: DataFrame, matches: DataFrame) -> DataFrame:
+def _as_scenarios(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both inputs as named points, and the column that tells their scenarios apart, if any."""
+    names = [{name.lower() for name in side.columns} for side in (left, right)]
+    on = [name for name in _SCENARIO if name in names[0] | names[1]]
+
+    def named_points(side: DataFrame, present: set[str], label: str) -> DataFrame:
+        if missing := [name for name in (*on, "lat", "lon") if name not in present]:
+            raise points.InvalidInputError(f"the {label} table has no column {', '.join(missing)}")
+        name = F.col("name") if "name" in present else F.lit(None)
+        return points.as_points(side.select(*on, "lat", "lon", name.cast("string").alias("name")))
+
+    return named_points(left, names[0], "left"), named_points(right, names[1], "right"), on
+
+
+def _compare(
+    left: DataFrame, right: DataFrame, extents: DataFrame, radii_km: Sequence[float], on: list[str]
+) -> DataFrame:
+    grids = count_candidates(left, right, materialize(choose_grids(extents, radii_km)), on)
+    matches = matches_by_radius(left, right, radii_km, on)
+    return _run_records(grids.join(matches, [*on, "radius_km"], "left"), on)
+
+
+def _run_records(grids: DataFrame, on: Sequence[str]) -> DataFrame:
     variant = F.create_map(*map(F.lit, itertools.chain(*VARIANTS.items())))[F.col("ladder")]
-    return grids.join(matches, matches.drop("matches").columns, "left").select(
-        *_SCENARIO,
+    return grids.select(
+        *on,
         "radius_km",
         variant.alias("variant"),
         *("left_count", "right_count", "cells_per_degree", "ring", "candidates"),
         F.coalesce("matches", F.lit(0)).alias("matches"),
     )
+
+
+def _save_report(report: DataFrame, output: str) -> DataFrame:
+    report = materialize(report)
+    write_files(report, f"{output}/csv", "csv")
+    write_files(report, f"{output}/text", "json")
+    return report

@@ -6,18 +6,18 @@ both axes are candidates. Longitude wraps around the globe; latitude does not.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcmatch.functions import grid
-from arcmatch.functions.names import columns_of
 from arcmatch.functions.sphere import check_radii, valid_position
 from arcmatch.operators.joins import distance_join, with_distance, within_radius
 from arcmatch.operators.points import LEFT_SOURCE, joint_extent, prefix_shared_columns, stack_sides
 from arcmatch.plans.balance import BalancedJoin, Lookup, spread
+from arcmatch.plans.checkpoints import materialize
 
 _SHAPE = ("cells_per_degree", "ring")
 _HELPERS = ("_tile", "_y", "_x", "_other_y", "_other_x")
@@ -69,12 +69,13 @@ def choose_grids(
     """The tightest safe grid for each extent (a row with ``max_abs_lat``), ladder and radius.
 
     Adds ``ladder``, ``radius_km``, ``cells_per_degree``, ``ring`` and ``step_km``. The last three
-    are null where even the widest rung is too short, as it is near a pole.
+    are null where even the widest rung is too short, as it is near a pole, or the extent is null.
     """
 
     def choice(ladder: str) -> Column:
         rung = grid.tightest_rung(ladder, "max_abs_lat", "radius_km")
-        return F.struct(F.lit(ladder).alias("ladder"), rung.alias("rung"))
+        known = F.when(F.col("max_abs_lat").isNotNull(), rung)
+        return F.struct(F.lit(ladder).alias("ladder"), known.alias("rung"))
 
     return (
         spread(extents)
@@ -101,29 +102,27 @@ def candidate_pairs(
 
 
 def grid_distance_join(
-    left: DataFrame, right: DataFrame, radius_km: float, ladder: str, on: Sequence[str]
+    left: DataFrame, right: DataFrame, radius_km: float, ladder: str, on: Sequence[str] = ()
 ) -> GridJoin:
-    """`distance_join` within each group of ``on``, using the group's tightest grid of a ladder.
+    """`distance_join` on the tightest grid of a ladder; with ``on``, each group gets its own.
 
-    A group that no grid fits is not compared pair by pair, but joined on latitude zones.
+    Points that no grid fits are not compared pair by pair, but joined on latitude zones.
     """
-    grids = Lookup(choose_grids(joint_extent(left, right, on), [radius_km], [ladder]), on)
-    left, right = (
-        grids.join(side.where(valid_position())).select(*columns_of(side), *_SHAPE)
-        for side in (left, right)
-    )
-    celled = (_in_cells(side.where("ring IS NOT NULL")) for side in (left, right))
+    grids = materialize(choose_grids(joint_extent(left, right, on), [radius_km], [ladder]))
+    with_shape = _shape_adder(grids.select(*on, *_SHAPE), on)
+    left, right = (with_shape(side.where(valid_position())) for side in (left, right))
+    celled = [_in_cells(side.where("ring IS NOT NULL")) for side in (left, right)]
     candidates = _tile_join(*celled, on).pairs(F.expr(_IN_RING)).drop(*_HELPERS)
-    gridless = distance_join(
-        left.where("ring IS NULL"), right.where("ring IS NULL").drop(*_SHAPE), radius_km, on=on
-    )
-    pairs = within_radius(with_distance(candidates), radius_km).unionByName(gridless)
-    counted = grids.table.join(candidates.groupBy(*on).count(), list(on), "left")
-    return GridJoin(pairs, counted.select(*grids.table.columns, _candidates("count")))
+    pairs = within_radius(with_distance(candidates), radius_km)
+    if not grids.where("ring IS NULL AND left_count > 0 AND right_count > 0").isEmpty():
+        gridless = left.where("ring IS NULL"), right.where("ring IS NULL").drop(*_SHAPE)
+        pairs = pairs.unionByName(distance_join(*gridless, radius_km, on=on))
+    points = stack_sides(*(side.select(*on, *_SHAPE, "_y", "_x") for side in celled))
+    return GridJoin(pairs, _with_candidates(grids, points, on))
 
 
 def count_candidates(
-    left: DataFrame, right: DataFrame, grids: DataFrame, on: Sequence[str]
+    left: DataFrame, right: DataFrame, grids: DataFrame, on: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``candidates`` to ``grids``: how many pairs of its group each grid would have to test.
 
@@ -131,14 +130,30 @@ def count_candidates(
     rings of that resolution are read off the result. ``grids`` come from `choose_grids` on the
     tables' `joint_extent`.
     """
-    resolution = [*on, "cells_per_degree"]
-    widest = grids.where("ring IS NOT NULL").groupBy(resolution).agg(F.max("ring").alias("ring"))
+    by_resolution = grids.where("ring IS NOT NULL").groupBy(*on, "cells_per_degree")
+    with_shape = _shape_adder(by_resolution.agg(F.max("ring").alias("ring")), on)
     points = stack_sides(*(side.select(*on, "lat", "lon") for side in (left, right)))
-    cells = (
-        _in_cells(Lookup(widest, on).join(points.where(valid_position())))
-        .groupBy(*resolution, "ring", "_y", "_x", "source")
-        .agg(F.count("*").alias("points"))
-    )
+    return _with_candidates(grids, _in_cells(with_shape(points.where(valid_position()))), on)
+
+
+def _shape_adder(shapes: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that lists each point once for every grid of its group."""
+    if on:
+        return Lookup(shapes, on).join
+    # Without groups there is at most one row per resolution.
+    listed = [
+        F.struct(F.lit(row.cells_per_degree).cast("double"), F.lit(row.ring).cast("int"))
+        for row in shapes.collect()
+    ]
+    literal = F.array(*listed).cast("ARRAY<STRUCT<cells_per_degree: DOUBLE, ring: INT>>")
+    return lambda points: points.select("*", F.inline(literal))
+
+
+def _with_candidates(grids: DataFrame, points: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Count from both sides' points, each in its cell at every resolution of its group."""
+    resolution = [*on, "cells_per_degree"]
+    by_cell = points.groupBy(*resolution, "ring", "_y", "_x", "source")
+    cells = by_cell.agg(F.count("*").alias("points"))
     is_left = F.col("source") == LEFT_SOURCE
     # A tile has a bounded number of cells however the points crowd, so no key needs cutting.
     tiles = _tile_join(cells.where(is_left), cells.where(~is_left), resolution)
