@@ -113,7 +113,9 @@ def run_restaurant_merge(restaurants: DataFrame, output: str, radius_km: float =
     )
 
 
-def merge_duplicate_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_duplicate_restaurants(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Map restaurants that are listed several times to one surviving id."""
     restaurants = read_table(spark, data_dir, "restaurants")
-    return run_restaurant_merge(restaurants, fresh_folder(spark, "survivors"))
+    return run_restaurant_merge(restaurants, output or fresh_folder(spark, "survivors"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import importlib
+import importlib.util
 import inspect
 import pkgutil
 from collections.abc import Callable
@@ -14,26 +14,35 @@ from arcmatch import analytics, jobs, learning, streaming
 
 
 class Query(NamedTuple):
-    """A query, and the DuckDB statement that defines its result if there is one."""
+    """A ready-made query."""
 
     run: Callable[..., DataFrame]
-    sql: str | None
 
     @property
     def summary(self) -> str:
         return inspect.getdoc(self.run).splitlines()[0]
 
+    @property
+    def sql(self) -> str | None:
+        """The DuckDB statement that defines its result, if any. Running a query never loads it.
+
+        That is the constant of the query's name in its package's ``sql`` module.
+        """
+        statements = f"{self.run.__module__.rpartition('.')[0]}.sql"
+        if importlib.util.find_spec(statements) is None:
+            return None
+        return getattr(importlib.import_module(statements), self.run.__name__.upper(), None)
+
 
 def all_queries() -> dict[str, Query]:
-    """A query's statement is the constant of the same name in its package's ``sql`` module."""
     queries = {}
     for package in (jobs, analytics, streaming, learning):
-        names = [found.name for found in pkgutil.iter_modules(package.__path__)]
-        modules = {name: importlib.import_module(f"{package.__name__}.{name}") for name in names}
-        for module in modules.values():
+        names = {found.name for found in pkgutil.iter_modules(package.__path__)} - {"sql"}
+        for module_name in sorted(names):
+            module = importlib.import_module(f"{package.__name__}.{module_name}")
             for name, function in inspect.getmembers(module, inspect.isfunction):
                 if function.__module__ == module.__name__ and _is_query(function):
-                    queries[name] = Query(function, getattr(modules.get("sql"), name.upper(), None))
+                    queries[name] = Query(function)
     return queries
 
 

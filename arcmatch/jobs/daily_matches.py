@@ -71,10 +71,12 @@ def read_daily_matches(spark: SparkSession, output: str) -> DataFrame:
     return stored.select("search_date", "radius_km", *_COUNTS)
 
 
-def backfill_daily_matches(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+def backfill_daily_matches(
+    spark: SparkSession, data_dir: str, runs: int = 3, output: str | None = None
+) -> DataFrame:
     """Searches and their hotel matches per day and radius, filled from all arrivals in turns."""
     searches, hotels = (read_table(spark, data_dir, table) for table in ("searches", "hotels"))
-    output = fresh_folder(spark, "daily-matches")
+    output = output or fresh_folder(spark, "daily-matches")
     span = searches.agg(utc_date(F.min("received_at")), utc_date(F.max("received_at"))).first()
     first, last = (day or date.today() for day in span)
     length = timedelta(days=(last - first).days // runs + 1)

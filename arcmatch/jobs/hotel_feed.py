@@ -123,16 +123,20 @@ def run_hotel_upsert(hotels: DataFrame, batches: Iterable[DataFrame], output: st
     return store.read()
 
 
-def upsert_hotels(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def upsert_hotels(
+    spark: SparkSession, data_dir: str, batches: int = 3, output: str | None = None
+) -> DataFrame:
     """The stored hotels after their whole change feed has been merged, batch by batch."""
     hotels, changes = (read_table(spark, data_dir, table) for table in ("hotels", "hotel_changes"))
     feed = [changes.where(arrival) for arrival in split_by_arrival([changes], batches)]
-    return run_hotel_upsert(hotels, feed, fresh_folder(spark, "hotels"))
+    return run_hotel_upsert(hotels, feed, output or fresh_folder(spark, "hotels"))
 
 
-def refresh_pairs(spark: SparkSession, data_dir: str, radius_km: float = 1.0) -> DataFrame:
+def refresh_pairs(
+    spark: SparkSession, data_dir: str, radius_km: float = 1.0, output: str | None = None
+) -> DataFrame:
     """The restaurant and hotel pairs that the change feed adds, removes or moves."""
     restaurants = read_table(spark, data_dir, "restaurants")
-    store = PairStore(restaurants, radius_km, fresh_folder(spark, "pair-store"))
+    store = PairStore(restaurants, radius_km, output or fresh_folder(spark, "pair-store"))
     store.initialize(read_table(spark, data_dir, "hotels"))
     return store.refresh(read_table(spark, data_dir, "hotel_changes"))

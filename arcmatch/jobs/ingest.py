@@ -33,9 +33,10 @@ def run_load(lines: DataFrame, output: str, *, strict: bool = False) -> DataFram
     return parsed.select("line_id", "status", "lat", "lon", "name")
 
 
-def load_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The uploaded CSV lines as typed points, with the reason for each line that is set aside."""
-    return run_load(read_table(spark, data_dir, "point_lines"), fresh_folder(spark, "load"))
+    output = output or fresh_folder(spark, "load")
+    return run_load(read_table(spark, data_dir, "point_lines"), output)
 
 
 def generate_points(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from arcmatch.functions.names import quoted
 from arcmatch.functions.sphere import check_radius
 from arcmatch.operators import joins
+from arcmatch.operators.extremes import closest_id_pairs
 from arcmatch.operators.points import InvalidInputError, as_points, prefix_columns, union_points
 from arcmatch.plans.balance import balanced_join
 from arcmatch.plans.checkpoints import fresh_folder, materialize
@@ -66,6 +67,14 @@ class JoinRun(NamedTuple):
     matches: int
 
 
+class WideJoinRun(NamedTuple):
+    """A finished join, with the number of pairs that any radius could give."""
+
+    pairs: DataFrame
+    matches: int
+    possible_pairs: int
+
+
 def run_distance_join(
     spark: SparkSession,
     left: PointSource,
@@ -92,6 +101,21 @@ def run_distance_join(
     return run
 
 
+def run_wide_join(
+    spark: SparkSession, left: PointSource, right: PointSource, radius_km: float, output: str
+) -> WideJoinRun:
+    """`run_distance_join` into ``output/pairs``, for a radius that takes in much of the globe.
+
+    ``output/counts`` gets one JSON record of the ``matches`` and the ``possible_pairs``.
+    """
+    pairs, matches = run_distance_join(spark, left, right, radius_km, f"{output}/pairs")
+    possible = left.read(spark).count() * right.read(spark).count()
+    counts = F.lit(matches).alias("matches"), F.lit(possible).alias("possible_pairs")
+    write_files(spark.range(1, numPartitions=1).select(*counts), f"{output}/counts", "json")
+    log.info("%d of %d possible pairs match", matches, possible)
+    return WideJoinRun(pairs, matches, possible)
+
+
 def export_pairs(pairs: DataFrame, output: str) -> DataFrame:
     """Save a table as ``output/csv`` and ``output/json``; return both read back, by ``format``."""
     pairs = materialize(pairs)
@@ -103,39 +127,41 @@ def export_pairs(pairs: DataFrame, output: str) -> DataFrame:
     )
 
 
-def distance_join(spark: SparkSession, data_dir: str, radius_km: float = 1.0) -> DataFrame:
+def distance_join(
+    spark: SparkSession, data_dir: str, radius_km: float = 1.0, output: str | None = None
+) -> DataFrame:
     """Every restaurant and hotel within walking distance of each other, as a saved pair table."""
     restaurants = _table_source(data_dir, "restaurants", "restaurant", "name")
     hotels = _table_source(data_dir, "hotels", "hotel", "name")
-    output = fresh_folder(spark, "pairs")
+    output = output or fresh_folder(spark, "pairs")
     return run_distance_join(spark, restaurants, hotels, radius_km, output).pairs
 
 
 def distance_join_all_pairs(
-    spark: SparkSession, data_dir: str, radius_km: float = 2000.0
+    spark: SparkSession, data_dir: str, radius_km: float = 2000.0, output: str | None = None
 ) -> DataFrame:
     """The airports within a flight of each hotel: a radius beyond every square-degree grid."""
     hotels = _table_source(data_dir, "hotels", "hotel")
     airports = _table_source(data_dir, "airports", "airport")
-    run = run_distance_join(spark, hotels, airports, radius_km, fresh_folder(spark, "pairs"))
-    possible = hotels.read(spark).count() * airports.read(spark).count()
-    log.info("%d of %d possible pairs match", run.matches, possible)
+    run = run_wide_join(spark, hotels, airports, radius_km, output or fresh_folder(spark, "pairs"))
     return run.pairs.select("hotel_id", "airport_id", "distance_km")
 
 
-def write_results(spark: SparkSession, data_dir: str, radius_km: float = 0.1) -> DataFrame:
+def write_results(
+    spark: SparkSession, data_dir: str, radius_km: float = 0.1, output: str | None = None
+) -> DataFrame:
     """Next-door restaurants and hotels, saved as CSV and as JSON lines and read back from both."""
-    pairs = _restaurant_hotel_pairs(spark, data_dir, radius_km, "name").select(
+    sides = _restaurants_and_hotels(spark, data_dir)
+    pairs = joins.distance_join(*sides, radius_km, prefixes=("restaurant_", "hotel_")).select(
         "restaurant_id", "hotel_id", "restaurant_name", "hotel_name", "distance_km"
     )
-    return export_pairs(pairs, fresh_folder(spark, "export"))
+    return export_pairs(pairs, output or fresh_folder(spark, "export"))
 
 
 def preview_pairs(spark: SparkSession, data_dir: str, radius_km: float = 1.0) -> DataFrame:
     """The 20 closest restaurant and hotel pairs, to check a join by eye."""
-    ids = ["restaurant_id", "hotel_id"]
-    pairs = _restaurant_hotel_pairs(spark, data_dir, radius_km).select(*ids, "distance_km")
-    return joins.preview_pairs(pairs, ids)
+    sides = _restaurants_and_hotels(spark, data_dir)
+    return closest_id_pairs(*sides, "restaurant_id", "hotel_id", 20, radius_km)
 
 
 def with_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,11 +183,6 @@ def _table_source(data_dir: str, table: str, label: str, name: str | None = None
     return PointSource(path, label, f"{label}_id", name, schema=SCHEMAS[table])
 
 
-def _restaurant_hotel_pairs(
-    spark: SparkSession, data_dir: str, radius_km: float, *columns: str
-) -> DataFrame:
-    restaurants, hotels = (
-        read_points(spark, data_dir, f"{kind}s").select(f"{kind}_id", *columns, "lat", "lon")
-        for kind in ("restaurant", "hotel")
-    )
-    return joins.distance_join(restaurants, hotels, radius_km, prefixes=("restaurant_", "hotel_"))
+def _restaurants_and_hotels(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    kinds = ("restaurant", "hotel")
+    return [read_points(spark, data_dir, f"{kind}s", f"{kind}_id", "name") for kind in kinds]
