@@ -12,6 +12,7 @@ from arcmatch.operators.graphs import shortest_paths
 from arcmatch.operators.joins import distance_join
 from arcmatch.operators.nearest import nearest
 from arcmatch.operators.points import merge_positions, tag_source, union_points
+from arcmatch.operators.routes import along_routes
 from arcmatch.plans.balance import Lookup, balanced_join
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.sources.tables import read_points, read_town_centres
@@ -79,3 +80,19 @@ def density_clusters(
     """Dining districts of any shape, told apart from scattered restaurants."""
     restaurants = read_points(spark, data_dir, "restaurants")
     return clusters.density_clusters(restaurants, "restaurant_id", radius_km, min_restaurants)
+
+
+def restaurants_along_routes(
+    spark: SparkSession, data_dir: str, radius_km: float = 1.0
+) -> DataFrame:
+    """The restaurants close to the direct way from each town to its nearest airport."""
+    towns = read_points(spark, data_dir, "towns", "town_id")
+    ends = F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon")
+    airports = read_points(spark, data_dir, "airports", "airport_id", *ends)
+    routes = nearest(towns, airports, key=["town_id"], target_id="airport_id", how="inner")
+    routes = routes.selectExpr(
+        "town_id", "airport_id", "lat AS from_lat", "lon AS from_lon", "to_lat", "to_lon"
+    )
+    restaurants = read_points(spark, data_dir, "restaurants", "restaurant_id")
+    found = along_routes(restaurants, routes, radius_km)
+    return found.select("town_id", "airport_id", "restaurant_id", "distance_km")

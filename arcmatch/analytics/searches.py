@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcmatch.functions.cleaning import known_price
-from arcmatch.functions.clock import HOUR_MICROS, micros_between
+from arcmatch.functions.clock import HOUR_MICROS, MINUTE_MICROS, micros_between
 from arcmatch.functions.sphere import haversine_km, invalid_position, valid_radius
 from arcmatch.operators.estimates import approx_distinct_within
-from arcmatch.operators.joins import with_distance
-from arcmatch.operators.nearest import nearest
+from arcmatch.operators.grid import assign_cells
+from arcmatch.operators.joins import distance_join, with_distance
 from arcmatch.operators.measures import at_smallest, count, smallest
-from arcmatch.operators.neighborhood import aggregate_within
-from arcmatch.operators.points import prefix_columns
+from arcmatch.operators.nearest import nearest
+from arcmatch.operators.neighborhood import aggregate_within, lacking_neighbor
+from arcmatch.operators.points import merge_positions, prefix_columns
 from arcmatch.operators.temporal import aggregate_as_of, with_validity
 from arcmatch.plans.balance import balanced_join
 from arcmatch.plans.checkpoints import materialize
@@ -152,3 +154,55 @@ def approx_devices_near_hotel(
     searches = read_points(spark, data_dir, "searches", "device_id")
     counted = approx_distinct_within(hotels, searches, radius_km, "device_id", key=["hotel_id"])
     return counted.withColumnRenamed("distinct", "devices")
+
+
+def search_supply_gaps(
+    spark: SparkSession, data_dir: str, cells_per_degree: float = 10.0, min_unserved: int = 5
+) -> DataFrame:
+    """The grid cells in which many searches found no hotel within their own radius."""
+    searches = read_searches(spark, data_dir, "radius_km").where(valid_radius("radius_km"))
+    asked = merge_positions(searches, F.count("*").alias("searches"), by=["radius_km"])
+    asked = materialize(assign_cells(asked, cells_per_degree))
+    unserved = lacking_neighbor(asked, read_points(spark, data_dir, "hotels"), "radius_km")
+    return (
+        asked.withColumn("unserved", F.lit(0))
+        .union(unserved.withColumn("unserved", F.col("searches")).withColumn("searches", F.lit(0)))
+        .groupBy("cell_y", "cell_x")
+        .agg(F.sum("searches").alias("searches"), F.sum("unserved").alias("unserved_searches"))
+        .where(F.col("unserved_searches") >= min_unserved)
+        .withColumn("unserved_share", F.col("unserved_searches") / F.col("searches"))
+    )
+
+
+def device_encounters(
+    spark: SparkSession, data_dir: str, radius_km: float = 0.1, minutes: float = 5.0
+) -> DataFrame:
+    """The pairs of devices that searched close together at nearly the same time, and how often.
+
+    Time is part of the join key: a search meets only the later ones of its own slot and the next.
+    """
+    if not 0 <= minutes < math.inf:
+        raise ValueError(f"the time limit must be finite and not negative, got {minutes!r}")
+    gap = round(minutes * MINUTE_MICROS)
+    searches = read_searches(spark, data_dir, "device_id", "searched_at").dropna(subset="device_id")
+    merged = merge_positions(searches, F.count("*").alias("count"), by=["device_id", "searched_at"])
+    slot = F.floor(F.unix_micros("searched_at") / (gap + 1000))
+    visits = materialize(merged.withColumn("slot", slot))
+    later = visits.withColumn("slot", F.explode(F.array(F.col("slot"), F.col("slot") - 1)))
+    devices = "left_device_id", "right_device_id"
+    delay = micros_between("left_searched_at", "right_searched_at")
+    is_in_turn = (delay > 0) | (delay == 0) & F.expr("left_device_id < right_device_id")
+    return (
+        distance_join(visits, later, radius_km, on=["slot"])
+        .where(is_in_turn & (delay <= gap) & F.expr("left_device_id <> right_device_id"))
+        .groupBy(
+            F.least(*devices).alias("first_device_id"),
+            F.greatest(*devices).alias("second_device_id"),
+        )
+        .agg(
+            F.expr("sum(left_count * right_count) AS encounters"),
+            F.min("left_searched_at").alias("first_at"),
+            F.max("right_searched_at").alias("last_at"),
+            F.min("distance_km").alias("closest_km"),
+        )
+    )

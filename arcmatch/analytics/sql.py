@@ -445,3 +445,48 @@ PAIR_DISTANCE_HISTOGRAM = f"""
     LEFT JOIN {_pairs(RESTAURANTS, HOTELS, 50)} ON greatest(ceil(km), 1) = upper_km
     GROUP BY bands.upper_km
 """
+
+SEARCH_SUPPLY_GAPS = f"""
+    SELECT cell_y, cell_x, count(*) AS searches, count(*) FILTER (NOT served) AS unserved_searches,
+        unserved_searches / count(*) AS unserved_share
+    FROM (
+        SELECT {cell(10, "s")},
+            EXISTS (FROM {HOTELS} h WHERE {near("s", "h", "s.radius_km")}) AS served
+        FROM {SEARCHES} s WHERE {usable_radius("s.radius_km")}
+    )
+    GROUP BY cell_y, cell_x HAVING unserved_searches >= 5
+"""
+
+DEVICE_ENCOUNTERS = f"""
+    SELECT a.device_id AS first_device_id, b.device_id AS second_device_id, count(*) AS encounters,
+        min(least(a.searched_at, b.searched_at)) AS first_at,
+        max(greatest(a.searched_at, b.searched_at)) AS last_at, min({km("a", "b")}) AS closest_km
+    FROM {SEARCHES} a JOIN {SEARCHES} b ON epoch_us(b.searched_at)
+        BETWEEN epoch_us(a.searched_at) - 300000000 AND epoch_us(a.searched_at) + 300000000
+    WHERE a.device_id < b.device_id AND {km("a", "b")} <= 0.1
+    GROUP BY ALL
+"""
+
+
+def _bearing(a: str, b: str) -> str:
+    """The compass direction, in radians, in which the row ``b`` lies from the row ``a``."""
+    here, there, gap = f"radians({a}.lat)", f"radians({b}.lat)", f"radians({b}.lon - {a}.lon)"
+    north = f"sin({there} - {here}) + 2 * sin({here}) * cos({there}) * pow(sin({gap} / 2), 2)"
+    return f"atan2(sin({gap}) * cos({there}), {north})"
+
+
+RESTAURANTS_ALONG_ROUTES = f"""
+    WITH routes AS (
+        SELECT t, a, {km("t", "a")} AS km FROM {TOWNS} t, {points("airports")} a
+        QUALIFY row_number() OVER (PARTITION BY t.town_id ORDER BY round(km, 6), a.airport_id) = 1
+    ), measured AS (
+        SELECT t.town_id, a.airport_id, r.restaurant_id, {km("t", "r")} / 6371 AS angle,
+            {_bearing("t", "r")} - {_bearing("t", "a")} AS turn,
+            6371 * atan2(sin(angle) * cos(turn), cos(angle)) AS along_km,
+            least({km("t", "r")}, {km("a", "r")},
+                if(along_km > 0 AND along_km < km, 6371 * abs(asin(sin(angle) * sin(turn))), NULL)
+            ) AS distance_km
+        FROM routes, {RESTAURANTS} r WHERE km < 6371 * pi() - 1e-6
+    )
+    SELECT town_id, airport_id, restaurant_id, distance_km FROM measured WHERE distance_km <= 1
+"""

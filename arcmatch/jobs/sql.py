@@ -239,3 +239,64 @@ BACKFILL_DAILY_MATCHES = f"""
         count(*) FILTER (km <= r.radius_km) AS matches
     FROM {SEARCHES} LEFT JOIN pairs USING (search_id), {radii(0.1, 1, 5)} r GROUP BY ALL
 """
+
+PLAIN_TABLES_STUDY = f"""
+    WITH limits(lat_limit, lon_limit) AS (VALUES (10, 10), (35, 70), (70, 140), (90, 180)),
+    kept AS MATERIALIZED (
+        FROM limits, (SELECT true AS is_left, lat, lon FROM {RESTAURANTS}
+                      UNION ALL SELECT false, lat, lon FROM {HOTELS})
+        WHERE abs(lat) <= lat_limit AND abs(lon) <= lon_limit
+    ), extents AS (
+        SELECT lat_limit, lon_limit, coalesce(max(abs(lat)), 90) AS max_abs_lat,
+            count(*) FILTER (is_left) AS left_count, count(*) FILTER (NOT is_left) AS right_count
+        FROM limits LEFT JOIN kept USING (lat_limit, lon_limit) GROUP BY ALL
+    ), grids AS MATERIALIZED {_grids("extents", "lat_limit", STANDARD_RADII)},
+    cells AS MATERIALIZED (
+        SELECT is_left, s.*, {cell("cells_per_degree")} FROM kept p
+        JOIN (SELECT DISTINCT lat_limit, cells_per_degree, ring FROM grids) s USING (lat_limit)
+    ), counted AS (
+        SELECT lat_limit, cells_per_degree, ring, count(*) AS pairs
+        FROM (SELECT * REPLACE (cell_y + unnest(range(-ring, ring + 1)) AS cell_y)
+              FROM cells WHERE is_left) l
+        JOIN cells r USING (lat_limit, cells_per_degree, ring, cell_y)
+        WHERE NOT r.is_left AND ring >= least(
+            abs(l.cell_x - r.cell_x), round(360 * cells_per_degree) - abs(l.cell_x - r.cell_x))
+        GROUP BY ALL
+    ), matched AS (
+        SELECT lat_limit, radius_km, count(*) AS found
+        FROM (SELECT l.lat_limit, {km("l", "r")} AS km FROM kept l JOIN kept r
+              ON l.lat_limit = r.lat_limit AND {near("l", "r", 50)}
+              WHERE l.is_left AND NOT r.is_left), {STANDARD_RADII}
+        WHERE km <= radius_km GROUP BY ALL
+    )
+    SELECT lat_limit, lon_limit, radius_km,
+        if(ladder = 'coarse', 'version1', 'version2') AS variant,
+        left_count, right_count, cells_per_degree, ring,
+        if(ring IS NULL, left_count * right_count, coalesce(pairs, 0)) AS candidates,
+        coalesce(found, 0) AS matches
+    FROM grids LEFT JOIN counted USING (lat_limit, cells_per_degree, ring)
+    LEFT JOIN matched USING (lat_limit, radius_km)
+"""
+
+
+def tiled_places(per_tile: int) -> str:
+    return f"""
+        FROM (
+            SELECT *, count(*) OVER (PARTITION BY tile_level, tile_y, tile_x) AS tile_places
+            FROM (
+                SELECT p.*, CAST(level AS INT) AS tile_level,
+                    least(CAST(floor((lat + 90) / 180 * n) AS BIGINT), n - 1) AS tile_y,
+                    CAST(floor((lon + 180) / 360 * n) AS BIGINT) % n AS tile_x
+                FROM (
+                    SELECT 'restaurant' AS source, restaurant_id AS place_id, name, lat, lon
+                    FROM {RESTAURANTS}
+                    UNION ALL SELECT 'hotel', hotel_id, name, lat, lon FROM {HOTELS}
+                ) p, (SELECT level, CAST(1 AS BIGINT) << level AS n FROM range(21) levels(level))
+            )
+        )
+        WHERE tile_places <= {per_tile} OR tile_level = 20
+        QUALIFY row_number() OVER (PARTITION BY source, place_id ORDER BY tile_level) = 1
+    """
+
+
+STORE_PLACES_BY_TILE = tiled_places(500)

@@ -15,6 +15,8 @@ from arcmatch.jobs import sql
 from arcmatch.jobs.daily_matches import read_daily_matches
 from arcmatch.jobs.hotel_feed import PairStore, run_hotel_upsert
 from arcmatch.jobs.pairs import PointSource, distance_join_all_pairs, run_distance_join
+from arcmatch.jobs.tiles import read_area, store_places_by_tile
+from arcmatch.operators.grid import grid_distance_join
 from arcmatch.sources.batches import split_by_arrival
 from arcmatch.sources.tables import read_table, table_path
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -57,9 +59,10 @@ def test_join_command_refuses_a_misspelled_column(spark, tmp_path, folders, caps
     assert "has no column hotel" in capsys.readouterr().err and not os.listdir(tmp_path)
 
 
-def test_half_the_circumference_matches_every_possible_pair(spark, folders, caplog):
+def test_half_the_circumference_matches_every_possible_pair(spark, folders, caplog, tmp_path):
     caplog.set_level("INFO", "arcmatch")
-    matches = distance_join_all_pairs(spark, folders["odd"], radius_km=20_016).count()
+    matches = distance_join_all_pairs(spark, folders["odd"], 20_016, str(tmp_path)).count()
+    assert rows_of(spark.read.json(str(tmp_path / "counts"))) == [(matches, matches)]
     assert f"{matches} of {matches} possible pairs" in caplog.text
 
 
@@ -78,6 +81,40 @@ def test_grid_join_command_records_its_runs_and_shows_pairs(spark, tmp_path, fol
     assert "only showing top 20 rows" in capsys.readouterr().out
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize("lat", [10, 90])
+def test_grid_joins_and_the_sweep_take_plain_tables(spark, tmp_path, lat):
+    plain = spark.range(10).selectExpr(f"{lat}D AS lat", "id / 1000 AS lon", "'a' AS Name")
+    join = grid_distance_join(plain, plain, 5, "coarse")
+    assert join.pairs.count() == join.grids.first().candidates == 100
+    plain.write.parquet(path := str(tmp_path / "points"))
+    arcmatch("grid-join", path, path, tmp_path, "--radius-km=5", "--ladder=fine")
+    arcmatch("sweep", path, path, tmp_path, "--radii-km", 5)
+    assert spark.read.parquet(str(tmp_path / "pairs")).where("left_name = 'a'").count() == 100
+    counts = "left_count", "right_count", "candidates", "matches"
+    runs, sweep = spark.read.parquet(str(tmp_path / "runs")), spark.read.json(f"{tmp_path}/text")
+    assert rows_of(runs.select(*counts).union(sweep.select(*counts))) == [(10, 10, 100, 100)] * 3
+
+
+@pytest.mark.parametrize("missing", ["lon", "scenario_id"])
+def test_the_sweep_refuses_a_table_that_lacks_a_column(spark, tmp_path, folders, capsys, missing):
+    whole = table_path(folders["odd"], "left_points")
+    spark.read.parquet(whole).drop(missing).write.parquet(str(tmp_path / "right"))
+    with pytest.raises(SystemExit):
+        arcmatch("sweep", whole, tmp_path / "right", tmp_path / "report")
+    assert f"the right table has no column {missing}" in capsys.readouterr().err
+
+
+@pytest.mark.concurrent
+def test_small_tiles_go_down_to_the_finest_level_and_are_read_by_area(spark, tmp_path, folders):
+    stored = store_places_by_tile(spark, folders["odd"], per_tile=4, output=str(tmp_path))
+    assert_same_rows(stored, run_sql(folders["odd"], sql.tiled_places(4)))
+    directory = spark.read.parquet(str(tmp_path / "tiles"))
+    assert directory.agg(F.sum("tile_places"), F.max("tile_level")).first() == (stored.count(), 20)
+    in_box = stored.where("lat BETWEEN 11 AND 13 AND abs(lon) >= 179")
+    assert_same_rows(read_area(spark, str(tmp_path), 11, 13, 179, -179), in_box)
+
+
 @pytest.mark.concurrent
 def test_study_command_writes_both_reports(spark, tmp_path):
     arcmatch("study", tmp_path, "--sizes", 2000, "--radii-km", 1, 50)
