@@ -3,12 +3,20 @@
 import pytest
 
 from arcmatch.catalog import all_queries
+from tests.conftest import STRATEGIES
 from tests.support import assert_same_rows, plain, run_sql
 
 pytestmark = pytest.mark.concurrent
 
 QUERIES = all_queries()
 
+# One query for each way in which the joins are used.
+JOIN_QUERIES = (
+    *("distance_join", "distance_join_fine", "radius_sweep", "delivery_reach", "answer_searches"),
+    *("hotel_radius_profile", "k_nearest_restaurants", "stay_and_dine", "price_autocorrelation"),
+    *("search_supply_gaps", "device_encounters", "restaurant_guest_share"),
+)
+
 
 @pytest.mark.parametrize("folder", ["small", "odd", "empty"])
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
@@ -21,6 +29,15 @@ def test_query_returns_what_its_statement_does(spark, folders, name, folder):
     assert len(actual) or folder != "odd", "the odd tables should exercise every query"
 
 
+@pytest.mark.parametrize("strategy", ["salted", "crowded"])
+@pytest.mark.parametrize("name", JOIN_QUERIES)
+def test_tight_limits_change_no_result(spark, folders, name, strategy):
+    for key, value in STRATEGIES[strategy].items():
+        spark.conf.set(key, str(value))
+    query = QUERIES[name]
+    assert_same_rows(query.run(spark, folders["odd"]), run_sql(folders["odd"], query.sql))
+
+
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not query.sql])
 def test_open_ended_query_accepts_empty_tables(spark, folders, name):
     fixed_rows = {"estimate_pair_counts": 6, "fit_distance_decay": 1}
