@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arcmatch.functions.names import quoted
+from arcmatch.functions.names import columns_of, quoted
+
+_OVERSAMPLING = 3
 
 
 def id_of(column: str) -> Column:
@@ -24,3 +26,13 @@ def text_of(column: str) -> Column:
 def ids_and_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """``doc_id`` and a non-null ``text`` for every row."""
     return docs.select(id_of(id_column).alias("doc_id"), text_of(text_column).alias("text"))
+
+
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` different rows, chosen by their hash, so the same on every run.
+
+    The rows are thinned where they are read, and only a few times ``size`` of them ever meet.
+    """
+    draw = F.xxhash64(*columns_of(rows)) / 2.0**64 + 0.5
+    thinned = rows.where(draw <= _OVERSAMPLING * (size + 10) / max(rows.count(), 1))
+    return thinned.distinct().orderBy(draw).limit(size)

@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from arcmatch.llm import logistic
-from arcmatch.llm.documents import ids_and_texts, text_of
+from arcmatch.llm.documents import bounded_sample, ids_and_texts, text_of
 from arcmatch.llm.license_templates import FAMILIES, LOOKALIKES, OTHER_NAMES, STATEMENTS, Family
 from arcmatch.llm.logistic import Regression, SparseRows
 from arcmatch.llm.ragged import binaries, flat_bytes, text_portions
+from arcmatch.plans.checkpoints import materialize
 
 UNKNOWN = "unknown"
 
@@ -106,10 +107,13 @@ def train_license_model(
     most ``max_examples`` paragraphs, of up to 5,000 characters, are drawn from each table by their
     hash. Either table may be empty.
     """
-    texts = _draw(docs.select(text_of(text_column).alias("text")), max_examples)
+    texts = docs.select(text_of(text_column).alias("text"))
+    texts = materialize(bounded_sample(texts, max_examples))
     paragraphs = texts.select(F.explode(F.split("text", _PARAGRAPH_END.pattern)).alias("text"))
     background = [row.text for row in _collect_examples(paragraphs, max_examples)]
-    given = _collect_examples(labelled.select("text", "family"), max_examples) if labelled else []
+    given = []
+    if labelled is not None:
+        given = _collect_examples(labelled.select("text", "family"), max_examples)
 
     wordings = {name: _wordings(family) for name, family in families.items()}
     wordings[UNKNOWN] = _wordings(Family(OTHER_NAMES, LOOKALIKES))
@@ -234,9 +238,5 @@ def _variations(
     yield from ((text, UNKNOWN) for text in [*background, *[""] * _EXAMPLES_PER_FAMILY])
 
 
-def _draw(rows: DataFrame, count: int) -> DataFrame:
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(count)
-
-
 def _collect_examples(rows: DataFrame, count: int) -> list:
-    return _draw(rows.where(F.length("text") <= _EXAMPLE_CHARACTERS).distinct(), count).collect()
+    return bounded_sample(rows.where(F.length("text") <= _EXAMPLE_CHARACTERS), count).collect()

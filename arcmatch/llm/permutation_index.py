@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcmatch.functions.names import quoted
-from arcmatch.llm.documents import id_of
+from arcmatch.llm.documents import bounded_sample, id_of
 from arcmatch.llm.ragged import offsets_of, ranges
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.limits import task_count
@@ -69,9 +69,8 @@ def build_index(
     """
     rows = materialize(_usable(vectors, id_column, vector_column))
     count, width = rows.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    draw = F.xxhash64("vector")
-    sample = rows.select("vector").distinct().orderBy(draw).limit(pivots).toArrow()
-    directions = _unit(_matrix(sample["vector"], width))
+    sample = bounded_sample(rows, pivots).toArrow()
+    directions = np.unique(_unit(_matrix(sample["vector"], width)), axis=0)
     prefix = min(prefix, math.ceil(len(directions) / 4))
     shared = vectors.sparkSession.sparkContext.broadcast(directions)
 
