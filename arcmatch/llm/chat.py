@@ -19,7 +19,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arcmatch.llm.documents import id_of, text_of
@@ -128,40 +128,28 @@ def format_conversations(
     rows = turns.select(id_of(id_column), id_of(turn_column), role, text)
     rows = rows.toDF("conv_id", "turn", "role", "text")
     part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("bigint")
-    entry = F.struct(
-        F.isnull("turn").alias("is_unnumbered"),
-        "turn",
+    rendered = rows.select(
+        *("conv_id", part.alias("part"), "turn"),
         template.render(F.col("role"), F.col("text")).alias("rendered"),
         (F.col("role") == trained_role).alias("is_trained"),
     )
+    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "rendered")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    size = F.octet_length("rendered")
+    after_role = size - F.octet_length(F.substring_index("rendered", "\n", 1)) - 1
+    start, length = F.col("end") - after_role, after_role - len(template.end.encode()) - 1
+    span = F.when(F.col("is_trained"), F.struct(start.alias("start"), length.alias("length")))
+    ordered = F.sort_array(F.collect_list(F.struct("end", "rendered")))
     return (
-        rows.select("conv_id", part.alias("part"), entry.alias("entry"))
+        rendered.withColumn("end", F.sum(size).over(so_far).cast("int"))
         .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-        .select(
-            *("conv_id", "part"),
-            F.array_join("entries.rendered", "").alias("formatted"),
-            _loss_spans(F.col("entries"), template).alias("loss_spans"),
+        .agg(
+            F.array_join(ordered.rendered, "").alias("formatted"),
+            F.sort_array(F.collect_list(span)).alias("loss_spans"),
         )
     )
 
 
-def _loss_spans(entries: Column, template: ChatTemplate) -> Column:
-    closing = len(template.end.encode()) + 1
-
-    def step(so_far: Column, entry: Column) -> Column:
-        size = F.octet_length(entry.rendered)
-        opening = F.octet_length(F.substring_index(entry.rendered, "\n", 1)) + 1
-        start, length = so_far.size + opening, size - opening - closing
-        grown = F.array_append(so_far.spans, F.struct(start.alias("start"), length.alias("length")))
-        spans = F.when(entry.is_trained, grown).otherwise(so_far.spans)
-        return F.struct((so_far.size + size).alias("size"), spans.alias("spans"))
-
-    no_spans = F.array().cast("ARRAY<STRUCT<start: INT, length: INT>>")
-    nothing = F.struct(F.lit(0).alias("size"), no_spans.alias("spans"))
-    return F.aggregate(entries, nothing, step).spans
-
-
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 
