@@ -84,12 +84,12 @@ def place_pieces(pieces: DataFrame, capacity: int, evolution: Evolution | None =
     spark, evolution = pieces.sparkSession, evolution or Evolution()
     pieces = materialize(pieces.select(_PIECE))
     is_short = F.col("length") < capacity
-    short, longest = pieces.agg(F.count_if(is_short), F.max("length")).first()
+    count, short, longest = pieces.agg(F.count("*"), F.count_if(is_short), F.max("length")).first()
     if (longest or 0) > capacity:
         raise ValueError(f"a piece of {longest} ids does not fit in {capacity}")
     shards = max(1, math.ceil(short / evolution.shard_pieces))
     by_length = ["length", "doc_id", "piece", "ids_crc32"]
-    ranked = with_preceding_sum(pieces, by_length, F.lit(1), "rank")
+    ranked = with_preceding_sum(pieces, by_length, F.lit(1), "rank", tasks_for_rows(spark, count))
     ranked = materialize(ranked.withColumn("shard", F.col("rank") % shards))
 
     # Items are listed longest first, and a shard has at most `shard_pieces` of them.

@@ -41,6 +41,7 @@ _FOOTER = "<4q8s"
 _INDEX_TYPE = np.dtype("<i8")
 _MANIFEST = "file STRING, documents BIGINT, n_tokens BIGINT"
 _IDS_PER_READ = 1 << 19
+_DOCUMENT_BYTES = 1024
 
 
 def write_token_files(
@@ -84,7 +85,8 @@ def write_token_files(
 
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     rows = ids_and_texts(docs, id_column, text_column)
-    ordered = rows.repartitionByRange(tasks_for(rows), *order).sortWithinPartitions(*order)
+    tasks = tasks_for(rows, row_bytes=_DOCUMENT_BYTES)
+    ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
 
 
