@@ -85,7 +85,7 @@ def drop_near_copies(
     components = _with_components(rows, max_distance).groupBy("component")
     leaders = components.agg(F.min("key").alias("key"))
     keyed = docs.select(_row_key(id_column, text_column), F.struct("*").alias("row"))
-    single = top_per_group(keyed, ["key"], [F.col("row").cast("string")], 1)
+    single = top_per_group(keyed, ["key"], [F.xxhash64(F.col("row").cast("string"))], 1)
     return single.join(leaders, "key", "left_semi").select("row.*")
 
 
