@@ -17,7 +17,7 @@ from arcmatch.functions.sphere import check_radii, valid_position
 from arcmatch.operators.joins import distance_join, with_distance, within_radius
 from arcmatch.operators.points import LEFT_SOURCE, joint_extent, prefix_shared_columns, stack_sides
 from arcmatch.plans.balance import BalancedJoin, Lookup, spread
-from arcmatch.plans.checkpoints import materialize
+from arcmatch.plans.checkpoints import materialize_measured
 
 _SHAPE = ("cells_per_degree", "ring")
 _HELPERS = ("_tile", "_y", "_x", "_other_y", "_other_x")
@@ -108,13 +108,16 @@ def grid_distance_join(
 
     Points that no grid fits are not compared pair by pair, but joined on latitude zones.
     """
-    grids = materialize(choose_grids(joint_extent(left, right, on), [radius_km], [ladder]))
+    grids, gridless_groups = materialize_measured(
+        choose_grids(joint_extent(left, right, on), [radius_km], [ladder]),
+        F.expr("count_if(ring IS NULL AND left_count > 0 AND right_count > 0)"),
+    )
     with_shape = _shape_adder(grids.select(*on, *_SHAPE), on)
     left, right = (with_shape(side.where(valid_position())) for side in (left, right))
     celled = [_in_cells(side.where("ring IS NOT NULL")) for side in (left, right)]
     candidates = _tile_join(*celled, on).pairs(F.expr(_IN_RING)).drop(*_HELPERS)
     pairs = within_radius(with_distance(candidates), radius_km)
-    if not grids.where("ring IS NULL AND left_count > 0 AND right_count > 0").isEmpty():
+    if gridless_groups:
         gridless = left.where("ring IS NULL"), right.where("ring IS NULL").drop(*_SHAPE)
         pairs = pairs.unionByName(distance_join(*gridless, radius_km, on=on))
     points = stack_sides(*(side.select(*on, *_SHAPE, "_y", "_x") for side in celled))

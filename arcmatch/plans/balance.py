@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arcmatch.functions.names import quoted
-from arcmatch.plans.checkpoints import materialize
+from arcmatch.plans.checkpoints import materialize_measured
 from arcmatch.plans.limits import (
     CROWDED_ROWS,
     TASK_PAIRS,
@@ -177,8 +177,9 @@ class BalancedJoin:
 
         mine, theirs = self.left_profile, self.right_profile
         if is_heavy(mine.unlisted_rows, theirs.unlisted_rows):
-            cuts = materialize(self._key_sizes().where(is_heavy(left, right)).select(*columns))
-            is_small = cuts.count() * _BYTES_PER_CUT <= broadcast_bytes(self._spark)
+            heavy = self._key_sizes().where(is_heavy(left, right))
+            cuts, count = materialize_measured(heavy.select(*columns), F.count("*"))
+            is_small = count * _BYTES_PER_CUT <= broadcast_bytes(self._spark)
             return cuts.hint("broadcast" if is_small else "merge")
         listed = [
             {"_key_hash": key, "left": mine.rows(key), "right": theirs.rows(key)}
@@ -237,9 +238,8 @@ class Lookup:
     """A derived table that is computed once and then joined to others, such as totals per group."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.table, self._keys = materialize(table), list(keys)
-        size = self.table.selectExpr(f"coalesce(sum({_row_bytes(table)}), 0)").first()[0]
-        self._is_small = size <= broadcast_bytes(table.sparkSession)
+        self.table, size = materialize_measured(table, F.expr(f"sum({_row_bytes(table)})"))
+        self._keys, self._is_small = list(keys), (size or 0) <= broadcast_bytes(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`balanced_join` of ``rows`` with the table."""

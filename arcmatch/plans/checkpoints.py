@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -16,13 +18,17 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It then gets a new folder until the process ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="arcmatch-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -37,3 +43,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint, which also cuts its lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def materialize_measured(df: DataFrame, number: Column) -> tuple[DataFrame, float | None]:
+    """`materialize`, with a numeric aggregate of the rows that is taken while they are written."""
+    name = uuid.uuid4().hex
+    observed = df.observe(name, number.cast("double").alias("number"))
+    stored = materialize(observed)
+    metrics = observed._jdf.queryExecution().observedMetrics().get(name)
+    return stored, metrics.get().get(0) if metrics.isDefined() else stored.agg(number).first()[0]

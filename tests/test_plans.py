@@ -8,7 +8,12 @@ from arcmatch import distance_join
 from arcmatch.plans import limits, zones
 from arcmatch.plans.balance import BalancedJoin, balanced_join, spread
 from arcmatch.plans.blocks import Level, descend
-from arcmatch.plans.checkpoints import fresh_folder, materialize, shared_folder
+from arcmatch.plans.checkpoints import (
+    fresh_folder,
+    materialize,
+    materialize_measured,
+    shared_folder,
+)
 from arcmatch.plans.crowds import is_crowded
 from arcmatch.plans.ordered import (
     in_slices,
@@ -137,6 +142,18 @@ def test_checkpoints_are_reliable_files(spark):
     assert fresh_folder(spark, "x") != fresh_folder(spark, "x")
 
 
+def test_a_checkpoint_is_measured_by_the_job_that_writes_it(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "measured")
+    stored, total = materialize_measured(spark.range(100), F.sum("id"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert total == 4950 and stored.count() == 100
+    assert len(context.statusTracker().getJobIdsForGroup("measured")) <= 1
+    for limit in (0, 7):
+        groups = spark.range(100).groupBy(F.col("id") % 7).count().limit(limit)
+        assert materialize_measured(groups, F.count("*"))[1] == limit
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
