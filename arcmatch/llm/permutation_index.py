@@ -41,6 +41,7 @@ _BLOCK_QUERIES = 4096
 _FEW_QUERIES = 32
 _VECTORS_AT_ONCE = 2048
 _RERANKED_PER_RESULT = 10
+_SAMPLED_PER_PIVOT = 3
 
 
 class PermutationIndex(NamedTuple):
@@ -61,16 +62,17 @@ def build_index(
     prefix: int = 64,
     shard_values: int = 1 << 20,
 ) -> PermutationIndex:
-    """Index every vector by its ``prefix`` nearest among a sample of at most ``pivots`` vectors.
+    """Index every vector by its ``prefix`` nearest among at most ``pivots`` pivots.
 
+    The pivots are the most different directions in a sample of three times as many vectors.
     A row takes no part if it has no id, or if its vector is null, zero, or has a null or non-finite
     component. Rows that repeat in both id and vector count once. Vectors shorter than the longest
     are padded with zeros. A shard holds about ``shard_values`` components.
     """
     rows = materialize(_usable(vectors, id_column, vector_column))
     count, width = rows.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    sample = bounded_sample(rows, pivots).toArrow()
-    directions = np.unique(_unit(_matrix(sample["vector"], width)), axis=0)
+    sample = _matrix(bounded_sample(rows, _SAMPLED_PER_PIVOT * pivots).toArrow()["vector"], width)
+    directions = _farthest_first(_unit(sample), min(pivots, math.ceil(len(sample) / 2)))
     prefix = min(prefix, math.ceil(len(directions) / 4))
     shared = vectors.sparkSession.sparkContext.broadcast(directions)
 
@@ -93,16 +95,19 @@ def search(
     *,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    rerank_share: float = 0.15,
+    rerank_share: float = 0.1,
     skip_own_id: bool = True,
 ) -> DataFrame:
     """The ``k`` largest inner products found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Scores are exact, in double precision, and ties go to the smaller ``vec_id``. Of each shard the
-    share ``rerank_share`` is reranked, but at least ten times ``k``; a share of 1 is an exact
+    Scores are exact, in double precision, and ties go to the smaller ``vec_id``. Queries take part
+    under the rules of `build_index`, and different ones with one id are ranked separately. An empty
+    index gives no rows.
+
+    Reranking starts with the share ``rerank_share`` of each shard, or ten times ``k`` if that is
+    more, and widens by itself where the footrule proves a poor guide. A share of 1 is an exact
     search. The default suits vectors without any cluster structure, which is the hardest case; use
-    `measure_recall` to choose a smaller one. Queries take part under the rules of `build_index`.
-    Different queries with one id are ranked separately. An empty index gives no rows.
+    `measure_recall` to choose a smaller one.
     """
     spark, prefix = queries.sparkSession, index.prefix
     shared = spark.sparkContext.broadcast(index.pivots)
@@ -117,10 +122,10 @@ def search(
             shard = _Shard(stored, shared.value.shape, prefix)
             vectors = _matrix(block["vector"], shared.value.shape[1])
             orders = _nearest_pivots(vectors, shared.value, prefix)
+            reranked = max(_RERANKED_PER_RESULT * k, math.ceil(rerank_share * shard.size))
             for row, query_id in enumerate(block["id"].to_numpy()):
-                reranked = max(_RERANKED_PER_RESULT * k, math.ceil(rerank_share * shard.size))
-                shortlist = shard.shortlist(orders[row], reranked)
-                found = shard.rerank(vectors[row], shortlist, k, query_id if skip_own_id else None)
+                skipped = query_id if skip_own_id else None
+                found = shard.nearest(vectors[row], orders[row], k, reranked, skipped)
                 owners += [row] * len(found[0])
                 ids.append(found[0])
                 scores.append(found[1])
@@ -176,19 +181,29 @@ class _Shard:
         saved = np.bincount(postings, self._prefix - np.maximum(mine, theirs), self.size)
         return self._prefix * (self._prefix + 1) - 2 * saved
 
-    def shortlist(self, order: np.ndarray, count: int) -> np.ndarray:
-        """The ``count`` best by footrule. That judges the angle, so it is weighed by the norm."""
-        promise = (self.footrules(order) - self._unrelated) * self._norms
-        return np.argpartition(promise, min(count, self.size) - 1)[:count]
+    def rerank(self, query: np.ndarray, order: np.ndarray, wanted: int, count: int) -> np.ndarray:
+        """The ``wanted`` largest products, and all that may tie, among the best by footrule.
 
-    def rerank(
-        self, query: np.ndarray, shortlist: np.ndarray, k: int, own_id: int | None
+        The shortlist of ``count`` is doubled for as long as its worse half holds one of them.
+        """
+        # The footrule judges the angle alone, so it is weighed by the norm.
+        promise = (self.footrules(order) - self._unrelated) * self._norms
+        while True:
+            count = min(count, self.size)
+            shortlist = np.argpartition(promise, [count // 2, count - 1])[:count]
+            rough = self._vectors.take(shortlist, axis=0) @ query
+            error = 1e-12 * self._norms[shortlist] * np.linalg.norm(query)
+            last = max(count - wanted, 0)
+            is_among = rough + error >= np.partition(rough - error, last)[last]
+            if count == self.size or not is_among[count // 2 :].any():
+                return shortlist[is_among]
+            count *= 2
+
+    def nearest(
+        self, query: np.ndarray, order: np.ndarray, k: int, reranked: int, own_id: int | None
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact scores of the best ``k`` among the shortlisted vectors."""
-        rough = self._vectors.take(shortlist, axis=0) @ query
-        error = 1e-12 * self._norms[shortlist] * np.linalg.norm(query)
-        wanted = min(k + np.count_nonzero(self._ids == own_id), len(shortlist))
-        best = shortlist[rough + error >= np.partition(rough - error, -wanted)[-wanted]]
+        """The ids and exact scores of the best ``k`` that are found, other than ``own_id``."""
+        best = self.rerank(query, order, k + np.count_nonzero(self._ids == own_id), reranked)
         # Summed from left to right, so that equal vectors tie exactly, in whichever shard.
         scores = np.cumsum(self._vectors[best] * query, axis=1)[:, -1]
         copies = np.minimum(self._copies[best + 1] - self._copies[best], k + 1)
@@ -215,6 +230,15 @@ def _build_shard(members: pa.Table, pivots: np.ndarray, prefix: int) -> dict[str
     }
 
 
+def _farthest_first(directions: np.ndarray, count: int) -> np.ndarray:
+    """Choose each in turn the direction least like those before, so that a clump gets few."""
+    chosen, likeness = [], np.full(len(directions), -np.inf)
+    for _ in range(count):
+        chosen.append(likeness.argmin())
+        likeness = np.maximum(likeness, directions @ directions[chosen[-1]])
+    return directions[sorted(set(chosen))]
+
+
 def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
     orders = np.empty((len(vectors), prefix), np.min_scalar_type(len(pivots)))
     for start in range(0, len(vectors), _VECTORS_AT_ONCE):

@@ -53,6 +53,14 @@ def test_recall_with_unequal_norms_a_hot_vector_and_several_shards(spark):
     assert measure_recall(index, asked, 1, rerank_share=0) < 1
 
 
+def test_recall_inside_a_clump_that_pivots_cannot_tell_apart(spark):
+    matrix = np.random.default_rng(2).normal(size=(4500, 32))
+    matrix[::3] = matrix[0] + 1e-4 * matrix[::3]
+    rows = list(enumerate((matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).tolist()))
+    found = search(build_index(vector_table(spark, rows)), vector_table(spark, rows[::90]), 10)
+    assert recall(found.collect(), brute_force(rows, rows[::90], 10)) >= 0.95
+
+
 def test_inverted_files_give_the_footrule_of_the_pivot_orders(spark):
     matrix = np.random.default_rng(1).normal(size=(200, 8))
     index = build_index(vector_table(spark, list(enumerate(matrix.tolist()))), pivots=24, prefix=5)
