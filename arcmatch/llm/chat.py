@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from arcmatch.llm.documents import id_of, text_of
 
+TURNS_PER_PART = 1024
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -105,7 +107,7 @@ def format_conversations(
     template: ChatTemplate | None = None,
     *,
     trained_role: str = "assistant",
-    turns_per_part: int | None = None,
+    turns_per_part: int = TURNS_PER_PART,
     id_column: str = "conv_id",
     turn_column: str = "turn",
     role_column: str = "role",
@@ -118,18 +120,16 @@ def format_conversations(
     Turns are ordered by their number, with null last, and then by their rendering; repeated rows
     are all rendered. Rows with a null id form one conversation. An empty table gives no rows.
 
-    Turns are rendered and checked where they are read, and only concatenated after the shuffle. A
-    conversation becomes one string, so set ``turns_per_part`` if some are too long for that: each
-    run of so many turn numbers is then a row of its own, and the parts in order add up to the
-    whole. Otherwise ``part`` is 0.
+    Turns are rendered and checked where they are read, and only concatenated after the shuffle. An
+    ordinary conversation is one row with ``part`` 0. A very long one never meets in one task: each
+    run of ``turns_per_part`` turn numbers is a row, and the parts in order add up to the whole.
     """
     template = template or ChatTemplate()
     role, text = (F.make_valid_utf8(text_of(name)) for name in (role_column, text_column))
     rows = turns.select(id_of(id_column), id_of(turn_column), role, text)
     rows = rows.toDF("conv_id", "turn", "role", "text")
-    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("bigint")
     rendered = rows.select(
-        *("conv_id", part.alias("part"), "turn"),
+        *("conv_id", part_of(F.col("turn"), turns_per_part).alias("part"), "turn"),
         template.render(F.col("role"), F.col("text")).alias("rendered"),
         (F.col("role") == trained_role).alias("is_trained"),
     )
@@ -150,6 +150,11 @@ def format_conversations(
     )
 
 
+def part_of(turn: Column, turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The part that holds a turn. Turns without a number share the very last one."""
+    return F.coalesce(F.floor(turn / turns_per_part), F.lit(2**63 - 1))
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcmatch.llm import bpe, exact_dedup, language, licenses, packing, permutation_index, simhash
-from arcmatch.llm.chat import ChatTemplate, format_conversations
+from arcmatch.llm.chat import ChatTemplate, format_conversations, part_of
 from arcmatch.llm.token_files import read_token_files, write_token_files
 from arcmatch.llm.tokens import tokenizer_file
 from arcmatch.llm.url_rules import judge_urls, rule_table
+from arcmatch.plans.balance import Lookup
 from arcmatch.plans.checkpoints import fresh_folder
 from arcmatch.sources.tables import table_path
 
@@ -104,23 +105,36 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and report what a reader gets back from the text and its loss mask."""
-    template, newline = ChatTemplate(), F.lit("\n")
-    read_back = format_conversations(turns, template).select(
-        "conv_id",
+    """Format conversations, and report what a reader gets back from the text and its loss mask.
+
+    Parts are read back one by one, and a conversation of one part is digested there. SHA-256 cannot
+    be merged from parts, so the texts of a longer one are joined for that last step.
+    """
+    template, newline, key = ChatTemplate(), F.lit("\n"), F.struct("conv_id").alias("key")
+    part = part_of(F.col("turn"))
+    spans = turns.groupBy(key).agg((F.min(part) < F.max(part)).alias("is_divided"))
+    divided = Lookup(spans.where("is_divided"), ["key"])
+    parts = divided.join(format_conversations(turns, template).select("*", key), "left").select(
+        *("conv_id", "part", "is_divided"),
         template.parse(F.col("formatted")).alias("turns"),
         template.masked_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
+        F.length("formatted").alias("formatted_chars"),
     )
+
+    def digest(text: Column) -> Column:
+        sent = F.when(F.col("is_divided"), text).otherwise(F.sha2(text, 256)).alias("sent")
+        joined = F.array_join(F.sort_array(F.collect_list(F.struct("part", sent))).sent, "")
+        return F.when(F.col("is_divided"), F.sha2(joined, 256)).otherwise(joined)
+
     lines = F.transform("turns", lambda turn: F.concat(turn.role, newline, turn.text, newline))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("bigint").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
+    digests = parts.groupBy("conv_id", "is_divided").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        digest(F.array_join(lines, "")).alias("turns_sha256"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest(F.col("loss")).alias("loss_sha256"),
+        F.sum("formatted_chars").alias("formatted_chars"),
     )
+    return digests.drop("is_divided")
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
