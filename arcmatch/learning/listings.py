@@ -17,7 +17,7 @@ from arcmatch.sources.files import write_files
 from arcmatch.sources.tables import read_table
 
 # The features of a listing and a hotel, each with the step to which it is rounded for training.
-_FEATURES = {"log_km": 0.1, "likeness": 0.02, "near_equal": 0.02, "nameless": 1.0}
+_FEATURES = {"log_km": 0.1, "likeness": 0.02, "near_equal": 0.02, "nested": 1.0, "nameless": 1.0}
 
 # Words in this share of all names, and this many at least, say nothing about which hotel is meant.
 # The share bounds their number, at 250 for each word of an average name.
@@ -91,10 +91,12 @@ def _core_name(names: DataFrame, path: str) -> Column:
 def _candidates(listings: DataFrame, hotels: DataFrame, radius_km: float) -> DataFrame:
     """Each listing with every hotel within the radius, and the features of the two."""
     likeness = "1 - levenshtein(core, hotel_core) / greatest(length(core), length(hotel_core))"
+    nested = "contains(core, hotel_core) OR contains(hotel_core, core)"
     return (
         distance_join(listings, hotels, radius_km, prefixes=("", "hotel_"))
         .selectExpr("*", "double(core = '' OR hotel_core = '') AS nameless")
         .selectExpr("*", f"if(nameless = 1, 0, {likeness}) AS likeness")
         .selectExpr("*", "greatest(likeness - 0.6D, 0) AS near_equal")
+        .selectExpr("*", f"double(nameless = 0 AND ({nested})) AS nested")
         .selectExpr("*", "ln(distance_km + 0.02D) AS log_km")
     )
