@@ -24,9 +24,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 from tokenizers import Tokenizer, decoders
 
 from arcmatch.functions.names import columns_of, quoted
@@ -35,7 +34,7 @@ from arcmatch.llm.ragged import as_bytes, binaries, flat_bytes, offsets_of, port
 from arcmatch.llm.tokens import SharedEncoder, WordEncoder, ids_by_position
 from arcmatch.plans.limits import task_count
 
-_SHARDS_PER_BUCKET = 4
+_SHARDS_PER_TASK = 8
 _WORDS_PER_BATCH = 1 << 18
 
 # The bytes that stand for themselves in the pieces of a byte-level vocabulary.
@@ -61,7 +60,11 @@ def encode(
     rows = ids_and_texts(docs, id_column, text_column)
     size = rows.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
     shards = max(task_count(spark), math.ceil(size / shard_bytes))
-    buckets = max(task_count(spark), math.ceil(shards / _SHARDS_PER_BUCKET))
+    buckets = tasks = max(task_count(spark), math.ceil(shards / _SHARDS_PER_TASK))
+
+    def by_shard(table: DataFrame) -> GroupedData:
+        dealt = table.withColumn("task", F.col("shard") % tasks).repartitionById(tasks, "task")
+        return dealt.groupBy("task", "shard")
 
     def ask(documents: pa.Table) -> pa.Table:
         return _Shard(documents, encoder.get(), buckets).requests()
@@ -72,21 +75,16 @@ def encode(
     def place(documents: pa.Table, answers: pa.Table) -> pa.Table:
         return _Shard(documents, encoder.get(), buckets).encoded(answers)
 
-    sharded = (
-        rows.mapInArrow(_compress_texts, "doc_id BIGINT, copies BIGINT, text BINARY")
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int"))
-        .repartitionById(shards, "shard")
-        .groupBy("shard")
-    )
+    compressed = rows.mapInArrow(_compress_texts, "doc_id BIGINT, copies BIGINT, text BINARY")
+    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int")
+    sharded = by_shard(compressed.withColumn("shard", shard))
     answers = (
         sharded.applyInArrow(ask, "shard INT, bucket INT, words BINARY")
         .repartitionById(buckets, "bucket")
         .mapInArrow(answer, "shard INT, bucket INT, ids BINARY")
-        .repartitionById(shards, "shard")
-        .groupBy("shard")
     )
     schema = "doc_id BIGINT, copies BIGINT, ids ARRAY<INT>, packed_ids BINARY"
-    encoded = sharded.cogroup(answers).applyInArrow(place, schema)
+    encoded = sharded.cogroup(by_shard(answers)).applyInArrow(place, schema)
     return encoded.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
@@ -111,19 +109,20 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids_column: str = "ids") ->
     """Replace an array of ids by the ``text`` that it spells, special tokens included.
 
     Other columns pass through, except an earlier ``text``. A null or empty array gives the empty
-    text. Null and unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD. The pieces
-    are broadcast, since the tokenizer file bounds them, so decoding shuffles nothing.
+    text. Null and unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD.
+
+    Each distinct id of a row is joined to its piece, which is then put at all its positions. The
+    pieces are broadcast, since the tokenizer file bounds them, so decoding shuffles nothing.
     """
     pieces = F.broadcast(piece_table(encoded.sparkSession, tokenizer_path))
-    others = F.struct(*columns_of(encoded.drop(ids_column, "text")), F.lit(True).alias("text"))
-    tokens = encoded.select(others.alias("row"), F.posexplode_outer(quoted(ids_column)))
-    spelled = tokens.join(pieces, F.col("col") == F.col("id"), "left").select(
-        F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("row")).alias("row"),
-        F.coalesce("piece", F.lit(b"")).alias("piece"),
+    ids = F.coalesce(F.col(quoted(ids_column)).cast("array<int>"), F.array())
+    row = F.struct(*columns_of(encoded.drop(ids_column, "text")), ids.alias("text"))
+    wanted = encoded.select(row.alias("row"), F.posexplode_outer(F.array_distinct(ids)))
+    joined = wanted.join(pieces, F.col("col") == F.col("id"), "left").select(
+        F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("row")).alias("row"), "id", "piece"
     )
-    schema = StructType([spelled.schema["row"]]).add("text", StringType())
-    texts = spelled.mapInArrow(_join_pieces, schema)
-    return texts.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    schema = encoded.drop(ids_column, "text").withColumn("text", F.lit("")).schema.toNullable()
+    return joined.mapInArrow(_spell_documents, schema)
 
 
 class _Shard:
@@ -211,24 +210,24 @@ def _answer_from_word_table(
         yield batch.drop_columns("words").append_column("ids", pa.array(answers, pa.binary()))
 
 
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Concatenate pieces, which a broadcast join leaves in order. A ``row`` starts a new text."""
-
-    def finished(rows: pa.Array, contents: list[bytes]) -> pa.RecordBatch:
-        texts = [content.decode(errors="replace") for content in contents]
-        return pa.record_batch({"row": rows, "text": pa.array(texts, pa.string())})
-
-    open_row, open_text = None, bytearray()
+def _spell_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A broadcast join keeps a document's rows together, and the first of them has its ``row``."""
+    held = []
     for batch in batches:
-        data, offsets = flat_bytes(batch["piece"])
         firsts = np.flatnonzero(batch["row"].is_valid())
-        continued, *begun = np.split(data, offsets[firsts])
-        open_text += continued.tobytes()
-        if begun:
-            rows = batch["row"].take(firsts)
-            if open_row is not None:
-                yield finished(open_row, [open_text])
-            yield finished(rows[:-1], [content.tobytes() for content in begun[:-1]])
-            open_row, open_text = rows[-1:], bytearray(begun[-1].tobytes())
-    if open_row is not None:
-        yield finished(open_row, [open_text])
+        if len(firsts) and held:
+            yield _spell(pa.concat_batches([*held, batch[: firsts[-1]]]))
+            held, batch = [], batch[firsts[-1] :]
+        held.append(batch)
+    if held:
+        yield _spell(pa.concat_batches(held))
+
+
+def _spell(joined: pa.RecordBatch) -> pa.RecordBatch:
+    """Turn the ids, which travel in each row's ``text``, into that text."""
+    rows = pa.RecordBatch.from_struct_array(joined["row"].drop_null())
+    positions = pc.index_in(rows["text"].flatten(), joined["id"])
+    data, starts = flat_bytes(joined["piece"].take(positions).fill_null(b""))
+    contents = binaries(data, starts[offsets_of(rows["text"].value_lengths().to_numpy())])
+    texts = [content.decode(errors="replace") for content in as_bytes(contents)]
+    return rows.drop_columns("text").append_column("text", pa.array(texts, pa.string()))
