@@ -14,7 +14,7 @@ import itertools
 import os
 import re
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from arcmatch.llm.ragged import as_bytes, binaries, flat_bytes, offsets_of, text_portions
+from arcmatch.llm.ragged import as_bytes, binaries, flat_bytes, text_portions
 
 ID_TYPE = np.dtype("<u4")
 
@@ -34,7 +34,9 @@ _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0
 _PROBES = ("a", "Word", "é", "語", "12", " ", "  ", "\n", "\t", "\xa0", ",", ".", "'s", "-")
 
 _PORTION_BYTES = 3 << 20
-_REMEMBERED_WORDS = 600_000
+
+# A worker remembers the ids of this many short words, in about 200 MB.
+_REMEMBERED_WORDS = 1_300_000
 _REMEMBERED_WORD_BYTES = 32
 
 
