@@ -14,11 +14,12 @@ import itertools
 import os
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -33,10 +34,10 @@ _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0
 # Every sequence of three of these is tried before a tokenizer is trusted with cut texts.
 _PROBES = ("a", "Word", "é", "語", "12", " ", "  ", "\n", "\t", "\xa0", ",", ".", "'s", "-")
 
-_PORTION_BYTES = 3 << 20
+_PORTION_BYTES = 2 << 20
 
-# A worker remembers the ids of this many short words, in about 200 MB.
-_REMEMBERED_WORDS = 1_300_000
+# A worker remembers short words until they and their ids take this much: about a million words.
+_REMEMBERED_BYTES = 40 << 20
 _REMEMBERED_WORD_BYTES = 32
 
 
@@ -56,12 +57,12 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._known: dict[bytes, bytes] = {}
+        self._memory = _WordMemory()
         self._ends_blank, self._ends_letter = _character_endings()
         self._plain_word, self._spelling = _plain_words(self._tokenizer)
         self.cuts_texts = True
         if not self._passes_probe():
-            self.cuts_texts, self._known = False, {}
+            self.cuts_texts, self._memory = False, _WordMemory()
 
     def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The words of all texts in order, and the offsets of each text among them."""
@@ -83,15 +84,8 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text among them."""
         words, offsets = self.split(texts)
-        distinct = as_bytes(words.dictionary)
-        ids = list(map(self._known.get, distinct))
-        new = [slot for slot, known in enumerate(ids) if known is None]
-        has_room = len(self._known) < _REMEMBERED_WORDS
-        for slot in new:
-            ids[slot] = self.encode_word(word := distinct[slot])
-            if has_room and len(word) <= _REMEMBERED_WORD_BYTES:
-                self._known[word] = ids[slot]
-        return ids_by_position(pa.array(ids, pa.binary()), words.indices, offsets)
+        word_ids = self._memory.ids_of(words.dictionary, self.encode_word)
+        return ids_by_position(word_ids, words.indices, offsets)
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
         """Mark where a run of white space begins, and punctuation that follows a letter."""
@@ -114,6 +108,34 @@ class WordEncoder:
         return self.encode(pa.array([text]))[0].tolist() == whole
 
 
+class _WordMemory:
+    """The ids of earlier words in flat arrays, which take a third of the space of a dictionary."""
+
+    def __init__(self):
+        self._words = self._ids = pa.array([b""], pa.binary())
+        # Rows in the order of their words' hashes. The last entry ends every search.
+        self._hashes, self._rows = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int32)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[bytes], bytes]) -> pa.Array:
+        """The ids of distinct words, from ``encode`` for those that are new."""
+        listed = as_bytes(words)
+        hashes = np.fromiter(map(hash, listed), np.int64, len(listed))
+        places = np.searchsorted(self._hashes, hashes)
+        is_new = pc.not_equal(self._words.take(self._rows[places]), words)
+        fresh = pa.array([encode(listed[at]) for at in np.flatnonzero(is_new)], pa.binary())
+        ids = pc.replace_with_mask(self._ids.take(self._rows[places]), is_new, fresh)
+        if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
+            is_short = pc.less_equal(pc.binary_length(words), _REMEMBERED_WORD_BYTES)
+            added = np.flatnonzero(pc.and_(is_new, is_short))
+            added = added[np.argsort(hashes[added])]
+            rows = len(self._words) + np.arange(len(added))
+            self._hashes = np.insert(self._hashes, places[added], hashes[added])
+            self._rows = np.insert(self._rows, places[added], rows)
+            self._words = pa.concat_arrays([self._words, words.take(added)])
+            self._ids = pa.concat_arrays([self._ids, ids.take(added)])
+        return ids
+
+
 class SharedEncoder:
     """A tokenizer file, broadcast once. Each Python worker builds one `WordEncoder` from it."""
 
@@ -144,6 +166,7 @@ def tokenized(
         ids, offsets = encoder.get().encode(batch["text"])
         ended = np.insert(ids, offsets[1:], end_id)
         yield batch["doc_id"], ended, offsets + np.arange(len(offsets))
+        pa.default_memory_pool().release_unused()
 
 
 def _plain_words(tokenizer: Tokenizer) -> tuple[re.Pattern, dict[int, str]]:
