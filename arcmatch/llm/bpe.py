@@ -30,12 +30,13 @@ from tokenizers import Tokenizer, decoders
 
 from arcmatch.functions.names import columns_of, quoted
 from arcmatch.llm.documents import ids_and_texts
-from arcmatch.llm.ragged import as_bytes, binaries, flat_bytes, offsets_of, portions
+from arcmatch.llm.ragged import as_bytes, binaries, flat_bytes, offsets_of, portions, text_portions
 from arcmatch.llm.tokens import SharedEncoder, WordEncoder, ids_by_position
 from arcmatch.plans.limits import task_count
 
 _SHARDS_PER_TASK = 8
-_WORDS_PER_BATCH = 1 << 18
+_WORDS_PER_BATCH = 1 << 17
+_BYTES_PER_BATCH = 2 << 20
 
 # The bytes that stand for themselves in the pieces of a byte-level vocabulary.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -47,7 +48,7 @@ def encode(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    shard_bytes: int = 8 << 20,
+    shard_bytes: int = 6 << 20,
 ) -> DataFrame:
     """The ids that the tokenizer gives each whole text, without special tokens added.
 
@@ -187,7 +188,7 @@ class _ListCodec:
 def _compress_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compress each text. Rows that repeat are counted, as they would all go to one shard."""
     compress = zstandard.ZstdCompressor().compress
-    for batch in batches:
+    for batch in text_portions(batches, _BYTES_PER_BATCH):
         texts = pa.array((compress(text.as_buffer()) for text in batch["text"]), pa.binary())
         rows = pa.table({"doc_id": batch["doc_id"], "text": texts})
         counted = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
@@ -212,6 +213,8 @@ def _answer_from_word_table(
 
 def _spell_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A broadcast join keeps a document's rows together, and the first of them has its ``row``."""
+    # This worker may have encoded before, and now runs beside one that needs the memory.
+    pa.default_memory_pool().release_unused()
     held = []
     for batch in batches:
         firsts = np.flatnonzero(batch["row"].is_valid())
