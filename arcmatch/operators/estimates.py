@@ -33,7 +33,7 @@ _PAIRS_PER_COUNT = 10_000
 _PAIRS_PER_QUANTILE = 1_000_000
 
 # Radii up to this factor apart are estimated from one draw.
-_RADII_PER_DRAW = 100
+_RADII_PER_DRAW = 50
 
 # 4096 HyperLogLog registers give a standard error of 1.6%.
 _REGISTER_BITS = 12

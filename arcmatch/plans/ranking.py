@@ -135,7 +135,9 @@ class NearestSearch:
         """Rank the targets from `best_per_spot` that are within each probe's bound."""
         limit_km = double_sql(self.limit_km)
         grid_km = f"least(if({BOUND_KM} < {_FAR_KM}, {BOUND_KM}, NULL), {limit_km})"
-        cells = zones.cell_join(bounded, spots, grid_km, on, finest_tier_km=_NEAR_KM)
+        # A search with a limit needs fewer wide grids, and can afford a finer one instead.
+        finest_km = _NEAR_KM if self.limit_km > _FAR_KM else _NEAR_KM / 8
+        cells = zones.cell_join(bounded, spots, grid_km, on, finest_tier_km=finest_km)
         probes = zones.with_reach(cells.left, f"least({BOUND_KM}, {limit_km})").drop(BOUND_KM)
         join = BalancedJoin(probes, cells.right, cells.keys)
         return self.within_reach(join, key, how, has_spots=True)
