@@ -106,7 +106,9 @@ def _fingerprinted(
 def _with_components(rows: DataFrame, max_distance: int) -> DataFrame:
     """Each distinct ``fingerprint`` with its first ``key`` and the label of its ``component``."""
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("key").alias("key")))
-    linked = connected_components(spanning_links(distinct.select("fingerprint"), max_distance))
+    # Stored, because two Python steps in one stage would double the workers of every executor.
+    links = materialize(spanning_links(distinct.select("fingerprint"), max_distance))
+    linked = connected_components(links)
     labelled = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     return materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
 
