@@ -188,10 +188,13 @@ class _Shard:
         """
         # The footrule judges the angle alone, so it is weighed by the norm.
         promise = (self.footrules(order) - self._unrelated) * self._norms
+        products = np.full(self.size, np.nan)
         while True:
             count = min(count, self.size)
             shortlist = np.argpartition(promise, [count // 2, count - 1])[:count]
-            rough = self._vectors.take(shortlist, axis=0) @ query
+            added = shortlist[np.isnan(products[shortlist])]
+            products[added] = self._vectors.take(added, axis=0) @ query
+            rough = products[shortlist]
             error = 1e-12 * self._norms[shortlist] * np.linalg.norm(query)
             last = max(count - wanted, 0)
             is_among = rough + error >= np.partition(rough - error, last)[last]
