@@ -114,8 +114,10 @@ class Aggregation:
         """Add `RING` to joined rows, and weigh their measures by distance."""
         km = F.expr(km_of_chord_sql("_chord"))
         weighted = {n: F.col(n) * m.weight(km) for n, m in self.measures.items() if m.weight}
-        measured = pairs.selectExpr("*", f"{PAIR_CHORD} AS _chord")
-        ring = F.coalesce(F.expr(self._ring_of("_chord")), self._exact_ring())
+        measured = self._with_ring(pairs.selectExpr("*", f"{PAIR_CHORD} AS _chord"), "_chord")
+        inner, outer = self._inner_chord(RING), self._inner_chord(f"{RING} + 1")
+        on_edge = F.expr(f"_chord <= {inner} + {CHORD_SLACK} OR _chord >= {outer} - {CHORD_SLACK}")
+        ring = F.when(on_edge & bool(self.edges_km), self._exact_ring()).otherwise(F.col(RING))
         return measured.withColumns({RING: ring, **weighted})
 
     def merged(self, by_ring: bool = True) -> list[Column]:
@@ -156,11 +158,12 @@ class Aggregation:
 
     def _visit(self, level: Level) -> tuple[DataFrame, DataFrame]:
         """The blocks that a probe must open, and the summaries of those that lie in one ring."""
-        # Coming from a generator, the bounds are not copied into every comparison that uses them.
-        bounds = f"inline(array(struct({NEAREST_CHORD} AS _near, {FARTHEST_CHORD} AS _far)))"
-        visits = level.visits().selectExpr("*", bounds)
-        visits = visits.withColumn(RING, F.expr(self._ring_of("_near")))
-        whole = F.expr(f"_far < {REACH_CHORD} AND ({RING} = {self._ring_of('_far')}) IS TRUE")
+        visits = level.visits().selectExpr("*", f"{NEAREST_CHORD} AS _near")
+        visits = self._with_ring(visits, "_near")
+        is_inside = f"{FARTHEST_CHORD} < least({REACH_CHORD}, {self._inner_chord(f'{RING} + 1')})"
+        # Coming from a generator, the verdict is not worked out again in each filter that uses it.
+        visits = visits.selectExpr("*", f"explode(array({is_inside})) AS _whole")
+        whole = F.col("_whole")
         whole &= not any(measure.weight for measure in self.measures.values())
         settled = visits.where(whole)
         if self.by:
@@ -187,19 +190,26 @@ class Aggregation:
     def _condense(self, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
         return targets.groupBy(*keys, *self.by).agg(*self.merged(by_ring=False))
 
-    def _ring_of(self, chord: str, first: int = 0, last: int | None = None) -> str:
-        """How many of the edges are below ``chord``, as a binary search; null if it is on one."""
-        last = len(self.edges_km) if last is None else last
-        if first == last:
-            return str(first)
-        middle = (first + last) // 2
-        inner, outer = self._ring_of(chord, first, middle), self._ring_of(chord, middle + 1, last)
-        edge = chord_of(self.edges_km[middle])
-        below, above = double_sql(edge - CHORD_SLACK), double_sql(edge + CHORD_SLACK)
-        return f"if({chord} < {below}, {inner}, if({chord} > {above}, {outer}, NULL))"
+    def _with_ring(self, rows: DataFrame, chord: str) -> DataFrame:
+        """Add `RING`, the number of edges below ``chord``, by a binary search in an array.
+
+        A branch per edge would make the generated code too long for the JVM to compile.
+        """
+        rows = rows.withColumn(RING, F.lit(0))
+        for power in reversed(range(len(self.edges_km).bit_length())):
+            further = f"{RING} + {1 << power}"
+            is_beyond = f"{chord} > {self._inner_chord(further)}"
+            rows = rows.withColumn(RING, F.expr(f"if({is_beyond}, {further}, {RING})"))
+        return rows
+
+    def _inner_chord(self, ring: str) -> str:
+        """The chord at which a ring begins. Beyond the last ring, it is longer than any can be."""
+        unused = (1 << len(self.edges_km).bit_length()) - len(self.edges_km)
+        chords = [-1, *map(chord_of, self.edges_km), *[3] * unused]
+        return f"get(array({', '.join(map(double_sql, chords))}), {ring})"
 
     def _exact_ring(self) -> Column:
         """How many of the edges are below a pair's haversine distance."""
         edges = F.expr(f"array({', '.join(map(double_sql, self.edges_km))})").cast("array<double>")
         with_pair = F.sort_array(F.concat(edges, F.array(zones.pair_km())))
-        return (F.array_position(with_pair, zones.pair_km()) - 1).cast("int")
+        return F.coalesce(F.array_position(with_pair, zones.pair_km()).cast("int") - 1, F.lit(0))
