@@ -18,7 +18,7 @@ from arcmatch.functions.sphere import (
 from arcmatch.operators.joins import distance_join
 from arcmatch.operators.measures import RING, count, weighted_total
 from arcmatch.operators.neighborhood import aggregate_within, contributions
-from arcmatch.operators.points import LEFT_SOURCE, merge_positions, stack_sides, union_points
+from arcmatch.operators.points import LEFT_SOURCE, stack_sides, union_points
 from arcmatch.plans import zones
 from arcmatch.plans.balance import Lookup, row_hash
 from arcmatch.plans.blocks import FARTHEST_CHORD, Level, descend
@@ -38,8 +38,9 @@ _RADII_PER_DRAW = 50
 # 4096 HyperLogLog registers give a standard error of 1.6%.
 _REGISTER_BITS = 12
 
-# Merging a block's sketch costs far more than testing a spot, so a level makes few blocks.
+# Merging a block's sketch costs far more than adding a value, so blocks are few and large.
 _CUTS_PER_AXIS = 8
+_CROWDS_PER_BLOCK = 8
 
 
 def estimate_pair_counts(left: DataFrame, right: DataFrame, radii_km: Sequence[float]) -> DataFrame:
@@ -114,13 +115,14 @@ def approx_distinct_within(
 ) -> DataFrame:
     """Each point's ``key`` with ``distinct``: about how many values of ``column`` are in range.
 
-    Each spot gets a HyperLogLog sketch of its values, and so does each block of a crowd. A point
-    merges the sketches of the blocks that it has wholly in range and of the spots in the others.
+    Each block of a crowd, down to a busy spot, gets a HyperLogLog sketch of its values. A point
+    merges the sketches of the blocks that it has wholly in range, and adds the other values to one.
     The count is 0 only without any value in range, and row order cannot change it.
     """
     merged = F.hll_union_agg("_sketch").alias("_sketch")
-    sketch = F.hll_sketch_agg(F.xxhash64(column), _REGISTER_BITS).alias("_sketch")
-    spots = materialize(merge_positions(targets.where(F.col(column).isNotNull()), sketch))
+    sketch = F.hll_sketch_agg("_value", _REGISTER_BITS).alias("_sketch")
+    known = targets.where(valid_position() & F.col(column).isNotNull())
+    spots = materialize(known.select("lat", "lon", F.xxhash64(column).alias("_value")).distinct())
     points = points.where(valid_position()).select(*key, "lat", "lon")
     sites = zones.locate(materialize(points.select("lat", "lon").distinct()), PROBE)
     parts = []
@@ -131,9 +133,11 @@ def approx_distinct_within(
         return visits.where(~is_whole)
 
     join = zones.cell_join(sites, zones.locate(spots, TARGET).drop("lat", "lon"), radius_km)
-    block_rows = CROWDED_ROWS.of(points.sparkSession)
-    rest = descend(join, open_blocks, [merged], block_rows, _CUTS_PER_AXIS).pairs(zones.in_reach())
-    in_range = union_points(*(part.select("lat", "lon", "_sketch") for part in (*parts, rest)))
+    block_rows = _CROWDS_PER_BLOCK * CROWDED_ROWS.of(points.sparkSession)
+    join = descend(join, open_blocks, [sketch], block_rows, _CUTS_PER_AXIS)
+    rest = join.arrange_for_many(True, left_key=["lat", "lon"]).join("inner", zones.in_reach())
+    parts.append(rest.groupBy("lat", "lon").agg(sketch))
+    in_range = union_points(*(part.select("lat", "lon", "_sketch") for part in parts))
     # Merged with itself, a sketch forgets the running estimate that depends on the order of rows.
     estimate = F.hll_sketch_estimate(F.hll_union("_sketch", "_sketch")).alias("distinct")
     counted = in_range.groupBy("lat", "lon").agg(merged).select("lat", "lon", estimate)

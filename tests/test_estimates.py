@@ -96,7 +96,7 @@ def test_distinct_counts_in_a_crowd_do_not_depend_on_blocks_or_row_order(spark):
     found = estimates(targets)
     truth = {point.id: len({t.id for t in around(point, targets, 1)}) for point in points}
     assert found == pytest.approx(truth, rel=0.06) and 0 in truth.values()
-    spark.conf.set(CROWDED_ROWS.key, "40")
+    spark.conf.set(CROWDED_ROWS.key, "5")
     assert estimates(targets[::-1] * 2) == found
 
 
