@@ -3,10 +3,14 @@
 Training counts the n-grams of all labelled texts. The model is a matrix of log-probabilities, of
 languages by hash buckets, whose size does not depend on the corpus. It is broadcast, and a batch of
 texts is scored as the product of its sparse n-gram matrix with it.
+
+Among the known languages alone, any long text is certain to be in one of them. So a foreign class
+competes with them, which gives all n-grams one small probability and wins where most are unseen.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -79,11 +83,15 @@ class Ngrams(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """Languages in ascending order, with a log prior and a row of log-probabilities each."""
+    """Languages in ascending order, with a log prior and a row of log-probabilities each.
+
+    ``log_foreign`` is what the foreign class gives to every n-gram.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    log_foreign: float
     ngrams: Ngrams
 
 
@@ -94,13 +102,19 @@ def train_language_model(
     language_column: str = "lang",
     ngrams: Ngrams | None = None,
     smoothing: float = 0.01,
+    strictness: float = 0.1,
 ) -> LanguageModel:
     """Learn from every row that has a language and a text with a letter, as often as it occurs.
 
     The share ``smoothing`` of each language's probability is spread evenly over the buckets, so an
     unseen n-gram costs the same in every language, however much text each has. Without such rows
     the model knows no language. A model beyond `MAX_MODEL_CELLS` is refused.
+
+    A text is foreign if, in the geometric mean, its n-grams are less than ``strictness`` times as
+    likely as a random bucket. The default rejects unknown scripts; 1 also rejects encoded data.
     """
+    if not 0 < smoothing < strictness:
+        raise ValueError(f"smoothing must be between 0 and the strictness, got {smoothing!r}")
     ngrams = ngrams or Ngrams()
     language = F.col(quoted(language_column)).cast("string").alias("language")
     labelled = docs.select(language, text_of(text_column).alias("text")).dropna()
@@ -125,8 +139,8 @@ def train_language_model(
     shares = counts / counts.sum(axis=1, keepdims=True)
     log_probabilities = np.log((1 - smoothing) * shares + smoothing / ngrams.buckets)
     log_priors = np.log(documents / documents.sum())
-    languages = found["language"].to_pylist()
-    return LanguageModel(languages, log_priors, log_probabilities.astype(np.float32), ngrams)
+    languages, log_foreign = found["language"].to_pylist(), math.log(strictness / ngrams.buckets)
+    return LanguageModel(languages, log_priors, np.float32(log_probabilities), log_foreign, ngrams)
 
 
 def identify_languages(
@@ -135,7 +149,8 @@ def identify_languages(
     """Return ``doc_id``, ``lang_pred`` and its posterior probability ``score`` for every row.
 
     The whole text is scored, and nothing else. A text that is null or has no letter is 'und' with
-    score 0, as is every text if the model knows no language. Ties go to the first language.
+    score 0, as is every text if the model knows no language. Ties go to the first language. A
+    foreign text gets the least unlikely language, with a score near 0.
     """
     predicted = _prediction(docs.sparkSession, model, F.col("text")).alias("predicted")
     rows = ids_and_texts(docs, id_column, text_column)
@@ -152,7 +167,7 @@ def keep_languages(
 ) -> DataFrame:
     """The rows, unchanged, that are in one of ``languages`` with at least ``min_score``.
 
-    By default every language of the model is accepted, but never 'und'.
+    By default every language of the model is accepted, but neither 'und' nor a foreign text.
     """
     accepted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     predicted = _prediction(docs.sparkSession, model, text_of(text_column))
@@ -162,7 +177,9 @@ def keep_languages(
 
 
 def _prediction(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
-    matrix = spark.sparkContext.broadcast(np.pad(model.log_probabilities, ((0, 0), (0, 1))))
+    # Weights are taken relative to the foreign class, whose own total is therefore 0.
+    log_odds = model.log_probabilities - model.log_foreign
+    matrix = spark.sparkContext.broadcast(np.pad(log_odds, ((0, 0), (0, 1))))
     names, log_priors, ngrams = [*model.languages, UNDETERMINED], model.log_priors, model.ngrams
 
     def predict(texts: pa.Array) -> pa.Array:
@@ -174,7 +191,9 @@ def _prediction(spark: SparkSession, model: LanguageModel, text: Column) -> Colu
                     np.add.at(total, owners, np.add.reduceat(weights.take(buckets), offsets))
             judged = np.asarray(_has_letter(texts))
             best[judged] = totals.argmax(axis=0)[judged]
-            score[judged] = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)[judged]
+            top = totals.max(axis=0, initial=0)
+            odds = np.exp(totals - top)
+            score[judged] = (odds.max(axis=0) / (odds.sum(axis=0) + np.exp(-top)))[judged]
         columns = [pa.array(names).take(best), pa.array(score)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 

@@ -20,6 +20,15 @@ LESSONS = [
 ]
 
 
+# Made-up sentences in scripts that the given documents lack, and made-up encoded data.
+FOREIGN = [
+    "Это совершенно другой язык, которого модель никогда не видела.",
+    "これは全く別の言語です。 モデルは知りません。",
+    "Αυτή είναι μια άλλη γλώσσα που δεν ξέρει. " * 5000,
+]
+ENCODED = "aGVsbG8gd29ybGQgdGhpcyBpcyBiYXNlNjQgZW5jb2RlZA=="
+
+
 def buckets_of(texts, wanted):
     ngrams, counts = Ngrams(), Counter()
     for owners, offsets, buckets in ngrams.of(pa.array(texts)):
@@ -65,6 +74,18 @@ def test_odd_rows_with_a_letter_are_kept_as_they_are(spark):
     assert_same_rows(kept, docs.where(F.col("text").rlike(r"\p{L}")))
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize(("strictness", "texts"), [(0.1, FOREIGN), (1, [*FOREIGN, ENCODED])])
+def test_foreign_texts_are_rejected_and_all_given_documents_stay(spark, strictness, texts):
+    given = spark.read.parquet(f"{corpus.data_folder()}/documents.parquet")
+    model = train_language_model(given, strictness=strictness)
+    foreign = documents(spark, [(number, text, "en") for number, text in enumerate(texts)])
+    for row in identify_languages(foreign, model).collect():
+        assert row.lang_pred in model.languages and 0 <= row.score < 1e-6
+    assert keep_languages(foreign, model).collect() == []
+    assert keep_languages(given, model).count() == given.count()
+
+
 @pytest.mark.concurrent
 def test_nothing_is_identified_without_lessons(spark):
     model = train_language_model(documents(spark, []))

@@ -24,6 +24,12 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
     assert [sorted(set(own)) for own in ids] == [[0, 1, 2, 3, 4], [0, 1, 2, 4], *[[0, 1, 4]] * 2]
 
 
+def test_a_text_in_no_learned_language_goes_in_the_first_stage(spark, tmp_path):
+    # The second text is made up, in a script that no labelled row has.
+    rows = [(1, prose(6, 500), "en"), (3, "жук шум дух люк " * 50, None), (5, prose(7, 50), None)]
+    assert [sorted(set(own)) for own in run(spark, tmp_path, rows)] == [[1, 5]] * 4
+
+
 def test_odd_rows_pass_through_every_stage(spark, tmp_path):
     ids = run(spark, tmp_path, ODD_DOCUMENTS)
     assert [[own.count(doc_id) for own in ids] for doc_id in (100, 101, None)] == [
