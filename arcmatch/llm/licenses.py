@@ -2,7 +2,8 @@
 
 A logistic regression over the words and word pairs of a paragraph gives the probability of each
 licence family and of 'unknown': no licence, or none of these families. Where it favours a family,
-the paragraph is compared with that family's templates, and only a close match is reported.
+the paragraph is compared with that family's templates, and only a close match is reported. The
+matched wording is then taken out and the rest is classified again, as it may name another licence.
 
 The classifier learns from variations of the templates, set among paragraphs of the corpus, and from
 any labelled paragraphs that the caller has. It is calibrated on a held-out quarter of them.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -30,6 +32,7 @@ from arcmatch.llm.ragged import binaries, flat_bytes, text_portions
 from arcmatch.plans.checkpoints import materialize
 
 UNKNOWN = "unknown"
+MIN_SIMILARITY = 0.8
 
 # A paragraph ends with a line that ends a sentence, or with a line without words. Other line breaks
 # are taken for wrapping. Python and Java read this pattern alike.
@@ -39,6 +42,7 @@ _PARAGRAPH_END = re.compile(r"\n(?:[^\w\n]*\n|(?<=[.!?]\n)|(?<=[.!?]\r\n))", re.
 _VARIANTS = {"licence": "license", "licenced": "licensed", "unauthorised": "unauthorized"}
 
 _EXAMPLES_PER_FAMILY = 200
+_BARE_EXAMPLES = 5
 _EXAMPLE_CHARACTERS = 5000
 
 _FINDING = pa.struct(
@@ -67,12 +71,22 @@ class WordNgrams:
 
     def of(self, texts: Sequence[str]) -> SparseRows:
         """Which features each text has, sorted by text."""
+        cells = self._cells(texts)
+        return SparseRows(len(texts), *np.divmod(cells[np.diff(cells, prepend=-1) > 0], self.size))
+
+    def counts(self, texts: Sequence[str]) -> list[Counter[int]]:
+        """How often each text has each feature."""
+        rows, features = np.divmod(self._cells(texts), self.size)
+        by_text = np.split(features, np.searchsorted(rows, range(len(texts))))[1:]
+        return [Counter(own.tolist()) for own in by_text]
+
+    def _cells(self, texts: Sequence[str]) -> np.ndarray:
+        """Every occurrence of a feature as its place in a matrix of texts by features, sorted."""
         word_rows, words, pair_rows, codes = self._occurrences(texts)
         pairs = np.searchsorted(self._pairs, codes)
         known = self._pairs[pairs] == codes
         rows = np.concatenate([word_rows, pair_rows[known]])
-        cells = np.sort(rows * self.size + np.concatenate([words, self.word_count + pairs[known]]))
-        return SparseRows(len(texts), *np.divmod(cells[np.diff(cells, prepend=-1) > 0], self.size))
+        return np.sort(rows * self.size + np.concatenate([words, self.word_count + pairs[known]]))
 
     def _occurrences(self, texts: Sequence[str]) -> tuple[np.ndarray, ...]:
         """The rows and numbers of known words, and the rows and codes of adjacent known words."""
@@ -84,13 +98,23 @@ class WordNgrams:
         return rows, words, rows[joined], words[joined] * self.word_count + words[joined + 1]
 
 
+class Template(NamedTuple):
+    """The features of a name or notice, and those compared: its word pairs, or its only word."""
+
+    features: frozenset[int]
+    compared: frozenset[int]
+
+    def similarity(self, paragraph: Counter[int]) -> float:
+        return len(paragraph.keys() & self.compared) / max(len(self.compared), 1)
+
+
 class LicenseModel(NamedTuple):
-    """The classifier, whose last class is 'unknown', and the word pairs of each template."""
+    """The classifier, whose last class is 'unknown', and the templates of each family."""
 
     families: list[str]
     ngrams: WordNgrams
     regression: Regression
-    templates: list[list[frozenset[int]]]
+    templates: list[list[Template]]
 
 
 def train_license_model(
@@ -119,10 +143,12 @@ def train_license_model(
     wordings[UNKNOWN] = _wordings(Family(OTHER_NAMES, LOOKALIKES))
     known = [text for forms in wordings.values() for form in forms for text in form]
     ngrams = WordNgrams([*known, *(row.text for row in given)])
-    templates = [_pairs_of(ngrams, [*names, *notices]) for names, notices in families.values()]
-    every_template = [template for own in templates for template in own]
-    pairs = zip(background, _pairs_of(ngrams, background), strict=True)
-    background = [text for text, own in pairs if _similarity(own, every_template) < 0.8]
+    templates = [_templates(ngrams, family) for family in families.values()]
+    background = [
+        text
+        for text, counts in zip(background, ngrams.counts(background), strict=True)
+        if all(one.similarity(counts) < MIN_SIMILARITY for own in templates for one in own)
+    ]
 
     examples = [*_variations(wordings, background), *map(tuple, given)]
     random.Random(0).shuffle(examples)
@@ -145,7 +171,7 @@ def scan_licenses(
     id_column: str = "doc_id",
     text_column: str = "text",
     min_probability: float = 0.5,
-    min_similarity: float = 0.8,
+    min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
     """Classify every paragraph of every text, and return one row per input row.
 
@@ -154,14 +180,16 @@ def scan_licenses(
     word pairs that they hold. ``families`` has each family once. ``license`` and ``probability``
     are those of the likeliest finding, with ties going to the last name. Without findings, as for a
     null or empty text, they are 'unknown' and null. Nothing is shuffled.
+
+    A paragraph that states several families has a finding for each, and they do not count against
+    one another's probability.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches, 2 << 20):
             findings = [[] for _ in range(len(batch))]
-            for row, finding in _classify(batch["text"], model, min_probability):
-                if finding["similarity"] >= min_similarity:
-                    findings[row].append(finding)
+            for row, finding in _classify(batch["text"], model, min_probability, min_similarity):
+                findings[row].append(finding)
             yield pa.record_batch([batch["doc_id"], findings], schema=_SCANNED)
 
     rows = ids_and_texts(docs, id_column, text_column)
@@ -177,9 +205,9 @@ def scan_licenses(
 
 
 def _classify(
-    texts: pa.Array, model: LicenseModel, min_probability: float
+    texts: pa.Array, model: LicenseModel, min_probability: float, min_similarity: float
 ) -> Iterator[tuple[int, dict]]:
-    """The paragraphs that the classifier gives to a family, each with the index of its text."""
+    """The findings in all paragraphs, each with the index of its text."""
     places, paragraphs = [], []
     for row, value in enumerate(texts):
         text = str(value.as_buffer(), "utf-8", "replace")
@@ -187,13 +215,49 @@ def _classify(
         for start, end in zip(bounds[::2], bounds[1::2], strict=True):
             places.append((row, start, end))
             paragraphs.append(text[start:end])
-    probabilities = model.regression.probabilities(model.ngrams.of(paragraphs))[:-1]
-    likely = np.flatnonzero(probabilities.max(axis=0) >= min_probability)
-    pairs = _pairs_of(model.ngrams, [paragraphs[index] for index in likely])
-    for index, own in zip(likely, pairs, strict=True):
-        (row, *span), family = places[index], probabilities[:, index].argmax()
-        scores = probabilities[family, index], _similarity(own, model.templates[family])
-        yield row, dict(zip(_FINDING.names, (model.families[family], *span, *scores), strict=True))
+    probabilities = model.regression.probabilities(model.ngrams.of(paragraphs))
+    likely = np.flatnonzero(1 - probabilities[-1] >= min_probability)
+    counts = model.ngrams.counts([paragraphs[index] for index in likely])
+    for index, own in zip(likely, counts, strict=True):
+        (row, *span), found = places[index], {}
+        steps = _confirmed(model, own, probabilities[:, index], min_probability, min_similarity)
+        for family, chances, similarity in reversed(list(steps)):
+            probability = chances[family] / np.delete(chances, list(found.keys() - {family})).sum()
+            if probability >= min_probability:
+                found[family] = model.families[family], *span, probability, similarity
+        for finding in sorted(found.values()):
+            yield row, dict(zip(_FINDING.names, finding, strict=True))
+
+
+def _confirmed(
+    model: LicenseModel,
+    paragraph: Counter[int],
+    chances: np.ndarray,
+    min_probability: float,
+    min_similarity: float,
+) -> Iterator[tuple[int, np.ndarray, float]]:
+    """Take one family's wording after another out of a paragraph, the likeliest first.
+
+    Yields each family with the class probabilities before its turn, and its similarity. A turn uses
+    up at least one feature, so the templates bound their number, however long the paragraph.
+    """
+    while 1 - chances[-1] >= min_probability:
+        for family in np.argsort(-chances[:-1], kind="stable").tolist():
+            own = model.templates[family]
+            if matched := [one for one in own if one.similarity(paragraph) >= min_similarity]:
+                break
+        else:
+            return
+        closest = max(matched, key=lambda one: (one.similarity(paragraph), len(one.compared)))
+        yield family, chances, closest.similarity(paragraph)
+        mentions = [paragraph[feature] for feature in paragraph.keys() & closest.compared]
+        if not mentions:
+            return
+        # A notice goes with the name in it, or its remains would pass for a related family's.
+        around = (one.features for one in matched if one.features >= closest.features)
+        paragraph = paragraph - Counter(dict.fromkeys(frozenset().union(*around), min(mentions)))
+        rest = np.array(sorted(paragraph), np.intp)
+        chances = model.regression.probabilities(SparseRows(1, np.zeros_like(rest), rest))[:, 0]
 
 
 def _words(texts: Sequence[str]) -> pa.ListArray:
@@ -207,14 +271,9 @@ def _words(texts: Sequence[str]) -> pa.ListArray:
     return pc.ascii_split_whitespace(binaries(folded, offsets).view(pa.string()))
 
 
-def _pairs_of(ngrams: WordNgrams, texts: Sequence[str]) -> list[frozenset[int]]:
-    _, rows, features = ngrams.of(texts)
-    by_text = np.split(features, np.searchsorted(rows, range(len(texts))))[1:]
-    return [frozenset(own[own >= ngrams.word_count].tolist()) for own in by_text]
-
-
-def _similarity(pairs: frozenset[int], templates: Sequence[frozenset[int]]) -> float:
-    return max((len(pairs & one) / len(one) for one in templates if one), default=0.0)
+def _templates(ngrams: WordNgrams, family: Family) -> list[Template]:
+    wordings = map(frozenset, ngrams.counts([*family.names, *family.notices]))
+    return [Template(own, own.difference(range(ngrams.word_count)) or own) for own in wordings]
 
 
 def _wordings(family: Family) -> list[list[str]]:
@@ -230,6 +289,8 @@ def _variations(
     chance = random.Random(0)
     surroundings = [*background, *LOOKALIKES]
     for family, forms in wordings.items():
+        # A bare name has few features, and must outweigh the texts that have none.
+        yield from [(form[0], family) for form in forms] * _BARE_EXAMPLES
         for index in range(_EXAMPLES_PER_FAMILY):
             words = chance.choice(forms[index % len(forms)]).split()
             kept = [word for word in words if len(words) < 20 or chance.random() > 0.05]

@@ -1,3 +1,4 @@
+import itertools
 import re
 
 import pytest
@@ -35,6 +36,17 @@ HELD_OUT = {
     "The general public may license this work.": "unknown",
 }
 
+# Made-up paragraphs that name several licences, or one whose name contains another's.
+COMBINED = {
+    "Licensed under the MIT License or the Apache License, at your option.": ["Apache", "MIT"],
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+    "Code is released under the BSD-3-Clause license and the text under CC BY-SA 4.0, tools under"
+    " the GNU General Public License.": ["BSD", "CC-BY-SA", "GPL"],
+    "Choose the GNU General Public License or GNU Lesser General Public License.": ["GPL", "LGPL"],
+    "See the GNU Lesser General Public License. " * 20_000: ["LGPL"],
+    "Creative Commons Attribution-NonCommercial-ShareAlike": ["CC-BY-NC"],
+}
+
 GIVEN_LINES = {
     "GNU General Public License": "GPL",
     "All rights reserved": "proprietary",
@@ -55,6 +67,18 @@ def test_unseen_wordings_are_found_at_the_end_of_long_texts(spark):
         assert row.license == "unknown" or 0.5 <= row.probability < 1
 
 
+def test_every_family_of_a_paragraph_is_found_once(spark):
+    expected = dict(COMBINED)
+    for name, family in FAMILIES.items():
+        expected |= {wording: [name] for wording in (*family.names, *family.notices)}
+    for pair in itertools.permutations(FAMILIES, 2):
+        first, second = (FAMILIES[name].names[0] for name in pair)
+        expected[f"Offered under the {first} or else the {second}."] = sorted(pair)
+    docs = documents(spark, [(number, text, None) for number, text in enumerate(expected)])
+    rows = scan_licenses(docs, train_license_model(documents(spark))).orderBy("doc_id").collect()
+    assert dict(zip(expected, ([one.family for one in row.findings] for row in rows))) == expected
+
+
 def test_a_prediction_needs_a_template_to_confirm_it(spark):
     model = train_license_model(documents(spark, []))
     # The words of a notice, deliberately scrambled.
