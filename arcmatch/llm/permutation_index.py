@@ -5,13 +5,15 @@ A vector is represented by its nearest pivots, in order, and is posted with that
 inverted file of each. A query reads the files of its own nearest pivots, ranks the vectors by the
 Spearman footrule between the two orders, and computes exact products only for the best of them.
 
-The index is divided into shards of bounded size, each with its own inverted files. A task answers a
-block of queries from one shard, and Spark merges the shards' answers.
+The vectors with one nearest pivot form its cell. Cells are laid out in shards of bounded size, like
+next to like, and each shard has its own inverted files. A query is sent only to the shards of its
+most promising cells. A task answers a block of queries from one shard, and Spark merges these.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from arcmatch.functions.names import quoted
 from arcmatch.llm.documents import bounded_sample, id_of
 from arcmatch.llm.ragged import offsets_of, ranges
+from arcmatch.plans.balance import Lookup
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.limits import task_count
 from arcmatch.plans.ordered import top_per_group
@@ -37,6 +40,8 @@ _SHARD_ARRAYS = {
     "positions": "<i2",
 }
 
+_ROUTED = "id BIGINT, vector ARRAY<DOUBLE>, shards ARRAY<STRUCT<low: INT, high: INT>>"
+
 _BLOCK_QUERIES = 4096
 _FEW_QUERIES = 32
 _VECTORS_AT_ONCE = 2048
@@ -44,13 +49,70 @@ _RERANKED_PER_RESULT = 10
 _SAMPLED_PER_PIVOT = 3
 
 
-class PermutationIndex(NamedTuple):
-    """Unit ``pivots``, how many of them represent a vector, and a table with a row per shard."""
+class Cells(NamedTuple):
+    """For each of the unit ``pivots``, the rows in its cell and the largest norm among them."""
 
     pivots: np.ndarray
+    sizes: np.ndarray
+    norms: np.ndarray
+    shard_count: int
+
+    def shard(self, cells: np.ndarray, lots: np.ndarray | int) -> np.ndarray:
+        """Where rows of these cells are stored. Their lots spread a large cell over many shards."""
+        offsets = offsets_of(np.maximum(self.sizes, 1))
+        places = offsets[cells] + lots % np.diff(offsets)[cells]
+        return (places / offsets[-1] * self.shard_count).astype(np.int32)
+
+    def by_promise(self, queries: np.ndarray) -> np.ndarray:
+        """For each query all cells, those with a near pivot and long vectors first."""
+        return np.argsort(-(1 + _unit(queries) @ self.pivots.T) * self.norms)
+
+    def probes_for(self, sample: np.ndarray, k: int, coverage: float) -> int:
+        """How many cells hold the share ``coverage`` of the neighbours within a sample.
+
+        Those lie farther apart than neighbours in the whole table, so this errs on the safe side.
+        """
+        depth = math.ceil(k * len(sample) / max(self.sizes.sum(), 1))
+        if coverage >= 1 or not 0 < depth < len(sample):
+            return len(self.pivots)
+        products = sample @ sample.T
+        np.fill_diagonal(products, -np.inf)
+        homes = _home_cells(sample, self.pivots)[np.argpartition(-products, depth - 1)[:, :depth]]
+        places = np.take_along_axis(np.argsort(self.by_promise(sample)), homes, 1)
+        return int(np.quantile(places, coverage, method="higher")) + 1
+
+    def route(self, queries: np.ndarray, probes: int, k: int) -> pa.ListArray:
+        """Disjoint runs of shards with each query's best ``probes`` cells, and over ``k`` rows."""
+        order, cells = self.by_promise(queries), np.arange(len(self.pivots))
+        rows_before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
+        is_probed = np.zeros(order.shape, bool)
+        np.put_along_axis(is_probed, order, (cells < probes) | (rows_before <= k), 1)
+        high = np.where(is_probed, self.shard(cells, -1), -1)
+        unvisited = np.pad(np.maximum.accumulate(high, axis=1)[:, :-1] + 1, ((0, 0), (1, 0)))
+        low = np.maximum(self.shard(cells, 0), unvisited)
+        is_run = low <= high
+        runs = pa.StructArray.from_arrays([low[is_run], high[is_run]], ["low", "high"])
+        return pa.ListArray.from_arrays(offsets_of(is_run.sum(axis=1)).astype(np.int32), runs)
+
+
+class PermutationIndex(NamedTuple):
+    """The cells, how many pivots represent a vector, and a table with a row per shard.
+
+    ``sample`` has the sampled vectors that did not become pivots.
+    """
+
+    cells: Cells
     prefix: int
     shards: DataFrame
-    shard_count: int
+    sample: np.ndarray
+
+    @property
+    def pivots(self) -> np.ndarray:
+        return self.cells.pivots
+
+    @property
+    def shard_count(self) -> int:
+        return self.cells.shard_count
 
 
 def build_index(
@@ -72,7 +134,8 @@ def build_index(
     rows = materialize(_usable(vectors, id_column, vector_column))
     count, width = rows.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     sample = _matrix(bounded_sample(rows, _SAMPLED_PER_PIVOT * pivots).toArrow()["vector"], width)
-    directions = _farthest_first(_unit(sample), min(pivots, math.ceil(len(sample) / 2)))
+    chosen = _farthest_first(_unit(sample), min(pivots, math.ceil(len(sample) / 2)))
+    directions = _in_a_chain(_unit(sample[chosen]))
     prefix = min(prefix, math.ceil(len(directions) / 4))
     shared = vectors.sparkSession.sparkContext.broadcast(directions)
 
@@ -82,10 +145,10 @@ def build_index(
         return pa.table({"shard": members["shard"][:1], **packed})
 
     shard_count = max(1, math.ceil(count * max(width, prefix) / shard_values))
-    dealt = rows.withColumn("shard", _lot(shard_count)).repartitionById(shard_count, "shard")
+    cells, dealt = _deal_to_shards(rows, directions, shard_count)
     schema = ", ".join(["shard INT", *(f"{name} BINARY" for name in _SHARD_ARRAYS)])
-    shards = dealt.groupBy("shard").applyInArrow(build, schema)
-    return PermutationIndex(directions, prefix, materialize(shards), shard_count)
+    shards = materialize(dealt.groupBy("shard").applyInArrow(build, schema))
+    return PermutationIndex(cells, prefix, shards, np.unique(np.delete(sample, chosen, 0), axis=0))
 
 
 def search(
@@ -95,6 +158,7 @@ def search(
     *,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
+    coverage: float = 0.995,
     rerank_share: float = 0.1,
     skip_own_id: bool = True,
 ) -> DataFrame:
@@ -104,17 +168,20 @@ def search(
     under the rules of `build_index`, and different ones with one id are ranked separately. An empty
     index gives no rows.
 
-    Reranking starts with the share ``rerank_share`` of each shard, or ten times ``k`` if that is
-    more, and widens by itself where the footrule proves a poor guide. A share of 1 is an exact
-    search. The default suits vectors without any cluster structure, which is the hardest case; use
-    `measure_recall` to choose a smaller one.
+    A query visits as many cells as hold the share ``coverage`` of the neighbours in the index's
+    sample: few if the vectors form clusters, and most if they do not. Reranking starts with the
+    share ``rerank_share`` of each visited shard, or ten times ``k`` if that is more, and widens by
+    itself where the footrule proves a poor guide. With both shares at 1 the search is exact. The
+    defaults suit vectors without any cluster structure, which is the hardest case; use
+    `measure_recall` to choose smaller ones.
     """
     spark, prefix = queries.sparkSession, index.prefix
     shared = spark.sparkContext.broadcast(index.pivots)
-    asked = materialize(_usable(queries, id_column, vector_column))
-    count = asked.count()
+    visits = route_queries(index, _usable(queries, id_column, vector_column), k, coverage)
+    loads = Lookup(visits.groupBy("shard").agg(F.count("*").alias("visitors")), ["shard"])
+    count, total = (n or 1 for n in loads.table.agg(F.max("visitors"), F.sum("visitors")).first())
     for_all_cores = min(math.ceil(task_count(spark) / index.shard_count), count // _FEW_QUERIES)
-    blocks = max(1, math.ceil(count / _BLOCK_QUERIES), for_all_cores)
+    block_queries = math.ceil(count / max(math.ceil(count / _BLOCK_QUERIES), for_all_cores))
 
     def answer(block: pa.Table, stored: pa.Table) -> pa.Table:
         owners, ids, scores = [], [np.zeros(0, np.int64)], [np.zeros(0)]
@@ -133,14 +200,17 @@ def search(
         table = table.append_column("vec_id", [np.concatenate(ids)])
         return table.append_column("score", [np.concatenate(scores)])
 
-    tasks = min(blocks * index.shard_count, max(task_count(spark), blocks, index.shard_count))
-    asked = asked.withColumns({"content": F.xxhash64("vector"), "block": _lot(blocks)})
+    blocks = F.ceil(F.col("visitors") / block_queries).cast("int")
+    lot = F.pmod(F.xxhash64("id", "vector"), blocks).cast("int")
     sides = (
-        asked.withColumn("shard", _each_of(index.shard_count)),
-        index.shards.withColumn("block", _each_of(blocks)),
+        loads.join(visits).withColumns({"content": F.xxhash64("vector"), "block": lot}),
+        loads.join(index.shards).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))),
     )
-    task = ((F.col("shard").cast("bigint") * blocks + F.col("block")) % tasks).cast("int")
-    dealt = (side.withColumn("task", task).repartitionById(tasks, "task") for side in sides)
+    per_shard = math.ceil(total / block_queries / index.shard_count)
+    tasks = min(per_shard * index.shard_count, max(task_count(spark), per_shard, index.shard_count))
+    task = ((F.col("shard").cast("bigint") * per_shard + F.col("block")) % tasks).cast("int")
+    assigned = (side.drop("visitors").withColumn("task", task) for side in sides)
+    dealt = (side.repartitionById(tasks, "task") for side in assigned)
     left, right = (side.groupBy("task", "shard", "block") for side in dealt)
     schema = "id BIGINT, content BIGINT, vec_id BIGINT, score DOUBLE"
     found = left.cogroup(right).applyInArrow(answer, schema)
@@ -148,10 +218,27 @@ def search(
     return best.select(F.col("id").alias("query_id"), "rank", "vec_id", "score")
 
 
+def route_queries(index: PermutationIndex, asked: DataFrame, k: int, coverage: float) -> DataFrame:
+    """Each row of ``id`` and ``vector``, once for every ``shard`` that it has to visit."""
+    probes = index.cells.probes_for(index.sample, k, coverage)
+    shared = asked.sparkSession.sparkContext.broadcast(tuple(index.cells))
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = Cells(*shared.value)
+        for batch in batches:
+            for rows in pa.table(batch).to_batches(_VECTORS_AT_ONCE):
+                vectors = _matrix(rows["vector"], cells.pivots.shape[1])
+                yield rows.append_column("shards", cells.route(vectors, probes, k))
+
+    routed = materialize(asked.where(F.lit(len(index.pivots) > 0)).mapInArrow(route, _ROUTED))
+    runs = routed.select("id", "vector", F.inline("shards"))
+    return runs.select("id", "vector", F.explode(F.sequence("low", "high")).alias("shard"))
+
+
 def measure_recall(index: PermutationIndex, queries: DataFrame, k: int, **options) -> float:
     """The share of the true neighbours that `search` finds with ``options``; 1 if none exist."""
     found = search(index, queries, k, **options).select("query_id", "vec_id")
-    truth = search(index, queries, k, **{**options, "rerank_share": 1.0})
+    truth = search(index, queries, k, **{**options, "coverage": 1.0, "rerank_share": 1.0})
     truth = materialize(truth.select("query_id", "vec_id"))
     return 1 - truth.exceptAll(found).count() / max(truth.count(), 1)
 
@@ -233,13 +320,51 @@ def _build_shard(members: pa.Table, pivots: np.ndarray, prefix: int) -> dict[str
     }
 
 
-def _farthest_first(directions: np.ndarray, count: int) -> np.ndarray:
+def _deal_to_shards(
+    rows: DataFrame, pivots: np.ndarray, shard_count: int
+) -> tuple[Cells, DataFrame]:
+    """Measure the cells over all rows, and shuffle each row to its ``shard``."""
+    shared = rows.sparkSession.sparkContext.broadcast(pivots)
+    sizes, norms = np.zeros(len(pivots), np.int64), np.zeros(len(pivots))
+
+    def home(vectors: pa.Array) -> pa.Array:
+        return pa.array(_home_cells(_matrix(vectors, shared.value.shape[1]), shared.value))
+
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
+    by_cell = rows.groupBy(F.arrow_udf(home, "BIGINT")("vector"))
+    for cell, size, largest in by_cell.agg(F.count("*"), F.max(norm)).collect():
+        sizes[cell], norms[cell] = size, largest
+
+    def shard(vectors: pa.Array, lots: pa.Array) -> pa.Array:
+        cells = Cells(shared.value, sizes, norms, shard_count)
+        return pa.array(cells.shard(home(vectors).to_numpy(), lots.to_numpy()))
+
+    placed = F.arrow_udf(shard, "INT")("vector", F.xxhash64("id", "vector"))
+    dealt = rows.withColumn("shard", placed).repartitionById(shard_count, "shard")
+    return Cells(pivots, sizes, norms, shard_count), dealt
+
+
+def _farthest_first(directions: np.ndarray, count: int) -> list[int]:
     """Choose each in turn the direction least like those before, so that a clump gets few."""
     chosen, likeness = [], np.full(len(directions), -np.inf)
     for _ in range(count):
         chosen.append(likeness.argmin())
         likeness = np.maximum(likeness, directions @ directions[chosen[-1]])
-    return directions[sorted(set(chosen))]
+    return sorted(set(chosen))
+
+
+def _in_a_chain(directions: np.ndarray) -> np.ndarray:
+    """Follow each direction by the nearest that is left, so that a cluster fills few shards."""
+    chain = directions.copy()
+    for at in range(1, len(chain)):
+        nearest = at + np.argmax(chain[at:] @ chain[at - 1])
+        chain[[at, nearest]] = chain[[nearest, at]]
+    return chain
+
+
+def _home_cells(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    parts = np.split(vectors, range(_VECTORS_AT_ONCE, len(vectors), _VECTORS_AT_ONCE))
+    return np.concatenate([np.argmax(part @ pivots.T, axis=1) for part in parts])
 
 
 def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
@@ -261,9 +386,9 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return named.where(F.col("id").isNotNull() & is_finite & has_direction).distinct()
 
 
-def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
+def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Lists as rows of ``width`` numbers. Those beyond would only meet zeros in a product."""
-    lists = column.combine_chunks()
+    lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     lengths = lists.value_lengths().to_numpy()
     matrix = np.zeros((len(lists), lengths.max(initial=width)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten()
@@ -273,11 +398,3 @@ def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
 def _unit(vectors: np.ndarray) -> np.ndarray:
     norms = np.linalg.norm(vectors, axis=1, keepdims=True)
     return vectors / np.where(norms > 0, norms, 1)
-
-
-def _lot(count: int) -> Column:
-    return F.pmod(F.xxhash64("id", "vector"), F.lit(count)).cast("int")
-
-
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

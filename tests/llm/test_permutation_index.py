@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from arcmatch.llm import permutation_index, queries
-from arcmatch.llm.permutation_index import build_index, measure_recall, search
+from arcmatch.llm.permutation_index import build_index, measure_recall, route_queries, search
 from tests.llm import corpus
 from tests.support import assert_same_rows
 
@@ -61,6 +61,30 @@ def test_recall_inside_a_clump_that_pivots_cannot_tell_apart(spark):
     assert recall(found.collect(), brute_force(rows, rows[::90], 10)) >= 0.95
 
 
+def test_queries_visit_few_shards_where_vectors_form_clusters(spark):
+    rng = np.random.default_rng(3)
+    matrix = rng.normal(size=(40, 32))[rng.integers(40, size=8000)]
+    rows = list(enumerate((matrix + 0.3 * rng.normal(size=matrix.shape)).tolist()))
+    index = build_index(vector_table(spark, rows), pivots=256, prefix=32, shard_values=8000)
+    asked = vector_table(spark, rows[::50])
+    assert recall(search(index, asked, 10).collect(), brute_force(rows, rows[::50], 10)) >= 0.95
+
+    asked = asked.selectExpr("vec_id AS id", "embedding AS vector")
+    some, every = (route_queries(index, asked, 10, coverage) for coverage in (0.995, 1))
+    assert every.count() == every.distinct().count() == 160 * index.shard_count
+    assert some.count() == some.distinct().count() < every.count() / 4
+
+
+def test_a_hot_cell_is_split_and_tiny_shards_still_fill_the_result(spark):
+    matrix = np.random.default_rng(4).normal(size=(600, 8))
+    matrix[::3] = matrix[0]
+    rows = list(enumerate(matrix.tolist()))
+    index = build_index(vector_table(spark, rows), prefix=8, shard_values=160)
+    stored = [len(row.ids) // 8 for row in index.shards.collect()]
+    assert sum(stored) == 600 and max(stored) <= 40
+    assert search(index, vector_table(spark, rows[:5]), 50, coverage=0).count() == 250
+
+
 def test_inverted_files_give_the_footrule_of_the_pivot_orders(spark):
     matrix = np.random.default_rng(1).normal(size=(200, 8))
     index = build_index(vector_table(spark, list(enumerate(matrix.tolist()))), pivots=24, prefix=5)
