@@ -47,13 +47,15 @@ _FIXED_WIDTH_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType,
 class KeyProfile(NamedTuple):
     """The exact size of a join side, and the estimated rows of its commonest keys, by key hash.
 
-    No key that misses the list has more than ``unlisted_rows``.
+    No key that misses the list has more than ``unlisted_rows``. ``flags`` has every bit that some
+    row raised; see `BalancedJoin.profile`.
     """
 
     bytes: float
     total_rows: float
     commonest: dict[int, float]
     unlisted_rows: float
+    flags: int
 
     def rows(self, key_hash: int) -> float:
         return self.commonest.get(key_hash, self.unlisted_rows)
@@ -77,20 +79,30 @@ class Arranged(NamedTuple):
 
 
 class BalancedJoin:
-    """An equi-join on ``keys``. What was measured for it is kept, so callers can consult it too."""
+    """An equi-join on ``keys``. What was measured for it is kept, so callers can consult it too.
 
-    def __init__(self, left: DataFrame, right: DataFrame, keys: Sequence[str]):
+    A ``left_profile`` that was taken earlier, of rows with the same keys, is not taken again.
+    """
+
+    def __init__(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        keys: Sequence[str],
+        left_profile: KeyProfile | None = None,
+    ):
         self.left, self.right, self.keys = left, right, list(keys)
+        self._known_left = left_profile
         self._spark = left.sparkSession
         self._rate = min(1.0, _SAMPLED_ROWS_PER_CROWD / CROWDED_ROWS.of(self._spark))
 
     @cached_property
     def left_profile(self) -> KeyProfile:
-        return self._profile(self.left.select(self.keys))
+        return self._known_left or self.profile(self.left.select(self.keys))
 
     @cached_property
     def right_profile(self) -> KeyProfile:
-        return self._profile(self.right)
+        return self.profile(self.right)
 
     @property
     def total_rows(self) -> float:
@@ -145,21 +157,23 @@ class BalancedJoin:
         common = self.left.select(self.keys).union(self.right.select(self.keys)).dtypes
         return f"xxhash64({', '.join(f'CAST({quoted(name)} AS {kind})' for name, kind in common)})"
 
-    def _profile(self, side: DataFrame) -> KeyProfile:
+    def profile(self, side: DataFrame, flags: str = "0") -> KeyProfile:
+        """Measure a side in one pass, which also gathers the bits of the SQL ``flags``."""
+        totals = f"count(*) / {self._rate}D AS rows", "sum(bytes) AS bytes", "bit_or(bits) AS bits"
         # All rows count under the null key, and the sampled ones under their own as well.
         keys = f"if(rand(0) < {self._rate}D, array(NULL, {self._key_hash}), array(bigint(NULL)))"
         found = (
-            side.selectExpr(f"{keys} AS keys", f"{_row_bytes(side)} AS bytes")
-            .selectExpr("explode(keys) AS key", "bytes")
+            side.selectExpr(f"{keys} AS keys", f"{_row_bytes(side)} AS bytes", f"{flags} AS bits")
+            .selectExpr("explode(keys) AS key", "bytes", "bits")
             .groupBy("key")
-            .agg(F.expr(f"count(*) / {self._rate}D AS rows"), F.expr("sum(bytes) AS bytes"))
+            .agg(*map(F.expr, totals))
             .orderBy(F.desc("rows"), "key")
             .take(1 + _LISTED_KEYS)
         )
         commonest = {row.key: row.rows for row in found[1:]}
         unlisted_rows = found[-1].rows if len(commonest) == _LISTED_KEYS else 1 / self._rate
         size = (found[0].bytes, found[0].rows * self._rate) if found else (0, 0)
-        return KeyProfile(*size, commonest, unlisted_rows)
+        return KeyProfile(*size, commonest, unlisted_rows, found[0].bits if found else 0)
 
     def _cuts(self, cut_right: bool, task_pairs: int) -> DataFrame | None:
         """The cuts per side of every heavy key, in the proportion that copies the fewest rows."""

@@ -139,7 +139,7 @@ class NearestSearch:
         finest_km = _NEAR_KM if self.limit_km > _FAR_KM else _NEAR_KM / 8
         cells = zones.cell_join(bounded, spots, grid_km, on, finest_tier_km=finest_km)
         probes = zones.with_reach(cells.left, f"least({BOUND_KM}, {limit_km})").drop(BOUND_KM)
-        join = BalancedJoin(probes, cells.right, cells.keys)
+        join = BalancedJoin(probes, cells.right, cells.keys, cells.left_profile)
         return self.within_reach(join, key, how, has_spots=True)
 
     def in_crowd(self, crowd: Crowd) -> DataFrame:

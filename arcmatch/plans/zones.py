@@ -123,7 +123,7 @@ def cell_join(
         keyed = key_by_cell(with_reach(probes, radius_km), targets, radius_km, cell_radii)
     elif isinstance(radius_km, str):
         probes = with_reach(probes.where(valid_radius(radius_km)), radius_km)
-        keyed = _key_by_tier(probes, targets, finest_tier_km, cell_radii)
+        return _join_by_tier(probes, targets, [CELL, *on], finest_tier_km, cell_radii)
     else:
         probes = with_reach(probes, check_radius(radius_km))
         keyed = key_by_cell(probes, targets, radius_km, cell_radii)
@@ -181,30 +181,35 @@ def clique_cell(diameter_km: float) -> dict[str, Column]:
     return {f"_cube_{axis}": F.expr(_never_null(f"floor({at} / {edge})")) for axis, at in axes}
 
 
-def _key_by_tier(
-    probes: DataFrame, targets: DataFrame, finest_km: float, cell_radii: float
-) -> tuple[DataFrame, DataFrame]:
+def _join_by_tier(
+    probes: DataFrame, targets: DataFrame, keys: list[str], finest_km: float, cell_radii: float
+) -> BalancedJoin:
     """Give each probe the grid that suits its reach, so that a huge radius slows no other.
 
     Targets are listed in each grid that is in use, of which there can only be a handful. If the
-    probes are few, copies for cells without one are dropped before the shuffle.
+    probes are few, copies for cells without one are dropped before the shuffle. One pass over the
+    probes finds both their grids and their heavy cells.
     """
     finest_km = double_sql(finest_km)
     reach = f"least(greatest({REACH_KM}, {finest_km}), {HALF_CIRCUMFERENCE_KM}D)"
     tier = _never_null(f"ceil(log({_TIER_RATIO}, {reach} / {finest_km}) - 1e-12)")
     probes = probes.selectExpr("*", f"{tier} AS _tier")
-    tier_bits = "coalesce(bit_or(shiftleft(1L, int(_tier))), 1)"
-    in_use, probe_count = probes.selectExpr(tier_bits, "count(*)").first()
-    tiers = ", ".join(f"{n}L" for n in range(in_use.bit_length()) if in_use >> n & 1)
-    targets = targets.selectExpr("*", f"explode(array({tiers})) AS _tier")
-    sides = (
-        side.selectExpr("*", f"pow({_TIER_RATIO}, _tier) * {finest_km} AS _tier_km")
-        for side in (probes, targets)
-    )
-    probes, targets = key_by_cell(*sides, "_tier_km", cell_radii, grid_number="_tier")
-    if probe_count * _BYTES_PER_LISTED_CELL <= broadcast_bytes(probes.sparkSession):
-        targets = targets.join(F.broadcast(probes.select(CELL)), CELL, "left_semi")
-    return probes.drop("_tier", "_tier_km"), targets.drop("_tier", "_tier_km")
+
+    def keyed(in_use: int) -> tuple[DataFrame, DataFrame]:
+        tiers = ", ".join(f"{n}L" for n in range(in_use.bit_length()) if in_use >> n & 1)
+        sides = (
+            side.selectExpr("*", f"pow({_TIER_RATIO}, _tier) * {finest_km} AS _tier_km")
+            for side in (probes, targets.selectExpr("*", f"explode(array({tiers})) AS _tier"))
+        )
+        return key_by_cell(*sides, "_tier_km", cell_radii, grid_number="_tier")
+
+    # A probe's key does not depend on the grids that the targets are listed in.
+    draft = BalancedJoin(*keyed(1), keys)
+    profile = draft.profile(draft.left.select(*keys, "_tier"), "shiftleft(1L, int(_tier))")
+    left, right = (side.drop("_tier", "_tier_km") for side in keyed(profile.flags or 1))
+    if profile.total_rows * _BYTES_PER_LISTED_CELL <= broadcast_bytes(probes.sparkSession):
+        right = right.join(F.broadcast(left.select(CELL)), CELL, "left_semi")
+    return BalancedJoin(left, right, keys, profile)
 
 
 def _cell_degrees(cell_km: float | str) -> str:

@@ -97,6 +97,22 @@ def test_only_tight_limits_make_the_test_points_a_crowd(any_strategy):
     assert is_crowded(join) == (limits.CROWDED_ROWS.of(any_strategy) < limits.CROWDED_ROWS.default)
 
 
+def test_probes_with_their_own_radius_are_measured_in_one_pass(spark):
+    spark.conf.set(BROADCAST_LIMIT, "-1")
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    points = spark.range(300).selectExpr("id / 10 AS lat", "0D AS lon")
+    probes = points.selectExpr("*", "if(lat = 7, 50D, 0.01D) AS km")
+    pairs = distance_join(probes.mapInArrow(counted, probes.schema), points, "km")
+    assert reads.value == 300
+    assert pairs.count() == 308
+
+
 def test_a_huge_right_key_is_not_copied_for_a_few_left_rows(spark):
     spark.conf.set(BROADCAST_LIMIT, "-1")
     spark.conf.set(limits.TASK_ROWS.key, "1000")
