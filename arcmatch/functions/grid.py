@@ -34,6 +34,8 @@ LADDERS = {
     "fine": (Rung(0.1, 1), *(Rung(m, k) for m in RESOLUTIONS[1:] for k in range(1, 10))),
 }
 
+WIDEST_RING = max(rung.ring for rungs in LADDERS.values() for rung in rungs)
+
 # The name under which run records and reports list each ladder.
 VARIANTS = {"coarse": "version1", "fine": "version2"}
 

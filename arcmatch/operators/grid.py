@@ -160,16 +160,16 @@ def _with_candidates(grids: DataFrame, points: DataFrame, on: Sequence[str]) ->
     is_left = F.col("source") == LEFT_SOURCE
     # A tile has a bounded number of cells however the points crowd, so no key needs cutting.
     tiles = _tile_join(cells.where(is_left), cells.where(~is_left), resolution)
-    by_gap = (
+    within = (f"sum(if(gap <= {ring}, pairs, 0))" for ring in range(grid.WIDEST_RING + 1))
+    by_ring = (
         tiles.left.join(tiles.right.hint("merge"), tiles.keys)
         .where(_IN_RING)
-        .groupBy(*resolution, F.expr(f"{_GAP} AS gap"))
-        .agg(F.expr("sum(left_points * right_points) AS pairs"))
+        .selectExpr("*", f"{_GAP} AS gap", "left_points * right_points AS pairs")
         .groupBy(resolution)
-        .agg(F.expr("collect_list(struct(gap, pairs)) AS by_gap"))
+        .agg(F.array(*map(F.expr, within)).alias("by_ring"))
     )
-    counted = "aggregate(by_gap, 0L, (n, entry) -> n + if(entry.gap <= ring, entry.pairs, 0))"
-    return grids.join(by_gap, resolution, "left").select(*grids.columns, _candidates(counted))
+    counted = grids.join(by_ring, resolution, "left")
+    return counted.select(*grids.columns, _candidates("by_ring[ring]"))
 
 
 def _candidates(counted: str) -> Column:
