@@ -23,6 +23,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arcmatch.llm.documents import id_of, text_of
+from arcmatch.plans.balance import Lookup
+from arcmatch.plans.checkpoints import materialize
+from arcmatch.plans.ordered import with_preceding_sum
 
 TURNS_PER_PART = 1024
 
@@ -113,36 +116,34 @@ def format_conversations(
     role_column: str = "role",
     text_column: str = "text",
 ) -> DataFrame:
-    """Render rows of turns as ``conv_id``, ``part``, ``formatted`` and ``loss_spans``.
+    """Render turns as rows of ``conv_id``, ``part``, ``parts``, ``formatted`` and ``loss_spans``.
 
     The spans give the ``start`` (from 0) and ``length``, in UTF-8 bytes, of each text of
     ``trained_role``. A null role or text is empty, and bytes that are not UTF-8 become U+FFFD.
     Turns are ordered by their number, with null last, and then by their rendering; repeated rows
     are all rendered. Rows with a null id form one conversation. An empty table gives no rows.
 
-    Turns are rendered and checked where they are read, and only concatenated after the shuffle. An
-    ordinary conversation is one row with ``part`` 0. A very long one never meets in one task: each
-    run of ``turns_per_part`` turn numbers is a row, and the parts in order add up to the whole.
+    Turns are rendered and checked where they are read, and only concatenated after the shuffle. A
+    conversation of up to ``turns_per_part`` turns is one row with ``part`` 0, however they are
+    numbered. A longer one never meets in one task: it has ``parts`` rows of at most that many
+    turns, which in order add up to the whole.
     """
     template = template or ChatTemplate()
     role, text = (F.make_valid_utf8(text_of(name)) for name in (role_column, text_column))
     rows = turns.select(id_of(id_column), id_of(turn_column), role, text)
     rows = rows.toDF("conv_id", "turn", "role", "text")
-    rendered = rows.select(
-        *("conv_id", part_of(F.col("turn"), turns_per_part).alias("part"), "turn"),
-        template.render(F.col("role"), F.col("text")).alias("rendered"),
-        (F.col("role") == trained_role).alias("is_trained"),
-    )
-    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "rendered")
+    rendered = _in_parts(rows, template.render(F.col("role"), F.col("text")), turns_per_part)
+    in_order = Window.partitionBy("conv_id", "part").orderBy(*_turn_order())
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     size = F.octet_length("rendered")
     after_role = size - F.octet_length(F.substring_index("rendered", "\n", 1)) - 1
     start, length = F.col("end") - after_role, after_role - len(template.end.encode()) - 1
-    span = F.when(F.col("is_trained"), F.struct(start.alias("start"), length.alias("length")))
+    is_trained = F.col("role") == trained_role
+    span = F.when(is_trained, F.struct(start.alias("start"), length.alias("length")))
     ordered = F.sort_array(F.collect_list(F.struct("end", "rendered")))
     return (
         rendered.withColumn("end", F.sum(size).over(so_far).cast("int"))
-        .groupBy("conv_id", "part")
+        .groupBy("conv_id", "part", "parts")
         .agg(
             F.array_join(ordered.rendered, "").alias("formatted"),
             F.sort_array(F.collect_list(span)).alias("loss_spans"),
@@ -150,9 +151,33 @@ def format_conversations(
     )
 
 
-def part_of(turn: Column, turns_per_part: int = TURNS_PER_PART) -> Column:
-    """The part that holds a turn. Turns without a number share the very last one."""
-    return F.coalesce(F.floor(turn / turns_per_part), F.lit(2**63 - 1))
+def _in_parts(rows: DataFrame, rendering: Column, turns_per_part: int) -> DataFrame:
+    """Each turn ``rendered``, with its ``part`` and its conversation's number of ``parts``."""
+
+    def render(some: DataFrame) -> DataFrame:
+        return some.withColumn("rendered", rendering).drop("text")
+
+    rows = rows.withColumn("key", F.struct("conv_id"))
+    counts = rows.groupBy("key").agg(F.count("*").alias("turns"))
+    long = Lookup(counts.where(F.col("turns") > turns_per_part), ["key"])
+    kept = "conv_id", "turn", "role", "rendered"
+    undivided = F.expr("0L AS part"), F.expr("1L AS parts")
+    if long.table.isEmpty():
+        return render(rows).select(*kept, *undivided)
+
+    # Stored with a number each, so that a slice can also end among identical turns.
+    numbered = render(long.join(rows)).withColumn("number", F.monotonically_increasing_id())
+    order = ["key", *_turn_order(), "number"]
+    ranked = with_preceding_sum(materialize(numbered), order, F.lit(1), "rank")
+    firsts = with_preceding_sum(long.table, ["key"], F.col("turns"), "first").drop("turns")
+    part = F.floor((F.col("rank") - F.col("first")) / turns_per_part)
+    parts = F.ceil(F.col("turns") / turns_per_part)
+    divided = Lookup(firsts, ["key"]).join(ranked).select(*kept, part, parts)
+    return render(long.join(rows, "left_anti")).select(*kept, *undivided).union(divided)
+
+
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.col("rendered")]
 
 
 def _turn(role: Column, text: Column) -> Column:

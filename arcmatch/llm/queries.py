@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcmatch.llm import bpe, exact_dedup, language, licenses, packing, permutation_index, simhash
-from arcmatch.llm.chat import ChatTemplate, format_conversations, part_of
+from arcmatch.llm.chat import ChatTemplate, format_conversations
 from arcmatch.llm.token_files import read_token_files, write_token_files
 from arcmatch.llm.tokens import tokenizer_file
 from arcmatch.llm.url_rules import judge_urls, rule_table
-from arcmatch.plans.balance import Lookup
 from arcmatch.plans.checkpoints import fresh_folder
 from arcmatch.sources.tables import table_path
 
@@ -110,12 +109,9 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     Parts are read back one by one, and a conversation of one part is digested there. SHA-256 cannot
     be merged from parts, so the texts of a longer one are joined for that last step.
     """
-    template, newline, key = ChatTemplate(), F.lit("\n"), F.struct("conv_id").alias("key")
-    part = part_of(F.col("turn"))
-    spans = turns.groupBy(key).agg((F.min(part) < F.max(part)).alias("is_divided"))
-    divided = Lookup(spans.where("is_divided"), ["key"])
-    parts = divided.join(format_conversations(turns, template).select("*", key), "left").select(
-        *("conv_id", "part", "is_divided"),
+    template, newline = ChatTemplate(), F.lit("\n")
+    parts = format_conversations(turns, template).select(
+        *("conv_id", "part", (F.col("parts") > 1).alias("is_divided")),
         template.parse(F.col("formatted")).alias("turns"),
         template.masked_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
         F.length("formatted").alias("formatted_chars"),

@@ -84,6 +84,17 @@ def test_parts_add_up_to_the_whole(spark):
     assert "".join(row.formatted for row in parts) == format_conversations(turns).first().formatted
 
 
+def test_parts_follow_the_count_of_turns_and_not_their_numbers(spark):
+    sparse = [(1, number, "user", "hi") for number in (-1, 0, 1_700_000_000_000, None)]
+    rows = [*sparse, *[(2, 0, "user", "again")] * 25, *[(None, None, "user", "no id")] * 11]
+    formatted = format_conversations(frame(spark, rows, TURNS).repartition(3), turns_per_part=10)
+    size = F.size(ChatTemplate().parse(F.col("formatted")))
+    expected = [(1, 0, 1, 4), (2, 0, 3, 10), (2, 1, 3, 10), (2, 2, 3, 5)]
+    expected += [(None, 0, 2, 10), (None, 1, 2, 1)]
+    assert_same_rows(formatted.select("conv_id", "part", "parts", size), expected)
+    assert not any(word in physical_plan(formatted) for word in ("Python", "Pandas", "Arrow"))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert conversation_digests(frame(spark, [], TURNS)).collect() == []
 
