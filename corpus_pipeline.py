@@ -15,7 +15,7 @@ from arcmatch.sources.tables import table_path
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, null ones too, and those that no language is likely for.
+    """Drop texts without a letter, null ones too, and those in none of the learned languages.
 
     The languages are learned from ``docs``. A row without ``lang`` is judged like any other, but if
     no row has one, nothing can be identified and nothing stays.
