@@ -38,6 +38,14 @@ MIN_SIMILARITY = 0.8
 # are taken for wrapping. Python and Java read this pattern alike.
 _PARAGRAPH_END = re.compile(r"\n(?:[^\w\n]*\n|(?<=[.!?]\n)|(?<=[.!?]\r\n))", re.ASCII)
 
+# A clause that denies a licence, up to the first word or mark after which another could be granted.
+_DENIAL = re.compile(
+    r"\b(?:is|are|was|were)(?:n['’]t|\s+(?:not|never|no\s+longer))"
+    r"\s+(?:licen[cs]ed|released|distributed|available|offered|covered|governed)\s+(?:under|by)\b"
+    r".{0,120}?(?=[,;:(]|[.!?]?\s*\Z|[.!?]\s|\b(?:and|but|except|other|only|is|are|under)\b)",
+    re.IGNORECASE | re.DOTALL,
+)
+
 # Spellings that count as the word on the right.
 _VARIANTS = {"licence": "license", "licenced": "licensed", "unauthorised": "unauthorized"}
 
@@ -182,7 +190,7 @@ def scan_licenses(
     null or empty text, they are 'unknown' and null. Nothing is shuffled.
 
     A paragraph that states several families has a finding for each, and they do not count against
-    one another's probability.
+    one another's probability. A plain denial, such as "is not licensed under ...", states none.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,10 +225,12 @@ def _classify(
             paragraphs.append(text[start:end])
     probabilities = model.regression.probabilities(model.ngrams.of(paragraphs))
     likely = np.flatnonzero(1 - probabilities[-1] >= min_probability)
-    counts = model.ngrams.counts([paragraphs[index] for index in likely])
-    for index, own in zip(likely, counts, strict=True):
+    granted = [_DENIAL.sub(" ", paragraphs[index]) for index in likely]
+    probabilities = model.regression.probabilities(model.ngrams.of(granted))
+    counts = model.ngrams.counts(granted)
+    for index, own, initial in zip(likely, counts, probabilities.T, strict=True):
         (row, *span), found = places[index], {}
-        steps = _confirmed(model, own, probabilities[:, index], min_probability, min_similarity)
+        steps = _confirmed(model, own, initial, min_probability, min_similarity)
         for family, chances, similarity in reversed(list(steps)):
             probability = chances[family] / np.delete(chances, list(found.keys() - {family})).sum()
             if probability >= min_probability:

@@ -47,6 +47,17 @@ COMBINED = {
     "Creative Commons Attribution-NonCommercial-ShareAlike": ["CC-BY-NC"],
 }
 
+# Made-up paragraphs that deny a licence, or only sound as if they did.
+DENIED = {
+    "This file is not licensed under the MIT License.": [],
+    "The data ISN’T RELEASED UNDER\nCC BY-SA 4.0 or the Apache License": [],
+    "It is no longer available under the MIT License but under the Apache License.": ["Apache"],
+    "Icons are not covered by the GNU GPL. All rights reserved.": ["proprietary"],
+    "Code: MIT License; the logo is not covered by the MIT License.": ["MIT"],
+    "It is not distributed under any terms other than the BSD License.": ["BSD"],
+    "This is not a toy and is released under the MIT License.": ["MIT"],
+}
+
 GIVEN_LINES = {
     "GNU General Public License": "GPL",
     "All rights reserved": "proprietary",
@@ -79,6 +90,12 @@ def test_every_family_of_a_paragraph_is_found_once(spark):
     assert dict(zip(expected, ([one.family for one in row.findings] for row in rows))) == expected
 
 
+def test_a_denied_licence_is_not_reported_but_one_beside_it_is(spark):
+    docs = documents(spark, [(number, text, None) for number, text in enumerate(DENIED)])
+    rows = scan_licenses(docs, train_license_model(documents(spark))).orderBy("doc_id").collect()
+    assert dict(zip(DENIED, (row.families for row in rows))) == DENIED
+
+
 def test_a_prediction_needs_a_template_to_confirm_it(spark):
     model = train_license_model(documents(spark, []))
     # The words of a notice, deliberately scrambled.
