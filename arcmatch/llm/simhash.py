@@ -80,13 +80,24 @@ def drop_near_copies(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Exactly one row, unchanged, of each component of `find_near_copies`: its smallest id."""
+    """Exactly one row, unchanged, of each component of `find_near_copies`: its smallest id.
+
+    Rows are looked up among the keys that lose or repeat. Where those are few enough to be
+    broadcast, by their measured size, all other rows stay where they are read.
+    """
     rows = _fingerprinted(docs, id_column, text_column, shingle_words)
     components = _with_components(rows, max_distance).groupBy("component")
     leaders = components.agg(F.min("key").alias("key"))
+    counted = rows.groupBy("key").count().join(leaders, "key", "left")
+    contested = Lookup(counted.where("component IS NULL OR count > 1").drop("count"), ["key"])
     keyed = docs.select(_row_key(id_column, text_column), F.struct("*").alias("row"))
-    single = top_per_group(keyed, ["key"], [F.xxhash64(F.col("row").cast("string"))], 1)
-    return single.join(leaders, "key", "left_semi").select("row.*")
+    kept = contested.join(keyed, "left_anti").select("row.*")
+    repeated_leaders = contested.table.where("component IS NOT NULL")
+    if repeated_leaders.isEmpty():
+        return kept
+    repeats = Lookup(repeated_leaders, ["key"]).join(keyed, "left_semi")
+    single = top_per_group(repeats, ["key"], [F.xxhash64(F.col("row").cast("string"))], 1)
+    return kept.union(single.select("row.*"))
 
 
 def _row_key(id_column: str, text_column: str) -> Column:

@@ -111,3 +111,22 @@ def test_report_equals_brute_force_on_the_given_documents(spark):
     rows = [(row["doc_id"], row["text"], None) for row in corpus.given("documents")]
     expected = [row[:3] for row in expected_rows(rows)]
     assert_same_rows(queries.near_copies(spark, corpus.data_folder()), expected)
+
+
+@pytest.mark.concurrent
+def test_repeats_of_winners_and_losers_leave_one_row_under_every_strategy(any_strategy):
+    long, other = prose(8, 1500), prose(9, 60)
+    winners = [(1, long, "en"), (None, other, None), (7, prose(10, 60), "en")]
+    losers = [(2, long, "en"), (3, long + " and one more", "en"), (None, long, "en")]
+    rows = [*winners, *losers * 2, winners[0], *[winners[1]] * 300]
+    kept = drop_near_copies(documents(any_strategy, rows))
+    assert_same_rows(kept.select("doc_id", "text", "lang"), winners)
+
+
+@pytest.mark.concurrent
+def test_texts_are_not_shuffled_to_drop_a_few(spark, tmp_path):
+    rows = [(number, prose(number % 9, 60), "en") for number in range(10)]
+    documents(spark, rows).write.parquet(str(tmp_path / "docs"))
+    kept = drop_near_copies(spark.read.parquet(str(tmp_path / "docs")))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(9))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
