@@ -6,14 +6,16 @@ inverted file of each. A query reads the files of its own nearest pivots, ranks
 Spearman footrule between the two orders, and computes exact products only for the best of them.
 
 The vectors with one nearest pivot form its cell. Cells are laid out in shards of bounded size, like
-next to like, and each shard has its own inverted files. A query is sent only to the shards of its
-most promising cells. A task answers a block of queries from one shard, and Spark merges these.
+next to like, and each shard has its own inverted files. A query is sent to the shards of its most
+promising cells, and then to every other shard that could still improve on what it found there. A
+task answers a block of queries from one shard, and Spark merges these.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -40,7 +42,11 @@ _SHARD_ARRAYS = {
     "positions": "<i2",
 }
 
-_ROUTED = "id BIGINT, vector ARRAY<DOUBLE>, shards ARRAY<STRUCT<low: INT, high: INT>>"
+_RUNS = "ARRAY<STRUCT<low: INT, high: INT>>"
+_ROUTED = f"id BIGINT, vector ARRAY<DOUBLE>, wanted {_RUNS}, visited {_RUNS}"
+
+# More than rounding can take from a cosine that is worked out by way of angles.
+_COSINE_SLACK = 1e-6
 
 _BLOCK_QUERIES = 4096
 _FEW_QUERIES = 32
@@ -50,11 +56,12 @@ _SAMPLED_PER_PIVOT = 3
 
 
 class Cells(NamedTuple):
-    """For each of the unit ``pivots``, the rows in its cell and the largest norm among them."""
+    """For each of the unit ``pivots``, its cell's rows, and their largest norm and angle to it."""
 
     pivots: np.ndarray
     sizes: np.ndarray
     norms: np.ndarray
+    angles: np.ndarray
     shard_count: int
 
     def shard(self, cells: np.ndarray, lots: np.ndarray | int) -> np.ndarray:
@@ -81,12 +88,24 @@ class Cells(NamedTuple):
         places = np.take_along_axis(np.argsort(self.by_promise(sample)), homes, 1)
         return int(np.quantile(places, coverage, method="higher")) + 1
 
-    def route(self, queries: np.ndarray, probes: int, k: int) -> pa.ListArray:
-        """Disjoint runs of shards with each query's best ``probes`` cells, and over ``k`` rows."""
+    def promising(self, queries: np.ndarray, probes: int, k: int) -> np.ndarray:
+        """Mark each query's best ``probes`` cells, and more until they hold over ``k`` rows."""
         order, cells = self.by_promise(queries), np.arange(len(self.pivots))
         rows_before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
         is_probed = np.zeros(order.shape, bool)
         np.put_along_axis(is_probed, order, (cells < probes) | (rows_before <= k), 1)
+        return is_probed
+
+    def may_reach(self, queries: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Mark each query's cells whose norm and angle allow a product as large as its score."""
+        gaps = np.maximum(_angle(_unit(queries) @ self.pivots.T) - self.angles, 0)
+        lengths = np.linalg.norm(queries, axis=1, keepdims=True) * self.norms
+        bounds = (np.maximum(np.cos(gaps), 0) + _COSINE_SLACK) * lengths
+        return (self.sizes > 0) & ~(bounds < scores[:, None])
+
+    def runs(self, is_probed: np.ndarray) -> pa.ListArray:
+        """For each query, disjoint runs of the shards that hold its marked cells."""
+        cells = np.arange(len(self.pivots))
         high = np.where(is_probed, self.shard(cells, -1), -1)
         unvisited = np.pad(np.maximum.accumulate(high, axis=1)[:, :-1] + 1, ((0, 0), (1, 0)))
         low = np.maximum(self.shard(cells, 0), unvisited)
@@ -98,7 +117,7 @@ class Cells(NamedTuple):
 class PermutationIndex(NamedTuple):
     """The cells, how many pivots represent a vector, and a table with a row per shard.
 
-    ``sample`` has the sampled vectors that did not become pivots.
+    ``sample`` has vectors that were drawn without regard to the choice of pivots.
     """
 
     cells: Cells
@@ -133,9 +152,13 @@ def build_index(
     """
     rows = materialize(_usable(vectors, id_column, vector_column))
     count, width = rows.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    sample = _matrix(bounded_sample(rows, _SAMPLED_PER_PIVOT * pivots).toArrow()["vector"], width)
-    chosen = _farthest_first(_unit(sample), min(pivots, math.ceil(len(sample) / 2)))
-    directions = _in_a_chain(_unit(sample[chosen]))
+    # The pivots use up the isolated candidates, so a second draw has to stand for the table.
+    candidates, sample = (
+        _matrix(bounded_sample(drawn, _SAMPLED_PER_PIVOT * pivots).toArrow()["vector"], width)
+        for drawn in (rows, rows.withColumn("salt", F.lit(1)))
+    )
+    chosen = _farthest_first(_unit(candidates), min(pivots, math.ceil(len(candidates) / 2)))
+    directions = _in_a_chain(_unit(candidates[chosen]))
     prefix = min(prefix, math.ceil(len(directions) / 4))
     shared = vectors.sparkSession.sparkContext.broadcast(directions)
 
@@ -148,7 +171,7 @@ def build_index(
     cells, dealt = _deal_to_shards(rows, directions, shard_count)
     schema = ", ".join(["shard INT", *(f"{name} BINARY" for name in _SHARD_ARRAYS)])
     shards = materialize(dealt.groupBy("shard").applyInArrow(build, schema))
-    return PermutationIndex(cells, prefix, shards, np.unique(np.delete(sample, chosen, 0), axis=0))
+    return PermutationIndex(cells, prefix, shards, np.unique(sample, axis=0))
 
 
 def search(
@@ -168,16 +191,35 @@ def search(
     under the rules of `build_index`, and different ones with one id are ranked separately. An empty
     index gives no rows.
 
-    A query visits as many cells as hold the share ``coverage`` of the neighbours in the index's
-    sample: few if the vectors form clusters, and most if they do not. Reranking starts with the
-    share ``rerank_share`` of each visited shard, or ten times ``k`` if that is more, and widens by
-    itself where the footrule proves a poor guide. With both shares at 1 the search is exact. The
-    defaults suit vectors without any cluster structure, which is the hardest case; use
-    `measure_recall` to choose smaller ones.
+    A query first visits as many cells as hold the share ``coverage`` of the neighbours in the
+    index's sample. It goes on to every cell that could still match its ``k``-th score, so a shard
+    is skipped only if it cannot hold a neighbour. Reranking starts with the share ``rerank_share``
+    of each visited shard, or ten times ``k`` if that is more, and widens by itself where the
+    footrule proves a poor guide. With that share at 1 the search is exact. The default suits
+    vectors without any cluster structure, which is the hardest case; use `measure_recall` to
+    choose a smaller one.
     """
-    spark, prefix = queries.sparkSession, index.prefix
+    visit = partial(_visit, index, k=k, rerank_share=rerank_share, skip_own_id=skip_own_id)
+    best_of = partial(top_per_group, keys=["id", "content"], order=[F.desc("score"), "vec_id"], k=k)
+    asked = materialize(_usable(queries, id_column, vector_column))
+    best = best_of(visit(route_queries(index, asked, k, coverage)))
+    if index.shard_count > 1:
+        best = materialize(best)
+        last = best.where(F.col("rank") == k).select("id", "content", "score")
+        scored = asked.withColumn("content", F.xxhash64("vector"))
+        scored = scored.join(last, ["id", "content"], "left")
+        further = route_queries(index, scored, k, coverage, to_match="score")
+        if not further.isEmpty():
+            best = best_of(best.drop("rank").unionByName(visit(further)))
+    return best.select(F.col("id").alias("query_id"), "rank", "vec_id", "score")
+
+
+def _visit(
+    index: PermutationIndex, visits: DataFrame, k: int, rerank_share: float, skip_own_id: bool
+) -> DataFrame:
+    """The best ``k`` of each visited shard, for queries told apart by ``id`` and ``content``."""
+    spark, prefix = visits.sparkSession, index.prefix
     shared = spark.sparkContext.broadcast(index.pivots)
-    visits = route_queries(index, _usable(queries, id_column, vector_column), k, coverage)
     loads = Lookup(visits.groupBy("shard").agg(F.count("*").alias("visitors")), ["shard"])
     count, total = (n or 1 for n in loads.table.agg(F.max("visitors"), F.sum("visitors")).first())
     for_all_cores = min(math.ceil(task_count(spark) / index.shard_count), count // _FEW_QUERIES)
@@ -213,13 +255,17 @@ def search(
     dealt = (side.repartitionById(tasks, "task") for side in assigned)
     left, right = (side.groupBy("task", "shard", "block") for side in dealt)
     schema = "id BIGINT, content BIGINT, vec_id BIGINT, score DOUBLE"
-    found = left.cogroup(right).applyInArrow(answer, schema)
-    best = top_per_group(found, ["id", "content"], [F.desc("score"), "vec_id"], k)
-    return best.select(F.col("id").alias("query_id"), "rank", "vec_id", "score")
+    return left.cogroup(right).applyInArrow(answer, schema)
 
 
-def route_queries(index: PermutationIndex, asked: DataFrame, k: int, coverage: float) -> DataFrame:
-    """Each row of ``id`` and ``vector``, once for every ``shard`` that it has to visit."""
+def route_queries(
+    index: PermutationIndex, asked: DataFrame, k: int, coverage: float, to_match: str | None = None
+) -> DataFrame:
+    """Each row of ``id`` and ``vector``, once for every ``shard`` that it visits first.
+
+    With ``to_match``, a column of scores, the shards are instead all others that could hold such a
+    score. A null score rules out none.
+    """
     probes = index.cells.probes_for(index.sample, k, coverage)
     shared = asked.sparkSession.sparkContext.broadcast(tuple(index.cells))
 
@@ -228,11 +274,20 @@ def route_queries(index: PermutationIndex, asked: DataFrame, k: int, coverage: f
         for batch in batches:
             for rows in pa.table(batch).to_batches(_VECTORS_AT_ONCE):
                 vectors = _matrix(rows["vector"], cells.pivots.shape[1])
-                yield rows.append_column("shards", cells.route(vectors, probes, k))
+                wanted = cells.promising(vectors, probes, k)
+                visited = np.zeros_like(wanted)
+                if to_match:
+                    scores = rows[to_match].fill_null(-math.inf).to_numpy()
+                    wanted, visited = cells.may_reach(vectors, scores), wanted
+                routes = rows.select(["id", "vector"]).append_column("wanted", cells.runs(wanted))
+                yield routes.append_column("visited", cells.runs(visited))
+
+    def shards(runs: str) -> Column:
+        return F.flatten(F.transform(runs, lambda run: F.sequence(run.low, run.high)))
 
     routed = materialize(asked.where(F.lit(len(index.pivots) > 0)).mapInArrow(route, _ROUTED))
-    runs = routed.select("id", "vector", F.inline("shards"))
-    return runs.select("id", "vector", F.explode(F.sequence("low", "high")).alias("shard"))
+    unvisited = F.array_except(shards("wanted"), shards("visited"))
+    return routed.select("id", "vector", F.explode(unvisited).alias("shard"))
 
 
 def measure_recall(index: PermutationIndex, queries: DataFrame, k: int, **options) -> float:
@@ -325,23 +380,27 @@ def _deal_to_shards(
 ) -> tuple[Cells, DataFrame]:
     """Measure the cells over all rows, and shuffle each row to its ``shard``."""
     shared = rows.sparkSession.sparkContext.broadcast(pivots)
-    sizes, norms = np.zeros(len(pivots), np.int64), np.zeros(len(pivots))
+    sizes, (norms, angles) = np.zeros(len(pivots), np.int64), np.zeros((2, len(pivots)))
 
     def home(vectors: pa.Array) -> pa.Array:
-        return pa.array(_home_cells(_matrix(vectors, shared.value.shape[1]), shared.value))
+        matrix = _matrix(vectors, shared.value.shape[1])
+        cells = _home_cells(matrix, shared.value)
+        cosines = (_unit(matrix) * shared.value[cells]).sum(axis=1)
+        return pa.StructArray.from_arrays([cells, _angle(cosines)], ["cell", "angle"])
 
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
-    by_cell = rows.groupBy(F.arrow_udf(home, "BIGINT")("vector"))
-    for cell, size, largest in by_cell.agg(F.count("*"), F.max(norm)).collect():
-        sizes[cell], norms[cell] = size, largest
+    homes = rows.withColumn("home", F.arrow_udf(home, "cell BIGINT, angle DOUBLE")("vector"))
+    by_cell = homes.groupBy("home.cell").agg(F.count("*"), F.max(norm), F.max("home.angle"))
+    for cell, size, largest, widest in by_cell.collect():
+        sizes[cell], norms[cell], angles[cell] = size, largest, widest
 
     def shard(vectors: pa.Array, lots: pa.Array) -> pa.Array:
-        cells = Cells(shared.value, sizes, norms, shard_count)
-        return pa.array(cells.shard(home(vectors).to_numpy(), lots.to_numpy()))
+        cells = Cells(shared.value, sizes, norms, angles, shard_count)
+        return pa.array(cells.shard(home(vectors).field("cell").to_numpy(), lots.to_numpy()))
 
     placed = F.arrow_udf(shard, "INT")("vector", F.xxhash64("id", "vector"))
     dealt = rows.withColumn("shard", placed).repartitionById(shard_count, "shard")
-    return Cells(pivots, sizes, norms, shard_count), dealt
+    return Cells(pivots, sizes, norms, angles, shard_count), dealt
 
 
 def _farthest_first(directions: np.ndarray, count: int) -> list[int]:
@@ -395,6 +454,10 @@ def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix[:, :width]
 
 
+def _angle(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     norms = np.linalg.norm(vectors, axis=1, keepdims=True)
     return vectors / np.where(norms > 0, norms, 1)

@@ -75,6 +75,41 @@ def test_queries_visit_few_shards_where_vectors_form_clusters(spark):
     assert some.count() == some.distinct().count() < every.count() / 4
 
 
+@pytest.mark.parametrize(
+    ("options", "least"), [({}, 0.97), ({"coverage": 0, "rerank_share": 1}, 1)]
+)
+def test_scattered_vectors_among_tight_clusters_find_their_neighbours(spark, options, least):
+    rng = np.random.default_rng(5)
+    matrix = rng.normal(size=(40, 32))[rng.integers(40, size=12_000)]
+    matrix += 0.02 * rng.normal(size=matrix.shape)
+    matrix[::4] = rng.normal(size=(3000, 32))
+    rows = list(enumerate((matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).tolist()))
+    index = build_index(vector_table(spark, rows), pivots=256, prefix=32, shard_values=8000)
+    assert index.shard_count == 48
+    scattered, clustered = rows[::200], rows[1::200]
+    found = search(index, vector_table(spark, scattered + clustered), 10, **options).collect()
+    for remainder, asked in enumerate((scattered, clustered)):
+        own = [row for row in found if row.query_id % 4 == remainder]
+        share = recall(own, brute_force(rows, asked, 10))
+        assert share >= least
+
+
+def test_further_visits_skip_shards_that_were_seen_or_cannot_match_the_score(spark):
+    rng = np.random.default_rng(6)
+    matrix = np.eye(16)[rng.integers(16, size=1600)] + 0.01 * rng.normal(size=(1600, 16))
+    rows = list(enumerate(matrix.tolist()))
+    index = build_index(vector_table(spark, rows), pivots=64, prefix=8, shard_values=800)
+    asked = vector_table(spark, rows[:1]).selectExpr(
+        "vec_id AS id", "embedding AS vector", "0.9D AS high", "double(NULL) AS missing"
+    )
+    first, rest, close = (
+        [row.shard for row in route_queries(index, asked, 5, 0, score).collect()]
+        for score in (None, "missing", "high")
+    )
+    assert sorted(first + rest) == list(range(32))
+    assert set(close) <= set(rest) and len(close) <= 3
+
+
 def test_a_hot_cell_is_split_and_tiny_shards_still_fill_the_result(spark):
     matrix = np.random.default_rng(4).normal(size=(600, 8))
     matrix[::3] = matrix[0]
