@@ -7,20 +7,23 @@ from __future__ import annotations
 
 import math
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcmatch.functions.cleaning import known_price
 from arcmatch.functions.sphere import double_sql, millimetres, valid_position
 from arcmatch.learning import training
 from arcmatch.operators.joins import distance_join, with_distance, within_radius
+from arcmatch.operators.measures import count
 from arcmatch.operators.nearest import nearest
+from arcmatch.operators.neighborhood import aggregate_within
 from arcmatch.operators.points import merge_positions, prefix_columns
 from arcmatch.plans.balance import balanced_join
 from arcmatch.plans.checkpoints import fresh_folder, materialize
+from arcmatch.plans.ordered import top_per_group
 from arcmatch.sources.tables import read_searches, read_table
 
 HELD_OUT_FROM = datetime(2025, 3, 22, tzinfo=UTC)
@@ -31,6 +34,9 @@ _MAX_DEVIATION = 3.0
 
 _MAX_NEWTON_STEPS = 200
 
+# Searches that agree in these columns count as one pick, weighed by their number.
+_CHOICE = ["picked_hotel_id", "lat", "lon"]
+
 
 def distance_decay(searches: DataFrame, hotels: DataFrame, radius_km: float) -> DataFrame:
     """The logistic curve of the chance that a hotel within the radius is the one picked.
@@ -84,8 +90,8 @@ def run_ranking_model(
 ) -> training.LearningRun:
     """Learn from earlier picks, and rank the hotels within the radius of each later search.
 
-    A logistic regression learns the choice among a search's ``rivals`` nearest hotels, from the
-    searches that picked one of those. That bounds the examples per search, however dense the town.
+    A logistic regression compares every pick in range with up to ``rivals`` other hotels, drawn by
+    hash from the whole radius. That bounds the examples per search, however dense the town.
     Its weights say how many kilometres a hotel's traits are worth, which turns ranking all hotels
     in range into a nearest neighbour search with a penalty. The quality is the ``top_share`` of
     held-out picks in range that rank first, next to the ``nearest_share`` that were the nearest.
@@ -191,20 +197,48 @@ def _picks_in_range(searches: DataFrame, hotels: DataFrame, radius_km: float) ->
 def _comparisons(
     searches: DataFrame, hotels: DataFrame, radius_km: float, rivals: int
 ) -> DataFrame:
-    """The differences between each pick and the hotels it was among; half are turned around."""
-    choice = ["picked_hotel_id", "lat", "lon"]
-    spots = merge_positions(searches, F.count("*").alias("searches"), by=choice[:1])
+    """The differences between each pick in range and its rivals; half are turned around."""
+    spots = merge_positions(searches, F.count("*").alias("searches"), by=_CHOICE[:1])
     picks = _picks_in_range(spots, hotels, radius_km)
     picks = materialize(picks.withColumnRenamed("distance_km", "picked_distance_km"))
     differences = (
         f"if(label, 1, -1) * (picked_{name} - {name}) AS {name}"
         for name in ("distance_km", *_TRAITS)
     )
-    is_pick = F.col("hotel_id") == F.col("picked_hotel_id")
     return (
-        nearest(picks, hotels, key=choice, target_id="hotel_id", k=rivals, max_km=radius_km)
-        .withColumn("among", F.bool_or(is_pick).over(Window.partitionBy(choice)))
-        .where(F.col("among") & ~is_pick)
+        _with_rivals(picks, hotels, radius_km, rivals)
         .selectExpr("*", "hash(lat, hotel_id) > 0 AS label")
         .selectExpr("label", "searches AS weight", *differences)
     )
+
+
+def _with_rivals(picks: DataFrame, hotels: DataFrame, radius_km: float, rivals: int) -> DataFrame:
+    """Join each pick with ``rivals`` other hotels in range, all equally likely, or with all.
+
+    So that a crowd's pairs are never listed, the hotels are hashed into lots, of which a pick meets
+    one. Their number is a power of two that leaves two to four times ``rivals`` in range per lot.
+    A pick whose lot falls short draws again from one twice as large.
+    """
+    if rivals < 1:
+        raise ValueError(f"rivals must be at least 1, got {rivals!r}")
+    counted = aggregate_within(picks, hotels, radius_km, {"offered": count()}, key=_CHOICE)
+    lots = F.expr(f"shiftleft(1L, int(log2(greatest((offered - 1) / {2 * rivals}, 1))))")
+    pending, drawn = materialize(counted.withColumn("lots", lots)), []
+    order = [F.xxhash64(*_CHOICE, "hotel_id"), "hotel_id"]
+    while True:
+        in_use = [row.lots for row in pending.select("lots").distinct().collect()]
+        dealt = hotels.withColumn("lots", F.explode(F.lit(in_use).cast("array<bigint>")))
+        pairs = distance_join(
+            pending.withColumn("lot", F.pmod(F.xxhash64(*_CHOICE), "lots")),
+            dealt.withColumn("lot", F.pmod(F.xxhash64("hotel_id"), "lots")),
+            radius_km,
+            on=["lots", "lot"],
+            prefixes=("", "rival_"),
+        ).where("hotel_id != picked_hotel_id")
+        met = materialize(top_per_group(pairs, _CHOICE, order, rivals))
+        complete = met.where(F.col("rank") == rivals)
+        short = materialize(pending.where("lots > 1").join(complete, _CHOICE, "left_anti"))
+        if short.isEmpty():
+            return reduce(DataFrame.unionByName, drawn, met)
+        drawn.append(met.join(short, _CHOICE, "left_anti"))
+        pending = short.withColumn("lots", F.shiftright("lots", 1))

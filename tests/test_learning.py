@@ -12,6 +12,8 @@ from arcmatch.learning.cuisines import run_cuisine_model
 from arcmatch.learning.listings import run_listing_model
 from arcmatch.learning.picks import (
     HELD_OUT_FROM,
+    _comparisons,
+    _with_traits,
     distance_decay,
     fit_distance_decay,
     run_ranking_model,
@@ -129,6 +131,27 @@ def test_ranking_lists_hotels_in_range_and_ignores_held_out_picks(spark, folders
         assert len(set(ranked.values()) & set(candidates[search])) == len(ranked)
 
 
+@pytest.mark.parametrize("rivals", [1, 12])
+def test_every_pick_in_range_meets_rivals_from_the_whole_radius(spark, rivals):
+    traits = "3 AS stars", "10 AS rooms", "100 AS price"
+    hotels = spark.range(400).selectExpr("id AS hotel_id", "0D AS lat", "id / 3e4 AS lon", *traits)
+    # Hotel n is picked n + 1 times, so an example's weight tells its pick. 270 lie within 1 km.
+    picks = "explode(array_repeat(id, int(id) + 1)) AS picked_hotel_id"
+    searches = spark.range(400).selectExpr(picks, "0D AS lat", "0D AS lon")
+    examples = _comparisons(searches, _with_traits(hotels), 1.0, rivals).collect()
+    counts = Counter(row.weight for row in examples)
+    assert len(counts) == 270
+    assert counts == dict.fromkeys(range(1, 271), rivals)
+    step = km(Point(0, 0, 0), Point(0, 0, 1 / 3e4))
+    met = {
+        (row.weight - 1, row.weight - 1 - round(row.distance_km / step) * (1 if row.label else -1))
+        for row in examples
+    }
+    assert len(met) == len(examples)
+    assert all(rival != pick and 0 <= rival < 270 for pick, rival in met)
+    assert np.mean([rival for _, rival in met]) == pytest.approx(135, abs=20)
+
+
 @pytest.mark.parametrize("folder", ["odd", "small"])
 def test_distance_decay_is_the_maximum_likelihood_fit(spark, folders, folder):
     statement = f"""SELECT 1, {sql.km("s", "h")}, CAST(hotel_id = picked_hotel_id AS INT) AS picked
