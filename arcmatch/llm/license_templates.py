@@ -12,18 +12,28 @@ class Family(NamedTuple):
     notices: tuple[str, ...] = ()
 
 
-def _gnu(title: str, short: str) -> Family:
-    versions = (f"{short}v2", f"{short}v3", f"{short}-2", f"{short}-3", f"{short} v3")
+def _grants(short: str) -> tuple[str, ...]:
+    """Statements by a name so short that its mere mention says nothing about a licence."""
+    verbs = ("Licensed", "Released", "Distributed")
+    return (f"License: {short}", f"{short}-licensed", *(f"{verb} under {short}." for verb in verbs))
+
+
+def _gnu(title: str, short: str, *aliases: str) -> Family:
+    endings = [f"{mark}{number}" for mark in ("v", "-", " v", " version ") for number in (2, 3)]
+    versions = (name + ending for name in (short, *aliases) for ending in endings)
     notice = (
         "This program is free software: you can redistribute it and/or modify it under the terms"
         f" of the GNU {title} as published by the Free Software Foundation."
     )
-    return Family((f"GNU {title}", f"GNU {short}", f"{short} License", *versions), (notice,))
+    names = (f"GNU {title}", f"GNU {short}", f"{short} License", *aliases, *versions)
+    return Family(names, (notice, *_grants(short), f"under the {short}"))
 
 
 def _creative_commons(*variants: tuple[str, str]) -> Family:
-    forms = ("CC {0} 4.0", "CC {0} 3.0", "CC {0} 2.0", "CC {0} License", "Creative Commons {1}")
-    return Family(tuple(form.format(*variant) for variant in variants for form in forms))
+    versions = ("CC {0} 4.0", "CC {0} 3.0", "CC {0} 2.5", "CC {0} 2.0", "CC {0} 1.0")
+    forms = (*versions, "CC {0}", "CC {0} License", "Creative Commons {1}")
+    names = tuple(form.format(*variant) for variant in variants for form in forms)
+    return Family(names, tuple(grant for short, _ in variants for grant in _grants(f"CC {short}")))
 
 
 FAMILIES = {
@@ -36,6 +46,7 @@ FAMILIES = {
             " Software without restriction.",
             "The above copyright notice and this permission notice shall be included in all copies"
             " or substantial portions of the Software.",
+            *_grants("MIT"),
         ),
     ),
     "Apache": Family(
@@ -45,6 +56,7 @@ FAMILIES = {
             " file except in compliance with the License.",
             "Unless required by applicable law or agreed to in writing, software distributed under"
             ' the License is distributed on an "AS IS" BASIS.',
+            *_grants("Apache"),
         ),
     ),
     "BSD": Family(
@@ -54,6 +66,7 @@ FAMILIES = {
             " permitted provided that the following conditions are met.",
             "Redistributions of source code must retain the above copyright notice, this list of"
             " conditions and the following disclaimer.",
+            *_grants("BSD"),
         ),
     ),
     "ISC": Family(
@@ -62,15 +75,19 @@ FAMILIES = {
             "SPDX-License-Identifier: ISC",
             "Permission to use, copy, modify, and/or distribute this software for any purpose with"
             " or without fee is hereby granted.",
+            *_grants("ISC"),
         ),
     ),
     "MPL": Family(
         ("Mozilla Public License", "MPL-2.0", "MPL-1.1"),
-        ("If a copy of the MPL was not distributed with this file, You can obtain one.",),
+        (
+            "If a copy of the MPL was not distributed with this file, You can obtain one.",
+            *_grants("MPL"),
+        ),
     ),
     "GPL": _gnu("General Public License", "GPL"),
-    "LGPL": _gnu("Lesser General Public License", "LGPL"),
-    "AGPL": _gnu("Affero General Public License", "AGPL"),
+    "LGPL": _gnu("Lesser General Public License", "LGPL", "Lesser GPL"),
+    "AGPL": _gnu("Affero General Public License", "AGPL", "Affero GPL"),
     "CC-BY": _creative_commons(("BY", "Attribution")),
     "CC-BY-SA": _creative_commons(("BY-SA", "Attribution-ShareAlike")),
     "CC-BY-ND": _creative_commons(("BY-ND", "Attribution-NoDerivatives")),
@@ -84,6 +101,7 @@ FAMILIES = {
         (
             "This is free and unencumbered software released into the public domain.",
             "This work is dedicated to the public domain.",
+            *_grants("CC0"),
         ),
     ),
     "proprietary": Family(
@@ -119,4 +137,5 @@ LOOKALIKES = (
     "Seats are reserved for the general public, and all have equal rights.",
     "Creative people met on the commons, invited by CC.",
     "Mozilla released version 3 of its free software for GNU and BSD systems.",
+    "The site runs under Apache on a machine under BSD.",
 )

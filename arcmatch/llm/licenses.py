@@ -46,6 +46,14 @@ _DENIAL = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 
+# Everyday word pairs that read as a short name once case and punctuation are gone, as in "on cc by
+# mistake", "her license. MIT said" and "MIT licensed the patent". A filler word breaks them up.
+_CHANCE_PAIR = re.compile(
+    r"\b(?i:cc)[^\w-]+by(?=\s+(?!(?i:sa|nc|nd|licen[cs]e|\d\W\d)\b)\w)"
+    r"|(?<=(?i:licen[cs]e))[.!?](?=\s)"
+    r"|(?<=\s)licen[cs]ed(?=\s+(?:the|an?|its|their)\b)"
+)
+
 # Spellings that count as the word on the right.
 _VARIANTS = {"licence": "license", "licenced": "licensed", "unauthorised": "unauthorized"}
 
@@ -225,7 +233,7 @@ def _classify(
             paragraphs.append(text[start:end])
     probabilities = model.regression.probabilities(model.ngrams.of(paragraphs))
     likely = np.flatnonzero(1 - probabilities[-1] >= min_probability)
-    granted = [_DENIAL.sub(" ", paragraphs[index]) for index in likely]
+    granted = [_CHANCE_PAIR.sub(" x ", _DENIAL.sub(" ", paragraphs[index])) for index in likely]
     probabilities = model.regression.probabilities(model.ngrams.of(granted))
     counts = model.ngrams.counts(granted)
     for index, own, initial in zip(likely, counts, probabilities.T, strict=True):

@@ -58,6 +58,32 @@ DENIED = {
     "This is not a toy and is released under the MIT License.": ["MIT"],
 }
 
+# Made-up statements with a short or versionless name, and sentences that only share their words.
+SHORT = {
+    "License: MIT": ["MIT"],
+    "Licensed under MIT.": ["MIT"],
+    "A small MIT-licensed parser.": ["MIT"],
+    '"license": "ISC",': ["ISC"],
+    "Released under BSD.": ["BSD"],
+    "Licensed under Apache 2.": ["Apache"],
+    "Licensed under GPL v2.": ["GPL"],
+    "The plugin is released under the GPL.": ["GPL"],
+    "Licensed under LGPL v2.1.": ["LGPL"],
+    "Licensed under the GNU Lesser GPL v2.": ["LGPL"],
+    "Licence: AGPL": ["AGPL"],
+    "CC BY-SA 2.5": ["CC-BY-SA"],
+    "CC BY-SA": ["CC-BY-SA"],
+    "Photo by a reader, CC BY.": ["CC-BY"],
+    "Slides: CC BY-NC-ND": ["CC-BY-NC"],
+    "License: CC0": ["public-domain"],
+    "This file is not licensed under MIT.": [],
+    "He worked under MIT professors for a year.": [],
+    "I was put on cc by mistake.": [],
+    "MIT licensed the patent to a startup.": [],
+    "Released under the BSD License. MIT researchers wrote it.": ["BSD"],
+    "Written at MIT and licensed under the Apache License.": ["Apache"],
+}
+
 GIVEN_LINES = {
     "GNU General Public License": "GPL",
     "All rights reserved": "proprietary",
@@ -96,6 +122,14 @@ def test_a_denied_licence_is_not_reported_but_one_beside_it_is(spark):
     assert dict(zip(DENIED, (row.families for row in rows))) == DENIED
 
 
+def test_short_and_versionless_names_are_found_but_their_lookalikes_are_not(spark):
+    docs = documents(spark, [(number, text, None) for number, text in enumerate(SHORT)])
+    given = spark.read.parquet(f"{corpus.data_folder()}/documents.parquet")
+    for background in (documents(spark), given):
+        rows = scan_licenses(docs, train_license_model(background)).orderBy("doc_id").collect()
+        assert dict(zip(SHORT, (row.families for row in rows))) == SHORT
+
+
 def test_a_prediction_needs_a_template_to_confirm_it(spark):
     model = train_license_model(documents(spark, []))
     # The words of a notice, deliberately scrambled.
