@@ -65,10 +65,15 @@ class WordEncoder:
             self.cuts_texts, self._memory = False, _WordMemory()
 
     def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The words of all texts in order, and the offsets of each text among them."""
+        """The words of all texts in order, and the offsets of each text among them.
+
+        A text has the same words wherever it stands among the others.
+        """
         data, offsets = flat_bytes(texts)
-        is_cut = self._cuts(data) if self.cuts_texts else np.zeros(len(data) + 1, bool)
+        is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
+        if self.cuts_texts:
+            is_cut[self._cuts(data, is_start=is_cut)] = True
         cuts = np.flatnonzero(is_cut)
         return binaries(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
 
@@ -87,17 +92,16 @@ class WordEncoder:
         word_ids = self._memory.ids_of(words.dictionary, self.encode_word)
         return ids_by_position(word_ids, words.indices, offsets)
 
-    def _cuts(self, data: np.ndarray) -> np.ndarray:
-        """Mark where a run of white space begins, and punctuation that follows a letter."""
+    def _cuts(self, data: np.ndarray, is_start: np.ndarray) -> np.ndarray:
+        """Where a run of white space begins, and where punctuation follows a letter."""
         kinds = np.zeros(256, np.uint8)
         kinds[list(_BLANKS)], kinds[list(_MARKS)] = 1, 2
-        at = np.flatnonzero(data[2:] <= max(_BLANKS + _MARKS))
-        kind = kinds.take(data[2:].take(at))
-        before = data.take(at).astype(np.uint16) << 8 | data[1:].take(at)
+        at = np.flatnonzero(data[1:] <= max(_BLANKS + _MARKS))
+        kind = kinds.take(data[1:].take(at))
+        earlier = np.where(is_start.take(at), 0, data.take(at - 1))
+        before = earlier.astype(np.uint16) << 8 | data.take(at)
         after_word = (kind == 1) & ~self._ends_blank.take(before)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[2:][at] = after_word | (kind == 2) & self._ends_letter.take(before)
-        return is_cut
+        return at[after_word | (kind == 2) & self._ends_letter.take(before)] + 1
 
     def _passes_probe(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()

@@ -1,10 +1,11 @@
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 
 from arcmatch.llm import bpe, queries
 from arcmatch.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
-from arcmatch.llm.tokens import tokenizer_file
+from arcmatch.llm.tokens import SharedEncoder, tokenizer_file
 from tests.llm import corpus
 from tests.llm.corpus import ODD_DOCUMENTS, documents, library, library_ids, packed
 from tests.support import assert_same_rows, physical_plan
@@ -23,6 +24,19 @@ def test_odd_documents_get_the_ids_of_the_library(spark, name):
     assert_same_rows(encoded, [(doc_id, own, packed(own)) for doc_id, own in ids])
 
 
+@pytest.mark.parametrize("opening", ["I think so", "a, b and c", "y\tnada"])
+def test_a_shard_may_arrive_in_another_order_for_its_answers(spark, opening):
+    texts = [opening, "Then we think again"]
+    encoder = SharedEncoder(spark, tokenizer_file(BYTE_TOKENIZER))
+    batch = pa.record_batch({"doc_id": [0, 1], "text": texts})
+    rows = pa.Table.from_batches(bpe._compress_texts([batch])).append_column("shard", [[0, 0]])
+    for first, second in (([0, 1], [1, 0]), ([1, 0], [0, 1])):
+        requests = bpe._Shard(rows.take(first), encoder.get(), 3).requests()
+        answers = pa.Table.from_batches(bpe._answer_from_word_table(requests.to_batches(), encoder))
+        encoded = bpe._Shard(rows.take(second), encoder.get(), 3).encoded(answers)
+        assert encoded["ids"].to_pylist() == [library_ids(BYTE_TOKENIZER, texts[n]) for n in second]
+
+
 def test_decoding_equals_the_library_across_batches(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     emoji = library_ids(BYTE_TOKENIZER, "🙂 語")
