@@ -12,18 +12,20 @@ from arcmatch.functions.sphere import (
     CHORD_SLACK,
     EARTH_RADIUS_KM,
     check_radius,
-    direction,
     haversine_km,
     unit_vector_sql,
     valid_position,
 )
+from arcmatch.kernels.corridors import RouteSearch
 from arcmatch.plans import zones
-from arcmatch.plans.balance import spread
+from arcmatch.plans.balance import row_hash, spread
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.zones import PROBE, TARGET, length_sql
+from arcmatch.plans.limits import TASK_PAIRS
+from arcmatch.plans.regions import Regions
+from arcmatch.plans.zones import PROBE, length_sql
 
-# Routes are cut into stretches of this many radii, and of at least as many kilometres.
-_STRETCH_RADII = 16
+# A region is searched about this many times faster than a join could go through its pairs.
+_TILE_SPEEDUP = 30
 
 # Three perpendicular unit vectors: a route's start, its heading there, and the pole of its circle.
 _START, _HEADING, _POLE = ([f"_{name}_{axis}" for axis in "xyz"] for name in ("a", "b", "c"))
@@ -35,32 +37,24 @@ def along_routes(points: DataFrame, routes: DataFrame, radius_km: float) -> Data
     A route is the shorter great-circle arc from ``from_lat``, ``from_lon`` to ``to_lat``,
     ``to_lon``. Equal ends make it a point. With antipodal or invalid ends there is no route.
 
-    Points are joined with the middles of short stretches, so the work follows the routes' length
-    and not the area that they span. A pair is reported by the stretch that comes nearest.
+    The points are divided into regions, and a route visits only those that it passes. It is thus
+    shuffled a few times rather than once per stretch, and meets hardly a point that it misses.
     """
     check_names_are_free(points, [*routes.columns, "distance_km"])
-    stretch_km = _STRETCH_RADII * max(check_radius(radius_km), 1.0)
-    count = f"greatest(ceil(_angle * {EARTH_RADIUS_KM / stretch_km}D), 1) AS _stretches"
-    angle = "(_stretch + 0.5D) * _angle / _stretches"
-    axes = zip(_START, _HEADING, strict=True)
-    lat, lon = direction(*(F.expr(f"{a} * cos({angle}) + {b} * sin({angle})") for a, b in axes))
-    middles = materialize(
-        _with_frame(spread(routes))
-        .selectExpr("*", count)
-        .selectExpr("*", "explode(sequence(0, _stretches - 1)) AS _stretch")
-        .withColumns({"lat": lat, "lon": lon})
-    )
-    sides = zones.locate(points, PROBE), zones.locate(middles, TARGET).drop("lat", "lon")
-    pairs = zones.cell_join(*sides, (stretch_km / 2 + radius_km) * 1.001).pairs(zones.in_reach())
+    search = RouteSearch(check_radius(radius_km), (_START, _HEADING, _POLE), "_angle", PROBE[:2])
+    regions = Regions(points.where(valid_position()), ["lat", "lon"])
+    visits = materialize(regions.visiting(_with_frame(spread(routes)), search.regions))
+    tile_rows = max(TASK_PAIRS.of(points.sparkSession) * _TILE_SPEEDUP // regions.region_rows, 1)
+    position = {PROBE.lat: F.expr("double(lat)"), PROBE.lon: F.expr("double(lon)")}
+    pairs = regions.search(visits, search.pairs, tile_rows, row_hash(visits), position)
+    pairs = zones.locate(pairs, PROBE)
 
     progress = F.expr(f"atan2({_dot(PROBE.vector, _HEADING)}, {_dot(PROBE.vector, _START)})")
     is_beside = (progress > 0) & (progress < F.col("_angle"))
     sideways = F.expr(f"asin(least(abs({_dot(PROBE.vector, _POLE)}), 1))") * EARTH_RADIUS_KM
     first, last = (haversine_km(f"{end}_lat", f"{end}_lon", *PROBE[:2]) for end in ("from", "to"))
-    share = F.when(is_beside, progress / F.col("_angle")).otherwise((last < first).cast("double"))
-    nearest_stretch = F.least(F.floor(share * F.col("_stretches")), F.col("_stretches") - 1)
     distance = F.least(first, last, F.when(is_beside, sideways))
-    found = pairs.where((F.col("_stretch") == nearest_stretch) & (distance <= radius_km))
+    found = pairs.where(distance <= radius_km)
     return found.select(*columns_of(points), *columns_of(routes), distance.alias("distance_km"))
 
 

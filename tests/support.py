@@ -2,6 +2,7 @@
 
 import math
 import random
+import uuid
 from collections import namedtuple
 
 import duckdb
@@ -138,3 +139,19 @@ def assert_same_rows(actual, expected):
 
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def with_shuffled_rows(spark, action):
+    """What an action returns, and how many rows its jobs wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    ran = (info for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks)
+    return result, sum(store.lastStageAttempt(info.stageId).shuffleWriteRecords() for info in ran)
