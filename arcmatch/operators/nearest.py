@@ -62,11 +62,14 @@ def nearest(
     search = NearestSearch(k, target_id, payload, limit_km, penalty_km)
     probes = zones.locate(points, PROBE)
     targets = zones.locate(targets, TARGET).drop("lat", "lon")
-    if max_km is None or _targets_per_cell(targets, max_km, on) > _SCANNED_PER_RESULT * (k + 2):
+    scanned = _SCANNED_PER_RESULT * (k + 2)
+    if max_km is not None and _targets_per_cell(targets, max_km, on) <= scanned:
+        found = search.within_reach(zones.cell_join(probes, targets, max_km, on), key, how)
+    elif on:
         spots = materialize(search.best_per_spot(targets, on))
         found = search.within_bound(search.with_bound(probes, spots, on), spots, key, on, how)
     else:
-        found = search.within_reach(zones.cell_join(probes, targets, max_km, on), key, how)
+        found = search.by_region(points, targets, key, how)
     return found.select(*columns_of(points), *search.answer)
 
 

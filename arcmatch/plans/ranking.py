@@ -2,10 +2,14 @@
 
 Sorting every candidate would dominate the cost, so a bound on the k-th distance comes first: any k
 targets give one. With few targets in reach, it is a hash aggregate over the probe's cell.
-Otherwise, probes and targets are sorted together along a space-filling curve: k good targets lie
-next to each probe at any density (Yao, Li and Kumar, "K Nearest Neighbor Queries and KNN-Joins in
-Large Relational Databases", 2010), and that bound becomes the probe's own join radius. Crowded
-cells are searched by blocks either way.
+Otherwise, a probe searches the region of the targets that it lies in, and then only those others
+that its bound reaches into.
+
+Regions do not suit targets that fall into many groups. There, and where only the bound is wanted,
+probes and targets are sorted together along a space-filling curve: k good targets lie next to each
+probe at any density (Yao, Li and Kumar, "K Nearest Neighbor Queries and KNN-Joins in Large
+Relational Databases", 2010), and that bound becomes the probe's own join radius. Crowded cells of
+a join are searched by blocks.
 """
 
 from __future__ import annotations
@@ -14,8 +18,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from arcmatch.functions.names import columns_of, quoted
 from arcmatch.functions.sphere import (
@@ -25,18 +30,22 @@ from arcmatch.functions.sphere import (
     chord_of,
     curve_position,
     double_sql,
+    haversine_km,
     km_of_chord_sql,
     millimetres,
+    valid_position,
 )
+from arcmatch.kernels.neighbors import NearestInRegion
 from arcmatch.kernels.tables import nearest_in_tile
 from arcmatch.plans import blocks, zones
 from arcmatch.plans.balance import BalancedJoin, row_hash
 from arcmatch.plans.blocks import BLOCK_ROWS, FARTHEST_CHORD, NEAREST_CHORD
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.crowds import SITE, Crowd, answer_probes, group_by_probe
-from arcmatch.plans.limits import tasks_for
+from arcmatch.plans.limits import TASK_ROWS, tasks_for
 from arcmatch.plans.ordered import SLICE, in_slices, top_per_group
-from arcmatch.plans.zones import PAIR_CHORD, PROBE, REACH_KM, TARGET
+from arcmatch.plans.regions import REGION, Regions
+from arcmatch.plans.zones import PAIR_CHORD, PROBE, REACH_CHORD, REACH_KM, TARGET
 
 RANK = "neighbor_rank"
 
@@ -55,6 +64,9 @@ _TILE_SPEEDUP = 300
 
 _UNBOUNDED = "double('infinity')"
 
+# A further region that a probe must search, and how far.
+_REFERRAL = (T.StructField(REGION, T.IntegerType()), T.StructField(REACH_CHORD, T.DoubleType()))
+
 
 @dataclass(frozen=True)
 class NearestSearch:
@@ -95,6 +107,52 @@ class NearestSearch:
 
         return answer_probes(join, ordinary, self.in_crowd, how)
 
+    def by_region(
+        self, points: DataFrame, targets: DataFrame, key: Sequence[str], how: str
+    ) -> DataFrame:
+        """Search each point's own region of the targets, then those that could hold a better one.
+
+        ``points`` is a plain point table. Neither side's unit vectors are shuffled or stored.
+        """
+        position, payload = [TARGET.lat, TARGET.lon], list(map(quoted, self.payload))
+        spots = materialize(self.best_per_spot(targets.select(*position, *payload), []))
+        regions = Regions(spots, position)
+        identity = {
+            f"_key_{index}": F.to_json(name) if "<" in kind else F.col(name)
+            for index, (name, (_, kind)) in enumerate(zip(key, points.select(*key).dtypes))
+        }
+        derived = {PROBE.lat: F.expr("double(lat)"), PROBE.lon: F.expr("double(lon)"), **identity}
+        columns = PROBE[:2], position, list(identity), REACH_CHORD, REGION
+        work = NearestInRegion(*columns, self.k, self.penalty_km, _TIE_KM)
+        probe = [*key, "lat", "lon"]
+        tile_rows = max(TASK_ROWS.of(points.sparkSession) // 2, 1)
+
+        def search(visitors: DataFrame, work: NearestInRegion) -> DataFrame:
+            found = regions.search(visitors, work, tile_rows, F.hash(*probe), derived, _REFERRAL)
+            distance = haversine_km("double(lat)", "double(lon)", *position)
+            return found.withColumn("distance_km", distance).drop(*position)
+
+        visitors = regions.at_home(points.where(valid_position()), ["lat", "lon"])
+        visitors = visitors.withColumn(REACH_CHORD, F.lit(chord_of(self.limit_km)))
+        if regions.count > 1:
+            found = materialize(search(visitors, work._replace(boxes=regions.boxes)))
+            is_referral = F.col(REGION).isNotNull()
+            visitors = found.where(is_referral).select(columns_of(visitors))
+            found = found.where(~is_referral).union(search(visitors, work))
+        else:
+            found = search(visitors, work)
+
+        # Every point has a row so far. One without a target in range keeps it, emptied.
+        in_range = F.col("distance_km") <= self.limit_km
+        answer = {n: F.when(in_range, F.col(quoted(n))) for n in [*self.payload, "distance_km"]}
+        found = found.where(in_range) if how == "inner" else found.withColumns(answer)
+        order = [self._exact_cost.asc_nulls_last(), self.target_id]
+        found = found.repartition(tasks_for(found), *key)
+        ranked = top_per_group(found, probe, order, self.k, RANK)
+        is_found = F.col("distance_km").isNotNull()
+        ranked = ranked.where(is_found | (F.col(RANK) == 1))
+        return ranked.withColumn(RANK, F.when(is_found, F.col(RANK)))
+
     def with_bound(self, probes: DataFrame, targets: DataFrame, on: Sequence[str]) -> DataFrame:
         """Add `BOUND_KM`, from the ``k`` targets before and after each probe on the curve.
 
@@ -178,7 +236,7 @@ class NearestSearch:
         return level._replace(probes=bounded).visits().where(f"{hope} <= {BOUND_KM}")
 
     def _rank(self, candidates: DataFrame, probe: Sequence[str]) -> DataFrame:
-        order = [millimetres("distance_km") + millimetres(self._penalty), self.target_id]
+        order = [self._exact_cost, self.target_id]
         measured = candidates.withColumn("distance_km", zones.pair_km())
         ranked = top_per_group(measured, probe, order, self.k, RANK)
         return ranked.withColumn(RANK, F.expr(f"if(distance_km IS NULL, NULL, {RANK})"))
@@ -187,6 +245,10 @@ class NearestSearch:
     def _penalty(self) -> str:
         return quoted(self.penalty_km) if self.penalty_km else "0D"
 
+    @property
+    def _exact_cost(self) -> Column:
+        return millimetres("distance_km") + millimetres(self._penalty)
+
     @property
     def _quick_cost(self) -> str:
         """Without a penalty the chord ranks like the distance, never exceeds it, and is cheaper."""

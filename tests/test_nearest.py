@@ -1,19 +1,24 @@
 import math
+import random
 
 import pytest
 
 from arcmatch import nearest
 from arcmatch.operators.extremes import closest_pairs, most_isolated
 from arcmatch.operators.nearest import distance_to_each_kind
+from arcmatch.plans.limits import TASK_ROWS
 from tests.support import (
     BROADCAST_LIMIT,
+    Point,
     around,
     assert_same_rows,
     awkward_points,
     frame,
     is_valid,
     km,
+    near,
     physical_plan,
+    with_shuffled_rows,
 )
 
 pytestmark = pytest.mark.concurrent
@@ -91,3 +96,31 @@ def test_closest_pairs_repeat_with_their_rows(spark):
     right = frame(spark, [(1, 0.0, 0.1)] * 2 + [(2, 5.0, 5.0), (3, 0.0, 0.0)])
     ranked = closest_pairs(left, right, 5, 50, ["id"]).select("id", "pair_rank", "left_lon")
     assert_same_rows(ranked, [(1, rank, 0.0) for rank in range(1, 5)] + [(1, 5, 0.3), (2, 1, 5.0)])
+
+
+def search_a_town_and_its_surroundings(spark, k, max_km, how):
+    """Check a search at all densities, and return the rows it shuffles per input and output row."""
+    spark.conf.set(BROADCAST_LIMIT, "-1")
+    spark.conf.set(TASK_ROWS.key, "4000")
+    rng, spreads = random.Random(5), [0.02, 0.2, 2, 20, 200, 4000]
+    points, targets = (
+        [Point(n, *near(rng, (48.2, 16.4), rng.choice(spreads))) for n in range(size)]
+        for size in (200, 1000)
+    )
+    sides = frame(spark, points + points[:20]), frame(spark, targets, TARGET_SCHEMA)
+    options = {"key": ["id"], "target_id": "target", "k": k, "max_km": max_km, "how": how}
+    found, shuffled = with_shuffled_rows(
+        spark, lambda: nearest(*sides, **options).select(ANSWER).collect()
+    )
+    expected = []
+    for point in points:
+        close = around(point, targets, max_km or math.inf)
+        close.sort(key=lambda target: (round(km(point, target) * 1e6), target.id))
+        best = [(point.id, rank, t.id, km(point, t)) for rank, t in enumerate(close[:k], 1)]
+        expected += best or [(point.id, None, None, None)] * (how == "left")
+    assert_same_rows(found, expected)
+    return shuffled / (len(points) + len(targets) + len(found))
+
+
+def test_targets_are_not_copied_for_every_order_of_distance(spark):
+    assert search_a_town_and_its_surroundings(spark, 1, None, "left") < 4
