@@ -124,3 +124,7 @@ def search_a_town_and_its_surroundings(spark, k, max_km, how):
 
 def test_targets_are_not_copied_for_every_order_of_distance(spark):
     assert search_a_town_and_its_surroundings(spark, 1, None, "left") < 4
+
+
+def test_several_neighbors_in_a_dense_town_need_few_copies(spark):
+    assert search_a_town_and_its_surroundings(spark, 8, 5.0, "left") < 4
