@@ -23,6 +23,9 @@ _DIRECT_PAIRS = 60_000
 # Halving costs as much as comparing this many probes.
 _FEW_PROBES = 48
 
+# Even a few probes are halved if that may save comparing a target in more rings than this.
+_FEW_RINGS = 4
+
 
 class Tile(NamedTuple):
     """Unit vectors of probes and targets, as arrays of three rows, and each probe's reach.
@@ -90,21 +93,22 @@ def reduce_within(
         """Test probes directly against targets, each listed once per ring that it may lie in."""
         order, labels, starts = _sorted_runs(kinds[theirs] * rings + ring)
         theirs, ring = theirs[order], ring[order]
-        chords = tile.chords(mine, theirs)
-        maybe = chords <= reach[mine, None] + CHORD_SLACK
-        inside = chords < reach[mine, None] - CHORD_SLACK
-        if rings > 1:
-            inner, outer = limits[ring], limits[ring + 1]
-            maybe &= (inner < chords) & (chords <= outer)
-            inside &= (inner + CHORD_SLACK < chords) & (chords < outer - CHORD_SLACK)
-        probe, label = np.nonzero(np.logical_or.reduceat(inside, starts, axis=1))
-        results = [r.over(inside, theirs, chords, starts)[probe, label] for r in reductions]
-        merged = np.full(len(probe), NO_TARGET)
-        yield [mine[probe], merged, *np.divmod(labels[label], rings), *results]
-        if (on_rim := maybe != inside).any():
-            probe, listed = np.nonzero(on_rim)
-            values = (r.of(theirs[listed], chords[on_rim]) for r in reductions)
-            yield [mine[probe], theirs[listed], kinds[theirs[listed]], ring[listed], *values]
+        inner, outer = limits[ring], limits[ring + 1]
+        for few in _in_steps(mine, len(theirs)):
+            chords = tile.chords(few, theirs)
+            maybe = chords <= reach[few, None] + CHORD_SLACK
+            inside = chords < reach[few, None] - CHORD_SLACK
+            if rings > 1:
+                maybe &= (inner < chords) & (chords <= outer)
+                inside &= (inner + CHORD_SLACK < chords) & (chords < outer - CHORD_SLACK)
+            probe, label = np.nonzero(np.logical_or.reduceat(inside, starts, axis=1))
+            results = [r.over(inside, theirs, chords, starts)[probe, label] for r in reductions]
+            merged = np.full(len(probe), NO_TARGET)
+            yield [few[probe], merged, *np.divmod(labels[label], rings), *results]
+            if (on_rim := maybe != inside).any():
+                probe, listed = np.nonzero(on_rim)
+                values = (r.of(theirs[listed], chords[on_rim]) for r in reductions)
+                yield [few[probe], theirs[listed], kinds[theirs[listed]], ring[listed], *values]
 
     nothing = [kinds[:0], *(reduction.values[:0] for reduction in reductions)]
     pending = [(np.arange(len(reach)), np.argsort(kinds, kind="stable"), nothing)]
@@ -121,18 +125,18 @@ def reduce_within(
             for r, total in zip(reductions, totals, strict=True)
         ]
         open_ones = np.flatnonzero(~is_settled & (near <= reach[mine].max()))
-        if len(mine) > _FEW_PROBES and len(mine) * len(open_ones) > _DIRECT_PAIRS:
+        spans = (last - first + 1)[open_ones]
+        fewest = 1 if spans.sum() > _FEW_RINGS * len(spans) else _FEW_PROBES
+        if len(mine) > fewest and len(mine) * spans.sum() > _DIRECT_PAIRS:
             halves = tile.halves(mine, by_reach=True)
             pending += [(half, theirs[open_ones], [labels, *totals]) for half in halves]
             continue
-        spans = (last - first + 1)[open_ones]
         listed = np.repeat(open_ones, spans)
         ring = last[listed] + np.arange(len(listed)) - np.repeat(np.cumsum(spans) - 1, spans)
-        step = _DIRECT_PAIRS // (len(listed) + len(labels) + 1) + _FEW_PROBES
-        for few in np.split(mine, range(step, len(mine), step)):
+        for few in _in_steps(mine, len(labels)):
             shared = (np.tile(column, len(few)) for column in (*np.divmod(labels, rings), *totals))
             yield [np.repeat(few, len(labels)), np.full(len(few) * len(labels), NO_TARGET), *shared]
-            yield from compare(few, theirs[listed], ring)
+        yield from compare(mine, theirs[listed], ring)
 
 
 def cheapest_within(
@@ -200,6 +204,12 @@ def _chords(probes: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return np.sqrt(np.minimum(total, 4, out=total), out=total)
 
 
+def _in_steps(probes: np.ndarray, partners: int) -> list[np.ndarray]:
+    """The probes in groups whose pairs with that many partners fit in a cache, or one by one."""
+    step = _DIRECT_PAIRS // (partners + 1) + 1
+    return np.split(probes, range(step, len(probes), step))
+
+
 def _sorted_runs(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order that sorts labels, the different ones, and where each starts in that order."""
     order = np.argsort(labels, kind="stable")
