@@ -128,3 +128,7 @@ def test_targets_are_not_copied_for_every_order_of_distance(spark):
 
 def test_several_neighbors_in_a_dense_town_need_few_copies(spark):
     assert search_a_town_and_its_surroundings(spark, 8, 5.0, "left") < 4
+
+
+def test_an_inner_search_in_a_dense_town_needs_few_copies(spark):
+    assert search_a_town_and_its_surroundings(spark, 1, 5.0, "inner") < 4
