@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from arcmatch.functions.clock import MINUTE_MICROS, period_start
+from arcmatch.functions.clock import DAY_MICROS, MINUTE_MICROS, micros_between, period_start
 from arcmatch.functions.sphere import check_radius, invalid_position
+from arcmatch.kernels.bundles import bundle_rows
 from arcmatch.operators.joins import distance_join
 from arcmatch.plans import zones
 from arcmatch.plans.balance import PIECE
@@ -19,6 +22,11 @@ from arcmatch.sources.parts import FixedPlaces
 from arcmatch.sources.tables import SCHEMAS, read_table
 from arcmatch.streaming.feeds import StreamJob, punctual, replay
 
+_DAY, _BUNDLE = "_day", "_bundle"
+
+# A row in a stream's state costs far more than a shuffled one, so wider cells pay.
+_STATE_CELL_RADII = 2 * zones.CELL_RADII
+
 
 class SearchMatches(StreamJob):
     """Appends each search's close hotels to ``pairs``, and unusable searches to ``quarantine``.
@@ -73,15 +81,18 @@ class SearchMatches(StreamJob):
 class ChangeAlerts(StreamJob):
     """Appends to ``alerts`` each hotel change that follows a nearby search within a day.
 
-    Two watermarked streams are joined on their cell. Any cell may turn busy, so the searches of
-    every cell are dealt by their id to ``pieces`` pieces with a state of their own, and the far
-    fewer changes are copied to each. State cannot move once it is written, so a job keeps the
-    number of pieces that it was first started with.
+    Two watermarked streams are joined on their cell and the day of the search. Such a join reads a
+    key's searches from its state once for every row of the other side, so a batch's changes come
+    in bundles per key, which are unpacked after the join.
+
+    Any cell may turn busy, so the searches of every cell and day are dealt by their id to
+    ``pieces`` pieces with a state of their own, and the bundles are copied to each. State cannot
+    move once it is written, so a job keeps the number of pieces that it was first started with.
     """
 
     _ALERTS = "search_id BIGINT, change_id BIGINT, hotel_id BIGINT, price INT, distance_km DOUBLE"
 
-    def __init__(self, spark: SparkSession, radius_km: float, output: str, pieces: int = 16):
+    def __init__(self, spark: SparkSession, radius_km: float, output: str, pieces: int = 4):
         super().__init__(spark, output)
         if pieces < 1:
             raise ValueError(f"at least one piece is needed, got {pieces!r}")
@@ -99,12 +110,18 @@ class ChangeAlerts(StreamJob):
             zones.with_reach(searches.select(*PROBE, "search_id", "searched_at"), self._radius_km),
             changes.select(*TARGET, "change_id", "changed_at", "hotel_id", "price"),
             self._radius_km,
+            _STATE_CELL_RADII,
         )
-        searches = searches.withColumn(PIECE, F.pmod(F.hash("search_id"), F.lit(self._pieces)))
-        changes = changes.withColumn(PIECE, F.expr(f"explode(sequence(0, {self._pieces - 1}))"))
-        within_a_day = F.expr("changed_at BETWEEN searched_at AND searched_at + INTERVAL 24 HOURS")
+        piece = F.pmod(F.hash("search_id"), F.lit(self._pieces))
+        searches = searches.withColumns({_DAY: _day_of("searched_at"), PIECE: piece})
+        pieces = F.expr(f"explode(sequence(0, {self._pieces - 1}))")
+        # A bundle's time is that of its last change. This range lets the join forget old rows.
+        may_follow = F.expr("changed_at BETWEEN searched_at AND searched_at + INTERVAL 48 HOURS")
+        within_a_day = micros_between("searched_at", "changed_at").between(0, DAY_MICROS)
         alerts = (
-            searches.join(changes, [CELL, PIECE])
+            searches.join(_bundled(changes).withColumn(PIECE, pieces), [CELL, _DAY, PIECE])
+            .where(may_follow)
+            .select(*searches.columns, F.inline(_BUNDLE))
             .where(within_a_day & zones.in_reach())
             .withColumn("distance_km", zones.pair_km())
             .select("search_id", "change_id", "hotel_id", "price", "distance_km")
@@ -130,3 +147,19 @@ def stream_change_alerts(
     """Alerts for recent searchers when a hotel within walking distance of their search changes."""
     job = ChangeAlerts(spark, 1.0, output or fresh_folder(spark, "alerts"))
     return replay(job, data_dir, ["searches", "hotel_changes"], batches)
+
+
+def _day_of(instant: str) -> Column:
+    return F.unix_micros(period_start(instant, DAY_MICROS))
+
+
+def _bundled(changes: DataFrame) -> DataFrame:
+    """The changes in bundles, by their cell and each of the two days whose searches they follow."""
+    day = _day_of("changed_at")
+    change = F.struct(*changes.drop(CELL).columns).alias(_BUNDLE)
+    days = F.explode(F.array(day - DAY_MICROS, day)).alias(_DAY)
+    keyed = changes.select(CELL, days, "changed_at", change)
+    bundle = partial(bundle_rows, keys=[CELL, _DAY], time="changed_at", value=_BUNDLE)
+    # The schema carries the watermark of ``changed_at`` along.
+    schema = keyed.withColumn(_BUNDLE, F.array(_BUNDLE)).schema
+    return keyed.repartition(CELL, _DAY).mapInArrow(bundle, schema)

@@ -118,3 +118,27 @@ def test_alerts_split_a_cell_that_turns_busy_after_the_start(spark, tmp_path):
     state = spark.read.format("statestore").option("joinSide", "left")
     loads = state.load(f"{job.output}/progress").groupBy("partition_id").count().collect()
     assert sum(row[1] for row in loads) == 2000 and max(row[1] for row in loads) < 1200
+
+
+def test_alerts_meet_the_changes_of_a_busy_cell_in_bundles(spark, tmp_path):
+    job = ChangeAlerts(spark, 1.0, str(tmp_path / "output"))
+
+    def deliver(search_ids, change_ids, when):
+        row = {"changed_at": when, "received_at": when, "is_deleted": False, "lat": 1.0, "lon": 1.0}
+        changes = frame(spark, [{"change_id": n, **row} for n in change_ids], "hotel_changes")
+        for feed, rows in zip(FEEDS, (searches_at(spark, search_ids, when), changes)):
+            rows.write.mode("append").parquet(str(tmp_path / feed))
+        job.catch_up(*(read_feed(spark, str(tmp_path / feed), feed) for feed in FEEDS))
+
+    def stored(side):
+        state = spark.read.format("statestore").option("joinSide", side)
+        return state.load(f"{job.output}/progress").count()
+
+    deliver([1], range(1500), START)
+    assert stored("right") < 100
+    deliver([2], [1500], START + timedelta(hours=24))
+    deliver([3], [1501], START + timedelta(days=9))
+    deliver([], [1502], START + timedelta(days=10, seconds=1))
+    expected = [*((1, change) for change in range(1501)), (2, 1500), (3, 1501)]
+    assert_same_rows(job.result().select("search_id", "change_id"), expected)
+    assert stored("left") == 1
