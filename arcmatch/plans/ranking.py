@@ -127,20 +127,21 @@ class NearestSearch:
         probe = [*key, "lat", "lon"]
         tile_rows = max(TASK_ROWS.of(points.sparkSession) // 2, 1)
 
-        def search(visitors: DataFrame, work: NearestInRegion) -> DataFrame:
-            found = regions.search(visitors, work, tile_rows, F.hash(*probe), derived, _REFERRAL)
+        def search(within: Regions, visitors: DataFrame, work: NearestInRegion) -> DataFrame:
+            found = within.search(visitors, work, tile_rows, F.hash(*probe), derived, _REFERRAL)
             distance = haversine_km("double(lat)", "double(lon)", *position)
             return found.withColumn("distance_km", distance).drop(*position)
 
         visitors = regions.at_home(points.where(valid_position()), ["lat", "lon"])
         visitors = visitors.withColumn(REACH_CHORD, F.lit(chord_of(self.limit_km)))
         if regions.count > 1:
-            found = materialize(search(visitors, work._replace(boxes=regions.boxes)))
+            found = materialize(search(regions, visitors, work._replace(boxes=regions.boxes)))
             is_referral = F.col(REGION).isNotNull()
-            visitors = found.where(is_referral).select(columns_of(visitors))
-            found = found.where(~is_referral).union(search(visitors, work))
+            referred = materialize(found.where(is_referral).select(columns_of(visitors)))
+            borders = regions.reached_by(referred, ["lat", "lon"], REACH_CHORD)
+            found = found.where(~is_referral).union(search(borders, referred, work))
         else:
-            found = search(visitors, work)
+            found = search(regions, visitors, work)
 
         # Every point has a row so far. One without a target in range keeps it, emptied.
         in_range = F.col("distance_km") <= self.limit_km

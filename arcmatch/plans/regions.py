@@ -10,6 +10,7 @@ Their boxes are measured on all members, so no result depends on the sample.
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
@@ -21,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from arcmatch.functions.names import columns_of
-from arcmatch.functions.sphere import double_sql, unit_vector
+from arcmatch.functions.sphere import CHORD_SLACK, double_sql, unit_vector
 from arcmatch.kernels.regions import Boxes, median_planes
 from arcmatch.plans.balance import PIECE, row_hash
 from arcmatch.plans.limits import TASK_ROWS, tasks_for_rows
@@ -36,13 +37,14 @@ _SAMPLED_ROWS_PER_REGION = 32
 _BLUR = 1e-9
 
 _AXES = ("_blurred_x", "_blurred_y", "_blurred_z")
+_LOW, _HIGH = ([f"_{end}_{axis}" for axis in "xyz"] for end in Boxes._fields)
 
 
 class Regions:
     """The regions of ``members``, which have a valid latitude and longitude in ``position``."""
 
     def __init__(self, members: DataFrame, position: Sequence[str]):
-        self._spark = members.sparkSession
+        self._spark, self._position = members.sparkSession, position
         self._rows = members.count()
         self.region_rows = max(TASK_ROWS.of(self._spark) // _REGIONS_PER_TASK, _FEWEST_ROWS)
         depth = math.ceil(math.log2(max(self._rows / self.region_rows, 1)))
@@ -79,6 +81,29 @@ class Regions:
         plain = rows.toDF(*(f"_{at}" for at in range(len(names))))
         return plain.mapInArrow(run, plain.withColumn(REGION, F.lit(0)).schema).toDF(*names, REGION)
 
+    def reached_by(self, visitors: DataFrame, position: Sequence[str], reach: str) -> Regions:
+        """The same regions, without the members that lie too deep inside for any of their visitors.
+
+        A visitor looks as far as the chord ``reach``, and no step changes the depth in a box by
+        more than its length. Visitors from outside thus need only a border of the `REGION`.
+        """
+
+        def depth(position: Sequence[str]) -> Column:
+            axes = zip(unit_vector(*position), map(F.col, _LOW), map(F.col, _HIGH), strict=True)
+            return F.least(*(F.least(at - low, high - at) for at, low, high in axes))
+
+        columns = [np.arange(self.count, dtype=np.int32), *self.boxes.low, *self.boxes.high]
+        boxes = self._spark.createDataFrame(pa.table(columns, names=[REGION, *_LOW, *_HIGH]))
+        width = F.max(depth(position) + F.col(reach) + 2 * CHORD_SLACK).alias("_border")
+        borders = visitors.join(F.broadcast(boxes), REGION).groupBy(boxes.columns).agg(width)
+        reached = copy.copy(self)
+        reached._members = (
+            self._members.join(F.broadcast(borders), REGION)
+            .where(depth(self._position) <= F.col("_border"))
+            .select(columns_of(self._members))
+        )
+        return reached
+
     def search(
         self,
         visitors: DataFrame,

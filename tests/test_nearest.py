@@ -107,6 +107,22 @@ def search_a_town_and_its_surroundings(spark, k, max_km, how):
         [Point(n, *near(rng, (48.2, 16.4), rng.choice(spreads))) for n in range(size)]
         for size in (200, 1000)
     )
+    return shuffles_per_row(spark, points, targets, k, max_km, how)
+
+
+def search_an_even_town(spark, sizes, k, how):
+    """The same for so many points and targets, spread evenly over a town of several regions."""
+    spark.conf.set(BROADCAST_LIMIT, "-1")
+    spark.conf.set(TASK_ROWS.key, str(4 * sizes[1]))
+    rng = random.Random(6)
+    points, targets = (
+        [Point(n, rng.uniform(48.1, 48.3), rng.uniform(16.3, 16.6)) for n in range(size)]
+        for size in sizes
+    )
+    return shuffles_per_row(spark, points, targets, k, 5.0, how)
+
+
+def shuffles_per_row(spark, points, targets, k, max_km, how):
     sides = frame(spark, points + points[:20]), frame(spark, targets, TARGET_SCHEMA)
     options = {"key": ["id"], "target_id": "target", "k": k, "max_km": max_km, "how": how}
     found, shuffled = with_shuffled_rows(
@@ -132,3 +148,7 @@ def test_several_neighbors_in_a_dense_town_need_few_copies(spark):
 
 def test_an_inner_search_in_a_dense_town_needs_few_copies(spark):
     assert search_a_town_and_its_surroundings(spark, 1, 5.0, "inner") < 4
+
+
+def test_only_targets_near_a_border_are_shuffled_for_visitors(spark):
+    assert search_an_even_town(spark, (150, 8000), 8, "left") < 2.2
