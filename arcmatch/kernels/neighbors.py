@@ -1,4 +1,4 @@
-"""The nearest members of one region. Spark measures and ranks the listed pairs."""
+"""The nearest members of one region. Spark measures the listed pairs and decides close calls."""
 
 from __future__ import annotations
 
@@ -36,9 +36,11 @@ class NearestInRegion(NamedTuple):
     boxes: Boxes | None = None
 
     def __call__(self, probes: pa.RecordBatch, targets: pa.RecordBatch) -> Iterator[list]:
-        """Columns of the probe's index, the target's, and the region and reach of a referral.
+        """Columns of the probe's index, the target's, a referral's region and reach, and a rank.
 
         A row has either a target or a referral, except for one row of each probe without targets.
+        A probe's targets have ranks only if those are final: ``boxes`` led to no referral, no two
+        targets could tie, and none lies on the rim of the reach.
         """
         asking = _first_rows(probes, [*self.identity, *self.probe_position])
         tile = Tile(
@@ -51,26 +53,51 @@ class NearestInRegion(NamedTuple):
             penalties = np.asarray(targets[self.penalty], float) / EARTH_RADIUS_KM
         tie = self.tie_km / EARTH_RADIUS_KM
         counts, worst = np.zeros(len(asking), int), np.zeros(len(asking))
+        reach, is_open = tile.reach.copy(), np.full(len(asking), self.boxes is None)
+
+        def in_reach(rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+            return chords_to_boxes(tile.probes[:, rows], low, high) <= reach[rows]
+
+        def referrals(rows: np.ndarray) -> Iterator[list]:
+            if self.boxes is None:
+                return
+            bound = np.where(counts[rows] >= self.k, np.minimum(worst[rows] + tie, np.pi), np.pi)
+            reach[rows] = np.minimum(2 * np.sin(bound / 2) + 2 * CHORD_SLACK, reach[rows])
+            for probe, region in in_chunks(self.boxes.touched(rows, in_reach)):
+                is_other = region != probes[self.region][0].as_py()
+                probe, region = probe[is_other], region[is_other]
+                is_open[probe] = True
+                yield [asking[probe], _nulls(probe), region, reach[probe], _nulls(probe)]
+
         for probe, target in in_chunks(cheapest_within(tile, penalties, self.k, tie)):
             chords = np.linalg.norm(tile.probes[:, probe] - tile.targets[:, target], axis=0)
+            costs = angles_of(chords) + penalties[target]
             np.add.at(counts, probe, 1)
-            np.maximum.at(worst, probe, angles_of(chords) + penalties[target])
-            yield [asking[probe], target, *[pa.nulls(len(probe))] * 2]
-        lonely = asking[counts == 0]
-        yield [lonely, *[pa.nulls(len(lonely), pa.int32())] * 3]
-        if self.boxes is None:
-            return
+            np.maximum.at(worst, probe, costs)
+            yield from referrals(np.unique(probe))
 
-        bound = np.where(counts >= self.k, np.minimum(worst + tie, np.pi), np.pi)
-        reach = np.minimum(2 * np.sin(bound / 2) + 2 * CHORD_SLACK, tile.reach)
+            order = np.lexsort([costs, probe])
+            probe, target, chords = probe[order], target[order], chords[order]
+            is_open[probe[chords >= tile.reach[probe] - 2 * CHORD_SLACK]] = True
+            is_open[_tied_probes(probe, chords, penalties[target], tie)] = True
+            rank = np.arange(len(probe)) - np.searchsorted(probe, probe) + 1
+            final_rank = pa.array(rank, pa.int32(), mask=is_open[probe])
+            yield [asking[probe], target, _nulls(probe), _nulls(probe), final_rank]
+        lonely = np.flatnonzero(counts == 0)
+        yield [asking[lonely], *[_nulls(lonely)] * 4]
+        yield from referrals(lonely)
+
+
+def _tied_probes(
+    probe: np.ndarray, chords: np.ndarray, penalties: np.ndarray, tie: float
+) -> np.ndarray:
+    """The probes that have two pairs too close to order. Pairs are sorted by probe and cost."""
+    least, most = (angles_of(chords + slack) + penalties for slack in (-CHORD_SLACK, CHORD_SLACK))
+    return probe[1:][(probe[1:] == probe[:-1]) & (least[1:] <= most[:-1] + tie)]
 
-        def in_reach(rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-            return chords_to_boxes(tile.probes[:, rows], low, high) <= reach[rows]
 
-        for probe, region in in_chunks(self.boxes.touched(np.arange(len(asking)), in_reach)):
-            is_other = region != probes[self.region][0].as_py()
-            probe, region = probe[is_other], region[is_other]
-            yield [asking[probe], pa.nulls(len(probe), pa.int32()), region, reach[probe]]
+def _nulls(rows: np.ndarray) -> pa.Array:
+    return pa.nulls(len(rows), pa.int32())
 
 
 def _first_rows(rows: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:

@@ -64,8 +64,14 @@ _TILE_SPEEDUP = 300
 
 _UNBOUNDED = "double('infinity')"
 
-# A further region that a probe must search, and how far.
-_REFERRAL = (T.StructField(REGION, T.IntegerType()), T.StructField(REACH_CHORD, T.DoubleType()))
+_FINAL_RANK = "_final_rank"
+
+# A further region that a probe must search and how far, or the rank of a target if it is final.
+_NOTES = (
+    T.StructField(REGION, T.IntegerType()),
+    T.StructField(REACH_CHORD, T.DoubleType()),
+    T.StructField(_FINAL_RANK, T.IntegerType()),
+)
 
 
 @dataclass(frozen=True)
@@ -112,7 +118,8 @@ class NearestSearch:
     ) -> DataFrame:
         """Search each point's own region of the targets, then those that could hold a better one.
 
-        ``points`` is a plain point table. Neither side's unit vectors are shuffled or stored.
+        ``points`` is a plain point table. Neither side's unit vectors are shuffled or stored, and
+        an answer is shuffled only if several regions share in it or it is a close call.
         """
         position, payload = [TARGET.lat, TARGET.lon], list(map(quoted, self.payload))
         spots = materialize(self.best_per_spot(targets.select(*position, *payload), []))
@@ -128,31 +135,21 @@ class NearestSearch:
         tile_rows = max(TASK_ROWS.of(points.sparkSession) // 2, 1)
 
         def search(within: Regions, visitors: DataFrame, work: NearestInRegion) -> DataFrame:
-            found = within.search(visitors, work, tile_rows, F.hash(*probe), derived, _REFERRAL)
+            found = within.search(visitors, work, tile_rows, F.hash(*probe), derived, _NOTES)
             distance = haversine_km("double(lat)", "double(lon)", *position)
             return found.withColumn("distance_km", distance).drop(*position)
 
         visitors = regions.at_home(points.where(valid_position()), ["lat", "lon"])
         visitors = visitors.withColumn(REACH_CHORD, F.lit(chord_of(self.limit_km)))
-        if regions.count > 1:
-            found = materialize(search(regions, visitors, work._replace(boxes=regions.boxes)))
-            is_referral = F.col(REGION).isNotNull()
-            referred = materialize(found.where(is_referral).select(columns_of(visitors)))
-            borders = regions.reached_by(referred, ["lat", "lon"], REACH_CHORD)
-            found = found.where(~is_referral).union(search(borders, referred, work))
-        else:
-            found = search(regions, visitors, work)
-
-        # Every point has a row so far. One without a target in range keeps it, emptied.
-        in_range = F.col("distance_km") <= self.limit_km
-        answer = {n: F.when(in_range, F.col(quoted(n))) for n in [*self.payload, "distance_km"]}
-        found = found.where(in_range) if how == "inner" else found.withColumns(answer)
-        order = [self._exact_cost.asc_nulls_last(), self.target_id]
-        found = found.repartition(tasks_for(found), *key)
-        ranked = top_per_group(found, probe, order, self.k, RANK)
-        is_found = F.col("distance_km").isNotNull()
-        ranked = ranked.where(is_found | (F.col(RANK) == 1))
-        return ranked.withColumn(RANK, F.when(is_found, F.col(RANK)))
+        if regions.count == 1:
+            return self._merge(search(regions, visitors, work), key, how)
+        found = materialize(search(regions, visitors, work._replace(boxes=regions.boxes)))
+        is_referral, is_final = F.col(REGION).isNotNull(), F.col(_FINAL_RANK).isNotNull()
+        referred = materialize(found.where(is_referral).select(columns_of(visitors)))
+        borders = regions.reached_by(referred, ["lat", "lon"], REACH_CHORD)
+        unranked = found.where(~is_referral & ~is_final).union(search(borders, referred, work))
+        final = found.where(is_final).withColumn(RANK, F.col(_FINAL_RANK))
+        return final.union(self._merge(unranked, key, how))
 
     def with_bound(self, probes: DataFrame, targets: DataFrame, on: Sequence[str]) -> DataFrame:
         """Add `BOUND_KM`, from the ``k`` targets before and after each probe on the curve.
@@ -236,6 +233,19 @@ class NearestSearch:
         hope = self._cost(NEAREST_CHORD, "_least_penalty")
         return level._replace(probes=bounded).visits().where(f"{hope} <= {BOUND_KM}")
 
+    def _merge(self, found: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+        """Rank the targets that one or more regions found for each point."""
+        # Every point has a row so far. One without a target in range keeps it, emptied.
+        in_range = F.col("distance_km") <= self.limit_km
+        answer = {n: F.when(in_range, F.col(quoted(n))) for n in [*self.payload, "distance_km"]}
+        found = found.where(in_range) if how == "inner" else found.withColumns(answer)
+        order = [self._exact_cost.asc_nulls_last(), self.target_id]
+        found = found.repartition(tasks_for(found), *key)
+        ranked = top_per_group(found, [*key, "lat", "lon"], order, self.k, RANK)
+        is_found = F.col("distance_km").isNotNull()
+        ranked = ranked.where(is_found | (F.col(RANK) == 1))
+        return ranked.withColumn(RANK, F.when(is_found, F.col(RANK)))
+
     def _rank(self, candidates: DataFrame, probe: Sequence[str]) -> DataFrame:
         order = [self._exact_cost, self.target_id]
         measured = candidates.withColumn("distance_km", zones.pair_km())

@@ -107,7 +107,7 @@ def search_a_town_and_its_surroundings(spark, k, max_km, how):
         [Point(n, *near(rng, (48.2, 16.4), rng.choice(spreads))) for n in range(size)]
         for size in (200, 1000)
     )
-    return shuffles_per_row(spark, points, targets, k, max_km, how)
+    return check_search(spark, points, targets, k, max_km, how)
 
 
 def search_an_even_town(spark, sizes, k, how):
@@ -119,10 +119,11 @@ def search_an_even_town(spark, sizes, k, how):
         [Point(n, rng.uniform(48.1, 48.3), rng.uniform(16.3, 16.6)) for n in range(size)]
         for size in sizes
     )
-    return shuffles_per_row(spark, points, targets, k, 5.0, how)
+    return check_search(spark, points, targets, k, 5.0, how)
 
 
-def shuffles_per_row(spark, points, targets, k, max_km, how):
+def check_search(spark, points, targets, k, max_km, how):
+    """Compare with brute force, and return the rows shuffled per input and output row."""
     sides = frame(spark, points + points[:20]), frame(spark, targets, TARGET_SCHEMA)
     options = {"key": ["id"], "target_id": "target", "k": k, "max_km": max_km, "how": how}
     found, shuffled = with_shuffled_rows(
@@ -152,3 +153,22 @@ def test_an_inner_search_in_a_dense_town_needs_few_copies(spark):
 
 def test_only_targets_near_a_border_are_shuffled_for_visitors(spark):
     assert search_an_even_town(spark, (150, 8000), 8, "left") < 2.2
+
+
+def test_answers_from_a_single_region_are_not_shuffled(spark):
+    assert search_an_even_town(spark, (4000, 500), 1, "inner") < 0.85
+
+
+def test_ties_and_the_limit_are_exact_in_every_region(spark):
+    spark.conf.set(TASK_ROWS.key, "2000")
+    points = [Point(n, 1 + n // 20 * 0.01, 1 + n % 20 * 0.01) for n in range(200)]
+    degrees_per_km = 180 / math.pi / 6371
+    # Within a millimetre the farther target wins by its id; the last lies 2 micrometres too far.
+    offsets_km = [(0.1000002, -0.1), (0.1, -0.2000002, 0.2), (0.2, -0.1), (0.1, -0.300000002)]
+    targets = [
+        Point(10 * point.id + n, point.lat + offset * degrees_per_km, point.lon)
+        for point in points
+        for n, offset in enumerate(offsets_km[point.id % 4])
+    ]
+    stack = [Point(-n, 2.0, 2.0) for n in range(1, 400)]
+    check_search(spark, points, targets + stack, 2, 0.3, "left")
