@@ -66,7 +66,7 @@ class StreamJob(ABC):
         # A stream keeps the number of state partitions it starts with, and never merges them.
         settings = {**_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(self.spark))}
         settings |= _LOCAL_SETTINGS if is_local(self.spark) else _CLUSTER_SETTINGS
-        with _defaults(self.spark, settings):
+        with session_defaults(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *feeds: DataFrame) -> None:
@@ -108,7 +108,7 @@ def replay(job: StreamJob, data_dir: str, tables: Sequence[str], batches: int) -
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves unset, for the duration of the block."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:

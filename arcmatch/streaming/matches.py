@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from arcmatch.functions.clock import DAY_MICROS, MINUTE_MICROS, micros_between, period_start
 from arcmatch.functions.sphere import check_radius, invalid_position
@@ -20,13 +20,22 @@ from arcmatch.sources.batches import INITIAL_BATCH, BatchTable, KeyedTable
 from arcmatch.sources.files import read_files
 from arcmatch.sources.parts import FixedPlaces
 from arcmatch.sources.tables import SCHEMAS, read_table
-from arcmatch.streaming.feeds import StreamJob, punctual, replay
+from arcmatch.streaming.feeds import StreamJob, punctual, replay, session_defaults
 
 _DAY, _BUNDLE = "_day", "_bundle"
 
 # A row in a stream's state costs far more than a shuffled one, so wider cells pay.
 _STATE_CELL_RADII = 2 * zones.CELL_RADII
 
+# A run that only catches up stops before Spark takes a snapshot of its state, so the next one would
+# repeat all earlier writes from the changelog. Such a run saves its state as files and lets go.
+_CATCH_UP_SETTINGS = {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+    # Otherwise RocksDB reserves megabytes of disk for each file, however small.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 
 class SearchMatches(StreamJob):
     """Appends each search's close hotels to ``pairs``, and unusable searches to ``quarantine``.
@@ -102,6 +111,11 @@ class ChangeAlerts(StreamJob):
             layout.write(spark.range(1).select(F.lit(pieces).alias("pieces")), INITIAL_BATCH)
         self._pieces = layout.read().first().pieces
 
+    def start(self, *feeds: DataFrame, **trigger) -> StreamingQuery:
+        settings = _CATCH_UP_SETTINGS if trigger.get("availableNow") else {}
+        with session_defaults(self.spark, settings):
+            return super().start(*feeds, **trigger)
+
     def writer(self, searches: DataFrame, changes: DataFrame) -> DataStreamWriter:
         searches = zones.locate(punctual(searches, "search_id", "searched_at"), PROBE)
         changes = punctual(changes.where(~F.col("is_deleted")), "change_id", "changed_at")
