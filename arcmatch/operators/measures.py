pair_distance_histogram: total the pairs where they are found

Symptom: Once a town is dense, ten times the rows cost 14 times the shuffle and 23 times the CPU.
Evidence: On a tenfold copy of the large input, a crowd made 5.5 million rows, one per place and ring, which were shuffled three times and joined back only to be summed. Other pairs each took a six-step ring search and passed a union before their sum.
Fix: count_pairs_by_ring sums in the task that finds the pairs. Crowded places are weighted by their rows and share tiles with their neighbours, and even rings are found in one step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 819 -> 687 s, shuffle 1.28 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.56 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 203 -> 71 MB; at 6 GB of input CPU 13115 -> 7491 s, shuffle 55.38 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 13.43 -> 10.99 GB, longest task 35 -> 45 s, peak JVM execution memory of a task 679 -> 436 MB; with hot keys, at 1 GB of input CPU 1033 -> 677 s, shuffle 1.28 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.56 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 203 -> 71 MB.

@@ -17,7 +17,7 @@ from arcmatch.plans import zones
 from arcmatch.plans.balance import BalancedJoin, Lookup
 from arcmatch.plans.blocks import FARTHEST_CHORD, NEAREST_CHORD, Level, descend, in_tiles
 from arcmatch.plans.checkpoints import materialize
-from arcmatch.plans.crowds import SITE, Crowd
+from arcmatch.plans.crowds import Crowd
 from arcmatch.plans.zones import PAIR_CHORD, PROBE, REACH_CHORD, REACH_KM, TARGET
 
 RING = "ring_index"
@@ -141,7 +141,7 @@ class Aggregation:
         return answers.withColumns({name: F.coalesce(name, F.lit(0)) for name in sums})
 
     def in_crowd(self, crowd: Crowd, *grouping: str) -> DataFrame:
-        """The measures for each site of a crowd, value of ``by`` and ``grouping``."""
+        """The measures for each value of a crowd's ``answer_keys``, ``by`` and ``grouping``."""
         parts = []
 
         def open_blocks(level: Level) -> DataFrame:
@@ -152,9 +152,9 @@ class Aggregation:
         spots = materialize(self._condense(crowd.targets, [*crowd.keys, *TARGET]))
         summary = [] if self.by else self.merged(by_ring=False)
         tiles = descend(BalancedJoin(crowd.sites, spots, crowd.keys), open_blocks, summary)
-        rest = self._in_tiles(tiles)
+        rest = self._in_tiles(tiles, crowd.answer_keys)
         rows = union_points(rest, *(part.select(columns_of(rest)) for part in parts))
-        return rows.groupBy(SITE, *grouping, *self.by).agg(*self.merged())
+        return rows.groupBy(*crowd.answer_keys, *grouping, *self.by).agg(*self.merged())
 
     def _visit(self, level: Level) -> tuple[DataFrame, DataFrame]:
         """The blocks that a probe must open, and the summaries of those that lie in one ring."""
@@ -171,7 +171,7 @@ class Aggregation:
             settled = Lookup(summaries, level.block_keys).join(settled)
         return visits.where(~whole), settled
 
-    def _in_tiles(self, join: BalancedJoin) -> DataFrame:
+    def _in_tiles(self, join: BalancedJoin, answer_keys: Sequence[str]) -> DataFrame:
         recipes = [Recipe(n, m.merge, m.follows or n, m.weight) for n, m in self.measures.items()]
         edges = [chord_of(edge) for edge in self.edges_km]
         position, by = [TARGET.lat, TARGET.lon], list(self.by)
@@ -181,10 +181,10 @@ class Aggregation:
         result = join.right.withColumns(types).select(columns)
         is_certain = F.col(TARGET.lat).isNull()
         return (
-            in_tiles(join, work, result.schema, _TILE_SPEEDUP)
+            in_tiles(join, work, result.schema, _TILE_SPEEDUP, answer_keys)
             .where(is_certain | (zones.pair_km() <= F.col(REACH_KM)))
             .withColumn(RING, F.when(is_certain, F.col(RING)).otherwise(self._exact_ring()))
-            .select(SITE, *columns[len(position) :])
+            .select(*answer_keys, *columns[len(position) :])
         )
 
     def _condense(self, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -195,13 +195,27 @@ class Aggregation:
 
         A branch per edge would make the generated code too long for the JVM to compile.
         """
-        rows = rows.withColumn(RING, F.lit(0))
-        for power in reversed(range(len(self.edges_km).bit_length())):
+        lowest, edges_left = self._lowest_ring(chord)
+        rows = rows.withColumn(RING, lowest)
+        for power in reversed(range(edges_left.bit_length())):
             further = f"{RING} + {1 << power}"
             is_beyond = f"{chord} > {self._inner_chord(further)}"
             rows = rows.withColumn(RING, F.expr(f"if({is_beyond}, {further}, {RING})"))
         return rows
 
+    def _lowest_ring(self, chord: str) -> tuple[Column, int]:
+        """Where the search for a chord's ring starts, and how many edges it may still pass.
+
+        With evenly spaced edges that is one at most, as chords grow a little slower than arcs.
+        """
+        edges = [chord_of(edge) for edge in self.edges_km]
+        width = min(edges, default=0) + CHORD_SLACK
+        if len(edges) < 2 or any(int(edge / width) != n for n, edge in enumerate(edges)):
+            return F.lit(0), len(edges)
+        ring = f"int(least(greatest({chord}, 0) / {double_sql(width)}, {len(edges)}))"
+        # A ring that could be null would be computed again for the filter that a join on it infers.
+        return F.expr(f"coalesce({ring}, 0)"), 1
+
     def _inner_chord(self, ring: str) -> str:
         """The chord at which a ring begins. Beyond the last ring, it is longer than any can be."""
         unused = (1 << len(self.edges_km).bit_length()) - len(self.edges_km)

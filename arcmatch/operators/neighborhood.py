@@ -16,7 +16,7 @@ from arcmatch.functions.sphere import check_radii, double_sql
 from arcmatch.operators.measures import RING, Aggregation, Measure, count
 from arcmatch.plans import zones
 from arcmatch.plans.balance import BalancedJoin
-from arcmatch.plans.crowds import SITE, Crowd, answer_probes, group_by_probe
+from arcmatch.plans.crowds import SITE, VISITORS, Crowd, answer_probes, group_by_probe
 from arcmatch.plans.ranking import NearestSearch
 from arcmatch.plans.zones import PROBE, TARGET
 
@@ -114,21 +114,33 @@ def contributions(
     by: Sequence[str] = (),
     ring_edges_km: Sequence[float] = (),
     cell_radii: float = zones.CELL_RADII,
+    pooled: bool = False,
 ) -> DataFrame:
     """Partial aggregates of the targets around each point, for totals over many points.
 
     Every target within the radius of a point is part of exactly one row. A row has the point's
     columns, the target columns ``by``, the measures, and `RING`: how many of the ascending
     ``ring_edges_km`` its targets lie beyond.
+
+    With ``pooled``, a row may stand for many points, and of their columns has only ``on``.
     """
     aggregation = Aggregation(measures, by, ring_edges_km)
 
     def ordinary(join: BalancedJoin) -> DataFrame:
         pairs = aggregation.evaluate(join.pairs(zones.in_reach()))
+        if pooled:
+            return pairs.groupBy(*on, *by, RING).agg(*aggregation.merged())
         return pairs.select(*columns_of(points), *by, *measures, RING)
 
+    def crowded(crowd: Crowd) -> DataFrame:
+        parts = aggregation.in_crowd(crowd, RING)
+        if not pooled:
+            return parts
+        sums = (name for name, measure in measures.items() if measure.merge == "sum")
+        return parts.withColumns({name: F.col(name) * F.col(VISITORS) for name in sums})
+
     join = aggregation.join(points, targets, radius_km, on, cell_radii)
-    return answer_probes(join, ordinary, lambda crowd: aggregation.in_crowd(crowd, RING), "inner")
+    return answer_probes(join, ordinary, crowded, "inner", pooled=pooled)
 
 
 def count_pairs_by_ring(
@@ -139,8 +151,8 @@ def count_pairs_by_ring(
     A pair's ring is the index of the first radius that holds it. Rings without pairs are left out.
     """
     *edges, radius_km = check_radii(radii_km)
-    left = left.select(*on, "lat", "lon")
-    parts = contributions(left, right, radius_km, {"pairs": count()}, on=on, ring_edges_km=edges)
+    left, pairs = left.select(*on, "lat", "lon"), {"pairs": count()}
+    parts = contributions(left, right, radius_km, pairs, on=on, ring_edges_km=edges, pooled=True)
     return parts.groupBy(*on, RING).agg(F.sum("pairs").alias("pairs"))
 
 

@@ -33,6 +33,9 @@ from arcmatch.plans.limits import (
 
 PIECE = "_piece"
 
+# If a side has this column of consecutive numbers, no cut separates the rows that share one.
+RUN = "_run"
+
 # Keys are sized from a sample in which a barely crowded key shows about this many rows.
 _SAMPLED_ROWS_PER_CROWD = 12
 
@@ -229,7 +232,7 @@ def into_pieces(rows: DataFrame, side: str) -> DataFrame:
     other = {"left": "right", "right": "left"}[side]
     # Texts and arrays stay out of the hash, so that scans can still skip the unused ones.
     numbers = (quoted(field.name) for field in rows.schema if is_fixed_width(field))
-    lot = F.xxhash64(*numbers, F.spark_partition_id())
+    lot = F.col(RUN) if RUN in rows.columns else F.xxhash64(*numbers, F.spark_partition_id())
     return (
         rows.withColumn(f"_{side}_cut", F.coalesce(F.pmod(lot, f"_{side}_cuts"), F.lit(0)))
         .selectExpr("*", f"explode(sequence(0, coalesce(_{other}_cuts, 1) - 1)) AS _{other}_cut")

@@ -100,17 +100,18 @@ def in_tiles(
     work: Callable[[Tile, pa.RecordBatch], Iterator[list]],
     result: StructType,
     speedup: int,
+    carried: Sequence[str] = (SITE,),
 ) -> DataFrame:
     """Run a kernel on each tile: a bounded number of probes and targets with one join key.
 
     ``work`` gets the tile and its targets' columns, and is ``speedup`` times faster than joining
     their pairs. It yields the indexes of probes followed by the columns of ``result``. The rows
-    come back with the probe's `SITE`, position and reach in place of the index; a site may be part
-    of several tiles.
+    come back with the probe's ``carried`` columns, position and reach in place of the index; a site
+    may be part of several tiles.
     """
     spark = join.left.sparkSession
     sides = join.shuffled(cut_right=True, task_pairs=TASK_PAIRS.of(spark) * speedup)
-    asked = [SITE, PROBE.lat, PROBE.lon, REACH_KM]
+    asked = [*carried, PROBE.lat, PROBE.lon, REACH_KM]
     schema = StructType([*sides.left.select(asked).schema, *result]).toNullable()
     arrow_schema, probe_axes, target_axes = to_arrow_schema(schema), PROBE.vector, TARGET.vector
 
@@ -128,7 +129,7 @@ def in_tiles(
                 yield pa.record_batch([*sites, *columns], schema=arrow_schema)
 
     return (
-        sides.left.select(*sides.keys, *asked, *probe_axes, REACH_CHORD)
+        sides.left.select(*dict.fromkeys([*sides.keys, SITE, *asked]), *probe_axes, REACH_CHORD)
         .unionByName(sides.right, allowMissingColumns=True)
         .repartition(4 * tasks_for_rows(spark, join.total_rows), *sides.keys)
         .groupBy(sides.keys)

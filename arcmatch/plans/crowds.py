@@ -14,23 +14,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcmatch.functions.names import columns_of, quoted
-from arcmatch.plans.balance import Arranged, BalancedJoin, Lookup, is_fixed_width, spread
+from arcmatch.functions.sphere import curve_position
+from arcmatch.plans.balance import RUN, Arranged, BalancedJoin, Lookup, is_fixed_width, spread
 from arcmatch.plans.checkpoints import materialize
 from arcmatch.plans.limits import CROWDED_ROWS, TASK_PAIRS, TASK_ROWS
 from arcmatch.plans.zones import PROBE, REACH_CHORD, REACH_KM
 
 SITE = "_site"
+VISITORS = "_visitors"
 
 # Setting crowds apart takes a dozen small jobs, which is worth about this many tasks of pairs.
 _TASKS_PER_DETOUR = 20
 
+# A task's rows make this many runs of neighbouring sites: enough to deal them out evenly.
+_RUNS_PER_TASK = 512
+
 
 class Crowd(NamedTuple):
-    """The crowded cells of a join: its different probes, numbered in `SITE`, and its targets."""
+    """The crowded cells of a join: its different probes, numbered in `SITE`, and its targets.
+
+    Sites that are equal in ``answer_keys`` want one answer for all of them together.
+    """
 
     sites: DataFrame
     targets: DataFrame
     keys: list[str]
+    answer_keys: Sequence[str] = (SITE,)
 
 
 def is_crowded(join: BalancedJoin) -> bool:
@@ -49,6 +58,7 @@ def answer_probes(
     crowded: Callable[[Crowd], DataFrame],
     how: str = "left",
     also: Sequence[str] = (),
+    pooled: bool = False,
 ) -> DataFrame:
     """Run ``ordinary`` on the cells that are not crowded, and ``crowded`` on the others.
 
@@ -58,6 +68,8 @@ def answer_probes(
         crowded: Returns `SITE` and the same answer columns.
         how: 'left' keeps the probes that ``crowded`` has no answer for; 'inner' drops them.
         also: Probe columns, besides position and reach, that the answer depends on.
+        pooled: Only totals over many probes are wanted. Each site then has its number of
+            `VISITORS`, and ``crowded`` returns rows like ``ordinary``'s, which are not joined back.
     """
     if not is_crowded(join):
         return ordinary(join)
@@ -69,7 +81,12 @@ def answer_probes(
     answered = ordinary(BalancedJoin(*outside, keys))
 
     question = [*keys, PROBE.lat, PROBE.lon, REACH_KM, *also]
-    sites = visitors.select(*question, *PROBE.vector, REACH_CHORD).dropDuplicates(question)
+    sites = visitors.select(*question, *PROBE.vector, REACH_CHORD)
+    if pooled:
+        sites = _in_runs(sites.groupBy(sites.columns).agg(F.count("*").alias(VISITORS)), keys)
+        totals = crowded(Crowd(sites, targets, keys, [*keys, VISITORS]))
+        return answered.union(totals.select(columns_of(answered)))
+    sites = sites.dropDuplicates(question)
     sites = materialize(sites.withColumn(SITE, F.monotonically_increasing_id()))
     answers = crowded(Crowd(sites, targets, keys))
     answers = Lookup(sites.select(SITE, *question).join(answers.hint("merge"), SITE), question)
@@ -91,6 +108,19 @@ def group_by_probe(
     return pairs.groupBy(list(dict.fromkeys(grouping))).agg(*riders, *aggregates)
 
 
+def _in_runs(sites: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sites, numbered in `SITE` and in runs of neighbours that will share a tile.
+
+    The closer a tile's sites are, the more targets they settle together. Dealt out one by one,
+    they would be as far apart in every tile, however dense the crowd.
+    """
+    run_rows = max(1, TASK_ROWS.of(sites.sparkSession) // _RUNS_PER_TASK)
+    run = F.expr(f"{SITE} div {run_rows} + hash(spark_partition_id())")
+    ordered = sites.orderBy(*keys, curve_position(PROBE.lat, PROBE.lon))
+    numbered = ordered.withColumn(SITE, F.monotonically_increasing_id())
+    return materialize(numbered.withColumn(RUN, run))
+
+
 def _crowded_cells(join: BalancedJoin) -> DataFrame:
     """The cells that are crowded, by exact counts."""
     crowd, task_rows, task_pairs = _limits(join)
