stream_distance_join: scan a batch twice instead of five times

Symptom: Every batch was scanned five times, and its copies were removed twice, since the join measures its input before it runs.
Evidence: On the large input, 14.28 million rows were read for 1.5 million searches, and the shuffles for the distinct and the check against stored pairs were repeated.
Fix: One pass finds the batch's minutes and unusable searches. Another keeps the new usable ones in a checkpoint, which the hotel lookup and the join share.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1024 -> 954 s, shuffle 3.32 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 2.42 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 126 -> 101 MB; at 6 GB of input CPU 3058 -> 2660 s, shuffle 20.06 -> 15.77 GB, spill 0.00 -> 0.00 GB, read 28.33 -> 14.48 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 1 GB of input CPU 990 -> 907 s, shuffle 3.32 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 2.42 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 126 -> 101 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from arcmatch.functions.clock import DAY_MICROS, MINUTE_MICROS, micros_between, period_start
-from arcmatch.functions.sphere import check_radius, invalid_position
+from arcmatch.functions.sphere import check_radius, invalid_position, valid_position
 from arcmatch.kernels.bundles import bundle_rows
 from arcmatch.operators.joins import distance_join
 from arcmatch.plans import zones
@@ -72,17 +72,22 @@ class SearchMatches(StreamJob):
 
     def _process(self, searches: DataFrame, batch_id: int) -> None:
         minute = period_start("received_at", MINUTE_MICROS).alias("minute")
-        arrivals = self._arrivals.read(batch_id, among=searches.select(minute).distinct())
+        # One pass over the batch finds both its minutes and its unusable searches.
+        rejected = F.when(invalid_position(), F.struct("*")).alias("rejected")
+        summary = materialize(searches.select(minute, rejected).distinct())
+        arrivals = self._arrivals.read(batch_id, among=summary.select("minute").distinct())
         earlier = arrivals.agg(F.collect_set("stored_by")).first()[0]
 
         def unseen(rows: DataFrame, table: BatchTable) -> DataFrame:
             return rows.distinct().join(table.read(earlier), "search_id", "left_anti")
 
-        unusable = unseen(searches.where(invalid_position()), self._quarantine)
-        unusable = self._quarantine.write(unusable, batch_id)
+        unusable = summary.where("rejected IS NOT NULL").select("rejected.*")
+        unusable = self._quarantine.write(unseen(unusable, self._quarantine), batch_id)
         usable = searches.select("search_id", "searched_at", "received_at", "lat", "lon")
+        # The join measures its sides before it runs, which must not repeat the check for copies.
+        usable = materialize(unseen(usable.where(valid_position()), self._pairs))
         hotels = materialize(self._hotels.around(usable))
-        pairs = distance_join(unseen(usable, self._pairs), hotels, self._radius_km)
+        pairs = distance_join(usable, hotels, self._radius_km)
         stored = self._pairs.write(pairs, batch_id).select(minute).union(unusable.select(minute))
         self._arrivals.upsert(stored.distinct().withColumn("stored_by", F.lit(batch_id)), batch_id)
 

@@ -15,7 +15,7 @@ from arcmatch.streaming.devices import GeofenceEvents, SearchSessions
 from arcmatch.streaming.feeds import read_feed
 from arcmatch.streaming.matches import ChangeAlerts, SearchMatches
 from arcmatch.streaming.neighbors import NeighborCounts
-from tests.support import assert_same_rows, frame, run_sql
+from tests.support import BROADCAST_LIMIT, INVALID_POSITIONS, assert_same_rows, frame, run_sql
 from tests.world import START
 
 pytestmark = pytest.mark.concurrent
@@ -110,6 +110,32 @@ def test_a_batch_of_matches_opens_no_history_from_other_minutes(spark, tmp_path)
     assert_same_rows(job.result().select("search_id", "hotel_id"), [(0, 7), (1, 7)])
 
 
+def test_matches_read_a_batch_twice_and_keep_odd_rows_apart(spark, tmp_path):
+    spark.conf.set(BROADCAST_LIMIT, "-1")
+    hotels = frame(spark, [{"hotel_id": 7, "lat": 1.0, "lon": 1.0}], "hotels")
+    job, inbox = SearchMatches(hotels, 0.1, str(tmp_path)), str(tmp_path / "inbox")
+    bad = list(enumerate(INVALID_POSITIONS, 10))
+    good = [(1, (1.0, 1.0)), (None, (1.0, 1.0)), (2, (5.0, 5.0))]
+
+    def rows_of(searches):
+        times = {"searched_at": START, "received_at": START}
+        rows = [{"search_id": n, "lat": lat, "lon": lon, **times} for n, (lat, lon) in searches]
+        return frame(spark, rows, "searches")
+
+    read, deliveries = [], [2 * (good + bad), [], [*good, *bad, (3, (1.0, 1.0))]]
+    for searches in deliveries:
+        rows_of(searches).write.mode("append").parquet(inbox)
+        query = job.start(read_feed(spark, inbox, "searches"), availableNow=True)
+        query.awaitTermination()
+        read.append(query.lastProgress.numInputRows)
+
+    # A search without an id is known as a copy only within its batch.
+    expected = [(1, 7), (3, 7), (None, 7), (None, 7)]
+    assert_same_rows(job.result().select("search_id", "hotel_id"), expected)
+    assert_same_rows(job.quarantined(), rows_of(bad))
+    assert read == [2 * len(searches) for searches in deliveries]
+
+
 def test_alerts_split_a_cell_that_turns_busy_after_the_start(spark, tmp_path):
     job = ChangeAlerts(spark, 1.0, str(tmp_path / "output"))
     searches_at(spark, range(2000), START).write.parquet(str(tmp_path / "searches"))
